@@ -1,0 +1,69 @@
+"""File operations on any file system that the Spark session can reach."""
+
+import posixpath
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The Hadoop file system that holds `location`. Only names and small records pass here."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._path(location).getFileSystem(settings)
+
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and authority, as Spark reports it."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def names(self, folder: str) -> list[str]:
+        """Names in a folder, without the hidden ones that Spark also skips."""
+        path = self._path(folder)
+        statuses = self._fs.listStatus(path) if self._fs.exists(path) else []
+        names = (status.getPath().getName() for status in statuses)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder, never replacing anything."""
+        path = self._path(target)
+        if self._fs.exists(path):
+            raise FileExistsError(target)
+        self._fs.mkdirs(path.getParent())
+        if not self._fs.rename(self._path(source), path):
+            raise OSError(f"Could not move {source} to {target}")
+
+    def read_text(self, path: str) -> str:
+        stream = self._fs.open(self._path(path))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Create a file that appears whole or not at all; fail if it exists."""
+        draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._path(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move(draft, path)
+
+
+class OwnFolder(FileSystem):
+    """A new folder with a unique name. It is the only kind of path this library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+    def remove(self) -> None:
+        self._fs.delete(self._path(self.path), True)

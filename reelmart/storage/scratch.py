@@ -1,0 +1,54 @@
+"""Intermediate results in the cluster's shared folder, where they survive a lost executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelmart.storage.filesystem import OwnFolder
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in spark.checkpoint.dir. Only a local session may go without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelmart-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/reelmart/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and read them back, for a result that the caller will still use.
+
+    Unlike a checkpoint, Parquet gives later steps column pruning and a true size to plan with.
+    """
+    return _write_and_read(rows, new_folder(rows.sparkSession, "rows"))
+
+
+class Scratch:
+    """Context manager for intermediate results that are removed when the block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = OwnFolder(spark, f"{shared_folder(spark)}/reelmart", "scratch")
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        return _write_and_read(rows, f"{self._folder.path}/{uuid.uuid4().hex}")
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *exception) -> None:
+        self._folder.remove()
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
