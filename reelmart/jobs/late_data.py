@@ -1,0 +1,160 @@
+"""Keep facts right when payments or customers reach the warehouse out of step with rentals."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelmart.functions.money import money, money_sum
+from reelmart.jobs.facts import arranged, load_fact_rental_sql, partition_of
+from reelmart.jobs.incremental import incremental_load
+from reelmart.jobs.report import Written, failures_reported, written
+from reelmart.operators.columns import union_by_name
+from reelmart.operators.joins import flag_known
+from reelmart.plans import facts
+from reelmart.plans.lookups import PAYMENT_COLUMNS, unpaid
+from reelmart.plans.rentals import COMPLETE_TABLES, complete_rentals, credit_store, with_film
+from reelmart.sources import Source
+from reelmart.storage.merge import delete_and_insert
+from reelmart.storage.scratch import Scratch, materialize
+from reelmart.storage.table import FILE, Table
+from reelmart.warehouse import Warehouse
+
+_PAYMENT = ["rental_id", "payment_id", *PAYMENT_COLUMNS]
+
+
+def merge_delivery(
+    source: Source, warehouse: Warehouse, rental: DataFrame, payment: DataFrame, load_no: int
+) -> Written:
+    """Merge a delivery of rentals and payments into the all-rental fact kept by payment.
+
+    `source` provides the lookup tables. `first_load` records the load that brought each row.
+    """
+    complete = complete_rentals(rental, *source.tables(*COMPLETE_TABLES[1:]))
+
+    def finish(rows: DataFrame) -> DataFrame:
+        others = [name for name in rows.columns if name not in ("rental_id", "payment_id")]
+        return rows.select("rental_id", "payment_id", *others, F.lit(load_no).alias("first_load"))
+
+    table, held = warehouse.table("fact_rental_payment"), warehouse.table("held_payments")
+    with failures_reported(table):
+        rows = match_payments(table, held, facts.rental_keys(complete), payment, finish)
+        return written(table, rows)
+
+
+def match_payments(
+    table: Table,
+    held: Table,
+    rentals: DataFrame,
+    payments: DataFrame,
+    finish: Callable[[DataFrame], DataFrame],
+    matches: Column | None = None,
+    scope: Column | None = None,
+) -> int:
+    """Keep `table` equal to all rentals so far, left-joined to all payments so far.
+
+    An unpaid rental is stored as a placeholder with a null `payment_id`, which goes when its first
+    payment comes. A payment whose rental has not come waits in `held`. Every step skips what is
+    already stored, so a delivery may be repeated, also after a stop halfway.
+
+    `matches` is a further join condition. `scope` narrows the stored rows to those that this
+    delivery can concern. `finish` adds the table's own columns. Returns the rows written.
+    """
+    payments = payments.where(F.col("rental_id").isNotNull()).select(_PAYMENT)
+    with Scratch(table.spark) as scratch:
+        rentals = scratch.materialize(rentals.dropDuplicates(["rental_id"]))
+        arrived = rentals.select("rental_id")
+
+        offered = payments
+        released = _no_rows(payments)
+        if held.exists():
+            released = held.read_with_file().join(arrived, "rental_id", "left_semi")
+            offered = payments.unionByName(released.select(_PAYMENT))
+        offered = offered.dropDuplicates(["payment_id"])
+
+        stored = _no_rows(rentals.withColumn("payment_id", F.lit(None).cast("long")))
+        if table.exists():
+            in_scope = table.read_with_file() if scope is None else table.read_with_file().where(scope)
+            concerned = arrived.union(payments.select("rental_id")).distinct()
+            stored = scratch.materialize(
+                in_scope.select(stored.columns).join(concerned, "rental_id", "left_semi")
+            )
+        old_rentals = stored.select(rentals.columns).distinct()
+        new_rentals = rentals.join(old_rentals, "rental_id", "left_anti")
+        known_rentals = old_rentals.unionByName(new_rentals)
+
+        fresh = offered.join(stored.select("payment_id").dropna(), "payment_id", "left_anti")
+        paid = known_rentals.join(fresh, "rental_id")
+        paid = scratch.materialize(paid if matches is None else paid.where(matches))
+        settled = stored.where(F.col("payment_id").isNull()).join(
+            paid.select("rental_id").distinct(), "rental_id", "left_semi"
+        )
+        additions = finish(union_by_name([paid, unpaid(new_rentals, paid)]))
+        row_count = delete_and_insert(table, settled, ["rental_id", "payment_id"], additions)
+
+        # Held payments leave only now, so a stop above has lost none of them.
+        early = offered.join(known_rentals.select("rental_id"), "rental_id", "left_anti")
+        if held.exists():
+            early = early.join(held.read().select("payment_id"), "payment_id", "left_anti")
+        delete_and_insert(held, released, ["payment_id"], early)
+        return row_count
+
+
+def _no_rows(like: DataFrame) -> DataFrame:
+    """What `Table.read_with_file` would give for an empty table with these columns."""
+    return like.limit(0).withColumn(FILE, F.lit(None).cast("string"))
+
+
+def load_and_hold(source: Source, warehouse: Warehouse) -> Written:
+    """Load the all-rental fact, and set aside the rentals that lack nothing but their customer.
+
+    The plain load drops those for good, since the mark moves past them.
+    """
+    rental, inventory, film, customer, staff, store = source.tables(*COMPLETE_TABLES)
+
+    def strangers(keys) -> DataFrame:
+        new = rental.where(keys.condition).where(F.col("customer_id").isNotNull())
+        new = new.join(customer.select("customer_id"), "customer_id", "left_anti")
+        return facts.rental_keys(with_film(credit_store(new, staff, store), inventory, film))
+
+    # Holding comes first: a customer who arrives between the two steps is then not lost.
+    incremental_load(warehouse.table("held_rentals"), rental, "rental_id", strangers)
+    return load_fact_rental_sql(source, warehouse)
+
+
+def replay_held_rentals(warehouse: Warehouse, customers: DataFrame, payment: DataFrame) -> DataFrame:
+    """Add the held rentals whose `customer_id` is now among `customers` to the all-rental fact.
+
+    Returns every rental that was held, with its `status` and the `fact_rows` and `revenue` that
+    this replay added. Rentals that the fact already has are not added again.
+    """
+    fact, held = warehouse.table("fact_rental_sql"), warehouse.table("held_rentals")
+    known = customers.select("customer_id").distinct()
+    with failures_reported(fact), Scratch(warehouse.spark) as scratch:
+        flagged = scratch.materialize(flag_known(held.read_with_file(), known, "customer_id", "due"))
+        due = flagged.where("due")
+        due_ids = due.select("rental_id")
+
+        present = fact.read().select("rental_id").join(due_ids, "rental_id", "left_semi")
+        added = scratch.materialize(
+            facts.all_fact_rows(
+                due.join(present.distinct(), "rental_id", "left_anti"),
+                payment.join(due_ids, "rental_id", "left_semi"),
+                partition_of(fact),
+            )
+        )
+        written(fact, fact.append(arranged(fact, added)))
+        delete_and_insert(held, due, ["rental_id"], held.read().limit(0))
+
+        totals = added.groupBy("rental_id").agg(
+            F.count("*").alias("fact_rows"), money_sum("amount").alias("revenue")
+        )
+        return materialize(
+            flagged.join(totals, "rental_id", "left").select(
+                "rental_id",
+                "customer_id",
+                F.when(F.col("due"), "loaded").otherwise("waiting").alias("status"),
+                F.coalesce("fact_rows", F.lit(0)).alias("fact_rows"),
+                money("revenue").alias("revenue"),
+            )
+        )
