@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.names import fold_name
 from reelmart.functions.text import email_key, full_name, phone_key
-from reelmart.operators.joins import join_null_safe, latest_per_key
-from reelmart.plans.history import VERSION_ORDER, customer_versions
+from reelmart.operators.joins import join_null_safe
+from reelmart.plans.history import current_customers, customer_versions
 from reelmart.storage.scratch import materialize
 
 # In shorter names a single letter is more often another name than a slip.
@@ -32,8 +32,7 @@ def suggest_matches(customer: DataFrame, updates: DataFrame) -> DataFrame:
 
     `similarity` is 1 less the share of letters that differ between the names that matched.
     """
-    versions = customer_versions(customer, updates)
-    names = _folded_names(versions)
+    names = _folded_names(customer_versions(customer, updates))
     # Each spelling is searched once, however many accounts have it.
     spellings = materialize(names.groupBy("one", "other").agg(F.min("account").alias("oldest")))
 
@@ -50,7 +49,7 @@ def suggest_matches(customer: DataFrame, updates: DataFrame) -> DataFrame:
         .agg(F.min("kind").alias("kind"), F.max("similarity").alias("similarity"))
     )
 
-    details = latest_per_key(versions, ["customer_id"], VERSION_ORDER).select(
+    details = current_customers(customer, updates).select(
         "customer_id",
         F.struct(
             full_name("first_name", "last_name").alias("name"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.jobs.incremental import MARK, KeyRange, incremental_load, set_mark
-from reelmart.jobs.report import Written, failures_reported, written
+from reelmart.jobs.report import Written, failures_reported, rebuild, written
 from reelmart.operators.columns import union_by_name
 from reelmart.plans import calendar, dimensions, history
 from reelmart.sources import Source
@@ -40,10 +40,8 @@ def load_dimension(source: Source, warehouse: Warehouse, name: str) -> Written:
 
     The old dimension stays readable until the new one has been written.
     """
-    dimension, table = DIMENSIONS[name], warehouse.table(name)
-    with failures_reported(table):
-        members = dimension.build(source.stored(dimension.source_table))
-        return written(table, table.overwrite(members))
+    dimension = DIMENSIONS[name]
+    return rebuild(warehouse.table(name), dimension.build(source.stored(dimension.source_table)))
 
 
 def append_new_members(
@@ -83,10 +81,8 @@ def upsert_customers(table: Table, updates: DataFrame) -> int:
 
 def load_customer_history(source: Source, warehouse: Warehouse) -> Written:
     """Rebuild the customer dimension that keeps a row per period of validity."""
-    table = warehouse.table("dim_customer_history")
-    with failures_reported(table):
-        periods = history.customer_history(*source.tables("rental_customer", "customer_update"))
-        return written(table, table.overwrite(periods))
+    periods = history.customer_history(*source.tables("rental_customer", "customer_update"))
+    return rebuild(warehouse.table("dim_customer_history"), periods)
 
 
 def load_dim_date(warehouse: Warehouse, fact_folders: Sequence[str] = ()) -> Written:

@@ -119,6 +119,18 @@ COPIES_OUT = f"""
     GROUP BY d.store_id, snapshot_day
 """
 
+RENTAL_LIFECYCLE = f"""
+    SELECT rental_id, customer_id, film_id, store_id, {yyyymmdd("rental_date")} AS rented_date_id,
+           {yyyymmdd("rental_date::DATE + rental_duration")} AS due_date_id,
+           {yyyymmdd("return_date")} AS returned_date_id,
+           min({yyyymmdd("payment_date")}) AS first_paid_date_id,
+           max({yyyymmdd("payment_date")}) AS last_paid_date_id,
+           (return_date::DATE - rental_date::DATE)::INTEGER AS days_out,
+           count(payment_id) AS payments, {total("amount")} AS paid_amount,
+           (coalesce(any_value(rental_rate), 0) - paid_amount)::DECIMAL(18, 2) AS balance
+    FROM {PAID_OR_NOT} GROUP BY 1, 2, 3, 4, 5, 6, 7, 10
+"""
+
 VALIDATED_DELIVERIES = f"""
     SELECT e.*, {KIOSK_DAY} AS rental_day,
            CASE WHEN rental_id IS NULL THEN 'missing_id' WHEN rental_day IS NULL THEN 'bad_date'

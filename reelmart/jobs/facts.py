@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from reelmart.jobs.incremental import KeyRange, incremental_load
-from reelmart.jobs.report import Written, written
+from reelmart.jobs.report import Written, rebuild
 from reelmart.operators.columns import PARTITION_COLUMN, STATIC_PARTITION
 from reelmart.plans import facts, snapshots
 from reelmart.sources import JdbcSource, Source
@@ -19,33 +19,40 @@ from reelmart.warehouse import Warehouse
 
 MONTHLY = "monthly"
 
+# Fact table: (builder, the source tables it takes).
+FACTS = {
+    "fact_rental": (facts.fact_rental, facts.PAID_FACT_TABLES),
+    "fact_rental_sql": (facts.fact_rental_sql, facts.ALL_FACT_TABLES),
+}
 
-def load_fact_rental(
-    source: Source, warehouse: Warehouse, monthly: bool = False, numbered: bool = False
+
+def load_fact(
+    source: Source, warehouse: Warehouse, name: str, monthly: bool = False, numbered: bool = False
 ) -> Written:
-    """Append the paid facts of the rentals that earlier runs have not loaded.
+    """Append to one of the two `FACTS` the rentals that earlier runs have not loaded.
 
     `monthly` gives a new table one folder per month in place of the single folder 'static'.
     """
+    builder, table_names = FACTS[name]
 
     def build(keys: KeyRange, partition: str | Column) -> DataFrame:
-        inputs = tables_for(source, facts.PAID_FACT_TABLES, keys.condition)
-        return facts.fact_rental(*inputs, partition=partition)
+        return builder(*tables_for(source, table_names, keys.condition), partition=partition)
 
-    return _load(source, warehouse.table("fact_rental"), build, monthly, numbered)
+    return _load(source, warehouse.table(name), build, monthly, numbered)
 
 
 def load_fact_rental_joined(
     source: JdbcSource, warehouse: Warehouse, monthly: bool = False
 ) -> Written:
-    """The same load as `load_fact_rental`, with the source database computing the join.
+    """Load the paid-rental fact like `load_fact`, with the source database computing the join.
 
     Only the joined columns of new rentals travel, and Spark shuffles nothing. That suits a daily
     increment on indexed tables; a first load of the whole history is better joined in Spark.
     """
 
     def build(keys: KeyRange, partition: str | Column) -> DataFrame:
-        query = facts.paid_rentals_extract(source.own_name, replace(keys, key="r.rental_id").condition)
+        new_rentals = replace(keys, key="r.rental_id").condition
+        query = facts.paid_rentals_extract(source.own_name, new_rentals)
         bounds = None if keys.after is None else (keys.after, keys.up_to)
         slicing = Slicing("rental_id", source.slices, bounds)
         joined = scan_jdbc_query(source.spark, source.connection, query, slicing)
@@ -54,23 +61,16 @@ def load_fact_rental_joined(
     return _load(source, warehouse.table("fact_rental"), build, monthly)
 
 
-def load_fact_rental_sql(
-    source: Source, warehouse: Warehouse, monthly: bool = False, numbered: bool = False
-) -> Written:
-    """Append the paid and unpaid facts of the rentals that earlier runs have not loaded."""
-
-    def build(keys: KeyRange, partition: str | Column) -> DataFrame:
-        inputs = tables_for(source, facts.ALL_FACT_TABLES, keys.condition)
-        return facts.fact_rental_sql(*inputs, partition=partition)
-
-    return _load(source, warehouse.table("fact_rental_sql"), build, monthly, numbered)
-
-
 def load_copies_out(source: Source, warehouse: Warehouse, start: date, end: date) -> Written:
     """Rebuild the daily snapshot of how many rentals each store has out."""
     snapshot = snapshots.copies_out_daily(*source.tables("rental", "staff", "store"), start, end)
-    table = warehouse.table("fact_copies_out")
-    return written(table, table.overwrite(snapshot))
+    return rebuild(warehouse.table("fact_copies_out"), snapshot)
+
+
+def load_lifecycle(source: Source, warehouse: Warehouse) -> Written:
+    """Rebuild the fact that follows each rental from checkout to return and payment."""
+    lifecycle = snapshots.rental_lifecycle(*source.tables(*facts.ALL_FACT_TABLES))
+    return rebuild(warehouse.table("fact_rental_lifecycle"), lifecycle)
 
 
 def tables_for(source: Source, names: Sequence[str], rental_ids: str) -> list[DataFrame]:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.money import money, money_sum
-from reelmart.jobs.facts import arranged, load_fact_rental_sql, partition_of
+from reelmart.jobs.facts import arranged, load_fact, partition_of
 from reelmart.jobs.incremental import incremental_load
 from reelmart.jobs.report import Written, failures_reported, written
 from reelmart.operators.columns import union_by_name
@@ -105,7 +105,7 @@ def _no_rows(like: DataFrame) -> DataFrame:
     return like.limit(0).withColumn(FILE, F.lit(None).cast("string"))
 
 
-def load_and_hold(source: Source, warehouse: Warehouse) -> Written:
+def load_and_hold(source: Source, warehouse: Warehouse, monthly: bool = False) -> Written:
     """Load the all-rental fact, and set aside the rentals that lack nothing but their customer.
 
     The plain load drops those for good, since the mark moves past them.
@@ -119,7 +119,7 @@ def load_and_hold(source: Source, warehouse: Warehouse) -> Written:
 
     # Holding comes first: a customer who arrives between the two steps is then not lost.
     incremental_load(warehouse.table("held_rentals"), rental, "rental_id", strangers)
-    return load_fact_rental_sql(source, warehouse)
+    return load_fact(source, warehouse, "fact_rental_sql", monthly)
 
 
 def replay_held_rentals(warehouse: Warehouse, customers: DataFrame, payment: DataFrame) -> DataFrame:

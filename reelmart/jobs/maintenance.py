@@ -2,67 +2,74 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.jobs.facts import arranged, is_monthly, partition_of, tables_for
+from reelmart.jobs.facts import FACTS, arranged, is_monthly, partition_of, tables_for
 from reelmart.jobs.incremental import loaded_keys
-from reelmart.jobs.report import Written, failures_reported, written
+from reelmart.jobs.report import Written, failures_reported, rebuild, written
+from reelmart.operators.columns import PARTITION_COLUMN
 from reelmart.operators.joins import join_null_safe
-from reelmart.plans import facts
-from reelmart.quality.facts import FACT_IDENTITY, count_differences, rejected_rentals
+from reelmart.quality.facts import count_differences, rejected_rentals
 from reelmart.sources import Source
 from reelmart.storage.merge import delete_and_insert
 from reelmart.storage.scratch import materialize
 from reelmart.storage.table import Table
 from reelmart.warehouse import Warehouse
 
+# These follow from `rental_date`, so they cannot tell two facts apart.
+_DERIVED = ("date_id", PARTITION_COLUMN)
 
-def rebuild_months(source: Source, warehouse: Warehouse, first: str, last: str) -> Written:
+
+def rebuild_months(
+    source: Source, warehouse: Warehouse, first: str, last: str, name: str = "fact_rental"
+) -> Written:
     """Rebuild the months `first` to `last`, given as yyyy-MM, and touch no other month's files."""
     months = range(_month_number(first), _month_number(last) + 1)
     if not months:
         raise ValueError(f"The first month {first} lies after the last month {last}")
-    table = warehouse.table("fact_rental")
+    table = warehouse.table(name)
     if not is_monthly(table):
         raise ValueError(f"{table.path} has no monthly partitions")
 
+    rented = F.col("rental_date")
+    in_months = (rented >= _first_day(months.start)) & (rented < _first_day(months.stop))
+    labels = [_first_day(month).isoformat()[:7] for month in months]
     with failures_reported(table):
-        rental, *others = _loaded_tables(source, table)
-        day = F.col("rental_date")
-        rental = rental.where((day >= _first_day(months.start)) & (day < _first_day(months.stop)))
-        rows = arranged(table, facts.fact_rental(rental, *others, partition=partition_of(table)))
-        labels = [_first_day(month).isoformat()[:7] for month in months]
+        rows = arranged(table, _expected(source, table, in_months))
         return written(table, table.replace_partitions(labels, rows))
 
 
-def audit_and_repair(source: Source, warehouse: Warehouse) -> DataFrame:
-    """Make the stored fact equal to what the sources give, and return what differed.
+def audit_and_repair(source: Source, warehouse: Warehouse, name: str = "fact_rental") -> DataFrame:
+    """Make a stored fact equal to what the sources give, and return what differed.
 
-    Rows are compared by how often they occur, because equal facts are legitimate: a split bill
-    gives two. Only files that hold a faulty row are rewritten. Repaired rows have no `load_no`.
+    This removes rows that a rerun doubled, and adds late payments and rentals that turned up below
+    the mark. Rows are compared by how often they occur, because equal facts are legitimate: a
+    split bill gives two. Only files that hold a faulty row are rewritten.
     """
-    table = warehouse.table("fact_rental")
+    table = warehouse.table(name)
     with failures_reported(table):
-        expected = facts.fact_rental(*_loaded_tables(source, table), partition=partition_of(table))
-        differences = materialize(count_differences(table.read(), expected))
+        expected = _expected(source, table, F.lit(True))
+        identity = [column for column in expected.columns if column not in _DERIVED]
+        differences = materialize(count_differences(table.read(), expected, identity))
         if not differences.isEmpty():
-            faulty = differences.select(*FACT_IDENTITY)
-            outgoing = join_null_safe(table.read_with_file(), faulty, FACT_IDENTITY, "left_semi")
-            incoming = join_null_safe(expected, faulty, FACT_IDENTITY, "left_semi")
-            written(table, delete_and_insert(table, outgoing, FACT_IDENTITY, incoming))
+            faulty = differences.select(identity)
+            outgoing = join_null_safe(table.read_with_file(), faulty, identity, "left_semi")
+            incoming = join_null_safe(expected, faulty, identity, "left_semi")
+            written(table, delete_and_insert(table, outgoing, identity, incoming))
         return differences
 
 
 def quarantine_rejected(source: Source, warehouse: Warehouse) -> Written:
     """Rebuild the quarantine of rentals that a fact job drops, with the reason for each fact."""
-    table = warehouse.table("rejected_rentals")
-    with failures_reported(table):
-        return written(table, table.overwrite(rejected_rentals(source)))
+    return rebuild(warehouse.table("rejected_rentals"), rejected_rentals(source))
 
 
-def _loaded_tables(source: Source, table: Table) -> list[DataFrame]:
-    return tables_for(source, facts.PAID_FACT_TABLES, loaded_keys(table, "rental_id"))
+def _expected(source: Source, table: Table, of_rentals: Column) -> DataFrame:
+    """What the table should hold for some of the rentals that its loads have covered."""
+    builder, names = FACTS[table.name]
+    rental, *others = tables_for(source, names, loaded_keys(table, "rental_id"))
+    return builder(rental.where(of_rentals), *others, partition=partition_of(table))
 
 
 def _month_number(label: str) -> int:

@@ -23,14 +23,14 @@ FIRST_DAY, LAST_DAY = date(2020, 12, 1), date(2025, 1, 31)
 def fact_rental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fact of paid rentals."""
     source, warehouse = _trial(spark, data_dir)
-    facts.load_fact_rental(source, warehouse)
+    facts.load_fact(source, warehouse, "fact_rental")
     return warehouse.read("fact_rental")
 
 
 def fact_rental_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fact of paid and unpaid rentals."""
     source, warehouse = _trial(spark, data_dir)
-    facts.load_fact_rental_sql(source, warehouse)
+    facts.load_fact(source, warehouse, "fact_rental_sql")
     return warehouse.read("fact_rental_sql")
 
 
@@ -52,7 +52,7 @@ def dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the paid-rental fact, and build the calendar from its files."""
     source, warehouse = _trial(spark, data_dir)
-    facts.load_fact_rental(source, warehouse)
+    facts.load_fact(source, warehouse, "fact_rental")
     dimensions.load_dim_date(warehouse)
     return warehouse.read("dim_date")
 
@@ -108,6 +108,13 @@ def copies_out_daily(
     return warehouse.read("fact_copies_out")
 
 
+def fact_rental_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the fact with one row per rental and its milestones."""
+    source, warehouse = _trial(spark, data_dir)
+    facts.load_lifecycle(source, warehouse)
+    return warehouse.read("fact_rental_lifecycle")
+
+
 def rental_export_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the kiosk deliveries into accepted and rejected rows, and return both."""
     source, warehouse = _trial(spark, data_dir)

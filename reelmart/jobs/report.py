@@ -5,6 +5,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 from reelmart.storage.table import Table
 
 log = logging.getLogger("reelmart")
@@ -23,6 +25,12 @@ def written(table: Table, rows: int) -> Written:
     return Written(table.path, rows)
 
 
+def rebuild(table: Table, rows: DataFrame) -> Written:
+    """Replace a table's rows, and report the outcome either way."""
+    with failures_reported(table):
+        return written(table, table.overwrite(rows))
+
+
 @contextmanager
 def failures_reported(table: Table) -> Iterator[None]:
     """Log which table a failure concerns, and let it fail the job."""

@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.money import MONEY, money_sum
 from reelmart.jobs.dimensions import DIMENSIONS, load_dim_date, load_dimension
-from reelmart.jobs.facts import load_fact_rental, load_fact_rental_sql
-from reelmart.jobs.report import Written, written
+from reelmart.jobs.facts import FACTS, load_fact
+from reelmart.jobs.report import Written, rebuild
 from reelmart.operators.columns import union_by_name
 from reelmart.plans import wide
 from reelmart.sources import Source
 from reelmart.warehouse import Warehouse
 
-FACTS = {"fact_rental": load_fact_rental, "fact_rental_sql": load_fact_rental_sql}
-
 
 class IntegrityError(RuntimeError):
     """The written tables do not fit their sources or each other."""
@@ -40,7 +38,7 @@ def load_star(
     # These loads are independent, and side by side they keep the cluster busy.
     with ThreadPoolExecutor(len(facts) + len(DIMENSIONS)) as pool:
         loads = [
-            *(pool.submit(FACTS[name], source, warehouse, monthly) for name in facts),
+            *(pool.submit(load_fact, source, warehouse, name, monthly) for name in facts),
             *(pool.submit(_load_checked, source, warehouse, name) for name in DIMENSIONS),
         ]
     for load in loads:
@@ -76,9 +74,8 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 def export_wide(warehouse: Warehouse) -> Written:
     """Join the stored paid-rental fact to the four stored dimensions, for reporting tools."""
     dimensions = {name: warehouse.read(name) for name in wide.DIMENSIONS}
-    table = warehouse.table("wide_rentals")
     rows = wide.wide_facts(warehouse.read("fact_rental"), dimensions)
-    return written(table, table.overwrite(rows))
+    return rebuild(warehouse.table("wide_rentals"), rows)
 
 
 def _load_checked(source: Source, warehouse: Warehouse, name: str) -> None:

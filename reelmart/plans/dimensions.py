@@ -5,6 +5,7 @@ report joins `customer_id = customer_key`. Every row and every other column pass
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelmart.functions.text import full_name
 from reelmart.operators.columns import rename_columns
@@ -21,3 +22,15 @@ def dim_film(film: DataFrame) -> DataFrame:
 
 def dim_store(store: DataFrame) -> DataFrame:
     return rename_columns(store, {"store_id": "store_key"})
+
+
+def with_inferred_members(dimension: DataFrame, key: str, used: DataFrame) -> DataFrame:
+    """Add a blank member for each key in the one-column frame `used` that the dimension lacks.
+
+    The paid-rental fact does not check customers or films, so a report that joins a dimension
+    would silently lose their revenue. `is_inferred` marks the added rows.
+    """
+    missing = used.toDF(key).dropna().distinct().join(dimension.select(key), key, "left_anti")
+    return dimension.withColumn("is_inferred", F.lit(False)).unionByName(
+        missing.withColumn("is_inferred", F.lit(True)), allowMissingColumns=True
+    )

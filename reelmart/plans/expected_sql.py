@@ -58,7 +58,7 @@ PAID = f"""(
     FROM {TRACED} t JOIN payment p USING (rental_id))"""
 
 COMPLETE = f"""(
-    SELECT t.*, f.category, f.rating, f.rental_rate FROM {TRACED} t
+    SELECT t.*, f.category, f.rating, f.rental_duration, f.rental_rate FROM {TRACED} t
     JOIN film f USING (film_id) JOIN rental_customer USING (customer_id))"""
 
 PAID_OR_NOT = f"""(
@@ -124,6 +124,30 @@ RENTALS_WITH_CUSTOMER_STATE = f"""
         PARTITION BY r.rental_id ORDER BY v.last_update DESC, v.change_id DESC NULLS LAST) = 1
 """
 
+CUSTOMERS_WITH_INFERRED = f"""
+    SELECT * RENAME (customer_id AS customer_key), {FULL_NAME} AS full_name, false AS is_inferred
+    FROM rental_customer
+    UNION ALL BY NAME
+    SELECT DISTINCT customer_id AS customer_key, true AS is_inferred
+    FROM {PAID} ANTI JOIN rental_customer USING (customer_id) WHERE customer_id IS NOT NULL
+"""
+
+_CHANGED_COLUMNS = ", ".join(
+    f"if(o.{name} IS DISTINCT FROM n.{name}, '{name}', NULL)"
+    for name in "store_id first_name last_name email phone active create_date last_update".split()
+)
+
+CUSTOMER_CHANGES = f"""
+    SELECT n.customer_id, if(o.customer_id IS NULL, 'insert', 'update') AS change,
+           if(change = 'update', concat_ws(',', {_CHANGED_COLUMNS}), NULL) AS changed_columns,
+           n.* EXCLUDE (customer_id, change_id)
+    FROM (SELECT * FROM {VERSIONS} QUALIFY row_number() OVER (
+              PARTITION BY customer_id
+              ORDER BY last_update DESC NULLS LAST, change_id DESC NULLS LAST) = 1) n
+    LEFT JOIN rental_customer o ON o.customer_id = n.customer_id
+    WHERE changed_columns IS DISTINCT FROM ''
+"""
+
 KIOSK_FACTS = f"""
     SELECT *, {yyyymmdd(KIOSK_DAY)} AS date_id, 'static' AS partition_date FROM rental_export
 """

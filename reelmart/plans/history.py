@@ -23,6 +23,12 @@ def customer_versions(customer: DataFrame, updates: DataFrame) -> DataFrame:
     return customer.unionByName(updates, allowMissingColumns=True)
 
 
+def current_customers(customer: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each account's last version."""
+    latest = latest_per_key(customer_versions(customer, updates), ["customer_id"], VERSION_ORDER)
+    return latest.select(customer.columns)
+
+
 def customer_history(
     customer: DataFrame, updates: DataFrame, tracked: Sequence[str] = TRACKED
 ) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import date_key
-from reelmart.operators import columns, totals
-from reelmart.plans import calendar, facts, history, kiosk
+from reelmart.operators import changes, columns, totals
+from reelmart.plans import calendar, dimensions, facts, history, kiosk
 from reelmart.sources import FolderSource
 
 # Dimension: (source table, id column, the column that names a member).
@@ -48,6 +48,20 @@ def fact_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.rentals_with_customer_state(*tables)
 
 
+def dim_customer_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer dimension, completed with every customer that the paid-rental fact names."""
+    dimension = dimensions.dim_customer(FolderSource(spark, data_dir).table("rental_customer"))
+    used = paid_facts(spark, data_dir).select("customer_id")
+    return dimensions.with_inferred_members(dimension, "customer_key", used)
+
+
+def customer_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the change feed does to the account table in the end: which accounts, which columns."""
+    customer, updates = FolderSource(spark, data_dir).tables("rental_customer", "customer_update")
+    current = history.current_customers(customer, updates)
+    return changes.snapshot_changes(customer, current, "customer_id")
+
+
 def rental_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kiosk rentals as fact rows."""
     return kiosk.rental_transform(FolderSource(spark, data_dir).table("rental_export"))

@@ -1,13 +1,14 @@
-"""Periodic snapshot facts: the state of the business at the end of each day."""
+"""Snapshot facts: the state of each store at the end of a day, and of each rental so far."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.functions.dates import day_of
+from reelmart.functions.dates import date_key, day_of
+from reelmart.functions.money import money, money_sum
 from reelmart.plans.calendar import for_each_day
-from reelmart.plans.rentals import credit_store
+from reelmart.plans.rentals import complete_rentals, credit_store
 
 
 def copies_out_daily(
@@ -37,3 +38,43 @@ def copies_out_daily(
     return days.join(changes, ["store_id", "snapshot_day"], "left").select(
         "store_id", "snapshot_day", copies_out.alias("copies_out")
     )
+
+
+def rental_lifecycle(
+    rental: DataFrame,
+    payment: DataFrame,
+    inventory: DataFrame,
+    film: DataFrame,
+    customer: DataFrame,
+    staff: DataFrame,
+    store: DataFrame,
+) -> DataFrame:
+    """An accumulating snapshot: one row per complete rental, with a date key per milestone.
+
+    A milestone that has not been reached is null. `balance` is the list price less what was paid.
+    """
+    complete = complete_rentals(
+        rental, inventory, film, customer, staff, store, ["rental_duration", "rental_rate"]
+    )
+    paid = payment.groupBy("rental_id").agg(
+        F.count("*").alias("payments"),
+        money_sum("amount").alias("paid_amount"),
+        F.min("payment_date").alias("first_paid"),
+        F.max("payment_date").alias("last_paid"),
+    )
+    rented, returned = day_of("rental_date"), day_of("return_date")
+    return complete.join(paid, "rental_id", "left").select(
+        "rental_id",
+        "customer_id",
+        "film_id",
+        "store_id",
+        date_key(rented).alias("rented_date_id"),
+        date_key(F.date_add(rented, "rental_duration")).alias("due_date_id"),
+        date_key(returned).alias("returned_date_id"),
+        date_key("first_paid").alias("first_paid_date_id"),
+        date_key("last_paid").alias("last_paid_date_id"),
+        F.datediff(returned, rented).alias("days_out"),
+        F.coalesce("payments", F.lit(0)).alias("payments"),
+        money("paid_amount").alias("paid_amount"),
+        money(money("rental_rate") - money("paid_amount")).alias("balance"),
+    )

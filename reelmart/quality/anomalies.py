@@ -10,6 +10,9 @@ from reelmart.operators.running import max_before, previous, with_running
 
 DOUBLE_CHARGE_WINDOW = timedelta(seconds=120)
 
+# A day's volume is judged against the same weekday in this many weeks before it.
+USUAL_WEEKS = 8
+
 
 def duplicate_payments(payment: DataFrame, within: timedelta = DOUBLE_CHARGE_WINDOW) -> DataFrame:
     """Charges that closely follow one of the same amount for the same rental."""
@@ -56,3 +59,29 @@ def calendar_gaps(credited: DataFrame) -> DataFrame:
     )
     length = F.datediff("gap_end", "gap_start") + 1
     return gaps.withColumn("gap_days", length).where(F.col("gap_days") > 0)
+
+
+def volume_anomalies(credited: DataFrame, limit: float = 4.0) -> DataFrame:
+    """Days on which a store has far more or fewer rentals than usual, as a doubled or cut load has.
+
+    `usual_rentals` is the median of the same weekday in the weeks before, of which at least half
+    must have had rentals. `score` is the difference of square roots, doubled, which for chance
+    counts spreads by about 1 whatever the store's size. Days with none at all are `calendar_gaps`.
+    """
+    daily = (
+        credited.where(F.col("rental_date").isNotNull())
+        .groupBy("store_id", day_of("rental_date").alias("rental_day"))
+        .agg(F.count("*").alias("rentals"))
+    )
+    weeks_before = (
+        Window.partitionBy("store_id", F.weekday("rental_day"))
+        .orderBy(F.unix_date("rental_day"))
+        .rangeBetween(-7 * USUAL_WEEKS, -7)
+    )
+    earlier = F.sort_array(F.collect_list("rentals").over(weeks_before))
+    judged = daily.withColumn("earlier", earlier).where(F.size("earlier") * 2 >= USUAL_WEEKS)
+    usual = F.get("earlier", F.floor((F.size("earlier") - 1) / 2).cast("int"))
+    score = 2 * (F.sqrt("rentals") - F.sqrt(usual))
+    return judged.where(F.abs(score) > limit).select(
+        "store_id", "rental_day", "rentals", usual.alias("usual_rentals"), score.alias("score")
+    )

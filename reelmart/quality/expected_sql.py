@@ -97,3 +97,16 @@ CALENDAR_GAPS = f"""
     WINDOW w AS (PARTITION BY store_id ORDER BY d)
     QUALIFY gap_days > 0
 """
+
+VOLUME_ANOMALIES = f"""
+    WITH daily AS (
+        SELECT store_id, rental_date::DATE AS rental_day, count(*) AS rentals
+        FROM {CREDITED} WHERE rental_date IS NOT NULL GROUP BY ALL
+    )
+    SELECT a.store_id, a.rental_day, a.rentals, quantile_disc(b.rentals, 0.5) AS usual_rentals,
+           2 * (sqrt(a.rentals) - sqrt(usual_rentals)) AS score
+    FROM daily a
+    JOIN daily b ON b.store_id = a.store_id AND dayname(b.rental_day) = dayname(a.rental_day)
+                AND b.rental_day BETWEEN a.rental_day - 56 AND a.rental_day - 7
+    GROUP BY 1, 2, 3 HAVING count(*) >= 4 AND abs(score) > 4
+"""

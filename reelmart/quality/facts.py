@@ -17,9 +17,6 @@ from reelmart.sources import Source
 PAID_FACT_NEEDS = ("inventory", "staff", "store", "payment")
 ALL_FACT_NEEDS = ("inventory", "film", "customer", "staff", "store")
 
-# The columns that tell one paid fact from another; the rest are derived from them.
-FACT_IDENTITY = ("amount", "rental_date", "customer_id", "film_id", "store_id")
-
 
 def rejected_rentals(source: Source) -> DataFrame:
     """The rentals that a fact job drops, with the first thing they lack for each fact."""
@@ -105,9 +102,7 @@ def missing_members(paid: DataFrame, members: Mapping[str, DataFrame]) -> DataFr
     return used.join(known, ["dimension", "missing_key"], "left_anti")
 
 
-def count_differences(
-    stored: DataFrame, expected: DataFrame, columns: Sequence[str] = FACT_IDENTITY
-) -> DataFrame:
+def count_differences(stored: DataFrame, expected: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The combinations of `columns` that the two frames hold a different number of times."""
     tagged = stored.select(*columns, F.lit(True).alias("is_stored")).unionByName(
         expected.select(*columns, F.lit(False).alias("is_stored"))

@@ -49,3 +49,9 @@ def store_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of days without a rental in a store, which point to outages or missed loads."""
     tables = FolderSource(spark, data_dir).tables("rental", "staff", "store")
     return anomalies.calendar_gaps(credit_store(*tables))
+
+
+def store_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a store's number of rentals is far from its usual for that weekday."""
+    tables = FolderSource(spark, data_dir).tables("rental", "staff", "store")
+    return anomalies.volume_anomalies(credit_store(*tables))

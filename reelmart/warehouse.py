@@ -14,6 +14,7 @@ LAYOUT = {
     "fact_rental_sql": ("facts/fact_rental_sql", PARTITION_COLUMN),
     "fact_rental_payment": ("facts/fact_rental_payment", None),
     "fact_payment_match": ("facts/fact_payment_match", PARTITION_COLUMN),
+    "fact_rental_lifecycle": ("facts/fact_rental_lifecycle", None),
     "fact_copies_out": ("facts/fact_copies_out", None),
     "fact_store_takings": ("facts/fact_store_takings", None),
     "held_rentals": ("facts/held_rentals", None),
