@@ -24,20 +24,14 @@ def segment_customers(customers: DataFrame, segments: int = 5, starts: int = 2)
     """
     customers = materialize(customers)
     point = _standardized(customers, [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES])
-    cells = customers.groupBy(*(F.floor(axis / CELL_WIDTH) for axis in point)).agg(
-        as_vector([F.avg(axis) for axis in point]).alias("features"), F.count("*").alias("weight")
-    )
     with Scratch(customers.sparkSession) as scratch:
-        cells = scratch.materialize(cells.select("features", "weight"))
-        if cells.isEmpty():
-            return customers.withColumn("segment", F.lit(0))
-        runs = [
-            KMeans(k=segments, weightCol="weight", seed=seed, maxIter=100, tol=0.005).fit(cells)
-            for seed in range(starts)
-        ]
-        best = min(runs, key=lambda model: model.summary.trainingCost)
-
-    centres = sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda c: c[::-1])
+        grid = [F.floor(axis / CELL_WIDTH) for axis in point]
+        cells = scratch.materialize(_weighted_points(customers, point, grid))
+        if cells.count() <= segments:
+            # Customers are so alike that the grid has merged what tells them apart.
+            cells = scratch.materialize(_weighted_points(customers, point, MEASURES))
+        centres = sorted(_centres(cells, segments, starts), key=lambda centre: centre[::-1])
+
     distances = F.array(
         *(sum((axis - at) ** 2 for axis, at in zip(point, centre)) for centre in centres)
     )
@@ -45,9 +39,27 @@ def segment_customers(customers: DataFrame, segments: int = 5, starts: int = 2)
     return customers.withColumn("segment", nearest.cast("int"))
 
 
+def _weighted_points(customers: DataFrame, point: Sequence[Column], by: Sequence) -> DataFrame:
+    mean = as_vector([F.avg(axis) for axis in point])
+    cells = customers.groupBy(*by).agg(mean.alias("features"), F.count("*").alias("weight"))
+    return cells.select("features", "weight")
+
+
+def _centres(cells: DataFrame, segments: int, starts: int) -> list[list[float]]:
+    few = cells.head(segments + 1)
+    if len(few) <= segments:
+        return [row.features.toArray().tolist() for row in few] or [[0.0] * len(MEASURES)]
+    runs = [
+        KMeans(k=segments, weightCol="weight", seed=seed, maxIter=100, tol=0.005).fit(cells)
+        for seed in range(starts)
+    ]
+    best = min(runs, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
+
+
 def _standardized(rows: DataFrame, values: Sequence[Column]) -> list[Column]:
     moments = rows.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in values)).first()
     return [
-        (value - mean) / spread if spread and spread > 1e-9 else value * 0
+        (value - mean) / spread if spread and spread > 1e-9 else value * 0.0
         for value, (mean, spread) in zip(values, moments)
     ]
