@@ -1,7 +1,7 @@
 """US federal holidays as a column expression."""
 
-import operator
-from functools import reduce
+from collections import defaultdict
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,31 +39,25 @@ def is_holiday(value: ColumnOrName) -> Column:
     Monday after. That can cross a year: 2021-12-31 is a holiday.
     """
     day = day_of(value)
-    weekday = F.weekday(day)
-    observed = F.date_add(day, F.when(weekday == FRIDAY, 1).when(weekday == MONDAY, -1).otherwise(0))
-    return F.when(
-        F.year(day) >= FIRST_YEAR,
-        _is_fixed_date(day) | _is_fixed_date(observed) | _is_floating_date(day),
-    )
-
-
-def _is_fixed_date(day: Column) -> Column:
-    year, month_day = F.year(day), _month_day(day)
-    rules = (
-        (month_day == month * 100 + day_no) & (year >= since)
-        for month, day_no, since in FIXED_DATES.values()
-    )
-    return reduce(operator.or_, rules)
-
-
-def _is_floating_date(day: Column) -> Column:
-    weekday, month_day = F.weekday(day), _month_day(day)
-    rules = (
-        (weekday == on) & month_day.between(month * 100 + earliest, month * 100 + earliest + 6)
-        for month, on, earliest in FLOATING_DATES.values()
-    )
-    return reduce(operator.or_, rules)
-
-
-def _month_day(day: Column) -> Column:
-    return F.month(day) * 100 + F.dayofmonth(day)
+    year, code = F.year(day), _code(F.month(day), F.dayofmonth(day), F.weekday(day))
+    found = F.lit(False)
+    for since, codes in _holiday_codes().items():
+        found |= (year >= since) & code.isin(codes)
+    return F.when(year >= FIRST_YEAR, found)
+
+
+def _code(month, day, weekday):
+    """One number for the three things that decide whether a day is a holiday."""
+    return month * 1000 + day * 10 + weekday
+
+
+def _holiday_codes() -> dict[int, list[int]]:
+    """The codes of all holidays by their first year, so that a row needs only a set lookup."""
+    codes = defaultdict(list)
+    for month, day, since in FIXED_DATES.values():
+        before, after = (date(since, month, day) + timedelta(days=step) for step in (-1, 1))
+        codes[since] += [_code(month, day, weekday) for weekday in range(7)]
+        codes[since] += [_code(before.month, before.day, FRIDAY), _code(after.month, after.day, MONDAY)]
+    for month, weekday, earliest in FLOATING_DATES.values():
+        codes[FIRST_YEAR] += [_code(month, day, weekday) for day in range(earliest, earliest + 7)]
+    return codes

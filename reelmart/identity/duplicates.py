@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.text import email_key, phone_key
 from reelmart.operators.components import connected_components
-from reelmart.operators.joins import join_null_safe
+from reelmart.operators.joins import join_summary
 
 
 def duplicate_groups(customer: DataFrame) -> DataFrame:
@@ -20,11 +20,11 @@ def duplicate_groups(customer: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("first"), F.count("*").alias("accounts"))
         .where(F.col("accounts") > 1)
     )
-    links = join_null_safe(contacts, firsts, ["contact"]).select("customer_id", "first")
+    links = join_summary(contacts, firsts, ["contact"], spread_by="customer_id")
 
-    linked = connected_components(links).toDF("customer_key", "master_key")
+    linked = connected_components(links.select("customer_id", "first")).toDF("customer_key", "master_key")
     sizes = linked.groupBy("master_key").agg((F.count("*") + 1).alias("group_size"))
-    grouped = join_null_safe(linked, sizes, ["master_key"]).unionByName(
+    grouped = join_summary(linked, sizes, ["master_key"], spread_by="customer_key").unionByName(
         sizes.withColumn("customer_key", F.col("master_key"))
     )
     accounts = customer.select(F.col("customer_id").alias("customer_key"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.names import fold_name
 from reelmart.functions.text import email_key, full_name, phone_key
-from reelmart.operators.joins import join_null_safe
+from reelmart.operators.joins import join_lookup, join_null_safe, join_summary
 from reelmart.plans.history import current_customers, customer_versions
 from reelmart.storage.scratch import materialize
 
@@ -36,10 +36,10 @@ def suggest_matches(customer: DataFrame, updates: DataFrame) -> DataFrame:
     # Each spelling is searched once, however many accounts have it.
     spellings = materialize(names.groupBy("one", "other").agg(F.min("account").alias("oldest")))
 
-    same = join_null_safe(names, spellings, ["one", "other"]).select(
+    same = join_summary(names, spellings, ["one", "other"], spread_by="account").select(
         "account", "oldest", F.lit(_SAME).alias("kind"), F.lit(1.0).alias("similarity")
     )
-    pairs = (
+    pairs = materialize(
         same.unionByName(_near_spellings(spellings))
         .where(F.col("account") != F.col("oldest"))
         .groupBy(
@@ -58,9 +58,10 @@ def suggest_matches(customer: DataFrame, updates: DataFrame) -> DataFrame:
             "store_id",
         ),
     )
-    for key, side in (("customer_key", "own"), ("match_key", "match")):
-        pairs = join_null_safe(pairs, details.toDF(key, side), [key])
-    return pairs.where(~_shared("email") & ~_shared("phone")).select(
+    # The oldest account of a common name is the match of all the others.
+    own = pairs.join(details.toDF("customer_key", "own"), "customer_key")
+    both = join_lookup(own, details.toDF("match_key", "match"), "match_key", "inner", "customer_key", pairs)
+    return both.where(~_shared("email") & ~_shared("phone")).select(
         "customer_key",
         "match_key",
         F.col("own.name").alias("full_name"),

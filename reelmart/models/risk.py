@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.dates import day_of
 from reelmart.models.linear import fit_probability
-from reelmart.operators.joins import flag_known, join_null_safe
+from reelmart.operators.joins import join_summary
 from reelmart.storage.scratch import materialize
 
 # What is known at checkout, and whose past record of unpaid rentals predicts the next.
@@ -28,8 +28,8 @@ def unpaid_risk(rental: DataFrame, payment: DataFrame, cutoff: date) -> DataFram
     factors. A training rental's record leaves out the rental's own fold of days, so that its
     outcome cannot leak into its features. `unpaid` is the true outcome, for evaluation.
     """
-    dated = rental.where(F.col("rental_date").isNotNull())
-    dated = flag_known(dated, payment.select("rental_id").distinct(), "rental_id", "paid")
+    paid_ids = payment.select("rental_id").distinct().withColumn("paid", F.lit(True))
+    dated = rental.where(F.col("rental_date").isNotNull()).join(paid_ids, "rental_id", "left")
     is_past = F.col("rental_date") < cutoff
     rentals = materialize(
         dated.select(
@@ -37,7 +37,7 @@ def unpaid_risk(rental: DataFrame, payment: DataFrame, cutoff: date) -> DataFram
             "customer_id",
             "staff_id",
             F.hour("rental_date").alias("hour"),
-            (~F.col("paid")).alias("unpaid"),
+            F.col("paid").isNull().alias("unpaid"),
             F.when(is_past, F.pmod(F.unix_date(day_of("rental_date")), FOLDS)).alias("fold"),
         )
     )
@@ -47,7 +47,8 @@ def unpaid_risk(rental: DataFrame, payment: DataFrame, cutoff: date) -> DataFram
 
     encoded = rentals
     for factor in RISK_FACTORS:
-        encoded = join_null_safe(encoded, _record(rentals, factor, base_rate), [factor, "fold"])
+        record = _record(rentals, factor, base_rate)
+        encoded = join_summary(encoded, record, [factor, "fold"], "inner", "rental_id", rentals)
     features = [F.col(f"{factor}_odds") for factor in RISK_FACTORS]
     encoded = materialize(encoded.select("rental_id", "unpaid", "fold", *features))
 

@@ -8,7 +8,7 @@ or a join, so a hub's neighbours are never gathered in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import join_null_safe
+from reelmart.operators.joins import join_null_safe, join_summary
 from reelmart.storage.scratch import Scratch, materialize
 
 
@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link down to the lowest neighbour of its lower end."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
-    moved = join_null_safe(links, lowest.withColumnRenamed("node", "root"), ["root"], "left")
+    moved = join_summary(links, lowest.toDF("root", "lowest"), ["root"], "left", "node")
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 

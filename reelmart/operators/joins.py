@@ -1,4 +1,4 @@
-"""Joins that adaptive execution can split when one key holds much of the data."""
+"""Joins that stay balanced when one key holds much of the data."""
 
 import operator
 from collections.abc import Sequence
@@ -7,15 +7,47 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.skew import SALT, salted
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    spread_by: str | None = None,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """Join many rows per key to a lookup table, salting hot keys; see `skew.salted`.
+
+    No join is hinted: Spark broadcasts the lookup while it is small, and shuffles beyond that.
+    """
+    rows, lookup, on = salted(rows, lookup, [key], spread_by, keys_from)
+    return rows.join(lookup, on, how).drop(SALT)
+
+
+def flag_known(
+    rows: DataFrame,
+    known: DataFrame,
+    key: str,
+    flag: str,
+    spread_by: str | None = None,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """Add a column that tells whether each row's key is in `known`, where it must be unique."""
+    marks = known.select(key, F.lit(True).alias(flag))
+    joined = join_lookup(rows, marks, key, "left", spread_by, keys_from)
+    return joined.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+
 
 def join_null_safe(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join on columns of the same name, with null matching null. `how` is inner or left-sided.
 
-    Use it also to join rows to an aggregate of the same key. In a plain join Spark would reuse
-    the aggregate's partitioning, and then could not split a hot key. A null-safe key gives both
-    sides a shuffle of their own, which is what skew handling needs.
+    It also suits joining rows to an aggregate of the same key. In a plain join Spark would reuse
+    the aggregate's partitioning, and adaptive execution could then not split a hot key. A
+    null-safe key gives both sides a shuffle of their own, which is what it needs.
     """
     aliases = {name: f"_other_{name}" for name in on}
     matches = (F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items())
@@ -23,11 +55,19 @@ def join_null_safe(
     return joined.drop(*aliases.values())
 
 
-def flag_known(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add a column that tells whether each row's key is in `known`, where it must be unique."""
-    marks = known.select(key, F.lit(True).alias(flag))
-    joined = rows.join(marks, key, "left")
-    return joined.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+def join_summary(
+    rows: DataFrame,
+    summary: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    spread_by: str | None = None,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """Give rows the one `summary` row of their group, where a window would gather the group.
+
+    Null is a group like any other, and hot groups are salted; see `skew.salted`.
+    """
+    return join_null_safe(*salted(rows, summary, on, spread_by, keys_from), how).drop(SALT)
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:

@@ -1,9 +1,9 @@
 """Running totals and neighbouring rows in groups of any size.
 
 A window function sorts each group in a single task, which fails when one account or copy holds
-a large share of the table. Here the sort order is cut into ranges of about equal size, so a hot
-group spans many of them. Each range runs its own window, and the few groups that cross a cut
-hand a one-row summary on to their other ranges. The data is still shuffled only once.
+a large share of the table. Here such hot groups are found in a sample and cut into ranges of their
+sort order. Each range runs its own window and hands a one-row summary on to the group's other
+ranges. The data is still shuffled only once, and without a hot group this is a plain window.
 """
 
 import math
@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from reelmart.operators.joins import join_null_safe
 
@@ -35,6 +36,9 @@ class Running:
     summarize: Callable[[Column, Column], Column]
     combine: Callable[[Column, Column], Column]
 
+    def own(self, window: WindowSpec) -> Column:
+        return self.over(self.value, window)
+
 
 def sum_before(value: Column) -> Running:
     """The sum over the earlier rows of the group; 0 without any."""
@@ -91,24 +95,29 @@ def with_running(
     """Add running columns, computed per group in ascending order with nulls first.
 
     `order_by` should identify a row within its group, since equal rows cannot be cut apart.
-    `rows` is counted and sampled right away and scanned twice later, so materialize it first if
+    `rows` is counted and sampled right away and may be scanned twice later, so materialize it if
     it is costly. `range_rows` overrides the range size that the session's partition count gives.
     """
     key = _sort_key([*group_by, *order_by])
-    cuts, cut_count = _cuts(rows.select(key.alias("key")), range_rows)
-    ranged = rows.withColumn("_range", _count_cuts_up_to(key, cuts, cut_count))
-
-    own_window = Window.partitionBy("_range", *group_by).orderBy(*order_by)
-    own = ranged.withColumns(
-        {name: column.over(column.value, own_window) for name, column in columns.items()}
-    )
+    group = F.xxhash64(F.lit(0), *group_by)
+    cuts = _find_cuts(rows.select(key.alias("key"), group.alias("group")), range_rows)
+    if cuts is None:
+        window = Window.partitionBy(group, *group_by).orderBy(*order_by)
+        return rows.withColumns(
+            {name: column.combine(column.own(window), F.lit(None)) for name, column in columns.items()}
+        )
+
+    is_hot = group.isin(cuts.groups)
+    ranged = rows.withColumn("_range", F.when(is_hot, cuts.count_up_to(key)))
+    window = Window.partitionBy("_range", *group_by).orderBy(*order_by)
+    own = ranged.withColumns({name: column.own(window) for name, column in columns.items()})
 
     summaries = (
-        ranged.where(_touches_cut(group_by, cuts))
+        ranged.where(is_hot)
         .groupBy("_range", *group_by)
         .agg(*(column.summarize(column.value, key).alias(name) for name, column in columns.items()))
     )
-    across = Window.partitionBy(F.lit(0), *group_by).orderBy("_range")
+    across = Window.partitionBy(group, *group_by).orderBy("_range")
     carried = summaries.select(
         "_range",
         *group_by,
@@ -118,7 +127,7 @@ def with_running(
         ),
     )
 
-    # Only a range's first and last group can touch a cut: at most 2 * MAX_RANGES rows.
+    # One row per cut and one more per hot group: at most 2 * MAX_RANGES rows.
     joined = join_null_safe(own, F.broadcast(carried), ["_range", *group_by], "left")
     return joined.select(
         *rows.columns,
@@ -129,17 +138,26 @@ def with_running(
     )
 
 
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+@dataclass(frozen=True)
+class _Cuts:
+    """A sorted constant array of keys to cut at, and the hashes of the groups they lie in."""
 
+    keys: Column
+    count: int
+    groups: list[int]
 
-def _sort_key(parts: Sequence[str | Column]) -> Column:
-    columns = (F.col(part) if isinstance(part, str) else part for part in parts)
-    return F.struct(*(column.alias(f"k{i}") for i, column in enumerate(columns)))
+    def count_up_to(self, key: Column) -> Column:
+        """Binary search: the number of cuts at or below the key."""
+
+        def advance(found: Column, step: Column) -> Column:
+            return F.when(F.get(self.keys, found + step - 1) <= key, found + step).otherwise(found)
 
+        steps = [2**power for power in reversed(range(self.count.bit_length()))]
+        return F.aggregate(F.lit(steps), F.lit(0), advance)
 
-def _cuts(keys: DataFrame, range_rows: int | None) -> tuple[Column, int]:
-    """A sorted constant array of keys to cut at, and its length.
+
+def _find_cuts(keys: DataFrame, range_rows: int | None) -> _Cuts | None:
+    """Cuts about `range_rows` apart in each group that is larger than that, if there is any.
 
     The sample only decides how even the ranges are; any cuts give the same result.
     """
@@ -148,41 +166,30 @@ def _cuts(keys: DataFrame, range_rows: int | None) -> tuple[Column, int]:
         partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         range_rows = max(MIN_RANGE_ROWS, row_count // (partitions * RANGES_PER_PARTITION))
     range_rows = max(range_rows, math.ceil(row_count / MAX_RANGES))
-
-    array_type = f"array<{keys.schema['key'].dataType.simpleString()}>"
     if row_count <= range_rows:
-        return F.array().cast(array_type), 0
+        return None
 
+    # The sample has about SAMPLES_PER_RANGE * MAX_RANGES rows at most, whatever the table's size.
     step = min(SAMPLES_PER_RANGE, range_rows)
-    sample = keys.sample(step / range_rows, seed=0).agg(F.sort_array(F.collect_list("key")))
-    picked = F.filter(sample[0], lambda _, i: (i % step == step - 1) & (i < step * MAX_RANGES))
-    text, length = sample.select(F.to_json(picked, _JSON_OPTIONS), F.size(picked)).first()
-    # Carried as JSON, because Spark folds that into one constant however many cuts there are.
-    return F.sort_array(F.from_json(F.lit(text), array_type, _JSON_OPTIONS)), length
-
-
-def _count_cuts_up_to(key: Column, cuts: Column, cut_count: int) -> Column:
-    """Binary search: the number of cuts that are at or below the key."""
-    steps = [2**power for power in reversed(range(cut_count.bit_length()))]
-    if not steps:
-        return F.lit(0)
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda found, step: F.when(F.get(cuts, found + step - 1) <= key, found + step).otherwise(
-            found
-        ),
+    place = F.row_number().over(Window.partitionBy("group").orderBy("key"))
+    picks = (
+        keys.sample(step / range_rows, seed=0)
+        .withColumn("place", place)
+        .where((F.col("place") > step) & ((F.col("place") - 1) % step == 0))
+        .limit(MAX_RANGES)
     )
+    text, count, groups = picks.agg(
+        F.to_json(F.collect_list("key"), _JSON_OPTIONS), F.count("*"), F.collect_set("group")
+    ).first()
+    # Carried as JSON, because Spark folds that into one constant however many cuts there are.
+    parsed = F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType), _JSON_OPTIONS)
+    return _Cuts(F.sort_array(parsed), count, groups) if count else None
 
 
-def _touches_cut(group_by: Sequence[str], cuts: Column) -> Column:
-    """Whether the row's group is also that of the cut before or after its range."""
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
-    def shares_group(cut: Column) -> Column:
-        same = cut.isNotNull()
-        for i, name in enumerate(group_by):
-            same &= cut[f"k{i}"].eqNullSafe(F.col(name))
-        return same
 
-    position = F.col("_range")
-    return shares_group(F.get(cuts, position - 1)) | shares_group(F.get(cuts, position))
+def _sort_key(parts: Sequence[str | Column]) -> Column:
+    columns = (F.col(part) if isinstance(part, str) else part for part in parts)
+    return F.struct(*(column.alias(f"k{i}") for i, column in enumerate(columns)))

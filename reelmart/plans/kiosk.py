@@ -23,7 +23,7 @@ def rental_transform(joined: DataFrame) -> DataFrame:
 def validate_deliveries(deliveries: DataFrame, customer: DataFrame, film: DataFrame) -> DataFrame:
     """Add the parsed `rental_day` and the first `reject_reason` that applies, null if none."""
     checked = flag_known(deliveries, customer, "customer_id", "has_customer")
-    checked = flag_known(checked, film, "film_id", "has_film")
+    checked = flag_known(checked, film, "film_id", "has_film", keys_from=deliveries)
     reason = (
         F.when(F.col("rental_id").isNull(), "missing_id")
         .when(F.col("rental_day").isNull(), "bad_date")

@@ -5,9 +5,9 @@
                   '------> staff ------> store
 
 Each lookup is narrowed to the columns it contributes, since `store_id`, `customer_id` and
-`staff_id` mean different things in different tables. Null and unknown keys drop the row. No join
-is hinted: copies, films and customers grow with the business, so Spark broadcasts them only
-while they are small, and otherwise splits hot keys at run time.
+`staff_id` mean different things in different tables. Null and unknown keys drop the row. Hot keys,
+such as the walk-in account or a hit film, are salted once a lookup is too large to broadcast.
+`keys_from` is the plain table to find them in, for rentals that have been through costly joins.
 """
 
 from collections.abc import Sequence
@@ -15,31 +15,42 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.joins import join_lookup
+
 PAYMENT_COLUMNS = ("amount", "payment_date")
 
 
-def join_inventory(rental: DataFrame, inventory: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+def join_inventory(
+    rental: DataFrame,
+    inventory: DataFrame,
+    also: Sequence[str] = (),
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
     """Resolve the rented copy to its `film_id`, and to any further columns in `also`."""
-    return rental.join(inventory.select("inventory_id", "film_id", *also), "inventory_id")
+    copies = inventory.select("inventory_id", "film_id", *also)
+    return join_lookup(rental, copies, "inventory_id", "inner", "rental_id", keys_from)
 
 
 def join_film(inventory: DataFrame, film: DataFrame, also: Sequence[str] = ()) -> DataFrame:
-    """Keep the rows whose film is known, adding only the film columns in `also`."""
-    return inventory.join(film.select("film_id", *also), "film_id")
+    """Keep the copies whose film is known, adding only the film columns in `also`."""
+    return join_lookup(inventory, film.select("film_id", *also), "film_id", "inner", "inventory_id")
 
 
-def join_customer(rental: DataFrame, customer: DataFrame) -> DataFrame:
-    """Keep the rows whose customer is known."""
-    return rental.join(customer.select("customer_id"), "customer_id")
+def join_customer(
+    rental: DataFrame, customer: DataFrame, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """Keep the rentals whose customer is known."""
+    accounts = customer.select("customer_id")
+    return join_lookup(rental, accounts, "customer_id", "inner", "rental_id", keys_from)
 
 
 def join_staff(rental: DataFrame, staff: DataFrame) -> DataFrame:
-    """Credit each row to the `store_id` of the staff member who served."""
-    return rental.join(staff.select("staff_id", "store_id"), "staff_id")
+    """Credit each rental to the `store_id` of the staff member who served."""
+    return join_lookup(rental, staff.select("staff_id", "store_id"), "staff_id", "inner", "rental_id")
 
 
 def join_store(staff: DataFrame, store: DataFrame) -> DataFrame:
-    """Keep the rows whose store is known."""
+    """Keep the staff whose store is known."""
     return staff.join(store.select("store_id"), "store_id")
 
 
@@ -47,7 +58,11 @@ def join_payment_inner(
     rental: DataFrame, payment: DataFrame, columns: Sequence[str] = PAYMENT_COLUMNS
 ) -> DataFrame:
     """One row per rental and payment. Unpaid rentals give none."""
-    return rental.join(payment.select("rental_id", *columns), "rental_id")
+    # Here the payments are the many, and the rentals are looked up.
+    kept = [name for name in payment.columns if name in ("rental_id", "payment_id", *columns)]
+    spread_by = "payment_id" if "payment_id" in kept else None
+    joined = join_lookup(payment.select(kept), rental, "rental_id", "inner", spread_by)
+    return joined.select(*rental.columns, *columns)
 
 
 def join_payment_left(

@@ -28,16 +28,20 @@ def credit_store(rows: DataFrame, staff: DataFrame, store: DataFrame) -> DataFra
 
 
 def with_film(
-    rental: DataFrame, inventory: DataFrame, film: DataFrame, columns: Sequence[str] = ()
+    rental: DataFrame,
+    inventory: DataFrame,
+    film: DataFrame,
+    columns: Sequence[str] = (),
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add `film_id` and the given film columns; drop rentals whose copy or film is unknown."""
-    return join_inventory(rental, join_film(inventory, film, columns), columns)
+    return join_inventory(rental, join_film(inventory, film, columns), columns, keys_from)
 
 
 def traced_rentals(
     rental: DataFrame, inventory: DataFrame, staff: DataFrame, store: DataFrame
 ) -> DataFrame:
-    return join_inventory(credit_store(rental, staff, store), inventory)
+    return join_inventory(credit_store(rental, staff, store), inventory, keys_from=rental)
 
 
 def complete_rentals(
@@ -49,8 +53,8 @@ def complete_rentals(
     store: DataFrame,
     film_columns: Sequence[str] = (),
 ) -> DataFrame:
-    credited = credit_store(rental, staff, store)
-    return join_customer(with_film(credited, inventory, film, film_columns), customer)
+    filmed = with_film(credit_store(rental, staff, store), inventory, film, film_columns, rental)
+    return join_customer(filmed, customer, rental)
 
 
 def payment_totals(payment: DataFrame) -> DataFrame:

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import month_key
 from reelmart.functions.money import money_sum
 from reelmart.operators.columns import union_by_name
-from reelmart.operators.joins import flag_known
-from reelmart.plans.lookups import join_inventory
-from reelmart.plans.rentals import credit_store, with_payment_totals
+from reelmart.operators.joins import flag_known, join_lookup
+from reelmart.plans.rentals import with_payment_totals
 from reelmart.sources import Source
 
 # What each fact needs of a rental, in the order in which a lack is reported.
@@ -20,9 +19,7 @@ ALL_FACT_NEEDS = ("inventory", "film", "customer", "staff", "store")
 
 def rejected_rentals(source: Source) -> DataFrame:
     """The rentals that a fact job drops, with the first thing they lack for each fact."""
-    rentals = _with_copy_flags(_with_staff_flags(source.table("rental"), source), source)
-    rentals = flag_known(rentals, source.table("rental_customer"), "customer_id", "has_customer")
-    rentals = with_payment_totals(rentals, source.table("payment"))
+    rentals = with_payment_totals(_with_flags(source), source.table("payment"))
     reasons = rentals.withColumn("has_payment", F.col("payments") > 0).select(
         "rental_id",
         "rental_date",
@@ -35,15 +32,9 @@ def rejected_rentals(source: Source) -> DataFrame:
 
 def variant_diff(source: Source) -> DataFrame:
     """Per rental month, the rows that both facts hold and those that only one of them holds."""
-    rental, payment, inventory, film, customer, staff, store = source.tables(
-        "rental", "payment", "inventory", "film", "rental_customer", "staff", "store"
-    )
-    copies = flag_known(inventory, film, "film_id", "has_film")
-    traced = join_inventory(credit_store(rental, staff, store), copies, ["has_film"])
-    traced = flag_known(traced, customer, "customer_id", "has_customer")
-
-    is_complete, is_paid = F.col("has_film") & F.col("has_customer"), F.col("payments") > 0
-    in_a_fact = with_payment_totals(traced, payment).where(is_complete | is_paid)
+    traced = _with_flags(source).where(_is_traced())
+    is_complete, is_paid = _has("film") & _has("customer"), F.col("payments") > 0
+    in_a_fact = with_payment_totals(traced, source.table("payment")).where(is_complete | is_paid)
     return in_a_fact.groupBy(_month_or_zero("rental_date")).agg(
         F.sum(F.when(is_complete, F.col("payments")).otherwise(0)).alias("both_rows"),
         F.sum(F.when(~is_complete, F.col("payments")).otherwise(0)).alias("paid_only_rows"),
@@ -55,10 +46,8 @@ def variant_diff(source: Source) -> DataFrame:
 
 def payment_reconciliation(source: Source) -> DataFrame:
     """Every payment by month and by whether it reaches the paid-rental fact, or why not."""
-    rentals = _with_staff_flags(source.table("rental"), source)
-    rentals = flag_known(rentals, source.table("inventory"), "inventory_id", "has_inventory")
-    is_loaded = F.col("has_inventory") & F.coalesce("has_store", F.lit(False))
-    fates = rentals.select("rental_id", is_loaded.alias("is_loaded"))
+    rentals = _with_flags(source, with_film_and_customer=False)
+    fates = rentals.select("rental_id", _is_traced().alias("is_loaded"))
 
     # Summing first leaves a rental, or the null id, no more rows than it has months.
     payments = (
@@ -114,20 +103,36 @@ def count_differences(stored: DataFrame, expected: DataFrame, columns: Sequence[
     return counts.where(F.col("stored_count") != F.col("expected_count"))
 
 
-def _with_staff_flags(rental: DataFrame, source: Source) -> DataFrame:
-    staff = flag_known(source.table("staff"), source.table("store"), "store_id", "has_store")
-    flags = staff.select("staff_id", F.lit(True).alias("has_staff"), "has_store")
-    return rental.join(flags, "staff_id", "left")
+def _with_flags(source: Source, with_film_and_customer: bool = True) -> DataFrame:
+    """Every rental with a `has_*` column per lookup, which is true if the lookup knows it."""
+    rental, staff, store, inventory = source.tables("rental", "staff", "store", "inventory")
+    staff = flag_known(staff.select("staff_id", "store_id"), store, "store_id", "has_store")
+    lookups = {
+        "staff": staff.drop("store_id"),
+        "inventory": inventory.select("inventory_id"),
+    }
+    if with_film_and_customer:
+        copies = flag_known(inventory, source.table("film"), "film_id", "has_film", "inventory_id")
+        lookups["inventory"] = copies.select("inventory_id", "has_film")
+        lookups["customer"] = source.table("rental_customer").select("customer_id")
+
+    flagged = rental
+    for name, lookup in lookups.items():
+        marked = lookup.withColumn(f"has_{name}", F.lit(True))
+        flagged = join_lookup(flagged, marked, f"{name}_id", "left", "rental_id", rental)
+    return flagged
+
+
+def _has(need: str) -> Column:
+    return F.col(f"has_{need}").eqNullSafe(True)
 
 
-def _with_copy_flags(rental: DataFrame, source: Source) -> DataFrame:
-    copies = flag_known(source.table("inventory"), source.table("film"), "film_id", "has_film")
-    flags = copies.select("inventory_id", F.lit(True).alias("has_inventory"), "has_film")
-    return rental.join(flags, "inventory_id", "left")
+def _is_traced() -> Column:
+    return _has("inventory") & _has("store")
 
 
 def _first_lacking(needs: Sequence[str]) -> Column:
-    return F.coalesce(*(F.when(~F.col(f"has_{need}").eqNullSafe(True), need) for need in needs))
+    return F.coalesce(*(F.when(~_has(need), need) for need in needs))
 
 
 def _month_or_zero(column: str) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.columns import union_by_name
-from reelmart.operators.joins import flag_known
 from reelmart.sources import Source
 
 # The joins of the fact jobs: (referring table, column, table referred to).
@@ -30,9 +29,9 @@ def key_audit(source: Source) -> DataFrame:
 
 def audit_link(rows: DataFrame, target: DataFrame, key: str, link: str) -> DataFrame:
     # Counting per key first makes the join one to one, however hot a key is.
-    keys = flag_known(rows.groupBy(key).count(), target, key, "known")
+    keys = rows.groupBy(key).count().join(target.select(key, F.lit(1).alias("known")), key, "left")
     is_null = F.col(key).isNull()
-    is_orphan = ~is_null & ~F.col("known")
+    is_orphan = ~is_null & F.col("known").isNull()
     return keys.agg(
         F.lit(link).alias("link"),
         _rows_where(F.lit(True)).alias("row_count"),

@@ -8,7 +8,7 @@ from reelmart.functions.money import money_sum
 from reelmart.operators.co_occurrence import repeated_pairs
 from reelmart.operators.joins import join_null_safe
 from reelmart.operators.running import count_before, sum_before, with_running
-from reelmart.plans.lookups import join_film, join_inventory
+from reelmart.plans.lookups import join_inventory
 from reelmart.storage.scratch import materialize
 
 # A film is in a class if the films before it earn less than this percentage of the total.
@@ -25,7 +25,7 @@ def top_by_category(paid: DataFrame, film: DataFrame, places: int = 10) -> DataF
     # Spark applies the limit in every task before the shuffle, so a big category stays small.
     ranking = Window.partitionBy("year", "category").orderBy(F.desc("revenue"), "film_id")
     return (
-        join_film(yearly, film, ["title", "category"])
+        yearly.join(film.select("film_id", "title", "category"), "film_id")
         .withColumn("position", F.row_number().over(ranking))
         .where(F.col("position") <= places)
         .select("year", "category", "position", "film_id", "title", "rentals", "revenue")
@@ -96,7 +96,7 @@ def rented_together(rental: DataFrame, inventory: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         own = members.groupBy("item").count().toDF(f"item_{end}", f"checkouts_{end}")
         pairs = join_null_safe(pairs, own, [f"item_{end}"])
-    # A checkout of n films has n rows, so each distinct size is counted without a shuffle by key.
+    # A checkout of n films has n rows, so rows per size tell the number of checkouts.
     by_size = members.groupBy("size").count()
     checkouts = by_size.agg(F.sum(F.col("count") / F.col("size"))).scalar()
     chance = F.col("checkouts_a").cast("double") * F.col("checkouts_b")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.dates import day_of, month_key, seconds_between
 from reelmart.functions.money import money_sum
+from reelmart.operators.joins import join_lookup
 from reelmart.operators.quantiles import exact_percentiles
 from reelmart.storage.scratch import materialize
 
@@ -81,7 +82,8 @@ def idle_inventory(
     )
     last = F.col("last_rental")
     idle = inventory.join(usage, "inventory_id", "left").where(last.isNull() | (last < since))
-    return idle.join(film.select("film_id", "title"), "film_id", "left").select(
+    titles = film.select("film_id", "title")
+    return join_lookup(idle, titles, "film_id", "left", "inventory_id", inventory).select(
         "inventory_id",
         "film_id",
         "store_id",

@@ -20,6 +20,7 @@ from reelmart.plans.rentals import (
 )
 from reelmart.reports import customers, estimates, films, operations, revenue
 from reelmart.sources import FolderSource
+from reelmart.storage.scratch import materialize
 from reelmart.warehouse import Warehouse
 
 # The reporting date, unless the caller gives another.
@@ -117,8 +118,8 @@ def unpaid_rental_aging(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     source = FolderSource(spark, data_dir)
     rental, *lookups = source.tables(*COMPLETE_TABLES)
     # Few rentals are unpaid, so picking them first leaves little for the other joins.
-    owed = complete_rentals(unpaid(rental, source.table("payment")), *lookups, ["rental_rate"])
-    return operations.unpaid_aging(owed, as_of)
+    owed = materialize(unpaid(rental.drop("return_date"), source.table("payment")))
+    return operations.unpaid_aging(complete_rentals(owed, *lookups, ["rental_rate"]), as_of)
 
 
 def payment_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
