@@ -17,6 +17,7 @@ from reelmart.reports import queries as report_queries
 from reelmart.session import job_session
 from reelmart.sources import JdbcSource, Source, open_source
 from reelmart.storage.compaction import DEFAULT_FILE_BYTES, compact
+from reelmart.storage.scratch import tidy_run
 from reelmart.storage.writers import write_parquet_snappy
 from reelmart.streaming import dimensions as dimension_streams
 from reelmart.streaming import facts as fact_streams
@@ -173,8 +174,9 @@ def export_wide(run: Run) -> None:
 @command(*_LOAD, "--load-no")
 def merge_payments(run: Run) -> None:
     """Merge the source's rentals and payments, in whatever order they come, into one fact."""
-    delivery = run.source.tables("rental", "payment")
-    late_data.merge_delivery(run.source, run.warehouse, *delivery, run.options.load_no)
+    with run.source.frozen() as still:
+        delivery = still.tables("rental", "payment")
+        late_data.merge_delivery(still, run.warehouse, *delivery, run.options.load_no)
 
 
 @command(*_LOAD)
@@ -285,7 +287,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("reelmart").setLevel(logging.INFO)
-    options.handler(Run(job_session(options.job_name), options))
+    spark = job_session(options.job_name)
+    with tidy_run(spark):
+        options.handler(Run(spark, options))
 
 
 def _parser() -> argparse.ArgumentParser:

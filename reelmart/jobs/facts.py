@@ -27,18 +27,26 @@ FACTS = {
 
 
 def load_fact(
-    source: Source, warehouse: Warehouse, name: str, monthly: bool = False, numbered: bool = False
+    source: Source,
+    warehouse: Warehouse,
+    name: str,
+    monthly: bool = False,
+    numbered: bool = False,
+    up_to: int | None = None,
 ) -> Written:
     """Append to one of the two `FACTS` the rentals that earlier runs have not loaded.
 
     `monthly` gives a new table one folder per month in place of the single folder 'static'.
+    `numbered` adds the column `load_no`. Rentals with an id above `up_to` wait for a later run.
     """
     builder, table_names = FACTS[name]
+    rental = source.table("rental").where(KeyRange("rental_id", up_to=up_to).condition)
+    with source.frozen() as still:
 
-    def build(keys: KeyRange, partition: str | Column) -> DataFrame:
-        return builder(*tables_for(source, table_names, keys.condition), partition=partition)
+        def build(keys: KeyRange, partition: str | Column) -> DataFrame:
+            return builder(*tables_for(still, table_names, keys.condition), partition=partition)
 
-    return _load(source, warehouse.table(name), build, monthly, numbered)
+        return _load(rental, warehouse.table(name), build, monthly, numbered)
 
 
 def load_fact_rental_joined(
@@ -58,19 +66,21 @@ def load_fact_rental_joined(
         joined = scan_jdbc_query(source.spark, source.connection, query, slicing)
         return facts.paid_fact_rows(joined.to(StructType.fromDDL(facts.EXTRACT_SCHEMA)), partition)
 
-    return _load(source, warehouse.table("fact_rental"), build, monthly)
+    return _load(source.table("rental"), warehouse.table("fact_rental"), build, monthly)
 
 
 def load_copies_out(source: Source, warehouse: Warehouse, start: date, end: date) -> Written:
     """Rebuild the daily snapshot of how many rentals each store has out."""
-    snapshot = snapshots.copies_out_daily(*source.tables("rental", "staff", "store"), start, end)
-    return rebuild(warehouse.table("fact_copies_out"), snapshot)
+    with source.frozen() as still:
+        snapshot = snapshots.copies_out_daily(*still.tables("rental", "staff", "store"), start, end)
+        return rebuild(warehouse.table("fact_copies_out"), snapshot)
 
 
 def load_lifecycle(source: Source, warehouse: Warehouse) -> Written:
     """Rebuild the fact that follows each rental from checkout to return and payment."""
-    lifecycle = snapshots.rental_lifecycle(*source.tables(*facts.ALL_FACT_TABLES))
-    return rebuild(warehouse.table("fact_rental_lifecycle"), lifecycle)
+    with source.frozen() as still:
+        lifecycle = snapshots.rental_lifecycle(*still.tables(*facts.ALL_FACT_TABLES))
+        return rebuild(warehouse.table("fact_rental_lifecycle"), lifecycle)
 
 
 def tables_for(source: Source, names: Sequence[str], rental_ids: str) -> list[DataFrame]:
@@ -95,7 +105,7 @@ def arranged(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _load(
-    source: Source,
+    rental: DataFrame,
     table: Table,
     build: Callable[[KeyRange, str | Column], DataFrame],
     monthly: bool,
@@ -110,5 +120,4 @@ def _load(
             return by_partition(build(keys, facts.month_partition()), PARTITION_COLUMN)
         return build(keys, STATIC_PARTITION)
 
-    rental = source.table("rental")
     return incremental_load(table, rental, "rental_id", new_facts, numbered, {MONTHLY: monthly})

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.money import money, money_sum
-from reelmart.jobs.facts import arranged, load_fact, partition_of
-from reelmart.jobs.incremental import incremental_load
+from reelmart.jobs.facts import arranged, load_fact, partition_of, tables_for
+from reelmart.jobs.incremental import MARK, KeyRange, incremental_load, loaded_keys
 from reelmart.jobs.report import Written, failures_reported, written
 from reelmart.operators.columns import union_by_name
-from reelmart.operators.joins import flag_known
+from reelmart.operators.joins import flag_known, join_lookup
 from reelmart.plans import facts
 from reelmart.plans.lookups import PAYMENT_COLUMNS, unpaid
 from reelmart.plans.rentals import COMPLETE_TABLES, complete_rentals, credit_store, with_film
@@ -30,14 +30,14 @@ def merge_delivery(
 
     `source` provides the lookup tables. `first_load` records the load that brought each row.
     """
-    complete = complete_rentals(rental, *source.tables(*COMPLETE_TABLES[1:]))
 
     def finish(rows: DataFrame) -> DataFrame:
         others = [name for name in rows.columns if name not in ("rental_id", "payment_id")]
         return rows.select("rental_id", "payment_id", *others, F.lit(load_no).alias("first_load"))
 
     table, held = warehouse.table("fact_rental_payment"), warehouse.table("held_payments")
-    with failures_reported(table):
+    with failures_reported(table), source.frozen() as still:
+        complete = complete_rentals(rental, *still.tables(*COMPLETE_TABLES[1:]))
         rows = match_payments(table, held, facts.rental_keys(complete), payment, finish)
         return written(table, rows)
 
@@ -62,44 +62,57 @@ def match_payments(
     """
     payments = payments.where(F.col("rental_id").isNotNull()).select(_PAYMENT)
     with Scratch(table.spark) as scratch:
-        rentals = scratch.materialize(rentals.dropDuplicates(["rental_id"]))
-        arrived = rentals.select("rental_id")
-
-        offered = payments
-        released = _no_rows(payments)
-        if held.exists():
-            released = held.read_with_file().join(arrived, "rental_id", "left_semi")
-            offered = payments.unionByName(released.select(_PAYMENT))
-        offered = offered.dropDuplicates(["payment_id"])
+        rentals = scratch.materialize(rentals)
+        waiting = held.read_with_file() if held.exists() else _no_rows(payments)
+        released = join_lookup(waiting, _ids(rentals), "rental_id", "left_semi", "payment_id")
 
         stored = _no_rows(rentals.withColumn("payment_id", F.lit(None).cast("long")))
         if table.exists():
-            in_scope = table.read_with_file() if scope is None else table.read_with_file().where(scope)
-            concerned = arrived.union(payments.select("rental_id")).distinct()
-            stored = scratch.materialize(
-                in_scope.select(stored.columns).join(concerned, "rental_id", "left_semi")
-            )
-        old_rentals = stored.select(rentals.columns).distinct()
-        new_rentals = rentals.join(old_rentals, "rental_id", "left_anti")
-        known_rentals = old_rentals.unionByName(new_rentals)
+            in_scope = table.read_with_file().where(F.lit(True) if scope is None else scope)
+            concerned = _ids(rentals, payments)
+            found = join_lookup(in_scope, concerned, "rental_id", "left_semi", "payment_id")
+            stored = scratch.materialize(found.select(stored.columns))
+        known = _known_rentals(rentals, stored)
 
+        offered = payments.unionByName(released.select(_PAYMENT)).dropDuplicates(["payment_id"])
         fresh = offered.join(stored.select("payment_id").dropna(), "payment_id", "left_anti")
-        paid = known_rentals.join(fresh, "rental_id")
-        paid = scratch.materialize(paid if matches is None else paid.where(matches))
-        settled = stored.where(F.col("payment_id").isNull()).join(
-            paid.select("rental_id").distinct(), "rental_id", "left_semi"
+        placed = scratch.materialize(
+            join_lookup(fresh, known.drop(FILE), "rental_id", "left", "payment_id", payments)
+        )
+        has_rental = F.col("is_new").isNotNull()
+        paid = placed.where(has_rental if matches is None else has_rental & matches)
+
+        placeholders = unpaid(known.where("is_new"), paid)
+        settled = known.where(F.col(FILE).isNotNull()).join(_ids(paid), "rental_id", "left_semi")
+        row_count = delete_and_insert(
+            table,
+            settled.withColumn("payment_id", F.lit(None).cast("long")),
+            ["rental_id", "payment_id"],
+            finish(union_by_name([placeholders, paid]).select(*rentals.columns, *_PAYMENT[1:])),
         )
-        additions = finish(union_by_name([paid, unpaid(new_rentals, paid)]))
-        row_count = delete_and_insert(table, settled, ["rental_id", "payment_id"], additions)
 
         # Held payments leave only now, so a stop above has lost none of them.
-        early = offered.join(known_rentals.select("rental_id"), "rental_id", "left_anti")
-        if held.exists():
-            early = early.join(held.read().select("payment_id"), "payment_id", "left_anti")
+        early = placed.where(~has_rental).select(_PAYMENT)
+        early = early.join(waiting.select("payment_id"), "payment_id", "left_anti")
         delete_and_insert(held, released, ["payment_id"], early)
         return row_count
 
 
+def _known_rentals(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row per rental: whether it `is_new`, and the file of its placeholder if it has one."""
+    details = [name for name in delivered.columns if name != "rental_id"]
+    placeholder = F.when(F.col("payment_id").isNull(), F.col(FILE)).alias(FILE)
+    old = stored.select(*delivered.columns, placeholder, F.lit(False).alias("is_new"))
+    both = union_by_name([old, delivered.withColumn("is_new", F.lit(True))])
+    # What is stored wins over a rental that is delivered again.
+    first = F.min(F.struct("is_new", *details, FILE)).alias("first")
+    return both.groupBy("rental_id").agg(first).select("rental_id", "first.*")
+
+
+def _ids(*frames: DataFrame) -> DataFrame:
+    return union_by_name(frame.select("rental_id") for frame in frames).distinct()
+
+
 def _no_rows(like: DataFrame) -> DataFrame:
     """What `Table.read_with_file` would give for an empty table with these columns."""
     return like.limit(0).withColumn(FILE, F.lit(None).cast("string"))
@@ -110,16 +123,21 @@ def load_and_hold(source: Source, warehouse: Warehouse, monthly: bool = False) -
 
     The plain load drops those for good, since the mark moves past them.
     """
-    rental, inventory, film, customer, staff, store = source.tables(*COMPLETE_TABLES)
 
-    def strangers(keys) -> DataFrame:
-        new = rental.where(keys.condition).where(F.col("customer_id").isNotNull())
-        new = new.join(customer.select("customer_id"), "customer_id", "left_anti")
-        return facts.rental_keys(with_film(credit_store(new, staff, store), inventory, film))
+    def strangers(keys: KeyRange) -> DataFrame:
+        rental, inventory, film, customer, staff, store = tables_for(
+            still, COMPLETE_TABLES, keys.condition
+        )
+        named, accounts = rental.dropna(subset="customer_id"), customer.select("customer_id")
+        unknown = join_lookup(named, accounts, "customer_id", "left_anti", "rental_id")
+        credited = credit_store(unknown, staff, store)
+        return facts.rental_keys(with_film(credited, inventory, film, keys_from=rental))
 
     # Holding comes first: a customer who arrives between the two steps is then not lost.
-    incremental_load(warehouse.table("held_rentals"), rental, "rental_id", strangers)
-    return load_fact(source, warehouse, "fact_rental_sql", monthly)
+    held = warehouse.table("held_rentals")
+    with source.frozen() as still:
+        incremental_load(held, source.table("rental"), "rental_id", strangers)
+    return load_fact(source, warehouse, "fact_rental_sql", monthly, up_to=held.progress[MARK])
 
 
 def replay_held_rentals(warehouse: Warehouse, customers: DataFrame, payment: DataFrame) -> DataFrame:
@@ -131,17 +149,18 @@ def replay_held_rentals(warehouse: Warehouse, customers: DataFrame, payment: Dat
     fact, held = warehouse.table("fact_rental_sql"), warehouse.table("held_rentals")
     known = customers.select("customer_id").distinct()
     with failures_reported(fact), Scratch(warehouse.spark) as scratch:
-        flagged = scratch.materialize(flag_known(held.read_with_file(), known, "customer_id", "due"))
+        flagged = flag_known(held.read_with_file(), known, "customer_id", "due", "rental_id")
+        # A rental above the fact's mark is still to come with a load, and would then be doubled.
+        is_due = F.col("due") & F.expr(loaded_keys(fact, "rental_id"))
+        flagged = scratch.materialize(flagged.withColumn("due", is_due))
         due = flagged.where("due")
         due_ids = due.select("rental_id")
 
-        present = fact.read().select("rental_id").join(due_ids, "rental_id", "left_semi")
+        present = join_lookup(fact.read().select("rental_id"), due_ids, "rental_id", "left_semi")
+        absent = due.join(present.distinct(), "rental_id", "left_anti")
+        theirs = join_lookup(payment, due_ids, "rental_id", "left_semi", "payment_id")
         added = scratch.materialize(
-            facts.all_fact_rows(
-                due.join(present.distinct(), "rental_id", "left_anti"),
-                payment.join(due_ids, "rental_id", "left_semi"),
-                partition_of(fact),
-            )
+            facts.all_fact_rows(absent, scratch.materialize(theirs), partition_of(fact))
         )
         written(fact, fact.append(arranged(fact, added)))
         delete_and_insert(held, due, ["rental_id"], held.read().limit(0))

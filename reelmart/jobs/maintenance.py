@@ -5,16 +5,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.functions.dates import date_key
 from reelmart.jobs.facts import FACTS, arranged, is_monthly, partition_of, tables_for
 from reelmart.jobs.incremental import loaded_keys
 from reelmart.jobs.report import Written, failures_reported, rebuild, written
-from reelmart.operators.columns import PARTITION_COLUMN
-from reelmart.operators.joins import join_null_safe
+from reelmart.operators.columns import PARTITION_COLUMN, tag_partition
+from reelmart.operators.joins import join_summary
+from reelmart.operators.skew import numbered_copies
 from reelmart.quality.facts import count_differences, rejected_rentals
 from reelmart.sources import Source
 from reelmart.storage.merge import delete_and_insert
-from reelmart.storage.scratch import materialize
-from reelmart.storage.table import Table
+from reelmart.storage.scratch import Scratch, materialize
+from reelmart.storage.table import FILE, Table
 from reelmart.warehouse import Warehouse
 
 # These follow from `rental_date`, so they cannot tell two facts apart.
@@ -35,8 +37,8 @@ def rebuild_months(
     rented = F.col("rental_date")
     in_months = (rented >= _first_day(months.start)) & (rented < _first_day(months.stop))
     labels = [_first_day(month).isoformat()[:7] for month in months]
-    with failures_reported(table):
-        rows = arranged(table, _expected(source, table, in_months))
+    with failures_reported(table), source.frozen() as still:
+        rows = arranged(table, _expected(still, table, in_months))
         return written(table, table.replace_partitions(labels, rows))
 
 
@@ -45,24 +47,36 @@ def audit_and_repair(source: Source, warehouse: Warehouse, name: str = "fact_ren
 
     This removes rows that a rerun doubled, and adds late payments and rentals that turned up below
     the mark. Rows are compared by how often they occur, because equal facts are legitimate: a
-    split bill gives two. Only files that hold a faulty row are rewritten.
+    split bill gives two. Only files that hold a surplus row are rewritten.
     """
     table = warehouse.table(name)
-    with failures_reported(table):
-        expected = _expected(source, table, F.lit(True))
+    with failures_reported(table), source.frozen() as still:
+        expected = _expected(still, table, F.lit(True))
         identity = [column for column in expected.columns if column not in _DERIVED]
         differences = materialize(count_differences(table.read(), expected, identity))
         if not differences.isEmpty():
-            faulty = differences.select(identity)
-            outgoing = join_null_safe(table.read_with_file(), faulty, identity, "left_semi")
-            incoming = join_null_safe(expected, faulty, identity, "left_semi")
-            written(table, delete_and_insert(table, outgoing, identity, incoming))
+            written(table, _repair(table, differences, identity, expected.columns))
         return differences
 
 
+def _repair(table: Table, differences: DataFrame, identity: list[str], columns: list[str]) -> int:
+    """Add the copies that are missing. Where there are too many, replace them all."""
+    stored, expected = F.col("stored_count"), F.col("expected_count")
+    to_add = F.when(stored > expected, expected).otherwise(expected - stored)
+    copies = numbered_copies(differences, to_add, "copy").withColumn("date_id", date_key("rental_date"))
+    incoming = tag_partition(copies, partition_of(table)).select(columns)
+
+    surplus = differences.where(stored > expected).select(identity)
+    found = join_summary(table.read_with_file(), surplus, identity, "left_semi")
+    with Scratch(table.spark) as scratch:
+        outgoing = scratch.materialize(found.select(*identity, FILE).distinct())
+        return delete_and_insert(table, outgoing, identity, incoming)
+
+
 def quarantine_rejected(source: Source, warehouse: Warehouse) -> Written:
     """Rebuild the quarantine of rentals that a fact job drops, with the reason for each fact."""
-    return rebuild(warehouse.table("rejected_rentals"), rejected_rentals(source))
+    with source.frozen() as still:
+        return rebuild(warehouse.table("rejected_rentals"), rejected_rentals(still))
 
 
 def _expected(source: Source, table: Table, of_rentals: Column) -> DataFrame:

@@ -12,7 +12,7 @@ from reelmart.jobs.facts import FACTS, load_fact
 from reelmart.jobs.report import Written, rebuild
 from reelmart.operators.columns import union_by_name
 from reelmart.plans import wide
-from reelmart.sources import Source
+from reelmart.sources import FrameSource, Source
 from reelmart.warehouse import Warehouse
 
 
@@ -79,7 +79,10 @@ def export_wide(warehouse: Warehouse) -> Written:
 
 
 def _load_checked(source: Source, warehouse: Warehouse, name: str) -> None:
-    loaded = load_dimension(source, warehouse, name).rows
-    expected = source.stored(DIMENSIONS[name].source_table).count()
+    table = DIMENSIONS[name].source_table
+    with source.frozen() as still:
+        rows = still.stored(table)
+        loaded = load_dimension(FrameSource(source.spark, {table: rows}), warehouse, name).rows
+        expected = rows.count()
     if loaded != expected:
         raise IntegrityError(f"{name} has {loaded} rows and its source has {expected}")

@@ -11,16 +11,14 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import join_null_safe
+from reelmart.operators.joins import join_summary
 from reelmart.operators.running import count_before, with_running
+from reelmart.operators.skew import numbered_copies
 from reelmart.storage.scratch import materialize
 
 # A taste is pulled toward the average as if the customer had seen this many typical films more.
 PRIOR_FILMS = 4.0
 
-# The most places of one shelf that a single row expands to.
-BLOCK = 10_000
-
 
 def recommend(rentals: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     """For each customer with rentals before `cutoff`, the best films that they have not rented.
@@ -36,7 +34,8 @@ def recommend(rentals: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     )
     shelved = seen.withColumn("shelf", F.explode(F.array("shelf", F.lit(None))))
 
-    offers = join_null_safe(_places_to_look(shelved, count), _shelves(shelved), ["shelf", "place"])
+    places = _places_to_look(shelved, count)
+    offers = join_summary(places, _shelves(shelved), ["shelf", "place"], spread_by="customer_id")
     # The shelf of all films carries the prior alone; a category adds the customer's own habit.
     habit = F.when(F.col("shelf").isNotNull(), F.col("films_seen") / F.col("shelf_audience"))
     taste = F.coalesce(habit, F.lit(0.0)) + PRIOR_FILMS / max(seen.count(), 1)
@@ -50,9 +49,8 @@ def recommend(rentals: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
         .where(~F.col("was_seen"))
     )
     ranking = Window.partitionBy("customer_id").orderBy(F.desc("score"), "film_id")
-    return unseen.select("customer_id", F.row_number().over(ranking).alias("position"), "film_id").where(
-        F.col("position") <= count
-    )
+    ranked = unseen.select("customer_id", F.row_number().over(ranking).alias("position"), "film_id")
+    return ranked.where(F.col("position") <= count)
 
 
 def _shelves(shelved: DataFrame) -> DataFrame:
@@ -60,16 +58,10 @@ def _shelves(shelved: DataFrame) -> DataFrame:
     films = materialize(shelved.groupBy("shelf", "film_id").agg(F.count("*").alias("audience")))
     placed = with_running(films, ["shelf"], [-F.col("audience"), "film_id"], {"place": count_before()})
     totals = films.groupBy("shelf").agg(F.sum("audience").alias("shelf_audience"))
-    return join_null_safe(placed, totals, ["shelf"])
+    return join_summary(placed, totals, ["shelf"], "inner", "film_id", films)
 
 
 def _places_to_look(shelved: DataFrame, count: int) -> DataFrame:
     """Per customer and shelf they have used, as many top places as surely hold `count` new films."""
     habits = shelved.groupBy("customer_id", "shelf").agg(F.count("*").alias("films_seen"))
-    last_place = F.col("films_seen") + count - 1
-    # The walk-in account has seen nearly every film, so its places are spread in blocks.
-    blocks = habits.withColumn(
-        "first", F.explode(F.sequence(F.lit(0), last_place, F.lit(BLOCK)))
-    ).repartition("customer_id", "shelf", "first")
-    places = F.sequence("first", F.least(F.col("first") + BLOCK - 1, last_place))
-    return blocks.select("customer_id", "shelf", "films_seen", F.explode(places).alias("place"))
+    return numbered_copies(habits, F.col("films_seen") + count, "place")

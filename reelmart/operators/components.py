@@ -8,7 +8,7 @@ or a join, so a hub's neighbours are never gathered in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import join_null_safe, join_summary
+from reelmart.operators.joins import join_summary
 from reelmart.storage.scratch import Scratch, materialize
 
 
@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with Scratch(edges.sparkSession) as scratch:
         links = scratch.materialize(links.distinct())
         while not _is_star_forest(links):
-            links = scratch.materialize(_small_star(_large_star(links)))
+            links = scratch.materialize(_small_star(_large_star(links), links))
         return materialize(links)
 
 
@@ -35,11 +35,11 @@ def _large_star(links: DataFrame) -> DataFrame:
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, keys_from: DataFrame) -> DataFrame:
     """Link each node, and its other lower neighbours, to the lowest of them."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
     member = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    joined = join_null_safe(links, lowest, ["node"])
+    joined = join_summary(links, lowest, ["node"], "inner", "root", keys_from)
     return joined.select(member.alias("node"), F.col("lowest").alias("root")).distinct()
 
 

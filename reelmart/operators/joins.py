@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.skew import SALT, salted
+from reelmart.operators.skew import SALT, balanced
 
 
 def join_lookup(
@@ -18,11 +18,8 @@ def join_lookup(
     spread_by: str | None = None,
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join many rows per key to a lookup table, salting hot keys; see `skew.salted`.
-
-    No join is hinted: Spark broadcasts the lookup while it is small, and shuffles beyond that.
-    """
-    rows, lookup, on = salted(rows, lookup, [key], spread_by, keys_from)
+    """Join many rows per key to a lookup table of any size; see `skew.balanced`."""
+    rows, lookup, on = balanced(rows, lookup, [key], spread_by, keys_from)
     return rows.join(lookup, on, how).drop(SALT)
 
 
@@ -65,9 +62,9 @@ def join_summary(
 ) -> DataFrame:
     """Give rows the one `summary` row of their group, where a window would gather the group.
 
-    Null is a group like any other, and hot groups are salted; see `skew.salted`.
+    Null is a group like any other, and hot groups are salted; see `skew.balanced`.
     """
-    return join_null_safe(*salted(rows, summary, on, spread_by, keys_from), how).drop(SALT)
+    return join_null_safe(*balanced(rows, summary, on, spread_by, keys_from), how).drop(SALT)
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:

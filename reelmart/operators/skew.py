@@ -1,4 +1,4 @@
-"""Salting, for joins in which a few keys hold much of one side.
+"""Balance joins in which a few keys hold much of one side: broadcast if small, else salt.
 
 Adaptive execution also splits skewed partitions, but it goes by their compressed size. It misses
 a hot key whose rows are much alike, and cannot split what a single task wrote. So the hottest keys
@@ -19,7 +19,7 @@ SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 5
 
 
-def salted(
+def balanced(
     rows: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
@@ -28,15 +28,18 @@ def salted(
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Prepare a join of many `rows` per key to few `lookup` rows: both sides and what to join on.
 
-    Rows with a hot key are spread over all partitions by the column `spread_by`, or else by the
-    task they come from, and only those keys' lookup rows are repeated. The join's result is the
-    same as without, for an inner join or any that keeps `rows`; drop `SALT` from it.
+    A lookup made from small inputs is broadcast. Spark would miss many of those, since it takes
+    a join to be as large as the product of its sides.
 
-    Hot keys are sampled right away, from `keys_from` if `rows` is costly to compute. Nothing is
-    done if either side is small enough for Spark to broadcast.
+    Beyond that size, rows with a hot key are spread over all partitions by the column `spread_by`,
+    or else by the task they come from, and only those keys' lookup rows are repeated. The result is
+    the same for an inner or left-sided join; drop `SALT` from it. Hot keys are sampled right away,
+    from `keys_from` if `rows` is costly to compute.
     """
+    if is_small(lookup):
+        return rows, F.broadcast(lookup), list(on)
     keys_from = rows if keys_from is None else keys_from
-    if rows.isStreaming or is_small(lookup) or is_small(keys_from):
+    if rows.isStreaming or is_small(keys_from):
         return rows, lookup, list(on)
 
     # Equal keys must hash alike on both sides, even if one side's type is wider.
@@ -70,3 +73,15 @@ def _hot_values(rows: DataFrame, value: Column) -> list[int]:
     sampled, frequent = sample.agg(F.count("*"), top).first()
     least = max(MIN_SAMPLED_ROWS, sampled * HOT_SHARE)
     return [item for item, count in frequent if count >= least]
+
+
+def numbered_copies(rows: DataFrame, count: Column, into: str, block: int = 10_000) -> DataFrame:
+    """Repeat each row `count` times, numbering its copies from 0 in the column `into`.
+
+    A huge count is first split into blocks that are shuffled apart, so no task expands it alone.
+    """
+    last = count.cast("long") - 1
+    starts = F.explode(F.sequence(F.lit(0), last, F.lit(block)))
+    blocks = rows.where(count > 0).withColumn("_start", starts).repartition(*rows.columns, "_start")
+    numbers = F.sequence("_start", F.least(F.col("_start") + block - 1, last))
+    return blocks.withColumn(into, F.explode(numbers)).drop("_start")

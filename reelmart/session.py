@@ -2,12 +2,14 @@
 
 from pyspark.sql import SparkSession
 
-# Joins on keys such as the walk-in customer rely on adaptive execution to split hot partitions.
 SETTINGS = {
+    # The hottest join keys are salted; adaptive execution splits what skew is left.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,13 @@ class Source(ABC):
     def tables(self, *names: str) -> list[DataFrame]:
         return [self.table(name) for name in names]
 
+    def frozen(self) -> AbstractContextManager["Source"]:
+        """This source, such that a table gives the same rows however often a job scans it.
+
+        Files already behave like that. A live database does not.
+        """
+        return nullcontext(self)
+
 
 class FrameSource(Source):
     """DataFrames at hand, with any other table taken from `fallback`."""

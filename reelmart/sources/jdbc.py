@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType, TimestampNTZType
 
 from reelmart.schemas import SCHEMAS
 from reelmart.sources.base import Source, conform
+from reelmart.storage.scratch import Scratch
 
 FETCH_SIZE = 10_000
 DEFAULT_SLICES = 8
@@ -108,6 +110,25 @@ class JdbcSource(Source):
         # Filtering first lets the slices divide the wanted rows and not the whole table.
         return conform(self.stored(name, where), name)
 
+    @contextmanager
+    def frozen(self) -> Iterator[Source]:
+        """Each table is extracted once into scratch space, which also tells Spark its size."""
+        with Scratch(self.spark) as scratch:
+            yield _Extracts(self, scratch)
+
+
+class _Extracts(Source):
+    def __init__(self, database: JdbcSource, scratch: Scratch):
+        super().__init__(database.spark)
+        self._database = database
+        self._scratch = scratch
+
+    def stored(self, name: str) -> DataFrame:
+        return self._scratch.materialize(self._database.stored(name))
+
+    def table(self, name: str, where: str | None = None) -> DataFrame:
+        return self._scratch.materialize(self._database.table(name, where))
+
 
 def range_conditions(column: str, low: int, high: int, count: int) -> list[str]:
     """Conditions for even ranges, which between them cover every non-null value exactly once."""

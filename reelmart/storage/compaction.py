@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.money import money_sum
 from reelmart.storage.table import FILE, FILE_SIZE, Table
 
-DEFAULT_FILE_BYTES = 256 * 1024 * 1024
+DEFAULT_FILE_BYTES = 128 * 1024 * 1024
 
 
 class CompactionError(RuntimeError):

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import join_null_safe, latest_per_key
+from reelmart.operators.joins import join_summary, latest_per_key
 from reelmart.storage.scratch import Scratch
 from reelmart.storage.table import FILE, Table
 from reelmart.storage.writers import by_partition
@@ -17,11 +17,11 @@ def delete_and_insert(
     """In one change, remove the `outgoing` rows and add `incoming`. Returns the rows written.
 
     `outgoing` comes from `Table.read_with_file` and is matched on the columns `on`, null
-    matching null. Only file addresses are collected, as for any file listing.
+    matching null. It is evaluated twice. Only file addresses are collected, as in any listing.
     """
     files = [row[FILE] for row in outgoing.select(FILE).distinct().collect()]
     if files:
-        kept = join_null_safe(table.read_files(files), outgoing.select(*on), on, "left_anti")
+        kept = join_summary(table.read_files(files), outgoing.select(*on).distinct(), on, "left_anti")
         incoming = kept.unionByName(incoming, allowMissingColumns=True)
     return table.replace_files(files, by_partition(incoming, table.partition_by))
 
@@ -61,5 +61,5 @@ def insert_unseen(table: Table, rows: DataFrame, prune_by: str | None = None) ->
         if prune_by:
             low, high = rows.agg(F.min(prune_by), F.max(prune_by)).first()
             stored = stored.where(F.col(prune_by).between(low, high) | F.col(prune_by).isNull())
-        rows = join_null_safe(rows, stored.select(rows.columns).distinct(), rows.columns, "left_anti")
+        rows = join_summary(rows, stored.select(rows.columns).distinct(), rows.columns, "left_anti")
     return table.append(rows)

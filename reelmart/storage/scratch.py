@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,14 +27,6 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/reelmart/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and read them back, for a result that the caller will still use.
-
-    Unlike a checkpoint, Parquet gives later steps column pruning and a true size to plan with.
-    """
-    return _write_and_read(rows, new_folder(rows.sparkSession, "rows"))
-
-
 class Scratch:
     """Context manager for intermediate results that are removed when the block ends."""
 
@@ -49,6 +43,31 @@ class Scratch:
         self._folder.remove()
 
 
+_open_runs: list[Scratch] = []
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and read them back, for a result that the caller will still use.
+
+    Unlike a checkpoint, Parquet gives later steps column pruning and a true size to plan with.
+    Like a checkpoint the files stay, unless this is called within `tidy_run`.
+    """
+    if _open_runs:
+        return _open_runs[-1].materialize(rows)
+    return _write_and_read(rows, new_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def tidy_run(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, all that `materialize` has written during it."""
+    with Scratch(spark) as scratch:
+        _open_runs.append(scratch)
+        try:
+            yield
+        finally:
+            _open_runs.remove(scratch)
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -146,9 +146,8 @@ def test_recommendations_hit_more_customers_than_the_most_popular_films(spark, l
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
-def test_recommendations_equal_scoring_every_film_for_everyone(spark, request, monkeypatch, tables):
+def test_recommendations_equal_scoring_every_film_for_everyone(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    monkeypatch.setattr(recommendations, "BLOCK", 7)
     rentals = with_film(*FolderSource(spark, data_dir).tables("rental", "inventory", "film"), ["category"])
     everything_scored = f"""
         WITH seen AS (FROM ({RENTED_FILMS}) WHERE past),
