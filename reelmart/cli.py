@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.identity import queries as identity_queries
-from reelmart.jobs import dimensions, facts, kiosk, late_data, maintenance, star
+from reelmart.jobs import dimensions, facts, kiosk, late_customers, late_payments, maintenance, star
 from reelmart.models import queries as model_queries
 from reelmart.plans import queries as table_queries
 from reelmart.quality import queries as audit_queries
@@ -70,7 +70,8 @@ class Run:
 
     @property
     def source(self) -> Source:
-        return open_source(self.spark, self.options.source, dict(self.options.source_table))
+        names = dict(self.options.source_table)
+        return open_source(self.spark, self.options.source, names, verify=True)
 
     @property
     def warehouse(self) -> Warehouse:
@@ -112,7 +113,7 @@ def fact_rental(run: Run) -> None:
 def fact_rental_sql(run: Run) -> None:
     """Append new rentals, paid or not, to the all-rental fact."""
     if run.options.hold:
-        late_data.load_and_hold(run.source, run.warehouse, run.options.monthly)
+        late_customers.load_and_hold(run.source, run.warehouse, run.options.monthly)
     else:
         facts.load_fact(run.source, run.warehouse, "fact_rental_sql", run.options.monthly)
 
@@ -176,14 +177,15 @@ def merge_payments(run: Run) -> None:
     """Merge the source's rentals and payments, in whatever order they come, into one fact."""
     with run.source.frozen() as still:
         delivery = still.tables("rental", "payment")
-        late_data.merge_delivery(still, run.warehouse, *delivery, run.options.load_no)
+        late_payments.merge_delivery(still, run.warehouse, *delivery, run.options.load_no)
 
 
 @command(*_LOAD)
 def replay_held(run: Run) -> None:
     """Add held rentals to the all-rental fact, if the customer dimension now has their customer."""
     customers = run.warehouse.read("dim_customer").selectExpr("customer_key AS customer_id")
-    outcome = late_data.replay_held_rentals(run.warehouse, customers, run.source.table("payment"))
+    payment = run.source.table("payment")
+    outcome = late_customers.replay_held_rentals(run.warehouse, customers, payment)
     outcome.groupBy("status").count().show()
 
 
@@ -278,7 +280,7 @@ def stream_kiosk(run: Run) -> None:
 
 @command("report", "--source", "--output")
 def report(run: Run) -> None:
-    """Compute a report, audit or model over a folder of source tables, and write it as Parquet."""
+    """Compute a report, audit or model from the source tables, and write it as Parquet."""
     result = REPORTS[run.options.report](run.spark, run.options.source)
     write_parquet_snappy(result, run.options.output, "errorifexists")
 
@@ -301,7 +303,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--job-name", default=name, help="shown by Spark and in table logs")
         for flag in flags:
             subparser.add_argument(flag, **OPTIONS[flag])
-        if "--source" in flags:
+        if "--source" in flags and "--target" in flags:
             subparser.add_argument(
                 "--source-table",
                 nargs=2,

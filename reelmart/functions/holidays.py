@@ -57,7 +57,8 @@ def _holiday_codes() -> dict[int, list[int]]:
     for month, day, since in FIXED_DATES.values():
         before, after = (date(since, month, day) + timedelta(days=step) for step in (-1, 1))
         codes[since] += [_code(month, day, weekday) for weekday in range(7)]
-        codes[since] += [_code(before.month, before.day, FRIDAY), _code(after.month, after.day, MONDAY)]
+        codes[since].append(_code(before.month, before.day, FRIDAY))
+        codes[since].append(_code(after.month, after.day, MONDAY))
     for month, weekday, earliest in FLOATING_DATES.values():
         codes[FIRST_YEAR] += [_code(month, day, weekday) for day in range(earliest, earliest + 7)]
     return codes

@@ -26,7 +26,7 @@ _SMALL = "<"
 
 
 def fold_name(name: ColumnOrName) -> Column:
-    """The name in lower-case Latin letters and digits; letters of other scripts stay as they are."""
+    """The name in lower-case Latin letters and digits. Scripts not covered stay as they are."""
     table = _transliterations()
     single = {letter: latin for letter, latin in table.items() if len(latin) == 1}
     longer = ",".join(f"{letter}:{latin}" for letter, latin in table.items() if len(latin) != 1)

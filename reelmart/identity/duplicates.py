@@ -22,7 +22,8 @@ def duplicate_groups(customer: DataFrame) -> DataFrame:
     )
     links = join_summary(contacts, firsts, ["contact"], spread_by="customer_id")
 
-    linked = connected_components(links.select("customer_id", "first")).toDF("customer_key", "master_key")
+    components = connected_components(links.select("customer_id", "first"))
+    linked = components.toDF("customer_key", "master_key")
     sizes = linked.groupBy("master_key").agg((F.count("*") + 1).alias("group_size"))
     grouped = join_summary(linked, sizes, ["master_key"], spread_by="customer_key").unionByName(
         sizes.withColumn("customer_key", F.col("master_key"))

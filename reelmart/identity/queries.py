@@ -1,18 +1,18 @@
-"""Account matching, ready to run over a folder of source tables."""
+"""Account matching, ready to run on the source at an address."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.identity.duplicates import duplicate_groups
 from reelmart.identity.similar_names import suggest_matches
-from reelmart.sources import FolderSource
+from reelmart.sources import open_source
 
 
-def customer_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_duplicate_groups(spark: SparkSession, address: str) -> DataFrame:
     """Accounts grouped under one master key by shared emails and phones."""
-    return duplicate_groups(FolderSource(spark, data_dir).table("rental_customer"))
+    return duplicate_groups(open_source(spark, address).table("rental_customer"))
 
 
-def customer_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_fuzzy_match(spark: SparkSession, address: str) -> DataFrame:
     """Accounts with similar names but different contact details, for a person to look over."""
-    source = FolderSource(spark, data_dir)
+    source = open_source(spark, address)
     return suggest_matches(*source.tables("rental_customer", "customer_update"))

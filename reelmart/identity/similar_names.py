@@ -60,7 +60,8 @@ def suggest_matches(customer: DataFrame, updates: DataFrame) -> DataFrame:
     )
     # The oldest account of a common name is the match of all the others.
     own = pairs.join(details.toDF("customer_key", "own"), "customer_key")
-    both = join_lookup(own, details.toDF("match_key", "match"), "match_key", "inner", "customer_key", pairs)
+    matched = details.toDF("match_key", "match")
+    both = join_lookup(own, matched, "match_key", "inner", "customer_key", pairs)
     return both.where(~_shared("email") & ~_shared("phone")).select(
         "customer_key",
         "match_key",
@@ -76,7 +77,7 @@ def _folded_names(versions: DataFrame) -> DataFrame:
     """Every name an account has had, as two parts in sorted order. One part alone is too weak."""
     written = versions.select("customer_id", "first_name", "last_name").dropna().distinct()
     parts = F.sort_array(F.array(fold_name("first_name"), fold_name("last_name")))
-    folded = materialize(written.select(F.col("customer_id").alias("account"), parts.alias("parts")))
+    folded = materialize(written.select("customer_id", parts).toDF("account", "parts"))
     return folded.select(
         "account", F.col("parts")[0].alias("one"), F.col("parts")[1].alias("other")
     ).where(F.col("one") != "")
@@ -101,15 +102,16 @@ def _near_spellings(spellings: DataFrame) -> DataFrame:
             "leads",
             "changed",
             (F.length("part") + F.length("fixed")).alias("letters"),
-            # 96 bits stand in for the text, which for a long name would be shuffled once per letter.
+            # 96 bits stand in for the text, or a long name would be shuffled once per letter.
             F.xxhash64("fixed", "pattern").alias("key"),
             F.hash("fixed", "pattern").alias("check"),
         )
     )
+    oldest = F.min(F.when(F.col("leads"), F.col("account")))
     leaders = (
         patterns.groupBy("key", "check")
-        .agg(F.min(F.when(F.col("leads"), F.col("account"))).alias("oldest"), F.count("*").alias("n"))
-        .where(F.col("oldest").isNotNull() & (F.col("n") > 1))
+        .agg(oldest.alias("oldest"), F.count("*").alias("names"))
+        .where(F.col("oldest").isNotNull() & (F.col("names") > 1))
     )
     matched = join_null_safe(patterns.where(F.col("changed") > 0), leaders, ["key", "check"])
     similarity = 1 - F.col("changed") / F.col("letters")

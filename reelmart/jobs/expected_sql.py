@@ -50,7 +50,8 @@ LATEST_CUSTOMERS = f"""
            change_id
     FROM {VERSIONS}
     QUALIFY row_number() OVER (
-        PARTITION BY customer_id ORDER BY last_update DESC NULLS LAST, change_id DESC NULLS LAST) = 1
+        PARTITION BY customer_id
+        ORDER BY last_update DESC NULLS LAST, change_id DESC NULLS LAST) = 1
 """
 
 CUSTOMER_HISTORY = f"""

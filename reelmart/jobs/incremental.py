@@ -1,8 +1,8 @@
 """Load only the rows whose key lies above the highest key loaded so far, the mark.
 
 The mark is saved in the same change as the rows, so no stop can keep one and lose the other.
-A mark sees neither updates nor rows that turn up below it; `reelmart.jobs.late_data` and
-`reelmart.jobs.maintenance` deal with those.
+A mark sees neither updates nor rows that turn up below it; `late_payments`, `late_customers` and
+`maintenance` deal with those.
 """
 
 from collections.abc import Callable, Mapping

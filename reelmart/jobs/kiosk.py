@@ -53,4 +53,5 @@ def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> Written:
     has_id = F.col("rental_id").isNotNull()
     with failures_reported(table):
         insert_unseen(warehouse.table("kiosk_without_id"), deliveries.where(~has_id))
-        return written(table, upsert(table, deliveries.where(has_id), ["rental_id"], DELIVERY_ORDER))
+        changed = upsert(table, deliveries.where(has_id), ["rental_id"], DELIVERY_ORDER)
+        return written(table, changed)

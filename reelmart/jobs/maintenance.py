@@ -63,14 +63,14 @@ def _repair(table: Table, differences: DataFrame, identity: list[str], columns:
     """Add the copies that are missing. Where there are too many, replace them all."""
     stored, expected = F.col("stored_count"), F.col("expected_count")
     to_add = F.when(stored > expected, expected).otherwise(expected - stored)
-    copies = numbered_copies(differences, to_add, "copy").withColumn("date_id", date_key("rental_date"))
-    incoming = tag_partition(copies, partition_of(table)).select(columns)
+    dated = differences.withColumn("date_id", date_key("rental_date"))
+    copies = numbered_copies(tag_partition(dated, partition_of(table)), to_add, "copy")
 
     surplus = differences.where(stored > expected).select(identity)
     found = join_summary(table.read_with_file(), surplus, identity, "left_semi")
     with Scratch(table.spark) as scratch:
         outgoing = scratch.materialize(found.select(*identity, FILE).distinct())
-        return delete_and_insert(table, outgoing, identity, incoming)
+        return delete_and_insert(table, outgoing, identity, copies.select(columns))
 
 
 def quarantine_rejected(source: Source, warehouse: Warehouse) -> Written:

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.jobs import dimensions, facts, kiosk, late_data, maintenance, star
+from reelmart.jobs import dimensions, facts, kiosk, late_customers, maintenance, star
 from reelmart.operators.columns import PARTITION_COLUMN, tag_partition
 from reelmart.plans import calendar
 from reelmart.sources import FolderSource
@@ -88,8 +88,9 @@ def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_late_customer_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the all-rental fact, then release the held rentals whose customer the feed brings."""
     source, warehouse = _trial(spark, data_dir)
-    late_data.load_and_hold(source, warehouse)
-    return late_data.replay_held_rentals(warehouse, *source.tables("customer_update", "payment"))
+    late_customers.load_and_hold(source, warehouse)
+    feed, payment = source.tables("customer_update", "payment")
+    return late_customers.replay_held_rentals(warehouse, feed, payment)
 
 
 def fact_rejected_rentals(spark: SparkSession, data_dir: str) -> DataFrame:

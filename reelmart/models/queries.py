@@ -1,4 +1,4 @@
-"""The models, ready to train and apply over a folder of source tables."""
+"""The models, ready to train and apply on the source at an address."""
 
 from datetime import date
 
@@ -7,42 +7,42 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.models import demand, recommendations, risk, segments
 from reelmart.plans.rentals import credit_store, with_film, with_payment_totals
 from reelmart.reports.customers import recency_frequency_spend
-from reelmart.sources import FolderSource
+from reelmart.sources import open_source
 
 # What happened from this day on is held out, so that the scores can be compared with it.
 CUTOFF = date(2024, 7, 1)
 
 
 def customer_segments(
-    spark: SparkSession, data_dir: str, as_of: date = date(2025, 2, 1)
+    spark: SparkSession, address: str, as_of: date = date(2025, 2, 1)
 ) -> DataFrame:
     """Five segments of customers by recency, frequency and spend."""
-    rentals = with_payment_totals(*FolderSource(spark, data_dir).tables("rental", "payment"))
+    rentals = with_payment_totals(*open_source(spark, address).tables("rental", "payment"))
     return segments.segment_customers(recency_frequency_spend(rentals, as_of))
 
 
 def store_demand_forecast(
     spark: SparkSession,
-    data_dir: str,
+    address: str,
     start: date = date(2024, 11, 1),
     end: date = date(2025, 1, 31),
 ) -> DataFrame:
     """Each store's forecast and actual rentals per day."""
-    rental, staff, store = FolderSource(spark, data_dir).tables("rental", "staff", "store")
+    rental, staff, store = open_source(spark, address).tables("rental", "staff", "store")
     return demand.forecast_demand(credit_store(rental, staff, store), store, start, end)
 
 
-def unpaid_rental_risk(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def unpaid_rental_risk(spark: SparkSession, address: str, cutoff: date = CUTOFF) -> DataFrame:
     """Newer rentals scored by their risk of staying unpaid."""
-    return risk.unpaid_risk(*FolderSource(spark, data_dir).tables("rental", "payment"), cutoff)
+    return risk.unpaid_risk(*open_source(spark, address).tables("rental", "payment"), cutoff)
 
 
-def customer_churn_risk(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def customer_churn_risk(spark: SparkSession, address: str, cutoff: date = CUTOFF) -> DataFrame:
     """Recent customers scored by their risk of not coming back."""
-    return risk.churn_risk(FolderSource(spark, data_dir).table("rental"), cutoff)
+    return risk.churn_risk(open_source(spark, address).table("rental"), cutoff)
 
 
-def film_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def film_recommendations(spark: SparkSession, address: str, cutoff: date = CUTOFF) -> DataFrame:
     """Ten films for each customer that they have not rented yet."""
-    tables = FolderSource(spark, data_dir).tables("rental", "inventory", "film")
+    tables = open_source(spark, address).tables("rental", "inventory", "film")
     return recommendations.recommend(with_film(*tables, ["category"]), cutoff)

@@ -56,12 +56,13 @@ def recommend(rentals: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
 def _shelves(shelved: DataFrame) -> DataFrame:
     """Each film's `place` from 0 on its shelves, by its `audience` of distinct customers."""
     films = materialize(shelved.groupBy("shelf", "film_id").agg(F.count("*").alias("audience")))
-    placed = with_running(films, ["shelf"], [-F.col("audience"), "film_id"], {"place": count_before()})
+    most_seen_first = [-F.col("audience"), "film_id"]
+    placed = with_running(films, ["shelf"], most_seen_first, {"place": count_before()})
     totals = films.groupBy("shelf").agg(F.sum("audience").alias("shelf_audience"))
     return join_summary(placed, totals, ["shelf"], "inner", "film_id", films)
 
 
 def _places_to_look(shelved: DataFrame, count: int) -> DataFrame:
-    """Per customer and shelf they have used, as many top places as surely hold `count` new films."""
+    """Per customer and shelf they have used, enough top places to hold `count` new films."""
     habits = shelved.groupBy("customer_id", "shelf").agg(F.count("*").alias("films_seen"))
     return numbered_copies(habits, F.col("films_seen") + count, "place")

@@ -103,8 +103,9 @@ def with_running(
     cuts = _find_cuts(rows.select(key.alias("key"), group.alias("group")), range_rows)
     if cuts is None:
         window = Window.partitionBy(group, *group_by).orderBy(*order_by)
+        nothing = F.lit(None)
         return rows.withColumns(
-            {name: column.combine(column.own(window), F.lit(None)) for name, column in columns.items()}
+            {name: column.combine(column.own(window), nothing) for name, column in columns.items()}
         )
 
     is_hot = group.isin(cuts.groups)

@@ -19,7 +19,7 @@ def sql_over_frames(
     if unknown:
         raise ValueError(f"Tables not supplied: {', '.join(sorted(unknown))}")
     if not frames:
-        return spark.sql(statement)
+        return spark.sql(f"(\n{statement}\n)")
 
     arguments = {f"frame{i}": frame for i, frame in enumerate(frames.values())}
     names = (_literal(name.replace("`", "``")) for name in frames)

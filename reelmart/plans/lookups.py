@@ -46,7 +46,8 @@ def join_customer(
 
 def join_staff(rental: DataFrame, staff: DataFrame) -> DataFrame:
     """Credit each rental to the `store_id` of the staff member who served."""
-    return join_lookup(rental, staff.select("staff_id", "store_id"), "staff_id", "inner", "rental_id")
+    members = staff.select("staff_id", "store_id")
+    return join_lookup(rental, members, "staff_id", "inner", "rental_id")
 
 
 def join_store(staff: DataFrame, store: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Tables and selections computed straight from a folder of source tables, with nothing stored."""
+"""Tables and selections computed straight from the source at an address, with nothing stored."""
 
 from collections.abc import Mapping
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import date_key
 from reelmart.operators import changes, columns, totals
 from reelmart.plans import calendar, dimensions, facts, history, kiosk
-from reelmart.sources import FolderSource
+from reelmart.sources import open_source
 
 # Dimension: (source table, id column, the column that names a member).
 MEMBERS = {
@@ -25,71 +25,71 @@ SELECTIONS = {
 }
 
 
-def paid_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def paid_facts(spark: SparkSession, address: str) -> DataFrame:
     """Which rentals were paid, on what day, and for which customer, film and store."""
-    return facts.fact_rental(*FolderSource(spark, data_dir).tables(*facts.PAID_FACT_TABLES))
+    return facts.fact_rental(*open_source(spark, address).tables(*facts.PAID_FACT_TABLES))
 
 
-def dim_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_date_range(spark: SparkSession, address: str) -> DataFrame:
     """A calendar without gaps from the first rental to the last; empty if none has a date."""
-    days = calendar.days_spanned(FolderSource(spark, data_dir).table("rental"))
+    days = calendar.days_spanned(open_source(spark, address).table("rental"))
     return calendar.range_attributes(days)
 
 
-def dim_date_local_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_date_local_holidays(spark: SparkSession, address: str) -> DataFrame:
     """A calendar per district, with the holidays that the districts keep themselves."""
-    source = FolderSource(spark, data_dir)
+    source = open_source(spark, address)
     return calendar.district_calendar(*source.tables("rental", "store", "local_holiday"))
 
 
-def fact_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_customer_as_of(spark: SparkSession, address: str) -> DataFrame:
     """Every rental with its customer's home store and active flag at the time."""
-    tables = FolderSource(spark, data_dir).tables("rental", "rental_customer", "customer_update")
+    tables = open_source(spark, address).tables("rental", "rental_customer", "customer_update")
     return history.rentals_with_customer_state(*tables)
 
 
-def dim_customer_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_customer_inferred(spark: SparkSession, address: str) -> DataFrame:
     """The customer dimension, completed with every customer that the paid-rental fact names."""
-    dimension = dimensions.dim_customer(FolderSource(spark, data_dir).table("rental_customer"))
-    used = paid_facts(spark, data_dir).select("customer_id")
+    dimension = dimensions.dim_customer(open_source(spark, address).table("rental_customer"))
+    used = paid_facts(spark, address).select("customer_id")
     return dimensions.with_inferred_members(dimension, "customer_key", used)
 
 
-def customer_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_change_capture(spark: SparkSession, address: str) -> DataFrame:
     """What the change feed does to the account table in the end: which accounts, which columns."""
-    customer, updates = FolderSource(spark, data_dir).tables("rental_customer", "customer_update")
+    customer, updates = open_source(spark, address).tables("rental_customer", "customer_update")
     current = history.current_customers(customer, updates)
     return changes.snapshot_changes(customer, current, "customer_id")
 
 
-def rental_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+def rental_transform(spark: SparkSession, address: str) -> DataFrame:
     """The kiosk rentals as fact rows."""
-    return kiosk.rental_transform(FolderSource(spark, data_dir).table("rental_export"))
+    return kiosk.rental_transform(open_source(spark, address).table("rental_export"))
 
 
-def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_by_name(spark: SparkSession, address: str) -> DataFrame:
     """All takings: the shops' paid facts and the kiosks' rentals."""
-    deliveries = FolderSource(spark, data_dir).table("rental_export")
-    return kiosk.all_takings(paid_facts(spark, data_dir), deliveries)
+    deliveries = open_source(spark, address).table("rental_export")
+    return kiosk.all_takings(paid_facts(spark, address), deliveries)
 
 
-def total_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_amount(spark: SparkSession, address: str) -> DataFrame:
     """The control totals of the kiosk deliveries."""
-    return totals.total_amount(FolderSource(spark, data_dir).table("rental_export"))
+    return totals.total_amount(open_source(spark, address).table("rental_export"))
 
 
-def first_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_by_key(spark: SparkSession, address: str) -> DataFrame:
     """The earliest rental, which shows where the history starts."""
-    rental = FolderSource(spark, data_dir).table("rental")
+    rental = open_source(spark, address).table("rental")
     first = columns.first_by_key(rental, "rental_date", "rental_id")
     return first.withColumn("date_id", date_key("rental_date"))
 
 
 def filter_equals(
-    spark: SparkSession, data_dir: str, selections: Mapping[str, tuple[str, object]] = SELECTIONS
+    spark: SparkSession, address: str, selections: Mapping[str, tuple[str, object]] = SELECTIONS
 ) -> DataFrame:
     """The members of each dimension whose column has the wanted value."""
-    source = FolderSource(spark, data_dir)
+    source = open_source(spark, address)
 
     def members(dimension: str) -> DataFrame:
         table, id_column, label = MEMBERS[dimension]

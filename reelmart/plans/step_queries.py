@@ -1,4 +1,4 @@
-"""Each single step of the star's builders, run on its own over a folder of source tables.
+"""Each single step of the star's builders, run on its own on the source at an address.
 
 They show what one join or expression does to the data, for tracing a surprising result.
 """
@@ -9,139 +9,140 @@ from pyspark.sql import functions as F
 from reelmart.functions import dates, holidays, text
 from reelmart.operators import columns, totals
 from reelmart.plans import calendar, facts, lookups
-from reelmart.sources import FolderSource
+from reelmart.sources import open_source
 
 
-def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def rename_columns(spark: SparkSession, address: str) -> DataFrame:
     """The staff table with its ids renamed to keys."""
-    staff = FolderSource(spark, data_dir).table("staff")
+    staff = open_source(spark, address).table("staff")
     return columns.rename_columns(staff, {"staff_id": "staff_key", "store_id": "store_key"})
 
 
-def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_columns(spark: SparkSession, address: str) -> DataFrame:
     """Payments reduced to a few columns: reordered, aliased and derived."""
-    payment = FolderSource(spark, data_dir).table("payment")
+    payment = open_source(spark, address).table("payment")
     day = dates.date_key("payment_date").alias("date_id")
     return payment.select("amount", day, F.col("customer_id").alias("payer_id"), "payment_id")
 
 
-def tag_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_partition(spark: SparkSession, address: str) -> DataFrame:
     """Rentals with the partition value that facts get by default."""
-    return columns.tag_partition(FolderSource(spark, data_dir).table("rental"))
+    return columns.tag_partition(open_source(spark, address).table("rental"))
 
 
-def join_payment_inner(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_payment_inner(spark: SparkSession, address: str) -> DataFrame:
     """Paid rentals, once per payment."""
-    return lookups.join_payment_inner(*FolderSource(spark, data_dir).tables("rental", "payment"))
+    return lookups.join_payment_inner(*open_source(spark, address).tables("rental", "payment"))
 
 
-def join_payment_left(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_payment_left(spark: SparkSession, address: str) -> DataFrame:
     """All rentals, once per payment or once if unpaid."""
-    return lookups.join_payment_left(*FolderSource(spark, data_dir).tables("rental", "payment"))
+    return lookups.join_payment_left(*open_source(spark, address).tables("rental", "payment"))
 
 
-def join_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_inventory(spark: SparkSession, address: str) -> DataFrame:
     """Rentals of a known copy, with its film."""
-    return lookups.join_inventory(*FolderSource(spark, data_dir).tables("rental", "inventory"))
+    return lookups.join_inventory(*open_source(spark, address).tables("rental", "inventory"))
 
 
-def join_film(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_film(spark: SparkSession, address: str) -> DataFrame:
     """Copies of a known film."""
-    return lookups.join_film(*FolderSource(spark, data_dir).tables("inventory", "film"))
+    return lookups.join_film(*open_source(spark, address).tables("inventory", "film"))
 
 
-def join_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_customer(spark: SparkSession, address: str) -> DataFrame:
     """Rentals by a known customer."""
-    return lookups.join_customer(*FolderSource(spark, data_dir).tables("rental", "rental_customer"))
+    return lookups.join_customer(*open_source(spark, address).tables("rental", "rental_customer"))
 
 
-def join_staff(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_staff(spark: SparkSession, address: str) -> DataFrame:
     """Rentals served by a known staff member, with that member's store."""
-    return lookups.join_staff(*FolderSource(spark, data_dir).tables("rental", "staff"))
+    return lookups.join_staff(*open_source(spark, address).tables("rental", "staff"))
 
 
-def join_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_store(spark: SparkSession, address: str) -> DataFrame:
     """Staff of a known store."""
-    return lookups.join_store(*FolderSource(spark, data_dir).tables("staff", "store"))
+    return lookups.join_store(*open_source(spark, address).tables("staff", "store"))
 
 
-def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_count(spark: SparkSession, address: str) -> DataFrame:
     """How many rows a full load of the all-rental fact would write."""
-    tables = FolderSource(spark, data_dir).tables(*facts.ALL_FACT_TABLES)
+    tables = open_source(spark, address).tables(*facts.ALL_FACT_TABLES)
     return totals.row_count(facts.fact_rental_sql(*tables))
 
 
-def distinct_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_dates(spark: SparkSession, address: str) -> DataFrame:
     """The days with a rental."""
-    return calendar.distinct_dates(FolderSource(spark, data_dir).table("rental"))
+    return calendar.distinct_dates(open_source(spark, address).table("rental"))
 
 
-def sort_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def sort_dates(spark: SparkSession, address: str) -> DataFrame:
     """The days with a rental, in ascending order."""
-    return distinct_dates(spark, data_dir).orderBy("rental_date")
+    return distinct_dates(spark, address).orderBy("rental_date")
 
 
-def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_range(spark: SparkSession, address: str) -> DataFrame:
     """Every day from the first rental to the last."""
-    return calendar.days_spanned(FolderSource(spark, data_dir).table("rental"))
+    return calendar.days_spanned(open_source(spark, address).table("rental"))
 
 
-def date_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_key(spark: SparkSession, address: str) -> DataFrame:
     """Each rental's day as the number yyyyMMdd."""
-    return _per_rental(spark, data_dir, date_id=dates.date_key("rental_date"))
+    return _per_rental(spark, address, date_id=dates.date_key("rental_date"))
 
 
-def to_calendar_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def to_calendar_date(spark: SparkSession, address: str) -> DataFrame:
     """Each rental's day."""
-    return _per_rental(spark, data_dir, rental_day=dates.to_calendar_date("rental_date"))
+    return _per_rental(spark, address, rental_day=dates.to_calendar_date("rental_date"))
 
 
-def date_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_day(spark: SparkSession, address: str) -> DataFrame:
     """Each rental's day of the month."""
-    return _per_rental(spark, data_dir, day=F.dayofmonth("rental_date"))
+    return _per_rental(spark, address, day=F.dayofmonth("rental_date"))
 
 
-def date_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_month(spark: SparkSession, address: str) -> DataFrame:
     """Each rental's month."""
-    return _per_rental(spark, data_dir, month=F.month("rental_date"))
+    return _per_rental(spark, address, month=F.month("rental_date"))
 
 
-def date_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_year(spark: SparkSession, address: str) -> DataFrame:
     """Each rental's calendar year."""
-    return _per_rental(spark, data_dir, year=F.year("rental_date"))
+    return _per_rental(spark, address, year=F.year("rental_date"))
 
 
-def date_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_quarter(spark: SparkSession, address: str) -> DataFrame:
     """Each rental's quarter."""
-    return _per_rental(spark, data_dir, quarter=F.quarter("rental_date"))
+    return _per_rental(spark, address, quarter=F.quarter("rental_date"))
 
 
-def day_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def day_name(spark: SparkSession, address: str) -> DataFrame:
     """Each rental's weekday by name."""
-    return _per_rental(spark, data_dir, day_of_week=dates.day_name("rental_date"))
+    return _per_rental(spark, address, day_of_week=dates.day_name("rental_date"))
 
 
-def iso_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def iso_week(spark: SparkSession, address: str) -> DataFrame:
     """Each rental's ISO week."""
-    return _per_rental(spark, data_dir, week_of_year=dates.iso_week("rental_date"))
+    return _per_rental(spark, address, week_of_year=dates.iso_week("rental_date"))
 
 
-def is_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
+def is_weekend(spark: SparkSession, address: str) -> DataFrame:
     """Whether each rental fell on a weekend."""
-    return _per_rental(spark, data_dir, is_weekend=dates.is_weekend("rental_date"))
+    return _per_rental(spark, address, is_weekend=dates.is_weekend("rental_date"))
 
 
-def is_holiday(spark: SparkSession, data_dir: str) -> DataFrame:
+def is_holiday(spark: SparkSession, address: str) -> DataFrame:
     """Whether each rental fell on a US federal holiday."""
-    return _per_rental(spark, data_dir, is_holiday=holidays.is_holiday("rental_date"))
+    return _per_rental(spark, address, is_holiday=holidays.is_holiday("rental_date"))
 
 
-def full_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_name(spark: SparkSession, address: str) -> DataFrame:
     """Each customer's two names in one."""
-    customer = FolderSource(spark, data_dir).table("rental_customer")
-    return customer.select("customer_id", text.full_name("first_name", "last_name").alias("full_name"))
+    customer = open_source(spark, address).table("rental_customer")
+    name = text.full_name("first_name", "last_name")
+    return customer.select("customer_id", name.alias("full_name"))
 
 
-def _per_rental(spark: SparkSession, data_dir: str, **derived: Column) -> DataFrame:
-    rental = FolderSource(spark, data_dir).table("rental")
+def _per_rental(spark: SparkSession, address: str, **derived: Column) -> DataFrame:
+    rental = open_source(spark, address).table("rental")
     return rental.select("rental_id", "rental_date").withColumns(derived)

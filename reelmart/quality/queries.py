@@ -1,57 +1,57 @@
-"""The audits, ready to run over a folder of source tables."""
+"""The audits, ready to run on the source at an address."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.plans.rentals import credit_store, paid_rentals
 from reelmart.quality import anomalies, facts, sources
-from reelmart.sources import FolderSource
+from reelmart.sources import open_source
 
 
-def source_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_key_audit(spark: SparkSession, address: str) -> DataFrame:
     """Null and dangling references for each join of the fact jobs."""
-    return sources.key_audit(FolderSource(spark, data_dir))
+    return sources.key_audit(open_source(spark, address))
 
 
-def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_column_profile(spark: SparkSession, address: str) -> DataFrame:
     """Nulls, distinct values and skew in each column of the two large tables."""
-    source = FolderSource(spark, data_dir)
+    source = open_source(spark, address)
     return sources.column_profile({name: source.table(name) for name in ("rental", "payment")})
 
 
-def fact_variant_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_variant_diff(spark: SparkSession, address: str) -> DataFrame:
     """Why the two facts disagree, month by month."""
-    return facts.variant_diff(FolderSource(spark, data_dir))
+    return facts.variant_diff(open_source(spark, address))
 
 
-def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_reconciliation(spark: SparkSession, address: str) -> DataFrame:
     """Every payment accounted for: loaded into the paid-rental fact, or lost and why."""
-    return facts.payment_reconciliation(FolderSource(spark, data_dir))
+    return facts.payment_reconciliation(open_source(spark, address))
 
 
-def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_integrity_check(spark: SparkSession, address: str) -> DataFrame:
     """Customers and films in the paid-rental fact that their dimensions lack."""
-    source = FolderSource(spark, data_dir)
+    source = open_source(spark, address)
     members = {"customer": source.table("rental_customer"), "film": source.table("film")}
     return facts.missing_members(paid_rentals(source), members)
 
 
-def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_payments(spark: SparkSession, address: str) -> DataFrame:
     """Likely double charges."""
-    return anomalies.duplicate_payments(FolderSource(spark, data_dir).table("payment"))
+    return anomalies.duplicate_payments(open_source(spark, address).table("payment"))
 
 
-def overlapping_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+def overlapping_rentals(spark: SparkSession, address: str) -> DataFrame:
     """Rentals of a copy that had not yet come back."""
-    return anomalies.overlapping_rentals(FolderSource(spark, data_dir).table("rental"))
+    return anomalies.overlapping_rentals(open_source(spark, address).table("rental"))
 
 
-def store_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_calendar_gaps(spark: SparkSession, address: str) -> DataFrame:
     """Runs of days without a rental in a store, which point to outages or missed loads."""
-    tables = FolderSource(spark, data_dir).tables("rental", "staff", "store")
+    tables = open_source(spark, address).tables("rental", "staff", "store")
     return anomalies.calendar_gaps(credit_store(*tables))
 
 
-def store_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_volume_anomalies(spark: SparkSession, address: str) -> DataFrame:
     """Days on which a store's number of rentals is far from its usual for that weekday."""
-    tables = FolderSource(spark, data_dir).tables("rental", "staff", "store")
+    tables = open_source(spark, address).tables("rental", "staff", "store")
     return anomalies.volume_anomalies(credit_store(*tables))

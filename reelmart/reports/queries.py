@@ -1,4 +1,4 @@
-"""The reports, ready to run over a folder of source tables."""
+"""The reports, ready to run on the source at an address."""
 
 from datetime import date
 
@@ -19,7 +19,7 @@ from reelmart.plans.rentals import (
     with_payment_totals,
 )
 from reelmart.reports import customers, estimates, films, operations, revenue
-from reelmart.sources import FolderSource
+from reelmart.sources import open_source
 from reelmart.storage.scratch import materialize
 from reelmart.warehouse import Warehouse
 
@@ -27,29 +27,29 @@ from reelmart.warehouse import Warehouse
 AS_OF = date(2025, 2, 1)
 
 
-def store_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_revenue_trend(spark: SparkSession, address: str) -> DataFrame:
     """Daily revenue per store with trailing and year-to-date totals."""
-    return revenue.store_trend(paid_rentals(FolderSource(spark, data_dir)))
+    return revenue.store_trend(paid_rentals(open_source(spark, address)))
 
 
-def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_rollup(spark: SparkSession, address: str) -> DataFrame:
     """Revenue by store, year, quarter and month, with all subtotals."""
-    return revenue.rollup(paid_rentals(FolderSource(spark, data_dir)))
+    return revenue.rollup(paid_rentals(open_source(spark, address)))
 
 
-def iso_week_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def iso_week_revenue(spark: SparkSession, address: str) -> DataFrame:
     """Weekly revenue per store against the week and the year before."""
-    return revenue.iso_weeks(paid_rentals(FolderSource(spark, data_dir)))
+    return revenue.iso_weeks(paid_rentals(open_source(spark, address)))
 
 
-def holiday_weekend_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def holiday_weekend_demand(spark: SparkSession, address: str) -> DataFrame:
     """Rentals and revenue per day on holidays, weekends and weekdays."""
-    return revenue.by_day_type(paid_rentals(FolderSource(spark, data_dir)))
+    return revenue.by_day_type(paid_rentals(open_source(spark, address)))
 
 
-def store_attribution_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_attribution_matrix(spark: SparkSession, address: str) -> DataFrame:
     """Revenue by the store that is credited and the store that owns the copy."""
-    source = FolderSource(spark, data_dir)
+    source = open_source(spark, address)
     rental, payment, inventory, staff, store = source.tables(*facts.PAID_FACT_TABLES)
     owners = inventory.withColumnRenamed("store_id", "owner_store_id")
     traced = join_inventory(credit_store(rental, staff, store), owners, ["owner_store_id"])
@@ -58,105 +58,105 @@ def store_attribution_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_over_frames(
     spark: SparkSession,
-    data_dir: str,
+    address: str,
     statement: str = revenue.CITY_RATING_REVENUE,
     tables: tuple[str, ...] = (*facts.PAID_FACT_TABLES, "film"),
 ) -> DataFrame:
     """Any SQL query over the named source tables; by default, revenue by city and rating."""
-    source = FolderSource(spark, data_dir)
+    source = open_source(spark, address)
     return sql.sql_over_frames(spark, statement, {name: source.table(name) for name in tables})
 
 
-def top_films_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_films_by_category(spark: SparkSession, address: str) -> DataFrame:
     """The ten best-earning films of each category and year."""
-    source = FolderSource(spark, data_dir)
+    source = open_source(spark, address)
     return films.top_by_category(paid_rentals(source), source.table("film"))
 
 
-def film_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+def film_revenue_pareto(spark: SparkSession, address: str) -> DataFrame:
     """All films classed A, B or C by their part in the revenue."""
-    return films.pareto(paid_rentals(FolderSource(spark, data_dir)))
+    return films.pareto(paid_rentals(open_source(spark, address)))
 
 
-def category_rating_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_rating_cube(spark: SparkSession, address: str) -> DataFrame:
     """The all-rental fact by film category and rating, with margins."""
-    source = FolderSource(spark, data_dir)
+    source = open_source(spark, address)
     complete = complete_rentals(*source.tables(*COMPLETE_TABLES), ["category", "rating"])
     return films.category_rating_cube(with_payment_totals(complete, source.table("payment")))
 
 
-def films_rented_together(spark: SparkSession, data_dir: str) -> DataFrame:
+def films_rented_together(spark: SparkSession, address: str) -> DataFrame:
     """Pairs of films that leave the shop together."""
-    return films.rented_together(*FolderSource(spark, data_dir).tables("rental", "inventory"))
+    return films.rented_together(*open_source(spark, address).tables("rental", "inventory"))
 
 
-def customer_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_value_summary(spark: SparkSession, address: str) -> DataFrame:
     """Each customer's rentals, revenue and favourite category."""
-    source = FolderSource(spark, data_dir)
+    source = open_source(spark, address)
     rental, payment, inventory, film, customer, staff, store = source.tables(*facts.ALL_FACT_TABLES)
     rentals = with_film(credit_store(rental, staff, store), inventory, film, ["category"])
     return customers.value_summary(with_payment_totals(rentals, payment), customer)
 
 
-def customer_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def customer_rfm_scores(spark: SparkSession, address: str, as_of: date = AS_OF) -> DataFrame:
     """Customers scored from 1 to 5 on recency, frequency and spend."""
-    return customers.rfm_scores(paid_rentals(FolderSource(spark, data_dir)), as_of)
+    return customers.rfm_scores(paid_rentals(open_source(spark, address)), as_of)
 
 
-def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_cohort_retention(spark: SparkSession, address: str) -> DataFrame:
     """How many of each month's new customers come back."""
-    return customers.cohort_retention(FolderSource(spark, data_dir).table("rental"))
+    return customers.cohort_retention(open_source(spark, address).table("rental"))
 
 
-def customer_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_running_spend(spark: SparkSession, address: str) -> DataFrame:
     """A statement per account, with a running total."""
-    return customers.running_spend(FolderSource(spark, data_dir).table("payment"))
+    return customers.running_spend(open_source(spark, address).table("payment"))
 
 
-def unpaid_rental_aging(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def unpaid_rental_aging(spark: SparkSession, address: str, as_of: date = AS_OF) -> DataFrame:
     """The unpaid rentals of the all-rental fact by store and age."""
-    source = FolderSource(spark, data_dir)
+    source = open_source(spark, address)
     rental, *lookups = source.tables(*COMPLETE_TABLES)
     # Few rentals are unpaid, so picking them first leaves little for the other joins.
     owed = materialize(unpaid(rental.drop("return_date"), source.table("payment")))
     return operations.unpaid_aging(complete_rentals(owed, *lookups, ["rental_rate"]), as_of)
 
 
-def payment_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_delay_percentiles(spark: SparkSession, address: str) -> DataFrame:
     """How long after a rental its payments arrive, per store."""
-    source = FolderSource(spark, data_dir)
+    source = open_source(spark, address)
     traced = traced_rentals(*source.tables(*TRACED_TABLES))
     return operations.payment_delays(join_payment_inner(traced, source.table("payment")))
 
 
-def late_returns_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_returns_by_store(spark: SparkSession, address: str) -> DataFrame:
     """Late returns per store and month."""
-    source = FolderSource(spark, data_dir)
+    source = open_source(spark, address)
     credited = credit_store(*source.tables("rental", "staff", "store"))
     rentals = with_film(credited, *source.tables("inventory", "film"), ["rental_duration"])
     return operations.late_returns(rentals)
 
 
-def idle_inventory(spark: SparkSession, data_dir: str, since: date = date(2024, 2, 1)) -> DataFrame:
+def idle_inventory(spark: SparkSession, address: str, since: date = date(2024, 2, 1)) -> DataFrame:
     """Copies that nobody has rented since a date, by default in the last twelve months."""
-    tables = FolderSource(spark, data_dir).tables("inventory", "rental", "film")
+    tables = open_source(spark, address).tables("inventory", "rental", "film")
     return operations.idle_inventory(*tables, since)
 
 
-def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_customers(spark: SparkSession, address: str) -> DataFrame:
     """Store a customer sketch per store and month, and estimate all totals from those."""
     sketches = Warehouse.empty(spark).table("customer_sketches")
-    sketches.overwrite(estimates.customer_sketches(paid_rentals(FolderSource(spark, data_dir))))
+    sketches.overwrite(estimates.customer_sketches(paid_rentals(open_source(spark, address))))
     return estimates.distinct_customers(sketches.read())
 
 
-def approx_rental_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rental_time_quantiles(spark: SparkSession, address: str) -> DataFrame:
     """The median and tail of how long copies stay out, per category."""
-    tables = FolderSource(spark, data_dir).tables("rental", "inventory", "film")
+    tables = open_source(spark, address).tables("rental", "inventory", "film")
     return estimates.rental_time_quantiles(with_film(*tables, ["category"]))
 
 
-def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_keys(spark: SparkSession, address: str) -> DataFrame:
     """Customers, films and stores with at least one percent of the paid facts."""
-    paid = facts.fact_rental(*FolderSource(spark, data_dir).tables(*facts.PAID_FACT_TABLES))
+    paid = facts.fact_rental(*open_source(spark, address).tables(*facts.PAID_FACT_TABLES))
     return estimates.heavy_keys(paid, ["customer_id", "film_id", "store_id"])

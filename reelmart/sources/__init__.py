@@ -18,14 +18,17 @@ __all__ = [
 ]
 
 
-def open_source(spark: SparkSession, address: str, names: dict[str, str] | None = None) -> Source:
+def open_source(
+    spark: SparkSession, address: str, names: dict[str, str] | None = None, verify: bool = False
+) -> Source:
     """Open `catalog:<database>`, `connection:<name>`, or else a folder of Parquet tables.
 
-    `names` gives the source's own name for any table that it calls differently.
+    `names` gives the source's own name for any table that it calls differently. `verify` makes a
+    folder fail on a missing column, as the other two always do.
     """
     kind, _, name = address.partition(":")
     if kind == "catalog":
         return CatalogSource(spark, name, names)
     if kind == "connection":
         return JdbcSource(spark, Connection.named(spark, name), names)
-    return FolderSource(spark, address, names, verify=True)
+    return FolderSource(spark, address, names, verify)

@@ -72,6 +72,6 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     A missing column thus fails only the jobs that use it, and is never taken for all nulls.
     """
     present = {column.lower() for column in rows.columns}
-    declared = StructType.fromDDL(SCHEMAS[name])
-    fields = [field for field in declared if field.name in present]
-    return rows.select([F.col(field.name).cast(field.dataType).alias(field.name) for field in fields])
+    declared = [field for field in StructType.fromDDL(SCHEMAS[name]) if field.name in present]
+    typed = [F.col(field.name).cast(field.dataType).alias(field.name) for field in declared]
+    return rows.select(typed)

@@ -21,7 +21,8 @@ def delete_and_insert(
     """
     files = [row[FILE] for row in outgoing.select(FILE).distinct().collect()]
     if files:
-        kept = join_summary(table.read_files(files), outgoing.select(*on).distinct(), on, "left_anti")
+        keys = outgoing.select(*on).distinct()
+        kept = join_summary(table.read_files(files), keys, on, "left_anti")
         incoming = kept.unionByName(incoming, allowMissingColumns=True)
     return table.replace_files(files, by_partition(incoming, table.partition_by))
 

@@ -11,7 +11,9 @@ from reelmart.schemas import SCHEMAS
 from reelmart.storage.table import Table
 
 
-def arriving(spark: SparkSession, path: str, name: str, batch_files: int | None = None) -> DataFrame:
+def arriving(
+    spark: SparkSession, path: str, name: str, batch_files: int | None = None
+) -> DataFrame:
     """The Parquet files of a source table as a stream, with its declared schema.
 
     `path` is a landing folder or a single file. `batch_files` limits the files per batch.

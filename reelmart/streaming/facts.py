@@ -10,7 +10,7 @@ from reelmart.functions.dates import day_of, month_label
 from reelmart.functions.money import money_sum
 from reelmart.jobs.facts import tables_for
 from reelmart.jobs.incremental import MARK, KeyRange
-from reelmart.jobs.late_data import match_payments
+from reelmart.jobs.late_payments import match_payments
 from reelmart.operators.columns import PARTITION_COLUMN, tag_partition
 from reelmart.plans import facts
 from reelmart.plans.rentals import credit_store

@@ -9,6 +9,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelmart.schemas import SCHEMAS
 from reelmart.sources import FrameSource
@@ -35,6 +37,13 @@ def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow(name, rows), SCHEMAS[name])
 
 
+def small(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """Any small frame. Going through Arrow spares every scan of it a Python worker."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, columns), schema)
+
+
 def write(tables: dict[str, list[dict]], folder: Path) -> str:
     for name in SCHEMAS:
         pq.write_table(arrow(name, tables.get(name, [])), folder / f"{name}.parquet")

@@ -90,9 +90,8 @@ def test_a_repeated_lookup_key_repeats_the_row(spark):
 
 @pytest.mark.parametrize("day", ["2025-01-10", date(2025, 1, 10)])
 def test_transform_keeps_rows_columns_and_amounts(spark, day):
-    joined = spark.createDataFrame(
-        [Row(rental_id=1, rental_date=day, amount=1.1), Row(rental_id=2, rental_date=None, amount=2.2)]
-    )
+    rows = [(1, day, 1.1), (2, None, 2.2)]
+    joined = spark.createDataFrame(rows, ["rental_id", "rental_date", "amount"])
     found = kiosk.rental_transform(joined)
     assert found.dtypes == [*joined.dtypes, ("date_id", "int"), ("partition_date", "string")]
     assert rows_of(found.select("rental_id", "date_id")) == [(1, 20250110), (2, None)]

@@ -46,7 +46,8 @@ def run(folder, warehouse):
         (
             [
                 "build-star --source {folder} --monthly",
-                "rebuild-months --source {folder} --fact fact_rental_sql --first 2024-01 --last 2024-06",
+                "rebuild-months --source {folder} --fact fact_rental_sql"
+                " --first 2024-01 --last 2024-06",
                 "apply-customer-changes --source {folder}",
             ],
             "dim_customer",

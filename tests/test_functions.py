@@ -1,7 +1,7 @@
 from datetime import date, timedelta
 from decimal import Decimal
+from functools import partial
 
-import pandas as pd
 import pytest
 from pandas.tseries.holiday import USFederalHolidayCalendar
 from pyspark.errors import PySparkException
@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from reelmart.functions import dates, money, names, text
 from reelmart.functions.holidays import is_holiday
 from reelmart.plans.calendar import date_range
-from tests.tables import at
+from tests.tables import at, small
 
 
 def evaluate(spark, expression, values, kind="string"):
-    rows = spark.createDataFrame(list(enumerate(values)), f"position int, value {kind}")
+    rows = small(spark, list(enumerate(values)), f"position int, value {kind}")
     found = rows.select("position", expression("value")).collect()
     return [result for _, result in sorted(found)]
 
@@ -47,7 +47,7 @@ def test_no_time_zone_moves_a_day_or_a_duration(spark, settings, zone):
 
     midnight = F.lit("2024-03-10 00:00:00.5").cast("timestamp_ntz")
     ends = [at("2024-03-10 04:00"), at("2024-03-10 00:00"), at("2024-03-09 23:59:59")]
-    elapsed = evaluate(spark, lambda end: dates.seconds_between(midnight, end), ends, "timestamp_ntz")
+    elapsed = evaluate(spark, partial(dates.seconds_between, midnight), ends, "timestamp_ntz")
     assert elapsed == [4 * 3600 - 1, 0, -1]
 
 
@@ -78,7 +78,7 @@ def test_holidays_of_a_year_with_observed_days(spark):
 def test_weekday_holidays_equal_the_federal_calendar_of_pandas(spark):
     days = date_range(spark, "1986-01-01", "2040-12-31")
     found = days.where(is_holiday("date") & ~dates.is_weekend("date")).collect()
-    expected = USFederalHolidayCalendar().holidays(pd.Timestamp(1986, 1, 1), pd.Timestamp(2040, 12, 31))
+    expected = USFederalHolidayCalendar().holidays("1986-01-01", "2040-12-31")
     assert sorted(row.date for row in found) == [day.date() for day in expected]
 
 
@@ -87,8 +87,9 @@ def test_holidays_are_unknown_before_their_rules(spark):
 
 
 def test_full_name_skips_nulls_and_nothing_else(spark):
-    people = spark.createDataFrame([("a", None), (None, None), ("a", ""), (" a", "B")], "f string, l string")
-    assert [row[0] for row in people.select(text.full_name("f", "l")).collect()] == ["a", "", "a ", " a B"]
+    people = [("a", None), (None, None), ("a", ""), (" a", "B")]
+    found = small(spark, people, "f string, l string").select(text.full_name("f", "l"))
+    assert [row[0] for row in found.collect()] == ["a", "", "a ", " a B"]
 
 
 def test_contact_keys(spark):
@@ -101,7 +102,7 @@ def test_contact_keys(spark):
 
 def test_money_rounds_as_written_and_skips_garbage(spark):
     amounts = [1.005, 2.675, -0.125, 0.1 + 0.2, float("nan"), float("inf"), 1e9, None]
-    cents = evaluate(spark, lambda value: money.money(money.usable_amount(value)), amounts, "double")
+    cents = evaluate(spark, lambda raw: money.money(money.usable_amount(raw)), amounts, "double")
     assert cents == [Decimal(value) for value in ("1.01", "2.68", "-0.13", "0.30", 0, 0, 0, 0)]
 
 

@@ -4,7 +4,16 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from reelmart.jobs import dimensions, facts, incremental, kiosk, late_data, maintenance, star
+from reelmart.jobs import (
+    dimensions,
+    facts,
+    incremental,
+    kiosk,
+    late_customers,
+    late_payments,
+    maintenance,
+    star,
+)
 from reelmart.plans.facts import PAID_FACT_TABLES, fact_rental
 from reelmart.sources import FolderSource, FrameSource
 from reelmart.storage.writers import write_partitioned_append
@@ -140,7 +149,8 @@ def test_rebuilding_months_touches_no_other_month(spark, warehouse):
     first = shop(spark, rental=rentals, payment=[payment(i, i) for i in range(5)])
     facts.load_fact(first, warehouse, "fact_rental", monthly=True)
     path = warehouse.table("fact_rental").path
-    others = {file for file in data_files(path) if file.parent.name[-7:] not in ("2024-01", "2024-02")}
+    rebuilt = ("2024-01", "2024-02")
+    others = {file for file in data_files(path) if not file.parent.name.endswith(rebuilt)}
 
     # February has lost its payment, and rental 5 lies above the mark.
     corrected = [payment(i, i, "2.00") for i in (0, 1, 3, 4, 5)]
@@ -182,14 +192,18 @@ def test_repair_removes_doubles_adds_stragglers_and_keeps_true_repeats(spark, wa
 
 def deliver(spark, warehouse, load_no, rentals, payments):
     delivery = frame(spark, "rental", rentals), frame(spark, "payment", payments)
-    return late_data.merge_delivery(shop(spark), warehouse, *delivery, load_no)
+    return late_payments.merge_delivery(shop(spark), warehouse, *delivery, load_no)
 
 
 def merged(warehouse):
-    return rows_of(warehouse.read("fact_rental_payment").select("rental_id", "payment_id", "first_load"))
+    fact = warehouse.read("fact_rental_payment")
+    return rows_of(fact.select("rental_id", "payment_id", "first_load"))
 
 
-FIRST_DELIVERY = [rental(1), rental(2), rental(3)], [payment(10, 1), payment(40, 4), payment(90, None)]
+FIRST_DELIVERY = (
+    [rental(1), rental(2), rental(3)],
+    [payment(10, 1), payment(40, 4), payment(90, None)],
+)
 SECOND_DELIVERY = [rental(4), rental(5)], [payment(11, 1), payment(20, 2), payment(60, 6)]
 BOTH_MERGED = [(1, 10, 1), (1, 11, 2), (2, 20, 2), (3, None, 1), (4, 40, 2), (5, None, 2)]
 
@@ -217,11 +231,12 @@ def test_a_delivery_stopped_between_its_two_tables_can_be_repeated(spark, wareho
 def test_held_rentals_reach_the_fact_once(spark, warehouse, stops):
     strangers = [rental(2, customer_id=2), rental(3, customer_id=3), rental(4, customer_id=None)]
     source = shop(spark, rental=[rental(1), *strangers], payment=[payment(1, 2), payment(2, 2)])
-    late_data.load_and_hold(source, warehouse)
+    late_customers.load_and_hold(source, warehouse)
     arrived = frame(spark, "rental_customer", [{"customer_id": 2}] * 2)
 
     def replay():
-        return rows_of(late_data.replay_held_rentals(warehouse, arrived, source.table("payment")))
+        payments = source.table("payment")
+        return rows_of(late_customers.replay_held_rentals(warehouse, arrived, payments))
 
     waiting = (3, 3, "waiting", 0, 0)
     if stops:
@@ -249,8 +264,10 @@ def test_kiosk_deliveries_merge_in_any_order_and_again(spark, tmp_path):
 
 
 def test_validation_reports_counts_that_add_up(spark, warehouse):
-    good = {"rental_id": 1, "customer_id": 1, "film_id": 5, "rental_date": "2024-01-01", "amount": -1.0}
+    keys = {"rental_id": 1, "customer_id": 1, "film_id": 5}
+    good = {**keys, "rental_date": "2024-01-01", "amount": -1.0}
     rows = [good, good, {**good, "rental_date": "soon", "amount": None}, {**good, "film_id": 6}]
-    assert kiosk.validate_and_split(shop(spark, rental_export=rows), warehouse) == kiosk.Validation(4, 2, 2)
+    counts = kiosk.validate_and_split(shop(spark, rental_export=rows), warehouse)
+    assert counts == kiosk.Validation(delivered=4, accepted=2, rejected=2)
     reasons = warehouse.read("kiosk_rejected").select("reject_reason")
     assert rows_of(reasons) == [("bad_date",), ("unknown_film",)]

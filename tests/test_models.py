@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmart.models import demand, queries, recommendations, risk, segments
 from reelmart.plans.expected_sql import CREDITED, total
-from reelmart.plans.rentals import credit_store, with_film
+from reelmart.plans.rentals import credit_store
 from reelmart.sources import FolderSource
 from tests.compare import assert_matches_sql, duck, rows_of
 
@@ -66,7 +66,7 @@ def area_under_curve(outcome: pd.Series, score: pd.Series) -> float:
     ],
     ids=["segments", "unpaid", "churn", "demand"],
 )
-def test_every_row_is_scored_and_its_facts_are_exact(spark, request, tables, query, learned, highest, sql):
+def test_every_row_is_scored(spark, request, tables, query, learned, highest, sql):
     data_dir = request.getfixturevalue(tables)
     result = query(spark, data_dir)
     assert_matches_sql(result.drop(learned), sql, data_dir)
@@ -90,12 +90,13 @@ def test_identical_customers_make_one_segment(spark):
     assert rows_of(segments.segment_customers(alike).select("segment").distinct()) == [(0,)]
 
 
-def test_unpaid_risk_ranks_unpaid_rentals_higher_without_seeing_their_payments(spark, large_sample_dir):
+def test_unpaid_rentals_rank_higher_without_their_payments_being_seen(spark, large_sample_dir):
     rental, payment = FolderSource(spark, large_sample_dir).tables("rental", "payment")
     found = risk.unpaid_risk(rental, payment, CUTOFF).toPandas()
     assert area_under_curve(found.unpaid, found.risk) >= 0.65
 
-    past_payments = payment.join(rental.where(rental.rental_date < CUTOFF), "rental_id", "left_semi")
+    past = rental.where(rental.rental_date < CUTOFF)
+    past_payments = payment.join(past, "rental_id", "left_semi")
     blind = risk.unpaid_risk(rental.drop("return_date"), past_payments, CUTOFF).toPandas()
     assert dict(zip(blind.rental_id, blind.risk)) == dict(zip(found.rental_id, found.risk))
 
@@ -148,7 +149,6 @@ def test_recommendations_hit_more_customers_than_the_most_popular_films(spark, l
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 def test_recommendations_equal_scoring_every_film_for_everyone(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    rentals = with_film(*FolderSource(spark, data_dir).tables("rental", "inventory", "film"), ["category"])
     everything_scored = f"""
         WITH seen AS (FROM ({RENTED_FILMS}) WHERE past),
         films AS (SELECT film_id, shelf, count(*) AS audience FROM seen GROUP BY ALL),
@@ -162,4 +162,4 @@ def test_recommendations_equal_scoring_every_film_for_everyone(spark, request, t
         LEFT JOIN habits USING (customer_id, shelf) ANTI JOIN seen USING (customer_id, film_id)
         QUALIFY position <= 10
     """
-    assert_matches_sql(recommendations.recommend(rentals, CUTOFF), everything_scored, data_dir)
+    assert_matches_sql(queries.film_recommendations(spark, data_dir), everything_scored, data_dir)

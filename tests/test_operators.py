@@ -15,10 +15,11 @@ from reelmart.operators.joins import latest_per_key
 from reelmart.operators.quantiles import exact_percentiles, with_rank_bands
 from reelmart.operators.sql import sql_over_frames
 from tests.compare import in_order, rows_of
+from tests.tables import small
 
 
 def test_rename_keeps_order_and_refuses_missing_or_taken_names(spark):
-    rows = spark.createDataFrame([(1, 2)], "ID int, other int")
+    rows = small(spark, [(1, 2)], "ID int, other int")
     assert columns.rename_columns(rows, {"id": "key", "other": "other"}).columns == ["key", "other"]
     with pytest.raises(ValueError, match="missing columns: nope"):
         columns.rename_columns(rows, {"nope": "key"})
@@ -27,13 +28,13 @@ def test_rename_keeps_order_and_refuses_missing_or_taken_names(spark):
 
 
 def test_union_by_name_fills_missing_columns_and_keeps_repeats(spark):
-    a, b = spark.createDataFrame([(1, 2)], "x int, y int"), spark.createDataFrame([(3,)], "y int")
+    a, b = small(spark, [(1, 2)], "x int, y int"), small(spark, [(3,)], "y int")
     assert rows_of(columns.union_by_name([a, b, b])) == [(None, 3), (None, 3), (1, 2)]
 
 
 def test_latest_per_key_takes_whole_rows_with_null_lowest(spark):
     rows = [(1, None, "old"), (1, 5, None), (None, 1, "a"), (None, 2, "b"), (2, None, "only")]
-    found = latest_per_key(spark.createDataFrame(rows, "k int, t int, v string"), ["k"], ["t"])
+    found = latest_per_key(small(spark, rows, "k int, t int, v string"), ["k"], ["t"])
     assert rows_of(found) == [(None, 2, "b"), (1, 5, None), (2, None, "only")]
 
 
@@ -50,7 +51,7 @@ def skewed(spark):
         )
         for number in range(1200)
     ]
-    return spark.createDataFrame(rows, "g long, t long, id long, v long")
+    return small(spark, rows, "g long, t long, id long, v long")
 
 
 @pytest.mark.parametrize("range_rows", [1, 25, 10_000])
@@ -95,7 +96,7 @@ def test_as_of_join_equals_a_search_per_event(spark, skewed):
     ]
     found = as_of_join(
         skewed,
-        spark.createDataFrame(versions, "g long, since long, number long, state long"),
+        small(spark, versions, "g long, since long, number long, state long"),
         "g",
         ("t", "id"),
         ("since", "number"),
@@ -125,12 +126,12 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
         merged = groups[a] | groups[b]
         groups.update(dict.fromkeys(merged, merged))
     expected = sorted((node, min(group)) for node, group in groups.items() if node != min(group))
-    assert rows_of(connected_components(spark.createDataFrame(edges, "a long, b long"))) == expected
+    assert rows_of(connected_components(small(spark, edges, "a long, b long"))) == expected
 
 
 def members_of(spark, baskets):
     rows = [(basket, item, len(items)) for basket, items in enumerate(baskets) for item in items]
-    return spark.createDataFrame(rows, "basket long, item long, size long")
+    return small(spark, rows, "basket long, item long, size long")
 
 
 @pytest.mark.parametrize("large_basket", [2, 6, 1000])
@@ -163,15 +164,15 @@ def test_exact_percentiles_pick_values_that_occur(skewed):
 
 
 def test_rank_bands_give_ties_one_score(spark):
-    rows = spark.createDataFrame([(value,) for value in [1] * 6 + [2, 3, 4, 5]], "v long")
+    rows = small(spark, [(value,) for value in [1] * 6 + [2, 3, 4, 5]], "v long")
     found = with_rank_bands(rows, {"up": F.col("v"), "down": -F.col("v")}, 5).distinct()
     assert rows_of(found) == [(1, 1, 3), (2, 4, 2), (3, 4, 2), (4, 5, 1), (5, 5, 1)]
 
 
 def test_snapshot_changes(spark):
     schema = "id int, a string, b string"
-    old = spark.createDataFrame([(1, "x", None), (2, "x", None), (3, "gone", "y")], schema)
-    new = spark.createDataFrame([(1, "x", None), (2, None, "y"), (4, None, None)], schema)
+    old = small(spark, [(1, "x", None), (2, "x", None), (3, "gone", "y")], schema)
+    new = small(spark, [(1, "x", None), (2, None, "y"), (4, None, None)], schema)
     assert rows_of(snapshot_changes(old, new, "id")) == [
         (2, "update", "a,b", None, "y"),
         (3, "delete", None, "gone", "y"),

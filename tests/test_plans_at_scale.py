@@ -1,6 +1,7 @@
 """Physical plans have the shape that large tables need."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
@@ -8,10 +9,13 @@ from pyspark.sql import functions as F
 
 from reelmart.jobs.facts import tables_for
 from reelmart.jobs.incremental import KeyRange
-from reelmart.operators.joins import join_null_safe
-from reelmart.plans import calendar, facts, lookups
+from reelmart.operators.joins import join_lookup, join_null_safe
+from reelmart.operators.skew import numbered_copies
+from reelmart.plans import calendar, facts, lookups, rentals
 from reelmart.reports import queries as reports
 from reelmart.sources import FolderSource
+from tests.compare import rows_of
+from tests.tables import small
 
 
 @pytest.fixture
@@ -38,7 +42,7 @@ def executed_plan(rows: DataFrame) -> str:
 def hot_rows(spark, key: str) -> DataFrame:
     """Rows from several tasks, of which a third have the key 0."""
     value = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 2000)
-    return spark.range(30_000, numPartitions=8).select(value.alias(key), F.xxhash64("id").alias("amount"))
+    return spark.range(30_000, numPartitions=8).select(value, F.xxhash64("id")).toDF(key, "amount")
 
 
 def test_an_increment_reads_only_its_rentals_and_payments(source):
@@ -49,27 +53,61 @@ def test_an_increment_reads_only_its_rentals_and_payments(source):
     assert "return_date" not in plan
 
 
-def test_the_all_rental_fact_joins_its_rentals_once(source):
+def test_the_all_rental_fact_joins_its_lookups_once(source):
     plan = executed_plan(facts.fact_rental_sql(*source.tables(*facts.ALL_FACT_TABLES)))
     assert len(re.findall(r"FileScan .*/rental\.parquet", plan)) == 1
     assert "Broadcast" not in plan
 
 
+def test_small_lookups_are_broadcast_even_if_they_are_joins(spark, awkward_dir):
+    tables = FolderSource(spark, awkward_dir).tables(*rentals.COMPLETE_TABLES)
+    assert "Exchange hashpartitioning" not in executed_plan(rentals.complete_rentals(*tables))
+
+
 def test_the_calendar_reads_one_column(source):
     plan = executed_plan(calendar.dim_date(source.table("rental")))
     assert re.findall(r"ReadSchema: (.*)", plan) == ["struct<rental_date:timestamp_ntz>"]
 
 
-def test_a_rental_with_a_third_of_the_payments_is_split(spark, source):
-    rentals = spark.range(2100).toDF("rental_id")
-    joined = lookups.join_payment_left(rentals, hot_rows(spark, "rental_id"), ["amount"])
-    assert "skew=true" in executed_plan(joined)
+def largest_task_share(rows: DataFrame) -> float:
+    tasks = Counter(row[0] for row in rows.select(F.spark_partition_id()).collect())
+    return max(tasks.values()) / tasks.total()
+
+
+@pytest.fixture
+def no_adaptive_help(settings, source):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+
+
+def test_a_rental_with_a_third_of_the_payments_is_spread(spark, no_adaptive_help):
+    payments = hot_rows(spark, "rental_id").withColumn("payment_id", F.col("amount"))
+    joined = lookups.join_payment_left(spark.range(2100).toDF("rental_id"), payments, ["amount"])
+    assert largest_task_share(joined) < 0.1
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("hot", [0, None])
+def test_salting_spreads_a_hot_key_and_changes_no_result(spark, no_adaptive_help, how, hot):
+    key = F.when(F.col("key") > 0, F.col("key")).otherwise(hot)
+    rows = hot_rows(spark, "key").withColumn("key", key)
+    lookup = spark.range(0, 1500).select(F.col("id").cast("int").alias("key"), F.lit("known"))
+    joined = join_lookup(rows, lookup, "key", how, "amount")
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
+    assert largest_task_share(joined) < 0.1
+
+
+def test_a_huge_count_is_expanded_by_many_tasks(spark, no_adaptive_help):
+    counts = small(spark, [("hot", 5000), ("few", 2), ("none", 0)], "name string, n long")
+    copies = numbered_copies(counts, F.col("n"), "copy", block=30).select("name", "copy")
+    assert rows_of(copies) == [("few", 0), ("few", 1), *(("hot", i) for i in range(5000))]
+    assert largest_task_share(copies) < 0.15
 
 
 def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark, source):
     rows = hot_rows(spark, "key")
     joined = join_null_safe(rows, rows.groupBy("key").count(), ["key"])
-    assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.max(F.col("amount") % F.col("count"))))
+    regrouped = joined.groupBy("key").agg(F.max(F.col("amount") % F.col("count")))
+    assert "skew=true" in executed_plan(regrouped)
 
 
 def test_top_films_are_limited_before_the_shuffle(spark, source):
@@ -77,8 +115,8 @@ def test_top_films_are_limited_before_the_shuffle(spark, source):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
-def test_a_statement_shuffles_its_payments_once(spark, source):
+def test_account_statements_cut_the_hot_account(spark, source):
     plan = executed_plan(reports.customer_running_spend(spark, source.folder))
-    assert "payment_id" in plan
+    # One exchange carries the payments, and the other the summaries of the hot account's ranges.
     assert len(re.findall(r"Exchange hashpartitioning\(_range#\d+, customer_id", plan)) == 2
     assert not re.search("SinglePartition|Cartesian|NestedLoop|EvalPython", plan)

@@ -46,7 +46,7 @@ def test_prefix_without_parquet_files_needs_a_schema(spark, tmp_path):
 def test_a_load_fails_on_a_missing_column_and_does_not_take_it_for_null(spark, tmp_path, warehouse):
     folder = tables.write({"rental": [tables.rental(1)]}, tmp_path)
     spark.createDataFrame([(1,)], "staff_id long").write.parquet(f"{folder}/clerks.parquet")
-    source = open_source(spark, folder, {"staff": "clerks"})
+    source = open_source(spark, folder, {"staff": "clerks"}, verify=True)
     with pytest.raises(AnalysisException, match="store_id"):
         fact_jobs.load_fact(source, warehouse, "fact_rental")
     assert not warehouse.table("fact_rental").exists()
@@ -64,7 +64,7 @@ def test_catalog_tables_are_read_by_name_and_unlisted_without_harm(spark, awkwar
 def test_connections_come_from_settings_and_hide_their_secrets(spark, monkeypatch):
     # The address and password are made up for the test.
     monkeypatch.setenv("SHOP_PASSWORD", "not-a-real-password")
-    options = {"url": "jdbc:none://shop.example", "user": "etl", "passwordVariable": "SHOP_PASSWORD"}
+    options = {"url": "jdbc:none:shop", "user": "etl", "passwordVariable": "SHOP_PASSWORD"}
     for option, value in options.items():
         spark.conf.set(f"spark.reelmart.connection.made_up.{option}", value)
     found = Connection.named(spark, "made_up")
@@ -118,12 +118,14 @@ def test_timestamps_survive_another_jvm_time_zone(spark):
 def test_the_database_applies_the_condition(spark, connection, rows):
     condition = "payment_date >= '2024-01-01 00:00:00' AND amount > 0"
     found = scan_jdbc_table(spark, connection, "payment", Slicing("payment_id", 3), condition)
-    assert rows_of(found) == rows_of(tables.frame(spark, "payment", rows["payment"]).where(condition))
+    expected = tables.frame(spark, "payment", rows["payment"]).where(condition)
+    assert rows_of(found) == rows_of(expected)
     assert "Filter (" not in found._jdf.queryExecution().executedPlan().toString()
 
 
 def test_joining_in_the_database_equals_joining_in_spark(spark, connection):
-    joined = scan_jdbc_query(spark, connection, facts.paid_rentals_extract(), Slicing("rental_id", 2))
+    query = facts.paid_rentals_extract()
+    joined = scan_jdbc_query(spark, connection, query, Slicing("rental_id", 2))
     in_spark = facts.fact_rental(*JdbcSource(spark, connection).tables(*facts.PAID_FACT_TABLES))
     assert len(joined.columns) == 8
     assert rows_of(facts.paid_fact_rows(joined)) == rows_of(in_spark) != []

@@ -10,10 +10,11 @@ from reelmart.storage import compaction, merge, scratch, writers
 from reelmart.storage.table import FILE, ConcurrentChange, Table
 from tests.compare import rows_of
 from tests.faults import at_every_stop, data_files
+from tests.tables import small
 
 
 def numbers(spark, *rows):
-    return spark.createDataFrame(list(rows), "n long, part string").coalesce(1)
+    return small(spark, list(rows), "n long, part string").coalesce(1)
 
 
 def test_plain_appends_double_rows_and_use_snappy(spark, tmp_path):
@@ -102,16 +103,16 @@ def test_the_latest_of_many_versions_is_found(spark, tmp_path):
 
 def test_upsert_rewrites_only_the_files_it_must(spark, tmp_path):
     def versions(*rows):
-        return spark.createDataFrame(list(rows), "key long, version long, text string").coalesce(1)
+        return small(spark, list(rows), "key long, version long, text string").coalesce(1)
 
     table = Table(spark, f"{tmp_path}/odd name+%20/t")
     table.append(versions((1, 5, "stays")))
     untouched = data_files(table.path)
-    table.append(versions((2, 5, "old"), (3, 5, "neighbour")))
+    table.append(versions((2, 5, "old"), (3, 5, "near")))
 
     delivery = versions((1, 4, "late"), (2, 6, None), (2, 6, None), (4, 1, "new"))
     assert merge.upsert(table, delivery, ["key"], ["version"]) == 2
-    assert rows_of(table.read()) == [(1, 5, "stays"), (2, 6, None), (3, 5, "neighbour"), (4, 1, "new")]
+    assert rows_of(table.read()) == [(1, 5, "stays"), (2, 6, None), (3, 5, "near"), (4, 1, "new")]
     assert untouched < data_files(table.path)
 
     version, files = table.version, data_files(table.path)
@@ -121,7 +122,7 @@ def test_upsert_rewrites_only_the_files_it_must(spark, tmp_path):
 
 def test_insert_unseen_takes_null_and_nan_for_values(spark, tmp_path):
     def rows(*values):
-        return spark.createDataFrame(list(values), "id long, x double")
+        return small(spark, list(values), "id long, x double")
 
     table, nan = Table(spark, f"{tmp_path}/t"), float("nan")
     assert merge.insert_unseen(table, rows((None, nan), (1, None), (9, 0.0)), "id") == 3

@@ -41,7 +41,8 @@ def feed(spark, rows, warehouse, tmp_path):
         shuffled = {name: random.Random(0).sample(rows[name], len(rows[name])) for name in names}
 
         def once():
-            start(*(arriving(spark, f"{tmp_path}/{name}", name) for name in names)).awaitTermination()
+            streams = [arriving(spark, f"{tmp_path}/{name}", name) for name in names]
+            start(*streams).awaitTermination()
 
         for part in range(RUNS):
             for name in names:
