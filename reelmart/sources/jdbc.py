@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
@@ -148,9 +148,26 @@ def _scan(
     # JDBC shifts a timestamp by the JVM's time zone. As text it keeps its wall-clock value.
     clocks = [column.name for column in schema if isinstance(column.dataType, TimestampNTZType)]
     as_text = {"customSchema": ", ".join(f"`{name}` string" for name in clocks)} if clocks else {}
+    typed = {column.name: F.col(f"`{column.name}`").cast(column.dataType) for column in schema}
+    if clocks and connection.url.startswith("jdbc:derby:"):
+        relation, corrected = _with_skipped_hours(relation, {name: typed[name] for name in clocks})
+        typed.update(corrected)
     rows = _read(spark, connection, relation, conditions, **as_text)
-    typed = [F.col(f"`{column.name}`").cast(column.dataType) for column in schema]
-    return rows.select(typed).toDF(*(name.lower() for name in schema.names))
+    return rows.select(*typed.values()).toDF(*(name.lower() for name in typed))
+
+
+def _with_skipped_hours(relation: str, clocks: dict[str, Column]) -> tuple[str, dict[str, Column]]:
+    """Derby prints a time that the JVM's zone skips, such as 02:30 in spring, as a later one.
+
+    Its HOUR and MINUTE functions are right, so those are fetched too and the text is set back.
+    """
+    extra, corrected = [], {}
+    for number, (name, clock) in enumerate(clocks.items()):
+        extra.append(f'HOUR("{name}") * 60 + MINUTE("{name}") AS minute_{number}')
+        ahead = F.pmod(F.hour(clock) * 60 + F.minute(clock) - F.col(f"minute_{number}"), 24 * 60)
+        corrected[name] = clock - F.make_dt_interval(mins=ahead)
+    wanted = f"(SELECT * FROM {relation}) wanted"
+    return f"(SELECT wanted.*, {', '.join(extra)} FROM {wanted}) timed", corrected
 
 
 def _read(

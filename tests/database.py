@@ -1,6 +1,7 @@
 """An in-memory Derby database inside the test's own JVM. It opens no port."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -27,28 +28,23 @@ def create(spark: SparkSession, tables: dict[str, list[dict]]) -> Connection:
     connection = Connection.named(spark, name)
     for table, rows in tables.items():
         columns = ", ".join(f"{f.name} {_SQL_TYPES[str(f.type)]}" for f in arrow(table, []).schema)
-        execute(spark, connection, f"CREATE TABLE {table} ({columns})")
+        with _opened(spark, connection) as database:
+            database.createStatement().execute(f"CREATE TABLE {table} ({columns})")
         insert(spark, connection, table, rows)
     return connection
 
 
 def insert(spark: SparkSession, connection: Connection, table: str, rows: list[dict]) -> None:
-    full_rows = arrow(table, rows).to_pylist()
-    values = [f"({', '.join(map(_literal, row.values()))})" for row in full_rows]
-    for start in range(0, len(values), 100):
-        execute(spark, connection, f"INSERT INTO {table} VALUES {', '.join(values[start:][:100])}")
-
-
-def execute(spark: SparkSession, connection: Connection, statement: str) -> None:
-    database = spark._jvm.java.sql.DriverManager.getConnection(connection.url)
-    try:
-        database.createStatement().execute(statement)
-    finally:
-        database.close()
-
-
-def _literal(value) -> str:
-    if value is None:
-        return "NULL"
-    is_text = isinstance(value, str) or hasattr(value, "isoformat")
-    return "'" + str(value).replace("'", "''") + "'" if is_text else str(value)
+    """Values go in as text parameters, the one way that no JVM time zone shifts a timestamp."""
+    columns = arrow(table, rows)
+    with _opened(spark, connection) as database:
+        marks = ", ".join("?" * columns.num_columns)
+        statement = database.prepareStatement(f"INSERT INTO {table} VALUES ({marks})")
+        for row in columns.to_pylist():
+            for position, value in enumerate(row.values(), 1):
+                statement.setString(position, None if value is None else str(value))
+            statement.execute()
+
+
+def _opened(spark: SparkSession, connection: Connection) -> closing:
+    return closing(spark._jvm.java.sql.DriverManager.getConnection(connection.url))

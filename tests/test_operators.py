@@ -14,6 +14,7 @@ from reelmart.operators.components import connected_components
 from reelmart.operators.joins import latest_per_key
 from reelmart.operators.quantiles import exact_percentiles, with_rank_bands
 from reelmart.operators.sql import sql_over_frames
+from reelmart.storage.scratch import materialize
 from tests.compare import in_order, rows_of
 from tests.tables import small
 
@@ -40,7 +41,7 @@ def test_latest_per_key_takes_whole_rows_with_null_lowest(spark):
 
 @pytest.fixture(scope="module")
 def skewed(spark):
-    """Half of the rows are in one group, and half of those at one time."""
+    """Half of the rows are in one group, and half of those at one time. Read from Parquet."""
     rng = random.Random(1)
     rows = [
         (
@@ -51,7 +52,7 @@ def skewed(spark):
         )
         for number in range(1200)
     ]
-    return small(spark, rows, "g long, t long, id long, v long")
+    return materialize(small(spark, rows, "g long, t long, id long, v long"))
 
 
 @pytest.mark.parametrize("range_rows", [1, 25, 10_000])

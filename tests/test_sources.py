@@ -105,7 +105,9 @@ def test_a_hot_value_is_read_in_several_slices(spark, hot):
 def test_timestamps_survive_another_jvm_time_zone(spark):
     zones = spark._jvm.java.util.TimeZone
     original = zones.getDefault()
-    rented = [tables.rental(1, "2024-06-30 23:59:59.999999"), tables.rental(2, "2024-11-03 01:30")]
+    # New York skips the first of these, and has the last twice.
+    instants = ["2024-03-10 02:30:01.5", "2024-06-30 23:59:59.999999", "2024-11-03 01:30"]
+    rented = [tables.rental(number, when) for number, when in enumerate(instants)]
     zones.setDefault(zones.getTimeZone("America/New_York"))
     try:
         found = scan_jdbc_table(spark, database.create(spark, {"rental": rented}), "rental")
