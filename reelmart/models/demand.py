@@ -21,6 +21,9 @@ HISTORY = timedelta(days=4 * 365)
 LEVEL_PERIOD = timedelta(days=365)
 SEASON_HARMONICS = 3
 
+# A day with this many times the median is a bulk entry or a stuck clock, and teaches nothing.
+OUTLIER_FACTOR = 10
+
 # A season cannot be learned from less than a year, nor told from a trend in less than two.
 DAYS_FOR_SEASON = 365
 DAYS_FOR_TREND = 2 * 365
@@ -61,14 +64,17 @@ def _learn(history: DataFrame, start: date) -> tuple[Column, DataFrame]:
 
     calendar = date_range(history.sparkSession, first_day, start - timedelta(days=1))
     totals = history.groupBy("date").agg(F.sum("rentals").alias("rentals"))
+    limit = totals.agg(F.percentile_approx("rentals", 0.5)).scalar() * OUTLIER_FACTOR
+    ordinary = calendar.join(totals, "date", "left").fillna(0).where(F.col("rentals") <= limit)
     # One row per day of four years, so a single partition saves tasks in every iteration.
-    chain = materialize(calendar.join(totals, "date", "left").fillna(0).repartition(1))
+    chain = materialize(ordinary.repartition(1))
     pattern = fit_rate(chain, _features(start, (start - first_day).days), F.col("rentals"))
 
-    is_recent = F.col("date") >= start - LEVEL_PERIOD
-    expected = chain.where(is_recent).agg(F.sum(pattern)).first()[0]
+    recent = chain.where(F.col("date") >= start - LEVEL_PERIOD)
+    expected = recent.agg(F.sum(pattern)).first()[0]
     level = F.try_divide(F.sum("rentals"), F.lit(expected))
-    return pattern, history.where(is_recent).groupBy("store_id").agg(level.alias("level"))
+    stores = history.join(recent, "date", "left_semi").groupBy("store_id")
+    return pattern, stores.agg(level.alias("level"))
 
 
 def _features(start: date, history_days: int) -> list[Column]:

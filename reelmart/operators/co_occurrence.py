@@ -22,6 +22,8 @@ def repeated_pairs(members: DataFrame, large_basket: int = LARGE_BASKET) -> Data
     members = members.where(F.col("size") > 1)
     place = F.struct("size", "basket")
     large = members.where(F.col("size") > large_basket).select("item", place.alias("aside"))
+    if large.isEmpty():
+        return _count_pairs(members, large_basket).where(F.col("baskets") >= 2)
     set_aside = large.groupBy("item").agg(F.max("aside").alias("aside"))
 
     pairing = members.where(F.col("size") <= large_basket).unionByName(

@@ -37,21 +37,19 @@ def dim_date(fact: DataFrame) -> DataFrame:
 
 def date_range(spark: SparkSession, start: date | str, end: date | str) -> DataFrame:
     """One row per `date` from start to end, both included."""
-    start, end = as_date(start), as_date(end)
+    start, end = _as_date(start), _as_date(end)
     if start > end:
         raise ValueError(f"The start {start} lies after the end {end}")
     offsets = spark.range((end - start).days + 1)
-    return offsets.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date"))
+    # As text, because a date object from before 1582 does not reach the JVM unchanged.
+    first = F.lit(start.isoformat()).cast("date")
+    return offsets.select(F.date_add(first, F.col("id").cast("int")).alias("date"))
 
 
 def dim_date_range(spark: SparkSession, start: date | str, end: date | str) -> DataFrame:
     """A calendar without gaps. `weekday` runs from 0 for Monday to 6 for Sunday."""
-    return range_attributes(date_range(spark, start, end))
-
-
-def range_attributes(days: DataFrame) -> DataFrame:
     day = F.col("date")
-    return days.select(
+    return date_range(spark, start, end).select(
         date_key(day).alias("date_key"),
         day,
         F.year(day).alias("year"),
@@ -61,11 +59,13 @@ def range_attributes(days: DataFrame) -> DataFrame:
     )
 
 
-def days_spanned(rows: DataFrame, column: str = "rental_date") -> DataFrame:
-    """One row per `date` from a column's earliest to its latest day; none if it has no value."""
+def spanning_calendar(rows: DataFrame, column: str = "rental_date") -> DataFrame:
+    """`dim_date_range` from a column's earliest to its latest day; empty if it has no value."""
     day = to_calendar_date(column)
-    span = rows.agg(F.sequence(F.min(day), F.max(day)).alias("days"))
-    return span.select(F.explode("days").alias("date"))
+    start, end = rows.agg(F.min(day), F.max(day)).first()
+    if start is None:
+        return dim_date_range(rows.sparkSession, date.min, date.min).limit(0)
+    return dim_date_range(rows.sparkSession, start, end)
 
 
 def for_each_day(rows: DataFrame, start: date, end: date, column: str) -> DataFrame:
@@ -99,5 +99,5 @@ def district_calendar(rental: DataFrame, store: DataFrame, holidays: DataFrame)
     )
 
 
-def as_date(value: date | str) -> date:
+def _as_date(value: date | str) -> date:
     return date.fromisoformat(value) if isinstance(value, str) else value

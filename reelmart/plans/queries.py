@@ -32,8 +32,7 @@ def paid_facts(spark: SparkSession, address: str) -> DataFrame:
 
 def dim_date_range(spark: SparkSession, address: str) -> DataFrame:
     """A calendar without gaps from the first rental to the last; empty if none has a date."""
-    days = calendar.days_spanned(open_source(spark, address).table("rental"))
-    return calendar.range_attributes(days)
+    return calendar.spanning_calendar(open_source(spark, address).table("rental"))
 
 
 def dim_date_local_holidays(spark: SparkSession, address: str) -> DataFrame:

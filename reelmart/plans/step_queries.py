@@ -83,7 +83,7 @@ def sort_dates(spark: SparkSession, address: str) -> DataFrame:
 
 def date_range(spark: SparkSession, address: str) -> DataFrame:
     """Every day from the first rental to the last."""
-    return calendar.days_spanned(open_source(spark, address).table("rental"))
+    return calendar.spanning_calendar(open_source(spark, address).table("rental")).select("date")
 
 
 def date_key(spark: SparkSession, address: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Revenue by store and calendar."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import day_of, is_weekend, iso_week, iso_year, week_start
@@ -46,27 +46,50 @@ def store_trend(paid: DataFrame) -> DataFrame:
 
 
 def rollup(paid: DataFrame) -> DataFrame:
-    """Facts, revenue and exact distinct customers by store, year, quarter and month."""
+    """Facts, revenue and exact distinct customers by store, year, quarter and month.
+
+    A distinct count in a rollup shuffles its rows once per level. Here a customer's months are
+    put in order once, and the customer is counted wherever they first appear in a group.
+    """
     day = day_of("rental_date")
     hierarchy = ["store_id", "year", "quarter", "month"]
-    # Reducing to one row per customer and month first keeps the five-fold expansion small.
     visits = (
         paid.where(day.isNotNull())
         .groupBy(
+            "customer_id",
             "store_id",
             F.year(day).alias("year"),
             F.quarter(day).alias("quarter"),
             F.month(day).alias("month"),
-            "customer_id",
         )
         .agg(F.sum("payments").alias("payments"), money_sum("revenue").alias("revenue"))
     )
+
+    # By now even the walk-in account has only one row per store and month.
+    before = F.lag(F.struct(*hierarchy)).over(Window.partitionBy("customer_id").orderBy(*hierarchy))
+    differs = (
+        F.when(F.col(f"before.{name}") != F.col(name), depth)
+        for depth, name in enumerate(hierarchy, 1)
+    )
+    # The widest level at which this row is the customer's first; 0 is the total.
+    new_from = F.when(F.col("customer_id").isNotNull(), F.coalesce(*differs, F.lit(0)))
+    depths = range(len(ROLLUP_LEVELS))
+    months = (
+        visits.withColumn("before", before)
+        .groupBy(*hierarchy)
+        .agg(
+            F.sum("payments").alias("payments"),
+            money_sum("revenue").alias("revenue"),
+            *(F.count_if(new_from <= depth).alias(f"new_{depth}") for depth in depths),
+        )
+    )
+
     depth = len(hierarchy) - F.bit_count(F.grouping_id())
-    totals = visits.rollup(*hierarchy).agg(
+    totals = months.rollup(*hierarchy).agg(
         F.get(F.lit(ROLLUP_LEVELS), depth).alias("level"),
         F.sum("payments").alias("fact_rows"),
         money_sum("revenue").alias("revenue"),
-        F.count_distinct("customer_id").alias("customers"),
+        F.get(F.array(*(F.sum(f"new_{i}") for i in depths)), depth).alias("customers"),
     )
     return totals.select("level", *hierarchy, "fact_rows", "revenue", "customers")
 
@@ -129,5 +152,5 @@ def _daily(paid: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def _revenue_over(window) -> Column:
+def _revenue_over(window: WindowSpec) -> Column:
     return F.sum("revenue").over(window).cast(MONEY)

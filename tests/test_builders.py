@@ -41,7 +41,7 @@ def test_range_calendar_includes_both_ends(spark):
         (20240229, date(2024, 2, 29), 2024, 2, 29, 3),
         (20240301, date(2024, 3, 1), 2024, 3, 1, 4),
     ]
-    assert calendar.dim_date_range(spark, "2025-01-01", "2025-01-01").count() == 1
+    assert rows_of(calendar.date_range(spark, date.min, date.min)) == [(date.min,)]
     with pytest.raises(ValueError, match="after the end"):
         calendar.dim_date_range(spark, "2025-01-02", "2025-01-01")
 

@@ -163,3 +163,14 @@ def test_recommendations_equal_scoring_every_film_for_everyone(spark, request, t
         QUALIFY position <= 10
     """
     assert_matches_sql(queries.film_recommendations(spark, data_dir), everything_scored, data_dir)
+
+
+def test_one_absurd_day_does_not_bend_the_forecast(spark):
+    start, store = date(2024, 11, 1), spark.range(1).toDF("store_id")
+    # Two rentals on each of 400 days, and then 5000 more on one of them.
+    days_back = F.when(F.col("id") < 800, F.col("id") % 400 + 1).otherwise(30).cast("int")
+    rentals = spark.range(5800).select(
+        F.lit(0).alias("store_id"), F.date_sub(F.lit(start), days_back).alias("rental_date")
+    )
+    forecast = demand.forecast_demand(rentals, store, start, date(2024, 11, 14)).collect()
+    assert [row.predicted_rentals for row in forecast] == pytest.approx([2] * 14, abs=0.01)
