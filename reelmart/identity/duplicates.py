@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.text import email_key, phone_key
 from reelmart.operators.components import connected_components
-from reelmart.operators.joins import join_summary
+from reelmart.operators.joins import join_lookup
 
 
 def duplicate_groups(customer: DataFrame) -> DataFrame:
@@ -20,14 +20,13 @@ def duplicate_groups(customer: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("first"), F.count("*").alias("accounts"))
         .where(F.col("accounts") > 1)
     )
-    links = join_summary(contacts, firsts, ["contact"], spread_by="customer_id")
+    links = join_lookup(contacts, firsts, "contact", null_safe=True, spread_by="customer_id")
 
     components = connected_components(links.select("customer_id", "first"))
     linked = components.toDF("customer_key", "master_key")
     sizes = linked.groupBy("master_key").agg((F.count("*") + 1).alias("group_size"))
-    grouped = join_summary(linked, sizes, ["master_key"], spread_by="customer_key").unionByName(
-        sizes.withColumn("customer_key", F.col("master_key"))
-    )
+    members = join_lookup(linked, sizes, "master_key", null_safe=True, spread_by="customer_key")
+    grouped = members.unionByName(sizes.withColumn("customer_key", F.col("master_key")))
     accounts = customer.select(F.col("customer_id").alias("customer_key"))
     return accounts.join(grouped, "customer_key", "left").select(
         "customer_key",

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.names import fold_name
 from reelmart.functions.text import email_key, full_name, phone_key
-from reelmart.operators.joins import join_lookup, join_null_safe, join_summary
+from reelmart.operators.joins import join_lookup, join_null_safe
+from reelmart.operators.skew import shuffle_partitions
 from reelmart.plans.history import current_customers, customer_versions
 from reelmart.storage.scratch import materialize
 
@@ -36,7 +37,7 @@ def suggest_matches(customer: DataFrame, updates: DataFrame) -> DataFrame:
     # Each spelling is searched once, however many accounts have it.
     spellings = materialize(names.groupBy("one", "other").agg(F.min("account").alias("oldest")))
 
-    same = join_summary(names, spellings, ["one", "other"], spread_by="account").select(
+    same = join_lookup(names, spellings, ["one", "other"], spread_by="account").select(
         "account", "oldest", F.lit(_SAME).alias("kind"), F.lit(1.0).alias("similarity")
     )
     pairs = materialize(
@@ -61,7 +62,7 @@ def suggest_matches(customer: DataFrame, updates: DataFrame) -> DataFrame:
     # The oldest account of a common name is the match of all the others.
     own = pairs.join(details.toDF("customer_key", "own"), "customer_key")
     matched = details.toDF("match_key", "match")
-    both = join_lookup(own, matched, "match_key", "inner", "customer_key", pairs)
+    both = join_lookup(own, matched, "match_key", spread_by="customer_key", keys_from=pairs)
     return both.where(~_shared("email") & ~_shared("phone")).select(
         "customer_key",
         "match_key",
@@ -90,8 +91,10 @@ def _near_spellings(spellings: DataFrame) -> DataFrame:
         F.struct(F.col("other").alias("part"), F.col("one").alias("fixed")),
     )
     positions = F.explode(F.sequence(F.lit(0), F.length("part")))
+    # A name grows into dozens of patterns, so its size on disk would give too few tasks.
+    spread = spellings.repartition(shuffle_partitions(spellings), "one", "other")
     patterns = (
-        spellings.select(F.col("oldest").alias("account"), F.inline(either_part))
+        spread.select(F.col("oldest").alias("account"), F.inline(either_part))
         .where(F.length("part") >= MIN_LETTERS)
         .withColumn("position", positions)
         .select("account", "part", "fixed", F.inline(_patterns(F.col("part"), F.col("position"))))

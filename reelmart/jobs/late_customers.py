@@ -35,7 +35,7 @@ def _strangers(source: Source, keys: KeyRange) -> DataFrame:
     tables = tables_for(source, COMPLETE_TABLES, keys.condition)
     rental, inventory, film, customer, staff, store = tables
     named, accounts = rental.dropna(subset="customer_id"), customer.select("customer_id")
-    unknown = join_lookup(named, accounts, "customer_id", "left_anti", "rental_id")
+    unknown = join_lookup(named, accounts, "customer_id", "left_anti", spread_by="rental_id")
     credited = credit_store(unknown, staff, store)
     return facts.rental_keys(with_film(credited, inventory, film, keys_from=rental))
 
@@ -51,7 +51,8 @@ def replay_held_rentals(
     fact, held = warehouse.table("fact_rental_sql"), warehouse.table("held_rentals")
     known = customers.select("customer_id").distinct()
     with failures_reported(fact), Scratch(warehouse.spark) as scratch:
-        flagged = flag_known(held.read_with_file(), known, "customer_id", "due", "rental_id")
+        waiting = held.read_with_file()
+        flagged = flag_known(waiting, known, "customer_id", "due", spread_by="rental_id")
         # A rental above the fact's mark is still to come with a load, and would then be doubled.
         is_due = F.col("due") & F.expr(loaded_keys(fact, "rental_id"))
         flagged = scratch.materialize(flagged.withColumn("due", is_due))
@@ -60,7 +61,7 @@ def replay_held_rentals(
 
         present = join_lookup(fact.read().select("rental_id"), due_ids, "rental_id", "left_semi")
         absent = due.join(present.distinct(), "rental_id", "left_anti")
-        theirs = join_lookup(payment, due_ids, "rental_id", "left_semi", "payment_id")
+        theirs = join_lookup(payment, due_ids, "rental_id", "left_semi", spread_by="payment_id")
         added = scratch.materialize(
             facts.all_fact_rows(absent, scratch.materialize(theirs), partition_of(fact))
         )

@@ -61,21 +61,18 @@ def match_payments(
     with Scratch(table.spark) as scratch:
         rentals = scratch.materialize(rentals)
         waiting = held.read_with_file() if held.exists() else _no_rows(payments)
-        released = join_lookup(waiting, _ids(rentals), "rental_id", "left_semi", "payment_id")
+        released = _by_rental(waiting, _ids(rentals), "left_semi")
 
         stored = _no_rows(rentals.withColumn("payment_id", F.lit(None).cast("long")))
         if table.exists():
             in_scope = table.read_with_file().where(F.lit(True) if scope is None else scope)
-            concerned = _ids(rentals, payments)
-            found = join_lookup(in_scope, concerned, "rental_id", "left_semi", "payment_id")
+            found = _by_rental(in_scope, _ids(rentals, payments), "left_semi")
             stored = scratch.materialize(found.select(stored.columns))
         known = _known_rentals(rentals, stored)
 
         offered = payments.unionByName(released.select(_PAYMENT)).dropDuplicates(["payment_id"])
         fresh = offered.join(stored.select("payment_id").dropna(), "payment_id", "left_anti")
-        placed = scratch.materialize(
-            join_lookup(fresh, known.drop(FILE), "rental_id", "left", "payment_id", payments)
-        )
+        placed = scratch.materialize(_by_rental(fresh, known.drop(FILE), "left", payments))
         has_rental = F.col("is_new").isNotNull()
         paid = placed.where(has_rental if matches is None else has_rental & matches)
 
@@ -106,6 +103,14 @@ def _known_rentals(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     return both.groupBy("rental_id").agg(first).select("rental_id", "first.*")
 
 
+def _by_rental(
+    payments: DataFrame, rentals: DataFrame, how: str, keys_from: DataFrame | None = None
+) -> DataFrame:
+    return join_lookup(
+        payments, rentals, "rental_id", how, spread_by="payment_id", keys_from=keys_from
+    )
+
+
 def _ids(*frames: DataFrame) -> DataFrame:
     return union_by_name(frame.select("rental_id") for frame in frames).distinct()
 

@@ -10,7 +10,7 @@ from reelmart.jobs.facts import FACTS, arranged, is_monthly, partition_of, table
 from reelmart.jobs.incremental import loaded_keys
 from reelmart.jobs.report import Written, failures_reported, rebuild, written
 from reelmart.operators.columns import PARTITION_COLUMN, tag_partition
-from reelmart.operators.joins import join_summary
+from reelmart.operators.joins import join_lookup
 from reelmart.operators.skew import numbered_copies
 from reelmart.quality.facts import count_differences, rejected_rentals
 from reelmart.sources import Source
@@ -67,7 +67,7 @@ def _repair(table: Table, differences: DataFrame, identity: list[str], columns:
     copies = numbered_copies(tag_partition(dated, partition_of(table)), to_add, "copy")
 
     surplus = differences.where(stored > expected).select(identity)
-    found = join_summary(table.read_with_file(), surplus, identity, "left_semi")
+    found = join_lookup(table.read_with_file(), surplus, identity, "left_semi", null_safe=True)
     with Scratch(table.spark) as scratch:
         outgoing = scratch.materialize(found.select(*identity, FILE).distinct())
         return delete_and_insert(table, outgoing, identity, copies.select(columns))

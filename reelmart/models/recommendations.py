@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import join_summary
+from reelmart.operators.joins import join_lookup
 from reelmart.operators.running import count_before, with_running
 from reelmart.operators.skew import numbered_copies
 from reelmart.storage.scratch import materialize
@@ -34,8 +34,8 @@ def recommend(rentals: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     )
     shelved = seen.withColumn("shelf", F.explode(F.array("shelf", F.lit(None))))
 
-    places = _places_to_look(shelved, count)
-    offers = join_summary(places, _shelves(shelved), ["shelf", "place"], spread_by="customer_id")
+    places, films = _places_to_look(shelved, count), _shelves(shelved)
+    offers = join_lookup(places, films, ["shelf", "place"], null_safe=True, spread_by="customer_id")
     # The shelf of all films carries the prior alone; a category adds the customer's own habit.
     habit = F.when(F.col("shelf").isNotNull(), F.col("films_seen") / F.col("shelf_audience"))
     taste = F.coalesce(habit, F.lit(0.0)) + PRIOR_FILMS / max(seen.count(), 1)
@@ -59,7 +59,9 @@ def _shelves(shelved: DataFrame) -> DataFrame:
     most_seen_first = [-F.col("audience"), "film_id"]
     placed = with_running(films, ["shelf"], most_seen_first, {"place": count_before()})
     totals = films.groupBy("shelf").agg(F.sum("audience").alias("shelf_audience"))
-    return join_summary(placed, totals, ["shelf"], "inner", "film_id", films)
+    return join_lookup(
+        placed, totals, "shelf", null_safe=True, spread_by="film_id", keys_from=films
+    )
 
 
 def _places_to_look(shelved: DataFrame, count: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.dates import day_of
 from reelmart.models.linear import fit_probability
-from reelmart.operators.joins import join_summary
+from reelmart.operators.joins import join_lookup
 from reelmart.storage.scratch import materialize
 
 # What is known at checkout, and whose past record of unpaid rentals predicts the next.
@@ -47,8 +47,10 @@ def unpaid_risk(rental: DataFrame, payment: DataFrame, cutoff: date) -> DataFram
 
     encoded = rentals
     for factor in RISK_FACTORS:
-        record = _record(rentals, factor, base_rate)
-        encoded = join_summary(encoded, record, [factor, "fold"], "inner", "rental_id", rentals)
+        record, on = _record(rentals, factor, base_rate), [factor, "fold"]
+        encoded = join_lookup(
+            encoded, record, on, null_safe=True, spread_by="rental_id", keys_from=rentals
+        )
     features = [F.col(f"{factor}_odds") for factor in RISK_FACTORS]
     encoded = materialize(encoded.select("rental_id", "unpaid", "fold", *features))
 

@@ -8,7 +8,7 @@ or a join, so a hub's neighbours are never gathered in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import join_summary
+from reelmart.operators.joins import join_lookup
 from reelmart.storage.scratch import Scratch, materialize
 
 
@@ -30,16 +30,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link down to the lowest neighbour of its lower end."""
-    lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
-    moved = join_summary(links, lowest.toDF("root", "lowest"), ["root"], "left", "node")
+    lowest = links.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
+    moved = join_lookup(links, lowest, "root", "left", null_safe=True, spread_by="node")
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _small_star(links: DataFrame, keys_from: DataFrame) -> DataFrame:
-    """Link each node, and its other lower neighbours, to the lowest of them."""
+def _small_star(links: DataFrame, before: DataFrame) -> DataFrame:
+    """Link each node, and its other lower neighbours, to the lowest of them.
+
+    The links `before` the large-star step have the same hot nodes, and are cheaper to sample.
+    """
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
     member = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    joined = join_summary(links, lowest, ["node"], "inner", "root", keys_from)
+    joined = join_lookup(links, lowest, "node", null_safe=True, spread_by="root", keys_from=before)
     return joined.select(member.alias("node"), F.col("lowest").alias("root")).distinct()
 
 

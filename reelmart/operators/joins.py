@@ -7,33 +7,39 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.skew import SALT, balanced
+from reelmart.operators.skew import SALT, is_small, salted
 
 
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str,
+    on: str | Sequence[str],
     how: str = "inner",
+    *,
+    null_safe: bool = False,
     spread_by: str | None = None,
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join many rows per key to a lookup table of any size; see `skew.balanced`."""
-    rows, lookup, on = balanced(rows, lookup, [key], spread_by, keys_from)
-    return rows.join(lookup, on, how).drop(SALT)
+    """Join many `rows` per key to a `lookup` with one row per key. `how` is inner or left-sided.
 
+    A lookup made from small inputs is broadcast. Spark alone would miss many of those, since it
+    takes a join to be as large as the product of its sides. Beyond that size both sides are
+    shuffled, with hot keys salted; see `skew.salted` for `spread_by` and `keys_from`.
 
-def flag_known(
-    rows: DataFrame,
-    known: DataFrame,
-    key: str,
-    flag: str,
-    spread_by: str | None = None,
-    keys_from: DataFrame | None = None,
-) -> DataFrame:
+    Choose `null_safe` where null is a value, or the lookup is an aggregate; see `join_null_safe`.
+    """
+    on = [on] if isinstance(on, str) else list(on)
+    if is_small(lookup):
+        lookup = F.broadcast(lookup)
+    else:
+        rows, lookup, on = salted(rows, lookup, on, spread_by, keys_from)
+    joined = join_null_safe(rows, lookup, on, how) if null_safe else rows.join(lookup, on, how)
+    return joined.drop(SALT)
+
+
+def flag_known(rows: DataFrame, known: DataFrame, key: str, flag: str, **skew) -> DataFrame:
     """Add a column that tells whether each row's key is in `known`, where it must be unique."""
-    marks = known.select(key, F.lit(True).alias(flag))
-    joined = join_lookup(rows, marks, key, "left", spread_by, keys_from)
+    joined = join_lookup(rows, known.select(key, F.lit(True).alias(flag)), key, "left", **skew)
     return joined.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
@@ -52,21 +58,6 @@ def join_null_safe(
     return joined.drop(*aliases.values())
 
 
-def join_summary(
-    rows: DataFrame,
-    summary: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    spread_by: str | None = None,
-    keys_from: DataFrame | None = None,
-) -> DataFrame:
-    """Give rows the one `summary` row of their group, where a window would gather the group.
-
-    Null is a group like any other, and hot groups are salted; see `skew.balanced`.
-    """
-    return join_null_safe(*balanced(rows, summary, on, spread_by, keys_from), how).drop(SALT)
-
-
 def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """For each key the row that comes last by `order_by`, with null lowest.
 

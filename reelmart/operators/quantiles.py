@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.columns import union_by_name
-from reelmart.operators.joins import join_summary
+from reelmart.operators.joins import join_lookup
 from reelmart.operators.running import sum_before, with_running
 from reelmart.storage.scratch import Scratch
 
@@ -23,7 +23,7 @@ def exact_percentiles(
     totals = counts.groupBy(*group_by).agg(F.sum("rows").alias("total"))
     reached = (F.col("below") + F.col("rows")) * 100
     return (
-        join_summary(ranked, totals, group_by, "inner", value, counts)
+        join_lookup(ranked, totals, group_by, null_safe=True, spread_by=value, keys_from=counts)
         .groupBy(*group_by)
         .agg(
             *(

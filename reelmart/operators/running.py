@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from reelmart.operators.joins import join_null_safe
+from reelmart.operators.skew import shuffle_partitions
 
 RANGES_PER_PARTITION = 4
 MAX_RANGES = 16_384
@@ -164,8 +165,8 @@ def _find_cuts(keys: DataFrame, range_rows: int | None) -> _Cuts | None:
     """
     row_count = keys.count()
     if range_rows is None:
-        partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        range_rows = max(MIN_RANGE_ROWS, row_count // (partitions * RANGES_PER_PARTITION))
+        ranges = shuffle_partitions(keys) * RANGES_PER_PARTITION
+        range_rows = max(MIN_RANGE_ROWS, row_count // ranges)
     range_rows = max(range_rows, math.ceil(row_count / MAX_RANGES))
     if row_count <= range_rows:
         return None

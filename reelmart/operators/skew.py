@@ -1,12 +1,10 @@
-"""Balance joins in which a few keys hold much of one side: broadcast if small, else salt.
+"""Spread the work of hot keys over many tasks.
 
 Adaptive execution also splits skewed partitions, but it goes by their compressed size. It misses
 a hot key whose rows are much alike, and cannot split what a single task wrote. So the hottest keys
 are found by count and salted here, and adaptive execution is left with the lukewarm ones.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,36 +17,30 @@ SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 5
 
 
-def balanced(
+def salted(
     rows: DataFrame,
     lookup: DataFrame,
-    on: Sequence[str],
+    on: list[str],
     spread_by: str | None = None,
     keys_from: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Prepare a join of many `rows` per key to few `lookup` rows: both sides and what to join on.
-
-    A lookup made from small inputs is broadcast. Spark would miss many of those, since it takes
-    a join to be as large as the product of its sides.
+    """Both sides of a many-to-one join and the columns to join on, with `SALT` if a key is hot.
 
-    Beyond that size, rows with a hot key are spread over all partitions by the column `spread_by`,
-    or else by the task they come from, and only those keys' lookup rows are repeated. The result is
-    the same for an inner or left-sided join; drop `SALT` from it. Hot keys are sampled right away,
-    from `keys_from` if `rows` is costly to compute.
+    Rows with a hot key are spread over all partitions by the column `spread_by`, or else by the
+    task they come from, and only those keys' lookup rows are repeated. Hot keys are sampled right
+    away, from `keys_from` if `rows` is costly to compute.
     """
-    if is_small(lookup):
-        return rows, F.broadcast(lookup), list(on)
     keys_from = rows if keys_from is None else keys_from
     if rows.isStreaming or is_small(keys_from):
-        return rows, lookup, list(on)
+        return rows, lookup, on
 
     # Equal keys must hash alike on both sides, even if one side's type is wider.
     key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
     hot = _hot_values(keys_from, key)
     if not hot:
-        return rows, lookup, list(on)
+        return rows, lookup, on
 
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows)
     spread = F.xxhash64(spread_by) if spread_by else F.spark_partition_id()
     own_salt = F.when(key.isin(hot), F.pmod(spread, salts).cast("int")).otherwise(0)
     last_salt = F.when(key.isin(hot), salts - 1).otherwise(0)
@@ -59,6 +51,18 @@ def balanced(
     )
 
 
+def numbered_copies(rows: DataFrame, count: Column, into: str, block: int = 10_000) -> DataFrame:
+    """Repeat each row `count` times, numbering its copies from 0 in the column `into`.
+
+    A huge count is first split into blocks that are shuffled apart, so no task expands it alone.
+    """
+    last = count.cast("long") - 1
+    starts = F.explode(F.sequence(F.lit(0), last, F.lit(block)))
+    blocks = rows.where(count > 0).withColumn("_start", starts).repartition(*rows.columns, "_start")
+    numbers = F.sequence("_start", F.least(F.col("_start") + block - 1, last))
+    return blocks.withColumn(into, F.explode(numbers)).drop("_start")
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether all that `rows` reads is within the session's broadcast threshold."""
     query = rows._jdf.queryExecution()
@@ -67,21 +71,13 @@ def is_small(rows: DataFrame) -> bool:
     return size <= query.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _hot_values(rows: DataFrame, value: Column) -> list[int]:
     sample = rows.select(value.alias("value")).sample(SAMPLE_FRACTION, seed=0)
     top = F.call_function("approx_top_k", F.col("value"), F.lit(MAX_HOT_KEYS))
     sampled, frequent = sample.agg(F.count("*"), top).first()
     least = max(MIN_SAMPLED_ROWS, sampled * HOT_SHARE)
     return [item for item, count in frequent if count >= least]
-
-
-def numbered_copies(rows: DataFrame, count: Column, into: str, block: int = 10_000) -> DataFrame:
-    """Repeat each row `count` times, numbering its copies from 0 in the column `into`.
-
-    A huge count is first split into blocks that are shuffled apart, so no task expands it alone.
-    """
-    last = count.cast("long") - 1
-    starts = F.explode(F.sequence(F.lit(0), last, F.lit(block)))
-    blocks = rows.where(count > 0).withColumn("_start", starts).repartition(*rows.columns, "_start")
-    numbers = F.sequence("_start", F.least(F.col("_start") + block - 1, last))
-    return blocks.withColumn(into, F.explode(numbers)).drop("_start")

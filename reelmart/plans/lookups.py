@@ -28,12 +28,13 @@ def join_inventory(
 ) -> DataFrame:
     """Resolve the rented copy to its `film_id`, and to any further columns in `also`."""
     copies = inventory.select("inventory_id", "film_id", *also)
-    return join_lookup(rental, copies, "inventory_id", "inner", "rental_id", keys_from)
+    return join_lookup(rental, copies, "inventory_id", spread_by="rental_id", keys_from=keys_from)
 
 
 def join_film(inventory: DataFrame, film: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Keep the copies whose film is known, adding only the film columns in `also`."""
-    return join_lookup(inventory, film.select("film_id", *also), "film_id", "inner", "inventory_id")
+    films = film.select("film_id", *also)
+    return join_lookup(inventory, films, "film_id", spread_by="inventory_id")
 
 
 def join_customer(
@@ -41,13 +42,13 @@ def join_customer(
 ) -> DataFrame:
     """Keep the rentals whose customer is known."""
     accounts = customer.select("customer_id")
-    return join_lookup(rental, accounts, "customer_id", "inner", "rental_id", keys_from)
+    return join_lookup(rental, accounts, "customer_id", spread_by="rental_id", keys_from=keys_from)
 
 
 def join_staff(rental: DataFrame, staff: DataFrame) -> DataFrame:
     """Credit each rental to the `store_id` of the staff member who served."""
     members = staff.select("staff_id", "store_id")
-    return join_lookup(rental, members, "staff_id", "inner", "rental_id")
+    return join_lookup(rental, members, "staff_id", spread_by="rental_id")
 
 
 def join_store(staff: DataFrame, store: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def join_payment_inner(
     # Here the payments are the many, and the rentals are looked up.
     kept = [name for name in payment.columns if name in ("rental_id", "payment_id", *columns)]
     spread_by = "payment_id" if "payment_id" in kept else None
-    joined = join_lookup(payment.select(kept), rental, "rental_id", "inner", spread_by)
+    joined = join_lookup(payment.select(kept), rental, "rental_id", spread_by=spread_by)
     return joined.select(*rental.columns, *columns)
 
 
@@ -74,7 +75,7 @@ def join_payment_left(
     Written as paid plus unpaid rentals, because Spark cannot split the optional side of an outer
     join: one `rental_id` with a flood of payments would end up in a single task.
     """
-    # With the same filter on both branches, they share one shuffle of the rentals.
+    # With the same filter on both branches, they share the shuffles that produced the rentals.
     rental = rental.where(F.col("rental_id").isNotNull())
     paid = join_payment_inner(rental, payment, columns)
     return paid.unionByName(unpaid(rental, payment), allowMissingColumns=True)

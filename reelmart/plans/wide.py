@@ -18,11 +18,11 @@ DIMENSIONS = tuple(_ATTRIBUTES)
 def wide_facts(facts: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
     """Each fact with its dimensions' attributes. An unknown key gives nulls and drops nothing."""
     # Facts have no id and may be equal, so hot keys are spread by the task that read them.
-    wide = facts.withColumn("_row", F.spark_partition_id())
+    wide = facts.withColumn("_task", F.spark_partition_id())
     # The narrow customer join goes first, so that its shuffle does not carry film titles.
     for name in ("dim_customer", "dim_film", "dim_store", "dim_date"):
         fact_key, key, attributes = _ATTRIBUTES[name]
         lookup = dimensions[name].select(F.col(key).alias(fact_key), *attributes)
-        wide = join_lookup(wide, lookup, fact_key, "left", "_row", facts)
+        wide = join_lookup(wide, lookup, fact_key, "left", spread_by="_task", keys_from=facts)
     columns = (column for key, _, names in _ATTRIBUTES.values() for column in (key, *names))
     return wide.select("amount", *columns)

@@ -112,14 +112,17 @@ def _with_flags(source: Source, with_film_and_customer: bool = True) -> DataFram
         "inventory": inventory.select("inventory_id"),
     }
     if with_film_and_customer:
-        copies = flag_known(inventory, source.table("film"), "film_id", "has_film", "inventory_id")
+        film = source.table("film")
+        copies = flag_known(inventory, film, "film_id", "has_film", spread_by="inventory_id")
         lookups["inventory"] = copies.select("inventory_id", "has_film")
         lookups["customer"] = source.table("rental_customer").select("customer_id")
 
     flagged = rental
     for name, lookup in lookups.items():
         marked = lookup.withColumn(f"has_{name}", F.lit(True))
-        flagged = join_lookup(flagged, marked, f"{name}_id", "left", "rental_id", rental)
+        flagged = join_lookup(
+            flagged, marked, f"{name}_id", "left", spread_by="rental_id", keys_from=rental
+        )
     return flagged
 
 

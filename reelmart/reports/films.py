@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import day_of
 from reelmart.functions.money import money_sum
 from reelmart.operators.co_occurrence import repeated_pairs
-from reelmart.operators.joins import join_null_safe, join_summary
+from reelmart.operators.joins import join_lookup, join_null_safe
 from reelmart.operators.running import count_before, sum_before, with_running
 from reelmart.plans.lookups import join_inventory
 from reelmart.storage.scratch import materialize
@@ -93,14 +93,14 @@ def rented_together(rental: DataFrame, inventory: DataFrame) -> DataFrame:
     )
 
     pairs = repeated_pairs(members)
-    for end, other in (("a", "b"), ("b", "a")):
-        films = members.select(F.col("item").alias(f"item_{end}"))
-        own = films.groupBy(f"item_{end}").agg(F.count("*").alias(f"checkouts_{end}"))
-        pairs = join_summary(pairs, own, [f"item_{end}"], "inner", f"item_{other}", films)
+    for end, other in (("item_a", "item_b"), ("item_b", "item_a")):
+        films = members.select(F.col("item").alias(end))
+        own = films.groupBy(end).agg(F.count("*").alias(f"{end}_checkouts"))
+        pairs = join_lookup(pairs, own, end, null_safe=True, spread_by=other, keys_from=films)
     # A checkout of n films has n rows, so rows per size tell the number of checkouts.
     by_size = members.groupBy("size").count()
     checkouts = by_size.agg(F.sum(F.col("count") / F.col("size"))).scalar()
-    chance = F.col("checkouts_a").cast("double") * F.col("checkouts_b")
+    chance = F.col("item_a_checkouts").cast("double") * F.col("item_b_checkouts")
     return pairs.select(
         F.col("item_a").alias("film_a"),
         F.col("item_b").alias("film_b"),

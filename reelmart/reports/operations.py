@@ -83,7 +83,10 @@ def idle_inventory(
     last = F.col("last_rental")
     idle = inventory.join(usage, "inventory_id", "left").where(last.isNull() | (last < since))
     titles = film.select("film_id", "title")
-    return join_lookup(idle, titles, "film_id", "left", "inventory_id", inventory).select(
+    titled = join_lookup(
+        idle, titles, "film_id", "left", spread_by="inventory_id", keys_from=inventory
+    )
+    return titled.select(
         "inventory_id",
         "film_id",
         "store_id",

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import join_summary, latest_per_key
+from reelmart.operators.joins import join_lookup, latest_per_key
 from reelmart.storage.scratch import Scratch
 from reelmart.storage.table import FILE, Table
 from reelmart.storage.writers import by_partition
@@ -22,7 +22,7 @@ def delete_and_insert(
     files = [row[FILE] for row in outgoing.select(FILE).distinct().collect()]
     if files:
         keys = outgoing.select(*on).distinct()
-        kept = join_summary(table.read_files(files), keys, on, "left_anti")
+        kept = join_lookup(table.read_files(files), keys, on, "left_anti", null_safe=True)
         incoming = kept.unionByName(incoming, allowMissingColumns=True)
     return table.replace_files(files, by_partition(incoming, table.partition_by))
 
@@ -62,5 +62,6 @@ def insert_unseen(table: Table, rows: DataFrame, prune_by: str | None = None) ->
         if prune_by:
             low, high = rows.agg(F.min(prune_by), F.max(prune_by)).first()
             stored = stored.where(F.col(prune_by).between(low, high) | F.col(prune_by).isNull())
-        rows = join_summary(rows, stored.select(rows.columns).distinct(), rows.columns, "left_anti")
+        seen = stored.select(rows.columns).distinct()
+        rows = join_lookup(rows, seen, rows.columns, "left_anti", null_safe=True)
     return table.append(rows)

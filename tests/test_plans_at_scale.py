@@ -91,7 +91,7 @@ def test_salting_spreads_a_hot_key_and_changes_no_result(spark, no_adaptive_help
     key = F.when(F.col("key") > 0, F.col("key")).otherwise(hot)
     rows = hot_rows(spark, "key").withColumn("key", key)
     lookup = spark.range(0, 1500).select(F.col("id").cast("int").alias("key"), F.lit("known"))
-    joined = join_lookup(rows, lookup, "key", how, "amount")
+    joined = join_lookup(rows, lookup, "key", how, spread_by="amount")
     assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
     assert largest_task_share(joined) < 0.1
 
