@@ -52,11 +52,12 @@ OPTIONS = {
     "--landing": {"required": True, "help": "the folder in which new files appear"},
     "--payment-landing": {"required": True, "help": "the folder in which payment files appear"},
     "--every": {"help": "keep running, e.g. '5 minutes'; default: take what has landed and end"},
+    "--batch-files": {"type": int, "help": "the most files to take in one batch"},
     "--output": {"required": True, "help": "a new folder for the result"},
     "report": {"choices": sorted(REPORTS), "metavar": "REPORT", "help": "one of: %(choices)s"},
 }
 _LOAD = ("--source", "--target")
-_STREAM = ("--landing", "--target", "--every")
+_STREAM = ("--landing", "--target", "--every", "--batch-files")
 
 _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {}
 
@@ -77,8 +78,8 @@ class Run:
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.options.target)
 
-    def landing(self, table: str) -> DataFrame:
-        return arriving(self.spark, self.options.landing, table)
+    def landing(self, table: str, path: str | None = None) -> DataFrame:
+        return arriving(self.spark, path or self.options.landing, table, self.options.batch_files)
 
 
 def command(*flags: str) -> Callable:
@@ -248,7 +249,7 @@ def stream_takings(run: Run) -> None:
 @command(*_STREAM, "--payment-landing")
 def stream_payment_match(run: Run) -> None:
     """Match landing rentals with landing payments."""
-    payments = arriving(run.spark, run.options.payment_landing, "payment")
+    payments = run.landing("payment", run.options.payment_landing)
     fact_streams.stream_payment_match(
         run.landing("rental"), payments, run.warehouse, every=run.options.every
     ).awaitTermination()

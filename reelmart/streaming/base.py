@@ -1,6 +1,6 @@
 """Reading arriving files, and running a stream into a table."""
 
-import glob
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,8 @@ def arriving(
     if batch_files:
         reader = reader.option("maxFilesPerTrigger", batch_files)
     # Spark streams a plain path only if it is a folder, but takes a pattern for either.
-    return reader.parquet(glob.escape(path.rstrip("/")) + "{,}")
+    literal = re.sub(r"[*?\[\]{}]", r"\\\g<0>", path.rstrip("/"))
+    return reader.parquet(literal + "{,}")
 
 
 def start(

@@ -21,9 +21,10 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """The same columns, types and rows, in any order. Doubles may differ by rounding."""
-    found, expected = result.toArrow(), duck(data_dir).sql(sql).to_arrow_table()
+    found = result if isinstance(result, pa.Table) else result.toArrow()
+    expected = duck(data_dir).sql(sql).to_arrow_table()
     assert _columns(found) == _columns(expected)
     found_rows, expected_rows = _sorted_rows(found), _sorted_rows(expected)
     for row, expected_row in zip(found_rows, expected_rows):

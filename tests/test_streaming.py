@@ -99,3 +99,12 @@ def test_kiosk_stream(feed, source, warehouse):
     feed(lambda deliveries: kiosk.stream_deliveries(deliveries, warehouse), "rental_export")
     received = warehouse.read("kiosk_received")
     assert_matches_sql(received, expected_sql.DISTINCT_DELIVERIES, source.folder)
+
+
+def test_a_backlog_is_taken_in_batches(spark, rows, source, warehouse, tmp_path):
+    for part in range(RUNS):
+        tables.land(tmp_path / "landing [1]", "rental", rows["rental"][part::RUNS])
+    rentals = arriving(spark, f"{tmp_path}/landing [1]/", "rental", batch_files=1)
+    facts.stream_all_rental_fact(rentals, source, warehouse).awaitTermination()
+    assert warehouse.table("fact_rental_sql").progress == {facts.LAST_BATCH: RUNS - 1}
+    assert_matches_sql(warehouse.read("fact_rental_sql"), plans_sql.ALL_RENTAL_FACTS, source.folder)
