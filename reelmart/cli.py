@@ -14,10 +14,10 @@ from reelmart.models import queries as model_queries
 from reelmart.plans import queries as table_queries
 from reelmart.quality import queries as audit_queries
 from reelmart.reports import queries as report_queries
+from reelmart.scratch import tidy_run
 from reelmart.session import job_session
 from reelmart.sources import JdbcSource, Source, open_source
 from reelmart.storage.compaction import DEFAULT_FILE_BYTES, compact
-from reelmart.storage.scratch import tidy_run
 from reelmart.storage.writers import write_parquet_snappy
 from reelmart.streaming import dimensions as dimension_streams
 from reelmart.streaming import facts as fact_streams
@@ -54,7 +54,7 @@ OPTIONS = {
     "--every": {"help": "keep running, e.g. '5 minutes'; default: take what has landed and end"},
     "--batch-files": {"type": int, "help": "the most files to take in one batch"},
     "--output": {"required": True, "help": "a new folder for the result"},
-    "report": {"choices": sorted(REPORTS), "metavar": "REPORT", "help": "one of: %(choices)s"},
+    "report": {"choices": sorted(REPORTS), "metavar": "REPORT", "help": "one of those below"},
 }
 _LOAD = ("--source", "--target")
 _STREAM = ("--landing", "--target", "--every", "--batch-files")
@@ -301,6 +301,9 @@ def _parser() -> argparse.ArgumentParser:
     for name, (function, flags) in _COMMANDS.items():
         subparser = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         subparser.set_defaults(handler=function)
+        if "report" in flags:
+            subparser.formatter_class = argparse.RawDescriptionHelpFormatter
+            subparser.epilog = "\n".join(f"{key:30}{job.__doc__}" for key, job in REPORTS.items())
         subparser.add_argument("--job-name", default=name, help="shown by Spark and in table logs")
         for flag in flags:
             subparser.add_argument(flag, **OPTIONS[flag])

@@ -17,7 +17,7 @@ from reelmart.functions.text import email_key, full_name, phone_key
 from reelmart.operators.joins import join_lookup, join_null_safe
 from reelmart.operators.skew import shuffle_partitions
 from reelmart.plans.history import current_customers, customer_versions
-from reelmart.storage.scratch import materialize
+from reelmart.scratch import materialize
 
 # In shorter names a single letter is more often another name than a slip.
 MIN_LETTERS = 4

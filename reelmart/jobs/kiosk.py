@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from reelmart.jobs.report import Written, failures_reported, log, written
 from reelmart.plans.kiosk import validate_deliveries
+from reelmart.scratch import Scratch
 from reelmart.sources import Source
 from reelmart.storage.merge import insert_unseen, upsert
-from reelmart.storage.scratch import Scratch
 from reelmart.warehouse import Warehouse
 
 # The last delivery wins. The other columns only make a tie within one delivery repeatable.

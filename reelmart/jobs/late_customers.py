@@ -12,9 +12,9 @@ from reelmart.jobs.report import Written, failures_reported, written
 from reelmart.operators.joins import flag_known, join_lookup
 from reelmart.plans import facts
 from reelmart.plans.rentals import COMPLETE_TABLES, credit_store, with_film
+from reelmart.scratch import Scratch, materialize
 from reelmart.sources import Source
 from reelmart.storage.merge import delete_and_insert
-from reelmart.storage.scratch import Scratch, materialize
 from reelmart.warehouse import Warehouse
 
 

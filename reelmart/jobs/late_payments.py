@@ -11,9 +11,9 @@ from reelmart.operators.joins import join_lookup
 from reelmart.plans import facts
 from reelmart.plans.lookups import PAYMENT_COLUMNS, unpaid
 from reelmart.plans.rentals import COMPLETE_TABLES, complete_rentals
+from reelmart.scratch import Scratch
 from reelmart.sources import Source
 from reelmart.storage.merge import delete_and_insert
-from reelmart.storage.scratch import Scratch
 from reelmart.storage.table import FILE, Table
 from reelmart.warehouse import Warehouse
 

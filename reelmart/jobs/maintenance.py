@@ -13,9 +13,9 @@ from reelmart.operators.columns import PARTITION_COLUMN, tag_partition
 from reelmart.operators.joins import join_lookup
 from reelmart.operators.skew import numbered_copies
 from reelmart.quality.facts import count_differences, rejected_rentals
+from reelmart.scratch import Scratch, materialize
 from reelmart.sources import Source
 from reelmart.storage.merge import delete_and_insert
-from reelmart.storage.scratch import Scratch, materialize
 from reelmart.storage.table import FILE, Table
 from reelmart.warehouse import Warehouse
 

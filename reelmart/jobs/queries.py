@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.jobs import dimensions, facts, kiosk, late_customers, maintenance, star
 from reelmart.operators.columns import PARTITION_COLUMN, tag_partition
 from reelmart.plans import calendar
+from reelmart.scratch import new_folder
 from reelmart.sources import FolderSource
 from reelmart.sources.catalog import registered
 from reelmart.storage import writers
-from reelmart.storage.scratch import new_folder
 from reelmart.storage.table import Table
 from reelmart.warehouse import Warehouse
 

@@ -14,7 +14,7 @@ from reelmart.functions.dates import day_of
 from reelmart.functions.holidays import is_holiday
 from reelmart.models.linear import fit_rate
 from reelmart.plans.calendar import date_range, for_each_day
-from reelmart.storage.scratch import materialize
+from reelmart.scratch import materialize
 
 # Four years show each season often enough, and leave out tills that were reset to 1970.
 HISTORY = timedelta(days=4 * 365)

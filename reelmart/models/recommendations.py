@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelmart.operators.joins import join_lookup
 from reelmart.operators.running import count_before, with_running
 from reelmart.operators.skew import numbered_copies
-from reelmart.storage.scratch import materialize
+from reelmart.scratch import materialize
 
 # A taste is pulled toward the average as if the customer had seen this many typical films more.
 PRIOR_FILMS = 4.0

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import day_of
 from reelmart.models.linear import fit_probability
 from reelmart.operators.joins import join_lookup
-from reelmart.storage.scratch import materialize
+from reelmart.scratch import materialize
 
 # What is known at checkout, and whose past record of unpaid rentals predicts the next.
 RISK_FACTORS = ("hour", "staff_id", "customer_id")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.models.linear import as_vector
-from reelmart.storage.scratch import Scratch, materialize
+from reelmart.scratch import Scratch, materialize
 
 MEASURES = ("recency_days", "frequency", "spend")
 

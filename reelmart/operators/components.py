@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import join_lookup
-from reelmart.storage.scratch import Scratch, materialize
+from reelmart.scratch import Scratch, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

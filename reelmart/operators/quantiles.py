@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.operators.columns import union_by_name
 from reelmart.operators.joins import join_lookup
 from reelmart.operators.running import sum_before, with_running
-from reelmart.storage.scratch import Scratch
+from reelmart.scratch import Scratch
 
 
 def exact_percentiles(

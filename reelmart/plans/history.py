@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelmart.operators.as_of import as_of_join
 from reelmart.operators.joins import latest_per_key
 from reelmart.operators.running import count_before, following, previous, with_running
-from reelmart.storage.scratch import materialize
+from reelmart.scratch import materialize
 
 VERSION_ORDER = ("last_update", "change_id")
 TRACKED = ("store_id", "email", "active")

@@ -48,23 +48,16 @@ def payment_reconciliation(source: Source) -> DataFrame:
     """Every payment by month and by whether it reaches the paid-rental fact, or why not."""
     rentals = _with_flags(source, with_film_and_customer=False)
     fates = rentals.select("rental_id", _is_traced().alias("is_loaded"))
-
-    # Summing first leaves a rental, or the null id, no more rows than it has months.
-    payments = (
-        source.table("payment")
-        .groupBy("rental_id", _month_or_zero("payment_date"))
-        .agg(F.count("*").alias("payments"), money_sum("amount").alias("amount"))
-    )
+    payment = source.table("payment")
+    payments = join_lookup(payment, fates, "rental_id", "left", spread_by="payment_id")
     outcome = (
         F.when(F.col("rental_id").isNull(), "no_rental_id")
         .when(F.col("is_loaded").isNull(), "unknown_rental")
         .when(F.col("is_loaded"), "loaded")
         .otherwise("dropped_rental")
     )
-    return (
-        payments.join(fates, "rental_id", "left")
-        .groupBy("month_id", outcome.alias("outcome"))
-        .agg(F.sum("payments").alias("payments"), money_sum("amount").alias("amount"))
+    return payments.groupBy(_month_or_zero("payment_date"), outcome.alias("outcome")).agg(
+        F.count("*").alias("payments"), money_sum("amount").alias("amount")
     )
 
 

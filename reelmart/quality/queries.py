@@ -8,7 +8,7 @@ from reelmart.sources import open_source
 
 
 def source_key_audit(spark: SparkSession, address: str) -> DataFrame:
-    """Null and dangling references for each join of the fact jobs."""
+    """Null and dangling keys for each join of the fact jobs."""
     return sources.key_audit(open_source(spark, address))
 
 

@@ -20,7 +20,7 @@ LINKS = (
 
 
 def key_audit(source: Source) -> DataFrame:
-    """Per link, how many rows have a null reference or one that leads nowhere."""
+    """Per link, how many rows have a null key or one that leads nowhere."""
     return union_by_name(
         audit_link(source.table(table), source.table(target), key, f"{table}.{key}")
         for table, key, target in LINKS

@@ -9,7 +9,7 @@ from reelmart.functions.dates import day_of
 from reelmart.functions.money import money, money_sum
 from reelmart.operators.quantiles import with_rank_bands
 from reelmart.operators.running import count_before, sum_before, with_running
-from reelmart.storage.scratch import materialize
+from reelmart.scratch import materialize
 
 SCORE_BANDS = 5
 

@@ -9,7 +9,7 @@ from reelmart.operators.co_occurrence import repeated_pairs
 from reelmart.operators.joins import join_lookup, join_null_safe
 from reelmart.operators.running import count_before, sum_before, with_running
 from reelmart.plans.lookups import join_inventory
-from reelmart.storage.scratch import materialize
+from reelmart.scratch import materialize
 
 # A film is in a class if the films before it earn less than this percentage of the total.
 CLASS_LIMITS = {"A": 80, "B": 95}

@@ -9,7 +9,7 @@ from reelmart.functions.dates import day_of, month_key, seconds_between
 from reelmart.functions.money import money_sum
 from reelmart.operators.joins import join_lookup
 from reelmart.operators.quantiles import exact_percentiles
-from reelmart.storage.scratch import materialize
+from reelmart.scratch import materialize
 
 # Age bands by their last day. Older rentals are 'over 365'.
 AGE_BANDS = {"0-30": 30, "31-90": 90, "91-365": 365}

@@ -19,8 +19,8 @@ from reelmart.plans.rentals import (
     with_payment_totals,
 )
 from reelmart.reports import customers, estimates, films, operations, revenue
+from reelmart.scratch import materialize
 from reelmart.sources import open_source
-from reelmart.storage.scratch import materialize
 from reelmart.warehouse import Warehouse
 
 # The reporting date, unless the caller gives another.

@@ -1,7 +1,7 @@
 """Declared schemas of the source tables.
 
 Timestamps are wall-clock values without a zone. In the seven database tables the first column
-is the primary key; any other column may be null, and any reference may match nothing.
+is the primary key; any other column may be null, and any foreign key may match nothing.
 """
 
 _ACCOUNT = """

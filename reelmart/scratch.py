@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.storage.filesystem import OwnFolder
+from reelmart.filesystem import OwnFolder
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -6,10 +6,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.filesystem import FileSystem
+from reelmart.scratch import new_folder
 from reelmart.sources.base import Source
 from reelmart.sources.files import FolderSource
-from reelmart.storage.filesystem import FileSystem
-from reelmart.storage.scratch import new_folder
 
 
 def scan_catalog(spark: SparkSession, database: str, table: str) -> DataFrame:

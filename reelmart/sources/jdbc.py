@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from reelmart.schemas import SCHEMAS
+from reelmart.scratch import Scratch
 from reelmart.sources.base import Source, conform
-from reelmart.storage.scratch import Scratch
 
 FETCH_SIZE = 10_000
 DEFAULT_SLICES = 8

@@ -1 +1 @@
-"""Writing Parquet: plain writers, restart-safe tables, merges, compaction and scratch space."""
+"""Writing Parquet: plain writers, restart-safe tables, merges and compaction."""

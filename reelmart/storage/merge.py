@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import join_lookup, latest_per_key
-from reelmart.storage.scratch import Scratch
+from reelmart.scratch import Scratch
 from reelmart.storage.table import FILE, Table
 from reelmart.storage.writers import by_partition
 

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.jobs.dimensions import upsert_customers
 from reelmart.plans import calendar
-from reelmart.storage.scratch import Scratch
+from reelmart.scratch import Scratch
 from reelmart.storage.writers import write_single_file_replace
 from reelmart.streaming.base import start
 from reelmart.warehouse import Warehouse

@@ -14,9 +14,9 @@ from reelmart.jobs.late_payments import match_payments
 from reelmart.operators.columns import PARTITION_COLUMN, tag_partition
 from reelmart.plans import facts
 from reelmart.plans.rentals import credit_store
+from reelmart.scratch import Scratch
 from reelmart.sources import Source
 from reelmart.storage.merge import upsert
-from reelmart.storage.scratch import Scratch
 from reelmart.streaming.base import start
 from reelmart.warehouse import Warehouse
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.operators.columns import PARTITION_COLUMN
-from reelmart.storage.scratch import new_folder
+from reelmart.scratch import new_folder
 from reelmart.storage.table import Table
 
 # Table name: (folder, partition column).

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
-from reelmart.storage.filesystem import FileSystem
+from reelmart.filesystem import FileSystem
 
 
 class Crash(BaseException):

@@ -119,7 +119,7 @@ _DOUBLES += [float("nan"), float("inf"), float("-inf")]
 def awkward(seed: int = 0, size: int = 5000) -> dict[str, list[dict]]:
     """Tables that keep only their promises: hot keys, ties, nulls and 64-bit ids everywhere.
 
-    In every reference and in the rental date, one value holds about a third of the rows.
+    In every foreign key and in the rental date, one value holds about a third of the rows.
     """
     rng = random.Random(seed)
 
@@ -128,7 +128,7 @@ def awkward(seed: int = 0, size: int = 5000) -> dict[str, list[dict]]:
         found = sorted(wide | set(rng.sample(range(-5, 3 * count), count - len(wide))))
         return rng.sample(found, len(found))
 
-    def reference(keys: list[int]) -> int | None:
+    def link_to(keys: list[int]) -> int | None:
         draw = rng.random()
         if draw < 0.06:
             return rng.choice([None, -77, -78])
@@ -177,9 +177,9 @@ def awkward(seed: int = 0, size: int = 5000) -> dict[str, list[dict]]:
             {
                 "rental_id": rental_id,
                 "rental_date": rented,
-                "inventory_id": reference(copies),
-                "customer_id": reference(customers),
-                "staff_id": reference(staff),
+                "inventory_id": link_to(copies),
+                "customer_id": link_to(customers),
+                "staff_id": link_to(staff),
                 "return_date": rng.choice([after(rented), after(rented), None]),
             }
         )
@@ -188,15 +188,15 @@ def awkward(seed: int = 0, size: int = 5000) -> dict[str, list[dict]]:
     rented_at = {row["rental_id"]: row["rental_date"] for row in rental_rows}
 
     changes = [
-        {**account(reference(customers) or -79), "change_id": change_id}
+        {**account(link_to(customers) or -79), "change_id": change_id}
         for change_id in ids(size // 2)
     ]
     changes = [change for change in changes if change["last_update"]]
     deliveries = [
         {
-            "rental_id": reference(rentals[:200]),
-            "customer_id": reference(customers[:3]),
-            "film_id": reference(films[:2]),
+            "rental_id": link_to(rentals[:200]),
+            "customer_id": link_to(customers[:3]),
+            "film_id": link_to(films[:2]),
             "rental_date": rng.choice(_DATE_TEXTS),
             "amount": rng.choice(_DOUBLES),
             "batch_no": rng.choice([1, 24, 25, 26]),
@@ -208,9 +208,9 @@ def awkward(seed: int = 0, size: int = 5000) -> dict[str, list[dict]]:
         "payment": [
             {
                 "payment_id": payment_id,
-                "rental_id": (rental_id := reference(rentals)),
-                "customer_id": reference(customers),
-                "staff_id": reference(staff),
+                "rental_id": (rental_id := link_to(rentals)),
+                "customer_id": link_to(customers),
+                "staff_id": link_to(staff),
                 "amount": amount(),
                 "payment_date": after(rented_at.get(rental_id)),
             }
@@ -219,8 +219,8 @@ def awkward(seed: int = 0, size: int = 5000) -> dict[str, list[dict]]:
         "inventory": [
             {
                 "inventory_id": copy,
-                "film_id": films[0] if copy == copies[0] else reference(films),
-                "store_id": reference(stores),
+                "film_id": films[0] if copy == copies[0] else link_to(films),
+                "store_id": link_to(stores),
             }
             for copy in copies
         ],
@@ -238,7 +238,7 @@ def awkward(seed: int = 0, size: int = 5000) -> dict[str, list[dict]]:
         ],
         "rental_customer": [account(customer) for customer in customers],
         "staff": [
-            {"staff_id": member, "store_id": stores[0] if member == staff[0] else reference(stores)}
+            {"staff_id": member, "store_id": stores[0] if member == staff[0] else link_to(stores)}
             for member in staff
         ],
         "store": [

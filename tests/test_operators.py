@@ -14,7 +14,7 @@ from reelmart.operators.components import connected_components
 from reelmart.operators.joins import latest_per_key
 from reelmart.operators.quantiles import exact_percentiles, with_rank_bands
 from reelmart.operators.sql import sql_over_frames
-from reelmart.storage.scratch import materialize
+from reelmart.scratch import materialize
 from tests.compare import in_order, rows_of
 from tests.tables import small
 

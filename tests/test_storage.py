@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from reelmart.storage import compaction, merge, scratch, writers
+from reelmart import scratch
+from reelmart.storage import compaction, merge, writers
 from reelmart.storage.table import FILE, ConcurrentChange, Table
 from tests.compare import rows_of
 from tests.faults import at_every_stop, data_files
