@@ -175,7 +175,7 @@ def _find_cuts(keys: DataFrame, range_rows: int | None) -> _Cuts | None:
     step = min(SAMPLES_PER_RANGE, range_rows)
     place = F.row_number().over(Window.partitionBy("group").orderBy("key"))
     picks = (
-        keys.sample(step / range_rows, seed=0)
+        keys.sample(fraction=step / range_rows, seed=0)
         .withColumn("place", place)
         .where((F.col("place") > step) & ((F.col("place") - 1) % step == 0))
         .limit(MAX_RANGES)

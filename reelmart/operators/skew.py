@@ -76,7 +76,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def _hot_values(rows: DataFrame, value: Column) -> list[int]:
-    sample = rows.select(value.alias("value")).sample(SAMPLE_FRACTION, seed=0)
+    sample = rows.select(value.alias("value")).sample(fraction=SAMPLE_FRACTION, seed=0)
     top = F.call_function("approx_top_k", F.col("value"), F.lit(MAX_HOT_KEYS))
     sampled, frequent = sample.agg(F.count("*"), top).first()
     least = max(MIN_SAMPLED_ROWS, sampled * HOT_SHARE)

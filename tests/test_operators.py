@@ -89,6 +89,17 @@ def test_running_spreads_a_hot_group_over_tasks(skewed, settings):
     assert max(hot.values()) < sum(hot.values()) / 2
 
 
+def test_running_cuts_at_the_same_places_every_time(skewed, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+    def placement():
+        wanted = {"n": running.count_before()}
+        numbered = running.with_running(skewed, ["g"], ["t", "id"], wanted, 100)
+        return rows_of(numbered.select("id", F.spark_partition_id()))
+
+    assert placement() == placement()
+
+
 def test_as_of_join_equals_a_search_per_event(spark, skewed):
     rng = random.Random(2)
     versions = [
