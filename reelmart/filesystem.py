@@ -28,9 +28,6 @@ class FileSystem:
         names = (status.getPath().getName() for status in statuses)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def make_folder(self, path: str) -> None:
-        self._fs.mkdirs(self._path(path))
-
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder, never replacing anything."""
         path = self._path(target)

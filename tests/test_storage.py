@@ -42,7 +42,7 @@ CHANGES = {
         lambda table, rows: table.append(rows, {"mark": 2}),
         [(1, "a"), (2, "b"), (3, "a"), (4, "c d")],
     ),
-    "overwrite": (lambda table, rows: table.overwrite(rows, {"mark": 2}), [(3, "a"), (4, "c d")]),
+    "overwrite": (lambda table, rows: table.overwrite(rows), [(3, "a"), (4, "c d")]),
     "replace_partitions": (
         lambda table, rows: table.replace_partitions(["a", "b", "c d"], rows),
         [(3, "a"), (4, "c d")],
@@ -64,8 +64,26 @@ def test_a_stop_at_any_step_leaves_the_old_table_or_the_new(spark, tmp_path, kin
         table = Table(spark, f"{tmp_path}/{number}/t", "part")
         assert rows_of(table.read()) == (new if number else old)
         assert rows_of(spark.read.parquet(table.path)) == rows_of(table.read())
-        if kind != "replace_partitions":
-            assert table.progress == {"mark": 2 if number else 1}
+        new_mark = {"append": 2, "overwrite": None, "replace_partitions": 1}[kind]
+        assert table.progress.get("mark") == (new_mark if number else 1)
+
+
+def test_a_first_write_that_is_stopped_leaves_no_table_or_all_of_it(spark, tmp_path):
+    def attempt(number):
+        return lambda: Table(spark, f"{tmp_path}/{number}/t").append(spark.range(9), {"mark": 8})
+
+    for number in at_every_stop(attempt):
+        table = Table(spark, f"{tmp_path}/{number}/t")
+        assert table.exists() == bool(number)
+        assert not number or (table.read().count(), table.progress) == (9, {"mark": 8})
+
+
+def test_many_files_are_moved_in_and_out(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/t")
+    table.append(spark.range(0))
+    table.append(spark.range(70, numPartitions=70))
+    assert compaction.compact(table, amount=None) == compaction.Compaction(70, 1, 70)
+    assert rows_of(table.read()) == [(number,) for number in range(70)]
 
 
 def test_a_failed_write_changes_nothing_and_leaves_no_files(spark, tmp_path):
@@ -73,7 +91,7 @@ def test_a_failed_write_changes_nothing_and_leaves_no_files(spark, tmp_path):
     table.append(spark.range(3), {"mark": 1})
     files = data_files(str(tmp_path))
     with pytest.raises(PySparkException):
-        table.overwrite(spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()), {"mark": 2})
+        table.overwrite(spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()))
     assert data_files(str(tmp_path)) == files
     assert Table(spark, table.path).progress == {"mark": 1}
 
