@@ -41,7 +41,7 @@ def load_fact(
     """
     builder, table_names = FACTS[name]
     rental = source.table("rental").where(KeyRange("rental_id", up_to=up_to).condition)
-    with source.frozen() as still:
+    with source.frozen(facts.SOURCE_COLUMNS) as still:
 
         def build(keys: KeyRange, partition: str | Column) -> DataFrame:
             return builder(*tables_for(still, table_names, keys.condition), partition=partition)
@@ -62,7 +62,7 @@ def load_fact_rental_joined(
         new_rentals = replace(keys, key="r.rental_id").condition
         query = facts.paid_rentals_extract(source.own_name, new_rentals)
         bounds = None if keys.after is None else (keys.after, keys.up_to)
-        slicing = Slicing("rental_id", source.slices, bounds)
+        slicing = Slicing("rental_id", source.connection.slices, bounds)
         joined = scan_jdbc_query(source.spark, source.connection, query, slicing)
         return facts.paid_fact_rows(joined.to(StructType.fromDDL(facts.EXTRACT_SCHEMA)), partition)
 

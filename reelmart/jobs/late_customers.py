@@ -25,7 +25,7 @@ def load_and_hold(source: Source, warehouse: Warehouse, monthly: bool = False) -
     """
     held = warehouse.table("held_rentals")
     # Holding comes first: a customer who arrives between the two steps is then not lost.
-    with source.frozen() as still:
+    with source.frozen(facts.SOURCE_COLUMNS) as still:
         incremental_load(held, source.table("rental"), "rental_id", partial(_strangers, still))
     return load_fact(source, warehouse, "fact_rental_sql", monthly, up_to=held.progress[MARK])
 

@@ -33,7 +33,7 @@ def merge_delivery(
         return rows.select("rental_id", "payment_id", *others, F.lit(load_no).alias("first_load"))
 
     table, held = warehouse.table("fact_rental_payment"), warehouse.table("held_payments")
-    with failures_reported(table), source.frozen() as still:
+    with failures_reported(table), source.frozen(facts.SOURCE_COLUMNS) as still:
         complete = complete_rentals(rental, *still.tables(*COMPLETE_TABLES[1:]))
         rows = match_payments(table, held, facts.rental_keys(complete), payment, finish)
         return written(table, rows)

@@ -12,6 +12,7 @@ from reelmart.jobs.report import Written, failures_reported, rebuild, written
 from reelmart.operators.columns import PARTITION_COLUMN, tag_partition
 from reelmart.operators.joins import join_lookup
 from reelmart.operators.skew import numbered_copies
+from reelmart.plans.facts import SOURCE_COLUMNS
 from reelmart.quality.facts import count_differences, rejected_rentals
 from reelmart.scratch import Scratch, materialize
 from reelmart.sources import Source
@@ -37,7 +38,7 @@ def rebuild_months(
     rented = F.col("rental_date")
     in_months = (rented >= _first_day(months.start)) & (rented < _first_day(months.stop))
     labels = [_first_day(month).isoformat()[:7] for month in months]
-    with failures_reported(table), source.frozen() as still:
+    with failures_reported(table), source.frozen(SOURCE_COLUMNS) as still:
         rows = arranged(table, _expected(still, table, in_months))
         return written(table, table.replace_partitions(labels, rows))
 
@@ -50,7 +51,7 @@ def audit_and_repair(source: Source, warehouse: Warehouse, name: str = "fact_ren
     split bill gives two. Only files that hold a surplus row are rewritten.
     """
     table = warehouse.table(name)
-    with failures_reported(table), source.frozen() as still:
+    with failures_reported(table), source.frozen(SOURCE_COLUMNS) as still:
         expected = _expected(still, table, F.lit(True))
         identity = [column for column in expected.columns if column not in _DERIVED]
         differences = materialize(count_differences(table.read(), expected, identity))
@@ -75,7 +76,7 @@ def _repair(table: Table, differences: DataFrame, identity: list[str], columns:
 
 def quarantine_rejected(source: Source, warehouse: Warehouse) -> Written:
     """Rebuild the quarantine of rentals that a fact job drops, with the reason for each fact."""
-    with source.frozen() as still:
+    with source.frozen(SOURCE_COLUMNS) as still:
         return rebuild(warehouse.table("rejected_rentals"), rejected_rentals(still))
 
 

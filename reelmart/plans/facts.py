@@ -13,6 +13,17 @@ from reelmart.plans.rentals import complete_rentals, traced_rentals
 PAID_FACT_TABLES = ("rental", "payment", "inventory", "staff", "store")
 ALL_FACT_TABLES = ("rental", "payment", "inventory", "film", "rental_customer", "staff", "store")
 
+# All that the two facts take from their sources.
+SOURCE_COLUMNS = {
+    "rental": ("rental_id", "rental_date", "inventory_id", "customer_id", "staff_id"),
+    "payment": ("payment_id", "rental_id", "amount", "payment_date"),
+    "inventory": ("inventory_id", "film_id"),
+    "film": ("film_id",),
+    "rental_customer": ("customer_id",),
+    "staff": ("staff_id", "store_id"),
+    "store": ("store_id",),
+}
+
 UNDATED_PARTITION = "unknown"
 
 EXTRACT_SCHEMA = """

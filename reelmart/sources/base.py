@@ -1,7 +1,7 @@
 """What every source of the rental tables offers."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,10 +37,13 @@ class Source(ABC):
     def tables(self, *names: str) -> list[DataFrame]:
         return [self.table(name) for name in names]
 
-    def frozen(self) -> AbstractContextManager["Source"]:
+    def frozen(
+        self, columns: Mapping[str, Sequence[str]] | None = None
+    ) -> AbstractContextManager["Source"]:
         """This source, such that a table gives the same rows however often a job scans it.
 
-        Files already behave like that. A live database does not.
+        Files already behave like that. A live database does not, and has to be copied from;
+        `columns` can name, per table, all that the job needs of it.
         """
         return nullcontext(self)
 

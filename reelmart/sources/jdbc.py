@@ -29,13 +29,15 @@ class Connection:
     name: str
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    slices: int = field(default=DEFAULT_SLICES, repr=False)
 
     @classmethod
     def named(cls, spark: SparkSession, name: str) -> "Connection":
         """Look up the settings `spark.reelmart.connection.<name>.<option>`.
 
-        `url` is required; all other options, such as `user` and `password`, go to Spark's JDBC
-        source. `passwordVariable` names an environment variable that holds the password.
+        `url` is required. `slices` is how many reads of one table the database should get at once.
+        `passwordVariable` names an environment variable that holds the password. All other
+        options, such as `user` and `password`, go to Spark's JDBC source.
         """
         prefix = f"spark.reelmart.connection.{name}."
         settings = spark.conf.getAll.items()
@@ -44,7 +46,8 @@ class Connection:
             raise ValueError(f"Unknown connection '{name}': {prefix}url is not set")
         if "passwordVariable" in options:
             options["password"] = os.environ[options.pop("passwordVariable")]
-        return cls(name, options.pop("url"), options)
+        url, slices = options.pop("url"), int(options.pop("slices", DEFAULT_SLICES))
+        return cls(name, url, options, slices)
 
 
 @dataclass(frozen=True)
@@ -90,20 +93,16 @@ class JdbcSource(Source):
     """The tables of one connection. Growing tables are read in ranges of their primary key."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        connection: Connection,
-        names: Mapping[str, str] | None = None,
-        slices: int = DEFAULT_SLICES,
+        self, spark: SparkSession, connection: Connection, names: Mapping[str, str] | None = None
     ):
         super().__init__(spark, names)
         self.connection = connection
-        self.slices = slices
 
     def stored(self, name: str, where: str | None = None) -> DataFrame:
         slicing = None
         if name in SCHEMAS and name not in _SMALL_TABLES:
-            slicing = Slicing(StructType.fromDDL(SCHEMAS[name]).names[0], self.slices)
+            key = StructType.fromDDL(SCHEMAS[name]).names[0]
+            slicing = Slicing(key, self.connection.slices)
         return scan_jdbc_table(self.spark, self.connection, self.own_name(name), slicing, where)
 
     def table(self, name: str, where: str | None = None) -> DataFrame:
@@ -111,23 +110,28 @@ class JdbcSource(Source):
         return conform(self.stored(name, where), name)
 
     @contextmanager
-    def frozen(self) -> Iterator[Source]:
+    def frozen(self, columns: Mapping[str, Sequence[str]] | None = None) -> Iterator[Source]:
         """Each table is extracted once into scratch space, which also tells Spark its size."""
         with Scratch(self.spark) as scratch:
-            yield _Extracts(self, scratch)
+            yield _Extracts(self, scratch, columns or {})
 
 
 class _Extracts(Source):
-    def __init__(self, database: JdbcSource, scratch: Scratch):
+    def __init__(
+        self, database: JdbcSource, scratch: Scratch, columns: Mapping[str, Sequence[str]]
+    ):
         super().__init__(database.spark)
         self._database = database
         self._scratch = scratch
+        self._columns = columns
 
     def stored(self, name: str) -> DataFrame:
         return self._scratch.materialize(self._database.stored(name))
 
     def table(self, name: str, where: str | None = None) -> DataFrame:
-        return self._scratch.materialize(self._database.table(name, where))
+        rows = self._database.table(name, where)
+        wanted = self._columns.get(name, rows.columns)
+        return self._scratch.materialize(rows.select([c for c in rows.columns if c in wanted]))
 
 
 def range_conditions(column: str, low: int, high: int, count: int) -> list[str]:

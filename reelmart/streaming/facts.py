@@ -38,7 +38,7 @@ def stream_all_rental_fact(
         # A stream-static join would shuffle all payments for each batch; this reads one range.
         low, high = batch.agg(F.min("rental_id"), F.max("rental_id")).first()
         ids = KeyRange("rental_id", (low or 0) - 1, high or 0).condition
-        with source.frozen() as still:
+        with source.frozen(facts.SOURCE_COLUMNS) as still:
             rows = facts.fact_rental_sql(batch, *tables_for(still, facts.ALL_FACT_TABLES[1:], ids))
             return table.append(rows, {LAST_BATCH: batch_id})
 

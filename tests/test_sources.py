@@ -1,10 +1,12 @@
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from reelmart.jobs import facts as fact_jobs
+from reelmart.jobs import maintenance, star
 from reelmart.plans import facts
 from reelmart.sources import Connection, FolderSource, JdbcSource, open_source
 from reelmart.sources.catalog import registered
@@ -65,10 +67,11 @@ def test_connections_come_from_settings_and_hide_their_secrets(spark, monkeypatc
     # The address and password are made up for the test.
     monkeypatch.setenv("SHOP_PASSWORD", "not-a-real-password")
     options = {"url": "jdbc:none:shop", "user": "etl", "passwordVariable": "SHOP_PASSWORD"}
-    for option, value in options.items():
+    for option, value in {**options, "slices": "3"}.items():
         spark.conf.set(f"spark.reelmart.connection.made_up.{option}", value)
     found = Connection.named(spark, "made_up")
     assert found.properties == {"user": "etl", "password": "not-a-real-password"}
+    assert found.slices == 3
     assert repr(found) == "Connection(name='made_up')"
     with pytest.raises(ValueError, match="Unknown connection 'other'"):
         Connection.named(spark, "other")
@@ -136,7 +139,7 @@ def test_joining_in_the_database_equals_joining_in_spark(spark, connection):
 def test_both_ways_of_loading_from_a_database_continue_from_their_marks(spark, rows, tmp_path):
     rentals = sorted(rows["rental"], key=lambda row: row["rental_id"])
     connection = database.create(spark, {**rows, "rental": rentals[:150]})
-    source = JdbcSource(spark, connection, slices=2)
+    source = JdbcSource(spark, replace(connection, slices=2))
     here, there = (Warehouse(spark, f"{tmp_path}/{name}") for name in ("here", "there"))
     for new in (rentals[150:], []):
         fact_jobs.load_fact(source, here, "fact_rental")
@@ -144,3 +147,25 @@ def test_both_ways_of_loading_from_a_database_continue_from_their_marks(spark, r
         database.insert(spark, connection, "rental", new)
     expected = rows_of(facts.fact_rental(*source.tables(*facts.PAID_FACT_TABLES)))
     assert rows_of(here.read("fact_rental")) == rows_of(there.read("fact_rental")) == expected
+
+
+def test_a_frozen_database_table_ignores_later_inserts_and_unwanted_columns(spark):
+    connection = database.create(spark, {"rental": [tables.rental(1)]})
+    with JdbcSource(spark, connection).frozen({"rental": ["rental_id"]}) as still:
+        rental = still.table("rental")
+        database.insert(spark, connection, "rental", [tables.rental(2)])
+        assert rows_of(rental) == [(1,)]
+
+
+def test_the_star_from_a_database_equals_the_star_from_files(spark, connection, rows, tmp_path):
+    sources = {
+        "database": open_source(spark, f"connection:{connection.name}"),
+        "files": FolderSource(spark, tables.write(rows, tmp_path)),
+    }
+    totals, rejected = {}, {}
+    for name, source in sources.items():
+        warehouse = Warehouse(spark, f"{tmp_path}/{name}")
+        totals[name] = rows_of(star.build_star(source, warehouse))
+        rejected[name] = maintenance.quarantine_rejected(source, warehouse).rows
+        assert maintenance.audit_and_repair(source, warehouse, "fact_rental_sql").isEmpty()
+    assert (totals["database"], rejected["database"]) == (totals["files"], rejected["files"])
