@@ -54,6 +54,13 @@ OPTIONS = {
     "--every": {"help": "keep running, e.g. '5 minutes'; default: take what has landed and end"},
     "--batch-files": {"type": int, "help": "the most files to take in one batch"},
     "--output": {"required": True, "help": "a new folder for the result"},
+    "--set": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("NAME", "VALUE"),
+        "help": "give one of the report's parameters, which are shown in brackets below",
+    },
     "report": {"choices": sorted(REPORTS), "metavar": "REPORT", "help": "one of those below"},
 }
 _LOAD = ("--source", "--target")
@@ -279,10 +286,15 @@ def stream_kiosk(run: Run) -> None:
     ).awaitTermination()
 
 
-@command("report", "--source", "--output")
+@command("report", "--source", "--output", "--set")
 def report(run: Run) -> None:
     """Compute a report, audit or model from the source tables, and write it as Parquet."""
-    result = REPORTS[run.options.report](run.spark, run.options.source)
+    compute = REPORTS[run.options.report]
+    parsers = _parameters(compute)
+    if unknown := {name for name, _ in run.options.set} - parsers.keys():
+        raise SystemExit(f"{run.options.report} has no parameter {', '.join(sorted(unknown))}")
+    given = {name: parsers[name](value) for name, value in run.options.set}
+    result = compute(run.spark, run.options.source, **given)
     write_parquet_snappy(result, run.options.output, "errorifexists")
 
 
@@ -303,7 +315,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(handler=function)
         if "report" in flags:
             subparser.formatter_class = argparse.RawDescriptionHelpFormatter
-            subparser.epilog = "\n".join(f"{key:30}{job.__doc__}" for key, job in REPORTS.items())
+            subparser.epilog = "\n".join(map(_describe, REPORTS))
         subparser.add_argument("--job-name", default=name, help="shown by Spark and in table logs")
         for flag in flags:
             subparser.add_argument(flag, **OPTIONS[flag])
@@ -319,6 +331,21 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _parameters(compute: Callable) -> dict[str, Callable[[str], object]]:
+    """A report's optional parameters that can be given as text, each with how to read it."""
+    parsers = {date: date.fromisoformat, str: str}
+    return {
+        name: parsers[type(parameter.default)]
+        for name, parameter in inspect.signature(compute).parameters.items()
+        if type(parameter.default) in parsers
+    }
+
+
+def _describe(name: str) -> str:
+    parameters = "".join(f" [{parameter}]" for parameter in _parameters(REPORTS[name]))
+    return f"{name:30}{REPORTS[name].__doc__}{parameters}"
+
+
 def _load_dimension(run: Run, name: str) -> None:
     load = dimensions.append_new_members if run.options.only_new else dimensions.load_dimension
     load(run.source, run.warehouse, name)

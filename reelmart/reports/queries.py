@@ -60,11 +60,12 @@ def sql_over_frames(
     spark: SparkSession,
     address: str,
     statement: str = revenue.CITY_RATING_REVENUE,
-    tables: tuple[str, ...] = (*facts.PAID_FACT_TABLES, "film"),
+    tables: str = "rental payment inventory film staff store",
 ) -> DataFrame:
     """Any SQL query over the named source tables; by default, revenue by city and rating."""
     source = open_source(spark, address)
-    return sql.sql_over_frames(spark, statement, {name: source.table(name) for name in tables})
+    frames = {name: source.table(name) for name in tables.split()}
+    return sql.sql_over_frames(spark, statement, frames)
 
 
 def top_films_by_category(spark: SparkSession, address: str) -> DataFrame:

@@ -112,3 +112,16 @@ def test_a_catalog_source_may_name_its_tables_differently(spark, run, folder, wa
 def test_a_report_is_written_as_parquet(spark, folder, tmp_path):
     cli.main(["report", "source_key_audit", "--source", folder, "--output", f"{tmp_path}/audit"])
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/audit"), KEY_AUDIT, folder)
+
+
+def test_report_parameters_can_be_set(spark, folder, tmp_path):
+    def report(name, *settings):
+        cli.main(["report", name, "--source", folder, "--output", f"{tmp_path}/{name}", *settings])
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    assert report("idle_inventory", "--set", "since", "2099-01-01").count() == 200
+    statement = "SELECT count(*) AS accounts FROM rental_customer"
+    settings = ["--set", "statement", statement, "--set", "tables", "rental_customer"]
+    assert_matches_sql(report("sql_over_frames", *settings), statement, folder)
+    with pytest.raises(SystemExit, match="no parameter since"):
+        report("revenue_rollup", "--set", "since", "2099-01-01")
