@@ -45,11 +45,14 @@ class FileSystem:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all; fail if it exists."""
         draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)
