@@ -1,8 +1,9 @@
 """Score documents with a log-bilinear language model trained on the whole corpus.
 
 Tokens are the words of a text, with A-Z in lower case, and one end token. The vocabulary is open, so
-the network predicts units: the commonest tokens each have one, and the others share bands of similar
-frequency, within which they are as likely as their counts say. Unseen words are one more token.
+the network predicts units: the commonest words each have one, and the others share classes by their
+last two bytes, which say much about language and part of speech. Within its class a word is as
+likely as its count says, and each class has one more token for the words never seen.
 
 Word counts stay a table. Only its head, of fixed size, is broadcast; rarer words are joined to it.
 """
@@ -10,6 +11,7 @@ Word counts stay a table. Only its head, of fixed size, is broadcast; rarer word
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,56 +21,65 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.documents import corpus, map_chunks, spread
 from reelmart.llm.log_bilinear import CONTEXT, LEARNING_RATE, LogBilinear, Trainer
-from reelmart.llm.words import Words, offsets_of, ranks_within, segment_sums
+from reelmart.llm.words import Words, offsets_of, ranks_within, raw_bytes, segment_sums
 from reelmart.operators.joins import join_lookup
 from reelmart.scratch import materialize
 
 HEAD_WORDS = 300_000
 MAX_HEAD_WORD_BYTES = 64
-OWN_UNITS = 382
-BANDS = 128
+OWN_UNITS = 260
+CLASSES = 251
 ROUNDS = 3
 WORDS_PER_FLUSH = 1 << 20
 
-_END, _RARE, _FIRST_WORD_UNIT = 0, 1, 2
+# The units are the classes, then the end token, then the commonest words.
+_END = CLASSES
 _PARTS = (
     "doc_id long, n_tokens long, n_known long, log_counts double, score double, rare array<string>"
 )
 
 
+class Tokens(NamedTuple):
+    """The tokens of several texts back to back. A count of 0 is that of a word outside the head."""
+
+    counts: np.ndarray
+    units: np.ndarray
+    contexts: np.ndarray
+    offsets: np.ndarray
+    outside_head: Words
+
+
 @dataclass(frozen=True)
 class Head:
-    """The commonest words with their counts, then the end token, then all rarer words as one."""
+    """The commonest words and their counts, and each unit's count with one added per token."""
 
     words: pa.Array
     counts: np.ndarray
-    unit_of: np.ndarray
+    n_ends: int
     unit_counts: np.ndarray
 
     @classmethod
-    def of(cls, words: pa.Array, counts: np.ndarray, ends: int, rare: int) -> "Head":
-        """Counts are add-one smoothed here, and `rare` must be so already."""
-        shared = np.cumsum(counts[OWN_UNITS:])
-        bands = np.unique((shared - 1) * BANDS // shared[-1:].sum(initial=1), return_inverse=True)[1]
-        own = np.arange(min(len(counts), OWN_UNITS))
-        unit_of = np.concatenate([own, OWN_UNITS + bands]) + _FIRST_WORD_UNIT
-        unit_of = np.append(unit_of, [_END, _RARE])
-        smoothed = np.append(counts + 1, [ends + 1, rare])
-        return cls(words, np.append(counts, [ends, 0]), unit_of, np.bincount(unit_of, smoothed))
+    def of(cls, top: pa.Table, n_ends: int, class_counts: np.ndarray) -> "Head":
+        words, counts = top["word"].combine_chunks(), top["count"].to_numpy()
+        own = counts[:OWN_UNITS] + 1
+        shared = class_counts + 1 - np.bincount(_classes(words[:OWN_UNITS]), own, CLASSES)
+        return cls(words, counts, n_ends, np.concatenate([shared, [n_ends + 1], own]))
 
     @property
     def unigram(self) -> np.ndarray:
         return self.unit_counts / self.unit_counts.sum()
 
-    def read(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
-        """The words, each token's place in the head, the units before it, and the texts' offsets."""
+    def read(self, texts: pa.Array) -> Tokens:
         words = Words.of(pc.ascii_lower(texts))
-        places = pc.index_in(words.items, self.words).fill_null(len(self.words) + 1).to_numpy()
-        tokens = np.insert(places, words.offsets[1:], len(self.words))
-        units, depth = self.unit_of[tokens], ranks_within(words.counts + 1)
+        places = pc.index_in(words.items, self.words).fill_null(-1).to_numpy()
+        has_own = (places >= 0) & (places < OWN_UNITS)
+        units = np.where(has_own, _END + 1 + places, _classes(words.items))
+        units, depth = np.insert(units, words.offsets[1:], _END), ranks_within(words.counts + 1)
         # A text begins as if after end tokens.
         before = [np.where(depth >= k, np.roll(units, k), _END) for k in range(1, CONTEXT + 1)]
-        return words, tokens, np.stack(before, axis=1), offsets_of(words.counts + 1)
+        counts = np.insert(np.append(self.counts, 0)[places], words.offsets[1:], self.n_ends)
+        offsets = offsets_of(words.counts + 1)
+        return Tokens(counts, units, np.stack(before, axis=1), offsets, words.where(places < 0))
 
 
 @dataclass(frozen=True)
@@ -86,25 +97,25 @@ def train_language_model(docs: DataFrame, head_words: int = HEAD_WORDS) -> Langu
     """Count all words, then make one pass of training over all documents.
 
     The pass has ROUNDS parts. In each, every task trains a copy of the network on its share, and the
-    copies are averaged. Without documents, the model gives an end and an unseen word equal odds.
+    copies are averaged. Without documents, the end and each class of words are equally likely.
     """
     texts = spread(corpus(docs))
     partial = map_chunks(texts.select("text"), _count_words, "word string, count long")
     counts = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
-    distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
+    last_bytes = F.conv(F.hex(F.substring(F.col("word").cast("binary"), -2, 2)), 16, 10)
+    by_class = counts.groupBy(last_bytes.cast("int") % CLASSES).agg(F.count("*"), F.sum("count"))
+    distinct, total = np.zeros((2, CLASSES), np.int64)
+    for number, n_distinct, n_tokens in by_class.collect():
+        distinct[number], total[number] = n_distinct, n_tokens
     ends = docs.count()
-
-    top = _commonest(counts, head_words)
-    words, top_counts = top["word"].combine_chunks(), top["count"].to_numpy()
-    rare = (total - int(top_counts.sum())) + (distinct - len(words)) + 1
-    head = Head.of(words, top_counts, ends, rare)
+    head = Head.of(_commonest(counts, head_words), ends, total + distinct)
     shared = docs.sparkSession.sparkContext.broadcast(head)
 
     network = LogBilinear.initial(head.unigram)
     for part in range(ROUNDS):
         share = corpus(docs).where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == part)
         network = _train_round(spread(share), shared, network, LEARNING_RATE / (1 + part))
-    return LanguageModel(counts, total + ends, distinct + (ends > 0), head, network)
+    return LanguageModel(counts, int(total.sum()) + ends, int(distinct.sum()) + (ends > 0), head, network)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -117,19 +128,18 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         head = shared.value
-        log_counts = np.log10(head.counts + 1)
-        in_unit = log_counts - np.log10(head.unit_counts[head.unit_of])
         for batch in batches:
-            words, tokens, contexts, offsets = head.read(batch["text"])
-            units = head.unit_of[tokens]
-            scores = network.log_probabilities(contexts, units) / math.log(10) + in_unit[tokens]
+            counts, units, contexts, offsets, outside_head = head.read(batch["text"])
+            log_counts = np.log10(counts + 1)
+            in_unit = log_counts - np.log10(head.unit_counts)[units]
+            scores = network.log_probabilities(contexts, units) / math.log(10) + in_unit
             yield {
                 "doc_id": batch["doc_id"],
                 "n_tokens": np.diff(offsets),
-                "n_known": segment_sums(head.counts[tokens] > 0, offsets),
-                "log_counts": segment_sums(log_counts[tokens], offsets, np.float64),
+                "n_known": segment_sums(counts > 0, offsets),
+                "log_counts": segment_sums(log_counts, offsets, np.float64),
                 "score": segment_sums(scores, offsets, np.float64),
-                "rare": words.where(units[units != _END] == _RARE).lists(),
+                "rare": outside_head.lists(),
             }
 
     # So far a rare word has been scored as unseen. Its count, if it has one, is added below.
@@ -153,6 +163,12 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _classes(words: pa.Array) -> np.ndarray:
+    data, offsets = raw_bytes(words)
+    last, before = data[offsets[1:] - 1], data[np.maximum(offsets[1:] - 2, 0)].astype(np.int64)
+    return (np.where(np.diff(offsets) > 1, before << 8, 0) + last) % CLASSES
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     def merged(parts: list[pa.StructArray]) -> dict:
         table = pa.Table.from_struct_array(pa.chunked_array(parts))
@@ -188,9 +204,9 @@ def _train_round(texts: DataFrame, shared, network: LogBilinear, rate: float) ->
         head, seen = shared.value, 0
         trainer = Trainer(network, head.unigram, rate)
         for batch in batches:
-            _, tokens, contexts, _ = head.read(batch["text"])
-            trainer.learn(contexts, head.unit_of[tokens])
-            seen += len(tokens)
+            tokens = head.read(batch["text"])
+            trainer.learn(tokens.contexts, tokens.units)
+            seen += len(tokens.units)
         if seen:
             values = trainer.model.vector
             yield {"at": np.arange(len(values)), "value": values, "weight": np.full(len(values), seen)}
