@@ -1,6 +1,8 @@
 """Token ids from a file of the `tokenizers` library, with each frequent word encoded once."""
 
 import os
+import re
+import struct
 from functools import lru_cache
 from itertools import islice
 
@@ -8,14 +10,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from reelmart.llm.words import from_bytes, python_values, raw_bytes
 
 REMEMBERED_PIECES = 700_000
 ID_TYPE = np.dtype("<u4")
 
-_PROBE = "It's 12 o'clock,  isn't it?\n\n  Oui: été   ñ\tx = (1 + 2); 日本 語 . END \r\n"
+_PROBE = "It's 12 o'clock,  isn't it?\n\n  Oui: été   ñ\tx = (1 + 2); 日本 語 . THE Große end!!! \r\n"
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x180)) if letter.isalpha()]
+_CLOSING_MARKS = b".,!?;:#$%&*"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -39,7 +43,8 @@ class Encoder:
     """Gives the ids that the tokenizer gives for a whole text, without special tokens.
 
     Most tokenizers never merge across the end of a word, so texts are cut there and the pieces are
-    looked up. A tokenizer for which that changes the ids of a probe text gets whole texts.
+    looked up. A new piece that is a plain word goes straight to the tokenizer's model. A tokenizer for
+    which this changes the ids of a probe text, or could cut an added token, gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -47,13 +52,14 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
+        self._spelling = self._learn_spelling()
+        letters = re.escape("".join(map(chr, self._spelling.keys() - {ord(" ")})))
+        self._is_plain = re.compile(f" [{letters}]+" if letters else "(?!)").fullmatch
+
         probe = pa.array([_PROBE])
-        spaced = any(
-            token.lstrip or token.rstrip or len(token.content.split()) != 1
-            for token in self._tokenizer.get_added_tokens_decoder().values()
-        )
         same = np.array_equal(self._by_pieces(probe)[0], self._whole(probe)[0])
-        self._encode = self._by_pieces if same and not spaced else self._whole
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._encode = self._by_pieces if same and all(map(_stays_whole, added)) else self._whole
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts back to back, each closed by `end_id`, and the offsets between."""
@@ -78,28 +84,64 @@ class Encoder:
             # Frequent pieces are met early, so the older entries are the ones worth keeping.
             self._known = dict(islice(self._known.items(), REMEMBERED_PIECES * 3 // 4))
         found = list(map(self._known.get, pieces))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(new, self._tokenize([pieces[place].decode() for place in new])):
+        tokenize, others = self._tokenizer.model.tokenize, {}
+        for place in [place for place, ids in enumerate(found) if ids is None]:
+            piece = pieces[place].decode()
+            if self._is_plain(piece):
+                ids = [token.id for token in tokenize(piece.translate(self._spelling))]
+                found[place] = self._known[pieces[place]] = _as_bytes(ids)
+            else:
+                others[place] = piece
+        for place, ids in zip(others, self._tokenize(list(others.values()))):
             found[place] = self._known[pieces[place]] = ids
         return found
 
+    def _learn_spelling(self) -> dict[int, str]:
+        """What the model sees for a leading space, and for each letter that leaves a word whole."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def seen(text: str) -> list[str]:
+            text = normalizer.normalize_str(text) if normalizer else text
+            return [part for part, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+        if len(seen(" aa")) != 1:
+            return {}
+        lead = seen(" aa")[0].removesuffix("aa")
+        words = {letter: seen(f" a{letter}a") for letter in _LATIN_LETTERS}
+        whole = {ord(letter): parts[0] for letter, parts in words.items() if len(parts) == 1}
+        return {ord(" "): lead} | {code: word[len(lead) + 1 : -1] for code, word in whole.items()}
+
     def _tokenize(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+        return [_as_bytes(encoding.ids) for encoding in encodings]
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Marks each space or line feed after a character that is surely not white space.
+    """Marks a closing mark after an ASCII letter, and a space or line feed after a solid character.
 
-    Those are the printable ASCII characters, and the two-byte ones from U+00C0 on.
+    Solid, so surely not white space, are printable ASCII and the two-byte characters from U+00C0 on.
     """
     ends = np.zeros(len(data) + 1, bool)
     solid = (data > 0x20) & (data < 0x7F)
     solid[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     ends[1:-1] = solid[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    marks = np.flatnonzero((data[1:] > 0x20) & (data[1:] < 0x40)) + 1
+    before = data[marks - 1] | 0x20
+    ends[marks] = np.isin(data[marks], list(_CLOSING_MARKS)) & (before >= 0x61) & (before <= 0x7A)
     return ends
 
 
+def _stays_whole(token: AddedToken) -> bool:
+    """Whether an added token is neither cut into pieces nor hidden in a plain word."""
+    text = token.content
+    is_cut = _word_ends(np.frombuffer(f"a{text}.".encode(), np.uint8))[:-2].any()
+    return not (token.lstrip or token.rstrip or is_cut or text.isalpha() or len(text.split()) != 1)
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def _as_ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = raw_bytes(packed)
     return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
