@@ -6,8 +6,8 @@ identifiers. A long token is a secret if it is far likelier under the first.
 
 import math
 import string
-from collections import Counter
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +18,29 @@ from reelmart.llm.expressions import constant_array, indices, let, running
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 MIN_TOKEN_CHARS = 16
 MIN_LOG_RATIO = 10.0
+MIN_LOG_RATIO_PER_CHAR = 0.4
 SMOOTHING = 0.5
+BACK_OFF = 0.2
 PLACEHOLDER = "[SECRET]"
 
+# Words that identifiers are commonly made of, for corpora that hold little source code.
+PROGRAMMING_WORDS = """
+    abstract access account adapter address application array async attempts auth backup balance base
+    bean block buffer builder byte cache callback channel check class client column command config
+    connection context controller copy count create current customer database debug default delete
+    dialog document dynamic element engine error event exception execute export factory field file
+    filter final format function get graph group handler hash header host http image index input
+    instance interface item java job json key layout length library link list load local lookup main
+    manager map max memory message method model module name network node number object offset open
+    option output package page path payload policy primary process project property provider proxy
+    public query queue quick read record report request resource response result retry schema search
+    server service session set single size source stack start static status stream string style sync
+    system table task test text thread timeout type update url user utils value view widget window
+    worker write xml zone
+""".split()
+
 RANDOM = "random"
+_CHARACTER_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
 _TOKEN = f"[A-Za-z0-9+/_-]{{{MIN_TOKEN_CHARS},}}+"
 _CODES = 128
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
@@ -56,6 +75,11 @@ class RandomnessModel:
 
     log_ratios: tuple[float, ...]
 
+    def looks_random(self, token: Column, min_log_ratio: float) -> Column:
+        """The bar rises with the length, or any long token would pass on faint evidence."""
+        bar = F.greatest(F.lit(min_log_ratio), F.length(token) * MIN_LOG_RATIO_PER_CHAR)
+        return self.log_ratio(token) > bar
+
     def log_ratio(self, token: Column) -> Column:
         table = constant_array(self.log_ratios)
         return F.aggregate(_transitions(token), F.lit(0.0), lambda total, at: total + table[at])
@@ -64,30 +88,44 @@ class RandomnessModel:
 def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     """Learn from `token` and `is_random`. Nulls and characters outside ALPHABET are left out.
 
-    Only the counts of at most 2 * 66 * 66 transitions reach the driver. A character that one class
-    never shows is followed by all alike, so without samples no token looks random.
+    Only the counts of at most 2 * 66 * 66 transitions reach the driver. Without samples the two models
+    are equal, and no token looks random.
     """
     runs = F.explode(F.regexp_extract_all("token", F.lit("[A-Za-z0-9+/_-]{2,}"), 0)).alias("run")
     steps = samples.dropna(subset="is_random").select("is_random", runs)
     step = F.explode(_transitions(F.col("run"))).alias("step")
     steps = steps.select(F.col("is_random").cast("boolean"), step).groupBy("is_random", "step")
-    counts = Counter({(is_random, at): n for is_random, at, n in steps.count().collect()})
-
-    ratios = [0.0] * _CODES**2
-    for first in ALPHABET:
-        cells = [ord(first) * _CODES + ord(second) for second in ALPHABET]
-        for is_random, sign in ((True, 1), (False, -1)):
-            total = sum(counts[is_random, cell] + SMOOTHING for cell in cells)
-            for cell in cells:
-                ratios[cell] += sign * math.log((counts[is_random, cell] + SMOOTHING) / total)
+    counts = steps.count().collect()
+    random, ordinary = (
+        _transition_probabilities({at: n for label, at, n in counts if label == is_random})
+        for is_random in (True, False)
+    )
+    ratios = (math.log(random.get(at, 1) / ordinary.get(at, 1)) for at in range(_CODES**2))
     return RandomnessModel(tuple(round(ratio, 4) for ratio in ratios))
 
 
+def _transition_probabilities(counts: dict[int, int]) -> dict[int, float]:
+    """P(b | a), mixed with the same for their classes, since samples miss many pairs of letters."""
+
+    def seen(firsts: str, seconds: str) -> float:
+        pairs = product(firsts, seconds)
+        return sum(counts.get(ord(a) * _CODES + ord(b), 0) + SMOOTHING for a, b in pairs)
+
+    after = {first: seen(first, ALPHABET) for first in ALPHABET}
+    probabilities = {}
+    for firsts, seconds in product(_CHARACTER_CLASSES, repeat=2):
+        by_class = seen(firsts, seconds) / sum(map(after.get, firsts)) / len(seconds)
+        for a, b in product(firsts, seconds):
+            mixed = (1 - BACK_OFF) * seen(a, b) / after[a] + BACK_OFF * by_class
+            probabilities[ord(a) * _CODES + ord(b)] = mixed
+    return probabilities
+
+
 def weakly_labelled_tokens(docs: DataFrame, max_rows: int = 500) -> DataFrame:
     """Training samples for a corpus that has none, from at most `max_rows` texts picked by hash.
 
-    Their words and numbers, joined the ways programmers join them, are the identifiers. Digests of
-    those words, in the encodings that keys come in, are the random strings.
+    Their words and numbers and the PROGRAMMING_WORDS, joined the ways programmers join them, are the
+    identifiers. Digests of those words, in the encodings that keys come in, are the random strings.
     """
     ids = corpus(docs).select(F.xxhash64("doc_id").alias("draw")).distinct()
     picked = F.broadcast(ids.orderBy("draw").limit(max_rows))
@@ -96,11 +134,17 @@ def weakly_labelled_tokens(docs: DataFrame, max_rows: int = 500) -> DataFrame:
     pairs = texts.select(parts.alias("parts")).select(
         F.inline(F.arrays_zip(F.col("parts").alias("a"), F.reverse("parts").alias("b")))
     )
-    a, b, draw = F.lower("a"), F.lower("b"), F.abs(F.hash("a", "b") % 100_000)
+    draw, usual = F.abs(F.hash("a", "b") % 100_000), F.split(F.lit(" ".join(PROGRAMMING_WORDS)), " ")
+    a, b = (
+        F.when(draw % 2 == 0, F.lower(name)).otherwise(usual[F.pmod(F.hash(name), F.size(usual))])
+        for name in ("a", "b")
+    )
     number = F.concat((1990 + draw % 40).cast("string"), F.lit("-"), draw.cast("string"))
     identifiers = [
         F.concat(a, F.initcap(b)),
+        F.concat(F.initcap(a), F.initcap(b)),
         F.concat_ws("_", a, b),
+        F.repeat(F.lit(ALPHABET).substr(draw % len(ALPHABET) + 1, F.lit(1)), 4),
         F.upper(F.concat_ws("_", a, b)),
         F.concat_ws("-", a, b, number),
         F.concat_ws("/", a, F.concat(b, (draw % 100).cast("string"))),
@@ -164,7 +208,7 @@ def _spans(text: Column, model: RandomnessModel, min_log_ratio: float) -> Column
         for rank, rule in enumerate(RULES)
     ]
     by_model = _matches(
-        text, Rule(RANDOM, _TOKEN), len(RULES), lambda token: model.log_ratio(token) > min_log_ratio
+        text, Rule(RANDOM, _TOKEN), len(RULES), lambda token: model.looks_random(token, min_log_ratio)
     )
 
     def without_covered(spans: Column) -> Column:
