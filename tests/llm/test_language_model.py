@@ -71,7 +71,7 @@ def test_all_tokens_share_one_distribution(spark):
     dice, vocabulary = random.Random(0), [f"w{i}" for i in range(700)]
     texts = [" ".join(dice.choices(vocabulary, range(700, 0, -1), k=100)) for _ in range(200)]
     model = train_language_model(table(spark, list(enumerate(texts))), head_words=550)
-    pairs = product([*range(33, 65), *range(91, 127)], range(91, 127))
+    pairs = product([*range(33, 65), *range(91, 127)], [*range(58, 65), *range(91, 127)])
     endings = {(a * 256 + b) % CLASSES: chr(a) + chr(b) for a, b in pairs}
     assert len(endings) == CLASSES
     words = [*{word for text in texts for word in text.split()}, *endings.values()]
