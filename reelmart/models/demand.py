@@ -1,11 +1,13 @@
 """Forecast each store's daily rentals as its own level times the chain's calendar pattern.
 
 A single store's days are too noisy to show weekday, season and holiday effects, so those are
-learned once, by Poisson regression on the chain's daily totals.
+learned once, by Poisson regression on the chain's daily totals. All history is used, and one model
+serves every span of it: old days and absurd ones weigh less, and effects that the history cannot
+show are held near zero by a prior. A day without any rental is taken as closed and teaches nothing.
 """
 
 import math
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,20 +15,23 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import day_of
 from reelmart.functions.holidays import is_holiday
 from reelmart.models.linear import fit_rate
-from reelmart.plans.calendar import date_range, for_each_day
+from reelmart.plans.calendar import for_each_day
 from reelmart.scratch import materialize
 
-# Four years show each season often enough, and leave out tills that were reset to 1970.
-HISTORY = timedelta(days=4 * 365)
-LEVEL_PERIOD = timedelta(days=365)
 SEASON_HARMONICS = 3
 
-# A day with this many times the median is a bulk entry or a stuck clock, and teaches nothing.
-OUTLIER_FACTOR = 10
+# A day's weight halves in this many days: slowly for the pattern, faster for a store's level.
+PATTERN_HALF_LIFE = 730
+LEVEL_HALF_LIFE = 180
 
-# A season cannot be learned from less than a year, nor told from a trend in less than two.
-DAYS_FOR_SEASON = 365
-DAYS_FOR_TREND = 2 * 365
+# Beyond this many times the median, a day is likely a bulk entry or a stuck clock and fades out.
+PLAUSIBLE_FACTOR = 5
+
+# The trend levels off at about this distance in days, so it cannot run away in either direction.
+TREND_REACH = 1095
+
+# The belief that an effect is zero counts as much as this many days of evidence.
+PRIOR_DAYS = 2
 
 
 def forecast_demand(credited: DataFrame, store: DataFrame, start: date, end: date) -> DataFrame:
@@ -35,9 +40,9 @@ def forecast_demand(credited: DataFrame, store: DataFrame, start: date, end: dat
     `credited` are rentals with their `store_id`. Only those before `start` are learned from.
     """
     daily = materialize(
-        credited.where(F.col("rental_date") >= start - HISTORY)
-        .groupBy("store_id", day_of("rental_date").alias("date"))
-        .agg(F.count("*").alias("rentals"))
+        credited.groupBy("store_id", day_of("rental_date").alias("date")).agg(
+            F.count("*").alias("rentals")
+        )
     )
     history = daily.where(F.col("date") < start)
     pattern, levels = _learn(history, start)
@@ -58,34 +63,34 @@ def forecast_demand(credited: DataFrame, store: DataFrame, start: date, end: dat
 
 def _learn(history: DataFrame, start: date) -> tuple[Column, DataFrame]:
     """The chain's expected rentals as an expression of `date`, and each store's `level` in it."""
-    first_day = history.agg(F.min("date")).first()[0]
-    if first_day is None:
+    totals = history.groupBy("date").agg(F.sum("rentals").alias("total"))
+    median = totals.agg(F.median("total")).first()[0]
+    if median is None:
         return F.lit(0.0), history.select("store_id", F.lit(0.0).alias("level"))
 
-    calendar = date_range(history.sparkSession, first_day, start - timedelta(days=1))
-    totals = history.groupBy("date").agg(F.sum("rentals").alias("rentals"))
-    limit = totals.agg(F.percentile_approx("rentals", 0.5)).scalar() * OUTLIER_FACTOR
-    ordinary = calendar.join(totals, "date", "left").fillna(0).where(F.col("rentals") <= limit)
-    # One row per day of four years, so a single partition saves tasks in every iteration.
-    chain = materialize(ordinary.repartition(1))
-    pattern = fit_rate(chain, _features(start, (start - first_day).days), F.col("rentals"))
+    # Ages count from the last day with rentals, so that the weights cannot all vanish.
+    age = F.datediff(totals.agg(F.max("date")).scalar(), "date")
+    trust = F.least(F.lit(1.0), (PLAUSIBLE_FACTOR * median / F.col("total")) ** 4)
+    weights = {
+        "weight": trust * 0.5 ** (age / PATTERN_HALF_LIFE),
+        "level_weight": trust * 0.5 ** (age / LEVEL_HALF_LIFE),
+    }
+    # One row per day, so a single partition saves tasks in every iteration.
+    chain = materialize(totals.withColumns(weights).repartition(1))
+    pattern = fit_rate(chain, _features(start), F.col("total"), F.col("weight"), PRIOR_DAYS)
 
-    recent = chain.where(F.col("date") >= start - LEVEL_PERIOD)
-    expected = recent.agg(F.sum(pattern)).first()[0]
-    level = F.try_divide(F.sum("rentals"), F.lit(expected))
-    stores = history.join(recent, "date", "left_semi").groupBy("store_id")
-    return pattern, stores.agg(level.alias("level"))
+    expected = chain.agg(F.sum(pattern * F.col("level_weight"))).first()[0]
+    level = F.try_divide(F.sum(F.col("rentals") * F.col("level_weight")), F.lit(expected))
+    return pattern, history.join(chain, "date").groupBy("store_id").agg(level.alias("level"))
 
 
-def _features(start: date, history_days: int) -> list[Column]:
+def _features(start: date) -> list[Column]:
     day = F.col("date")
-    features = [F.weekday(day) == weekday for weekday in range(1, 7)]
-    features.append(F.coalesce(is_holiday(day), F.lit(False)))
-    if history_days >= DAYS_FOR_SEASON:
-        angle = F.dayofyear(day) * (2 * math.pi / 365.25)
-        waves = range(1, SEASON_HARMONICS + 1)
-        features += [wave(angle * turns) for turns in waves for wave in (F.sin, F.cos)]
-        features.append((F.month(day) == 12) & (F.dayofmonth(day) >= 24))
-    if history_days >= DAYS_FOR_TREND:
-        features.append(F.datediff(day, F.lit(start)) / 365)
-    return features
+    angle = F.dayofyear(day) * (2 * math.pi / 365.25)
+    return [
+        *(F.weekday(day) == weekday for weekday in range(1, 7)),
+        F.coalesce(is_holiday(day), F.lit(False)),
+        *(wave(angle * (turns + 1)) for turns in range(SEASON_HARMONICS) for wave in (F.sin, F.cos)),
+        (F.month(day) == 12) & (F.dayofmonth(day) >= 24),
+        F.tanh(F.datediff(day, F.lit(start)) / TREND_REACH),
+    ]

@@ -25,23 +25,32 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], label: Colu
     return 1 / (1 + F.exp(-_weighted_sum(model, features)))
 
 
-def fit_rate(examples: DataFrame, features: Sequence[Column], count: Column) -> Column:
-    """Poisson regression: an expression for the expected count. Some count must be above 0."""
-    data = _training_data(examples, features, count)
-    model = GeneralizedLinearRegression(family="poisson", regParam=PENALTY, tol=1e-4).fit(data)
-    return F.exp(_weighted_sum(model, features))
+def fit_rate(
+    examples: DataFrame, features: Sequence[Column], count: Column, weight: Column, prior: float
+) -> Column:
+    """Poisson regression: an expression for the expected count. Some count must be above 0.
+
+    Coefficients are drawn to zero as if by examples of total weight `prior`.
+    """
+    data = _training_data(examples, features, count, weight.alias("weight"))
+    penalty = prior / data.agg(F.sum("weight")).first()[0]
+    regression = GeneralizedLinearRegression(
+        family="poisson", weightCol="weight", regParam=penalty, tol=1e-4
+    )
+    return F.exp(_weighted_sum(regression.fit(data), features))
 
 
 def as_vector(features: Sequence[Column]) -> Column:
     return array_to_vector(F.array(*(feature.cast("double") for feature in features)))
 
 
-def _training_data(examples: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
+def _training_data(
+    examples: DataFrame, features: Sequence[Column], label: Column, *more: Column
+) -> DataFrame:
     # Stating the width saves MLlib a job to find it out.
     width = {"ml_attr": {"num_attrs": len(features)}}
-    return examples.select(
-        as_vector(features).alias("features", metadata=width), label.cast("double").alias("label")
-    )
+    vector = as_vector(features).alias("features", metadata=width)
+    return examples.select(vector, label.cast("double").alias("label"), *more)
 
 
 def _weighted_sum(model, features: Sequence[Column]) -> Column:

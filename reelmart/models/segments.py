@@ -3,34 +3,29 @@
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.models.linear import as_vector
 from reelmart.scratch import Scratch, materialize
 
 MEASURES = ("recency_days", "frequency", "spend")
 
-# Customers closer than this many standard deviations are clustered as one weighted point.
-CELL_WIDTH = 0.02
-
 
 def segment_customers(customers: DataFrame, segments: int = 5, starts: int = 2) -> DataFrame:
     """Add a `segment` from 0 up to each customer's measures; 0 has the lowest spend.
 
     Measures are taken as standardized logarithms, so the walk-in account does not become a
-    segment of its own. K-means then iterates over the occupied cells of a fine grid, whose number
-    levels off as customers grow. The best of `starts` runs is kept.
+    segment of its own. K-means sees every customer: equal ones as one point, weighted by their
+    number. The best of `starts` runs is kept.
     """
     customers = materialize(customers)
     point = _standardized(customers, [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES])
     with Scratch(customers.sparkSession) as scratch:
-        grid = [F.floor(axis / CELL_WIDTH) for axis in point]
-        cells = scratch.materialize(_weighted_points(customers, point, grid))
-        if cells.count() <= segments:
-            # Customers are so alike that the grid has merged what tells them apart.
-            cells = scratch.materialize(_weighted_points(customers, point, MEASURES))
-        centres = sorted(_centres(cells, segments, starts), key=lambda centre: centre[::-1])
+        distinct = customers.groupBy(F.array(*point).alias("point")).count()
+        features = array_to_vector("point").alias("features")
+        points = scratch.materialize(distinct.select(features, F.col("count").alias("weight")))
+        centres = sorted(_centres(points, segments, starts), key=lambda centre: centre[::-1])
 
     distances = F.array(
         *(sum((axis - at) ** 2 for axis, at in zip(point, centre)) for centre in centres)
@@ -39,18 +34,13 @@ def segment_customers(customers: DataFrame, segments: int = 5, starts: int = 2)
     return customers.withColumn("segment", nearest.cast("int"))
 
 
-def _weighted_points(customers: DataFrame, point: Sequence[Column], by: Sequence) -> DataFrame:
-    mean = as_vector([F.avg(axis) for axis in point])
-    cells = customers.groupBy(*by).agg(mean.alias("features"), F.count("*").alias("weight"))
-    return cells.select("features", "weight")
-
-
-def _centres(cells: DataFrame, segments: int, starts: int) -> list[list[float]]:
-    few = cells.head(segments + 1)
+def _centres(points: DataFrame, segments: int, starts: int) -> list[list[float]]:
+    """With no more points than segments, each point is a centre, which no fit could better."""
+    few = points.head(segments + 1)
     if len(few) <= segments:
         return [row.features.toArray().tolist() for row in few] or [[0.0] * len(MEASURES)]
     runs = [
-        KMeans(k=segments, weightCol="weight", seed=seed, maxIter=100, tol=0.005).fit(cells)
+        KMeans(k=segments, weightCol="weight", seed=seed, maxIter=100, tol=0.005).fit(points)
         for seed in range(starts)
     ]
     best = min(runs, key=lambda model: model.summary.trainingCost)

@@ -174,3 +174,17 @@ def test_one_absurd_day_does_not_bend_the_forecast(spark):
     )
     forecast = demand.forecast_demand(rentals, store, start, date(2024, 11, 14)).collect()
     assert [row.predicted_rentals for row in forecast] == pytest.approx([2] * 14, abs=0.01)
+
+
+@pytest.mark.parametrize("stray", ["1970-01-01", "2020-12-05"])
+def test_one_stray_date_does_not_ruin_a_short_history(spark, large_sample_dir, stray):
+    rental, staff, store = FolderSource(spark, large_sample_dir).tables("rental", "staff", "store")
+    recent = credit_store(rental, staff, store).where("rental_date >= '2023-10-01'")
+    extra = recent.limit(1).withColumn("rental_date", F.lit(stray).cast("timestamp_ntz"))
+    start, end = date(2024, 11, 1), date(2025, 1, 31)
+    found = demand.forecast_demand(recent.unionByName(extra), store, start, end).toPandas()
+
+    last_year = recent.where(F.datediff(F.lit(start), "rental_date").between(1, 365))
+    average = found.store_id.map(dict(last_year.groupBy("store_id").count().collect())).fillna(0) / 365
+    error = ((found.actual_rentals - found.predicted_rentals) ** 2).sum()
+    assert error <= 0.8 * ((found.actual_rentals - average) ** 2).sum()
