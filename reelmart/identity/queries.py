@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.identity.duplicates import duplicate_groups
-from reelmart.identity.similar_names import suggest_matches
+from reelmart.identity.similar_names import MIN_SIMILARITY, suggest_matches
 from reelmart.sources import open_source
 
 
@@ -12,7 +12,9 @@ def customer_duplicate_groups(spark: SparkSession, address: str) -> DataFrame:
     return duplicate_groups(open_source(spark, address).table("rental_customer"))
 
 
-def customer_fuzzy_match(spark: SparkSession, address: str) -> DataFrame:
+def customer_fuzzy_match(
+    spark: SparkSession, address: str, min_similarity: float = MIN_SIMILARITY
+) -> DataFrame:
     """Accounts with similar names but different contact details, for a person to look over."""
     source = open_source(spark, address)
-    return suggest_matches(*source.tables("rental_customer", "customer_update"))
+    return suggest_matches(*source.tables("rental_customer", "customer_update"), min_similarity)

@@ -2,14 +2,15 @@
 
 Names are folded, so case, accents, script and the order of first and last name do not matter,
 and an account's former names count too. Two names match if one part is equal and the other is
-equal, one typing slip apart, or longer by a short ending.
+equal, one typing slip apart, or longer by an ending. All names take part, whatever their length, and
+a threshold on their similarity decides.
 
 Names are never compared in pairs. Each gives one pattern per possible slip, such as `sm?th`, and
 names that share a pattern match by construction. Each is suggested for the oldest account with
 that pattern, so n accounts of one name give n - 1 suggestions that still connect them all.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.names import fold_name
@@ -19,30 +20,31 @@ from reelmart.operators.skew import shuffle_partitions
 from reelmart.plans.history import current_customers, customer_versions
 from reelmart.scratch import materialize
 
-# In shorter names a single letter is more often another name than a slip.
-MIN_LETTERS = 4
-MAX_ENDING = 3
+MIN_SIMILARITY = 0.8
 
 # From the strongest evidence to the weakest.
 KINDS = ["same_name", "typo", "ending"]
 _SAME, _TYPO, _ENDING = range(3)
 
 
-def suggest_matches(customer: DataFrame, updates: DataFrame) -> DataFrame:
+def suggest_matches(
+    customer: DataFrame, updates: DataFrame, min_similarity: float = MIN_SIMILARITY
+) -> DataFrame:
     """One row per account and `match_key`, an older account that may be the same person.
 
-    `similarity` is 1 less the share of letters that differ between the names that matched.
+    `similarity` is 1 less the share of letters that differ between the names that matched. It is
+    halved for a name that lacks a part, since half of the evidence is missing.
     """
     names = _folded_names(customer_versions(customer, updates))
     # Each spelling is searched once, however many accounts have it.
     spellings = materialize(names.groupBy("one", "other").agg(F.min("account").alias("oldest")))
 
     same = join_lookup(names, spellings, ["one", "other"], spread_by="account").select(
-        "account", "oldest", F.lit(_SAME).alias("kind"), F.lit(1.0).alias("similarity")
+        "account", "oldest", F.lit(_SAME).alias("kind"), _completeness().alias("similarity")
     )
     pairs = materialize(
-        same.unionByName(_near_spellings(spellings))
-        .where(F.col("account") != F.col("oldest"))
+        same.unionByName(_near_spellings(spellings, min_similarity))
+        .where((F.col("account") != F.col("oldest")) & (F.col("similarity") >= min_similarity))
         .groupBy(
             F.greatest("account", "oldest").alias("customer_key"),
             F.least("account", "oldest").alias("match_key"),
@@ -75,80 +77,105 @@ def suggest_matches(customer: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def _folded_names(versions: DataFrame) -> DataFrame:
-    """Every name an account has had, as two parts in sorted order. One part alone is too weak."""
-    written = versions.select("customer_id", "first_name", "last_name").dropna().distinct()
-    parts = F.sort_array(F.array(fold_name("first_name"), fold_name("last_name")))
-    folded = materialize(written.select("customer_id", parts).toDF("account", "parts"))
-    return folded.select(
+    """Every name an account has had, as two parts in sorted order. `one` is '' if it is missing."""
+    written = versions.select("customer_id", "first_name", "last_name").distinct()
+    parts = (F.coalesce(fold_name(name), F.lit("")) for name in ("first_name", "last_name"))
+    folded = written.select("customer_id", F.sort_array(F.array(*parts))).toDF("account", "parts")
+    names = materialize(folded).select(
         "account", F.col("parts")[0].alias("one"), F.col("parts")[1].alias("other")
-    ).where(F.col("one") != "")
+    )
+    return names.where(F.col("other") != "")
+
+
+def _completeness() -> Column:
+    return F.when(F.col("one") == "", 0.5).otherwise(1.0)
 
 
-def _near_spellings(spellings: DataFrame) -> DataFrame:
+def _near_spellings(spellings: DataFrame, min_similarity: float) -> DataFrame:
     """Link each spelling's oldest account to the oldest that shares one of its patterns."""
-    either_part = F.array(
-        F.struct(F.col("one").alias("part"), F.col("other").alias("fixed")),
-        F.struct(F.col("other").alias("part"), F.col("one").alias("fixed")),
-    )
-    positions = F.explode(F.sequence(F.lit(0), F.length("part")))
-    # A name grows into dozens of patterns, so its size on disk would give too few tasks.
-    spread = spellings.repartition(shuffle_partitions(spellings), "one", "other")
+    similarity = (1 - F.col("changed") / F.col("letters")) * F.col("completeness")
     patterns = (
-        spread.select(F.col("oldest").alias("account"), F.inline(either_part))
-        .where(F.length("part") >= MIN_LETTERS)
-        .withColumn("position", positions)
-        .select("account", "part", "fixed", F.inline(_patterns(F.col("part"), F.col("position"))))
-        .where(F.col("pattern").isNotNull())
-        .select(
-            "account",
-            "kind",
-            "leads",
-            "changed",
-            (F.length("part") + F.length("fixed")).alias("letters"),
-            # 96 bits stand in for the text, or a long name would be shuffled once per letter.
-            F.xxhash64("fixed", "pattern").alias("key"),
-            F.hash("fixed", "pattern").alias("check"),
-        )
+        _cuts(spellings)
+        .select("account", "letters", "completeness", "key", F.inline(_patterns()))
+        .withColumn("similarity", similarity)
+        .where(F.col("rest").isNotNull() & (F.col("similarity") >= min_similarity))
     )
     oldest = F.min(F.when(F.col("leads"), F.col("account")))
     leaders = (
-        patterns.groupBy("key", "check")
+        patterns.groupBy("key", "rest")
         .agg(oldest.alias("oldest"), F.count("*").alias("names"))
         .where(F.col("oldest").isNotNull() & (F.col("names") > 1))
     )
-    matched = join_null_safe(patterns.where(F.col("changed") > 0), leaders, ["key", "check"])
-    similarity = 1 - F.col("changed") / F.col("letters")
-    return matched.select("account", "oldest", "kind", similarity.alias("similarity"))
+    matched = join_null_safe(patterns.where(F.col("changed") > 0), leaders, ["key", "rest"])
+    return matched.select("account", "oldest", "kind", "similarity")
 
 
-def _patterns(part: Column, position: Column) -> Column:
-    """The patterns that a name part fits, given how many of its letters come first.
+def _cuts(spellings: DataFrame) -> DataFrame:
+    """A row for each place at which either part of a name can be cut, in time linear in its length.
+
+    `key` hashes the other part and the letters before the cut. `tail0` hashes those after it, and
+    `tail1` and `tail2` all but the first one and two of them. Both kinds are a running XOR of hashes
+    of a letter and its distance from the start or the end.
+    """
+    name = F.xxhash64("one", "other")
+    # A name grows into dozens of patterns, so its size on disk would give too few tasks.
+    spread = spellings.withColumn("name", name).repartition(shuffle_partitions(spellings), "name")
+    either = F.array(
+        F.struct(F.col("one").alias("part"), F.col("other").alias("fixed")),
+        F.struct(F.col("other").alias("part"), F.col("one").alias("fixed")),
+    )
+    parts = spread.select(
+        "name",
+        F.col("oldest").alias("account"),
+        (F.length("one") + F.length("other")).alias("letters"),
+        _completeness().alias("completeness"),
+        F.posexplode(either).alias("side", "pair"),
+    )
+    letters = F.array_append(F.array_remove(F.split("pair.part", ""), ""), F.lit(""))
+    sized = parts.withColumns({"size": F.length("pair.part"), "fixed": F.xxhash64("pair.fixed")})
+    kept = [column for column in sized.columns if column != "pair"]
+    cuts = sized.select(*kept, F.posexplode(letters).alias("position", "letter"))
+
+    part = Window.partitionBy("name", "side").orderBy("position")
+    left = F.col("size") - F.col("position")
+    from_start, from_end = F.xxhash64("letter", "position"), F.xxhash64("letter", left)
+    whole = F.bit_xor(from_end).over(part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    tail1 = whole.bitwiseXOR(F.bit_xor(from_end).over(part))
+    head = F.bit_xor(from_start).over(part).bitwiseXOR(from_start)
+    return cuts.withColumns(
+        {
+            "left": left,
+            "key": F.xxhash64("fixed", head),
+            "next": F.lead("letter").over(part),
+            "tail0": tail1.bitwiseXOR(from_end),
+            "tail1": tail1,
+            "tail2": tail1.bitwiseXOR(F.lead(from_end).over(part)),
+        }
+    )
+
+
+def _patterns() -> Column:
+    """The patterns that a name part fits at a cut, with `rest` hashing all that follows the cut.
 
     `changed` is how many letters differ from the pattern's other names. Only a name without
     the ending `leads` an ending's pattern, since two different endings are no match.
     """
-    left = F.length(part) - position
-    head = F.substr(part, F.lit(1), position)
-    this, after = (F.substr(part, position + step, F.lit(1)) for step in (1, 2))
-
-    def tail(skipped: int) -> Column:
-        return F.substr(part, position + 1 + skipped)
+    left = F.col("left")
 
-    def fits(condition: Column, text: list, kind: int, changed: Column | int, leads=True) -> Column:
+    def fits(condition: Column, rest: list, kind: int, changed: Column | int, leads=True) -> Column:
         return F.struct(
-            F.when(condition, F.concat(head, *map(F.lit, text))).alias("pattern"),
+            F.when(condition, F.xxhash64(*map(F.lit, rest))).alias("rest"),
             F.lit(kind).alias("kind"),
             F.lit(changed).alias("changed"),
             F.lit(leads).alias("leads"),
         )
 
-    swapped = ["(", F.least(this, after), F.greatest(this, after), ")", tail(2)]
-    has_ending = (left <= MAX_ENDING) & (position >= MIN_LETTERS)
+    swapped = [F.least("letter", "next"), F.greatest("letter", "next"), F.col("tail2")]
     return F.array(
-        fits(left >= 1, ["?", tail(1)], _TYPO, 1),
-        fits(left >= 0, ["?", tail(0)], _TYPO, 1),
+        fits(left >= 1, ["?", F.col("tail1")], _TYPO, 1),
+        fits(left >= 0, ["?", F.col("tail0")], _TYPO, 1),
         fits(left >= 2, swapped, _TYPO, 1),
-        fits(has_ending, ["*"], _ENDING, left, leads=left == 0),
+        fits(F.col("position") > 0, ["*"], _ENDING, left, leads=left == 0),
     )
 
 

@@ -16,9 +16,9 @@ def account(customer_id, name, **other):
     return {"customer_id": customer_id, "first_name": first, "last_name": last, **other}
 
 
-def matches(spark, accounts, updates=()):
+def matches(spark, accounts, updates=(), **options):
     customer = frame(spark, "rental_customer", accounts)
-    found = suggest_matches(customer, frame(spark, "customer_update", list(updates)))
+    found = suggest_matches(customer, frame(spark, "customer_update", list(updates)), **options)
     return rows_of(found.select("customer_key", "match_key", "match_kind"))
 
 
@@ -63,26 +63,39 @@ def test_each_kind_of_variation_is_suggested_and_nothing_else(spark):
     ]
 
 
+def test_short_and_incomplete_names_take_part_and_the_threshold_decides(spark):
+    names = ["Ann Lee", "Anne Lee", "Al Wu", "El Wu", "Madonna", "Madonna", "Madona"]
+    accounts = [account(i, name) for i, name in enumerate(names)]
+    accounts[5]["last_name"] = None
+    assert matches(spark, accounts) == [(1, 0, "typo")]
+    assert matches(spark, accounts, min_similarity=0.4) == [
+        (1, 0, "typo"),
+        (3, 2, "typo"),
+        (5, 4, "same_name"),
+        (6, 4, "typo"),
+    ]
+
+
 def test_a_common_name_gives_one_suggestion_per_account(spark):
     found = matches(spark, [account(i, "Walk Inside") for i in range(3000)])
     assert found == [(i, 0, "same_name") for i in range(1, 3000)]
 
 
 def test_long_names_are_compared_to_their_last_letter(spark):
-    stem = "ab" * 150
+    stem = "ab" * 10_000
     names = [f"Ann {stem}cdefgh", f"Ann {stem}cdefgx", f"Ann {stem}uvwxyz"]
     assert matches(spark, [account(i, name) for i, name in enumerate(names)]) == [(1, 0, "typo")]
 
 
 def test_suggestions_connect_the_same_accounts_as_comparing_all_pairs(spark):
     rng = random.Random(6)
-    words = sorted({"".join(rng.choices("abcd", k=rng.randint(4, 7))) for _ in range(130)})
+    words = sorted({"".join(rng.choices("abcd", k=rng.randint(3, 7))) for _ in range(130)})
 
     def near(a, b):
         a, b = sorted((a, b), key=len)
         if len(a) < len(b):
             drops = {b[:i] + b[i + 1 :] for i in range(len(b))}
-            return a in drops or (b.startswith(a) and len(b) - len(a) <= 3)
+            return a in drops or b.startswith(a)
         swaps = {b[:i] + b[i + 1] + b[i] + b[i + 2 :] for i in range(len(b) - 1)}
         return a in swaps or sum(x != y for x, y in zip(a, b)) == 1
 
@@ -94,7 +107,8 @@ def test_suggestions_connect_the_same_accounts_as_comparing_all_pairs(spark):
         return set(groups.values())
 
     pairs = {(i, j) for i in range(len(words)) for j in range(i) if near(words[i], words[j])}
-    found = {row[:2] for row in matches(spark, [account(i, f"X {w}") for i, w in enumerate(words)])}
+    accounts = [account(i, f"X {word}") for i, word in enumerate(words)]
+    found = {row[:2] for row in matches(spark, accounts, min_similarity=0.0)}
     assert found <= pairs
     assert connected(found) == connected(pairs)
 
