@@ -1,10 +1,15 @@
 """Run a SQL query over DataFrames that are named for that query alone."""
 
 import re
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
 
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 
+# Leaves of a plan that read no table.
+_TABLELESS = {"CTERelationRef", "LocalRelation", "OneRowRelation", "Range", "UnionLoopRef"}
+
 
 def sql_over_frames(
     spark: SparkSession, statement: str, frames: Mapping[str, DataFrame]
@@ -14,31 +19,47 @@ def sql_over_frames(
     The names become a WITH clause, so views of the session are neither changed nor seen. Using
     any other table is an error that names it, even if the session could have resolved it.
     """
-    statement = statement.strip().rstrip(";")
-    unknown = _tables_used(spark, statement) - {name.lower() for name in frames}
-    if unknown:
+    views = {name: f"frame_{uuid.uuid4().hex}" for name in frames}
+    clauses = [f"`{name.replace('`', '``')}` AS (TABLE {view})" for name, view in views.items()]
+    try:
+        for name, view in views.items():
+            frames[name].createTempView(view)
+        result = _analyze(spark, f"WITH {', '.join(clauses)}" if clauses else "", statement)
+    except AnalysisException as error:
+        if error.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
+            raise
+        name = error.getMessageParameters()["relationName"].replace("`", "")
+        raise ValueError(f"Tables not supplied: {name}") from None
+    finally:
+        # Unlike dropTempView, this leaves a frame that the caller has cached in the cache.
+        for view in views.values():
+            spark._jsparkSession.sessionState().catalog().dropTempView(view)
+
+    if unknown := set(_tables_read(result._jdf.queryExecution().analyzed())) - {*views.values()}:
         raise ValueError(f"Tables not supplied: {', '.join(sorted(unknown))}")
-    if not frames:
-        return spark.sql(f"(\n{statement}\n)")
-
-    arguments = {f"frame{i}": frame for i, frame in enumerate(frames.values())}
-    names = (_literal(name.replace("`", "``")) for name in frames)
-    clauses = ", ".join(
-        f"`{name}` AS (SELECT * FROM {{{argument}}})" for name, argument in zip(names, arguments)
-    )
-    return spark.sql(f"WITH {clauses} (\n{_literal(statement)}\n)", **arguments)
-
-
-def _literal(text: str) -> str:
-    """Protect braces from the formatting that binds DataFrames."""
-    return text.replace("{", "{{").replace("}", "}}")
-
-
-def _tables_used(spark: SparkSession, statement: str) -> set[str]:
-    """The tables that Spark's parser finds in the statement, less those it defines itself."""
-    explained = spark.sql(f"EXPLAIN EXTENDED {statement}").first()[0]
-    parsed = explained.partition("== Analyzed Logical Plan ==")[0].lower()
-    used = re.findall(r"^[ :+-]*'unresolvedrelation \[(.*?)\]", parsed, re.MULTILINE)
-    defined = re.findall(r"^[ :+-]*cte \[(.*?)\]", parsed, re.MULTILINE)
-    own = {name for names in defined for name in names.split(", ")}
-    return {name.replace(", ", ".") for name in used} - own
+    return result
+
+
+def _analyze(spark: SparkSession, clause: str, statement: str) -> DataFrame:
+    """In brackets only a query parses. Spark's parser also tells which semicolon ends it."""
+    ends = [match.start() for match in re.finditer(r"(?=;(\s|;|--.*|/\*(?s:.*?)\*/)*+\Z)", statement)]
+    errors = []
+    for end in [len(statement), *ends]:
+        try:
+            return spark.sql(f"{clause} (\n{statement[:end]}\n)")
+        except ParseException as error:
+            errors.append(error)
+    raise errors[-1]
+
+
+def _tables_read(plan, alias: str | None = None) -> Iterator[str]:
+    """The views and tables in an analyzed plan and its subqueries, where scopes are resolved."""
+    kind = plan.nodeName()
+    below = [seq.apply(i) for seq in (plan.children(), plan.subqueries()) for i in range(seq.size())]
+    if kind == "View":
+        yield plan.desc().identifier().table()
+    elif not below and kind not in _TABLELESS:
+        yield alias or plan.simpleString(3)
+    else:
+        for child in below:
+            yield from _tables_read(child, plan.alias() if kind == "SubqueryAlias" else None)

@@ -10,23 +10,38 @@ from reelmart.functions.money import MONEY, money_sum
 ROLLUP_LEVELS = ["total", "store", "year", "quarter", "month"]
 
 # The query that the SQL step is shown with: revenue by the store's city and the film's rating.
+# Rows are summed before each join, so no hot rental, copy, film or staff member reaches one. A copy
+# or film then has at most a row per staff member, and a staff member a row per rating.
 CITY_RATING_REVENUE = """
     WITH paid AS (
         SELECT rental_id, count(*) AS payments, sum(amount) AS revenue
         FROM payment
         GROUP BY rental_id
+    ),
+    by_copy AS (
+        SELECT staff_id, inventory_id,
+               sum(payments) AS payments, count(*) AS rentals, sum(revenue) AS revenue
+        FROM rental JOIN paid USING (rental_id)
+        GROUP BY staff_id, inventory_id
+    ),
+    by_film AS (
+        SELECT staff_id, film_id,
+               sum(payments) AS payments, sum(rentals) AS rentals, sum(revenue) AS revenue
+        FROM by_copy JOIN inventory USING (inventory_id)
+        GROUP BY staff_id, film_id
+    ),
+    by_rating AS (
+        SELECT staff_id, rating,
+               sum(payments) AS payments, sum(rentals) AS rentals, sum(revenue) AS revenue
+        FROM by_film JOIN film USING (film_id)
+        GROUP BY staff_id, rating
     )
-    SELECT store.city, film.rating,
-           CAST(sum(paid.payments) AS BIGINT) AS payments,
-           count(*) AS rentals,
-           CAST(coalesce(sum(paid.revenue), 0) AS DECIMAL(18, 2)) AS revenue
-    FROM rental
-    JOIN staff ON staff.staff_id = rental.staff_id
-    JOIN store ON store.store_id = staff.store_id
-    JOIN (inventory JOIN film ON film.film_id = inventory.film_id)
-        ON inventory.inventory_id = rental.inventory_id
-    JOIN paid ON paid.rental_id = rental.rental_id
-    GROUP BY store.city, film.rating
+    SELECT city, rating,
+           CAST(sum(payments) AS BIGINT) AS payments,
+           CAST(sum(rentals) AS BIGINT) AS rentals,
+           CAST(coalesce(sum(revenue), 0) AS DECIMAL(18, 2)) AS revenue
+    FROM by_rating JOIN staff USING (staff_id) JOIN store USING (store_id)
+    GROUP BY city, rating
 """
 
 

@@ -192,6 +192,32 @@ def test_snapshot_changes(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "WITH secret AS (SELECT * FROM secret) SELECT count(*) FROM secret",
+        "SELECT count(*) FROM (WITH secret AS (SELECT 1 id) SELECT * FROM secret) x, secret",
+        "SELECT count(*) FROM IDENTIFIER('sec' || 'ret')",
+        "SELECT * FROM a WHERE EXISTS (SELECT * FROM secret)",
+        "SELECT * FROM secret_that_is_nowhere",
+        "SELECT * FROM parquet.`{folder}`",
+    ],
+)
+def test_sql_reads_no_table_that_was_not_supplied(spark, tmp_path, statement):
+    spark.range(3).write.parquet(f"{tmp_path}/secret")
+    spark.range(3).createOrReplaceTempView("secret")
+    try:
+        with pytest.raises(ValueError, match="not supplied: (secret|.*parquet)"):
+            sql_over_frames(spark, statement.format(folder=tmp_path / "secret"), {"a": spark.range(1)})
+    finally:
+        spark.catalog.dropTempView("secret")
+
+
+def test_sql_may_end_in_a_semicolon_and_comments(spark):
+    for ending in ("", "; -- done", "; /* done; */ ;\n"):
+        assert rows_of(sql_over_frames(spark, f"SELECT 'a; -- b'{ending}", {})) == [("a; -- b",)]
+
+
 def test_sql_names_hold_for_one_statement_only(spark):
     spark.range(100).createOrReplaceTempView("numbers")
     statement = """
