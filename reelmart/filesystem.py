@@ -1,10 +1,25 @@
 """File operations on any file system that the Spark session can reach."""
 
 import posixpath
+import re
 import uuid
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from itertools import count
 
 from pyspark.sql import SparkSession
 
+MOVE_THREADS = 16
+
+
+def escape_pattern(path: str) -> str:
+    """A path that Spark takes literally, even if it has characters of a file pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def unique_name(label: str) -> str:
+    return f"{label}-{uuid.uuid4().hex}"
+
 
 class FileSystem:
     """The Hadoop file system that holds `location`. Only names and small records pass here."""
@@ -13,6 +28,7 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(location).getFileSystem(settings)
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
 
     def qualified(self, path: str) -> str:
         """The path with its scheme and authority, as Spark reports it."""
@@ -28,19 +44,61 @@ class FileSystem:
         names = (status.getPath().getName() for status in statuses)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def data_files(self, folder: str) -> list[str]:
+        """The Parquet files in a folder and in its partition folders, relative to it."""
+        root = self.qualified(folder)
+        patterns = (f"{escape_pattern(root)}/{below}[^_.]*.parquet" for below in ("", "*=*/"))
+        return sorted(path[len(root) + 1 :] for each in patterns for path in self._matching(each))
+
+    def hidden_paths(self, folder: str) -> Iterator[str]:
+        """The files and folders at any depth whose names make Spark pass over them."""
+        root = escape_pattern(self.qualified(folder))
+        for depth in count():
+            level = root + "/*" * depth
+            if not self._fs.globStatus(self._path(f"{level}/*")):
+                return
+            for path in self._matching(f"{level}/[_.]*"):
+                if not re.fullmatch("_.*=.*", posixpath.basename(path)):
+                    yield path
+
+    def is_folder(self, path: str) -> bool:
+        return self._fs.getFileStatus(self._path(path)).isDirectory()
+
+    def _matching(self, pattern: str) -> list[str]:
+        """All matches in one call to the JVM, which matters for tables of many files."""
+        statuses = self._fs.globStatus(self._path(pattern))
+        if not statuses:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        return getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+
+    def move_all(self, names: Mapping[str, str], source: str, target: str) -> None:
+        """Move files from their names below `source` to new names below `target`."""
+
+        def move(name: str) -> None:
+            self.move(f"{source}/{name}", f"{target}/{names[name]}")
+
+        # Each move waits for the file system, and a large change has thousands.
+        with ThreadPoolExecutor(min(MOVE_THREADS, 1 + len(names) // MOVE_THREADS)) as pool:
+            list(pool.map(move, sorted(names)))
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder, never replacing anything."""
         path = self._path(target)
         if self._fs.exists(path):
             raise FileExistsError(target)
-        self._fs.mkdirs(path.getParent())
+        if not self._fs.exists(path.getParent()):
+            self._fs.mkdirs(path.getParent())
         if not self._fs.rename(self._path(source), path):
             raise OSError(f"Could not move {source} to {target}")
 
     def read_text(self, path: str) -> str:
+        return self.read_bytes(path).decode()
+
+    def read_bytes(self, path: str) -> bytes:
         stream = self._fs.open(self._path(path))
         try:
-            return stream.readAllBytes().decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -49,13 +107,40 @@ class FileSystem:
 
     def create_bytes(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all; fail if it exists."""
-        draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
-        stream = self._fs.create(self._path(draft), False)
+        draft = f"{posixpath.dirname(path)}/{unique_name('.draft')}"
+        self._write(self._fs, draft, content)
+        self.move(draft, path)
+
+    def put(self, path: str, content: bytes) -> None:
+        """Create or replace a file, such that a reader gets all of the old or all of the new.
+
+        On an object store that is what writing does. Where files are seen while they are being
+        written, a draft takes the file's place.
+        """
+        scheme = self._fs.getUri().getScheme()
+        draft = f"{posixpath.dirname(path)}/{unique_name('.draft')}"
+        if scheme == "file":
+            # Without checksum files, since a file and its checksum cannot change in one step.
+            plain = self._fs.getRawFileSystem()
+            self._write(plain, draft, content)
+            if not plain.rename(self._path(draft), self._path(path)):
+                raise OSError(f"Could not replace {path}")
+        elif scheme in ("hdfs", "viewfs"):
+            self._write(self._fs, draft, content)
+            hadoop = self._jvm.org.apache.hadoop.fs
+            context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+            how = self._gateway.new_array(hadoop.Options.Rename, 1)
+            how[0] = hadoop.Options.Rename.OVERWRITE
+            context.rename(self._path(draft), self._path(path), how)
+        else:
+            self._write(self._fs, path, content)
+
+    def _write(self, files, path: str, content: bytes) -> None:
+        stream = files.create(self._path(path), True)
         try:
             stream.write(content)
         finally:
             stream.close()
-        self.move(draft, path)
 
 
 class OwnFolder(FileSystem):
@@ -63,7 +148,7 @@ class OwnFolder(FileSystem):
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, parent)
-        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{unique_name(label)}"
 
     def remove(self) -> None:
         self._fs.delete(self._path(self.path), True)

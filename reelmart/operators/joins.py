@@ -7,7 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.skew import SALT, is_small, salted
+from reelmart.operators.skew import SALT, KeySample, is_small, salted
+
+# 16 MB of hashes.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def join_lookup(
@@ -18,7 +21,7 @@ def join_lookup(
     *,
     null_safe: bool = False,
     spread_by: str | None = None,
-    keys_from: DataFrame | None = None,
+    keys_from: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """Join many `rows` per key to a `lookup` with one row per key. `how` is inner or left-sided.
 
@@ -37,6 +40,19 @@ def join_lookup(
     return joined.drop(SALT)
 
 
+def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop, without a shuffle, rows whose values in the columns of `keys` are not among them.
+
+    It goes before a join of a long history with a small delivery, and only saves work: a few other
+    rows may stay, and all do if they are few or the keys are too many to broadcast.
+    """
+    if is_small(rows) or keys.count() > MAX_BROADCAST_KEYS:
+        return rows
+    digest = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys.columns))
+    wanted = F.broadcast(keys.select(digest.alias("_wanted")))
+    return rows.join(wanted, digest == F.col("_wanted"), "left_semi")
+
+
 def flag_known(rows: DataFrame, known: DataFrame, key: str, flag: str, **skew) -> DataFrame:
     """Add a column that tells whether each row's key is in `known`, where it must be unique."""
     joined = join_lookup(rows, known.select(key, F.lit(True).alias(flag)), key, "left", **skew)

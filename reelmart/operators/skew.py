@@ -5,24 +5,63 @@ a hot key whose rows are much alike, and cannot split what a single task wrote.
 are found by count and salted here, and adaptive execution is left with the lukewarm ones.
 """
 
+import math
+from collections.abc import Sequence
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
 
-# A key is hot from this share of the rows, so there are at most MAX_HOT_KEYS.
+# A key is hot once it would fill a partition, or from this share of the rows if that is less.
 HOT_SHARE = 0.01
-MAX_HOT_KEYS = 100
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 5
 
 
+class KeySample:
+    """The hot values of several keys of one table, found in a single scan when first asked for."""
+
+    def __init__(self, rows: DataFrame, *keys: str | Sequence[str]):
+        self.rows = rows
+        self._keys = [(key,) if isinstance(key, str) else tuple(key) for key in keys]
+
+    def hot(self, key: Sequence[str]) -> list[int]:
+        """The hashes of the key's hot values; none if the table is small."""
+        return self._hot.get(tuple(key), [])
+
+    @cached_property
+    def _hot(self) -> dict[tuple[str, ...], list[int]]:
+        if is_small(self.rows):
+            return {}
+        share = hot_share(self.rows)
+        limit = math.ceil(1 / share)
+        sizes = F.lit(limit), F.lit(min(max(10 * limit, 10_000), 1_000_000))
+        hashes = F.array(*(F.xxhash64(*key) for key in self._keys)).alias("hashes")
+        sample = self.rows.select(hashes).sample(fraction=SAMPLE_FRACTION, seed=0)
+        tops = (
+            F.call_function("approx_top_k", F.col("hashes")[i], *sizes)
+            for i in range(len(self._keys))
+        )
+        sampled, *frequent = sample.agg(F.count("*"), *tops).first()
+        least = max(MIN_SAMPLED_ROWS, sampled * share)
+        return {
+            key: [item for item, count in top if count >= least]
+            for key, top in zip(self._keys, frequent)
+        }
+
+
+def hot_share(rows: DataFrame) -> float:
+    return min(HOT_SHARE, 1 / shuffle_partitions(rows))
+
+
 def salted(
     rows: DataFrame,
     lookup: DataFrame,
     on: list[str],
     spread_by: str | None = None,
-    keys_from: DataFrame | None = None,
+    keys_from: DataFrame | KeySample | None = None,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a many-to-one join and the columns to join on, with `SALT` if a key is hot.
 
@@ -30,16 +69,14 @@ def salted(
     task they come from, and only those keys' lookup rows are repeated. Hot keys are sampled right
     away, from `keys_from` if `rows` is costly to compute.
     """
-    keys_from = rows if keys_from is None else keys_from
-    if rows.isStreaming or is_small(keys_from):
+    if not isinstance(keys_from, KeySample):
+        keys_from = KeySample(rows if keys_from is None else keys_from, on)
+    hot = [] if rows.isStreaming else keys_from.hot(on)
+    if not hot:
         return rows, lookup, on
 
     # Equal keys must hash alike on both sides, even if one side's type is wider.
     key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
-    hot = _hot_values(keys_from, key)
-    if not hot:
-        return rows, lookup, on
-
     salts = shuffle_partitions(rows)
     spread = F.xxhash64(spread_by) if spread_by else F.spark_partition_id()
     own_salt = F.when(key.isin(hot), F.pmod(spread, salts).cast("int")).otherwise(0)
@@ -73,11 +110,3 @@ def is_small(rows: DataFrame) -> bool:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _hot_values(rows: DataFrame, value: Column) -> list[int]:
-    sample = rows.select(value.alias("value")).sample(fraction=SAMPLE_FRACTION, seed=0)
-    top = F.call_function("approx_top_k", F.col("value"), F.lit(MAX_HOT_KEYS))
-    sampled, frequent = sample.agg(F.count("*"), top).first()
-    least = max(MIN_SAMPLED_ROWS, sampled * HOT_SHARE)
-    return [item for item, count in frequent if count >= least]

@@ -1,4 +1,4 @@
-"""Merge the small files that many appends leave behind."""
+"""Merge the small files that many appends leave behind, and drop masked rows for good."""
 
 import posixpath
 from collections.abc import Sequence
@@ -29,12 +29,18 @@ def compact(
 ) -> Compaction:
     """Merge each partition's small files into files of up to `file_bytes`.
 
-    Files that are large enough are not even read. The new files replace the old only if they
-    hold the same number of rows and, if the table has an `amount`, the same total.
+    Files that are large enough are not even read, unless they have masked rows. The new files
+    replace the old only if they hold the same number of rows and the same total of `amount`.
     """
     totals = [F.count("*").alias("rows"), money_sum(amount or F.lit(0)).alias("amount")]
-    small = table.read_with_file().where(F.col(FILE_SIZE) < file_bytes)
-    groups = _pack(small.groupBy(FILE, FILE_SIZE).agg(*totals).collect(), file_bytes)
+    masked = table.masked_files()
+    is_masked = F.substring_index(FILE, "/", -1).isin([posixpath.basename(n) for n in masked])
+    small = table.read_with_file().where((F.col(FILE_SIZE) < file_bytes) | is_masked)
+    groups = [
+        group
+        for group in _pack(small.groupBy(FILE, FILE_SIZE).agg(*totals).collect(), file_bytes)
+        if len(group) > 1 or table.name_of(group[0][FILE]) in masked
+    ]
     files = [file for group in groups for file in group]
     if not files:
         return Compaction(0, 0, 0)
@@ -56,7 +62,7 @@ def compact(
 
 
 def _pack(files: Sequence[Row], file_bytes: int) -> list[list[Row]]:
-    """Group files of one folder up to the target size; a file left on its own stays as it is."""
+    """Group files of one folder up to the target size."""
     groups, folder, room = [], None, 0
     for file in sorted(files, key=lambda f: (posixpath.dirname(f[FILE]), f[FILE_SIZE], f[FILE])):
         if posixpath.dirname(file[FILE]) != folder or file[FILE_SIZE] > room:
@@ -64,4 +70,4 @@ def _pack(files: Sequence[Row], file_bytes: int) -> list[list[Row]]:
             folder, room = posixpath.dirname(file[FILE]), file_bytes
         groups[-1].append(file)
         room -= file[FILE_SIZE]
-    return [group for group in groups if len(group) > 1]
+    return groups

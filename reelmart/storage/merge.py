@@ -1,15 +1,21 @@
-"""Updates, deletes and repeat-proof inserts. Only files that hold a changed row are rewritten."""
+"""Updates, deletes and repeat-proof inserts that write about as much as they change.
 
-from collections.abc import Sequence
+A file that loses only a few rows stays, and those rows are masked. It is rewritten once it has lost
+more than MAX_MASKED_SHARE, or by compaction.
+"""
+
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import join_lookup, latest_per_key
+from reelmart.operators.joins import join_lookup, latest_per_key, narrow_to
 from reelmart.scratch import Scratch
-from reelmart.storage.table import FILE, Table
+from reelmart.storage.table import FILE, POSITION, Table
 from reelmart.storage.writers import by_partition
 
+MAX_MASKED_SHARE = 0.1
+
 
 def delete_and_insert(
     table: Table, outgoing: DataFrame, on: Sequence[str], incoming: DataFrame
@@ -17,14 +23,41 @@ def delete_and_insert(
     """In one change, remove the `outgoing` rows and add `incoming`. Returns the rows written.
 
     `outgoing` comes from `Table.read_with_file` and is matched on the columns `on`, null
-    matching null. It is evaluated twice. Only file addresses are collected, as in any listing.
+    matching null. It is evaluated several times. One row per touched file is collected.
     """
     files = [row[FILE] for row in outgoing.select(FILE).distinct().collect()]
+    worn, hidden = [], None
     if files:
         keys = outgoing.select(*on).distinct()
-        kept = join_lookup(table.read_files(files), keys, on, "left_anti", null_safe=True)
+
+        def rows_of(some: Iterable[str], how: str) -> DataFrame:
+            return join_lookup(table.read_files(some), keys, on, how, null_safe=True)
+
+        share_left = F.count("*") / (F.max(POSITION) + 1)
+        left = rows_of(files, "left_anti").groupBy(FILE).agg(share_left).collect()
+        sound = {file for file, share in left if share >= 1 - MAX_MASKED_SHARE}
+        worn = [file for file in files if file not in sound]
+        hidden = rows_of(sound, "left_semi") if sound else None
+        kept = rows_of(worn, "left_anti").drop(FILE, POSITION)
         incoming = kept.unionByName(incoming, allowMissingColumns=True)
-    return table.replace_files(files, by_partition(incoming, table.partition_by))
+    return table.replace_files(worn, by_partition(incoming, table.partition_by), hide=hidden)
+
+
+def synchronize(table: Table, wanted: DataFrame, key: Sequence[str]) -> int:
+    """Insert, update and delete until the table equals `wanted`. Returns the rows that differed."""
+    if not table.exists():
+        return table.append(by_partition(wanted, table.partition_by))
+    stored = table.read_with_file().withColumn("_surplus", F.lit(1))
+    both = stored.unionByName(wanted.withColumn("_surplus", F.lit(-1)), allowMissingColumns=True)
+    balance = both.groupBy(*wanted.columns).agg(
+        F.sum("_surplus").alias("_surplus"), F.max(FILE).alias(FILE)
+    )
+    with Scratch(table.spark) as scratch:
+        changes = scratch.materialize(balance.where("_surplus != 0"))
+        if differences := changes.count():
+            incoming = changes.where("_surplus < 0").select(wanted.columns)
+            delete_and_insert(table, changes.where("_surplus > 0"), key, incoming)
+        return differences
 
 
 def upsert(table: Table, rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> int:
@@ -39,7 +72,7 @@ def upsert(table: Table, rows: DataFrame, key: Sequence[str], order_by: Sequence
     # The stored rows may predate a column that orders the new ones.
     stored = table.read_with_file().unionByName(rows.limit(0), allowMissingColumns=True)
     # Narrowing the table to the delivered keys spares it a shuffle when the delivery is small.
-    rivals = stored.join(newest.select(*key), list(key), "left_semi").select(
+    rivals = narrow_to(stored, rows.select(*key)).select(
         *key, FILE, F.struct(*order_by).alias("_stored")
     )
     wins = F.col(FILE).isNull() | (F.struct(*order_by) > F.col("_stored"))
@@ -54,14 +87,13 @@ def upsert(table: Table, rows: DataFrame, key: Sequence[str], order_by: Sequence
 def insert_unseen(table: Table, rows: DataFrame, prune_by: str | None = None) -> int:
     """Append the rows that the table does not hold yet, comparing all columns.
 
-    Null equals null and NaN equals NaN. With `prune_by`, stored rows outside the range of that
-    column in `rows` are skipped by their Parquet statistics.
+    Null equals null and NaN equals NaN. Only stored rows that equal a delivered one are shuffled.
+    With `prune_by`, those outside that column's range in `rows` are not even read.
     """
     if table.exists():
-        stored = table.read()
+        stored = table.read().select(rows.columns)
         if prune_by:
             low, high = rows.agg(F.min(prune_by), F.max(prune_by)).first()
             stored = stored.where(F.col(prune_by).between(low, high) | F.col(prune_by).isNull())
-        seen = stored.select(rows.columns).distinct()
-        rows = join_lookup(rows, seen, rows.columns, "left_anti", null_safe=True)
+        rows = join_lookup(rows, narrow_to(stored, rows), rows.columns, "left_anti", null_safe=True)
     return table.append(rows)

@@ -1,11 +1,11 @@
 """Reading arriving files, and running a stream into a table."""
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reelmart.filesystem import escape_pattern
 from reelmart.jobs.report import failures_reported, written
 from reelmart.schemas import SCHEMAS
 from reelmart.storage.table import Table
@@ -22,8 +22,7 @@ def arriving(
     if batch_files:
         reader = reader.option("maxFilesPerTrigger", batch_files)
     # Spark streams a plain path only if it is a folder, but takes a pattern for either.
-    literal = re.sub(r"[*?\[\]{}]", r"\\\g<0>", path.rstrip("/"))
-    return reader.parquet(literal + "{,}")
+    return reader.parquet(escape_pattern(path.rstrip("/")) + "{,}")
 
 
 def start(

@@ -1,5 +1,6 @@
 """Stop a job at a chosen point, as a crash would."""
 
+import shutil
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -13,21 +14,47 @@ class Crash(BaseException):
 
 
 @contextmanager
-def crash_at_move(number: int, error: type[BaseException] = Crash) -> Iterator[None]:
-    """Crash in place of the given rename, counted from 0. Every durable step is a rename."""
+def crash_at_move(
+    number: int, error: type[BaseException] = Crash, flat: bool = False
+) -> Iterator[None]:
+    """Crash in place of the given move, counted from 0. Every durable step is a move.
+
+    With `flat`, files behave as objects do: folders cannot be moved, and a move is a copy followed
+    by a delete. The crash then comes between those two.
+    """
     move, made = FileSystem.move, []
 
     def counted(self, source: str, target: str) -> None:
+        if flat:
+            old, new = (Path(path.removeprefix("file:")) for path in (source, target))
+            assert not new.exists()
+            new.parent.mkdir(parents=True, exist_ok=True)
+            shutil.copyfile(old, new)
         if len(made) == number:
             raise error()
         made.append(source)
-        move(self, source, target)
+        old.unlink() if flat else move(self, source, target)
 
     with patch.object(FileSystem, "move", counted):
         yield
 
 
-def at_every_stop(attempt: Callable[[int], Callable[[], object]]) -> Iterator[int]:
+@contextmanager
+def crash_after_publishing(error: type[BaseException] = Crash) -> Iterator[None]:
+    """Crash as soon as the first table has published a change."""
+    create = FileSystem.create_text
+
+    def created(self, path: str, text: str) -> None:
+        create(self, path, text)
+        raise error()
+
+    with patch.object(FileSystem, "create_text", created):
+        yield
+
+
+def at_every_stop(
+    attempt: Callable[[int], Callable[[], object]], flat: bool = False
+) -> Iterator[int]:
     """Set up and run a job again and again, crashing one step later each time, until it ends.
 
     `attempt(n)` prepares the n-th try and returns the job. Yields n after each crash.
@@ -35,7 +62,7 @@ def at_every_stop(attempt: Callable[[int], Callable[[], object]]) -> Iterator[in
     for number in range(100):
         job = attempt(number)
         try:
-            with crash_at_move(number):
+            with crash_at_move(number, flat=flat):
                 job()
         except Crash:
             yield number

@@ -1,3 +1,4 @@
+import shutil
 from decimal import Decimal
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from reelmart import scratch
 from reelmart.storage import compaction, merge, writers
 from reelmart.storage.table import FILE, ConcurrentChange, Table
 from tests.compare import rows_of
-from tests.faults import at_every_stop, data_files
+from tests.faults import at_every_stop, crash_at_move, data_files
 from tests.tables import small
 
 
@@ -50,32 +51,49 @@ CHANGES = {
 }
 
 
+@pytest.mark.parametrize("flat", [False, True])
 @pytest.mark.parametrize("kind", CHANGES)
-def test_a_stop_at_any_step_leaves_the_old_table_or_the_new(spark, tmp_path, kind):
+def test_a_stop_at_any_step_leaves_the_old_table_or_the_new(spark, tmp_path, kind, flat):
     change, new = CHANGES[kind]
     old = [(1, "a"), (2, "b")]
+    new_mark = {"append": 2, "overwrite": None, "replace_partitions": 1}[kind]
 
     def attempt(number):
         table = Table(spark, f"{tmp_path}/{number}/t", "part")
         table.append(numbers(spark, *old), {"mark": 1})
         return lambda: change(table, numbers(spark, (3, "a"), (4, "c d")))
 
-    for number in at_every_stop(attempt):
-        table = Table(spark, f"{tmp_path}/{number}/t", "part")
-        assert rows_of(table.read()) == (new if number else old)
-        assert rows_of(spark.read.parquet(table.path)) == rows_of(table.read())
-        new_mark = {"append": 2, "overwrite": None, "replace_partitions": 1}[kind]
-        assert table.progress.get("mark") == (new_mark if number else 1)
+    for number in at_every_stop(attempt, flat):
+        # Two files are moved in, and then the record. A reader that moved anything would crash.
+        with crash_at_move(0):
+            table = Table(spark, f"{tmp_path}/{number}/t")
+            seen = rows_of(table.read()), table.progress.get("mark")
+        assert seen == ((new, new_mark) if number + flat > 2 else (old, 1))
+        # The next change leaves a folder that any tool can read as it is.
+        table.append(numbers(spark, (9, "a")))
+        assert rows_of(spark.read.parquet(table.path)) == [*seen[0], (9, "a")]
+
 
+def test_a_first_write_that_is_stopped_leaves_no_table(spark, tmp_path):
+    rows = spark.range(9, numPartitions=2)
 
-def test_a_first_write_that_is_stopped_leaves_no_table_or_all_of_it(spark, tmp_path):
     def attempt(number):
-        return lambda: Table(spark, f"{tmp_path}/{number}/t").append(spark.range(9), {"mark": 8})
+        return lambda: Table(spark, f"{tmp_path}/{number}/t").append(rows, {"mark": 8})
 
     for number in at_every_stop(attempt):
         table = Table(spark, f"{tmp_path}/{number}/t")
-        assert table.exists() == bool(number)
-        assert not number or (table.read().count(), table.progress) == (9, {"mark": 8})
+        assert not table.exists()
+        table.append(rows, {"mark": 8})
+        assert (spark.read.parquet(table.path).count(), table.progress) == (9, {"mark": 8})
+
+
+def test_files_found_in_the_folder_are_taken_over_and_can_be_replaced(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/t")
+    table = Table(spark, f"{tmp_path}/t")
+    table.append(spark.range(3, 4))
+    assert table.read().count() == 4
+    table.overwrite(spark.range(1))
+    assert rows_of(spark.read.parquet(table.path)) == [(0,)]
 
 
 def test_many_files_are_moved_in_and_out(spark, tmp_path):
@@ -139,6 +157,45 @@ def test_upsert_rewrites_only_the_files_it_must(spark, tmp_path):
     assert (table.version, data_files(table.path)) == (version, files)
 
 
+def test_scattered_changes_write_only_themselves_until_compaction(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/t")
+    table.append(spark.range(16_000, numPartitions=16).withColumn("version", F.lit(0)))
+    for version in (1, 2):
+        files = data_files(table.path)
+        changes = spark.range(0, 16_000, 160).withColumn("version", F.lit(version))
+        assert merge.upsert(table, changes, ["id"], ["version"]) == 100
+        assert sum(pq.read_metadata(f).num_rows for f in data_files(table.path) - files) == 100
+
+    expected = [(key, 0 if key % 160 else 2) for key in range(16_000)]
+    assert rows_of(table.read()) == expected
+    compaction.compact(table, file_bytes=1, amount=None)
+    assert not table.masked_files()
+    assert rows_of(spark.read.parquet(table.path)) == expected
+
+    for folder in table.expired():
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert data_files(table.work_folder) == set()
+    assert rows_of(Table(spark, table.path).read()) == expected
+
+
+def test_a_file_is_rewritten_once_it_has_lost_a_tenth(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/t", "part")
+    rows = spark.range(200, numPartitions=1).withColumn("part", F.col("id") % 2)
+    table.append(rows)
+    for gone, masked in ((12, 1), (24, 0)):
+        outgoing = table.read_with_file().where(f"id < {gone} AND part = 0")
+        merge.delete_and_insert(table, outgoing, ["id"], rows.limit(0))
+        assert (table.read().count(), len(table.masked_files())) == (200 - gone // 2, masked)
+
+
+def test_synchronize_inserts_updates_and_deletes(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/t")
+    merge.synchronize(table, numbers(spark, (1, "same"), (2, None), (3, "gone")), ["n"])
+    wanted = numbers(spark, (1, "same"), (2, "set"), (4, None))
+    assert [merge.synchronize(table, wanted, ["n"]) for _ in range(2)] == [4, 0]
+    assert (rows_of(table.read()), table.version) == (rows_of(wanted), 2)
+
+
 def test_insert_unseen_takes_null_and_nan_for_values(spark, tmp_path):
     def rows(*values):
         return small(spark, list(values), "id long, x double")
@@ -194,8 +251,9 @@ def test_a_stopped_compaction_loses_and_doubles_nothing(spark, tmp_path, fragmen
         table = fragmented(f"t{number}")
         return lambda: compaction.compact(table)
 
-    for number in at_every_stop(attempt):
-        assert Table(spark, f"{tmp_path}/t{number}", "part").read().count() == 7
+    for number in at_every_stop(attempt, flat=True):
+        with crash_at_move(0):
+            assert Table(spark, f"{tmp_path}/t{number}", "part").read().count() == 7
 
 
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
