@@ -19,13 +19,18 @@ __all__ = [
 
 
 def open_source(
-    spark: SparkSession, address: str, names: dict[str, str] | None = None, verify: bool = False
+    spark: SparkSession,
+    address: str | Source,
+    names: dict[str, str] | None = None,
+    verify: bool = False,
 ) -> Source:
     """Open `catalog:<database>`, `connection:<name>`, or else a folder of Parquet tables.
 
     `names` gives the source's own name for any table that it calls differently. `verify` makes a
-    folder fail on a missing column, as the other two always do.
+    folder cast its columns, as the other two always do. A source that is open already is returned.
     """
+    if isinstance(address, Source):
+        return address
     kind, _, name = address.partition(":")
     if kind == "catalog":
         return CatalogSource(spark, name, names)

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reelmart.filesystem import FileSystem, escape_pattern
 from reelmart.schemas import SCHEMAS
 from reelmart.sources.base import Source
 
@@ -12,8 +13,8 @@ from reelmart.sources.base import Source
 class FolderSource(Source):
     """A folder with one Parquet file or dataset per table, named `<table>.parquet`.
 
-    Tables are read with their declared schemas, which saves a pass over the footers. A column
-    that the files lack then reads as null; pass `verify=True` to have that fail instead.
+    A column that the files lack is left out, so a query that needs it fails by name. Tables are
+    read in their declared types, which saves a job; with `verify=True` other types are cast.
     """
 
     def __init__(
@@ -37,18 +38,41 @@ class FolderSource(Source):
         if self._verify:
             return super().table(name, where)
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        for file in rows.inputFiles()[:1]:
+            present = {column.lower() for column in parquet_columns(self.spark, file)}
+            if missing := [column for column in rows.columns if column not in present]:
+                rows = rows.drop(*missing)
         return rows.where(where) if where else rows
 
 
+def parquet_columns(spark: SparkSession, address: str) -> list[str]:
+    """The column names in one file's footer."""
+    jvm, settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(address))
+    footer = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(settings, path)
+    fields = footer.getFileMetaData().getSchema()
+    return [fields.getFieldName(i) for i in range(fields.getFieldCount())]
+
+
 def scan_parquet_prefix(
     spark: SparkSession, prefix: str, schema: StructType | str | None = None
 ) -> DataFrame:
     """Read every `*.parquet` file under a prefix, at any depth, as one table.
 
     Columns are matched by name and are null in files that lack them. Folder names give no
-    columns. Without a schema all footers are read to find one, and finding no file is an error.
-    As everywhere in Spark, names that start with '_' or '.' are hidden.
+    columns. Without a schema all footers are read to find one, and finding no file is an error;
+    with one, an empty or absent prefix gives no rows. Folders that start with '_' or '.' are read
+    too. Spark cannot open a file with such a name, so that is an error and never a silent gap.
     """
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
     reader = reader.option("mergeSchema", True) if schema is None else reader.schema(schema)
-    return reader.parquet(prefix)
+    files = FileSystem(spark, prefix)
+    if schema is not None and not files.exists(prefix):
+        return reader.parquet()
+    roots = [prefix]
+    for path in files.hidden_paths(prefix):
+        if files.is_folder(path):
+            roots.append(path)
+        elif path.endswith(".parquet"):
+            raise ValueError(f"Spark cannot read {path}: its name starts with '_' or '.'")
+    return reader.parquet(*map(escape_pattern, roots))

@@ -45,6 +45,18 @@ def test_prefix_without_parquet_files_needs_a_schema(spark, tmp_path):
         scan_parquet_prefix(spark, str(tmp_path))
 
 
+def test_prefix_scan_leaves_no_file_out(spark, tmp_path):
+    prefix = tmp_path / "q[1]"
+    assert scan_parquet_prefix(spark, str(prefix), "id long").collect() == []
+    for number, folder in enumerate(["a", "_old", "a/.b/_c", "_key=1"]):
+        spark.range(number, number + 1).coalesce(1).write.parquet(f"{prefix}/{folder}")
+    assert rows_of(scan_parquet_prefix(spark, str(prefix))) == [(0,), (1,), (2,), (3,)]
+
+    (prefix / "a" / "_z.parquet").write_bytes(next(prefix.glob("a/*.parquet")).read_bytes())
+    with pytest.raises(ValueError, match="_z.parquet"):
+        scan_parquet_prefix(spark, str(prefix))
+
+
 def test_a_load_fails_on_a_missing_column_and_does_not_take_it_for_null(spark, tmp_path, warehouse):
     folder = tables.write({"rental": [tables.rental(1)]}, tmp_path)
     spark.createDataFrame([(1,)], "staff_id long").write.parquet(f"{folder}/clerks.parquet")
