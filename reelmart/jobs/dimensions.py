@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.jobs.incremental import MARK, KeyRange, incremental_load, set_mark
@@ -90,12 +90,19 @@ def load_dim_date(warehouse: Warehouse, fact_folders: Sequence[str] = ()) -> Wri
 
     Without `fact_folders` it reads the warehouse's paid-rental fact. Only one column is read.
     """
+    if not fact_folders and not warehouse.table("fact_rental").exists():
+        raise ValueError(f"{warehouse.root} has no paid-rental fact to take the dates from")
     folders = fact_folders or [warehouse.table("fact_rental").path]
     table = warehouse.table("dim_date")
     with failures_reported(table):
-        facts = union_by_name(
-            scan_parquet_prefix(warehouse.spark, folder, "rental_date timestamp_ntz")
-            for folder in folders
-        )
+        facts = union_by_name(_rental_dates(warehouse.spark, folder) for folder in folders)
         days = calendar.dim_date(facts)
         return written(table, write_single_file_replace(days, table, "rental_date"))
+
+
+def _rental_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """From a table's published files, or from every Parquet file under a folder without a log."""
+    fact = Table(spark, folder)
+    if fact.version:
+        return fact.read().select("rental_date")
+    return scan_parquet_prefix(spark, folder, "rental_date timestamp_ntz")

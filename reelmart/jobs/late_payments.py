@@ -5,9 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.functions.dates import month_label
 from reelmart.jobs.report import Written, failures_reported, written
 from reelmart.operators.columns import union_by_name
-from reelmart.operators.joins import join_lookup
+from reelmart.operators.joins import join_lookup, narrow_to
 from reelmart.plans import facts
 from reelmart.plans.lookups import PAYMENT_COLUMNS, unpaid
 from reelmart.plans.rentals import COMPLETE_TABLES, complete_rentals
@@ -15,7 +16,11 @@ from reelmart.scratch import Scratch
 from reelmart.sources import Source
 from reelmart.storage.merge import delete_and_insert
 from reelmart.storage.table import FILE, Table
-from reelmart.warehouse import Warehouse
+from reelmart.warehouse import ID_BUCKET, Warehouse
+
+# A bucket spans a sixteenth of a doubling of the id, so there are under 700 at any size of table.
+BUCKETS_PER_DOUBLING = 16
+SMALLEST_DOUBLING = 1 << 22
 
 _PAYMENT = ["rental_id", "payment_id", *PAYMENT_COLUMNS]
 
@@ -25,20 +30,31 @@ def merge_delivery(
 ) -> Written:
     """Merge a delivery of rentals and payments into the all-rental fact kept by payment.
 
-    `source` provides the lookup tables. `first_load` records the load that brought each row.
+    `source` provides the lookup tables. `first_load` records the load that brought each row. The
+    fact is partitioned by ranges of `rental_id`, and only the delivery's ranges are read.
     """
 
     def finish(rows: DataFrame) -> DataFrame:
         others = [name for name in rows.columns if name not in ("rental_id", "payment_id")]
-        return rows.select("rental_id", "payment_id", *others, F.lit(load_no).alias("first_load"))
+        added = F.lit(load_no).alias("first_load"), _id_bucket().alias(ID_BUCKET)
+        return rows.select("rental_id", "payment_id", *others, *added)
 
     table, held = warehouse.table("fact_rental_payment"), warehouse.table("held_payments")
     with failures_reported(table), source.frozen(facts.SOURCE_COLUMNS) as still:
         complete = complete_rentals(rental, *still.tables(*COMPLETE_TABLES[1:]))
-        rows = match_payments(table, held, facts.rental_keys(complete), payment, finish)
+        scope = None
+        if table.exists():
+            ids = rental.select("rental_id").union(payment.select("rental_id")).dropna()
+            scope = F.col(ID_BUCKET).isin([b for (b,) in ids.select(_id_bucket()).distinct().collect()])
+        rows = match_payments(table, held, facts.rental_keys(complete), payment, finish, scope=scope)
         return written(table, rows)
 
 
+def _id_bucket() -> Column:
+    magnitude = F.log2(F.abs(F.col("rental_id").cast("double")) + SMALLEST_DOUBLING)
+    return F.floor(magnitude * BUCKETS_PER_DOUBLING).cast("int")
+
+
 def match_payments(
     table: Table,
     held: Table,
@@ -55,17 +71,23 @@ def match_payments(
     already stored, so a delivery may be repeated, also after a stop halfway.
 
     `matches` is a further join condition. `scope` narrows the stored rows to those that this
-    delivery can concern. `finish` adds the table's own columns. Returns the rows written.
+    delivery can concern; if `held` is partitioned, which is by month of payment, it narrows those
+    too. `finish` adds the table's own columns. Returns the rows written.
     """
     payments = payments.where(F.col("rental_id").isNotNull()).select(_PAYMENT)
     with Scratch(table.spark) as scratch:
         rentals = scratch.materialize(rentals)
-        waiting = held.read_with_file() if held.exists() else _no_rows(payments)
+        scope = F.lit(True) if scope is None else scope
+        delivered = rentals.select("rental_id").union(payments.select("rental_id"))
+        waiting = _no_rows(payments)
+        if held.exists():
+            waiting = held.read_with_file().where(scope if held.partition_by else F.lit(True))
+            waiting = narrow_to(waiting, delivered)
         released = _by_rental(waiting, _ids(rentals), "left_semi")
 
         stored = _no_rows(rentals.withColumn("payment_id", F.lit(None).cast("long")))
         if table.exists():
-            in_scope = table.read_with_file().where(F.lit(True) if scope is None else scope)
+            in_scope = narrow_to(table.read_with_file().where(scope), delivered)
             found = _by_rental(in_scope, _ids(rentals, payments), "left_semi")
             stored = scratch.materialize(found.select(stored.columns))
         known = _known_rentals(rentals, stored)
@@ -88,6 +110,8 @@ def match_payments(
         # Held payments leave only now, so a stop above has lost none of them.
         early = placed.where(~has_rental).select(_PAYMENT)
         early = early.join(waiting.select("payment_id"), "payment_id", "left_anti")
+        if held.partition_by:
+            early = early.withColumn(held.partition_by, month_label("payment_date"))
         delete_and_insert(held, released, ["payment_id"], early)
         return row_count
 

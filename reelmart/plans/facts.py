@@ -1,6 +1,6 @@
 """The two rental fact tables. Neither contains the other; see `reelmart.plans.rentals`."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,8 +69,10 @@ def fact_rental(
     return paid_fact_rows(joined, partition)
 
 
-def paid_fact_rows(joined: DataFrame, partition: str | Column = STATIC_PARTITION) -> DataFrame:
-    """Shape rentals that are already joined, here or by the database, as paid facts."""
+def paid_fact_rows(
+    joined: DataFrame, partition: str | Column = STATIC_PARTITION, also: Sequence[str] = ()
+) -> DataFrame:
+    """Shape joined rentals as paid facts, which `also` keep any columns named there."""
     facts = joined.select(
         "amount",
         "rental_date",
@@ -78,6 +80,7 @@ def paid_fact_rows(joined: DataFrame, partition: str | Column = STATIC_PARTITION
         "customer_id",
         "film_id",
         "store_id",
+        *also,
     )
     return tag_partition(facts, partition)
 

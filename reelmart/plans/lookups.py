@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import join_lookup
+from reelmart.operators.skew import KeySample
 
 PAYMENT_COLUMNS = ("amount", "payment_date")
 
@@ -24,7 +25,7 @@ def join_inventory(
     rental: DataFrame,
     inventory: DataFrame,
     also: Sequence[str] = (),
-    keys_from: DataFrame | None = None,
+    keys_from: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """Resolve the rented copy to its `film_id`, and to any further columns in `also`."""
     copies = inventory.select("inventory_id", "film_id", *also)
@@ -38,17 +39,19 @@ def join_film(inventory: DataFrame, film: DataFrame, also: Sequence[str] = ()) -
 
 
 def join_customer(
-    rental: DataFrame, customer: DataFrame, keys_from: DataFrame | None = None
+    rental: DataFrame, customer: DataFrame, keys_from: DataFrame | KeySample | None = None
 ) -> DataFrame:
     """Keep the rentals whose customer is known."""
     accounts = customer.select("customer_id")
     return join_lookup(rental, accounts, "customer_id", spread_by="rental_id", keys_from=keys_from)
 
 
-def join_staff(rental: DataFrame, staff: DataFrame) -> DataFrame:
+def join_staff(
+    rental: DataFrame, staff: DataFrame, keys_from: KeySample | None = None
+) -> DataFrame:
     """Credit each rental to the `store_id` of the staff member who served."""
     members = staff.select("staff_id", "store_id")
-    return join_lookup(rental, members, "staff_id", spread_by="rental_id")
+    return join_lookup(rental, members, "staff_id", spread_by="rental_id", keys_from=keys_from)
 
 
 def join_store(staff: DataFrame, store: DataFrame) -> DataFrame:
@@ -57,13 +60,17 @@ def join_store(staff: DataFrame, store: DataFrame) -> DataFrame:
 
 
 def join_payment_inner(
-    rental: DataFrame, payment: DataFrame, columns: Sequence[str] = PAYMENT_COLUMNS
+    rental: DataFrame,
+    payment: DataFrame,
+    columns: Sequence[str] = PAYMENT_COLUMNS,
+    keys_from: KeySample | None = None,
 ) -> DataFrame:
     """One row per rental and payment. Unpaid rentals give none."""
     # Here the payments are the many, and the rentals are looked up.
     kept = [name for name in payment.columns if name in ("rental_id", "payment_id", *columns)]
     spread_by = "payment_id" if "payment_id" in kept else None
-    joined = join_lookup(payment.select(kept), rental, "rental_id", spread_by=spread_by)
+    payments = payment.select(kept)
+    joined = join_lookup(payments, rental, "rental_id", spread_by=spread_by, keys_from=keys_from)
     return joined.select(*rental.columns, *columns)
 
 
@@ -72,12 +79,16 @@ def join_payment_left(
 ) -> DataFrame:
     """One row per rental and payment, and one with null payment columns per unpaid rental.
 
-    Written as paid plus unpaid rentals, because Spark cannot split the optional side of an outer
-    join: one `rental_id` with a flood of payments would end up in a single task.
+    If some `rental_id` has a flood of payments, this is written as paid plus unpaid rentals, because
+    Spark cannot split the optional side of an outer join. Otherwise payments are scanned once.
     """
     # With the same filter on both branches, they share the shuffles that produced the rentals.
     rental = rental.where(F.col("rental_id").isNotNull())
-    paid = join_payment_inner(rental, payment, columns)
+    sample = KeySample(payment.where(F.col("rental_id").isNotNull()), "rental_id")
+    if not sample.hot(["rental_id"]):
+        joined = rental.join(payment.select("rental_id", *columns), "rental_id", "left")
+        return joined.select(*rental.columns, *columns)
+    paid = join_payment_inner(rental, payment, columns, sample)
     return paid.unionByName(unpaid(rental, payment), allowMissingColumns=True)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.money import money, money_sum
+from reelmart.operators.skew import KeySample
 from reelmart.plans.lookups import join_customer, join_film, join_inventory, join_staff, join_store
 from reelmart.sources import Source
 
@@ -22,9 +23,11 @@ TRACED_TABLES = ("rental", "inventory", "staff", "store")
 COMPLETE_TABLES = ("rental", "inventory", "film", "rental_customer", "staff", "store")
 
 
-def credit_store(rows: DataFrame, staff: DataFrame, store: DataFrame) -> DataFrame:
+def credit_store(
+    rows: DataFrame, staff: DataFrame, store: DataFrame, keys_from: KeySample | None = None
+) -> DataFrame:
     """Add the `store_id` of each row's staff member; drop rows whose member or store is unknown."""
-    return join_staff(rows, join_store(staff, store))
+    return join_staff(rows, join_store(staff, store), keys_from)
 
 
 def with_film(
@@ -32,7 +35,7 @@ def with_film(
     inventory: DataFrame,
     film: DataFrame,
     columns: Sequence[str] = (),
-    keys_from: DataFrame | None = None,
+    keys_from: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """Add `film_id` and the given film columns; drop rentals whose copy or film is unknown."""
     return join_inventory(rental, join_film(inventory, film, columns), columns, keys_from)
@@ -41,7 +44,8 @@ def with_film(
 def traced_rentals(
     rental: DataFrame, inventory: DataFrame, staff: DataFrame, store: DataFrame
 ) -> DataFrame:
-    return join_inventory(credit_store(rental, staff, store), inventory, keys_from=rental)
+    sample = KeySample(rental, "staff_id", "inventory_id")
+    return join_inventory(credit_store(rental, staff, store, sample), inventory, keys_from=sample)
 
 
 def complete_rentals(
@@ -53,8 +57,9 @@ def complete_rentals(
     store: DataFrame,
     film_columns: Sequence[str] = (),
 ) -> DataFrame:
-    filmed = with_film(credit_store(rental, staff, store), inventory, film, film_columns, rental)
-    return join_customer(filmed, customer, rental)
+    sample = KeySample(rental, "staff_id", "inventory_id", "customer_id")
+    credited = credit_store(rental, staff, store, sample)
+    return join_customer(with_film(credited, inventory, film, film_columns, sample), customer, sample)
 
 
 def payment_totals(payment: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from reelmart.jobs.facts import tables_for
 from reelmart.jobs.incremental import MARK, KeyRange
 from reelmart.jobs.late_payments import match_payments
 from reelmart.operators.columns import PARTITION_COLUMN, tag_partition
+from reelmart.operators.joins import narrow_to
 from reelmart.plans import facts
 from reelmart.plans.rentals import credit_store
 from reelmart.scratch import Scratch
@@ -35,16 +36,34 @@ def stream_all_rental_fact(
         table = warehouse.table("fact_rental_sql")
         if batch_id <= table.progress.get(LAST_BATCH, -1):
             return 0
-        # A stream-static join would shuffle all payments for each batch; this reads one range.
-        low, high = batch.agg(F.min("rental_id"), F.max("rental_id")).first()
-        ids = KeyRange("rental_id", (low or 0) - 1, high or 0).condition
         with source.frozen(facts.SOURCE_COLUMNS) as still:
-            rows = facts.fact_rental_sql(batch, *tables_for(still, facts.ALL_FACT_TABLES[1:], ids))
-            return table.append(rows, {LAST_BATCH: batch_id})
+            return table.append(facts_of_batch(batch, still), {LAST_BATCH: batch_id})
 
     return start(rentals, warehouse.table("fact_rental_sql"), append, every)
 
 
+def facts_of_batch(batch: DataFrame, source: Source) -> DataFrame:
+    """The all-rental facts of a few rentals, with every large table narrowed before any shuffle.
+
+    A stream-static join would shuffle all payments, copies and accounts for each batch.
+    """
+    low, high = batch.agg(F.min("rental_id"), F.max("rental_id")).first()
+    ids = KeyRange("rental_id", (low or 0) - 1, high or 0).condition
+    payment, inventory, film, customer, staff, store = tables_for(
+        source, facts.ALL_FACT_TABLES[1:], ids
+    )
+    copies = narrow_to(inventory, batch.select("inventory_id"))
+    return facts.fact_rental_sql(
+        batch,
+        narrow_to(payment, batch.select("rental_id")),
+        copies,
+        narrow_to(film, copies.select("film_id")),
+        narrow_to(customer, batch.select("customer_id")),
+        staff,
+        store,
+    )
+
+
 def stream_store_takings(
     payments: DataFrame, source: Source, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
@@ -92,7 +111,8 @@ def stream_payment_match(
     rented, paid = F.col("rental_date"), F.col("payment_date")
 
     def finish(rows: DataFrame) -> DataFrame:
-        return tag_partition(rows, month_label(rented))
+        status = F.when(F.col("payment_id").isNotNull(), "paid").otherwise("overdue")
+        return tag_partition(rows.withColumn("status", status), month_label(rented))
 
     def merge(batch: DataFrame, _: int) -> int:
         return match_payments(
@@ -116,9 +136,7 @@ def read_payment_matches(
     While the streams run, pass `as_of`: rentals whose term has not ended by then are 'open'.
     """
     is_open = F.lit(False) if as_of is None else F.col("rental_date") + term >= as_of
-    status = (
-        F.when(F.col("payment_id").isNotNull(), "paid").when(is_open, "open").otherwise("overdue")
-    )
+    status = F.when((F.col("status") == "overdue") & is_open, "open").otherwise(F.col("status"))
     return warehouse.read("fact_payment_match").select(
         "rental_id",
         "payment_id",
@@ -131,12 +149,12 @@ def read_payment_matches(
 
 
 def _months_concerned(batch: DataFrame, term: timedelta) -> list[str]:
-    """The months in which the batch's rentals lie, or the rentals its payments could match."""
+    """The months of the batch's rows, and of all rentals and payments that they could match."""
 
     def month(value: Column) -> Column:
         return F.trunc(day_of(value), "month")
 
-    latest = F.coalesce("rental_date", "payment_date")
+    latest = F.coalesce(F.col("rental_date") + term, "payment_date")
     earliest = F.coalesce("rental_date", F.col("payment_date") - term)
     spans = batch.select(month(earliest).alias("first"), month(latest).alias("last")).distinct()
     months = F.explode(F.sequence("first", "last", F.make_ym_interval(months=F.lit(1))))

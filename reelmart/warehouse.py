@@ -8,18 +8,20 @@ from reelmart.operators.columns import PARTITION_COLUMN
 from reelmart.scratch import new_folder
 from reelmart.storage.table import Table
 
+ID_BUCKET = "id_bucket"
+
 # Table name: (folder, partition column).
 LAYOUT = {
     "fact_rental": ("facts/fact_rental", PARTITION_COLUMN),
     "fact_rental_sql": ("facts/fact_rental_sql", PARTITION_COLUMN),
-    "fact_rental_payment": ("facts/fact_rental_payment", None),
+    "fact_rental_payment": ("facts/fact_rental_payment", ID_BUCKET),
     "fact_payment_match": ("facts/fact_payment_match", PARTITION_COLUMN),
     "fact_rental_lifecycle": ("facts/fact_rental_lifecycle", None),
     "fact_copies_out": ("facts/fact_copies_out", None),
     "fact_store_takings": ("facts/fact_store_takings", None),
     "held_rentals": ("facts/held_rentals", None),
     "held_payments": ("facts/held_payments", None),
-    "unmatched_payments": ("facts/unmatched_payments", None),
+    "unmatched_payments": ("facts/unmatched_payments", PARTITION_COLUMN),
     "dim_customer": ("dim_customer", None),
     "dim_customer_history": ("dim_customer_history", None),
     "dim_film": ("dim_film", None),

@@ -19,7 +19,7 @@ from reelmart.sources import FolderSource, FrameSource
 from reelmart.storage.writers import write_partitioned_append
 from reelmart.warehouse import Warehouse
 from tests.compare import rows_of
-from tests.faults import Crash, at_every_stop, crash_at_move, data_files
+from tests.faults import Crash, at_every_stop, crash_after_publishing, crash_at_move, data_files
 from tests.tables import at, frame, payment, rental, shop
 
 ONE, TWO = Decimal("1.00"), Decimal("2.00")
@@ -113,17 +113,19 @@ def test_a_stopped_upsert_leaves_a_whole_dimension(spark, tmp_path):
         dimensions.load_dimension(shop(spark), warehouse, "dim_customer")
         return lambda: dimensions.apply_customer_changes(warehouse, feed)
 
+    seen = set()
     for number in at_every_stop(attempt):
-        warehouse = Warehouse(spark, f"{tmp_path}/{number}")
-        assert names(warehouse) == ([(1, "New"), (2, "New")] if number else [(1, "Ann")])
+        with crash_at_move(0):
+            seen.add(tuple(names(Warehouse(spark, f"{tmp_path}/{number}"))))
+    assert seen == {((1, "Ann"),), ((1, "New"), (2, "New"))}
 
 
 def test_calendar_is_one_sorted_file_from_any_fact_folder(spark, warehouse, tmp_path):
-    for folder, when in (("a/b", "2024-03-01"), ("c", "2024-01-01")):
-        frame(spark, "rental", [rental(1, when)]).write.parquet(f"{tmp_path}/facts/{folder}")
-    (tmp_path / "facts" / "notes.txt").write_text("not Parquet")
+    for folder, when in (("a/_b", "2024-03-01"), ("c", "2024-01-01")):
+        frame(spark, "rental", [rental(1, when)]).write.parquet(f"{tmp_path}/facts[1]/{folder}")
+    (tmp_path / "facts[1]" / "notes.txt").write_text("not Parquet")
     for _ in range(2):
-        report = dimensions.load_dim_date(warehouse, [f"{tmp_path}/facts"])
+        report = dimensions.load_dim_date(warehouse, [f"{tmp_path}/facts[1]", f"{tmp_path}/none"])
     (file,) = data_files(report.path)
     assert pq.read_table(file)["date_id"].to_pylist() == [20240101, 20240301]
 
@@ -220,7 +222,7 @@ def test_late_payments_replace_placeholders_and_early_ones_wait(spark, warehouse
 
 def test_a_delivery_stopped_between_its_two_tables_can_be_repeated(spark, warehouse):
     deliver(spark, warehouse, 1, *FIRST_DELIVERY)
-    with pytest.raises(Crash), crash_at_move(1):
+    with pytest.raises(Crash), crash_after_publishing():
         deliver(spark, warehouse, 2, *SECOND_DELIVERY)
     deliver(spark, warehouse, 2, *SECOND_DELIVERY)
     assert merged(warehouse) == BOTH_MERGED
@@ -240,7 +242,7 @@ def test_held_rentals_reach_the_fact_once(spark, warehouse, stops):
 
     waiting = (3, 3, "waiting", 0, 0)
     if stops:
-        with pytest.raises(Crash), crash_at_move(1):
+        with pytest.raises(Crash), crash_after_publishing():
             replay()
     assert replay() == [(2, 2, "loaded", 0, 0) if stops else (2, 2, "loaded", 2, TWO), waiting]
     assert replay() == [waiting]

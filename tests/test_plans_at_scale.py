@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,11 +10,14 @@ from pyspark.sql import functions as F
 
 from reelmart.jobs.facts import tables_for
 from reelmart.jobs.incremental import KeyRange
-from reelmart.operators.joins import join_lookup, join_null_safe
-from reelmart.operators.skew import numbered_copies
+from reelmart.operators.joins import join_lookup, join_null_safe, narrow_to
+from reelmart.operators.skew import KeySample, hot_share, numbered_copies
+from reelmart.operators.sql import sql_over_frames
 from reelmart.plans import calendar, facts, lookups, rentals
 from reelmart.reports import queries as reports
-from reelmart.sources import FolderSource
+from reelmart.reports.revenue import CITY_RATING_REVENUE
+from reelmart.sources import FolderSource, FrameSource
+from reelmart.streaming.facts import facts_of_batch
 from tests.compare import rows_of
 from tests.tables import small
 
@@ -59,6 +63,70 @@ def test_the_all_rental_fact_joins_its_lookups_once(source):
     assert "Broadcast" not in plan
 
 
+def test_each_table_is_sampled_once_and_payments_are_scanned_once(spark, source):
+    calm = source.table("payment").withColumn("rental_id", F.col("payment_id"))
+    inputs = FrameSource(spark, {"payment": calm}, source).tables(*facts.ALL_FACT_TABLES)
+    with patch.object(type(calm), "sample", autospec=True, side_effect=type(calm).sample) as sample:
+        rows = facts.fact_rental_sql(*inputs)
+    # Rentals, copies and payments.
+    assert sample.call_count == 3
+    assert len(re.findall(r"FileScan .*/payment\.parquet", executed_plan(rows))) == 1
+
+
+def test_a_key_is_hot_once_it_would_fill_a_partition(spark, source, settings):
+    rows = spark.range(1_000_000).select(F.greatest(F.col("id"), F.lit(5_000)).alias("key"))
+    assert KeySample(rows, "key").hot(["key"]) == []
+    settings({"spark.sql.shuffle.partitions": "1000"})
+    assert (hot_share(rows), len(KeySample(rows, "key").hot(["key"]))) == (0.001, 1)
+
+
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """How many rows each shuffle of a query wrote. Adaptive execution must be off."""
+    rows.collect()
+    nodes, written = [rows._jdf.queryExecution().executedPlan()], []
+    for node in nodes:
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            written.append(node.metrics().apply("shuffleRecordsWritten").value())
+    return written
+
+
+def test_a_batch_with_the_oldest_and_newest_id_shuffles_only_its_own_rows(source, no_adaptive_help):
+    rental, *others = source.tables(*facts.ALL_FACT_TABLES)
+    counts = facts.fact_rental_sql(rental, *others).groupBy("rental_id").count().collect()
+    ids = [rental_id for rental_id, count in counts if count == 1]
+    batch = rental.where(F.col("rental_id").isin(min(ids), max(ids)))
+    rows = facts_of_batch(batch, source)
+    # Only the twenty staff members are shuffled whole.
+    assert max(shuffled_rows(rows)) <= 20
+    assert rows_of(rows) == rows_of(facts.fact_rental_sql(batch, *others))
+
+
+def test_a_history_is_narrowed_without_a_shuffle(spark, no_adaptive_help):
+    narrowed = narrow_to(spark.range(100_000), small(spark, [(0,), (99_999,), (None,)], "id int"))
+    assert (rows_of(narrowed), shuffled_rows(narrowed)) == ([(0,), (99_999,)], [])
+
+
+def test_the_sql_report_sums_hot_keys_before_joining_them(spark, no_adaptive_help):
+    def keyed(count: int, *names: str) -> DataFrame:
+        return spark.range(count).select(*(F.col("id").alias(name) for name in names))
+
+    hot = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 50)
+    rental = spark.range(30_000).select("id", hot, hot).toDF("rental_id", "staff_id", "inventory_id")
+    frames = {
+        "rental": rental,
+        "payment": keyed(30_000, "rental_id", "amount"),
+        "inventory": keyed(50, "inventory_id", "film_id"),
+        "film": keyed(50, "film_id", "rating"),
+        "staff": keyed(50, "staff_id", "store_id"),
+        "store": keyed(50, "store_id", "city"),
+    }
+    written = sorted(shuffled_rows(sql_over_frames(spark, CITY_RATING_REVENUE, frames)))
+    # Only the two shuffles by rental_id carry all rows.
+    assert written[-2:] == [30_000, 30_000]
+    assert written[-3] <= 50 * 32
+
+
 def test_small_lookups_are_broadcast_even_if_they_are_joins(spark, awkward_dir):
     tables = FolderSource(spark, awkward_dir).tables(*rentals.COMPLETE_TABLES)
     assert "Exchange hashpartitioning" not in executed_plan(rentals.complete_rentals(*tables))

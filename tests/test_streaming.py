@@ -15,7 +15,7 @@ from reelmart.streaming import dimensions, expected_sql, facts, kiosk
 from reelmart.streaming.base import arriving
 from tests import tables
 from tests.compare import assert_matches_sql, rows_of
-from tests.faults import crash_at_move, data_files
+from tests.faults import crash_after_publishing, data_files
 
 RUNS = 3
 
@@ -48,7 +48,7 @@ def feed(spark, rows, warehouse, tmp_path):
             for name in names:
                 tables.land(tmp_path / name, name, shuffled[name][part::RUNS])
             if part == 1:
-                with pytest.raises(StreamingQueryException), crash_at_move(1, OSError):
+                with pytest.raises(StreamingQueryException), crash_after_publishing(OSError):
                     once()
             once()
 
