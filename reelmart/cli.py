@@ -9,7 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.identity import queries as identity_queries
-from reelmart.jobs import dimensions, facts, kiosk, late_customers, late_payments, maintenance, star
+from reelmart.jobs import dimensions, facts, keyed_facts, kiosk, late_customers, late_payments
+from reelmart.jobs import maintenance, publish, sketches, star
 from reelmart.models import queries as model_queries
 from reelmart.plans import queries as table_queries
 from reelmart.quality import queries as audit_queries
@@ -38,6 +39,8 @@ OPTIONS = {
     "--target": {"required": True, "help": "the warehouse's root folder"},
     "--monthly": {"action": "store_true", "help": "partition a new fact by month"},
     "--join-in-database": {"action": "store_true", "help": "let the source database do the join"},
+    "--where": {"help": "a SQL condition; a later run still loads the facts that it leaves out"},
+    "--month": {"action": "append", "type": int, "metavar": "YYYYMM", "help": "default: all"},
     "--hold": {"action": "store_true", "help": "keep rentals of unknown customers for a replay"},
     "--only-new": {"action": "store_true", "help": "append new members and replace nothing"},
     "--fact-folder": {"action": "append", "help": "default: the warehouse's paid-rental fact"},
@@ -105,6 +108,46 @@ def build_star(run: Run) -> None:
     star.build_star(run.source, run.warehouse, run.options.monthly).show(truncate=False)
 
 
+@command(*_LOAD)
+def refresh_star(run: Run) -> None:
+    """Bring all six tables up to date by key, whatever the ids of new, late or deleted rows."""
+    star.refresh_star(run.source, run.warehouse)
+    star.control_totals(run.warehouse).show(truncate=False)
+
+
+@command(*_LOAD)
+def publish_star(run: Run) -> None:
+    """Publish all six tables at once to a store that has no atomic renames."""
+    publish.publish_star(run.source, run.options.target)
+    star.control_totals(publish.PublishedStar(run.spark, run.options.target)).show(truncate=False)
+
+
+@command(*_LOAD, "--where")
+def fact_rental_where(run: Run) -> None:
+    """Append the paid facts that meet a condition and that no earlier run has added."""
+    keyed_facts.load_paid_facts(run.source, run.warehouse, run.options.where, numbered=True)
+
+
+@command(*_LOAD, "--month")
+def sketch_customers(run: Run) -> None:
+    """Update the stored sketches of each store's paying customers in some or all months."""
+    sketches.update_customer_sketches(run.source, run.warehouse, run.options.month or ())
+
+
+@command("--target", "--output")
+def count_customers(run: Run) -> None:
+    """Estimate distinct customers by store and month, with all totals, from the stored sketches."""
+    totals = sketches.distinct_customers(run.warehouse)
+    write_parquet_snappy(totals, run.options.output, "errorifexists")
+
+
+@command("--target", "--table")
+def list_expired(run: Run) -> None:
+    """Print the folders of a table's replaced and abandoned files, which are safe to remove."""
+    for folder in run.warehouse.table(run.options.table).expired():
+        print(folder)
+
+
 @command(*_LOAD, "--monthly", "--join-in-database")
 def fact_rental(run: Run) -> None:
     """Append new rentals to the paid-rental fact."""
@@ -219,7 +262,7 @@ def quarantine_rejected(run: Run) -> None:
 
 @command("--target", "--table", "--file-bytes")
 def compact_table(run: Run) -> None:
-    """Merge a table's small files."""
+    """Merge a table's small files, and rewrite those that hold masked rows."""
     table = run.warehouse.table(run.options.table)
     amount = "amount" if ("amount", "decimal(9,2)") in table.read().dtypes else None
     print(compact(table, run.options.file_bytes, amount))
@@ -294,8 +337,8 @@ def report(run: Run) -> None:
     if unknown := {name for name, _ in run.options.set} - parsers.keys():
         raise SystemExit(f"{run.options.report} has no parameter {', '.join(sorted(unknown))}")
     given = {name: parsers[name](value) for name, value in run.options.set}
-    result = compute(run.spark, run.options.source, **given)
-    write_parquet_snappy(result, run.options.output, "errorifexists")
+    with run.source.frozen() as still:
+        write_parquet_snappy(compute(run.spark, still, **given), run.options.output, "errorifexists")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -319,7 +362,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--job-name", default=name, help="shown by Spark and in table logs")
         for flag in flags:
             subparser.add_argument(flag, **OPTIONS[flag])
-        if "--source" in flags and "--target" in flags:
+        if "--source" in flags:
             subparser.add_argument(
                 "--source-table",
                 nargs=2,
@@ -333,7 +376,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _parameters(compute: Callable) -> dict[str, Callable[[str], object]]:
     """A report's optional parameters that can be given as text, each with how to read it."""
-    parsers = {date: date.fromisoformat, str: str}
+    parsers = {date: date.fromisoformat, float: float, str: str}
     return {
         name: parsers[type(parameter.default)]
         for name, parameter in inspect.signature(compute).parameters.items()

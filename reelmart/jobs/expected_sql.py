@@ -149,3 +149,10 @@ ALL_RENTALS = "SELECT * FROM rental"
 ALL_COPIES = "SELECT * FROM inventory"
 
 TAGGED_PAYMENTS = "SELECT *, 'static' AS partition_date FROM payment"
+
+FACTS_BY_FIRST_CONDITION_MET = f"""
+    SELECT amount, rental_date, {yyyymmdd("rental_date")} AS date_id, customer_id, film_id,
+           store_id, 'static' AS partition_date,
+           CASE WHEN year(payment_date) = 2024 THEN 1 WHEN amount >= 3 THEN 2 ELSE 3 END AS load_no
+    FROM {PAID}
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import date_key
 from reelmart.jobs.facts import FACTS, arranged, is_monthly, partition_of, tables_for
 from reelmart.jobs.incremental import loaded_keys
+from reelmart.jobs.keyed_facts import is_keyed
 from reelmart.jobs.report import Written, failures_reported, rebuild, written
 from reelmart.operators.columns import PARTITION_COLUMN, tag_partition
 from reelmart.operators.joins import join_lookup
@@ -82,6 +83,8 @@ def quarantine_rejected(source: Source, warehouse: Warehouse) -> Written:
 
 def _expected(source: Source, table: Table, of_rentals: Column) -> DataFrame:
     """What the table should hold for some of the rentals that its loads have covered."""
+    if is_keyed(table):
+        raise ValueError(f"{table.path} is loaded by payment id, and a repair would lose those ids")
     builder, names = FACTS[table.name]
     rental, *others = tables_for(source, names, loaded_keys(table, "rental_id"))
     return builder(rental.where(of_rentals), *others, partition=partition_of(table))

@@ -6,7 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.jobs import dimensions, facts, kiosk, late_customers, maintenance, star
+from reelmart.jobs import dimensions, facts, keyed_facts, kiosk, late_customers, maintenance
+from reelmart.jobs import sketches, star
 from reelmart.operators.columns import PARTITION_COLUMN, tag_partition
 from reelmart.plans import calendar
 from reelmart.scratch import new_folder
@@ -34,6 +35,22 @@ def fact_rental_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("fact_rental_sql")
 
 
+def fact_predicate_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the paid facts of 2024, then those from 3.00 up, then the rest, and then nothing."""
+    source, warehouse = _trial(spark, data_dir)
+    paid_in_2024 = "payment_date >= TIMESTAMP_NTZ '2024-01-01' AND payment_date < TIMESTAMP_NTZ '2025-01-01'"
+    for condition in (paid_in_2024, "amount >= 3.00", None, None):
+        keyed_facts.load_paid_facts(source, warehouse, condition, numbered=True)
+    return warehouse.read("fact_rental").drop(*keyed_facts.KEY)
+
+
+def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a customer sketch per store and month, and estimate all totals from those."""
+    source, warehouse = _trial(spark, data_dir)
+    sketches.update_customer_sketches(source, warehouse)
+    return sketches.distinct_customers(warehouse)
+
+
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the customer dimension from the catalog."""
     return _dimension_from_catalog(spark, data_dir, "dim_customer")

@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 from reelmart.functions.money import MONEY, money_sum
 from reelmart.jobs.dimensions import DIMENSIONS, load_dim_date, load_dimension
 from reelmart.jobs.facts import FACTS, load_fact
-from reelmart.jobs.report import Written, rebuild
+from reelmart.jobs.keyed_facts import load_paid_facts, refresh_all_rental_fact
+from reelmart.jobs.publish import PublishedStar
+from reelmart.jobs.report import Written, failures_reported, rebuild, written
 from reelmart.operators.columns import union_by_name
-from reelmart.plans import wide
+from reelmart.plans import calendar, wide
+from reelmart.scratch import Scratch
 from reelmart.sources import FrameSource, Source
+from reelmart.storage.merge import synchronize
+from reelmart.storage.writers import write_single_file_replace
 from reelmart.warehouse import Warehouse
 
 
@@ -47,6 +52,37 @@ def load_star(
     load_dim_date(warehouse, [warehouse.table(name).path for name in facts])
 
 
+def refresh_star(source: Source, warehouse: Warehouse) -> None:
+    """Bring the star up to date with new rentals, late payments and changed or deleted members.
+
+    Each table is compared with its source by key, so ids need not follow time, a run without news
+    changes nothing, and a run after a stop does just what is left. See `keyed_facts`.
+    """
+    with source.frozen() as still, ThreadPoolExecutor(len(FACTS) + len(DIMENSIONS)) as pool:
+        loads = [
+            pool.submit(load_paid_facts, still, warehouse),
+            pool.submit(refresh_all_rental_fact, still, warehouse),
+            *(pool.submit(_refresh_dimension, still, warehouse, name) for name in DIMENSIONS),
+        ]
+        for load in loads:
+            load.result()
+
+    table = warehouse.table("dim_date")
+    dates = union_by_name(warehouse.read(name).select("rental_date") for name in FACTS)
+    with failures_reported(table), Scratch(warehouse.spark) as scratch:
+        days = scratch.materialize(calendar.dim_date(dates))
+        # A row per day, so both calendars can be collected.
+        if not table.exists() or sorted(days.collect()) != sorted(table.read().collect()):
+            written(table, write_single_file_replace(days, table, "rental_date"))
+
+
+def _refresh_dimension(source: Source, warehouse: Warehouse, name: str) -> None:
+    dimension, table = DIMENSIONS[name], warehouse.table(name)
+    with failures_reported(table):
+        members = dimension.build(source.stored(dimension.source_table))
+        written(table, synchronize(table, members, [dimension.key_column]))
+
+
 def check_calendar(warehouse: Warehouse) -> None:
     """Fail unless every `date_id` of the facts is in the calendar exactly once."""
     used = union_by_name(warehouse.read(name).select("date_id") for name in FACTS)
@@ -57,7 +93,7 @@ def check_calendar(warehouse: Warehouse) -> None:
         raise IntegrityError(f"date_id {faults[0].date_id} is not in the calendar exactly once")
 
 
-def control_totals(warehouse: Warehouse) -> DataFrame:
+def control_totals(warehouse: Warehouse | PublishedStar) -> DataFrame:
     """Per table, measured from its files: `row_count`, and `total_amount` for the facts."""
 
     def totals(name: str) -> DataFrame:

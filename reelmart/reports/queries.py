@@ -21,7 +21,6 @@ from reelmart.plans.rentals import (
 from reelmart.reports import customers, estimates, films, operations, revenue
 from reelmart.scratch import materialize
 from reelmart.sources import open_source
-from reelmart.warehouse import Warehouse
 
 # The reporting date, unless the caller gives another.
 AS_OF = date(2025, 2, 1)
@@ -144,13 +143,6 @@ def idle_inventory(spark: SparkSession, address: str, since: date = date(2024, 2
     return operations.idle_inventory(*tables, since)
 
 
-def approx_distinct_customers(spark: SparkSession, address: str) -> DataFrame:
-    """Store a customer sketch per store and month, and estimate all totals from those."""
-    sketches = Warehouse.empty(spark).table("customer_sketches")
-    sketches.overwrite(estimates.customer_sketches(paid_rentals(open_source(spark, address))))
-    return estimates.distinct_customers(sketches.read())
-
-
 def approx_rental_time_quantiles(spark: SparkSession, address: str) -> DataFrame:
     """The median and tail of how long copies stay out, per category."""
     tables = open_source(spark, address).tables("rental", "inventory", "film")

@@ -32,6 +32,7 @@ SCHEMAS = {
     """,
     # Files that land beside the database.
     "customer_update": f"change_id bigint, {_ACCOUNT}",
+    "customer_snapshot": _ACCOUNT,
     "rental_export": """
         rental_id bigint, customer_id bigint, film_id bigint, rental_date string, amount double,
         batch_no int

@@ -260,4 +260,5 @@ def awkward(seed: int = 0, size: int = 5000) -> dict[str, list[dict]]:
             }
             for _ in range(40)
         ],
+        "customer_snapshot": [account(key) for key in {*customers[:250], *ids(30)}],
     }

@@ -1,11 +1,14 @@
 """Every command, run the way an operator would, against one small warehouse."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from reelmart import cli
 from reelmart.jobs import expected_sql as jobs_sql
 from reelmart.plans import expected_sql as plans_sql
 from reelmart.quality.expected_sql import KEY_AUDIT
+from reelmart.reports.expected_sql import REVENUE_ROLLUP
+from reelmart.reports.queries import revenue_rollup
 from reelmart.sources import FolderSource
 from reelmart.sources.catalog import registered
 from reelmart.streaming import expected_sql as streams_sql
@@ -43,6 +46,17 @@ def run(folder, warehouse):
             "wide_rentals",
             jobs_sql.WIDE_RENTALS,
         ),
+        (
+            [
+                "fact-rental-where --source {folder} --where amount>3",
+                "refresh-star --source {folder}",
+                "sketch-customers --source {folder} --month 202401",
+                "list-expired --table dim_date",
+                "export-wide",
+            ],
+            "wide_rentals",
+            jobs_sql.WIDE_RENTALS,
+        ),
         (
             [
                 "build-star --source {folder} --monthly",
@@ -125,3 +139,21 @@ def test_report_parameters_can_be_set(spark, folder, tmp_path):
     assert_matches_sql(report("sql_over_frames", *settings), statement, folder)
     with pytest.raises(SystemExit, match="no parameter since"):
         report("revenue_rollup", "--set", "since", "2099-01-01")
+
+
+def test_a_report_takes_table_names_and_fails_on_a_missing_column(spark, folder, tmp_path):
+    renamed = tables.write(tables.awkward(seed=8, size=100), tmp_path)
+    payment = FolderSource(spark, folder).table("payment")
+    payment.write.parquet(f"{renamed}/charges.parquet")
+    payment.drop("amount").write.parquet(f"{renamed}/broken.parquet")
+
+    def report(table: str) -> None:
+        line = f"report revenue_rollup --source {renamed} --source-table payment {table}"
+        cli.main([*line.split(), "--output", f"{tmp_path}/from_{table}"])
+
+    report("charges")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/from_charges"), REVENUE_ROLLUP, folder)
+    with pytest.raises(AnalysisException, match="amount"):
+        report("broken")
+    with pytest.raises(AnalysisException, match="amount"):
+        revenue_rollup(spark, FolderSource(spark, renamed, {"payment": "broken"})).collect()

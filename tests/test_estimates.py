@@ -2,6 +2,7 @@
 
 import pytest
 
+from reelmart.jobs.queries import approx_distinct_customers
 from reelmart.plans.expected_sql import PAID, yyyymm
 from reelmart.reports import queries
 from tests.compare import duck
@@ -19,7 +20,7 @@ def test_distinct_customers(spark, data_dir):
         GROUP BY CUBE (store_id, month_id) HAVING count(*) > 0
     """)
     expected = {(store, month): counts for store, month, *counts in exact.fetchall()}
-    found = queries.approx_distinct_customers(spark, data_dir).collect()
+    found = approx_distinct_customers(spark, data_dir).collect()
     assert len(found) == len(expected)
     for row in found:
         fact_rows, customers = expected[row.store_id, row.month_id]
