@@ -102,10 +102,14 @@ def numbered_copies(rows: DataFrame, count: Column, into: str, block: int = 10_0
 
 def is_small(rows: DataFrame) -> bool:
     """Whether all that `rows` reads is within the session's broadcast threshold."""
-    query = rows._jdf.queryExecution()
-    inputs = query.analyzed().collectLeaves()
-    size = sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
-    return size <= query.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that `rows` reads; huge where Spark does not know it."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
