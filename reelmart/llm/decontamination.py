@@ -25,7 +25,7 @@ from reelmart.scratch import materialize
 
 SHINGLE = 5
 MIN_SIMILARITY = 0.8
-# At a similarity of 0.8, fingerprints differ in 10 bits on average and in over 17 once in 200 times.
+# At a similarity of 0.8, fingerprints differ in 10 bits on average, and in over 17 once in 200.
 RADIUS = 17
 BLOCKS = 6
 MAX_BROADCAST_ROWS = 2_000_000
@@ -43,8 +43,8 @@ def find_benchmark_items(
     """The best window for each document and each item (`item_id`, `text`) that it holds.
 
     Returns `doc_id`, `row_key`, `item_id`, `start` and `end` in words, `distance` and `similarity`.
-    Words are runs of letters and digits, in lower case. An item with fewer than `shingle` words is a
-    single shingle, and one without words matches nothing. A window may reach past the end of its
+    Words are runs of letters and digits, in lower case. An item with fewer than `shingle` words is
+    a single shingle, and one without words matches nothing. A window may reach past the end of its
     document. Rows with the same id and text are reported once.
     """
     if not 0 < min_similarity <= 1:
@@ -70,7 +70,8 @@ def find_benchmark_items(
     index = index.withColumns({"block": block, "value": value}).drop("variant")
     blocks = F.array(*(F.col("fingerprint").bitwiseAND(_signed(m)) for m in _BLOCK_MASKS))
     shape = ["width", "size", "fingerprint"]
-    probes = windows.select(shape).distinct().select("*", F.posexplode(blocks).alias("block", "value"))
+    probes = windows.select(shape).distinct()
+    probes = probes.select("*", F.posexplode(blocks).alias("block", "value"))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
     near = (
         probes.join(_bounded(index, n_items * len(variants)), ["width", "size", "block", "value"])
@@ -87,7 +88,8 @@ def find_benchmark_items(
     match = F.struct("start", end.alias("end"), "distance", similarity.alias("similarity"))
     scored = candidates.select("doc_id", "row_key", "item_id", match.alias("match"))
     preference = F.struct(F.col("match.similarity"), -F.col("match.start"), -F.col("match.end"))
-    best = scored.groupBy("doc_id", "row_key", "item_id").agg(F.max_by("match", preference).alias("m"))
+    pairs = scored.groupBy("doc_id", "row_key", "item_id")
+    best = pairs.agg(F.max_by("match", preference).alias("m"))
     verified = best.where(F.col("m.similarity") >= min_similarity)
     return materialize(verified.select("doc_id", "row_key", "item_id", "m.*"))
 
@@ -120,10 +122,12 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 
 
 def _items(benchmark: DataFrame, shingle: int) -> DataFrame:
-    """Per item: the words in a shingle (`width`), its `shingles`, their number (`size`), and more."""
+    """Per item: its `shingles`, their `width` in words, their number `size`, and a fingerprint."""
     words = benchmark.select("item_id", _words(whole_text()).alias("words")).distinct()
     width = F.least(F.size("words"), F.lit(shingle))
-    items = words.where(width > 0).withColumns({"width": width, "size": F.size("words") - width + 1})
+    items = words.where(width > 0).withColumns(
+        {"width": width, "size": F.size("words") - width + 1}
+    )
     items = items.withColumn("shingles", _shingles(F.col("words"), F.lit(0), F.col("size")))
     return items.withColumns(
         {"item_key": F.xxhash64("item_id", "words"), "fingerprint": _simhash(F.col("shingles"))}
@@ -165,7 +169,8 @@ def _promising_starts(hits: DataFrame, min_similarity: float) -> DataFrame:
 
     starts = F.flatten(F.transform(indices(F.size(at) - needed + 1), starting_at_hit))
     windows = grouped.select("row_key", "width", "size", F.explode(starts).alias("start"))
-    return windows.groupBy("row_key").agg(F.collect_list(F.struct("width", "size", "start")).alias("windows"))
+    window = F.struct("width", "size", "start")
+    return windows.groupBy("row_key").agg(F.collect_list(window).alias("windows"))
 
 
 def _windows(docs: DataFrame, starts: DataFrame) -> DataFrame:
@@ -205,7 +210,9 @@ def _simhash(shingles: Column) -> Column:
     return let(
         F.transform(shingles, lambda shingle: F.xxhash64(shingle)),
         lambda hashes: F.aggregate(
-            indices(F.lit(64)), F.lit(0).cast("long"), lambda bits, b: bits.bitwiseOR(vote(hashes, b))
+            indices(F.lit(64)),
+            F.lit(0).cast("long"),
+            lambda bits, b: bits.bitwiseOR(vote(hashes, b)),
         ),
     )
 

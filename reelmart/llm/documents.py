@@ -14,9 +14,11 @@ from pyspark.sql.types import StructType
 import reelmart
 from reelmart.filesystem import FileSystem
 from reelmart.llm.words import chunks
+from reelmart.operators.skew import input_bytes
 from reelmart.scratch import new_folder
 
 ARCHIVE = "reelmart-workers.zip"
+SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def whole_text() -> Column:
@@ -34,11 +36,11 @@ def row_key() -> Column:
 
 
 def spread(docs: DataFrame) -> DataFrame:
-    """Deal out an input that has fewer partitions than the session has cores."""
-    context = docs.sparkSession.sparkContext
-    if docs._jdf.rdd().getNumPartitions() * 2 > context.defaultParallelism:
+    """Deal out an input that is too small for its scan to give every core a task."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if input_bytes(docs) >= cores * SMALLEST_SPLIT_BYTES:
         return docs
-    return docs.repartition(context.defaultParallelism, row_key())
+    return docs.repartition(cores, row_key())
 
 
 def in_id_order(docs: DataFrame) -> DataFrame:

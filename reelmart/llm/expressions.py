@@ -18,7 +18,8 @@ def constant_array(values: Iterable[float]) -> Column:
 
 def indices(count: Column) -> Column:
     """0 to count - 1; empty for a count below 1, where `sequence` would count down."""
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+    nothing = F.array().cast("array<int>")
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(nothing)
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
@@ -27,7 +28,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     def widen(totals: Column, step: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), step)
         return F.transform(
-            totals, lambda own, i: F.when(i >= reach, combine(totals[i - reach], own)).otherwise(own)
+            totals,
+            lambda own, i: F.when(i >= reach, combine(totals[i - reach], own)).otherwise(own),
         )
 
     def passes(bound: Column) -> Column:

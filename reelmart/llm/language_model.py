@@ -1,9 +1,9 @@
 """Score documents with a log-bilinear language model trained on the whole corpus.
 
-Tokens are the words of a text, with A-Z in lower case, and one end token. The vocabulary is open, so
-the network predicts units: the commonest words each have one, and the others share classes by their
-last two bytes, which say much about language and part of speech. Within its class a word is as
-likely as its count says, and each class has one more token for the words never seen.
+Tokens are the words of a text, with A-Z in lower case, and one end token. The vocabulary is open,
+so the network predicts units: the commonest words each have one, and the others share classes by
+their last two bytes, which say much about language and part of speech. Within its class a word is
+as likely as its count says, and each class has one more token for the words never seen.
 
 Word counts stay a table. Only its head, of fixed size, is broadcast; rarer words are joined to it.
 """
@@ -96,8 +96,8 @@ class LanguageModel:
 def train_language_model(docs: DataFrame, head_words: int = HEAD_WORDS) -> LanguageModel:
     """Count all words, then make one pass of training over all documents.
 
-    The pass has ROUNDS parts. In each, every task trains a copy of the network on its share, and the
-    copies are averaged. Without documents, the end and each class of words are equally likely.
+    The pass has ROUNDS parts. In each, every task trains a copy of the network on its share, and
+    the copies are averaged. Without documents, the end and each class of words are equally likely.
     """
     texts = spread(corpus(docs))
     partial = map_chunks(texts.select("text"), _count_words, "word string, count long")
@@ -115,7 +115,8 @@ def train_language_model(docs: DataFrame, head_words: int = HEAD_WORDS) -> Langu
     for part in range(ROUNDS):
         share = corpus(docs).where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == part)
         network = _train_round(spread(share), shared, network, LEARNING_RATE / (1 + part))
-    return LanguageModel(counts, int(total.sum()) + ends, int(distinct.sum()) + (ends > 0), head, network)
+    n_tokens, n_distinct = int(total.sum()) + ends, int(distinct.sum()) + (ends > 0)
+    return LanguageModel(counts, n_tokens, n_distinct, head, network)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -209,7 +210,8 @@ def _train_round(texts: DataFrame, shared, network: LogBilinear, rate: float) ->
             seen += len(tokens.units)
         if seen:
             values = trainer.model.vector
-            yield {"at": np.arange(len(values)), "value": values, "weight": np.full(len(values), seen)}
+            places = np.arange(len(values))
+            yield {"at": places, "value": values, "weight": np.full_like(places, seen)}
 
     copies = map_chunks(texts.select("text"), train, "at long, value float, weight long")
     mean = F.sum(F.col("value").cast("double") * F.col("weight")) / F.sum("weight")

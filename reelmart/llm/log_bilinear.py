@@ -46,7 +46,8 @@ class LogBilinear:
         """ln P(target | context), normalised over all units once per distinct context."""
         codes = np.ravel_multi_index(contexts.T, [self.units] * CONTEXT)
         distinct, context_of = np.unique(codes, return_inverse=True)
-        predicted = self._predict(np.stack(np.unravel_index(distinct, [self.units] * CONTEXT), 1))[1]
+        columns = np.unravel_index(distinct, [self.units] * CONTEXT)
+        _, predicted = self._predict(np.stack(columns, axis=1))
         normalisers = np.empty(len(distinct))
         for start in range(0, len(distinct), NORMALISER_ROWS):
             scores = predicted[start : start + NORMALISER_ROWS] @ self.outputs.T
@@ -62,7 +63,8 @@ class LogBilinear:
         return seen, seen @ self.mixing
 
     def _scores(self, predicted: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        return np.einsum("ij,ij->i", predicted, self.outputs.take(targets, axis=0)) + self.bias[targets]
+        vectors = self.outputs.take(targets, axis=0)
+        return np.einsum("ij,ij->i", predicted, vectors) + self.bias[targets]
 
     def nce_gradient(
         self, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray, unigram: np.ndarray
@@ -107,6 +109,6 @@ class Trainer:
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """table[rows] += values, with repeats. Pairs of floats are added as complex numbers, for speed."""
+    """table[rows] += values, with repeats. Floats go in pairs as complex numbers, for speed."""
     cells = rows[:, None] * (DIMENSIONS // 2) + np.arange(DIMENSIONS // 2)
     np.add.at(table.ravel().view(np.complex64), cells.ravel(), values.ravel().view(np.complex64))

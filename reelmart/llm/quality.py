@@ -61,10 +61,12 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 8000
     sample = labelled_sample(docs, labels, "quality", max_rows)
     calibrates = F.col("draw") % CALIBRATION_FOLDS == 0
     groups = max(1, math.ceil(sample.where(~calibrates).count() / ROWS_PER_MODEL))
-    group = (F.floor(F.col("draw") / CALIBRATION_FOLDS) % groups).alias("group")
+    group = (F.floor(F.col("draw") / CALIBRATION_FOLDS) % groups).cast("int").alias("group")
     dealt = sample.where(~calibrates).select(group, "text", "label")
-    fits = dealt.repartitionById(groups, F.col("group").cast("int")).groupBy("group")
-    fitted = [row.weights for row in fits.applyInArrow(_fit_group, "weights binary").collect()]
+    fits = dealt.repartitionById(groups, "group").groupBy("group")
+    fitted = sorted(
+        row.weights for row in fits.applyInArrow(_fit_group, "weights binary").collect()
+    )
     weights = np.mean([np.frombuffer(w, np.float32) for w in fitted] or [_prior()], axis=0)
 
     raw = QualityModel(weights)
@@ -130,7 +132,7 @@ def _duplicate_lines(texts: pa.Array) -> np.ndarray:
 
 
 def _in_repeated_window(words: Words) -> np.ndarray:
-    """Equal windows of a text sort next to each other by hash, and are then compared word by word."""
+    """Equal windows of a text sort together by hash, and are then compared word by word."""
     starts = words.window_starts(REPEAT_WINDOW)
     keys = words.window_hashes(starts, REPEAT_WINDOW) + words.text_index[starts].view(np.uint64)
     order = np.argsort(keys)
@@ -178,7 +180,8 @@ def _fit_group(rows: pa.Table) -> pa.Table:
             sizes = np.diff(offsets)
             cells = np.repeat(np.arange(len(sizes)), sizes) * width + buckets.astype(np.int64)
             cells, counts = np.unique(cells, return_counts=True)
-            entries.append((cells // width + part.start, cells % width, counts / sizes[cells // width]))
+            text, bucket = np.divmod(cells, width)
+            entries.append((text + part.start, bucket, counts / sizes[text]))
     features = SparseRows(*map(np.concatenate, zip(*entries)), (len(texts), width))
     weights = fit_logistic(features, rows["label"].to_numpy(), _prior(), PENALTY)
     return pa.table({"weights": [weights.astype(np.float32).tobytes()]})

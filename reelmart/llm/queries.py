@@ -38,7 +38,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity. A third of the labels is held out, to measure the model by."""
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     held_out = _in_fold(1, of=3)
-    scores = toxicity.score_toxicity(docs, toxicity.train_toxicity_model(docs, labels.where(~held_out)))
+    model = toxicity.train_toxicity_model(docs, labels.where(~held_out))
+    scores = toxicity.score_toxicity(docs, model)
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     grounds = ["n_matches", "n_misspelt", "n_quoted"]
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, *grounds)
@@ -53,7 +54,7 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as kind:start:end, with counts and a digest of those found by rule."""
+    """Each document's secrets as kind:start:end, with counts and a digest of the rules' own."""
     docs = read_table(spark, folder, "documents")
     model = secret_scan.train_randomness_model(secret_scan.weakly_labelled_tokens(docs))
 
@@ -62,7 +63,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(labels, ",")
 
     def count(kind: str) -> Column:
-        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        of_kind = F.filter("spans", lambda span: span["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     by_rule = F.filter("spans", lambda span: span["kind"] != secret_scan.RANDOM)
     return secret_scan.find_secrets(docs, model).select(

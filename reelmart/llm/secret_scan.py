@@ -25,18 +25,18 @@ PLACEHOLDER = "[SECRET]"
 
 # Words that identifiers are commonly made of, for corpora that hold little source code.
 PROGRAMMING_WORDS = """
-    abstract access account adapter address application array async attempts auth backup balance base
-    bean block buffer builder byte cache callback channel check class client column command config
-    connection context controller copy count create current customer database debug default delete
-    dialog document dynamic element engine error event exception execute export factory field file
-    filter final format function get graph group handler hash header host http image index input
-    instance interface item java job json key layout length library link list load local lookup main
-    manager map max memory message method model module name network node number object offset open
-    option output package page path payload policy primary process project property provider proxy
-    public query queue quick read record report request resource response result retry schema search
-    server service session set single size source stack start static status stream string style sync
-    system table task test text thread timeout type update url user utils value view widget window
-    worker write xml zone
+    abstract access account adapter address application array async attempts auth backup balance
+    base bean block buffer builder byte cache callback channel check class client column command
+    config connection context controller copy count create current customer database debug default
+    delete dialog document dynamic element engine error event exception execute export factory field
+    file filter final format function get graph group handler hash header host http image index
+    input instance interface item java job json key layout length library link list load local
+    lookup main manager map max memory message method model module name network node number object
+    offset open option output package page path payload policy primary process project property
+    provider proxy public query queue quick read record report request resource response result
+    retry schema search server service session set single size source stack start static status
+    stream string style sync system table task test text thread timeout type update url user utils
+    value view widget window worker write xml zone
 """.split()
 
 RANDOM = "random"
@@ -88,7 +88,7 @@ class RandomnessModel:
 def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     """Learn from `token` and `is_random`. Nulls and characters outside ALPHABET are left out.
 
-    Only the counts of at most 2 * 66 * 66 transitions reach the driver. Without samples the two models
+    Only the counts of at most 2 * 66 * 66 transitions are collected. Without samples the two models
     are equal, and no token looks random.
     """
     runs = F.explode(F.regexp_extract_all("token", F.lit("[A-Za-z0-9+/_-]{2,}"), 0)).alias("run")
@@ -124,8 +124,9 @@ def _transition_probabilities(counts: dict[int, int]) -> dict[int, float]:
 def weakly_labelled_tokens(docs: DataFrame, max_rows: int = 500) -> DataFrame:
     """Training samples for a corpus that has none, from at most `max_rows` texts picked by hash.
 
-    Their words and numbers and the PROGRAMMING_WORDS, joined the ways programmers join them, are the
-    identifiers. Digests of those words, in the encodings that keys come in, are the random strings.
+    Their words and numbers and the PROGRAMMING_WORDS, joined the ways programmers join them, are
+    the identifiers. Digests of those words, in the encodings that keys come in, are the random
+    strings.
     """
     ids = corpus(docs).select(F.xxhash64("doc_id").alias("draw")).distinct()
     picked = F.broadcast(ids.orderBy("draw").limit(max_rows))
@@ -134,7 +135,8 @@ def weakly_labelled_tokens(docs: DataFrame, max_rows: int = 500) -> DataFrame:
     pairs = texts.select(parts.alias("parts")).select(
         F.inline(F.arrays_zip(F.col("parts").alias("a"), F.reverse("parts").alias("b")))
     )
-    draw, usual = F.abs(F.hash("a", "b") % 100_000), F.split(F.lit(" ".join(PROGRAMMING_WORDS)), " ")
+    draw = F.abs(F.hash("a", "b") % 100_000)
+    usual = F.split(F.lit(" ".join(PROGRAMMING_WORDS)), " ")
     a, b = (
         F.when(draw % 2 == 0, F.lower(name)).otherwise(usual[F.pmod(F.hash(name), F.size(usual))])
         for name in ("a", "b")
@@ -188,7 +190,9 @@ def redact_secrets(
         )
         return F.when(F.size(spans) == 0, F.col("text")).otherwise(F.array_join(clean, PLACEHOLDER))
 
-    return spread(docs).withColumn("text", let(_spans(whole_text(), model, min_log_ratio), redacted))
+    return spread(docs).withColumn(
+        "text", let(_spans(whole_text(), model, min_log_ratio), redacted)
+    )
 
 
 def _between(chars: Column, spans: Column, ends: Column) -> Column:
@@ -208,7 +212,10 @@ def _spans(text: Column, model: RandomnessModel, min_log_ratio: float) -> Column
         for rank, rule in enumerate(RULES)
     ]
     by_model = _matches(
-        text, Rule(RANDOM, _TOKEN), len(RULES), lambda token: model.looks_random(token, min_log_ratio)
+        text,
+        Rule(RANDOM, _TOKEN),
+        len(RULES),
+        lambda token: model.looks_random(token, min_log_ratio),
     )
 
     def without_covered(spans: Column) -> Column:
@@ -236,7 +243,9 @@ def _matches(text: Column, rule: Rule, rank: int, accept) -> Column:
         spans = F.zip_with(
             secrets,
             running(steps, lambda a, b: a + b),
-            lambda secret, end: F.struct(end - F.length(secret), F.lit(rank), end, F.lit(rule.kind)),
+            lambda secret, end: F.struct(
+                end - F.length(secret), F.lit(rank), end, F.lit(rule.kind)
+            ),
         )
         kept = F.filter(spans.cast(_SPANS), lambda _, i: accepted[i])
         return F.when(F.array_contains(accepted, True), kept).otherwise(F.array().cast(_SPANS))

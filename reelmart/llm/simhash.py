@@ -37,9 +37,9 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Per document: `doc_id`, `fingerprint`, `component_id`, and the `row_key` of its id and text.
 
-    Fingerprints link if at most `radius` bits differ, and `component_id` is the smallest doc_id that
-    links reach. Texts without words all have fingerprint 0. A row with a null id links like any
-    other, and `component_id` is null only if its whole group has no id.
+    Fingerprints link if at most `radius` bits differ, and `component_id` is the smallest doc_id
+    that links reach. Texts without words all have fingerprint 0. A row with a null id links like
+    any other, and `component_id` is null only if its whole group has no id.
     """
     return _groups(docs, shingle, radius, tile_rows).drop("group")
 
@@ -81,8 +81,10 @@ def link_fingerprints(distinct: DataFrame, radius: int, tile_rows: int = TILE_RO
         raise ValueError(f"radius must be from 0 to 31, not {radius}")
     count = distinct.count()
     masks = key_masks(count, radius)
-    cells = max(math.ceil(2 * count / tile_rows), math.ceil(shuffle_partitions(distinct) / len(masks)))
-    keyed = distinct.select("fingerprint", F.explode(F.lit(masks).cast("array<long>")).alias("mask"))
+    cells = math.ceil(max(2 * count / tile_rows, shuffle_partitions(distinct) / len(masks)))
+    keyed = distinct.select(
+        "fingerprint", F.explode(F.lit(masks).cast("array<long>")).alias("mask")
+    )
     key = F.xxhash64(F.col("fingerprint").bitwiseAND(F.col("mask")))
     keyed = keyed.withColumn("cell", F.pmod(key, F.lit(cells)))
 
@@ -120,7 +122,9 @@ def _groups(docs: DataFrame, shingle: int, radius: int, tile_rows: int) -> DataF
         return {"bits": fingerprints(texts, shingle)}
 
     fingerprint = per_text(docs.sparkSession, measure, "bits long")["bits"].alias("fingerprint")
-    rows = materialize(spread(corpus(docs)).select("doc_id", fingerprint, row_key().alias("row_key")))
+    rows = materialize(
+        spread(corpus(docs)).select("doc_id", fingerprint, row_key().alias("row_key"))
+    )
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     edges = link_fingerprints(distinct, radius, tile_rows)
     roots = connected_components(edges).toDF("fingerprint", "root")

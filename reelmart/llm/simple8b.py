@@ -1,9 +1,9 @@
 """Simple-8b coding of 32-bit ids, with escapes and a block index.
 
 See Anh and Moffat, "Index compression using 64-bit words" (2010). Each word has a selector in its
-top four bits and 1 to 240 equally wide slots in the other sixty, the first slot lowest. A slot holds
-an id plus one. Zero is the escape: the id is the next in a side list, so that one rare wide id does
-not widen its neighbours' slots. Every block of BLOCK_IDS ids starts a new word.
+top four bits and 1 to 240 equally wide slots in the other sixty, the first slot lowest. A slot
+holds an id plus one. Zero is the escape: the id is the next in a side list, so that one rare wide
+id does not widen its neighbours' slots. Every block of BLOCK_IDS ids starts a new word.
 
 An encoded segment is, all little-endian:
 

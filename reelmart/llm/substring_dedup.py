@@ -154,7 +154,7 @@ class _Block:
         )
 
     def _suspects(self, answers: pa.Table):
-        """Windows estimated repeated, their distinct digests, and these digests' shards and order."""
+        """Windows estimated repeated, their distinct digests, and the shards and order of those."""
         suspect = np.flatnonzero(_flags(answers, exact=False)[self._address_of])
         starts = self._starts[suspect]
         phrases = self._words.phrases(starts, starts + self._window)

@@ -129,7 +129,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return {"n_words": words.counts, "n_tokens": tokens, "n_unknown": unknown}
 
     counts = per_text(docs.sparkSession, measure, "n_words long, n_tokens long, n_unknown long")
-    return spread(corpus(docs)).select("doc_id", counts.alias("counts")).select("doc_id", "counts.*")
+    counted = spread(corpus(docs)).select("doc_id", counts.alias("counts"))
+    return counted.select("doc_id", "counts.*")
 
 
 @lru_cache(maxsize=1)

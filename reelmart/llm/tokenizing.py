@@ -43,8 +43,8 @@ class Encoder:
     """Gives the ids that the tokenizer gives for a whole text, without special tokens.
 
     Most tokenizers never merge across the end of a word, so texts are cut there and the pieces are
-    looked up. A new piece that is a plain word goes straight to the tokenizer's model. A tokenizer for
-    which this changes the ids of a probe text, or could cut an added token, gets whole texts.
+    looked up. A new piece that is a plain word goes straight to the tokenizer's model. A tokenizer
+    for which this changes the ids of a probe text, or could cut an added token, gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -119,7 +119,8 @@ class Encoder:
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Marks a closing mark after an ASCII letter, and a space or line feed after a solid character.
 
-    Solid, so surely not white space, are printable ASCII and the two-byte characters from U+00C0 on.
+    Solid, so surely not white space, are printable ASCII and the two-byte characters from U+00C0
+    on.
     """
     ends = np.zeros(len(data) + 1, bool)
     solid = (data > 0x20) & (data < 0x7F)

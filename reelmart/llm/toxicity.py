@@ -21,7 +21,7 @@ from reelmart.llm.training import fit_logistic, labelled_sample, sigmoid
 from reelmart.llm.words import Words, offsets_of, python_values, segment_sums
 from reelmart.scratch import materialize
 
-# Common English insults, words that report speech or mention a word, and words that address someone.
+# Common English insults, words that report speech or mention a word, and forms of address.
 INSULTS = """
     asshole bastard bitch cretin dumbass idiot idiots imbecile jackass moron morons scumbag stupid
 """.split()
@@ -50,7 +50,9 @@ REMEMBERED_WORDS = 1 << 18
 
 # Weights for 1 and the logarithms of all matches, the densest burst and the length, before labels.
 _PRIOR = np.array([-3.5, 2.5, 2.5, -1.0])
-_EVIDENCE = "n_words long, n_matches long, n_misspelt long, n_quoted long, mass double, burst double"
+_EVIDENCE = (
+    "n_words long, n_matches long, n_misspelt long, n_quoted long, mass double, burst double"
+)
 _WORD = np.dtype([("weight", "f4"), ("edits", "u1"), ("reports", "?"), ("addresses", "?")])
 
 
@@ -68,7 +70,9 @@ class ToxicityModel:
     weights: tuple[float, ...] = tuple(_PRIOR)
 
 
-def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> ToxicityModel:
+def train_toxicity_model(
+    docs: DataFrame, labels: DataFrame, max_rows: int = 12_000
+) -> ToxicityModel:
     """Learn `labels.toxic` from a sample of at most `max_rows` labelled documents.
 
     The regression is fitted on a third of the sample, with a lexicon from the other two, since a
@@ -90,10 +94,11 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = 12_
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per document: `doc_id`, a `score` from 0 to 1 that depends on the text alone, and its grounds.
+    """Per document: `doc_id`, a `score` from 0 to 1 by the text alone, and its grounds.
 
-    These are `n_words`, `n_matches`, `n_misspelt`, `n_quoted`, the weight of all matches (`mass`) and
-    the most of it in 50 words (`burst`). An empty text scores as any short text without a match.
+    These are `n_words`, `n_matches`, `n_misspelt`, `n_quoted`, the weight of all matches (`mass`)
+    and the most of it in 50 words (`burst`). An empty text scores as any short text without a
+    match.
     """
 
     def measure(texts: pa.Array) -> dict:

@@ -17,7 +17,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     """Up to `max_rows` distinct texts, with their `label` as 0 or 1 and a random number `draw`.
 
     Ids are picked by hash from the labelled ones that `docs` has, so every run picks the same. Null
-    labels are left out, and where labels of one id or text disagree the higher one counts.
+    labels are left out, and where labels of one id or text disagree the higher one counts. Of
+    several texts with one id, the first in sort order is taken.
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col(label).cast("int").alias("label"))
     known = known.dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
@@ -25,6 +26,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     picked = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     # At most max_rows ids, so they can be broadcast and the corpus is not shuffled.
     rows = corpus(docs).join(F.broadcast(picked), "doc_id")
+    rows = rows.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     distinct = rows.groupBy("text").agg(F.max(F.col("label") > 0).cast("int").alias("label"))
     return materialize(distinct.withColumn("draw", F.xxhash64("text").bitwiseAND(0x7FFFFFFF)))
 

@@ -30,7 +30,7 @@ def prose(seed: int, n_words: int) -> str:
 
 
 def odd_rows() -> list[tuple[int | None, str | None]]:
-    """Null, empty, blank and very long texts, odd white space, and repeated, null and extreme ids."""
+    """Null, empty, blank and very long texts, odd white space; repeated, null, extreme ids."""
     shared = prose(1, 40)
     return [
         (1, None),

@@ -37,7 +37,9 @@ def planted():
         if words and dice.random() < 0.5:
             words[dice.randrange(len(words))] = "edited"
         passage = " ".join(words).upper() + "!!" if doc_id % 7 == 0 else " ".join(words)
-        rows.append((doc_id, f"{prose(doc_id, doc_id % 30)} {passage}\n{prose(doc_id + 200, doc_id % 3)}"))
+        rows.append(
+            (doc_id, f"{prose(doc_id, doc_id % 30)} {passage}\n{prose(doc_id + 200, doc_id % 3)}")
+        )
     exact = {
         (doc_id, item_id): similarity
         for doc_id, text in rows
@@ -66,7 +68,9 @@ def test_same_matches_without_broadcasts(spark, settings, monkeypatch, planted):
 
 @pytest.mark.parametrize("radius", [0, 5, 6, 17])
 def test_index_reaches_every_fingerprint_within_the_radius(radius):
-    dice, variants = random.Random(radius), decontamination._variants(radius // decontamination.BLOCKS)
+    dice, variants = random.Random(radius), decontamination._variants(
+        radius // decontamination.BLOCKS
+    )
     for _ in range(500):
         flipped = sum(1 << bit for bit in dice.sample(range(64), radius))
         assert any(flipped & mask == flips % 2**64 for _, mask, flips in variants)
@@ -74,12 +78,16 @@ def test_index_reaches_every_fingerprint_within_the_radius(radius):
 
 def test_odd_rows_and_odd_items(spark):
     leak = prose(4, 50)
-    items = spark.createDataFrame([(1, leak), (1, leak), (None, leak), (2, None), (3, " ?! ")], ITEMS)
+    items = spark.createDataFrame(
+        [(1, leak), (1, leak), (None, leak), (2, None), (3, " ?! ")], ITEMS
+    )
     docs = table(spark, odd_rows())
     flagged = flag_contaminated(docs, items)
     assert not runs_python(flagged)
     assert bag(flagged.select("doc_id", "contaminated", "n_items")) == bag(
-        (doc_id, holds, 2 * holds) for doc_id, text in odd_rows() for holds in [leak in (text or "")]
+        (doc_id, holds, 2 * holds)
+        for doc_id, text in odd_rows()
+        for holds in [leak in (text or "")]
     )
     clean = [row for row in docs.collect() if leak not in (row.text or "")]
     assert bag(drop_contaminated(docs, items)) == bag(clean)

@@ -20,7 +20,9 @@ def tokens(text):
 def random_network(units=7):
     unigram = np.full(units, 1 / units)
     size = len(LogBilinear.initial(unigram).vector)
-    return LogBilinear(np.random.default_rng(0).normal(0, 0.3, size).astype(np.float32), units), unigram
+    return LogBilinear(
+        np.random.default_rng(0).normal(0, 0.3, size).astype(np.float32), units
+    ), unigram
 
 
 def test_probabilities_add_up_to_one():
@@ -56,13 +58,20 @@ def test_counts_are_exact_whatever_the_head(spark, settings, head_words):
 
     total = counts.total() + len(counts) + 1
     expected = [
-        (str(doc_id), len(seen), sum(map(bool, seen)), sum(math.log10((c + 1) / total) for c in seen))
+        (
+            str(doc_id),
+            len(seen),
+            sum(map(bool, seen)),
+            sum(math.log10((c + 1) / total) for c in seen),
+        )
         for doc_id, text in rows
         for seen in [[counts[token] for token in tokens(text)]]
     ]
     scored = score_documents(table(spark, rows), model).collect()
     assert all(-math.inf < row.score < 0 for row in scored)
-    for row, wanted in zip(sorted((str(r[0]), *r[1:4]) for r in scored), sorted(expected), strict=True):
+    for row, wanted in zip(
+        sorted((str(r[0]), *r[1:4]) for r in scored), sorted(expected), strict=True
+    ):
         assert row == pytest.approx(wanted)
 
 

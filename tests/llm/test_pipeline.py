@@ -30,7 +30,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, sample_dir):
         before, docs = docs, materialize(stage(spark, docs, sample_dir))
         assert docs.dtypes == before.dtypes
         survivors.append({row.doc_id: row for row in docs.where("doc_id > 5000").collect()})
-    assert [sorted(rows) for rows in survivors] == [[5002, 5003, 5004], [5003, 5004], [5004], [5004]]
+    assert [sorted(rows) for rows in survivors] == [
+        [5002, 5003, 5004], [5003, 5004], [5004], [5004]
+    ]
     redacted = survivors[-1][5004]
     assert redacted.text.endswith("password = [SECRET]")
     assert redacted.n_chars == len(redacted.text)

@@ -19,7 +19,9 @@ def brute_force(text):
     words = words_of(text)
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = len({i + k for i, window in enumerate(windows) if seen[window] > 1 for k in range(5)})
+    repeated = len(
+        {i + k for i, window in enumerate(windows) if seen[window] > 1 for k in range(5)}
+    )
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     failed = len(words) < 10 or 100 * repeated > 20 * len(words)

@@ -45,13 +45,29 @@ def random_key(dice, length=32):
 
 @pytest.fixture(scope="module")
 def model(spark, sample_dir):
-    return train_randomness_model(weakly_labelled_tokens(read_table(spark, sample_dir, "documents")))
+    return train_randomness_model(
+        weakly_labelled_tokens(read_table(spark, sample_dir, "documents"))
+    )
 
 
 def test_rules_match_a_regex_engine(spark, model):
     dice = random.Random(0)
     parts = [
-        *["token", "PassWd", "api_key", "APIKEY", "ſecret", "=", ": ", '"', "'", " ", "\n", "😀", "é"],
+        *[
+            "token",
+            "PassWd",
+            "api_key",
+            "APIKEY",
+            "ſecret",
+            "=",
+            ": ",
+            '"',
+            "'",
+            " ",
+            "\n",
+            "😀",
+            "é",
+        ],
         *["abc", "hunter22", "AKIA", "EXAMPLE1", "0123456789ab", "deadbeefcafe"],
     ]
     rows = [(100 + i, "".join(dice.choices(parts, k=dice.randrange(60)))) for i in range(1500)]

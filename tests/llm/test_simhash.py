@@ -49,8 +49,12 @@ def random_walks(count, seed=0):
 def test_bit_sliced_comparison_finds_exactly_the_close_pairs(radius):
     values = random_walks(300)
     stored, dice = np.array(values, np.uint64), np.random.default_rng(radius)
-    first, end = dice.integers(0, 150, len(values)), dice.integers(100, len(values) + 1, len(values))
-    found = [pair for slab in close_pairs(stored, stored, first, end, radius) for pair in zip(*slab)]
+    first, end = dice.integers(0, 150, len(values)), dice.integers(
+        100, len(values) + 1, len(values)
+    )
+    found = [
+        pair for slab in close_pairs(stored, stored, first, end, radius) for pair in zip(*slab)
+    ]
     assert sorted(found) == [
         (i, j)
         for i, value in enumerate(values)
@@ -89,7 +93,11 @@ def test_groups_of_odd_rows_and_chains(spark, settings, rows):
     values = {value for _, value in prints}
     group = components(values, all_links(values, 4))
     expected = [
-        (doc_id, value, min((i for i, v in prints if i is not None and v in group[value]), default=None))
+        (
+            doc_id,
+            value,
+            min((i for i, v in prints if i is not None and v in group[value]), default=None),
+        )
         for doc_id, value in prints
     ]
     found = near_duplicate_groups(table(spark, rows)).collect()
@@ -99,7 +107,9 @@ def test_groups_of_odd_rows_and_chains(spark, settings, rows):
 def test_one_unchanged_row_of_each_group_stays(spark, rows):
     docs, values = table(spark, rows), {fingerprint(text) for _, text in rows}
     group, kept = components(values, all_links(values, 4)), drop_near_duplicates(docs).collect()
-    assert bag([group[fingerprint(row.text)]] for row in kept) == bag([g] for g in {*group.values()})
+    assert bag([group[fingerprint(row.text)]] for row in kept) == bag(
+        [g] for g in {*group.values()}
+    )
     assert bag(kept) <= bag(docs)
     assert {1, 5, 50, 100} <= {row.doc_id for row in kept}
 

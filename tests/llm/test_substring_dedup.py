@@ -25,7 +25,9 @@ def brute_force(rows, width):
             for step in range(width)
         }
         words = words_of(text)
-        yield doc_id, len(words), len(gone), " ".join(w for i, w in enumerate(words) if i not in gone)
+        yield doc_id, len(words), len(gone), " ".join(
+            w for i, w in enumerate(words) if i not in gone
+        )
 
 
 def test_odd_rows(spark):
@@ -40,7 +42,9 @@ def test_overlapping_passages_whatever_the_blocks(spark, block_bytes):
     for doc_id in dice.sample(range(1000), 300):
         start = dice.randrange(len(source))
         passage = " ".join(source[start : start + dice.randrange(12)])
-        rows.append((doc_id, f"{prose(doc_id, 9)} {passage} in a third of all rows"[: dice.randrange(400)]))
+        rows.append(
+            (doc_id, f"{prose(doc_id, 9)} {passage} in a third of all rows"[: dice.randrange(400)])
+        )
     result = remove_repeated_passages(table(spark, rows), window=4, block_bytes=block_bytes)
     assert bag(result) == bag(brute_force(rows, 4))
 

@@ -23,7 +23,9 @@ def test_round_trip_of_any_range(runs, start, length):
     ids = np.concatenate([*parts, [2**32 - 1] * (start % 2)]).astype(np.uint32)
     segment = simple8b.encode(ids)
     assert np.array_equal(simple8b.decode(segment), ids)
-    assert np.array_equal(simple8b.decode(segment, start, start + length), ids[start : start + length])
+    assert np.array_equal(
+        simple8b.decode(segment, start, start + length), ids[start : start + length]
+    )
 
 
 def test_words_hold_as_many_ids_as_fit():
@@ -80,7 +82,9 @@ def test_store_is_one_stream_in_id_order(spark, settings, tmp_path):
     )
     ids = [row.doc_id for row in stored]
     assert ids == [None, None, *sorted(filter(None, ids))]
-    assert [row.start for row in stored] == np.cumsum([0, *(r.n_tokens for r in stored)])[:-1].tolist()
+    assert [row.start for row in stored] == np.cumsum(
+        [0, *(r.n_tokens for r in stored)]
+    )[:-1].tolist()
 
 
 def test_empty_table(spark, tmp_path):
