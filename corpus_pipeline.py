@@ -2,9 +2,9 @@
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 
-TABLES holds `documents`, `labels` and `benchmark` as Parquet. Each stage takes (spark, docs, TABLES)
-and works on all that the one before kept. All but the last return the columns of `docs`, whatever
-they are, and an empty input passes through every stage.
+TABLES holds `documents`, `labels` and `benchmark` as Parquet. Each stage takes (spark, docs,
+TABLES) and works on all that the one before kept. All but the last return the columns of `docs`,
+whatever they are, and an empty input passes through every stage.
 """
 
 import argparse
@@ -58,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, each written as Parquet to the shared folder and read back."""
+    """Apply all stages to `documents`. Each is written to the shared folder and read back."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
