@@ -338,7 +338,9 @@ def report(run: Run) -> None:
         raise SystemExit(f"{run.options.report} has no parameter {', '.join(sorted(unknown))}")
     given = {name: parsers[name](value) for name, value in run.options.set}
     with run.source.frozen() as still:
-        write_parquet_snappy(compute(run.spark, still, **given), run.options.output, "errorifexists")
+        write_parquet_snappy(
+            compute(run.spark, still, **given), run.options.output, "errorifexists"
+        )
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

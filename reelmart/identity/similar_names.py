@@ -2,8 +2,8 @@
 
 Names are folded, so case, accents, script and the order of first and last name do not matter,
 and an account's former names count too. Two names match if one part is equal and the other is
-equal, one typing slip apart, or longer by an ending. All names take part, whatever their length, and
-a threshold on their similarity decides.
+equal, one typing slip apart, or longer by an ending. All names take part, whatever their length,
+and a threshold on their similarity decides.
 
 Names are never compared in pairs. Each gives one pattern per possible slip, such as `sm?th`, and
 names that share a pattern match by construction. Each is suggested for the oldest account with
@@ -114,8 +114,8 @@ def _cuts(spellings: DataFrame) -> DataFrame:
     """A row for each place at which either part of a name can be cut, in time linear in its length.
 
     `key` hashes the other part and the letters before the cut. `tail0` hashes those after it, and
-    `tail1` and `tail2` all but the first one and two of them. Both kinds are a running XOR of hashes
-    of a letter and its distance from the start or the end.
+    `tail1` and `tail2` all but the first one and two of them. Both kinds are a running XOR of
+    hashes of a letter and its distance from the start or the end.
     """
     name = F.xxhash64("one", "other")
     # A name grows into dozens of patterns, so its size on disk would give too few tasks.
@@ -139,7 +139,8 @@ def _cuts(spellings: DataFrame) -> DataFrame:
     part = Window.partitionBy("name", "side").orderBy("position")
     left = F.col("size") - F.col("position")
     from_start, from_end = F.xxhash64("letter", "position"), F.xxhash64("letter", left)
-    whole = F.bit_xor(from_end).over(part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    everything = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole = F.bit_xor(from_end).over(everything)
     tail1 = whole.bitwiseXOR(F.bit_xor(from_end).over(part))
     head = F.bit_xor(from_start).over(part).bitwiseXOR(from_start)
     return cuts.withColumns(

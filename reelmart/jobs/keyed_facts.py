@@ -1,9 +1,10 @@
 """Fact loads that go by what is stored, and not by a mark.
 
 A mark cannot describe a load that left rows out, nor see a row that turns up below it. These facts
-keep `rental_id` and `payment_id` instead, so each run adds exactly the payments that the table lacks.
-The rows are their own record of progress, and no stop can keep one and lose the other. A table is
-loaded either this way or by mark, never both. Rows that are already stored are not corrected.
+keep `rental_id` and `payment_id` instead, so each run adds exactly the payments that the table
+lacks. The rows are their own record of progress, and no stop can keep one and lose the other. A
+table is loaded either this way or by mark, never both. Rows that are already stored are not
+corrected.
 """
 
 from pyspark.sql import DataFrame
@@ -56,7 +57,8 @@ def refresh_all_rental_fact(source: Source, warehouse: Warehouse) -> Written:
     """
     table = warehouse.table("fact_rental_sql")
     rental, *lookups = source.tables(*COMPLETE_TABLES)
-    payment, accounts = source.table("payment"), source.table("rental_customer").select("customer_id")
+    payment, customer = source.tables("payment", "rental_customer")
+    accounts = customer.select("customer_id")
 
     def facts_of(rentals: DataFrame, payments: DataFrame) -> DataFrame:
         complete = facts.rental_keys(complete_rentals(rentals, *lookups))
@@ -79,7 +81,9 @@ def refresh_all_rental_fact(source: Source, warehouse: Warehouse) -> Written:
         placeholders = stored.where(F.col("payment_id").isNull()).join(now_paid, "rental_id")
         orphans = join_lookup(stored, accounts, "customer_id", "left_anti", spread_by="rental_id")
         outgoing = union_by_name(rows.select(*KEY, FILE) for rows in (placeholders, orphans))
-        return written(table, delete_and_insert(table, scratch.materialize(outgoing), KEY, incoming))
+        return written(
+            table, delete_and_insert(table, scratch.materialize(outgoing), KEY, incoming)
+        )
 
 
 def is_keyed(table: Table) -> bool:

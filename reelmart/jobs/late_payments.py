@@ -45,8 +45,10 @@ def merge_delivery(
         scope = None
         if table.exists():
             ids = rental.select("rental_id").union(payment.select("rental_id")).dropna()
-            scope = F.col(ID_BUCKET).isin([b for (b,) in ids.select(_id_bucket()).distinct().collect()])
-        rows = match_payments(table, held, facts.rental_keys(complete), payment, finish, scope=scope)
+            buckets = ids.select(_id_bucket()).distinct().collect()
+            scope = F.col(ID_BUCKET).isin([bucket for (bucket,) in buckets])
+        rentals = facts.rental_keys(complete)
+        rows = match_payments(table, held, rentals, payment, finish, scope=scope)
         return written(table, rows)
 
 

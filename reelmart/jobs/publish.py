@@ -56,7 +56,9 @@ def publish_star(source: Source, root: str) -> None:
             for name, (build, inputs) in FACTS.items()
         }
         for name, dimension in DIMENSIONS.items():
-            jobs[name] = pool.submit(store, name, dimension.build(still.stored(dimension.source_table)))
+            jobs[name] = pool.submit(
+                store, name, dimension.build(still.stored(dimension.source_table))
+            )
         tables = {name: job.result() for name, job in jobs.items()}
 
     dates = union_by_name(_read(spark, root, tables[name]).select("rental_date") for name in FACTS)

@@ -38,7 +38,7 @@ def fact_rental_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_predicate_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the paid facts of 2024, then those from 3.00 up, then the rest, and then nothing."""
     source, warehouse = _trial(spark, data_dir)
-    paid_in_2024 = "payment_date >= TIMESTAMP_NTZ '2024-01-01' AND payment_date < TIMESTAMP_NTZ '2025-01-01'"
+    paid_in_2024 = "payment_date >= '2024-01-01' AND payment_date < '2025-01-01'"
     for condition in (paid_in_2024, "amount >= 3.00", None, None):
         keyed_facts.load_paid_facts(source, warehouse, condition, numbered=True)
     return warehouse.read("fact_rental").drop(*keyed_facts.KEY)

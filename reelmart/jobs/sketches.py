@@ -29,10 +29,11 @@ def update_customer_sketches(
         chosen = FrameSource(source.spark, {"rental": rental}, still)
         sketches = estimates.customer_sketches(paid_rentals(chosen))
         if months and table.exists():
-            sketches = sketches.unionByName(table.read().where(~F.col("month_id").isin(list(months))))
+            others = table.read().where(~F.col("month_id").isin(list(months)))
+            sketches = sketches.unionByName(others)
         return written(table, table.overwrite(sketches))
 
 
 def distinct_customers(warehouse: Warehouse) -> DataFrame:
-    """Distinct paying customers by store, month, both and neither, from the stored sketches alone."""
+    """Distinct paying customers by store, month, both and neither, from the sketches alone."""
     return estimates.distinct_customers(warehouse.read("customer_sketches"))

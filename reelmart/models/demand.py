@@ -90,7 +90,11 @@ def _features(start: date) -> list[Column]:
     return [
         *(F.weekday(day) == weekday for weekday in range(1, 7)),
         F.coalesce(is_holiday(day), F.lit(False)),
-        *(wave(angle * (turns + 1)) for turns in range(SEASON_HARMONICS) for wave in (F.sin, F.cos)),
+        *(
+            wave(angle * turns)
+            for turns in range(1, SEASON_HARMONICS + 1)
+            for wave in (F.sin, F.cos)
+        ),
         (F.month(day) == 12) & (F.dayofmonth(day) >= 24),
         F.tanh(F.datediff(day, F.lit(start)) / TREND_REACH),
     ]

@@ -48,7 +48,9 @@ def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """
     if is_small(rows) or keys.count() > MAX_BROADCAST_KEYS:
         return rows
-    digest = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys.columns))
+    digest = F.xxhash64(
+        *(F.col(name).try_cast(rows.schema[name].dataType) for name in keys.columns)
+    )
     wanted = F.broadcast(keys.select(digest.alias("_wanted")))
     return rows.join(wanted, digest == F.col("_wanted"), "left_semi")
 

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 # Leaves of a plan that read no table.
 _TABLELESS = {"CTERelationRef", "LocalRelation", "OneRowRelation", "Range", "UnionLoopRef"}
 
+# A semicolon that only more of them, white space and comments follow. It may lie in a string.
+_CLOSING_SEMICOLON = re.compile(r";(?=(\s|;|--.*$|/\*(?s:.*?)\*/)*\Z)", re.MULTILINE)
+
 
 def sql_over_frames(
     spark: SparkSession, statement: str, frames: Mapping[str, DataFrame]
@@ -42,7 +45,7 @@ def sql_over_frames(
 
 def _analyze(spark: SparkSession, clause: str, statement: str) -> DataFrame:
     """In brackets only a query parses. Spark's parser also tells which semicolon ends it."""
-    ends = [match.start() for match in re.finditer(r"(?=;(\s|;|--.*|/\*(?s:.*?)\*/)*+\Z)", statement)]
+    ends = [match.start() for match in _CLOSING_SEMICOLON.finditer(statement)]
     errors = []
     for end in [len(statement), *ends]:
         try:
@@ -55,7 +58,9 @@ def _analyze(spark: SparkSession, clause: str, statement: str) -> DataFrame:
 def _tables_read(plan, alias: str | None = None) -> Iterator[str]:
     """The views and tables in an analyzed plan and its subqueries, where scopes are resolved."""
     kind = plan.nodeName()
-    below = [seq.apply(i) for seq in (plan.children(), plan.subqueries()) for i in range(seq.size())]
+    below = [
+        seq.apply(i) for seq in (plan.children(), plan.subqueries()) for i in range(seq.size())
+    ]
     if kind == "View":
         yield plan.desc().identifier().table()
     elif not below and kind not in _TABLELESS:

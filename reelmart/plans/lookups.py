@@ -79,8 +79,9 @@ def join_payment_left(
 ) -> DataFrame:
     """One row per rental and payment, and one with null payment columns per unpaid rental.
 
-    If some `rental_id` has a flood of payments, this is written as paid plus unpaid rentals, because
-    Spark cannot split the optional side of an outer join. Otherwise payments are scanned once.
+    If some `rental_id` has a flood of payments, this is written as paid plus unpaid rentals,
+    because Spark cannot split the optional side of an outer join. Otherwise payments are scanned
+    once.
     """
     # With the same filter on both branches, they share the shuffles that produced the rentals.
     rental = rental.where(F.col("rental_id").isNotNull())

@@ -59,7 +59,8 @@ def complete_rentals(
 ) -> DataFrame:
     sample = KeySample(rental, "staff_id", "inventory_id", "customer_id")
     credited = credit_store(rental, staff, store, sample)
-    return join_customer(with_film(credited, inventory, film, film_columns, sample), customer, sample)
+    filmed = with_film(credited, inventory, film, film_columns, sample)
+    return join_customer(filmed, customer, sample)
 
 
 def payment_totals(payment: DataFrame) -> DataFrame:

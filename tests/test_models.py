@@ -185,6 +185,8 @@ def test_one_stray_date_does_not_ruin_a_short_history(spark, large_sample_dir, s
     found = demand.forecast_demand(recent.unionByName(extra), store, start, end).toPandas()
 
     last_year = recent.where(F.datediff(F.lit(start), "rental_date").between(1, 365))
-    average = found.store_id.map(dict(last_year.groupBy("store_id").count().collect())).fillna(0) / 365
+    average = found.store_id.map(
+        dict(last_year.groupBy("store_id").count().collect())
+    ).fillna(0) / 365
     error = ((found.actual_rentals - found.predicted_rentals) ** 2).sum()
     assert error <= 0.8 * ((found.actual_rentals - average) ** 2).sum()

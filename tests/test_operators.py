@@ -208,7 +208,9 @@ def test_sql_reads_no_table_that_was_not_supplied(spark, tmp_path, statement):
     spark.range(3).createOrReplaceTempView("secret")
     try:
         with pytest.raises(ValueError, match="not supplied: (secret|.*parquet)"):
-            sql_over_frames(spark, statement.format(folder=tmp_path / "secret"), {"a": spark.range(1)})
+            sql_over_frames(
+                spark, statement.format(folder=tmp_path / "secret"), {"a": spark.range(1)}
+            )
     finally:
         spark.catalog.dropTempView("secret")
 

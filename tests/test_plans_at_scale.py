@@ -112,7 +112,9 @@ def test_the_sql_report_sums_hot_keys_before_joining_them(spark, no_adaptive_hel
         return spark.range(count).select(*(F.col("id").alias(name) for name in names))
 
     hot = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 50)
-    rental = spark.range(30_000).select("id", hot, hot).toDF("rental_id", "staff_id", "inventory_id")
+    rental = spark.range(30_000).select("id", hot, hot).toDF(
+        "rental_id", "staff_id", "inventory_id"
+    )
     frames = {
         "rental": rental,
         "payment": keyed(30_000, "rental_id", "amount"),

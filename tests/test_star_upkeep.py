@@ -23,7 +23,9 @@ def test_a_filtered_load_leaves_the_rest_for_later_runs(spark, warehouse):
     with pytest.raises(Crash), crash_at_move(1):
         keyed_facts.load_paid_facts(source, warehouse, "amount > 3", numbered=True)
     for condition, added in (("amount > 3", 1), ("amount > 0 AND store_id = 7", 2), (None, 1)):
-        assert keyed_facts.load_paid_facts(source, warehouse, condition, numbered=True).rows == added
+        assert keyed_facts.load_paid_facts(
+            source, warehouse, condition, numbered=True
+        ).rows == added
 
     late = shop(spark, rental=[rental(1)], payment=[*split_bill, payment(2, 1)])
     keyed_facts.load_paid_facts(late, warehouse, numbered=True)
@@ -45,7 +47,9 @@ def test_loads_by_key_and_by_mark_do_not_mix(spark, tmp_path):
 
 
 def test_a_refresh_leaves_what_a_full_build_would(spark, tmp_path):
-    rentals = [rental(5), rental(6), rental(7, "2024-02-02", customer_id=2), rental(8, customer_id=3)]
+    rentals = [
+        rental(5), rental(6), rental(7, "2024-02-02", customer_id=2), rental(8, customer_id=3)
+    ]
     payments = [payment(50, 5), payment(80, 8)]
     before = shop(spark, rental=rentals, payment=payments, rental_customer=accounts(1, 2))
     # Account 2 is gone and 3 has come. A rental and a payment have ids below the stored ones.
