@@ -7,8 +7,18 @@ texts and ids, so they are small enough to keep and to compare between runs.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.llm import decontamination, language_model, packing, quality, secret_scan
-from reelmart.llm import simhash, substring_dedup, token_counts, token_files, toxicity
+from reelmart.llm import (
+    decontamination,
+    language_model,
+    packing,
+    quality,
+    secret_scan,
+    simhash,
+    substring_dedup,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from reelmart.llm.tokenizing import tokenizer_path
 from reelmart.scratch import new_folder
 
