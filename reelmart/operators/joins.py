@@ -11,6 +11,7 @@ from reelmart.operators.skew import SALT, KeySample, is_small, salted
 
 # 16 MB of hashes.
 MAX_BROADCAST_KEYS = 2_000_000
+MAX_STREAM_LOOKUP_ROWS = 100_000
 
 
 def join_lookup(
@@ -32,7 +33,8 @@ def join_lookup(
     Choose `null_safe` where null is a value, or the lookup is an aggregate; see `join_null_safe`.
     """
     on = [on] if isinstance(on, str) else list(on)
-    if is_small(lookup):
+    # A stream cannot be sampled for hot keys, so its lookup is counted if its size is unknown.
+    if is_small(lookup) or (rows.isStreaming and lookup.count() <= MAX_STREAM_LOOKUP_ROWS):
         lookup = F.broadcast(lookup)
     else:
         rows, lookup, on = salted(rows, lookup, on, spread_by, keys_from)

@@ -82,7 +82,7 @@ def run(folder, warehouse):
             streams_sql.DAILY_TAKINGS,
         ),
     ],
-    ids=["job by job", "whole star", "held rentals", "stream"],
+    ids=["job by job", "by key", "whole star", "held rentals", "stream"],
 )
 def test_commands_build_on_each_other(run, folder, warehouse, lines, table, sql):
     for line in lines:
