@@ -9,8 +9,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.identity import queries as identity_queries
-from reelmart.jobs import dimensions, facts, keyed_facts, kiosk, late_customers, late_payments
-from reelmart.jobs import maintenance, publish, sketches, star
+from reelmart.jobs import (
+    dimensions,
+    erasure,
+    facts,
+    keyed_facts,
+    kiosk,
+    late_customers,
+    late_payments,
+    maintenance,
+    publish,
+    sketches,
+    star,
+)
 from reelmart.models import queries as model_queries
 from reelmart.plans import queries as table_queries
 from reelmart.quality import queries as audit_queries
@@ -41,6 +52,7 @@ OPTIONS = {
     "--join-in-database": {"action": "store_true", "help": "let the source database do the join"},
     "--where": {"help": "a SQL condition; a later run still loads the facts that it leaves out"},
     "--month": {"action": "append", "type": int, "metavar": "YYYYMM", "help": "default: all"},
+    "--accounts": {"required": True, "help": "Parquet data with the column customer_id"},
     "--hold": {"action": "store_true", "help": "keep rentals of unknown customers for a replay"},
     "--only-new": {"action": "store_true", "help": "append new members and replace nothing"},
     "--fact-folder": {"action": "append", "help": "default: the warehouse's paid-rental fact"},
@@ -128,6 +140,14 @@ def fact_rental_where(run: Run) -> None:
     keyed_facts.load_paid_facts(run.source, run.warehouse, run.options.where, numbered=True)
 
 
+@command("--target", "--accounts")
+def erase_customers(run: Run) -> None:
+    """Erase accounts from the star, and print the folders of old files that must still go."""
+    accounts = run.spark.read.parquet(run.options.accounts)
+    for folder in erasure.erase_customers(run.warehouse, accounts).to_purge:
+        print(folder)
+
+
 @command(*_LOAD, "--month")
 def sketch_customers(run: Run) -> None:
     """Update the stored sketches of each store's paying customers in some or all months."""

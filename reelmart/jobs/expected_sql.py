@@ -156,3 +156,14 @@ FACTS_BY_FIRST_CONDITION_MET = f"""
            CASE WHEN year(payment_date) = 2024 THEN 1 WHEN amount >= 3 THEN 2 ELSE 3 END AS load_no
     FROM {PAID}
 """
+
+FACTS_AFTER_ERASURE = f"""
+    SELECT amount, rental_date, {yyyymmdd("rental_date")} AS date_id,
+           if(c.customer_id IS NOT NULL AND s.customer_id IS NULL, NULL, p.customer_id)
+               AS customer_id,
+           film_id, p.store_id, 'static' AS partition_date,
+           c.customer_id IS NOT NULL AND s.customer_id IS NOT NULL AS in_dimension
+    FROM {PAID} p
+    LEFT JOIN rental_customer c ON c.customer_id = p.customer_id
+    LEFT JOIN customer_snapshot s ON s.customer_id = p.customer_id
+"""

@@ -6,9 +6,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.jobs import dimensions, facts, keyed_facts, kiosk, late_customers, maintenance
-from reelmart.jobs import sketches, star
+from reelmart.jobs import (
+    dimensions,
+    erasure,
+    facts,
+    keyed_facts,
+    kiosk,
+    late_customers,
+    maintenance,
+    sketches,
+    star,
+)
 from reelmart.operators.columns import PARTITION_COLUMN, tag_partition
+from reelmart.operators.joins import flag_known
 from reelmart.plans import calendar
 from reelmart.scratch import new_folder
 from reelmart.sources import FolderSource
@@ -44,6 +54,18 @@ def fact_predicate_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("fact_rental").drop(*keyed_facts.KEY)
 
 
+def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the accounts that the later extract lacks, and read the paid facts back."""
+    source, warehouse = _trial(spark, data_dir)
+    dimensions.load_dimension(source, warehouse, "dim_customer")
+    for name in facts.FACTS:
+        facts.load_fact(source, warehouse, name)
+    earlier, later = source.tables("rental_customer", "customer_snapshot")
+    erasure.erase_customers(warehouse, earlier.join(later, "customer_id", "left_anti"))
+    members = warehouse.read("dim_customer").selectExpr("customer_key AS customer_id")
+    return flag_known(warehouse.read("fact_rental"), members, "customer_id", "in_dimension")
+
+
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a customer sketch per store and month, and estimate all totals from those."""
     source, warehouse = _trial(spark, data_dir)

@@ -1,12 +1,23 @@
-"""Loads by key, the refresh of the whole star, its publication, and the stored sketches."""
+"""Loads by key, the refresh of the whole star, its publication, erasure, and stored sketches."""
 
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from reelmart.filesystem import FileSystem
-from reelmart.jobs import facts, keyed_facts, maintenance, publish, sketches, star
+from reelmart.jobs import (
+    dimensions,
+    erasure,
+    facts,
+    keyed_facts,
+    maintenance,
+    publish,
+    sketches,
+    star,
+)
+from reelmart.storage.merge import synchronize
 from reelmart.warehouse import Warehouse
 from tests.compare import rows_of
 from tests.faults import Crash, crash_after_publishing, crash_at_move, data_files
@@ -106,6 +117,37 @@ def test_a_publication_shows_whole_tables_wherever_it_stops(spark, tmp_path, sto
     assert pq.read_table(calendar)["date_id"].to_pylist() == [20240101, 20240501]
 
 
+def test_a_stopped_erasure_is_finished_and_names_every_file_that_is_left(spark, warehouse):
+    rentals = [rental(1), rental(2, customer_id=2), rental(3, customer_id=99)]
+    members = accounts(*range(1, 31))
+    paid = [payment(i, i) for i in (1, 2, 3)]
+    source = shop(spark, rental=rentals, payment=paid, rental_customer=members)
+    for name in facts.FACTS:
+        facts.load_fact(source, warehouse, name)
+    # Account 1 has a masked earlier version as well.
+    dimension = warehouse.table("dim_customer")
+    stored = dimensions.DIMENSIONS["dim_customer"].build(source.table("rental_customer"))
+    dimension.append(stored.coalesce(1))
+    moved = stored.withColumn("store_id", F.when(F.col("customer_key") == 1, 7).cast("long"))
+    synchronize(dimension, moved, ["customer_key"])
+    assert dimension.masked_files()
+
+    gone = spark.createDataFrame([(1,), (1,), (None,)], "customer_id long")
+    with pytest.raises(Crash), crash_after_publishing():
+        erasure.erase_customers(warehouse, gone)
+    report = erasure.erase_customers(warehouse, gone)
+    assert report.rows == {"dim_customer": 0, "fact_rental": 1, "fact_rental_sql": 1}
+    assert rows_of(warehouse.read("fact_rental").select("customer_id")) == [(None,), (2,), (99,)]
+    assert warehouse.read("dim_customer").count() == 29
+
+    purged = {file for folder in report.to_purge for file in data_files(folder)}
+    for file in data_files(warehouse.root) - purged:
+        columns = pq.read_table(file).to_pydict()
+        assert 1 not in columns.get("customer_id", columns.get("customer_key"))
+    with crash_after_publishing():
+        assert not any(erasure.erase_customers(warehouse, gone).rows.values())
+
+
 def test_sketches_are_updated_by_month_and_read_without_sources(spark, warehouse):
     def paid(*visits):
         rentals = [rental(i, day, customer_id=who) for i, (day, who) in enumerate(visits)]
