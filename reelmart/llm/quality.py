@@ -26,6 +26,7 @@ KEEP_FROM = 0.5
 
 HASH_BITS = 17
 ROWS_PER_MODEL = 1000
+FEATURE_CHUNK_BYTES = 1 << 19
 CALIBRATION_FOLDS = 5
 PENALTY = 2e-4
 
@@ -172,16 +173,22 @@ def _prior() -> np.ndarray:
 
 def _fit_group(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("text")
-    texts, width = rows["text"].combine_chunks(), len(_prior())
-    everyone = np.arange(len(texts))
-    entries = [(everyone, np.full(len(texts), width - 1), np.ones(len(texts)))]
-    for part in chunks(texts):
+    features = _features(rows["text"].combine_chunks())
+    weights = fit_logistic(features, rows["label"].to_numpy(), _prior(), PENALTY)
+    return pa.table({"weights": [weights.astype(np.float32).tobytes()]})
+
+
+def _features(texts: pa.Array) -> SparseRows:
+    """Each text's relative frequency of each bucket, and 1 for the intercept."""
+    width = len(_prior())
+    entries = [(np.arange(len(texts)), np.full(len(texts), width - 1), np.ones(len(texts)))]
+    for part in chunks(texts, FEATURE_CHUNK_BYTES):
         for buckets, offsets in _ngrams(texts[part], Words.of(texts[part])):
             sizes = np.diff(offsets)
             cells = np.repeat(np.arange(len(sizes)), sizes) * width + buckets.astype(np.int64)
             cells, counts = np.unique(cells, return_counts=True)
-            text, bucket = np.divmod(cells, width)
-            entries.append((text + part.start, bucket, counts / sizes[text]))
-    features = SparseRows(*map(np.concatenate, zip(*entries)), (len(texts), width))
-    weights = fit_logistic(features, rows["label"].to_numpy(), _prior(), PENALTY)
-    return pa.table({"weights": [weights.astype(np.float32).tobytes()]})
+            text, bucket = np.array(np.divmod(cells, width), np.int32)
+            entries.append((text + part.start, bucket, (counts / sizes[text]).astype(np.float32)))
+    types = np.int32, np.int32, np.float32
+    columns = (np.concatenate(parts, dtype=kind) for parts, kind in zip(zip(*entries), types))
+    return SparseRows(*columns, (len(texts), width))
