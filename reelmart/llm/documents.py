@@ -1,6 +1,7 @@
 """How operators read a table of documents and run Arrow code over it."""
 
 import io
+import os
 import zipfile
 from collections.abc import Callable, Iterator
 from importlib import resources
@@ -89,6 +90,13 @@ def map_chunks(
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable in the Python workers of present and future executors."""
     context = spark.sparkContext
+    if context.master.partition("[")[0] == "local":
+        # The workers run on this machine, and only need to be told where to look.
+        home = os.path.dirname(os.path.dirname(os.path.abspath(reelmart.__file__)))
+        known = context.environment.get("PYTHONPATH", "").split(os.pathsep)
+        if home not in known:
+            context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [home, *known]))
+        return
     if any(name.endswith(ARCHIVE) for name in context.listFiles):
         return
     content = io.BytesIO()
