@@ -5,10 +5,12 @@ trie nodes that the letters so far can reach, each with the fewest edits that re
 built when first needed and remembered, so a word costs about one lookup per letter.
 """
 
+from array import array
 from collections.abc import Iterable
 from typing import NamedTuple
 
-REMEMBERED_STEPS = 200_000
+REMEMBERED_BYTES = 32 << 20
+BYTES_PER_STEP = 250
 
 # Terms allow one edit from the first of these lengths on, and two from the second.
 EDITS_FROM_LENGTH = (4, 9)
@@ -31,7 +33,8 @@ class Match(NamedTuple):
     edits: int
 
 
-State = frozenset[tuple[int, int]]
+# Sorted 32-bit numbers, each a trie node times four plus its edits.
+State = bytes
 
 
 class Matcher:
@@ -52,6 +55,7 @@ class Matcher:
             (self._stems if term.is_stem else self._words)[path[-1]] = term
         self._start = self._closed([(0, 0)])
         self._steps: dict[tuple[State, str], tuple[State, Term | None]] = {}
+        self._remembered = 0
 
     def match(self, word: str) -> Match | None:
         """The term that the word spells, else its longest stem, else the nearest term in reach."""
@@ -63,23 +67,26 @@ class Matcher:
                 break
         near = [
             Match(term, edits)
-            for node, edits in state
+            for node, edits in _members(state)
             if (term := self._words.get(node)) and edits <= term.allowed_edits
         ]
         best = min(near, key=lambda m: (m.edits, -m.term.weight, m.term), default=None)
         return Match(stem, 0) if stem and (best is None or best.edits) else best
 
     def _step(self, state: State, letter: str) -> tuple[State, Term | None]:
-        inserted = [(node, edits + 1) for node, edits in state]
-        matched_or_replaced = [
-            (child, edits + (label != letter))
-            for node, edits in state
-            for label, child in self._children[node].items()
-        ]
-        following = self._closed(inserted + matched_or_replaced)
-        stem = next((self._stems.get(node) for node, edits in following if not edits), None)
-        if len(self._steps) >= REMEMBERED_STEPS:
-            self._steps.clear()
+        reached, stem = [], None
+        for node, edits in _members(state):
+            children = self._children[node]
+            if letter in children:
+                reached.append((children[letter], edits))
+                stem = stem if edits else self._stems.get(children[letter])
+            if edits < self._budget[node]:
+                # The letter is an extra one, or stands in for another.
+                reached += [(other, edits + 1) for other in (node, *children.values())]
+        following = self._closed(reached)
+        self._remembered += len(following) + BYTES_PER_STEP
+        if self._remembered > REMEMBERED_BYTES:
+            self._steps, self._remembered = {}, 0
         self._steps[state, letter] = following, stem
         return following, stem
 
@@ -89,5 +96,10 @@ class Matcher:
         for node, edits in pending:
             if edits < fewest.get(node, self._budget[node] + 1):
                 fewest[node] = edits
-                pending.extend((child, edits + 1) for child in self._children[node].values())
-        return frozenset(fewest.items())
+                if edits < self._budget[node]:
+                    pending += [(child, edits + 1) for child in self._children[node].values()]
+        return array("I", sorted(node << 2 | edits for node, edits in fewest.items())).tobytes()
+
+
+def _members(state: State) -> list[tuple[int, int]]:
+    return [divmod(number, 4) for number in array("I", state)]
