@@ -48,11 +48,13 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) ->
     """One row of each group, unchanged: that with the smallest id, and once if it is repeated."""
     groups = _groups(docs, shingle, radius, TILE_ROWS)
     firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    winners = firsts.groupBy("group").agg(F.min(F.struct("row_key", "doc_id")).alias("key"))
-    key = F.struct(row_key().alias("row_key"), F.col("doc_id").cast("long").alias("doc_id"))
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    once = rows.join(winners.select("key"), "key", "left_semi").dropDuplicates(["key"])
-    return once.select("row.*")
+    winners = firsts.groupBy("group").agg(F.min(F.struct("row_key", "doc_id")).alias("first"))
+    # Plain columns without nulls let the join and the removal of repeats share one shuffle.
+    winners = winners.select("first.row_key", F.coalesce("first.doc_id", F.lit(0)).alias("id"))
+    known_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
+    rows = docs.select(row_key().alias("row_key"), known_id.alias("id"), F.struct("*").alias("row"))
+    kept = rows.join(winners, ["row_key", "id"], "left_semi")
+    return kept.dropDuplicates(["row_key", "id"]).select("row.*")
 
 
 def fingerprints(texts: pa.Array, shingle: int) -> np.ndarray:

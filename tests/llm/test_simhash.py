@@ -114,5 +114,12 @@ def test_one_unchanged_row_of_each_group_stays(spark, rows):
     assert {1, 5, 50, 100} <= {row.doc_id for row in kept}
 
 
+def test_texts_are_shuffled_once(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    kept = drop_near_duplicates(table(spark, odd_rows()[:5]))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("SortMergeJoin")]
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(table(spark, [])).collect() == []
