@@ -4,13 +4,17 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.skew import SALT, KeySample, is_small, salted
 
 # 16 MB of hashes.
 MAX_BROADCAST_KEYS = 2_000_000
+# A Bloom filter of 16 MB. It lets 1% of the other rows pass at 10 million keys, and half at 64.
+FILTER_WORDS = 1 << 21
+BITS_PER_KEY = 3
+MAX_FILTER_KEYS = 64_000_000
 MAX_STREAM_LOOKUP_ROWS = 100_000
 
 
@@ -45,16 +49,40 @@ def join_lookup(
 def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop, without a shuffle, rows whose values in the columns of `keys` are not among them.
 
-    It goes before a join of a long history with a small delivery, and only saves work: a few other
-    rows may stay, and all do if they are few or the keys are too many to broadcast.
+    It goes before a join of a long history with a small delivery, and only saves work: some other
+    rows may stay, as `split_by_keys` explains.
     """
-    if is_small(rows) or keys.count() > MAX_BROADCAST_KEYS:
-        return rows
+    return split_by_keys(rows, keys)[0]
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may be among `keys`, and those that surely are not. Neither is shuffled.
+
+    The keys' hashes are broadcast if they are few, and else a Bloom filter of fixed size. All rows
+    are in the first part if they are few, or if the keys would fill up the filter.
+    """
+    if is_small(rows) or (count := keys.count()) > MAX_FILTER_KEYS:
+        return rows, rows.limit(0)
     digest = F.xxhash64(
         *(F.col(name).try_cast(rows.schema[name].dataType) for name in keys.columns)
     )
-    wanted = F.broadcast(keys.select(digest.alias("_wanted")))
-    return rows.join(wanted, digest == F.col("_wanted"), "left_semi")
+    if count <= MAX_BROADCAST_KEYS:
+        summary, passes = keys.select(digest.alias("_wanted")), digest == F.col("_wanted")
+    else:
+        summary, passes = _bloom_filter(keys, digest)
+    summary = F.broadcast(summary)
+    return rows.join(summary, passes, "left_semi"), rows.join(summary, passes, "left_anti")
+
+
+def _bloom_filter(keys: DataFrame, digest: Column) -> tuple[DataFrame, Column]:
+    """A row per 64-bit word, and the join condition. All bits of a key lie in one word."""
+    word = F.pmod(F.shiftright(digest, 6 * BITS_PER_KEY), F.lit(FILTER_WORDS))
+    bits = [F.shiftright(digest, 6 * i).bitwiseAND(63).cast("int") for i in range(BITS_PER_KEY)]
+    ones = (F.call_function("shiftleft", F.lit(1).cast("long"), bit) for bit in bits)
+    filled = F.bit_or(reduce(lambda a, b: a.bitwiseOR(b), ones)).alias("_bits")
+    are_set = (F.getbit("_bits", bit) == 1 for bit in bits)
+    passes = reduce(operator.and_, are_set, word == F.col("_word"))
+    return keys.groupBy(word.alias("_word")).agg(filled), passes
 
 
 def flag_known(rows: DataFrame, known: DataFrame, key: str, flag: str, **skew) -> DataFrame:

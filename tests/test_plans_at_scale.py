@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from reelmart.jobs.facts import tables_for
 from reelmart.jobs.incremental import KeyRange
-from reelmart.operators.joins import join_lookup, join_null_safe, narrow_to
+from reelmart.operators import joins
+from reelmart.operators.joins import join_lookup, join_null_safe, narrow_to, split_by_keys
 from reelmart.operators.skew import KeySample, hot_share, numbered_copies
 from reelmart.operators.sql import sql_over_frames
 from reelmart.plans import calendar, facts, lookups, rentals
@@ -190,3 +191,25 @@ def test_account_statements_cut_the_hot_account(spark, source):
     # One exchange carries the payments, and the other the summaries of the hot account's ranges.
     assert len(re.findall(r"Exchange hashpartitioning\(_range#\d+, customer_id", plan)) == 2
     assert not re.search("SinglePartition|Cartesian|NestedLoop|EvalPython", plan)
+
+
+@pytest.mark.parametrize("words, most_others", [(1024, 0.03), (64, 0.9)])
+def test_keys_too_many_to_broadcast_become_a_filter_that_loses_none(
+    spark, source, monkeypatch, words, most_others
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 100)
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    rows = spark.range(60_000).select(F.nullif(F.col("id"), F.lit(1)).alias("id"))
+    keys = rows.where("id % 20 = 0 OR id IS NULL").select(F.col("id").cast("int"))
+    wanted = {row.id for row in keys.collect()}
+
+    parts = split_by_keys(rows, keys)
+    maybe, surely_not = ({row.id for row in part.collect()} for part in parts)
+    assert wanted <= maybe and len(maybe - wanted) < most_others * 57_000
+    assert not maybe & surely_not and len(maybe | surely_not) == 60_000
+    assert not re.search("SortMergeJoin|ShuffledHashJoin|NestedLoop", executed_plan(parts[0]))
+
+
+def test_keys_that_would_fill_the_filter_rule_out_no_row(spark, source, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_FILTER_KEYS", 5)
+    assert [part.count() for part in split_by_keys(spark.range(50), spark.range(6))] == [50, 0]
