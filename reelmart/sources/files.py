@@ -38,17 +38,20 @@ class FolderSource(Source):
         if self._verify:
             return super().table(name, where)
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-        for file in rows.inputFiles()[:1]:
-            present = {column.lower() for column in parquet_columns(self.spark, file)}
+        if present := {column.lower() for column in first_file_columns(rows)}:
             if missing := [column for column in rows.columns if column not in present]:
                 rows = rows.drop(*missing)
         return rows.where(where) if where else rows
 
 
-def parquet_columns(spark: SparkSession, address: str) -> list[str]:
-    """The column names in one file's footer."""
+def first_file_columns(rows: DataFrame) -> list[str]:
+    """The column names in the footer of the first Parquet file that `rows` reads, if it has one."""
+    # The list stays in the JVM: `DataFrame.inputFiles` would fetch its names one call at a time.
+    files, spark = rows._jdf.inputFiles(), rows.sparkSession
+    if not len(files):
+        return []
     jvm, settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
-    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(address))
+    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(files[0]))
     footer = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(settings, path)
     fields = footer.getFileMetaData().getSchema()
     return [fields.getFieldName(i) for i in range(fields.getFieldCount())]
