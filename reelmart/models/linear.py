@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -15,14 +14,18 @@ DECIMALS = 4
 
 
 def fit_probability(examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
-    """Logistic regression: an expression for the probability that `label` is true."""
+    """Logistic regression: an expression for the probability that `label` is true.
+
+    With so few features, reweighted least squares needs about five passes over `examples`, where a
+    gradient method needs dozens. They are read anew in each, so they should be materialized.
+    """
     data = _training_data(examples, features, label)
     count, positives = data.agg(F.count("*"), F.sum("label")).first()
     if not positives or positives == count:
         # With one outcome or none there is nothing to tell apart.
         return F.lit(((positives or 0) + 1) / (count + 2))
-    model = LogisticRegression(regParam=PENALTY, maxIter=50, tol=1e-4).fit(data)
-    return 1 / (1 + F.exp(-_weighted_sum(model, features)))
+    regression = GeneralizedLinearRegression(family="binomial", regParam=PENALTY, tol=1e-3)
+    return 1 / (1 + F.exp(-_weighted_sum(regression.fit(data), features)))
 
 
 def fit_rate(
