@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.documents import corpus, row_key, spread, whole_text
 from reelmart.llm.expressions import indices, let
-from reelmart.operators.joins import join_lookup
+from reelmart.operators.joins import join_lookup, narrow_to, split_by_keys
 from reelmart.scratch import materialize
 
 SHINGLE = 5
@@ -118,7 +118,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     """The rows that hold no benchmark item, unchanged."""
     found = find_benchmark_items(docs, benchmark, **options).select("row_key").distinct()
     rows = docs.select(row_key().alias("row_key"), F.struct("*").alias("row"))
-    return rows.join(_bounded(found, found.count()), "row_key", "left_anti").select("row.*")
+    if found.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(found), "row_key", "left_anti").select("row.*")
+    suspects, clean = split_by_keys(rows, found)
+    return clean.unionByName(suspects.join(found, "row_key", "left_anti")).select("row.*")
 
 
 def _items(benchmark: DataFrame, shingle: int) -> DataFrame:
@@ -146,9 +149,11 @@ def _shared_shingles(docs: DataFrame, items: DataFrame, widths: list[int], rows:
     texts = docs.select("row_key", F.explode(F.array(_words(F.col("text")))).alias("words"))
     hits = []
     for width in widths:
-        known = hashed(items.where(F.col("width") == width), width, "width", "size")
-        known = _bounded(known.drop("position").distinct(), rows)
-        hits.append(hashed(texts, width, "row_key").join(known, "shingle"))
+        known = hashed(items.where(F.col("width") == width), width, "size")
+        known = known.groupBy("shingle").agg(F.collect_set("size").alias("sizes"))
+        shared = _matching(hashed(texts, width, "row_key"), known, "shingle", rows)
+        shape = F.lit(width).alias("width"), F.explode("sizes").alias("size")
+        hits.append(shared.select("row_key", "position", *shape))
     return reduce(DataFrame.unionByName, hits)
 
 
@@ -175,7 +180,7 @@ def _promising_starts(hits: DataFrame, min_similarity: float) -> DataFrame:
 
 def _windows(docs: DataFrame, starts: DataFrame) -> DataFrame:
     count = starts.agg(F.coalesce(F.sum(F.size("windows")), F.lit(0))).first()[0]
-    texts = docs.join(_bounded(starts, count), "row_key")
+    texts = _matching(docs, starts, "row_key", count)
     words = texts.select("*", F.explode(F.array(_words(F.col("text")))).alias("words"))
     windows = words.select("doc_id", "row_key", "words", F.inline("windows"))
     inside = F.least("size", F.size("words") - F.col("width") + 1 - F.col("start"))
@@ -184,6 +189,17 @@ def _windows(docs: DataFrame, starts: DataFrame) -> DataFrame:
     return windows.withColumn("fingerprint", _simhash(F.col("shingles")))
 
 
+def _matching(rows: DataFrame, lookup: DataFrame, key: str, count: int) -> DataFrame:
+    """Join rows of the whole corpus, few of which match, to a lookup that holds `count` values.
+
+    If that is too large to broadcast, only the rows that pass a filter of its keys are shuffled.
+    """
+    if count <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key)
+    lookup = materialize(lookup)
+    return join_lookup(materialize(narrow_to(rows, lookup.select(key))), lookup, key)
+
+
 def _bounded(rows: DataFrame, count: int) -> DataFrame:
     """Broadcast a side whose narrow rows were counted and are few; else both sides are shuffled."""
     return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows

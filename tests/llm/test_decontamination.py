@@ -6,6 +6,7 @@ import pytest
 
 from reelmart.llm import decontamination
 from reelmart.llm.decontamination import drop_contaminated, find_benchmark_items, flag_contaminated
+from reelmart.operators import joins
 from tests.llm.corpora import bag, odd_rows, prose, runs_python, table
 
 ITEMS = "item_id long, text string"
@@ -66,6 +67,17 @@ def test_same_matches_without_broadcasts(spark, settings, monkeypatch, planted):
     assert {(r.doc_id, r.item_id) for r in matches(spark, planted).collect()} == planted[2].keys()
 
 
+def test_same_rows_stay_behind_a_crowded_bloom_filter(spark, settings, monkeypatch, planted):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", -1)
+    monkeypatch.setattr(joins, "FILTER_WORDS", 4)
+    rows, items, exact = planted
+    docs, leaks = table(spark, rows + odd_rows()), {rows[doc_id][1] for doc_id, _ in exact}
+    kept = drop_contaminated(docs, spark.createDataFrame(items, ITEMS))
+    assert bag(kept) == bag(row for row in docs.collect() if row.text not in leaks)
+
+
 @pytest.mark.parametrize("radius", [0, 5, 6, 17])
 def test_index_reaches_every_fingerprint_within_the_radius(radius):
     dice, variants = random.Random(radius), decontamination._variants(
