@@ -149,11 +149,9 @@ def _shared_shingles(docs: DataFrame, items: DataFrame, widths: list[int], rows:
     texts = docs.select("row_key", F.explode(F.array(_words(F.col("text")))).alias("words"))
     hits = []
     for width in widths:
-        known = hashed(items.where(F.col("width") == width), width, "size")
-        known = known.groupBy("shingle").agg(F.collect_set("size").alias("sizes"))
-        shared = _matching(hashed(texts, width, "row_key"), known, "shingle", rows)
-        shape = F.lit(width).alias("width"), F.explode("sizes").alias("size")
-        hits.append(shared.select("row_key", "position", *shape))
+        known = hashed(items.where(F.col("width") == width), width, "width", "size")
+        known = known.drop("position").distinct()
+        hits.append(_matching(hashed(texts, width, "row_key"), known, "shingle", rows))
     return reduce(DataFrame.unionByName, hits)
 
 
