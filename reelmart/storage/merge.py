@@ -23,12 +23,15 @@ def delete_and_insert(
     """In one change, remove the `outgoing` rows and add `incoming`. Returns the rows written.
 
     `outgoing` comes from `Table.read_with_file` and is matched on the columns `on`, null
-    matching null. It is evaluated several times. One row per touched file is collected.
+    matching null. It is evaluated twice. One row per touched file is collected.
     """
     files = [row[FILE] for row in outgoing.select(FILE).distinct().collect()]
-    worn, hidden = [], None
-    if files:
-        keys = outgoing.select(*on).distinct()
+    if not files:
+        return table.append(by_partition(incoming, table.partition_by))
+
+    with Scratch(table.spark) as scratch:
+        # Once written the keys have a known size, so a few are broadcast however large the table.
+        keys = scratch.materialize(outgoing.select(*on).distinct())
 
         def rows_of(some: Iterable[str], how: str) -> DataFrame:
             return join_lookup(table.read_files(some), keys, on, how, null_safe=True)
@@ -39,8 +42,8 @@ def delete_and_insert(
         worn = [file for file in files if file not in sound]
         hidden = rows_of(sound, "left_semi") if sound else None
         kept = rows_of(worn, "left_anti").drop(FILE, POSITION)
-        incoming = kept.unionByName(incoming, allowMissingColumns=True)
-    return table.replace_files(worn, by_partition(incoming, table.partition_by), hide=hidden)
+        rows = kept.unionByName(incoming, allowMissingColumns=True)
+        return table.replace_files(worn, by_partition(rows, table.partition_by), hide=hidden)
 
 
 def synchronize(table: Table, wanted: DataFrame, key: Sequence[str]) -> int:
