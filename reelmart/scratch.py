@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.filesystem import OwnFolder
+from reelmart.filesystem import OwnFolder, escape_pattern
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -70,4 +70,4 @@ def tidy_run(spark: SparkSession) -> Iterator[None]:
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_pattern(path))

@@ -188,6 +188,16 @@ def test_a_file_is_rewritten_once_it_has_lost_a_tenth(spark, tmp_path):
         assert (table.read().count(), len(table.masked_files())) == (200 - gone // 2, masked)
 
 
+def test_masks_hide_rows_in_partitions_with_escaped_names(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "t[1]"), partition_by="part")
+    rows = spark.range(200).withColumn("part", F.expr("if(id % 2 = 0, 'a/b c', '50%')"))
+    table.append(rows.coalesce(1))
+    files = table.files()
+    merge.delete_and_insert(table, table.read_with_file().where("id < 4"), ["id"], rows.limit(0))
+    assert table.masked_files() == set(files)
+    assert sorted(table.read().collect()) == sorted(rows.where("id >= 4").collect())
+
+
 def test_synchronize_inserts_updates_and_deletes(spark, tmp_path):
     table = Table(spark, f"{tmp_path}/t")
     merge.synchronize(table, numbers(spark, (1, "same"), (2, None), (3, "gone")), ["n"])
