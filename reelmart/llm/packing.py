@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.filesystem import escape_pattern
 from reelmart.llm.documents import in_id_order, map_chunks, total_before
 from reelmart.llm.tokenizing import ID_TYPE, encoder_for, share_tokenizer
 from reelmart.llm.words import from_bytes, offsets_of
@@ -72,7 +73,8 @@ def read_buckets(spark: SparkSession, path: str, batch_tokens: int = 1 << 19) ->
     `sequence_id` counts from 0 through the buckets, longest first, and within one by doc_id and
     start, whatever the partitioning. `batch` numbers a bucket's batches of `batch_tokens` tokens.
     """
-    pieces, index = _pieces(spark, path), spark.read.schema(_INDEX).parquet(f"{path}/index")
+    pieces = _pieces(spark, path)
+    index = spark.read.schema(_INDEX).parquet(f"{escape_pattern(path)}/index")
     tokens_before = (F.col("first_in_bucket") + F.col("rank")) * F.col("length")
     return join_lookup(pieces, index, ["shard", "length"]).select(
         (F.col("first_sequence") + F.col("rank")).alias("sequence_id"),
@@ -91,4 +93,4 @@ def decompose(sizes: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(_PIECES).parquet(f"{path}/pieces")
+    return spark.read.schema(_PIECES).parquet(f"{escape_pattern(path)}/pieces")

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.filesystem import escape_pattern
 from reelmart.llm import simple8b
 from reelmart.llm.documents import in_id_order, map_chunks, ship_library, total_before
 from reelmart.llm.tokenizing import ID_TYPE, encoder_for, share_tokenizer
@@ -71,14 +72,14 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     """
     ship_library(spark)
     documents = _segments(spark, path).mapInArrow(_decode, _DOCUMENTS)
-    index = spark.read.schema(_INDEX).parquet(f"{path}/index")
+    index = spark.read.schema(_INDEX).parquet(f"{escape_pattern(path)}/index")
     placed = join_lookup(documents, index, "shard", keys_from=_segments(spark, path))
     start = F.col("shard_start") + F.col("start")
     return placed.select("doc_id", start.alias("start"), "n_tokens", "ids")
 
 
 def _segments(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(_SEGMENTS).parquet(f"{path}/segments")
+    return spark.read.schema(_SEGMENTS).parquet(f"{escape_pattern(path)}/segments")
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -53,3 +53,8 @@ def test_empty_table(spark, tmp_path):
 def test_the_longest_length_must_be_a_power_of_two(spark, tmp_path):
     with pytest.raises(ValueError, match="power of two"):
         packed(spark, [], tmp_path, max_length=1000)
+
+
+def test_a_path_is_not_taken_for_a_pattern(spark, tmp_path):
+    sequences = packed(spark, [(7, "")], tmp_path / "buckets[1]")
+    assert [(row.doc_id, row.length) for row in sequences] == [(7, 1)]

@@ -91,3 +91,9 @@ def test_empty_table(spark, tmp_path):
     path = str(tmp_path / "store")
     write_token_store(table(spark, []), path, tokenizer_path("word_bpe_49k.json"), end_id=2)
     assert read_token_store(spark, path).collect() == []
+
+
+def test_a_path_is_not_taken_for_a_pattern(spark, tmp_path):
+    path = str(tmp_path / "store[1]")
+    write_token_store(table(spark, [(7, "")]), path, tokenizer_path("word_bpe_49k.json"), end_id=2)
+    assert bag(read_token_store(spark, path).drop("ids")) == bag([(7, 0, 1)])
