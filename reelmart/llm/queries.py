@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.llm import (
+    alignment,
     decontamination,
+    jaccard_join,
     language_model,
     packing,
+    prefix_trie,
     quality,
     secret_scan,
     simhash,
@@ -133,6 +136,32 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.flag_contaminated(docs, benchmark)
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of 5-word shingles, and the first id that similar sets lead to."""
+    docs = read_table(spark, folder, "documents")
+    return jaccard_join.similar_groups(docs, shingle=5, min_similarity=0.8)
+
+
+def prefix_trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """A row per node of the conversations' trie. Savings are counted in bytes, as tokens."""
+    trie = prefix_trie.prefix_trie(turns, conversations)
+    return trie.nodes.join(prefix_trie.end_digests(trie.ends), "node", "left").select(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"),
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual that is."""
+    tokenizers = map(tokenizer_path, ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = alignment.align_tokens(read_table(spark, folder, "documents"), *tokenizers)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    counts = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    return scored.select("doc_id", *counts, "groups_sha256")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """A split by id that any tool can repeat. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
