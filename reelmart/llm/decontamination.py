@@ -1,21 +1,25 @@
 """Find benchmark items in documents by SimHash of item-sized windows. No Python workers.
 
-A window matches an item of its size if their fingerprints are within the radius and the weighted
-Jaccard similarity of their shingles, each weighted by its number of occurrences, is high enough.
+A window matches an item of its size if their fingerprints are within the radius and it holds enough
+of the item's shingles, each weighted by its number of occurrences.
 
-1. To be that similar, most shingles of a window must occur in some item of its size. Only such
-   windows are fingerprinted. This loses no match, and spares a fingerprint per word and item size.
+1. To be that similar, most shingles of a window must occur in some item of its size. Only runs of
+   such windows are fingerprinted. This loses no match, and spares a fingerprint per word and size.
 2. Fingerprints are looked up by multi-index hashing (Norouzi et al., 2012). Two that differ in at
    most `radius` bits differ in at most radius // BLOCKS bits of some block, and the index lists
    every such variant of every block of every item.
 3. The exact similarity of the shingles' texts verifies each candidate.
+
+No window is ever spelt out: votes and overlaps are running sums along a run, so the work grows with
+a document's length and not with the items' as well. A run is a few hundred windows, or one item's
+length, so a long and repetitive document is spread over many tasks.
 """
 
 import json
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.llm.documents import corpus, row_key, spread, whole_text
@@ -25,11 +29,15 @@ from reelmart.scratch import materialize
 
 SHINGLE = 5
 MIN_SIMILARITY = 0.8
-# At a similarity of 0.8, fingerprints differ in 10 bits on average, and in over 17 once in 200.
-RADIUS = 17
-BLOCKS = 6
+# At a similarity of 0.8, fingerprints differ in 13 bits on average, and in over 20 once in 70.
+RADIUS = 20
+BLOCKS = 7
+RUN_WINDOWS = 256
 MAX_BROADCAST_ROWS = 2_000_000
 
+# A run is the windows of one document and shape that start from `first` to `last`.
+_RUN = ["row_key", "width", "size", "first"]
+_SHAPE = ["width", "size", "fingerprint"]
 _BLOCK_MASKS = [sum(1 << bit for bit in range(block, 64, BLOCKS)) for block in range(BLOCKS)]
 
 
@@ -43,9 +51,11 @@ def find_benchmark_items(
     """The best window for each document and each item (`item_id`, `text`) that it holds.
 
     Returns `doc_id`, `row_key`, `item_id`, `start` and `end` in words, `distance` and `similarity`.
-    Words are runs of letters and digits, in lower case. An item with fewer than `shingle` words is
-    a single shingle, and one without words matches nothing. A window may reach past the end of its
-    document. Rows with the same id and text are reported once.
+    The last is the weight of the shingles that both have, as a share of the item's. Words are runs of
+    letters and digits, in lower case. An item with fewer than `shingle` words is a single shingle,
+    and one without words matches nothing. A window may reach past the end of its document. Texts are
+    searched whole, however long and however full of items, and of equally good windows the first is
+    given. Rows with the same id and text are reported once.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError(f"min_similarity must be above 0 and at most 1, not {min_similarity}")
@@ -56,42 +66,18 @@ def find_benchmark_items(
     keyed = spread(corpus(docs)).select("doc_id", row_key().alias("row_key"), "text")
 
     hits = _shared_shingles(keyed, items, widths or [shingle], n_shingles)
-    starts = materialize(_promising_starts(hits, min_similarity))
-    windows = materialize(_windows(keyed, starts))
-
-    variants = _variants(radius // BLOCKS)
-    index = items.select(
-        *("item_key", "width", "size"),
-        F.col("fingerprint").alias("item_fingerprint"),
-        F.explode(F.from_json(F.lit(json.dumps(variants)), "array<array<long>>")).alias("variant"),
-    )
-    block, mask, flips = (F.col("variant")[i] for i in range(3))
-    value = F.col("item_fingerprint").bitwiseAND(mask).bitwiseXOR(flips)
-    index = index.withColumns({"block": block, "value": value}).drop("variant")
-    blocks = F.array(*(F.col("fingerprint").bitwiseAND(_signed(m)) for m in _BLOCK_MASKS))
-    shape = ["width", "size", "fingerprint"]
-    probes = windows.select(shape).distinct()
-    probes = probes.select("*", F.posexplode(blocks).alias("block", "value"))
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    near = (
-        probes.join(_bounded(index, n_items * len(variants)), ["width", "size", "block", "value"])
-        .select(*shape, "item_key", distance.alias("distance"))
-        .where(F.col("distance") <= radius)
-        .distinct()
-    )
-    wanted = items.select("item_key", "item_id", F.col("shingles").alias("wanted"))
-    candidates = join_lookup(windows, near.join(wanted, "item_key"), shape, spread_by="row_key")
+    runs = materialize(_promising_runs(hits, min_similarity))
+    spans = materialize(_shingles_of_runs(keyed, runs, shingle))
+    windows = materialize(_fingerprints(spans))
+    near = materialize(_near_items(windows, items, n_items, radius))
+    candidates = join_lookup(windows, near, _SHAPE, spread_by="row_key")
 
-    shared = F.size(F.array_intersect(_numbered(F.col("shingles")), _numbered(F.col("wanted"))))
-    similarity = let(shared, lambda n: n / (F.size("shingles") + F.col("size") - n))
-    end = F.col("start") + F.size("shingles") + F.col("width") - 1
-    match = F.struct("start", end.alias("end"), "distance", similarity.alias("similarity"))
-    scored = candidates.select("doc_id", "row_key", "item_id", match.alias("match"))
-    preference = F.struct(F.col("match.similarity"), -F.col("match.start"), -F.col("match.end"))
-    pairs = scored.groupBy("doc_id", "row_key", "item_id")
-    best = pairs.agg(F.max_by("match", preference).alias("m"))
-    verified = best.where(F.col("m.similarity") >= min_similarity)
-    return materialize(verified.select("doc_id", "row_key", "item_id", "m.*"))
+    similarity = (F.col("overlap") / F.col("size")).alias("similarity")
+    verified = _with_overlaps(candidates, spans, items).where(similarity >= min_similarity)
+    match = F.struct("start", "end", "distance", similarity)
+    best = F.max_by(match, F.struct(similarity, -F.col("start"), -F.col("end"))).alias("best")
+    pairs = verified.groupBy("doc_id", "row_key", "item_id").agg(best)
+    return materialize(pairs.select("doc_id", "row_key", "item_id", "best.*"))
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -155,36 +141,120 @@ def _shared_shingles(docs: DataFrame, items: DataFrame, widths: list[int], rows:
     return reduce(DataFrame.unionByName, hits)
 
 
-def _promising_starts(hits: DataFrame, min_similarity: float) -> DataFrame:
-    """Per document, the windows with enough shared shingles to reach `min_similarity`.
+def _promising_runs(hits: DataFrame, min_similarity: float) -> DataFrame:
+    """Runs that cover all windows with enough shared shingles to reach `min_similarity`."""
+    at, size, position = F.col("at"), F.col("size"), F.col("position")
+    length = F.greatest(size, F.lit(RUN_WINDOWS))
+    # The windows that hold a shingle start in one stretch of that length, or in two.
+    earliest = F.greatest(position - size + 1, F.lit(0))
+    stretches = [start - start % length for start in (earliest, position)]
+    placed = hits.withColumn("stretch", F.explode(F.array_distinct(F.array(*stretches))))
+    grouped = placed.groupBy("row_key", "width", "size", "stretch")
+    grouped = grouped.agg(F.sort_array(F.collect_set("position")).alias("at"))
 
-    A window of m <= size shingles, n of them shared, has a similarity of at most n / size.
-    """
-    at = F.sort_array(F.collect_set("position")).alias("at")
-    grouped = hits.groupBy("row_key", "width", "size").agg(at)
-    at, size = F.col("at"), F.col("size")
     needed = F.greatest(F.ceil(size * min_similarity - 1e-9).cast("int"), F.lit(1))
+    dense = F.filter(indices(F.size(at) - needed + 1), lambda i: at[i + needed - 1] - at[i] < size)
+    first = F.greatest(at[F.array_min("dense") + needed - 1] - size + 1, "stretch")
+    last = F.least(at[F.array_max("dense")], F.col("stretch") + length - 1)
+    found = grouped.withColumn("dense", dense).where(F.size("dense") > 0)
+    return found.select("row_key", "width", "size", first.alias("first"), last.alias("last"))
+
+
+def _shingles_of_runs(docs: DataFrame, runs: DataFrame, max_width: int) -> DataFrame:
+    """A row per run and `position` in any of its windows, with the `shingle`; null past the end.
+
+    A text is split once, and only the chunks of its words that some run needs leave the task.
+    """
+    first, last = F.col("first"), F.col("last") + F.col("size") - 1
+    offsets = F.sequence(first - first % RUN_WINDOWS, last, F.lit(RUN_WINDOWS))
+    parts = runs.withColumn("offset", F.explode(offsets))
+    wanted = parts.groupBy("row_key").agg(F.collect_set("offset").alias("offsets"))
+
+    def cut(words: Column) -> Column:
+        def chunk(offset: Column) -> Column:
+            some = F.slice(words, offset + 1, RUN_WINDOWS + max_width - 1)
+            return F.struct(offset.alias("offset"), some.alias("words"))
+
+        return F.transform("offsets", chunk)
+
+    texts = _matching(docs, wanted, "row_key", parts.count())
+    chunks = texts.select("doc_id", "row_key", F.inline(let(_words(F.col("text")), cut)))
+    joined = chunks.dropDuplicates(["row_key", "offset"]).join(parts, ["row_key", "offset"])
+    offset, width = F.col("offset"), F.col("width")
+    positions = F.sequence(F.greatest(first, offset), F.least(last, offset + RUN_WINDOWS - 1))
+    words = F.slice("words", F.col("position") - offset + 1, width)
+    shingle = F.when(F.size(words) == width, F.array_join(words, " ")).alias("shingle")
+    placed = joined.withColumn("position", F.explode(positions))
+    return placed.select("doc_id", *_RUN, "position", shingle)
+
+
+def _fingerprints(spans: DataFrame) -> DataFrame:
+    """Every window of every run, with its `start`, `end` and `fingerprint`."""
+    position, size = F.col("position"), F.col("size")
+    entering = F.when(F.col("shingle").isNotNull(), F.xxhash64("shingle"))
+    a_window_apart = Window.partitionBy(*_RUN, position % size).orderBy(position)
+    moves = spans.repartition(*_RUN).withColumn("entering", entering)
+    moves = moves.withColumn("leaving", F.lag("entering").over(a_window_apart))
+
+    so_far = f"OVER (PARTITION BY {', '.join(_RUN)} ORDER BY position ROWS UNBOUNDED PRECEDING)"
+    ones = (
+        f"sum(getbit(nvl(entering, 0), {bit}) - getbit(nvl(leaving, 0), {bit})) {so_far}"
+        for bit in range(64)
+    )
+    votes = f"count(entering) {so_far} - count(leaving) {so_far}"
+    sums = moves.selectExpr("*", f"array({', '.join(ones)}) AS ones", f"{votes} AS n")
+    bits = " | ".join(f"if(2 * ones[{bit}] > n, shiftleft(1L, {bit}), 0L)" for bit in range(64))
+    start = position - size + 1
+    return sums.where(start >= F.col("first")).select(
+        *("doc_id", *_RUN, start.alias("start")),
+        (start + F.col("n") + F.col("width") - 1).cast("int").alias("end"),
+        F.expr(bits).alias("fingerprint"),
+    )
+
+
+def _near_items(windows: DataFrame, items: DataFrame, n_items: int, radius: int) -> DataFrame:
+    """For each distinct `_SHAPE` of the windows, the items within the radius and their `distance`."""
+    variants = _variants(radius // BLOCKS)
+    index = items.select(
+        *("item_key", "item_id", "width", "size"),
+        F.col("fingerprint").alias("item_fingerprint"),
+        F.explode(F.from_json(F.lit(json.dumps(variants)), "array<array<long>>")).alias("variant"),
+    )
+    block, mask, flips = (F.col("variant")[i] for i in range(3))
+    value = F.col("item_fingerprint").bitwiseAND(mask).bitwiseXOR(flips)
+    index = index.withColumns({"block": block, "value": value}).drop("variant")
+    blocks = F.array(*(F.col("fingerprint").bitwiseAND(_signed(m)) for m in _BLOCK_MASKS))
+    probes = windows.select(_SHAPE).distinct()
+    probes = probes.select("*", F.posexplode(blocks).alias("block", "value"))
+    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
+    return (
+        probes.join(_bounded(index, n_items * len(variants)), ["width", "size", "block", "value"])
+        .select(*_SHAPE, "item_key", "item_id", distance.alias("distance"))
+        .where(F.col("distance") <= radius)
+        .distinct()
+    )
+
 
-    def starting_at_hit(i: Column) -> Column:
-        after_previous = F.when(i > 0, at[i - 1] + 1).otherwise(0)
-        first = F.greatest(at[i + needed - 1] - size + 1, after_previous)
-        return F.transform(indices(at[i] - first + 1), lambda k: first + k)
-
-    starts = F.flatten(F.transform(indices(F.size(at) - needed + 1), starting_at_hit))
-    windows = grouped.select("row_key", "width", "size", F.explode(starts).alias("start"))
-    window = F.struct("width", "size", "start")
-    return windows.groupBy("row_key").agg(F.collect_list(window).alias("windows"))
-
-
-def _windows(docs: DataFrame, starts: DataFrame) -> DataFrame:
-    count = starts.agg(F.coalesce(F.sum(F.size("windows")), F.lit(0))).first()[0]
-    texts = _matching(docs, starts, "row_key", count)
-    words = texts.select("*", F.explode(F.array(_words(F.col("text")))).alias("words"))
-    windows = words.select("doc_id", "row_key", "words", F.inline("windows"))
-    inside = F.least("size", F.size("words") - F.col("width") + 1 - F.col("start"))
-    shingles = _shingles(F.col("words"), F.col("start"), inside)
-    windows = windows.withColumn("shingles", shingles).drop("words")
-    return windows.withColumn("fingerprint", _simhash(F.col("shingles")))
+def _with_overlaps(candidates: DataFrame, spans: DataFrame, items: DataFrame) -> DataFrame:
+    """Add to each pair of a window and an item the `overlap` of their bags of shingles.
+
+    A shingle that the item has w times counts in each window that holds it, unless that also holds
+    its w-th last occurrence before. Those windows are a range, so one running sum serves them all.
+    """
+    pair, position = [*_RUN, "item_key"], F.col("position")
+    weights = items.select("item_key", F.explode("shingles").alias("shingle"))
+    weights = materialize(weights.groupBy("item_key", "shingle").agg(F.count("*").alias("weight")))
+    tried = spans.join(candidates.select(pair).distinct(), _RUN)
+    shared = join_lookup(tried, weights, ["item_key", "shingle"], spread_by="row_key")
+
+    repeat = F.row_number().over(Window.partitionBy(*pair, "shingle").orderBy(position))
+    shared = shared.withColumn("turn", repeat % F.col("weight"))
+    blocker = F.lag(position).over(Window.partitionBy(*pair, "shingle", "turn").orderBy(position))
+    ranges = shared.withColumn("since", F.greatest(blocker, position - F.col("size")) + 1)
+    ends = F.stack(F.lit(2), "since", F.lit(1), position + 1, F.lit(-1)).alias("start", "step")
+    steps = candidates.unionByName(ranges.select(*pair, ends), allowMissingColumns=True)
+    overlap = F.sum("step").over(Window.partitionBy(*pair).orderBy("start"))
+    return steps.withColumn("overlap", overlap).where(F.col("step").isNull())
 
 
 def _matching(rows: DataFrame, lookup: DataFrame, key: str, count: int) -> DataFrame:

@@ -4,8 +4,10 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from reelmart.llm import decontamination
 from reelmart.llm.decontamination import drop_contaminated, find_benchmark_items, flag_contaminated
+from reelmart.llm.queries import read_table
 from reelmart.operators import joins
 from tests.llm.corpora import bag, odd_rows, prose, runs_python, table
 
@@ -22,7 +24,7 @@ def best_similarity(text, item):
     width = min(5, len(wanted))
     wanted, found = Counter(shingles(wanted, width)), shingles(words, width)
     windows = (Counter(found[i : i + wanted.total()]) for i in range(len(found)))
-    return max(((w & wanted).total() / (w | wanted).total() for w in windows), default=0)
+    return max(((w & wanted).total() / wanted.total() for w in windows), default=0)
 
 
 @pytest.fixture(scope="module")
@@ -78,7 +80,7 @@ def test_same_rows_stay_behind_a_crowded_bloom_filter(spark, settings, monkeypat
     assert bag(kept) == bag(row for row in docs.collect() if row.text not in leaks)
 
 
-@pytest.mark.parametrize("radius", [0, 5, 6, 17])
+@pytest.mark.parametrize("radius", [0, 5, 6, 7, 17, 20])
 def test_index_reaches_every_fingerprint_within_the_radius(radius):
     dice, variants = random.Random(radius), decontamination._variants(
         radius // decontamination.BLOCKS
@@ -105,6 +107,41 @@ def test_odd_rows_and_odd_items(spark):
     assert bag(drop_contaminated(docs, items)) == bag(clean)
 
 
+def test_repeated_shingles_count_only_as_often_as_the_item_has_them(spark):
+    dice = random.Random(2)
+    items = [(i, " ".join(dice.choices("ab", k=n))) for i, n in enumerate([7, 30, 300])]
+    rows = [(i, " ".join(dice.choices("ab", [1, 1 + i], k=150 * i))) for i in range(6)]
+    found = matches(spark, (rows, items, None), min_similarity=0.3, radius=63).collect()
+    exact = {(d, i): best_similarity(text, item) for d, text in rows for i, item in items}
+    expected = {pair: similarity for pair, similarity in exact.items() if similarity >= 0.3}
+    assert {(r.doc_id, r.item_id): r.similarity for r in found} == pytest.approx(expected)
+
+
+def test_very_long_and_repetitive_texts_pass_the_pipeline_stage(spark, tmp_path):
+    short, long = prose(1, 45), prose(2, 2000)
+    items = [(1, short), (2, long), (3, f"{prose(3, 20)} 0 0 0 0 0 {prose(4, 20)}")]
+    spark.createDataFrame(items, ITEMS).write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = [f"{short} " * 4500, f"{long} " * 10, "0 " * 200_000, f"{'0 ' * 20_000}{long}"]
+    docs = table(spark, list(enumerate(texts)))
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert bag(kept.select("doc_id")) == {(2,): 1}
+
+
+@pytest.mark.parametrize(("shingle", "share"), [(3, 0.9), (5, 0.8)])
+def test_items_with_one_changed_word_are_flagged(spark, large_sample_dir, shingle, share):
+    """A word in the middle spoils `shingle` shingles, which the shortest items cannot spare."""
+    benchmark, dice, rows = read_table(spark, large_sample_dir, "benchmark"), random.Random(3), []
+    for number, item in enumerate(benchmark.collect()):
+        words = item.text.split()
+        rows.append((-1 - number, " ".join(words[: len(words) // 2] + words[::-1])))
+        words[dice.randrange(len(words))] = "changed"
+        rows.append((number, f"{prose(number, 300)} {' '.join(words)} {prose(number + 1, 9)}"))
+    verdicts = flag_contaminated(table(spark, rows), benchmark, shingle=shingle)
+    flagged = verdicts.where("contaminated").collect()
+    assert min(row.doc_id for row in flagged) >= 0
+    assert len(flagged) >= 0.9 * len(rows) / 2
+
+
 def test_empty_tables(spark):
     items = spark.createDataFrame([(1, prose(0, 20))], ITEMS)
     assert flag_contaminated(table(spark, []), items).collect() == []
