@@ -6,7 +6,7 @@ built when first needed and remembered, so a word costs about one lookup per let
 """
 
 from array import array
-from collections.abc import Iterable
+from collections.abc import Container, Iterable, Iterator
 from typing import NamedTuple
 
 REMEMBERED_BYTES = 32 << 20
@@ -17,7 +17,7 @@ EDITS_FROM_LENGTH = (4, 9)
 
 
 class Term(NamedTuple):
-    """A stem matches all words that begin with it, and only as spelt."""
+    """A stem matches all words that begin with it, or with a misspelling of it."""
 
     text: str
     weight: float = 1.0
@@ -25,16 +25,20 @@ class Term(NamedTuple):
 
     @property
     def allowed_edits(self) -> int:
-        return 0 if self.is_stem else sum(len(self.text) >= n for n in EDITS_FROM_LENGTH)
+        return sum(len(self.text) >= n for n in EDITS_FROM_LENGTH)
 
 
 class Match(NamedTuple):
+    """`spelling` is what stands for the term: the whole word, or for a stem its beginning."""
+
     term: Term
     edits: int
+    spelling: str
 
 
 # Sorted 32-bit numbers, each a trie node times four plus its edits.
 State = bytes
+Reached = tuple[tuple[Term, int], ...]
 
 
 class Matcher:
@@ -54,32 +58,34 @@ class Matcher:
                 self._budget[node] = max(self._budget[node], term.allowed_edits)
             (self._stems if term.is_stem else self._words)[path[-1]] = term
         self._start = self._closed([(0, 0)])
-        self._steps: dict[tuple[State, str], tuple[State, Term | None]] = {}
+        self._steps: dict[tuple[State, str], tuple[State, Reached]] = {}
         self._remembered = 0
 
-    def match(self, word: str) -> Match | None:
-        """The term that the word spells, else its longest stem, else the nearest term in reach."""
-        state, stem = self._start, None
-        for letter in word:
-            state, reached = self._steps.get((state, letter)) or self._step(state, letter)
-            stem = reached or stem
+    def match(self, word: str, innocent: Container[str] = ()) -> Match | None:
+        """The match with the fewest edits. A whole term goes before a stem, and a longer stem before
+        a shorter. The spellings in `innocent` are never taken for misspellings.
+        """
+        found = (m for m in self.matches(word) if not (m.edits and m.spelling in innocent))
+        return min(found, key=_rank, default=None)
+
+    def matches(self, word: str) -> Iterator[Match]:
+        """Every term that the word, or for a stem its beginning, is within the allowed edits of."""
+        state = self._start
+        for length, letter in enumerate(word, 1):
+            state, stems = self._steps.get((state, letter)) or self._step(state, letter)
+            for stem, edits in stems:
+                yield Match(stem, edits, word[:length])
             if not state:
-                break
-        near = [
-            Match(term, edits)
-            for node, edits in _members(state)
-            if (term := self._words.get(node)) and edits <= term.allowed_edits
-        ]
-        best = min(near, key=lambda m: (m.edits, -m.term.weight, m.term), default=None)
-        return Match(stem, 0) if stem and (best is None or best.edits) else best
-
-    def _step(self, state: State, letter: str) -> tuple[State, Term | None]:
-        reached, stem = [], None
+                return
+        for term, edits in _reached(state, self._words):
+            yield Match(term, edits, word)
+
+    def _step(self, state: State, letter: str) -> tuple[State, Reached]:
+        reached = []
         for node, edits in _members(state):
             children = self._children[node]
             if letter in children:
                 reached.append((children[letter], edits))
-                stem = stem if edits else self._stems.get(children[letter])
             if edits < self._budget[node]:
                 # The letter is an extra one, or stands in for another.
                 reached += [(other, edits + 1) for other in (node, *children.values())]
@@ -87,8 +93,8 @@ class Matcher:
         self._remembered += len(following) + BYTES_PER_STEP
         if self._remembered > REMEMBERED_BYTES:
             self._steps, self._remembered = {}, 0
-        self._steps[state, letter] = following, stem
-        return following, stem
+        self._steps[state, letter] = step = following, _reached(following, self._stems)
+        return step
 
     def _closed(self, pending: list[tuple[int, int]]) -> State:
         """Add what deleting letters of a term reaches, and drop nodes with no term in reach."""
@@ -103,3 +109,13 @@ class Matcher:
 
 def _members(state: State) -> list[tuple[int, int]]:
     return [divmod(number, 4) for number in array("I", state)]
+
+
+def _reached(state: State, terms: dict[int, Term]) -> Reached:
+    ends = ((terms[node], edits) for node, edits in _members(state) if node in terms)
+    return tuple((term, edits) for term, edits in ends if edits <= term.allowed_edits)
+
+
+def _rank(match: Match) -> tuple:
+    term = match.term
+    return match.edits, term.is_stem, -len(term.text) * term.is_stem, -term.weight, term

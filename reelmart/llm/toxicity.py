@@ -43,8 +43,6 @@ MIN_TOXIC_DOCS = 3
 MIN_EVIDENCE = 10.0
 STEM_LENGTHS = range(3, 11)
 MIN_STEM_ENDINGS = 3
-MAX_TERMS = 5_000
-MAX_INNOCENT_WORDS = 50_000
 CALIBRATION_FOLDS = 3
 REMEMBERED_WORDS = 1 << 18
 
@@ -58,7 +56,7 @@ _WORD = np.dtype([("weight", "f4"), ("edits", "u1"), ("reports", "?"), ("address
 
 @dataclass(frozen=True)
 class Lexicon:
-    """`innocent` words are within an edit or two of a term, but known from clean documents."""
+    """`innocent` words and beginnings are close to a term, but known from clean documents."""
 
     terms: frozenset[Term] = frozenset(map(Term, INSULTS))
     innocent: frozenset[str] = frozenset()
@@ -77,6 +75,7 @@ def train_toxicity_model(
 
     The regression is fitted on a third of the sample, with a lexicon from the other two, since a
     lexicon flatters the rows it was learnt from. Without labels the result is `ToxicityModel()`.
+    Nothing but the sample bounds the lexicon.
     """
     sample = labelled_sample(docs, labels, "toxic", max_rows)
     sample = sample.withColumn("calibrates", F.col("draw") % CALIBRATION_FOLDS == 0)
@@ -167,16 +166,20 @@ def _normalised(words: pa.Array) -> pa.Array:
     return pc.utf8_trim(pc.utf8_lower(words), PUNCTUATION)
 
 
+@lru_cache(maxsize=1)
+def _matcher_for(terms: frozenset[Term]) -> Matcher:
+    return Matcher(terms)
+
+
 @lru_cache(maxsize=1)
 def _classifier_for(lexicon: Lexicon):
-    matcher = Matcher(lexicon.terms)
+    matcher = _matcher_for(lexicon.terms)
     plain = (0.0, 0, False, False)
 
     @lru_cache(REMEMBERED_WORDS)
     def classify(utf8: bytes) -> tuple:
         word = utf8.decode()
-        match = matcher.match(word)
-        if match and not (match.edits and word in lexicon.innocent):
+        if match := matcher.match(word, lexicon.innocent):
             return match.term.weight, match.edits, False, False
         if word in REPORTING or word in ADDRESSING:
             return 0.0, 0, word in REPORTING, word in ADDRESSING
@@ -220,18 +223,13 @@ def _learn_lexicon(usage: DataFrame, rate: float) -> Lexicon:
     evidence = toxic * F.log(share / rate) + clean * F.log((1 - share) / (1 - rate))
     marked = (toxic >= MIN_TOXIC_DOCS) & (share > (1 + rate) / 2) & (evidence >= MIN_EVIDENCE)
     weight = F.round(((share - rate) / (1 - rate)) ** 2, 3)
-    best = candidates.where(marked).orderBy(evidence.desc(), "text", "is_stem").limit(MAX_TERMS)
-    learnt = [Term(*row) for row in best.select("text", weight, "is_stem").collect()]
-
-    by_stem = Matcher(term for term in learnt if term.is_stem)
-    needed = {term for term in learnt if term.is_stem or not by_stem.match(term.text)}
-    terms = Lexicon(frozenset(needed) | Lexicon().terms)
+    learnt = candidates.where(marked).select("text", weight, "is_stem").collect()
+    terms = Lexicon().terms | {Term(*row) for row in learnt}
 
-    def misspelt(texts: pa.Array) -> dict:
-        classify = _classifier_for(terms)
-        return {"edits": [classify(text.encode())[1] for text in python_values(texts)]}
+    def misspellings(texts: pa.Array) -> dict:
+        found = map(_matcher_for(terms).matches, python_values(texts))
+        return {"all": [[match.spelling for match in each if match.edits] for each in found]}
 
-    edits = per_text(usage.sparkSession, misspelt, "edits int")["edits"]
-    neighbours = words.where(clean > toxic).where(edits > 0)
-    innocent = neighbours.orderBy(clean.desc(), "text").limit(MAX_INNOCENT_WORDS).select("text")
-    return Lexicon(terms.terms, frozenset(row.text for row in innocent.collect()))
+    near = per_text(usage.sparkSession, misspellings, "all array<string>")["all"]
+    innocent = words.where(clean > toxic).select(F.explode(near)).distinct().collect()
+    return Lexicon(terms, frozenset(spelling for (spelling,) in innocent))
