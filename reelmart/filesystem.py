@@ -50,6 +50,16 @@ class FileSystem:
         patterns = (f"{escape_pattern(root)}/{below}[^_.]*.parquet" for below in ("", "*=*/"))
         return sorted(path[len(root) + 1 :] for each in patterns for path in self._matching(each))
 
+    def parquet_files(self, folder: str) -> list[str]:
+        """All that is named `*.parquet` at any depth and holds no files, relative to `folder`."""
+        root, found = self.qualified(folder), set()
+        for depth in count(1):
+            level = self._matching(escape_pattern(root) + "/*" * depth)
+            if not level:
+                return sorted(path[len(root) + 1 :] for path in found)
+            found -= set(map(posixpath.dirname, level))
+            found |= {path for path in level if path.endswith(".parquet")}
+
     def hidden_paths(self, folder: str) -> Iterator[str]:
         """The files and folders at any depth whose names make Spark pass over them."""
         root = escape_pattern(self.qualified(folder))
@@ -64,6 +74,12 @@ class FileSystem:
     def is_folder(self, path: str) -> bool:
         return self._fs.getFileStatus(self._path(path)).isDirectory()
 
+    def modified(self, path: str) -> int | None:
+        """When a file was written, in milliseconds, or None if there is no such file."""
+        if not self.exists(path):
+            return None
+        return self._fs.getFileStatus(self._path(path)).getModificationTime()
+
     def _matching(self, pattern: str) -> list[str]:
         """All matches in one call to the JVM, which matters for tables of many files."""
         statuses = self._fs.globStatus(self._path(pattern))
@@ -152,3 +168,9 @@ class OwnFolder(FileSystem):
 
     def remove(self) -> None:
         self._fs.delete(self._path(self.path), True)
+
+    def remove_part(self, part: str) -> None:
+        """Remove something that has since been made inside this folder."""
+        if not self.qualified(part).startswith(f"{self.qualified(self.path)}/"):
+            raise ValueError(f"{part} does not lie in {self.path}")
+        self._fs.delete(self._path(part), True)

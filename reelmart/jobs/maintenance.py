@@ -10,11 +10,12 @@ from reelmart.jobs.facts import FACTS, arranged, is_monthly, partition_of, table
 from reelmart.jobs.incremental import loaded_keys
 from reelmart.jobs.keyed_facts import is_keyed
 from reelmart.jobs.report import Written, failures_reported, rebuild, written
+from reelmart.operators.changes import count_differences
 from reelmart.operators.columns import PARTITION_COLUMN, tag_partition
 from reelmart.operators.joins import join_lookup
 from reelmart.operators.skew import numbered_copies
 from reelmart.plans.facts import SOURCE_COLUMNS
-from reelmart.quality.facts import count_differences, rejected_rentals
+from reelmart.quality.facts import rejected_rentals
 from reelmart.scratch import Scratch, materialize
 from reelmart.sources import Source
 from reelmart.storage.merge import delete_and_insert

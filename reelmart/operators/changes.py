@@ -1,4 +1,6 @@
-"""Derive a change feed from two full extracts, for sources that offer none."""
+"""What differs between two frames: as a change feed by key, or as counts of whole rows."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,3 +25,15 @@ def snapshot_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
         F.when(change == "update", F.concat_ws(",", *differing)).alias("changed_columns"),
         *(F.coalesce(after, before)[name].alias(name) for name in names),
     )
+
+
+def count_differences(stored: DataFrame, expected: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The combinations of `columns` that the two frames hold a different number of times."""
+    tagged = stored.select(*columns, F.lit(True).alias("is_stored")).unionByName(
+        expected.select(*columns, F.lit(False).alias("is_stored"))
+    )
+    counts = tagged.groupBy(*columns).agg(
+        F.count_if("is_stored").alias("stored_count"),
+        F.count_if(~F.col("is_stored")).alias("expected_count"),
+    )
+    return counts.where(F.col("stored_count") != F.col("expected_count"))

@@ -12,6 +12,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.sizes import estimated_bytes, leaves, scanned_bytes
+
 SALT = "_salt"
 
 # A key is hot once it would fill a partition, or from this share of the rows if that is less.
@@ -101,15 +103,14 @@ def numbered_copies(rows: DataFrame, count: Column, into: str, block: int = 10_0
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all that `rows` reads is within the session's broadcast threshold."""
+    """Whether all that `rows` needs to read is within the session's broadcast threshold."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return scanned_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The size of all that `rows` reads; huge where Spark does not know it."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
+    """The size of the whole tables that `rows` reads; huge where Spark does not know it."""
+    return sum(map(estimated_bytes, leaves(rows._jdf.queryExecution().analyzed())))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -1,11 +1,33 @@
 """Control totals, to compare a load with its source."""
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from reelmart.functions.money import money_sum, usable_amount
 
 
+class ObservedTotals:
+    """Counts `rows` and sums their decimal columns as they pass, in the job that writes them.
+
+    Write `rows` as they are. In that last stage Spark takes each task's share exactly once, however
+    often the task is retried.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self._names = [f.name for f in rows.schema if isinstance(f.dataType, DecimalType)]
+        sums = (F.try_sum(f"`{name}`").alias(f"sum{i}") for i, name in enumerate(self._names))
+        self._observation = Observation()
+        self.rows = rows.observe(self._observation, F.count("*").alias("rows"), *sums)
+
+    def result(self) -> tuple[int, dict[str, Decimal]]:
+        """Once the write has ended: the row count, and the sum of each column that has one."""
+        count, *sums = self._observation.get.values()
+        return count, {name: total for name, total in zip(self._names, sums) if total is not None}
+
+
 def row_count(rows: DataFrame) -> DataFrame:
     """One row: `row_count`."""
     return rows.agg(F.count("*").alias("row_count"))

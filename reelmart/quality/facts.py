@@ -84,18 +84,6 @@ def missing_members(paid: DataFrame, members: Mapping[str, DataFrame]) -> DataFr
     return used.join(known, ["dimension", "missing_key"], "left_anti")
 
 
-def count_differences(stored: DataFrame, expected: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The combinations of `columns` that the two frames hold a different number of times."""
-    tagged = stored.select(*columns, F.lit(True).alias("is_stored")).unionByName(
-        expected.select(*columns, F.lit(False).alias("is_stored"))
-    )
-    counts = tagged.groupBy(*columns).agg(
-        F.count_if("is_stored").alias("stored_count"),
-        F.count_if(~F.col("is_stored")).alias("expected_count"),
-    )
-    return counts.where(F.col("stored_count") != F.col("expected_count"))
-
-
 def _with_flags(source: Source, with_film_and_customer: bool = True) -> DataFrame:
     """Every rental with a `has_*` column per lookup, which is true if the lookup knows it."""
     rental, staff, store, inventory = source.tables("rental", "staff", "store", "inventory")

@@ -3,11 +3,13 @@
 from pyspark.sql import SparkSession
 
 from reelmart.sources.base import FrameSource, Source
+from reelmart.sources.bucketed import BucketedSource
 from reelmart.sources.catalog import CatalogSource
 from reelmart.sources.files import FolderSource
 from reelmart.sources.jdbc import Connection, JdbcSource
 
 __all__ = [
+    "BucketedSource",
     "CatalogSource",
     "Connection",
     "FolderSource",
@@ -24,16 +26,18 @@ def open_source(
     names: dict[str, str] | None = None,
     verify: bool = False,
 ) -> Source:
-    """Open `catalog:<database>`, `connection:<name>`, or else a folder of Parquet tables.
+    """Open `catalog:<database>`, `buckets:<database>`, `connection:<name>`, or else a folder.
 
     `names` gives the source's own name for any table that it calls differently. `verify` makes a
-    folder cast its columns, as the other two always do. A source that is open already is returned.
+    folder cast its columns, as the others always do. A source that is open already is returned.
     """
     if isinstance(address, Source):
         return address
     kind, _, name = address.partition(":")
     if kind == "catalog":
         return CatalogSource(spark, name, names)
+    if kind == "buckets":
+        return BucketedSource(spark, name)
     if kind == "connection":
         return JdbcSource(spark, Connection.named(spark, name), names)
     return FolderSource(spark, address, names, verify)

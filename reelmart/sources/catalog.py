@@ -1,5 +1,6 @@
 """Tables of a Spark catalog, such as a Hive metastore, as sources."""
 
+import json
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -12,10 +13,26 @@ from reelmart.sources.base import Source
 from reelmart.sources.files import FolderSource
 
 
+def quoted(database: str, *table: str) -> str:
+    """A name for use in SQL. `database` may be qualified as `catalog.database`."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in [*database.split("."), *table])
+
+
+def sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def describe(spark: SparkSession, database: str, table: str) -> dict | None:
+    """What the catalog knows of a table, such as its `type` and `location`; None if it has none."""
+    name = quoted(database, table)
+    if not spark.catalog.tableExists(name):
+        return None
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0][0])
+
+
 def scan_catalog(spark: SparkSession, database: str, table: str) -> DataFrame:
-    """Every column of a catalog table. `database` may be qualified as `catalog.database`."""
-    parts = [*database.split("."), table]
-    return spark.table(".".join("`" + part.replace("`", "``") + "`" for part in parts))
+    """Every column of a catalog table."""
+    return spark.table(quoted(database, table))
 
 
 class CatalogSource(Source):
@@ -29,6 +46,17 @@ class CatalogSource(Source):
         return scan_catalog(self.spark, self.database, self.own_name(name))
 
 
+@contextmanager
+def trial_database(spark: SparkSession) -> Iterator[str]:
+    """The name of a new catalog database, which is dropped when the block ends."""
+    database = f"reelmart_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION {sql_text(new_folder(spark, 'database'))}")
+    try:
+        yield database
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
 @contextmanager
 def registered(source: FolderSource, *names: str) -> Iterator[CatalogSource]:
     """List a folder's tables in a new catalog database for the length of the block.
@@ -36,13 +64,8 @@ def registered(source: FolderSource, *names: str) -> Iterator[CatalogSource]:
     The tables are external: no data is copied, and none is touched when they are unlisted.
     """
     spark = source.spark
-    database = f"reelmart_{uuid.uuid4().hex}"
-    location = new_folder(spark, "database").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
-    try:
+    with trial_database(spark) as database:
         for name in names:
             path = FileSystem(spark, source.folder).qualified(source.path(name))
             spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
         yield CatalogSource(spark, database)
-    finally:
-        spark.sql(f"DROP DATABASE {database} CASCADE")

@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelmart.filesystem import FileSystem, escape_pattern
 from reelmart.schemas import SCHEMAS
 from reelmart.sources.base import Source
+from reelmart.sources.layouts import read_widened
 
 
 class FolderSource(Source):
@@ -66,6 +68,8 @@ def scan_parquet_prefix(
     columns. Without a schema all footers are read to find one, and finding no file is an error;
     with one, an empty or absent prefix gives no rows. Folders that start with '_' or '.' are read
     too. Spark cannot open a file with such a name, so that is an error and never a silent gap.
+
+    Without a schema, a column whose type differs between files is widened; see `common_type`.
     """
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
     reader = reader.option("mergeSchema", True) if schema is None else reader.schema(schema)
@@ -78,4 +82,9 @@ def scan_parquet_prefix(
             roots.append(path)
         elif path.endswith(".parquet"):
             raise ValueError(f"Spark cannot read {path}: its name starts with '_' or '.'")
-    return reader.parquet(*map(escape_pattern, roots))
+    try:
+        return reader.parquet(*map(escape_pattern, roots))
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+    return read_widened(spark, prefix, files.parquet_files(prefix))

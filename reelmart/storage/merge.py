@@ -1,15 +1,21 @@
-"""Updates, deletes and repeat-proof inserts that write about as much as they change.
+"""Updates, deletes and repeat-proof inserts that touch only the files they concern.
 
-A file that loses only a few rows stays, and those rows are masked. It is rewritten once it has lost
-more than MAX_MASKED_SHARE, or by compaction.
+A file that loses rows is rewritten without them, so that any Parquet reader finds the table's rows
+in its folder. A table opened with `masking`, as streams open theirs, writes less: a file that loses
+only a few rows stays and those are masked, until it has lost more than MAX_MASKED_SHARE.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from reelmart.operators.joins import join_lookup, latest_per_key, narrow_to
+from reelmart.operators.changes import count_differences
+from reelmart.operators.digests import where_they_differ
+from reelmart.operators.joins import join_lookup, latest_per_key, narrow_to, with_keys
+from reelmart.operators.skew import is_small, numbered_copies
 from reelmart.scratch import Scratch
 from reelmart.storage.table import FILE, POSITION, Table
 from reelmart.storage.writers import by_partition
@@ -17,6 +23,14 @@ from reelmart.storage.writers import by_partition
 MAX_MASKED_SHARE = 0.1
 
 
+@dataclass(frozen=True)
+class Correction:
+    """How many rows a table had too many and too few. A changed row counts in both."""
+
+    removed: int = 0
+    added: int = 0
+
+
 def delete_and_insert(
     table: Table, outgoing: DataFrame, on: Sequence[str], incoming: DataFrame
 ) -> int:
@@ -25,33 +39,73 @@ def delete_and_insert(
     `outgoing` comes from `Table.read_with_file` and is matched on the columns `on`, null
     matching null. It is evaluated twice. One row per touched file is collected.
     """
-    files = [row[FILE] for row in outgoing.select(FILE).distinct().collect()]
-    if not files:
-        return table.append(by_partition(incoming, table.partition_by))
-
+    files = _files_of(outgoing)
     with Scratch(table.spark) as scratch:
         # Once written the keys have a known size, so a few are broadcast however large the table.
-        keys = scratch.materialize(outgoing.select(*on).distinct())
-
-        def rows_of(some: Iterable[str], how: str) -> DataFrame:
-            return join_lookup(table.read_files(some), keys, on, how, null_safe=True)
-
-        share_left = F.count("*") / (F.max(POSITION) + 1)
-        left = rows_of(files, "left_anti").groupBy(FILE).agg(share_left).collect()
-        sound = {file for file, share in left if share >= 1 - MAX_MASKED_SHARE}
-        worn = [file for file in files if file not in sound]
-        hidden = rows_of(sound, "left_semi") if sound else None
-        kept = rows_of(worn, "left_anti").drop(FILE, POSITION)
-        rows = kept.unionByName(incoming, allowMissingColumns=True)
-        return table.replace_files(worn, by_partition(rows, table.partition_by), hide=hidden)
+        keys = scratch.materialize(outgoing.select(*on).distinct()) if files else None
+        return _replace_rows(table, files, keys, incoming)
+
+
+def fold_masks(table: Table) -> None:
+    """Leave exactly the table's rows in its folder, by rewriting the files with masked ones."""
+    if files := table.addresses(table.masked_files()):
+        table.replace_files(files, table.read_files(files).drop(FILE, POSITION))
+    else:
+        table.tidy()
+
+
+def settle(table: Table) -> None:
+    """Finish what an earlier run may have left, in a run that has no change of its own."""
+    if table.masking:
+        table.tidy()
+    else:
+        fold_masks(table)
+
+
+def reconcile(
+    table: Table,
+    stored: DataFrame,
+    wanted: DataFrame,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    progress: Mapping | None = None,
+) -> Correction:
+    """Make the part `stored` of a table that has no key equal to `wanted`, in one change.
+
+    Rows are compared in the columns of `wanted`, by how often they occur. `stored` comes from
+    `Table.read_with_file`, and has either all of some equal rows or none. `finish` adds the table's
+    other columns to new rows. Neither rows nor `progress` are written if nothing differs.
+    """
+    columns, have, need = wanted.columns, F.col("stored_count"), F.col("expected_count")
+    with Scratch(table.spark) as scratch:
+        differences = scratch.materialize(count_differences(stored, wanted, columns))
+        gaps = (F.sum(F.greatest(gap, F.lit(0))) for gap in (have - need, need - have))
+        removed, added = (count or 0 for count in differences.agg(*gaps).first())
+        if not removed and not added:
+            settle(table)
+            return Correction()
+
+        # Equal rows cannot be told apart, so where there are too many all are replaced.
+        copies = F.when(have > need, need).otherwise(need - have)
+        incoming = finish(numbered_copies(differences, copies, "_copy").select(columns))
+        surplus = differences.where(have > need).select(columns)
+        files = _files_of(with_keys(stored, surplus)) if removed else []
+        _replace_rows(table, files, surplus, incoming, progress)
+        return Correction(removed, added)
 
 
 def synchronize(table: Table, wanted: DataFrame, key: Sequence[str]) -> int:
-    """Insert, update and delete until the table equals `wanted`. Returns the rows that differed."""
+    """Insert, update and delete until the table equals `wanted`. Returns the rows that differed.
+
+    If the key starts with a whole number, large tables are first compared by digests of its ranges,
+    and only the rows of ranges that differ are shuffled. `wanted` is then read up to three times.
+    """
     if not table.exists():
         return table.append(by_partition(wanted, table.partition_by))
-    stored = table.read_with_file().withColumn("_surplus", F.lit(1))
-    both = stored.unionByName(wanted.withColumn("_surplus", F.lit(-1)), allowMissingColumns=True)
+    stored = table.read_with_file().unionByName(wanted.limit(0), allowMissingColumns=True)
+    if isinstance(wanted.schema[key[0]].dataType, IntegralType) and not is_small(stored):
+        stored, wanted = where_they_differ(stored, wanted, F.col(key[0]))
+    signed = stored.withColumn("_surplus", F.lit(1))
+    both = signed.unionByName(wanted.withColumn("_surplus", F.lit(-1)), allowMissingColumns=True)
     balance = both.groupBy(*wanted.columns).agg(
         F.sum("_surplus").alias("_surplus"), F.max(FILE).alias(FILE)
     )
@@ -60,6 +114,8 @@ def synchronize(table: Table, wanted: DataFrame, key: Sequence[str]) -> int:
         if differences := changes.count():
             incoming = changes.where("_surplus < 0").select(wanted.columns)
             delete_and_insert(table, changes.where("_surplus > 0"), key, incoming)
+        else:
+            settle(table)
         return differences
 
 
@@ -100,3 +156,35 @@ def insert_unseen(table: Table, rows: DataFrame, prune_by: str | None = None) ->
             stored = stored.where(F.col(prune_by).between(low, high) | F.col(prune_by).isNull())
         rows = join_lookup(rows, narrow_to(stored, rows), rows.columns, "left_anti", null_safe=True)
     return table.append(rows)
+
+
+def _files_of(rows: DataFrame) -> list[str]:
+    return [row[FILE] for row in rows.select(FILE).distinct().collect()]
+
+
+def _replace_rows(
+    table: Table,
+    files: list[str],
+    keys: DataFrame | None,
+    incoming: DataFrame,
+    progress: Mapping | None = None,
+) -> int:
+    """Remove the rows with these keys from these files, and add `incoming`."""
+
+    def rows_of(some: Iterable[str], how: str) -> DataFrame:
+        return join_lookup(table.read_files(some), keys, keys.columns, how, null_safe=True)
+
+    rows, worn, hidden = by_partition(incoming, table.partition_by), files, None
+    if not table.masking:
+        worn = table.addresses({*map(table.name_of, files), *table.masked_files()})
+    elif files:
+        share_left = F.count("*") / (F.max(POSITION) + 1)
+        left = rows_of(files, "left_anti").groupBy(FILE).agg(share_left).collect()
+        sound = {file for file, share in left if share >= 1 - MAX_MASKED_SHARE}
+        worn = [file for file in files if file not in sound]
+        hidden = rows_of(sound, "left_semi") if sound else None
+    if worn:
+        # The rows that stay go from file to file, without a shuffle and in their order.
+        kept = rows_of(worn, "left_anti") if files else table.read_files(worn)
+        rows = kept.drop(FILE, POSITION).unionByName(rows, allowMissingColumns=True)
+    return table.replace_files(worn, rows, hide=hidden, progress=progress)

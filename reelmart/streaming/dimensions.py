@@ -37,6 +37,6 @@ def stream_customer_changes(
     """Upsert arriving account changes into the customer dimension. Older versions never win."""
 
     def merge(batch: DataFrame, _: int) -> int:
-        return upsert_customers(warehouse.table("dim_customer"), batch)
+        return upsert_customers(warehouse.with_masking().table("dim_customer"), batch)
 
     return start(updates, warehouse.table("dim_customer"), merge, every)

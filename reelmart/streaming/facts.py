@@ -116,8 +116,8 @@ def stream_payment_match(
 
     def merge(batch: DataFrame, _: int) -> int:
         return match_payments(
-            warehouse.table("fact_payment_match"),
-            warehouse.table("unmatched_payments"),
+            warehouse.with_masking().table("fact_payment_match"),
+            warehouse.with_masking().table("unmatched_payments"),
             batch.where(rented.isNotNull()).select(rental_columns),
             batch.where(paid.isNotNull()),
             finish,

@@ -1,11 +1,13 @@
 """Where each table lives under the warehouse's root folder."""
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.filesystem import OwnFolder
 from reelmart.operators.columns import PARTITION_COLUMN
-from reelmart.scratch import new_folder
+from reelmart.scratch import shared_folder
 from reelmart.storage.table import Table
 
 ID_BUCKET = "id_bucket"
@@ -34,23 +36,46 @@ LAYOUT = {
     "kiosk_without_id": ("quarantine/kiosk_without_id", None),
     "rejected_rentals": ("quarantine/rejected_rentals", None),
     "customer_sketches": ("summaries/customer_sketches", None),
+    "star_digests": ("summaries/star_digests", None),
+    "erased_accounts": ("summaries/erased_accounts", None),
     "wide_rentals": ("exports/wide_rentals", None),
 }
 
 
 @dataclass(frozen=True)
 class Warehouse:
+    """The tables under `root`. See `Table` for `masking`."""
+
     spark: SparkSession
     root: str
+    masking: bool = False
+    _own_folder: OwnFolder | None = field(default=None, repr=False, compare=False)
 
     @classmethod
     def empty(cls, spark: SparkSession) -> "Warehouse":
         """A new warehouse in the cluster's shared folder, for a trial run of a job."""
-        return cls(spark, new_folder(spark, "warehouse"))
+        folder = OwnFolder(spark, f"{shared_folder(spark)}/reelmart", "warehouse")
+        return cls(spark, folder.path, _own_folder=folder)
+
+    def with_masking(self) -> "Warehouse":
+        return replace(self, masking=True)
 
     def table(self, name: str) -> Table:
         folder, partition_by = LAYOUT[name]
-        return Table(self.spark, f"{self.root.rstrip('/')}/{folder}", partition_by)
+        return Table(self.spark, f"{self.root.rstrip('/')}/{folder}", partition_by, self.masking)
+
+    def purge(self, names: Iterable[str]) -> list[str]:
+        """Return the folders of these tables' old files that are left for the caller to remove.
+
+        The library removes only what the same run has made, so it clears them by itself only in a
+        warehouse from `empty`.
+        """
+        expired = [folder for name in names for folder in self.table(name).expired()]
+        if not self._own_folder:
+            return expired
+        for folder in expired:
+            self._own_folder.remove_part(folder)
+        return []
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

@@ -20,6 +20,7 @@ from reelmart.reports.revenue import CITY_RATING_REVENUE
 from reelmart.sources import FolderSource, FrameSource
 from reelmart.streaming.facts import facts_of_batch
 from tests.compare import rows_of
+from tests.plans import executed_plan
 from tests.tables import small
 
 
@@ -39,11 +40,6 @@ def source(spark, settings, awkward_dir):
     return FolderSource(spark, awkward_dir)
 
 
-def executed_plan(rows: DataFrame) -> str:
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-
-
 def hot_rows(spark, key: str) -> DataFrame:
     """Rows from several tasks, of which a third have the key 0."""
     value = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 2000)

@@ -11,7 +11,7 @@ from reelmart import scratch
 from reelmart.storage import compaction, merge, writers
 from reelmart.storage.table import FILE, ConcurrentChange, Table
 from tests.compare import rows_of
-from tests.faults import at_every_stop, crash_at_move, data_files
+from tests.faults import Crash, at_every_stop, crash_at_move, data_files
 from tests.tables import small
 
 
@@ -158,7 +158,7 @@ def test_upsert_rewrites_only_the_files_it_must(spark, tmp_path):
 
 
 def test_scattered_changes_write_only_themselves_until_compaction(spark, tmp_path):
-    table = Table(spark, f"{tmp_path}/t")
+    table = Table(spark, f"{tmp_path}/t", masking=True)
     table.append(spark.range(16_000, numPartitions=16).withColumn("version", F.lit(0)))
     for version in (1, 2):
         files = data_files(table.path)
@@ -179,7 +179,7 @@ def test_scattered_changes_write_only_themselves_until_compaction(spark, tmp_pat
 
 
 def test_a_file_is_rewritten_once_it_has_lost_a_tenth(spark, tmp_path):
-    table = Table(spark, f"{tmp_path}/t", "part")
+    table = Table(spark, f"{tmp_path}/t", "part", masking=True)
     rows = spark.range(200, numPartitions=1).withColumn("part", F.col("id") % 2)
     table.append(rows)
     for gone, masked in ((12, 1), (24, 0)):
@@ -189,7 +189,7 @@ def test_a_file_is_rewritten_once_it_has_lost_a_tenth(spark, tmp_path):
 
 
 def test_masks_hide_rows_in_partitions_with_escaped_names(spark, tmp_path):
-    table = Table(spark, str(tmp_path / "t[1]"), partition_by="part")
+    table = Table(spark, str(tmp_path / "t[1]"), partition_by="part", masking=True)
     rows = spark.range(200).withColumn("part", F.expr("if(id % 2 = 0, 'a/b c', '50%')"))
     table.append(rows.coalesce(1))
     files = table.files()
@@ -198,6 +198,46 @@ def test_masks_hide_rows_in_partitions_with_escaped_names(spark, tmp_path):
     assert sorted(table.read().collect()) == sorted(rows.where("id >= 4").collect())
 
 
+def test_without_masking_a_merge_leaves_a_folder_that_any_tool_reads_right(spark, tmp_path):
+    def versions(ids, version):
+        return spark.range(*ids, numPartitions=4).withColumn("version", F.lit(version))
+
+    streamed = Table(spark, f"{tmp_path}/t", masking=True)
+    streamed.append(versions((0, 400), 0))
+    merge.upsert(streamed, versions((0, 2), 1), ["id"], ["version"])
+    assert spark.read.parquet(streamed.path).count() == 402
+
+    table, files = Table(spark, streamed.path), data_files(streamed.path)
+    merge.upsert(table, versions((399, 400), 1), ["id"], ["version"])
+    expected = [(key, int(key in (0, 1, 399))) for key in range(400)]
+    assert rows_of(spark.read.parquet(table.path)) == rows_of(table.read()) == expected
+    assert len(files - data_files(table.path)) == 2
+
+
+def test_a_change_is_counted_and_summed_in_the_job_that_writes_it(spark, tmp_path):
+    table, context = Table(spark, f"{tmp_path}/t", "part"), spark.sparkContext
+    amount = F.when(F.col("id") > 0, Decimal("1.25")).cast("decimal(9,2)")
+    rows = spark.range(101).select(amount.alias("amount"), (F.col("id") % 3).alias("part"))
+    context.setLocalProperty("spark.jobGroup.id", table.path)
+    assert table.append(rows) == 101
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup(table.path)) == 1
+
+    assert table.append(rows.limit(0), {"mark": 1}) == 0
+    log = sorted(table.history().select("version", "rows", "totals").collect())
+    assert log == [(1, table.read().count(), {"amount": "125.00"}), (2, 0, {})]
+
+
+def test_tidying_clears_what_a_stopped_change_never_published(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/t")
+    table.append(spark.range(3))
+    with pytest.raises(Crash), crash_at_move(1):
+        table.append(spark.range(3, 9).coalesce(1))
+    assert spark.read.parquet(table.path).count() == 9
+    Table(spark, table.path).tidy()
+    assert rows_of(spark.read.parquet(table.path)) == [(0,), (1,), (2,)]
+
+
 def test_synchronize_inserts_updates_and_deletes(spark, tmp_path):
     table = Table(spark, f"{tmp_path}/t")
     merge.synchronize(table, numbers(spark, (1, "same"), (2, None), (3, "gone")), ["n"])
