@@ -8,11 +8,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.filesystem import escape_pattern
 from reelmart.identity import queries as identity_queries
 from reelmart.jobs import (
+    corrections,
     dimensions,
     erasure,
     facts,
+    incremental,
     keyed_facts,
     kiosk,
     late_customers,
@@ -24,12 +27,16 @@ from reelmart.jobs import (
 )
 from reelmart.models import queries as model_queries
 from reelmart.plans import queries as table_queries
+from reelmart.plans.facts import SOURCE_COLUMNS
 from reelmart.quality import queries as audit_queries
 from reelmart.reports import queries as report_queries
 from reelmart.scratch import tidy_run
 from reelmart.session import job_session
 from reelmart.sources import JdbcSource, Source, open_source
+from reelmart.sources.bucketed import stage_in_buckets
+from reelmart.storage import clustering, lookups, merge, migration
 from reelmart.storage.compaction import DEFAULT_FILE_BYTES, compact
+from reelmart.storage.table import Table
 from reelmart.storage.writers import write_parquet_snappy
 from reelmart.streaming import dimensions as dimension_streams
 from reelmart.streaming import facts as fact_streams
@@ -46,7 +53,7 @@ REPORTS = {
 
 # Every option, by its flag. A command lists the flags that it takes.
 OPTIONS = {
-    "--source": {"required": True, "help": "a folder, catalog:<database> or connection:<name>"},
+    "--source": {"required": True, "help": "a folder, or catalog:, buckets: or connection:<name>"},
     "--target": {"required": True, "help": "the warehouse's root folder"},
     "--monthly": {"action": "store_true", "help": "partition a new fact by month"},
     "--join-in-database": {"action": "store_true", "help": "let the source database do the join"},
@@ -64,6 +71,15 @@ OPTIONS = {
     "--end": {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "--table": {"choices": list(LAYOUT), "default": "fact_rental", "metavar": "TABLE"},
     "--file-bytes": {"type": int, "default": DEFAULT_FILE_BYTES, "help": "the file size to aim at"},
+    "--database": {"required": True, "help": "a catalog database; it is created if need be"},
+    "--folder": {"required": True, "help": "the folder of the Parquet files"},
+    "--of": {"required": True, "choices": list(SOURCE_COLUMNS), "help": "a source table"},
+    "--buckets": {"type": int, "help": "default: as many as the payments' size needs"},
+    "--by": {"action": "append", "metavar": "COLUMN", "help": "default: date_id and store_id"},
+    "--everything": {"action": "store_true", "help": "also take files that are clustered already"},
+    "--also": {"action": "append", "metavar": "COLUMN", "help": "a further column to look up by"},
+    "--keys": {"required": True, "help": "Parquet data with one column, named as in the files"},
+    "--mask": {"action": "store_true", "help": "write less, but leave old rows for plain readers"},
     "--landing": {"required": True, "help": "the folder in which new files appear"},
     "--payment-landing": {"required": True, "help": "the folder in which payment files appear"},
     "--every": {"help": "keep running, e.g. '5 minutes'; default: take what has landed and end"},
@@ -98,7 +114,7 @@ class Run:
 
     @property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.options.target)
+        return Warehouse(self.spark, self.options.target, getattr(self.options, "mask", False))
 
     def landing(self, table: str, path: str | None = None) -> DataFrame:
         return arriving(self.spark, path or self.options.landing, table, self.options.batch_files)
@@ -120,13 +136,91 @@ def build_star(run: Run) -> None:
     star.build_star(run.source, run.warehouse, run.options.monthly).show(truncate=False)
 
 
-@command(*_LOAD)
+@command(*_LOAD, "--mask")
 def refresh_star(run: Run) -> None:
-    """Bring all six tables up to date by key, whatever the ids of new, late or deleted rows."""
+    """Make all six tables what a full build would give, changing only what differs."""
     star.refresh_star(run.source, run.warehouse)
     star.control_totals(run.warehouse).show(truncate=False)
 
 
+@command(*_LOAD, "--mask")
+def correct_facts(run: Run) -> None:
+    """Correct both facts for source rows of any age that were added, changed or deleted."""
+    for name, correction in corrections.correct_facts(run.source, run.warehouse).items():
+        print(name, correction)
+
+
+@command(*_LOAD, "--output")
+def restate_revenue(run: Run) -> None:
+    """Correct both facts, and write their totals before and after by store and month."""
+    restated = corrections.restate_revenue(run.source, run.warehouse)
+    write_parquet_snappy(restated, run.options.output, "errorifexists")
+
+
+@command(*_LOAD, "--database")
+def hand_over_star(run: Run) -> None:
+    """Refresh the star, account changes included, and list it in a catalog for reporting tools."""
+    star.hand_over_star(run.source, run.warehouse, run.options.database)
+
+
+@command("--folder")
+def migrate_fact(run: Run) -> None:
+    """Bring fact files whose column types differ to one schema, in partition folders."""
+    print(migration.migrate_fact(run.spark, run.options.folder))
+
+
+@command("--source", "--of", "--folder")
+def mirror_table(run: Run) -> None:
+    """Keep a Parquet copy of a source table, following its inserts, updates and deletes."""
+    name, copy = run.options.of, Table(run.spark, run.options.folder)
+    with run.source.frozen() as still:
+        incremental.mirror(copy, still.table(name), SOURCE_COLUMNS[name][0])
+
+
+@command("--source", "--database", "--folder", "--buckets")
+def stage_buckets(run: Run) -> None:
+    """Copy the sources so that rentals join payments without a shuffle, as buckets:<database>."""
+    options = run.options
+    stage_in_buckets(run.source, options.database, options.folder, buckets=options.buckets)
+
+
+@command("--target", "--table", "--by", "--file-bytes", "--everything")
+def cluster_table(run: Run) -> None:
+    """Order a table's new files so that a filter on any of some columns skips most of them."""
+    table, by = run.warehouse.table(run.options.table), run.options.by or clustering.FACT_CLUSTERING
+    print(clustering.cluster(table, by, run.options.file_bytes, run.options.everything))
+
+
+@command("--source", "--of", "--folder", "--also")
+def write_for_lookups(run: Run) -> None:
+    """Write a source table sorted by its id and with Bloom filters, for quick lookups."""
+    name, options = run.options.of, run.options
+    with run.source.frozen() as still:
+        rows, key = still.table(name), SOURCE_COLUMNS[name][0]
+        lookups.write_for_lookups(rows, options.folder, key, options.also or ())
+
+
+@command("--folder", "--keys", "--output")
+def look_up(run: Run) -> None:
+    """Fetch the rows with some keys from Parquet files, reading as little of them as can be."""
+    paths = map(escape_pattern, (run.options.folder, run.options.keys))
+    found = lookups.look_up(*map(run.spark.read.parquet, paths))
+    write_parquet_snappy(found, run.options.output, "errorifexists")
+
+
+@command("--target", "--table")
+def fold_masks(run: Run) -> None:
+    """Rewrite the files with masked rows, so that plain Parquet readers see the table as it is."""
+    merge.fold_masks(run.warehouse.table(run.options.table))
+
+
+@command("--target", "--table")
+def show_loads(run: Run) -> None:
+    """Show a table's latest changes: which job wrote how many rows, and their totals."""
+    history = run.warehouse.table(run.options.table).history()
+    history.orderBy("version", ascending=False).show(truncate=False)
+
+
 @command(*_LOAD)
 def publish_star(run: Run) -> None:
     """Publish all six tables at once to a store that has no atomic renames."""
@@ -142,10 +236,11 @@ def fact_rental_where(run: Run) -> None:
 
 @command("--target", "--accounts")
 def erase_customers(run: Run) -> None:
-    """Erase accounts from the star, and print the folders of old files that must still go."""
+    """Erase accounts from the star. Fails, printing their folders, while old files remain."""
     accounts = run.spark.read.parquet(run.options.accounts)
-    for folder in erasure.erase_customers(run.warehouse, accounts).to_purge:
-        print(folder)
+    if left := erasure.erase_customers(run.warehouse, accounts).to_purge:
+        print(*left, sep="\n")
+        raise SystemExit("The erasure is not complete until the folders above have been removed")
 
 
 @command(*_LOAD, "--month")
@@ -213,7 +308,7 @@ def dim_date(run: Run) -> None:
     dimensions.load_dim_date(run.warehouse, run.options.fact_folder or ())
 
 
-@command(*_LOAD)
+@command(*_LOAD, "--mask")
 def apply_customer_changes(run: Run) -> None:
     """Upsert the account change feed into the customer dimension."""
     dimensions.apply_customer_changes(run.warehouse, run.source.table("customer_update"))
@@ -243,7 +338,7 @@ def export_wide(run: Run) -> None:
     star.export_wide(run.warehouse)
 
 
-@command(*_LOAD, "--load-no")
+@command(*_LOAD, "--load-no", "--mask")
 def merge_payments(run: Run) -> None:
     """Merge the source's rentals and payments, in whatever order they come, into one fact."""
     with run.source.frozen() as still:
@@ -294,7 +389,7 @@ def validate_kiosk(run: Run) -> None:
     kiosk.validate_and_split(run.source, run.warehouse)
 
 
-@command(*_LOAD)
+@command(*_LOAD, "--mask")
 def merge_kiosk(run: Run) -> None:
     """Upsert kiosk deliveries into one row per rental."""
     kiosk.merge_deliveries(run.warehouse, run.source.table("rental_export"))

@@ -5,13 +5,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmart.jobs.incremental import MARK, KeyRange, incremental_load, set_mark
 from reelmart.jobs.report import Written, failures_reported, rebuild, written
 from reelmart.operators.columns import union_by_name
+from reelmart.operators.widening import widen
 from reelmart.plans import calendar, dimensions, history
 from reelmart.sources import Source
-from reelmart.sources.files import scan_parquet_prefix
+from reelmart.sources.layouts import read_widened
 from reelmart.storage.merge import upsert
 from reelmart.storage.table import Table
 from reelmart.storage.writers import write_single_file_replace
@@ -88,7 +90,9 @@ def load_customer_history(source: Source, warehouse: Warehouse) -> Written:
 def load_dim_date(warehouse: Warehouse, fact_folders: Sequence[str] = ()) -> Written:
     """Rebuild the calendar, as one sorted file, from the dates in the stored facts.
 
-    Without `fact_folders` it reads the warehouse's paid-rental fact. Only one column is read.
+    Without `fact_folders` it reads the warehouse's paid-rental fact. Every Parquet file under a
+    folder counts, whoever put it there, except those that a job replaced or never published. Only
+    one column is read, which files may hold as a timestamp, a date or ISO 8601 text.
     """
     if not fact_folders and not warehouse.table("fact_rental").exists():
         raise ValueError(f"{warehouse.root} has no paid-rental fact to take the dates from")
@@ -101,8 +105,8 @@ def load_dim_date(warehouse: Warehouse, fact_folders: Sequence[str] = ()) -> Wri
 
 
 def _rental_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """From a table's published files, or from every Parquet file under a folder without a log."""
-    fact = Table(spark, folder)
-    if fact.version:
-        return fact.read().select("rental_date")
-    return scan_parquet_prefix(spark, folder, "rental_date timestamp_ntz")
+    fact, schema = Table(spark, folder), StructType.fromDDL("rental_date timestamp_ntz")
+    if not fact.has_schema():
+        return read_widened(spark, fact.path, fact.files() + fact.guest_files(), schema)
+    guests = read_widened(spark, fact.path, fact.guest_files(), schema)
+    return widen(fact.read(), schema).union(guests)

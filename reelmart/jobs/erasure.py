@@ -1,17 +1,16 @@
 """Erase accounts from the stored star, and keep their revenue as anonymous facts."""
 
 from dataclasses import dataclass
-from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.jobs.facts import FACTS
 from reelmart.jobs.report import failures_reported, log
 from reelmart.operators.joins import flag_known
 from reelmart.scratch import Scratch
+from reelmart.storage.merge import insert_unseen
 from reelmart.storage.table import FILE, POSITION, Table
-from reelmart.storage.writers import by_partition
 from reelmart.warehouse import Warehouse
 
 
@@ -27,22 +26,45 @@ def erase_customers(warehouse: Warehouse, accounts: DataFrame) -> Erasure:
     """Remove each `customer_id` of `accounts` from the customer dimension and from both facts.
 
     Every file with such a row is rewritten, never masked, so no file of a table's folder holds the
-    account afterwards. The library deletes no table data: the erasure is complete only once the
-    caller has removed the folders in `to_purge`. A rerun finishes a stopped one, and after a
-    finished one changes nothing. Exports and other tables made from these must be rebuilt.
+    account afterwards. The erasure is complete only once `to_purge` is empty; see `Warehouse.purge`.
+    A rerun finishes a stopped one, and after a finished one changes nothing. Digests of the ids are
+    kept, so that corrections do not bring them back. Exports and other tables must be rebuilt.
     """
-    tables = [warehouse.table(name) for name in ("dim_customer", *FACTS)]
+    names = ("dim_customer", *FACTS)
     with Scratch(warehouse.spark) as scratch:
         ids = scratch.materialize(accounts.select("customer_id").dropna().distinct())
+        tables = map(warehouse.table, names)
         rows = {table.name: _erase(table, ids) for table in tables if table.exists()}
-    erasure = Erasure(rows, [folder for table in tables for folder in table.expired()])
-    log.info("Erased %s; old files remain in %s", rows, erasure.to_purge)
+        insert_unseen(warehouse.table("erased_accounts"), ids.select(_digest("customer_id")))
+    erasure = Erasure(rows, warehouse.purge(names))
+    log.info("Erased %s; folders of old files that remain: %s", rows, erasure.to_purge)
     return erasure
 
 
+def without_erased(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """Facts or customer members, made anew from the source, as earlier erasures would leave them."""
+    erased = warehouse.table("erased_accounts")
+    if not erased.exists():
+        return rows
+    key = "customer_key" if "customer_key" in rows.columns else "customer_id"
+    flagged = flag_known(rows.select("*", _digest(key)), erased.read(), "id_sha256", "_erased")
+    return _cleared(flagged.drop("id_sha256"), key)
+
+
+def _digest(column: str) -> Column:
+    return F.sha2(F.col(column).cast("long").cast("string"), 256).alias("id_sha256")
+
+
+def _cleared(flagged: DataFrame, key: str) -> DataFrame:
+    """A fact loses its customer's id, and the dimension its row."""
+    stays = ~F.col("_erased")
+    if key == "customer_key":
+        return flagged.where(stays).drop("_erased")
+    return flagged.withColumn(key, F.when(stays, F.col(key))).drop("_erased")
+
+
 def _erase(table: Table, ids: DataFrame) -> int:
-    is_fact = table.name in FACTS
-    key = "customer_id" if is_fact else "customer_key"
+    key = "customer_id" if table.name in FACTS else "customer_key"
 
     def flagged(rows: DataFrame) -> DataFrame:
         return flag_known(rows, ids.toDF(key), key, "_erased")
@@ -51,9 +73,7 @@ def _erase(table: Table, ids: DataFrame) -> int:
         hits = flagged(table.read_with_file()).where("_erased").groupBy(FILE).count().collect()
         # A masked row is not read, but may be an earlier version of an erased account.
         names = {table.name_of(hit[FILE]) for hit in hits} | table.masked_files()
-        files = [quote(name) for name in names]
-        rows, stays = flagged(table.read_files(files)), ~F.col("_erased")
-        rows = rows.withColumn(key, F.when(stays, F.col(key))) if is_fact else rows.where(stays)
-        rows = rows.drop(FILE, POSITION, "_erased")
-        table.replace_files(files, by_partition(rows, table.partition_by))
+        files = table.addresses(names)
+        rows = _cleared(flagged(table.read_files(files)), key)
+        table.replace_files(files, rows.drop(FILE, POSITION))
         return sum(hit["count"] for hit in hits)

@@ -167,3 +167,22 @@ FACTS_AFTER_ERASURE = f"""
     LEFT JOIN rental_customer c ON c.customer_id = p.customer_id
     LEFT JOIN customer_snapshot s ON s.customer_id = p.customer_id
 """
+
+TOTALS_OF_CONDITIONAL_LOADS = f"""
+    SELECT version, count(load_no) AS row_count, {total("amount")} AS total_amount
+    FROM range(1, 5) AS runs(version) LEFT JOIN ({FACTS_BY_FIRST_CONDITION_MET}) ON load_no = version
+    GROUP BY version
+"""
+
+PAYMENTS_OF_OLDEST_OPEN_RENTALS = """
+    SELECT * FROM payment WHERE rental_id IN (
+        SELECT rental_id FROM rental WHERE return_date IS NULL AND rental_date IS NOT NULL
+        ORDER BY rental_date, rental_id LIMIT 100)
+"""
+
+HISTORY_OF_DECEMBER_CUSTOMERS = f"""
+    SELECT customer_id, min(rental_date) AS first_rental, count(*) AS fact_rows,
+           {total("amount")} AS revenue, {total("if(in_month, amount, NULL)")} AS revenue_in_month
+    FROM (SELECT *, strftime(rental_date, '%Y-%m') = '2024-12' AS in_month FROM {PAID})
+    WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING bool_or(in_month)
+"""

@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 
 from reelmart.jobs.incremental import KeyRange, incremental_load
 from reelmart.jobs.report import Written, rebuild
-from reelmart.operators.columns import PARTITION_COLUMN, STATIC_PARTITION
-from reelmart.plans import facts, snapshots
-from reelmart.sources import JdbcSource, Source
+from reelmart.operators.columns import PARTITION_COLUMN, STATIC_PARTITION, union_by_name
+from reelmart.plans import colocated, facts, snapshots
+from reelmart.sources import BucketedSource, JdbcSource, Source
 from reelmart.sources.jdbc import Slicing, scan_jdbc_query
 from reelmart.storage.table import Table
 from reelmart.storage.writers import by_partition
@@ -24,6 +24,7 @@ FACTS = {
     "fact_rental": (facts.fact_rental, facts.PAID_FACT_TABLES),
     "fact_rental_sql": (facts.fact_rental_sql, facts.ALL_FACT_TABLES),
 }
+FROM_BUCKETS = {"fact_rental": colocated.fact_rental, "fact_rental_sql": colocated.fact_rental_sql}
 
 
 def load_fact(
@@ -44,7 +45,11 @@ def load_fact(
     with source.frozen(facts.SOURCE_COLUMNS) as still:
 
         def build(keys: KeyRange, partition: str | Column) -> DataFrame:
-            return builder(*tables_for(still, table_names, keys.condition), partition=partition)
+            if not isinstance(still, BucketedSource):
+                return builder(*tables_for(still, table_names, keys.condition), partition=partition)
+            even, *hot = (tables_for(lane, table_names, keys.condition) for lane in still.lanes())
+            parts = [FROM_BUCKETS[name](*even, partition=partition)]
+            return union_by_name(parts + [builder(*lane, partition=partition) for lane in hot])
 
         return _load(rental, warehouse.table(name), build, monthly, numbered)
 

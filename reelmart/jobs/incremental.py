@@ -1,8 +1,8 @@
 """Load only the rows whose key lies above the highest key loaded so far, the mark.
 
 The mark is saved in the same change as the rows, so no stop can keep one and lose the other.
-A mark sees neither updates nor rows that turn up below it; `late_payments`, `late_customers` and
-`maintenance` deal with those.
+A mark sees neither updates, deletes nor rows that turn up below it. `correct_loaded` finds those in
+a table that keeps its key, and `corrections` in the facts.
 """
 
 from collections.abc import Callable, Mapping
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.jobs.report import Written, failures_reported, written
+from reelmart.storage.merge import synchronize
 from reelmart.storage.table import Table
 
 MARK = "mark"
@@ -82,6 +83,23 @@ def incremental_load(
         return written(table, table.append(new, {**(progress or {}), **reached}))
 
 
+def correct_loaded(table: Table, rows: DataFrame, key: str) -> Written:
+    """Make what has been loaded equal to `rows` up to the mark, which stays where it is.
+
+    Both sides are reduced to digests per range of the unique `key`, and only ranges that differ are
+    compared row by row. Counts a changed row twice: as it was, and as it is.
+    """
+    with failures_reported(table):
+        return written(table, synchronize(table, rows.where(loaded_keys(table, key)), [key]))
+
+
+def mirror(table: Table, rows: DataFrame, key: str) -> Written:
+    """Keep a copy of `rows`: correct what is stored, and append what lies above the mark."""
+    corrected = correct_loaded(table, rows, key).rows if MARK in table.progress else 0
+    added = incremental_load(table, rows, key, lambda keys: rows.where(keys.condition)).rows
+    return Written(table.path, corrected + added)
+
+
 def set_mark(table: Table, mark: int | None) -> None:
     """Declare how far a table that was filled by other means has been loaded."""
     table.append(table.read().limit(0), {MARK: mark})

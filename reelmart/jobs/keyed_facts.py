@@ -1,10 +1,9 @@
-"""Fact loads that go by what is stored, and not by a mark.
+"""Load the paid facts that meet a condition, going by what is stored and not by a mark.
 
-A mark cannot describe a load that left rows out, nor see a row that turns up below it. These facts
-keep `rental_id` and `payment_id` instead, so each run adds exactly the payments that the table
-lacks. The rows are their own record of progress, and no stop can keep one and lose the other. A
-table is loaded either this way or by mark, never both. Rows that are already stored are not
-corrected.
+A mark cannot describe a load that left rows out. This fact keeps `rental_id` and `payment_id`
+instead, so each run adds exactly the payments that the table lacks. The rows are their own record
+of progress, and no stop can keep one and lose the other. A table is loaded either this way or by
+mark, never both. `corrections` works on both kinds.
 """
 
 from pyspark.sql import DataFrame
@@ -12,20 +11,19 @@ from pyspark.sql import functions as F
 
 from reelmart.jobs.incremental import LOAD_NO
 from reelmart.jobs.report import Written, failures_reported, written
-from reelmart.operators.columns import tag_partition, union_by_name
-from reelmart.operators.joins import join_lookup
+from reelmart.operators.joins import narrow_to
+from reelmart.operators.skew import is_small
 from reelmart.plans import facts
-from reelmart.plans.lookups import PAYMENT_COLUMNS, join_payment_inner, join_payment_left
-from reelmart.plans.rentals import COMPLETE_TABLES, TRACED_TABLES, complete_rentals, traced_rentals
+from reelmart.plans.lookups import PAYMENT_COLUMNS, join_payment_inner
+from reelmart.plans.rentals import TRACED_TABLES, traced_rentals
 from reelmart.scratch import Scratch
 from reelmart.sources import Source
-from reelmart.storage.merge import delete_and_insert
-from reelmart.storage.table import FILE, Table
+from reelmart.storage.table import Table
 from reelmart.warehouse import Warehouse
 
 KEY = ("rental_id", "payment_id")
 
-_PAYMENT = ("payment_id", *PAYMENT_COLUMNS)
+KEYED_PAYMENT = ("payment_id", *PAYMENT_COLUMNS)
 
 
 def load_paid_facts(
@@ -38,11 +36,10 @@ def load_paid_facts(
     into the source database. `numbered` adds the column `load_no`, which counts the runs.
     """
     table = warehouse.table("fact_rental")
-    with failures_reported(table):
-        _require_keys(table)
-        traced = traced_rentals(*source.tables(*TRACED_TABLES))
-        joined = join_payment_inner(traced, _unseen(source.table("payment"), table), _PAYMENT)
-        rows = facts.paid_fact_rows(joined.where(condition) if condition else joined, also=KEY)
+    with failures_reported(table), Scratch(warehouse.spark) as scratch:
+        if table.exists() and not is_keyed(table):
+            raise ValueError(f"{table.path} has no payment ids to tell which rows it holds")
+        rows = _missing_facts(source, table, condition, scratch)
         if not numbered:
             return written(table, table.append(rows))
         load_no = table.progress.get(LOAD_NO, 0) + 1
@@ -50,56 +47,25 @@ def load_paid_facts(
         return written(table, table.append(rows, {LOAD_NO: load_no}))
 
 
-def refresh_all_rental_fact(source: Source, warehouse: Warehouse) -> Written:
-    """Add new rentals and late payments, and let rentals enter and leave with their accounts.
-
-    Only ids are compared with the whole history. The joins and writes concern what has changed.
-    """
-    table = warehouse.table("fact_rental_sql")
-    rental, *lookups = source.tables(*COMPLETE_TABLES)
-    payment, customer = source.tables("payment", "rental_customer")
-    accounts = customer.select("customer_id")
-
-    def facts_of(rentals: DataFrame, payments: DataFrame) -> DataFrame:
-        complete = facts.rental_keys(complete_rentals(rentals, *lookups))
-        return tag_partition(join_payment_left(complete, payments, _PAYMENT))
-
-    with failures_reported(table), Scratch(warehouse.spark) as scratch:
-        _require_keys(table)
-        if not table.exists():
-            return written(table, table.append(facts_of(rental, payment)))
-
-        stored = table.read_with_file()
-        payments = scratch.materialize(_unseen(payment, table).select("rental_id", *_PAYMENT))
-        # A rental is settled if it is stored and has no new payment.
-        news = union_by_name([_flagged(stored, False), _flagged(payments, True)])
-        settled = news.groupBy("rental_id").agg(F.max("is_new").alias("is_new")).where("NOT is_new")
-        unsettled = rental.join(settled, "rental_id", "left_anti")
-        incoming = scratch.materialize(facts_of(scratch.materialize(unsettled), payments))
-
-        now_paid = incoming.select("rental_id").distinct()
-        placeholders = stored.where(F.col("payment_id").isNull()).join(now_paid, "rental_id")
-        orphans = join_lookup(stored, accounts, "customer_id", "left_anti", spread_by="rental_id")
-        outgoing = union_by_name(rows.select(*KEY, FILE) for rows in (placeholders, orphans))
-        return written(
-            table, delete_and_insert(table, scratch.materialize(outgoing), KEY, incoming)
-        )
-
-
 def is_keyed(table: Table) -> bool:
     return table.exists() and "payment_id" in table.read().columns
 
 
-def _require_keys(table: Table) -> None:
-    if table.exists() and not is_keyed(table):
-        raise ValueError(f"{table.path} has no payment ids to tell which rows it holds")
-
+def _missing_facts(
+    source: Source, table: Table, condition: str | None, scratch: Scratch
+) -> DataFrame:
+    def facts_of(payments: DataFrame) -> DataFrame:
+        traced = traced_rentals(*source.tables(*TRACED_TABLES))
+        joined = join_payment_inner(traced, payments, KEYED_PAYMENT)
+        return facts.paid_fact_rows(joined.where(condition) if condition else joined, also=KEY)
 
-def _unseen(payment: DataFrame, table: Table) -> DataFrame:
+    payment = source.table("payment")
     if not table.exists():
-        return payment
-    return payment.join(table.read().select("payment_id").dropna(), "payment_id", "left_anti")
-
-
-def _flagged(rows: DataFrame, is_new: bool) -> DataFrame:
-    return rows.select("rental_id", F.lit(is_new).alias("is_new"))
+        return facts_of(payment)
+    stored = table.read().select("payment_id")
+    if not condition or is_small(stored):
+        return facts_of(payment.join(stored, "payment_id", "left_anti"))
+    # With the condition applied first, only the stored ids that could meet it are shuffled.
+    chosen = scratch.materialize(facts_of(payment))
+    rivals = narrow_to(stored, chosen.select("payment_id"))
+    return chosen.join(rivals, "payment_id", "left_anti").select(chosen.columns)

@@ -100,6 +100,15 @@ def match_payments(
         has_rental = F.col("is_new").isNotNull()
         paid = placed.where(has_rental if matches is None else has_rental & matches)
 
+        early = placed.where(~has_rental).select(_PAYMENT)
+        early = early.join(waiting.select("payment_id"), "payment_id", "left_anti")
+        if table.exists() and held.exists() and paid.isEmpty():
+            unknown = rentals.join(stored.select("rental_id"), "rental_id", "left_anti")
+            if _ids(unknown, early, released).isEmpty():
+                table.tidy()
+                held.tidy()
+                return 0
+
         placeholders = unpaid(known.where("is_new"), paid)
         settled = known.where(F.col(FILE).isNotNull()).join(_ids(paid), "rental_id", "left_semi")
         row_count = delete_and_insert(
@@ -110,8 +119,6 @@ def match_payments(
         )
 
         # Held payments leave only now, so a stop above has lost none of them.
-        early = placed.where(~has_rental).select(_PAYMENT)
-        early = early.join(waiting.select("payment_id"), "payment_id", "left_anti")
         if held.partition_by:
             early = early.withColumn(held.partition_by, month_label("payment_date"))
         delete_and_insert(held, released, ["payment_id"], early)

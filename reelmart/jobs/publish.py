@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelmart.filesystem import FileSystem, unique_name
+from reelmart.filesystem import FileSystem, escape_pattern, unique_name
 from reelmart.jobs.dimensions import DIMENSIONS
 from reelmart.jobs.facts import FACTS
 from reelmart.jobs.report import log
@@ -35,7 +35,7 @@ class PublishedStar:
 
     def read(self, name: str) -> DataFrame:
         if name == "dim_date":
-            return self.spark.read.parquet(f"{self.root}/{CALENDAR_FILE}")
+            return self.spark.read.parquet(escape_pattern(f"{self.root}/{CALENDAR_FILE}"))
         return _read(self.spark, self.root, self._current["tables"][name])
 
 
@@ -77,5 +77,5 @@ def publish_star(source: Source, root: str) -> None:
 def _read(spark: SparkSession, root: str, table: dict) -> DataFrame:
     """A table without files has no folder on a flat store."""
     schema = StructType.fromJson(table["schema"])
-    folders = [f"{root}/{table['folder']}"] if table["files"] else []
+    folders = [escape_pattern(f"{root}/{table['folder']}")] if table["files"] else []
     return spark.read.schema(schema).parquet(*folders).select(schema.names)

@@ -5,7 +5,9 @@ cluster's shared folder, and returns what it then reads back from the written fi
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelmart.functions.money import MONEY, money
 from reelmart.jobs import (
     dimensions,
     erasure,
@@ -20,16 +22,24 @@ from reelmart.jobs import (
 from reelmart.operators.columns import PARTITION_COLUMN, tag_partition
 from reelmart.operators.joins import flag_known
 from reelmart.plans import calendar
-from reelmart.scratch import new_folder
+from reelmart.reports.customers import history_of_month
+from reelmart.scratch import materialize, new_folder
 from reelmart.sources import FolderSource
-from reelmart.sources.catalog import registered
-from reelmart.storage import writers
+from reelmart.sources.bucketed import BUCKETED, stage_in_buckets
+from reelmart.sources.catalog import CatalogSource, registered, trial_database
+from reelmart.storage import clustering, lookups, writers
+from reelmart.storage.catalog import register
 from reelmart.storage.table import Table
 from reelmart.warehouse import Warehouse
 
 # The period in which the shops have been open.
 FIRST_DAY, LAST_DAY = date(2020, 12, 1), date(2025, 1, 31)
 
+# The conditions of four loads that follow each other.
+_CONDITIONS = (
+    "payment_date >= '2024-01-01' AND payment_date < '2025-01-01'", "amount >= 3.00", None, None
+)
+
 
 def fact_rental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fact of paid rentals."""
@@ -45,11 +55,58 @@ def fact_rental_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("fact_rental_sql")
 
 
+def fact_rental_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the sources in buckets, and load the paid-rental fact from there."""
+    return _fact_from_buckets(spark, data_dir, "fact_rental")
+
+
+def fact_rental_sql_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the sources in buckets, and load the all-rental fact from there."""
+    return _fact_from_buckets(spark, data_dir, "fact_rental_sql")
+
+
+def fact_rental_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the paid-rental fact, and order its files for filters on the date or the store."""
+    source, warehouse = _trial(spark, data_dir)
+    facts.load_fact(source, warehouse, "fact_rental")
+    clustering.cluster(warehouse.table("fact_rental"))
+    return warehouse.read("fact_rental")
+
+
+def payment_lookup(spark: SparkSession, data_dir: str, rentals: int = 100) -> DataFrame:
+    """Store all payments for lookups, and fetch those of the oldest rentals that are still out."""
+    source, path = FolderSource(spark, data_dir), new_folder(spark, "payments")
+    payment = source.table("payment")
+    lookups.write_for_lookups(payment, path, "payment_id", also=["rental_id", "customer_id"])
+    out = source.table("rental", "return_date IS NULL AND rental_date IS NOT NULL")
+    oldest = out.orderBy("rental_date", "rental_id").limit(rentals).select("rental_id")
+    return lookups.look_up(spark.read.schema(payment.schema).parquet(path), oldest)
+
+
+def month_customer_history(spark: SparkSession, data_dir: str, month: str = "2024-12") -> DataFrame:
+    """List a monthly fact in the catalog, and join one month's customers to all of it."""
+    source, warehouse = _trial(spark, data_dir)
+    facts.load_fact(source, warehouse, "fact_rental", monthly=True)
+    with trial_database(spark) as database:
+        register(warehouse.table("fact_rental"), database)
+        listed = CatalogSource(spark, database).stored("fact_rental")
+        return materialize(history_of_month(listed, month))
+
+
+def fact_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and revenue of four conditional loads, as counted while each was being written."""
+    source, warehouse = _trial(spark, data_dir)
+    for condition in _CONDITIONS:
+        keyed_facts.load_paid_facts(source, warehouse, condition, numbered=True)
+    revenue = money(F.col("totals")["amount"].cast(MONEY)).alias("total_amount")
+    log = warehouse.table("fact_rental").history()
+    return log.select("version", F.col("rows").alias("row_count"), revenue)
+
+
 def fact_predicate_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the paid facts of 2024, then those from 3.00 up, then the rest, and then nothing."""
     source, warehouse = _trial(spark, data_dir)
-    paid_in_2024 = "payment_date >= '2024-01-01' AND payment_date < '2025-01-01'"
-    for condition in (paid_in_2024, "amount >= 3.00", None, None):
+    for condition in _CONDITIONS:
         keyed_facts.load_paid_facts(source, warehouse, condition, numbered=True)
     return warehouse.read("fact_rental").drop(*keyed_facts.KEY)
 
@@ -201,3 +258,12 @@ def _dimension_from_catalog(spark: SparkSession, data_dir: str, name: str) -> Da
     with registered(folder, dimensions.DIMENSIONS[name].source_table) as catalog:
         dimensions.load_dimension(catalog, warehouse, name)
     return warehouse.read(name)
+
+
+def _fact_from_buckets(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    source, warehouse = _trial(spark, data_dir)
+    others = [table for table in facts.FACTS[name][1] if table not in BUCKETED]
+    with trial_database(spark) as database:
+        staged = stage_in_buckets(source, database, new_folder(spark, "buckets"), others)
+        facts.load_fact(staged, warehouse, name)
+    return warehouse.read(name)

@@ -7,17 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.money import MONEY, money_sum
+from reelmart.jobs.corrections import correct_frozen_facts, require_correctable
 from reelmart.jobs.dimensions import DIMENSIONS, load_dim_date, load_dimension
+from reelmart.jobs.erasure import without_erased
 from reelmart.jobs.facts import FACTS, load_fact
-from reelmart.jobs.keyed_facts import load_paid_facts, refresh_all_rental_fact
 from reelmart.jobs.publish import PublishedStar
 from reelmart.jobs.report import Written, failures_reported, rebuild, written
 from reelmart.operators.columns import union_by_name
-from reelmart.plans import calendar, wide
-from reelmart.scratch import Scratch
+from reelmart.operators.joins import latest_per_key
+from reelmart.plans import history, wide
 from reelmart.sources import FrameSource, Source
+from reelmart.storage.catalog import register, require_free_name
 from reelmart.storage.merge import synchronize
-from reelmart.storage.writers import write_single_file_replace
 from reelmart.warehouse import Warehouse
 
 
@@ -52,35 +53,52 @@ def load_star(
     load_dim_date(warehouse, [warehouse.table(name).path for name in facts])
 
 
-def refresh_star(source: Source, warehouse: Warehouse) -> None:
-    """Bring the star up to date with new rentals, late payments and changed or deleted members.
+def refresh_star(source: Source, warehouse: Warehouse, follow_feed: bool = False) -> None:
+    """Leave all six tables as a full build would, writing only where they differ from one.
 
-    Each table is compared with its source by key, so ids need not follow time, a run without news
-    changes nothing, and a run after a stop does just what is left. See `keyed_facts`.
+    It builds the tables that are missing, and takes over those that any other job has loaded. A run
+    without news changes nothing, and a run after a stop does just what is left; see `corrections`.
+    With `follow_feed`, a customer is the latest of its account row and its delivered changes.
     """
-    with source.frozen() as still, ThreadPoolExecutor(len(FACTS) + len(DIMENSIONS)) as pool:
-        loads = [
-            pool.submit(load_paid_facts, still, warehouse),
-            pool.submit(refresh_all_rental_fact, still, warehouse),
-            *(pool.submit(_refresh_dimension, still, warehouse, name) for name in DIMENSIONS),
-        ]
+    with source.frozen() as still, ThreadPoolExecutor(1 + len(DIMENSIONS)) as pool:
+        # Planning these first fails a source that lacks something before any table has changed.
+        members = {name: _members(still, warehouse, name, follow_feed) for name in DIMENSIONS}
+        require_correctable(still, warehouse)
+        loads = [pool.submit(correct_frozen_facts, still, warehouse)]
+        for name, rows in members.items():
+            loads.append(pool.submit(_refresh_dimension, warehouse, name, rows))
         for load in loads:
             load.result()
 
-    table = warehouse.table("dim_date")
-    dates = union_by_name(warehouse.read(name).select("rental_date") for name in FACTS)
-    with failures_reported(table), Scratch(warehouse.spark) as scratch:
-        days = scratch.materialize(calendar.dim_date(dates))
-        # A row per day, so both calendars can be collected.
-        if not table.exists() or sorted(days.collect()) != sorted(table.read().collect()):
-            written(table, write_single_file_replace(days, table, "rental_date"))
 
+def hand_over_star(source: Source, warehouse: Warehouse, database: str) -> None:
+    """Refresh the star, account changes included, and list its tables in a catalog database.
 
-def _refresh_dimension(source: Source, warehouse: Warehouse, name: str) -> None:
-    dimension, table = DIMENSIONS[name], warehouse.table(name)
+    Afterwards a table's folder and its name there both give exactly its rows, to any tool.
+    """
+    tables = [*FACTS, *wide.DIMENSIONS]
+    for name in tables:
+        require_free_name(warehouse.table(name), database)
+    refresh_star(source, warehouse, follow_feed=True)
+    with ThreadPoolExecutor(len(tables)) as pool:
+        list(pool.map(lambda name: register(warehouse.table(name), database), tables))
+
+
+def _members(source: Source, warehouse: Warehouse, name: str, follow_feed: bool) -> DataFrame:
+    dimension = DIMENSIONS[name]
+    rows = source.stored(dimension.source_table)
+    if name != "dim_customer":
+        return dimension.build(rows)
+    if follow_feed:
+        versions = union_by_name([rows, source.table("customer_update")])
+        rows = latest_per_key(versions, ["customer_id"], history.VERSION_ORDER)
+    return without_erased(warehouse, dimension.build(rows))
+
+
+def _refresh_dimension(warehouse: Warehouse, name: str, members: DataFrame) -> None:
+    table = warehouse.table(name)
     with failures_reported(table):
-        members = dimension.build(source.stored(dimension.source_table))
-        written(table, synchronize(table, members, [dimension.key_column]))
+        written(table, synchronize(table, members, [DIMENSIONS[name].key_column]))
 
 
 def check_calendar(warehouse: Warehouse) -> None:

@@ -140,12 +140,12 @@ _CHANGED_COLUMNS = ", ".join(
 CUSTOMER_CHANGES = f"""
     SELECT n.customer_id, if(o.customer_id IS NULL, 'insert', 'update') AS change,
            if(change = 'update', concat_ws(',', {_CHANGED_COLUMNS}), NULL) AS changed_columns,
-           n.* EXCLUDE (customer_id, change_id)
-    FROM (SELECT * FROM {VERSIONS} QUALIFY row_number() OVER (
-              PARTITION BY customer_id
-              ORDER BY last_update DESC NULLS LAST, change_id DESC NULLS LAST) = 1) n
-    LEFT JOIN rental_customer o ON o.customer_id = n.customer_id
+           n.* EXCLUDE (customer_id)
+    FROM customer_snapshot n LEFT JOIN rental_customer o ON o.customer_id = n.customer_id
     WHERE changed_columns IS DISTINCT FROM ''
+    UNION ALL
+    SELECT customer_id, 'delete', NULL, * EXCLUDE (customer_id)
+    FROM rental_customer ANTI JOIN customer_snapshot USING (customer_id)
 """
 
 KIOSK_FACTS = f"""

@@ -107,8 +107,8 @@ def all_fact_rows(
     return tag_partition(join_payment_left(rental_keys(complete), payment), partition)
 
 
-def rental_keys(complete: DataFrame) -> DataFrame:
-    """The columns of the all-rental fact that describe the rental and not a payment."""
+def rental_keys(complete: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The columns of the all-rental fact that describe the rental, and those named in `also`."""
     return complete.select(
         "rental_id",
         "rental_date",
@@ -116,4 +116,5 @@ def rental_keys(complete: DataFrame) -> DataFrame:
         "customer_id",
         "film_id",
         "store_id",
+        *also,
     )

@@ -55,10 +55,9 @@ def dim_customer_inferred(spark: SparkSession, address: str) -> DataFrame:
 
 
 def customer_change_capture(spark: SparkSession, address: str) -> DataFrame:
-    """What the change feed does to the account table in the end: which accounts, which columns."""
-    customer, updates = open_source(spark, address).tables("rental_customer", "customer_update")
-    current = history.current_customers(customer, updates)
-    return changes.snapshot_changes(customer, current, "customer_id")
+    """What differs between the two extracts of the accounts: which accounts, which columns."""
+    extracts = open_source(spark, address).tables("rental_customer", "customer_snapshot")
+    return changes.snapshot_changes(*extracts, "customer_id")
 
 
 def rental_transform(spark: SparkSession, address: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.dates import day_of
 from reelmart.functions.money import money, money_sum
+from reelmart.operators.columns import PARTITION_COLUMN
+from reelmart.operators.joins import join_lookup
 from reelmart.operators.quantiles import with_rank_bands
 from reelmart.operators.running import count_before, sum_before, with_running
 from reelmart.scratch import materialize
@@ -103,3 +105,19 @@ def running_spend(payment: DataFrame) -> DataFrame:
         (F.col("earlier") + 1).alias("payment_no"),
         money(F.col("before") + money("amount")).alias("running_amount"),
     )
+
+
+def history_of_month(fact: DataFrame, month: str) -> DataFrame:
+    """All that the customers of one month, as yyyy-MM, have in a fact with monthly partitions.
+
+    Those customers are broadcast if that one partition is small, however large the whole fact.
+    """
+    in_month = F.col(PARTITION_COLUMN) == month
+    active = fact.where(in_month).select("customer_id").dropna().distinct()
+    theirs = join_lookup(fact, active, "customer_id", "left_semi", null_safe=True)
+    return theirs.groupBy("customer_id").agg(
+        F.min("rental_date").alias("first_rental"),
+        F.count("*").alias("fact_rows"),
+        money_sum("amount").alias("revenue"),
+        money_sum(F.when(in_month, F.col("amount"))).alias("revenue_in_month"),
+    )

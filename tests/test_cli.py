@@ -1,5 +1,7 @@
 """Every command, run the way an operator would, against one small warehouse."""
 
+import shutil
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -10,7 +12,7 @@ from reelmart.quality.expected_sql import KEY_AUDIT
 from reelmart.reports.expected_sql import REVENUE_ROLLUP
 from reelmart.reports.queries import revenue_rollup
 from reelmart.sources import FolderSource
-from reelmart.sources.catalog import registered
+from reelmart.sources.catalog import registered, trial_database
 from reelmart.streaming import expected_sql as streams_sql
 from tests import tables
 from tests.compare import assert_matches_sql
@@ -76,13 +78,24 @@ def run(folder, warehouse):
             "fact_rental_sql",
             plans_sql.ALL_RENTAL_FACTS,
         ),
+        (
+            [
+                "fact-rental-where --source {folder} --where amount>3",
+                "correct-facts --source {folder} --mask",
+                "cluster-table --table fact_rental_sql --by date_id --by customer_id",
+                "fold-masks --table fact_rental_sql",
+                "show-loads --table fact_rental_sql",
+            ],
+            "fact_rental_sql",
+            plans_sql.ALL_RENTAL_FACTS,
+        ),
         (
             ["stream-takings --source {folder} --landing {folder}/payment.parquet"],
             "fact_store_takings",
             streams_sql.DAILY_TAKINGS,
         ),
     ],
-    ids=["job by job", "by key", "whole star", "held rentals", "stream"],
+    ids=["job by job", "by key", "whole star", "held rentals", "corrections", "stream"],
 )
 def test_commands_build_on_each_other(run, folder, warehouse, lines, table, sql):
     for line in lines:
@@ -123,6 +136,39 @@ def test_a_catalog_source_may_name_its_tables_differently(spark, run, folder, wa
     assert_matches_sql(warehouse.read("dim_store"), jobs_sql.STORE_DIMENSION, folder)
 
 
+def test_a_star_is_handed_over_from_staged_buckets(spark, run, folder, tmp_path):
+    with trial_database(spark) as staging, trial_database(spark) as reporting:
+        line = f"stage-buckets --source {folder} --database {staging} --folder {tmp_path}/staged"
+        cli.main([*line.split(), "--buckets", "2"])
+        run(f"build-star --source buckets:{staging}")
+        run(f"hand-over-star --source {folder} --database {reporting} --job-name nightly")
+        assert_matches_sql(spark.table(f"{reporting}.fact_rental"), plans_sql.PAID_FACTS, folder)
+
+
+def test_a_table_is_mirrored_and_looked_up(spark, folder, tmp_path):
+    payments = spark.read.parquet(f"{folder}/payment.parquet")
+    payments.select("payment_id").write.parquet(f"{tmp_path}/keys")
+    for line in (
+        f"mirror-table --source {folder} --of payment --folder {tmp_path}/payment.parquet",
+        f"write-for-lookups --source {tmp_path} --of payment --folder {tmp_path}/sorted",
+        f"look-up --folder {tmp_path}/sorted --keys {tmp_path}/keys --output {tmp_path}/found",
+        f"migrate-fact --folder {tmp_path}/found",
+    ):
+        cli.main(line.split())
+    expected = "SELECT *, 'static' AS partition_date FROM payment"
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/found"), expected, folder)
+
+
+def test_an_erasure_fails_until_the_old_files_are_gone(run, capsys):
+    run("dim-customer --source {folder}")
+    line = "erase-customers --accounts {folder}/rental_customer.parquet"
+    with pytest.raises(SystemExit, match="not complete"):
+        run(line)
+    for left in capsys.readouterr().out.split():
+        shutil.rmtree(left.removeprefix("file:"))
+    run(line)
+
+
 def test_a_report_is_written_as_parquet(spark, folder, tmp_path):
     cli.main(["report", "source_key_audit", "--source", folder, "--output", f"{tmp_path}/audit"])
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/audit"), KEY_AUDIT, folder)

@@ -130,6 +130,33 @@ def test_calendar_is_one_sorted_file_from_any_fact_folder(spark, warehouse, tmp_
     assert pq.read_table(file)["date_id"].to_pylist() == [20240101, 20240301]
 
 
+def test_calendar_takes_added_files_but_neither_unpublished_nor_replaced_ones(spark, warehouse):
+    def fact(when):
+        return frame(spark, "rental", [rental(1, when)]).selectExpr("*", "'static' partition_date")
+
+    table = warehouse.table("fact_rental")
+    table.append(fact("2020-01-01"))
+    (first,) = data_files(table.path)
+    folder, content = first.parents[1], first.read_bytes()
+    with pytest.raises(Crash), crash_after_publishing():
+        table.overwrite(fact("2021-01-01"))
+    with pytest.raises(Crash), crash_at_move(1):
+        warehouse.table("fact_rental").append(fact("2022-01-01"))
+    fact("2023-01-01").write.parquet(f"{folder}/_temporary/0")
+
+    def calendar():
+        dimensions.load_dim_date(warehouse)
+        return [row.date_id for row in warehouse.read("dim_date").collect()]
+
+    assert calendar() == [20210101]
+    fact("2024-01-01").drop("partition_date").write.parquet(str(first.parent), mode="append")
+    spark.sql("SELECT DATE'2024-02-02' AS RENTAL_DATE").write.parquet(f"{folder}/a/_b/c.parquet")
+    spark.sql("SELECT '2024-03-03T23:59:59' AS rental_date").write.parquet(f"{folder}/text")
+    spark.sql("SELECT 'no date' AS amount").write.parquet(f"{folder}/other")
+    (folder / "text" / first.name).write_bytes(content)
+    assert calendar() == [20200101, 20210101, 20240101, 20240202, 20240303]
+
+
 def test_star_build_gives_the_same_after_a_stop_and_a_rerun(spark, awkward_dir, tmp_path):
     source = FolderSource(spark, awkward_dir)
     expected = rows_of(star.build_star(source, Warehouse(spark, f"{tmp_path}/once")))

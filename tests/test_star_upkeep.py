@@ -125,7 +125,7 @@ def test_a_stopped_erasure_is_finished_and_names_every_file_that_is_left(spark,
     for name in facts.FACTS:
         facts.load_fact(source, warehouse, name)
     # Account 1 has a masked earlier version as well.
-    dimension = warehouse.table("dim_customer")
+    dimension = warehouse.with_masking().table("dim_customer")
     stored = dimensions.DIMENSIONS["dim_customer"].build(source.table("rental_customer"))
     dimension.append(stored.coalesce(1))
     moved = stored.withColumn("store_id", F.when(F.col("customer_key") == 1, 7).cast("long"))
@@ -143,11 +143,35 @@ def test_a_stopped_erasure_is_finished_and_names_every_file_that_is_left(spark,
     purged = {file for folder in report.to_purge for file in data_files(folder)}
     for file in data_files(warehouse.root) - purged:
         columns = pq.read_table(file).to_pydict()
-        assert 1 not in columns.get("customer_id", columns.get("customer_key"))
+        assert 1 not in columns.get("customer_id", []) + columns.get("customer_key", [])
     with crash_after_publishing():
         assert not any(erasure.erase_customers(warehouse, gone).rows.values())
 
 
+def test_a_trial_erasure_leaves_the_id_in_no_file_and_no_refresh_brings_it_back(spark):
+    erased, warehouse = 987_654_321, Warehouse.empty(spark)
+    source = shop(
+        spark,
+        rental=[rental(1), rental(2, customer_id=erased)],
+        payment=[payment(1, 1), payment(2, 2)],
+        rental_customer=accounts(1, erased),
+    )
+    star.refresh_star(source, warehouse)
+    gone = spark.range(erased, erased + 1).toDF("customer_id")
+    assert erasure.erase_customers(warehouse, gone).to_purge == []
+    star.refresh_star(source, warehouse)
+    assert rows_of(warehouse.read("fact_rental_sql").select("customer_id")) == [(None,), (1,)]
+    for file in data_files(warehouse.root):
+        assert str(erased) not in str(pq.read_table(file).to_pydict())
+
+
+def test_a_star_is_published_under_a_root_with_pattern_characters(spark, tmp_path):
+    source, root = shop(spark, rental=[rental(1)], payment=[payment(1, 1)]), f"{tmp_path}/p[1]"
+    publish.publish_star(source, root)
+    totals = star.control_totals(publish.PublishedStar(spark, root))
+    assert [row.row_count for row in totals.collect()] == [1] * 6
+
+
 def test_sketches_are_updated_by_month_and_read_without_sources(spark, warehouse):
     def paid(*visits):
         rentals = [rental(i, day, customer_id=who) for i, (day, who) in enumerate(visits)]
