@@ -9,7 +9,8 @@ the bytes in both vocabularies, under a million, and their counts can be broadca
 """
 
 from collections.abc import Iterator
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.documents import corpus, map_chunks, ship_library, spread
-from reelmart.llm.spelled_tokens import open_tokenizer, with_leading_space
-from reelmart.llm.words import chunks, from_bytes, offsets_of, raw_bytes, segment_sums
+from reelmart.llm.spelled_tokens import TokenizerPair, with_leading_space
+from reelmart.llm.words import (
+    chunks,
+    from_bytes,
+    offsets_of,
+    python_values,
+    raw_bytes,
+    segment_sums,
+)
 from reelmart.scratch import materialize
 
+# Aligning needs a hundred times a text's size, so it goes by runs that fit a processor's cache.
+RUN_BYTES = 64 << 10
+
 _ALIGNED = """
     doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, links binary
 """
@@ -48,7 +59,9 @@ def align_tokens(docs: DataFrame, tokenizer_a: str, tokenizer_b: str) -> DataFra
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         aligner = _aligner_for(*shared.value)
-        return ({"doc_id": batch["doc_id"]} | aligner.align(batch["text"]) for batch in batches)
+        for batch in batches:
+            for part, columns in aligner.align(batch["text"]):
+                yield {"doc_id": batch["doc_id"][part]} | columns
 
     return map_chunks(spread(corpus(docs)), align, _ALIGNED)
 
@@ -118,56 +131,80 @@ def _aligner_for(content_a: bytes, content_b: bytes) -> "_Aligner":
 
 class _Aligner:
     def __init__(self, content_a: bytes, content_b: bytes):
-        self._a, self._b = open_tokenizer(content_a), open_tokenizer(content_b)
-        self._n_ids = max(len(self._a.spellings), len(self._b.spellings))
+        self._pair = TokenizerPair(content_a, content_b)
+        self._n_ids = max(len(tokenizer.spellings) for tokenizer in self._pair.tokenizers)
         self._id_type = np.dtype("<u2" if self._n_ids <= 1 << 16 else "<u4")
         # Every id as it is written within a list, at the end of A's, of B's, and of a text.
         marks = (",", "|", ";", "")
         self._labels = pa.array(f"{n}{mark}" for mark in marks for n in range(self._n_ids))
 
-    def align(self, texts: pa.Array) -> dict:
-        has_tokens = pc.binary_length(texts).to_numpy() > 0
-        a, b = (_Tokens(tokenizer, texts.filter(has_tokens)) for tokenizer in (self._a, self._b))
-        if not (faithful := a.faithful & b.faithful).all():
-            has_tokens[has_tokens] = faithful
-            return self.align(pc.if_else(has_tokens, texts, ""))
+    def align(self, texts: pa.Array) -> Iterator[tuple[slice, dict]]:
+        """The columns of the result for one run of the texts after another."""
+        is_filled = pc.binary_length(texts).to_numpy() > 0
+        encoded = self._pair.encode(texts.filter(is_filled))
+        sides = [
+            _Tokens(ids, offsets[offsets_of(is_filled)], tokenizer.spellings)
+            for (ids, offsets), tokenizer in zip(encoded, self._pair.tokenizers)
+        ]
+        expected = with_leading_space(texts).view(pa.binary())
+        for part in chunks(texts, RUN_BYTES):
+            a, b = (side[part] for side in sides)
+            if not (is_spelt := a.spell(expected[part]) & b.spell(expected[part])).all():
+                a, b = a.only(is_spelt), b.only(is_spelt)
+            yield part, self._columns(a, b)
 
+    def _columns(self, a: "_Tokens", b: "_Tokens") -> dict:
         # All texts are aligned at once, since the end of each is a common end.
-        index_in_b = pc.index_in(pa.array(a.ends), value_set=pa.array(b.ends))
+        index_in_b = pc.index_in(a.ends, value_set=b.ends)
         last_a = np.flatnonzero(index_in_b.is_valid().to_numpy(zero_copy_only=False))
         last_b = index_in_b.drop_null().to_numpy()
-        a_offsets, b_offsets = (side.offsets[offsets_of(has_tokens)] for side in (a, b))
-        group_offsets = np.searchsorted(last_a, a_offsets)
+        group_offsets = np.searchsorted(last_a, a.offsets)
 
         a_labels, b_labels = a.ids.astype(np.int32), b.ids.astype(np.int32)
         a_labels[last_a] += self._n_ids
         b_labels[last_b] += 2 * self._n_ids
-        b_labels[b.offsets[1:] - 1] += self._n_ids
+        b_labels[np.unique(b.offsets)[1:] - 1] += self._n_ids
         written, at = raw_bytes(self._labels.take(_in_turns(a_labels, last_a, b_labels, last_b)))
         links = np.column_stack([a.ids[last_a], b.ids[last_b]]).astype(self._id_type).ravel()
         return {
-            "n_a": np.diff(a_offsets),
-            "n_b": np.diff(b_offsets),
+            "n_a": np.diff(a.offsets),
+            "n_b": np.diff(b.offsets),
             "n_groups": np.diff(group_offsets),
             "n_links": np.diff(group_offsets),
-            "groups": from_bytes(written, at[a_offsets + b_offsets]).view(pa.string()),
+            "groups": from_bytes(written, at[a.offsets + b.offsets]).view(pa.string()),
             "links": from_bytes(links, group_offsets * 2 * self._id_type.itemsize),
         }
 
 
+@dataclass
 class _Tokens:
-    """The `ids` of some texts, their cumulative `ends` in bytes, and the texts' `offsets` in both.
+    """The `ids` of some texts back to back, the `offsets` between them, and the bytes of any id."""
 
-    A text is `faithful` if its tokens spell a space and then exactly its bytes.
-    """
+    ids: np.ndarray
+    offsets: np.ndarray
+    spellings: pa.Array
 
-    def __init__(self, tokenizer, texts: pa.Array):
-        self.ids, self.offsets = tokenizer.encode(texts)
-        spelt, at = raw_bytes(tokenizer.spellings.take(self.ids))
-        self.ends = at[1:].astype(np.int32)
-        expected = with_leading_space(texts).view(pa.binary())
-        same = pc.equal(from_bytes(spelt, at[self.offsets]), expected)
-        self.faithful = same.to_numpy(zero_copy_only=False)
+    def __getitem__(self, texts: slice) -> "_Tokens":
+        offsets = self.offsets[texts.start : texts.stop + 1]
+        return _Tokens(self.ids[offsets[0] : offsets[-1]], offsets - offsets[0], self.spellings)
+
+    def only(self, texts: np.ndarray) -> "_Tokens":
+        """The same, with no tokens for the texts that are not marked."""
+        counts = np.diff(self.offsets)
+        return _Tokens(self.ids[texts.repeat(counts)], offsets_of(counts * texts), self.spellings)
+
+    def spell(self, expected: pa.Array) -> np.ndarray:
+        """For each text, whether its tokens have exactly these bytes."""
+        data, at = self._bytes
+        return python_values(pc.equal(from_bytes(data, at[self.offsets]), expected))
+
+    @property
+    def ends(self) -> pa.Array:
+        return pa.array(self._bytes[1][1:])
+
+    @cached_property
+    def _bytes(self) -> tuple[np.ndarray, np.ndarray]:
+        return raw_bytes(self.spellings.take(self.ids))
 
 
 def _in_turns(a: np.ndarray, last_a: np.ndarray, b: np.ndarray, last_b: np.ndarray) -> np.ndarray:

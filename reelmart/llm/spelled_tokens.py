@@ -2,38 +2,38 @@
 
 import json
 import re
-from array import array
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from reelmart.llm.tokenizing import ID_TYPE, REMEMBERED_PIECES, Encoder
-from reelmart.llm.words import from_bytes, python_values, raw_bytes
+from reelmart.llm.tokenizing import ID_TYPE, Encoder
+from reelmart.llm.words import from_bytes, offsets_of, python_values, raw_bytes
 
 SPACE_MARK = "▁"
+REMEMBERED_WORDS = 600_000
+REMEMBERED_WORD_BYTES = 32
 
 _PROBE = "  It's 12 o'clock,  isn't it?\n\n  Oui: été   ñ\tx = (1 + 2); 日本 語 . Große end!!! \r\n "
+# Marks the second tokenizer's ids where both are kept together.
+_SECOND = np.uint32(1 << 31)
+
+# The ids of some texts back to back, and the offsets between the texts.
+Encoded = tuple[np.ndarray, np.ndarray]
 
 
 def with_leading_space(texts: pa.Array) -> pa.Array:
     return pc.binary_replace_slice(texts.cast(pa.string()), 0, 0, " ")
 
 
-def open_tokenizer(content: bytes) -> "ByteLevelTokens | SentencePieceTokens":
-    """From a byte-level BPE file of `tokenizers`, which is JSON, or a SentencePiece model."""
-    is_json = re.match(rb'\s*\{\s*"', content)
-    return ByteLevelTokens(content) if is_json else SentencePieceTokens(content)
-
-
 class ByteLevelTokens:
     """`spellings` holds the bytes of each id. The strings of special tokens are ordinary text."""
 
     def __init__(self, content: bytes):
         definition = json.loads(content) | {"added_tokens": []}
-        self._encoder = Encoder(json.dumps(definition))
+        self._encoder = _ForgetfulEncoder(json.dumps(definition))
         # Printable bytes stand for themselves, and the others for the characters from U+0100 on.
         printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
         others = dict(enumerate(sorted(set(range(256)) - printable), 0x100))
@@ -41,67 +41,112 @@ class ByteLevelTokens:
         spelt = (entries.get(number, "").translate(others) for number in range(max(entries) + 1))
         self.spellings = pa.array([text.encode("latin-1", "replace") for text in spelt])
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a space and each text, back to back, and the offsets between the texts."""
+    def encode(self, texts: pa.Array) -> Encoded:
+        """The ids of a space and then each text."""
         ids, offsets = self._encoder.encode(with_leading_space(texts), end_id=0)
         return np.delete(ids, offsets[1:] - 1), offsets - np.arange(len(offsets))
 
 
 class SentencePieceTokens:
-    """`spellings` holds the bytes of each id, with the space mark as a space.
-
-    If no piece reaches from one word into the next, texts are cut before the spaces between words,
-    and each frequent word is encoded once. Other models get whole texts.
-    """
+    """`spellings` holds the bytes of each id, with the space mark as a space."""
 
     def __init__(self, content: bytes):
         self._model = model = SentencePieceProcessor(model_proto=content)
-        self._known: dict[bytes, bytes] = {}
-        pieces = [model.id_to_piece(number) for number in range(model.vocab_size())]
+        pieces = map(model.id_to_piece, range(model.vocab_size()))
         self.spellings = pa.array(
             bytes.fromhex(piece[3:5])
             if model.is_byte(number)
             else piece.replace(SPACE_MARK, " ").encode()
             for number, piece in enumerate(pieces)
         )
-        spans_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in pieces)
-        same = self._by_words(pa.array([_PROBE]))[0].tolist() == model.encode(_PROBE)
-        self._cuts_words = same and not spans_words
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of non-empty texts, before each of which the model puts a space, and offsets."""
-        # A space mark in a text joins the spaces after it, so no cut there is safe.
-        if self._cuts_words and not pc.any(pc.match_substring(texts, SPACE_MARK)).as_py():
-            return self._by_words(texts)
-        return _unpacked(pa.array(self._tokenize(texts.to_pylist()), pa.binary()))
 
-    def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, text_offsets = raw_bytes(with_leading_space(texts))
-        is_space = np.append(data == ord(" "), True)
-        is_cut = is_space & ~np.roll(is_space, 1)
-        is_cut[text_offsets] = True
-        # A last single space is no word to put a space before, so it stays with the one ahead.
-        last = text_offsets[1:] - 1
-        is_cut[last[last > text_offsets[:-1]]] = False
-        cuts = np.flatnonzero(is_cut)
-        words = from_bytes(data, cuts).dictionary_encode()
-        known = self._look_up(python_values(words.dictionary).tolist())
-        ids, offsets = _unpacked(pa.array(known, pa.binary()).take(words.indices))
-        return ids, offsets[np.searchsorted(cuts, text_offsets)]
+    def encode(self, texts: pa.Array) -> Encoded:
+        """The ids of non-empty texts, before each of which the model puts a space."""
+        lists = self._model.encode(python_values(texts).tolist(), num_threads=1)
+        lengths = np.fromiter(map(len, lists), np.int64, len(lists))
+        return np.fromiter(chain.from_iterable(lists), ID_TYPE), offsets_of(lengths)
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > REMEMBERED_PIECES:
-            self._known = dict(islice(self._known.items(), REMEMBERED_PIECES * 3 // 4))
-        found = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(new, self._tokenize([words[place][1:].decode() for place in new])):
-            found[place] = self._known[words[place]] = ids
-        return found
 
-    def _tokenize(self, texts: list[str]) -> list[bytes]:
-        return [array("I", ids).tobytes() for ids in self._model.encode(texts, num_threads=1)]
+class TokenizerPair:
+    """Two `tokenizers`, each from a byte-level BPE file in JSON or from a SentencePiece model.
 
+    If neither has a token that reaches from one word into the next, texts are cut before the spaces
+    between words, and each frequent word is encoded once. Otherwise both get whole texts.
+    """
+
+    def __init__(self, *contents: bytes):
+        self.tokenizers = [
+            ByteLevelTokens(data) if re.match(rb'\s*\{\s*"', data) else SentencePieceTokens(data)
+            for data in contents
+        ]
+        self._known: dict[bytes, bytes] = {}
+        probe = pa.array([_PROBE])
+        self._cuts_words = all(
+            np.array_equal(ids, tokenizer.encode(probe)[0])
+            and not pc.any(pc.match_substring_regex(tokenizer.spellings, r"[!-~] ")).as_py()
+            for tokenizer, (ids, _) in zip(self.tokenizers, self._by_words(probe))
+        )
 
-def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> list[Encoded]:
+        """What each tokenizer gives for these non-empty texts."""
+        if self._cuts_words:
+            return self._by_words(texts)
+        return [tokenizer.encode(texts) for tokenizer in self.tokenizers]
+
+    def _by_words(self, texts: pa.Array) -> list[Encoded]:
+        data, text_offsets = raw_bytes(with_leading_space(texts))
+        cuts = _word_starts(data, text_offsets)
+        words = from_bytes(data, cuts).dictionary_encode()
+        both, at = _unpacked(self._look_up(words.dictionary))
+        encoded = []
+        for is_own in (both < _SECOND, both >= _SECOND):
+            own = _packed(both[is_own] & ~_SECOND, offsets_of(is_own)[at])
+            ids, offsets = _unpacked(own.take(words.indices))
+            encoded.append((ids, offsets[np.searchsorted(cuts, text_offsets)]))
+        return encoded
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """For each word, with its leading space, the ids of both tokenizers."""
+        if len(self._known) > REMEMBERED_WORDS:
+            # Frequent words are met early, so the older entries are the ones worth keeping.
+            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS * 3 // 4))
+        keys = python_values(words)
+        found = np.fromiter(map(self._known.get, keys), object, len(keys))
+        new = np.flatnonzero(~found.astype(bool))
+
+        bare = pc.binary_replace_slice(words.take(new), 0, 1, b"").view(pa.string())
+        first, (ids, offsets) = (tokenizer.encode(bare) for tokenizer in self.tokenizers)
+        both = pc.binary_join_element_wise(_packed(*first), _packed(ids | _SECOND, offsets), b"")
+        found[new] = python_values(both)
+        short = new[pc.binary_length(bare).to_numpy() <= REMEMBERED_WORD_BYTES]
+        self._known.update(zip(keys[short], found[short]))
+        return pa.array(found, pa.binary())
+
+
+class _ForgetfulEncoder(Encoder):
+    """Keeps no pieces from one call to the next, since `TokenizerPair` remembers whole words."""
+
+    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
+        self._known = {}
+        return super()._look_up(pieces)
+
+
+def _word_starts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    """The texts' offsets, and each space after printable ASCII or a two-byte letter."""
+    is_solid = (data > 0x20) & (data < 0x7F)
+    is_solid[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    is_start = np.zeros(len(data) + 1, bool)
+    is_start[1:-1] = is_solid[:-1] & (data[1:] == 0x20)
+    # A text's last space has no word to stand before, so it stays with the one ahead of it.
+    is_start[text_offsets[1:] - 1] = False
+    is_start[text_offsets] = True
+    return np.flatnonzero(is_start)
+
+
+def _packed(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return from_bytes(ids, offsets * ID_TYPE.itemsize)
+
+
+def _unpacked(packed: pa.Array) -> Encoded:
     data, offsets = raw_bytes(packed)
     return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
