@@ -1,13 +1,13 @@
 """Find keys and passwords by fixed patterns, and by how random a token looks. No Python workers.
 
 Two first-order Markov models of characters are trained, one on random strings and one on ordinary
-identifiers. A long token is a secret if it is far likelier under the first.
+identifiers. A token is a secret if it is far likelier under the first.
 """
 
 import math
 import string
 from dataclasses import dataclass
-from itertools import product
+from itertools import count, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,6 @@ from reelmart.llm.documents import corpus, spread, whole_text
 from reelmart.llm.expressions import constant_array, indices, let, running
 
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
-MIN_TOKEN_CHARS = 16
 MIN_LOG_RATIO = 10.0
 MIN_LOG_RATIO_PER_CHAR = 0.4
 SMOOTHING = 0.5
@@ -41,7 +40,6 @@ PROGRAMMING_WORDS = """
 
 RANDOM = "random"
 _CHARACTER_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
-_TOKEN = f"[A-Za-z0-9+/_-]{{{MIN_TOKEN_CHARS},}}+"
 _CODES = 128
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
@@ -80,6 +78,14 @@ class RandomnessModel:
         bar = F.greatest(F.lit(min_log_ratio), F.length(token) * MIN_LOG_RATIO_PER_CHAR)
         return self.log_ratio(token) > bar
 
+    def shortest_secret(self, min_log_ratio: float) -> int:
+        """The length below which no token at all reaches the bar, so that none needs scoring."""
+        best = dict.fromkeys(map(ord, ALPHABET), 0.0)
+        for length in count(2):
+            best = {b: max(best[a] + self.log_ratios[a * _CODES + b] for a in best) for b in best}
+            if max(*best.values(), length * MIN_LOG_RATIO_PER_CHAR) > min_log_ratio:
+                return length
+
     def log_ratio(self, token: Column) -> Column:
         table = constant_array(self.log_ratios)
         return F.aggregate(_transitions(token), F.lit(0.0), lambda total, at: total + table[at])
@@ -213,7 +219,7 @@ def _spans(text: Column, model: RandomnessModel, min_log_ratio: float) -> Column
     ]
     by_model = _matches(
         text,
-        Rule(RANDOM, _TOKEN),
+        Rule(RANDOM, f"[A-Za-z0-9+/_-]{{{model.shortest_secret(min_log_ratio)},}}+"),
         len(RULES),
         lambda token: model.looks_random(token, min_log_ratio),
     )

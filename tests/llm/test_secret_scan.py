@@ -89,6 +89,18 @@ def test_model_tells_unseen_keys_from_identifiers(spark, model):
     assert sum([tuple(s) for s in spans] == [(2, 34, "random")] for spans in found.values()) >= 196
 
 
+def test_tokens_of_any_length_are_judged_as_a_plain_loop_judges_them(spark, model):
+    def is_secret(token):
+        ratio = sum(model.log_ratios[ord(a) * 128 + ord(b)] for a, b in zip(token, token[1:]))
+        return ratio > max(10, 0.4 * len(token))
+
+    dice = random.Random(3)
+    tokens = [*IDENTIFIERS, *(random_key(dice, 1 + i % 20) for i in range(1000))]
+    found = find_secrets(table(spark, list(enumerate(tokens))), model).orderBy("doc_id").collect()
+    assert [bool(row.spans) for row in found] == list(map(is_secret, tokens))
+    assert min(len(token) for token in tokens if is_secret(token)) < 12
+
+
 def test_training_follows_the_labels(spark):
     samples = [("ab" * 50, True), ("aa" * 50, False), (None, True), ("é", False), ("abab", None)]
     model = train_randomness_model(spark.createDataFrame(samples, SAMPLES))
