@@ -51,11 +51,11 @@ def find_benchmark_items(
     """The best window for each document and each item (`item_id`, `text`) that it holds.
 
     Returns `doc_id`, `row_key`, `item_id`, `start` and `end` in words, `distance` and `similarity`.
-    The last is the weight of the shingles that both have, as a share of the item's. Words are runs of
-    letters and digits, in lower case. An item with fewer than `shingle` words is a single shingle,
-    and one without words matches nothing. A window may reach past the end of its document. Texts are
-    searched whole, however long and however full of items, and of equally good windows the first is
-    given. Rows with the same id and text are reported once.
+    The last is the weight of the shingles that both have, as a share of the item's. Words are runs
+    of letters and digits, in lower case. An item with fewer than `shingle` words is a single
+    shingle, and one without words matches nothing. A window may reach past the end of its document.
+    Texts are searched whole, however long and however full of items, and of equally good windows
+    the first is given. Rows with the same id and text are reported once.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError(f"min_similarity must be above 0 and at most 1, not {min_similarity}")
@@ -213,7 +213,7 @@ def _fingerprints(spans: DataFrame) -> DataFrame:
 
 
 def _near_items(windows: DataFrame, items: DataFrame, n_items: int, radius: int) -> DataFrame:
-    """For each distinct `_SHAPE` of the windows, the items within the radius and their `distance`."""
+    """Per distinct `_SHAPE` of the windows, the items within the radius and their `distance`."""
     variants = _variants(radius // BLOCKS)
     index = items.select(
         *("item_key", "item_id", "width", "size"),

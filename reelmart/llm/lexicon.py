@@ -62,8 +62,8 @@ class Matcher:
         self._remembered = 0
 
     def match(self, word: str, innocent: Container[str] = ()) -> Match | None:
-        """The match with the fewest edits. A whole term goes before a stem, and a longer stem before
-        a shorter. The spellings in `innocent` are never taken for misspellings.
+        """The match with the fewest edits. A whole term goes before a stem, and a longer stem
+        before a shorter. The spellings in `innocent` are never taken for misspellings.
         """
         found = (m for m in self.matches(word) if not (m.edits and m.spelling in innocent))
         return min(found, key=_rank, default=None)

@@ -3,7 +3,8 @@ import pytest
 import corpus_pipeline
 from reelmart.llm.queries import read_table
 from reelmart.scratch import materialize
-from tests.llm.corpora import odd_rows, table
+from tests.llm.corpora import bag, odd_rows, prose, table
+from tests.tables import small
 
 DOCUMENT_STAGES = corpus_pipeline.STAGES[:-1]
 
@@ -46,11 +47,25 @@ def test_run_packs_whole_documents(spark, sample_dir):
     assert sorted(pieces.sequence_id) == list(range(len(pieces)))
 
 
+# The places in `odd_rows` that each stage must remove, without labels and with one benchmark item.
+REMOVED = {
+    "quality": {0, 1, 2, 3, 11, 14, 15},
+    "near_dedup": {1, 2, 8, 10, 11},
+    "decontamination": {7, 8, 13},
+}
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
-def test_every_stage_takes_odd_input(spark, sample_dir, name, rows):
+def test_every_stage_takes_odd_input(spark, tmp_path, name, rows):
+    small(spark, [], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    item = small(spark, [(1, prose(4, 50))], "item_id long, text string")
+    item.write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = table(spark, rows)
-    result = dict(corpus_pipeline.STAGES)[name](spark, docs, sample_dir)
-    assert {row.doc_id for row in result.collect()} <= {doc_id for doc_id, _ in rows}
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
     if name in dict(DOCUMENT_STAGES):
         assert result.dtypes == docs.dtypes
+        kept = (row for place, row in enumerate(rows) if place not in REMOVED.get(name, ()))
+        assert bag(result.select("doc_id", "text")) == bag(kept)
+    else:
+        assert bag(result.where("start = 0").select("doc_id")) == bag(row[:1] for row in rows)

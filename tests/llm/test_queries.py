@@ -13,10 +13,13 @@ from tokenizers import Tokenizer
 
 from reelmart.llm import queries
 from reelmart.llm.expected_sql import WORDS_LEFT_BY_EARLIER_DOCUMENTS
+from reelmart.llm.token_counts import UNKNOWN, Vocabulary
 from reelmart.llm.tokenizing import tokenizer_path
 from tests.llm.corpora import bag, odd_rows, words_of
+from tests.llm.test_quality import brute_force as quality_rules
 from tests.llm.test_secret_scan import by_rules
 from tests.llm.test_simhash import fingerprint
+from tests.llm.test_token_counts import greedy
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +54,22 @@ def test_repeated_passages_match_sql(spark, texts, tmp_path):
     assert bag(queries.repeated_passages(spark, str(tmp_path))) == bag(expected)
 
 
+def test_word_piece_counts(spark, folder, texts):
+    vocabulary, expected = Vocabulary.from_file(tokenizer_path("byte_bpe_50k.json")), []
+    for doc_id, text in texts.items():
+        pieces = [greedy(word.encode(), vocabulary) for word in words_of(text)]
+        tokens = sum(1 if count == UNKNOWN else count for count in pieces)
+        expected.append((doc_id, len(pieces), tokens, pieces.count(UNKNOWN)))
+    assert bag(queries.word_piece_counts(spark, folder)) == bag(expected)
+
+
+def test_quality_verdicts(spark, folder, texts):
+    found = queries.quality_verdicts(spark, folder).collect()
+    expected = ((doc_id, *quality_rules(text)) for doc_id, text in texts.items())
+    assert bag(row[:7] for row in found) == bag(expected)
+    assert any(row.kept for row in found) and not any(row.kept and row.base_failed for row in found)
+
+
 def test_stored_tokens(spark, folder, texts):
     expected, start = [], 0
     for doc_id, ids in encoded(texts, "word_bpe_49k.json", 2).items():
