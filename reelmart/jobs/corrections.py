@@ -1,11 +1,12 @@
 """Make the stored facts equal to a full build, at the cost of what has changed.
 
-1. `star_digests` finds the moments at which rentals, or anything that they lead to, may have changed.
+1. `star_digests` finds the moments at which rentals, or what they lead to, may have changed.
 2. Only the rentals of those moments are joined again, with lookups narrowed to them.
 3. The result is compared with the stored facts of the same moments, and the difference is written.
 
-A star without digests, such as a newly built one, is compared as a whole, and so is one with changes
-all over. New digests are saved last, so the run after a stop looks at the same moments again.
+A star without digests, such as a newly built one, is compared as a whole, and so is one with
+changes all over. New digests are saved last, so the run after a stop looks at the same moments
+again.
 """
 
 from concurrent.futures import ThreadPoolExecutor
@@ -54,7 +55,7 @@ def restate_revenue(source: Source, warehouse: Warehouse) -> DataFrame:
     before = materialize(_monthly_totals(warehouse, "before"))
     correct_facts(source, warehouse)
     both = union_by_name([before, _monthly_totals(warehouse, "after")])
-    counts = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("rows_before", "rows_after"))
+    counts = (F.zeroifnull(F.sum(name)).alias(name) for name in ("rows_before", "rows_after"))
     sums = (money_sum(name).alias(name) for name in ("revenue_before", "revenue_after"))
     return materialize(both.groupBy("table_name", "store_id", "month_id").agg(*counts, *sums))
 

@@ -26,9 +26,10 @@ def erase_customers(warehouse: Warehouse, accounts: DataFrame) -> Erasure:
     """Remove each `customer_id` of `accounts` from the customer dimension and from both facts.
 
     Every file with such a row is rewritten, never masked, so no file of a table's folder holds the
-    account afterwards. The erasure is complete only once `to_purge` is empty; see `Warehouse.purge`.
-    A rerun finishes a stopped one, and after a finished one changes nothing. Digests of the ids are
-    kept, so that corrections do not bring them back. Exports and other tables must be rebuilt.
+    account afterwards. The erasure is complete only once `to_purge` is empty; see
+    `Warehouse.purge`. A rerun finishes a stopped one, and after a finished one changes nothing.
+    Digests of the ids are kept, so that corrections do not bring them back. Exports and other
+    tables must be rebuilt.
     """
     names = ("dim_customer", *FACTS)
     with Scratch(warehouse.spark) as scratch:
@@ -42,7 +43,7 @@ def erase_customers(warehouse: Warehouse, accounts: DataFrame) -> Erasure:
 
 
 def without_erased(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """Facts or customer members, made anew from the source, as earlier erasures would leave them."""
+    """Facts or customers that were made anew from the source, as past erasures leave them."""
     erased = warehouse.table("erased_accounts")
     if not erased.exists():
         return rows

@@ -170,7 +170,8 @@ FACTS_AFTER_ERASURE = f"""
 
 TOTALS_OF_CONDITIONAL_LOADS = f"""
     SELECT version, count(load_no) AS row_count, {total("amount")} AS total_amount
-    FROM range(1, 5) AS runs(version) LEFT JOIN ({FACTS_BY_FIRST_CONDITION_MET}) ON load_no = version
+    FROM range(1, 5) AS runs(version)
+    LEFT JOIN ({FACTS_BY_FIRST_CONDITION_MET}) ON load_no = version
     GROUP BY version
 """
 

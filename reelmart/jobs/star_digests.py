@@ -1,11 +1,11 @@
 """Tell which rentals may have wrong facts, from digests that the last correction saved.
 
-The saved digests say: these sources gave these facts. Where neither has changed since, the facts are
-still right, whichever jobs have run in between. No change log and no order of ids is needed.
+The saved digests say: these sources gave these facts. Where neither has changed since, the facts
+are still right, whichever jobs have run in between. No change log and no order of ids is needed.
 
 The paid-rental fact has no ids, so all that differs is traced to what every fact does have: the
-moment of its rental. Rentals and facts are digested by the hour of it. The other tables are digested
-by the id through which a rental reaches them.
+moment of its rental. Rentals and facts are digested by the hour of it. The other tables are
+digested by the id through which a rental reaches them.
 """
 
 from collections.abc import Mapping

@@ -1,10 +1,11 @@
 """A copy of the source tables in which a rental and its payments lie in the same bucket.
 
-Rentals and payments are by far the largest tables, and both facts and most reports join them. Staged
-once, that join needs no shuffle: task n merges bucket n of one with bucket n of the other.
+Rentals and payments are by far the largest tables, and both facts and most reports join them.
+Staged once, that join needs no shuffle: task n merges bucket n of one with bucket n of the other.
 
-A `rental_id` with a flood of payments would make one bucket huge, and nothing can split a bucket. Such
-ids go to a second partition of both tables, the hot lane, which is joined like any skewed table.
+A `rental_id` with a flood of payments would make one bucket huge, and nothing can split a bucket.
+Such ids go to a second partition of both tables, the hot lane, which is joined like any skewed
+table.
 """
 
 import math
@@ -79,9 +80,9 @@ def stage_in_buckets(
 ) -> BucketedSource:
     """Copy rentals, payments and `lookups` to a new folder below `folder`, as tables of `database`.
 
-    Each bucket is one sorted file, and by default there are as many as the payments' size needs. The
-    names change over only once all tables are written. Files of earlier stagings are left to the
-    caller, and a table that is no staging's is never replaced.
+    Each bucket is one sorted file, and by default there are as many as the payments' size needs.
+    The names change over only once all tables are written. Files of earlier stagings are left to
+    the caller, and a table that is no staging's is never replaced.
     """
     spark, staging, names = source.spark, uuid.uuid4().hex, [*BUCKETED, *lookups]
     for name in names:

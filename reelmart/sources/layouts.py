@@ -34,8 +34,8 @@ class Layout:
 def find_layouts(spark: SparkSession, folder: str, names: Sequence[str]) -> list[Layout]:
     """Group files by the schema in their footers.
 
-    Spark offers no scan of schemas, so the footers are opened in threads of the driver, as files are
-    listed. Neither rows nor row-group statistics are read, and one schema per layout is kept.
+    Spark offers no scan of schemas, so the footers are opened in threads of the driver, as files
+    are listed. Neither rows nor row-group statistics are read, and one schema per layout is kept.
     """
     jvm, settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
     as_path = getattr(jvm, "org.apache.hadoop.fs.Path")

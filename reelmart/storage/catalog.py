@@ -12,11 +12,11 @@ VERSION_PROPERTY = "reelmart.version"
 
 
 def register(table: Table, database: str) -> bool:
-    """Make `database.<table's name>` give the table's current rows. Returns whether that changed it.
+    """Make `database.<table's name>` give its current rows. Returns whether the entry changed.
 
     The entry is external, so no data is copied and none is lost with it. It follows the table's
-    columns and partitions, and has its row count for planners and `sizes`. Masked rows are folded in
-    first. The table's version is noted last, so a stopped run is finished by the next.
+    columns and partitions, and has its row count for planners and `sizes`. Masked rows are folded
+    in first. The table's version is noted last, so a stopped run is finished by the next.
     """
     spark, name = table.spark, quoted(database, table.name)
     entry = require_free_name(table, database)

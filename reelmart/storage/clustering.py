@@ -1,9 +1,9 @@
 """Order a table's files along a Z-curve, so that a filter on any of several columns skips most.
 
-Parquet readers pass over a row group whose lowest and highest values rule it out. Sorting helps only
-the first column. A Z-curve interleaves the bits of all, so of n files a filter on one of two columns
-reads about the square root. The bits are those of each value's rank, so that neither the gaps in a
-number like yyyyMMdd nor a store with a third of the rows wastes any.
+Parquet readers pass over a row group whose lowest and highest values rule it out. Sorting helps
+only the first column. A Z-curve interleaves the bits of all, so of n files a filter on one of two
+columns reads about the square root. The bits are those of each value's rank, so that neither the
+gaps in a number like yyyyMMdd nor a store with a third of the rows wastes any.
 """
 
 import math
@@ -35,8 +35,8 @@ def cluster(
     """Rewrite, within their partitions, the files that have come since the last clustering.
 
     `by` names up to five numeric columns; nulls sort first. All files are taken if the columns are
-    new, or with `everything`, which is worth it after many small runs. The new files replace the old
-    only if a digest of all their rows is the same.
+    new, or with `everything`, which is worth it after many small runs. The new files replace the
+    old only if a digest of all their rows is the same.
     """
     last = table.progress.get(CLUSTERED, {})
     since = last["version"] if last.get("by") == list(by) and not everything else 0

@@ -1,8 +1,8 @@
 """Parquet files in which a few keys are found without reading the rest.
 
 Sorted by the key, each row group and page covers a narrow range that its statistics name. A second
-key, such as a payment's rental, lies all over those ranges, so each row group gets a Bloom filter of
-it. Both are plain Parquet, which other engines use in the same way.
+key, such as a payment's rental, lies all over those ranges, so each row group gets a Bloom filter
+of it. Both are plain Parquet, which other engines use in the same way.
 """
 
 import math
@@ -33,8 +33,9 @@ def write_for_lookups(
 ) -> None:
     """Write Snappy Parquet sorted by `key`, with Bloom filters of it and of the columns in `also`.
 
-    A filter takes about five bytes a row. Parquet leaves it out where a dictionary of the row group's
-    values does the same job. A key that has many rows is spread over as many files as they fill.
+    A filter takes about five bytes a row. Parquet leaves it out where a dictionary of the row
+    group's values does the same job. A key that has many rows is spread over as many files as they
+    fill.
     """
     options = {
         "parquet.block.row.count.limit": row_group_rows,

@@ -60,7 +60,7 @@ def test_another_table_of_the_name_and_stray_files_are_refused(spark, tmp_path,
 
 
 def test_handing_over_again_changes_nothing(spark, warehouse, database):
-    change = {"change_id": 1, "customer_id": 1, "first_name": "New", "last_update": at("2024-01-01")}
+    change = dict(change_id=1, customer_id=1, first_name="New", last_update=at("2024-01-01"))
     source = shop(spark, rental=[rental(1)], payment=[payment(1, 1)], customer_update=[change] * 2)
     star.hand_over_star(source, warehouse, database)
     assert rows_of(spark.table(f"{database}.dim_customer").select("full_name")) == [("New",)]
@@ -99,7 +99,8 @@ def test_row_counts_size_narrow_reads_and_compressed_tables(spark, tmp_path, dat
         register(table, database)
     assert scanned_bytes(spark.table(f"{database}.wide")) > 100_000
     assert scanned_bytes(spark.table(f"{database}.wide").select("id")) < 17_000
-    assert scanned_bytes(packed.read()) < 20_000 < 15e6 < scanned_bytes(spark.table(f"{database}.packed"))
+    assert scanned_bytes(packed.read()) < 20_000
+    assert scanned_bytes(spark.table(f"{database}.packed")) > 15_000_000
 
 
 def generated(spark, rental_id: str) -> FrameSource:
@@ -109,7 +110,8 @@ def generated(spark, rental_id: str) -> FrameSource:
         "1 AS staff_id",
     )
     payments = spark.range(60_000).selectExpr(
-        "id AS payment_id", f"{rental_id} AS rental_id", "id / 100 AS amount", "NULL AS payment_date"
+        "id AS payment_id", f"{rental_id} AS rental_id", "id / 100 AS amount",
+        "NULL AS payment_date",
     )
     return FrameSource(spark, {"rental": rentals, "payment": payments}, shop(spark))
 

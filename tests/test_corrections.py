@@ -65,7 +65,8 @@ def test_digests_see_every_change_and_no_order(spark):
     schema, ranges = "id long, a long, b long", digests.Ranges(F.col("id"), 4)
     old = [(0, 1, None), (16, 1, 2), (32, 5, 5), (48, 7, 7), (None, 1, 1), (-(2**63) + 80, 0, 0)]
     new = [(0, None, 1), (16, 2, 1), (32, 5, 5), (32, 5, 5), (64, 7, 7), (None, 1, 2), old[-1]]
-    sides = (digests.named_digests({"": (small(spark, rows, schema), ranges)}) for rows in (old, new))
+    frames = (small(spark, rows, schema) for rows in (old, new))
+    sides = (digests.named_digests({"": (rows, ranges)}) for rows in frames)
     differing = digests.compare_digests(*sides).first().differing
     assert sorted(differing) == [0, 1, 2, 3, 4, digests.NULL_RANGE]
     assert rows_of(small(spark, old, schema).where(~ranges.among(differing))) == old[-1:]
@@ -97,7 +98,7 @@ def test_a_mirror_rewrites_only_the_file_with_changed_rows(spark, settings, tmp_
 
 
 @pytest.mark.parametrize("broadcasts", [True, False], ids=["small tables", "large tables"])
-def test_every_kind_of_change_is_corrected_by_joining_little(spark, settings, warehouse, broadcasts):
+def test_any_change_is_corrected_by_joining_little(spark, settings, warehouse, broadcasts):
     if not broadcasts:
         settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     corrections.correct_facts(shop(spark, **chain()), warehouse)

@@ -43,7 +43,8 @@ def test_a_lookup_of_100_keys_skips_most_row_groups(spark, tmp_path):
 @pytest.mark.parametrize("pushed", [512, 1])
 def test_lookups_take_null_repeated_and_unknown_keys(spark, monkeypatch, tmp_path, pushed):
     monkeypatch.setattr(lookups, "MAX_PUSHED_KEYS", pushed)
-    rows = small(spark, [(1, "a"), (1, "a"), (None, "b"), (2, None), (3, "c")], "n long, text string")
+    values = [(1, "a"), (1, "a"), (None, "b"), (2, None), (3, "c")]
+    rows = small(spark, values, "n long, text string")
     lookups.write_for_lookups(rows, f"{tmp_path}/t", "n", ["text"])
     stored = spark.read.parquet(f"{tmp_path}/t")
     keys = small(spark, [(1,), (1,), (None,), (2,), (9,)], "n int")

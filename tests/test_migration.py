@@ -1,7 +1,7 @@
 """Files whose column types differ: reading them as one, and rewriting them to one schema."""
 
 import shutil
-from datetime import date, datetime, timezone
+from datetime import datetime, timezone
 from decimal import Decimal
 from itertools import permutations
 
@@ -100,7 +100,8 @@ def test_all_files_end_in_one_schema_and_a_second_run_changes_nothing(spark, tmp
     put(folder / "new.parquet", id=pa.array([7], pa.int8()))
     assert migrate_fact(spark, str(folder)).files_kept == len(files)
     assert files < data_files(str(folder))
-    assert rows_of(Table(spark, str(folder)).read()) == in_order([*expected, (7, None, None, "static")])
+    expected.append((7, None, None, "static"))
+    assert rows_of(Table(spark, str(folder)).read()) == in_order(expected)
 
 
 @pytest.mark.parametrize("flat", [False, True])
