@@ -5,9 +5,10 @@ identifiers. A token is a secret if it is far likelier under the first.
 """
 
 import math
+import re
 import string
 from dataclasses import dataclass
-from itertools import count, product
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,13 +79,20 @@ class RandomnessModel:
         bar = F.greatest(F.lit(min_log_ratio), F.length(token) * MIN_LOG_RATIO_PER_CHAR)
         return self.log_ratio(token) > bar
 
-    def shortest_secret(self, min_log_ratio: float) -> int:
-        """The length below which no token at all reaches the bar, so that none needs scoring."""
-        best = dict.fromkeys(map(ord, ALPHABET), 0.0)
-        for length in count(2):
-            best = {b: max(best[a] + self.log_ratios[a * _CODES + b] for a in best) for b in best}
-            if max(*best.values(), length * MIN_LOG_RATIO_PER_CHAR) > min_log_ratio:
-                return length
+    def worth_scoring(self) -> str:
+        """A pattern for the tokens, of any length, with a step that gains on the rising bar.
+
+        No other token can look random, and most ordinary words have no such step.
+        """
+
+        def usual_after(first: str) -> str:
+            ratios = self.log_ratios[ord(first) * _CODES :]
+            return "".join(c for c in ALPHABET if ratios[ord(c)] <= MIN_LOG_RATIO_PER_CHAR)
+
+        usual = {re.escape(first): re.escape(usual_after(first)) for first in ALPHABET}
+        steps = [f"{first}(?=[{seconds}])" for first, seconds in usual.items() if seconds]
+        part = f"[{re.escape(ALPHABET)}]"
+        return f"(?<!{part})(?:(?={part}{part})(?:{'|'.join(steps) or '(?!)'}))*+{part}{{2,}}+"
 
     def log_ratio(self, token: Column) -> Column:
         table = constant_array(self.log_ratios)
@@ -219,7 +227,7 @@ def _spans(text: Column, model: RandomnessModel, min_log_ratio: float) -> Column
     ]
     by_model = _matches(
         text,
-        Rule(RANDOM, f"[A-Za-z0-9+/_-]{{{model.shortest_secret(min_log_ratio)},}}+"),
+        Rule(RANDOM, model.worth_scoring()),
         len(RULES),
         lambda token: model.looks_random(token, min_log_ratio),
     )
