@@ -42,7 +42,7 @@ SLICE_SETS = 512
 # A longer set takes the room of several, so a slice has about 2 million shingles at most.
 SHINGLES_PER_PLACE = 4096
 # Step 1 looks at this much more of the hash range than the slack is of a set.
-RANGE_MARGIN = 1.25
+RANGE_MARGIN = 1.6
 HASH_BYTES_PER_TASK = 8 << 20
 
 _CLASS = ["digest", "digest_low"]
