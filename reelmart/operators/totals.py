@@ -1,5 +1,7 @@
 """Control totals, to compare a load with its source."""
 
+import time
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Observation
@@ -8,6 +10,8 @@ from pyspark.sql.types import DecimalType
 
 from reelmart.functions.money import money_sum, usable_amount
 
+OBSERVATION_WAIT_SECONDS = 30
+
 
 class ObservedTotals:
     """Counts `rows` and sums their decimal columns as they pass, in the job that writes them.
@@ -19,14 +23,29 @@ class ObservedTotals:
     def __init__(self, rows: DataFrame):
         self._names = [f.name for f in rows.schema if isinstance(f.dataType, DecimalType)]
         sums = (F.try_sum(f"`{name}`").alias(f"sum{i}") for i, name in enumerate(self._names))
-        self._observation = Observation()
-        self.rows = rows.observe(self._observation, F.count("*").alias("rows"), *sums)
+        self._totals, self._observation = [F.count("*").alias("rows"), *sums], Observation()
+        self.rows = rows.observe(self._observation, *self._totals)
+
+    def result(self, read_back: Callable[[], DataFrame]) -> tuple[int, dict[str, Decimal]]:
+        """Once the write has ended: the row count, and the sum of each column that has one.
 
-    def result(self) -> tuple[int, dict[str, Decimal]]:
-        """Once the write has ended: the row count, and the sum of each column that has one."""
-        count, *sums = self._observation.get.values()
+        Spark reports them in an event, which an overloaded driver may drop. Rather than wait for
+        ever, they are then taken from the rows that `read_back` gives.
+        """
+        if self._has_arrived():
+            count, *sums = self._observation.get.values()
+        else:
+            count, *sums = read_back().agg(*self._totals).first()
         return count, {name: total for name, total in zip(self._names, sums) if total is not None}
 
+    def _has_arrived(self) -> bool:
+        deadline = time.monotonic() + OBSERVATION_WAIT_SECONDS
+        while time.monotonic() < deadline:
+            if self._observation._jo.future().isCompleted():
+                return True
+            time.sleep(0.002)
+        return False
+
 
 def row_count(rows: DataFrame) -> DataFrame:
     """One row: `row_count`."""

@@ -228,6 +228,11 @@ def test_a_change_is_counted_and_summed_in_the_job_that_writes_it(spark, tmp_pat
     assert log == [(1, table.read().count(), {"amount": "125.00"}), (2, 0, {})]
 
 
+def test_a_lost_observation_is_made_up_for_from_the_files(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("reelmart.operators.totals.OBSERVATION_WAIT_SECONDS", 0)
+    assert Table(spark, f"{tmp_path}/t").append(spark.range(7)) == 7
+
+
 def test_tidying_clears_what_a_stopped_change_never_published(spark, tmp_path):
     table = Table(spark, f"{tmp_path}/t")
     table.append(spark.range(3))
