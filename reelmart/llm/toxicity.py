@@ -6,6 +6,7 @@ at someone. A logistic regression turns the weighted matches into a probability.
 """
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -44,7 +45,7 @@ MIN_EVIDENCE = 10.0
 STEM_LENGTHS = range(3, 11)
 MIN_STEM_ENDINGS = 3
 CALIBRATION_FOLDS = 3
-REMEMBERED_WORDS = 1 << 18
+REMEMBERED_WORDS = 1 << 17
 
 # Weights for 1 and the logarithms of all matches, the densest burst and the length, before labels.
 _PRIOR = np.array([-3.5, 2.5, 2.5, -1.0])
@@ -100,12 +101,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     match.
     """
 
-    def measure(texts: pa.Array) -> dict:
-        evidence = _evidence(texts, model.lexicon)
-        return {"score": sigmoid(_features(evidence) @ np.array(model.weights))} | evidence
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            evidence = _evidence(batch["text"], model.lexicon)
+            margins = _features(evidence) @ np.array(model.weights)
+            yield {"doc_id": batch["doc_id"], "score": sigmoid(margins)} | evidence
 
-    scores = per_text(docs.sparkSession, measure, f"score double, {_EVIDENCE}").alias("scores")
-    return spread(corpus(docs)).select("doc_id", scores).select("doc_id", "scores.*")
+    return map_chunks(spread(corpus(docs)), score, f"doc_id long, score double, {_EVIDENCE}")
 
 
 def _features(evidence: dict[str, np.ndarray]) -> np.ndarray:
