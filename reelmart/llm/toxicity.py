@@ -104,7 +104,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             evidence = _evidence(batch["text"], model.lexicon)
-            margins = _features(evidence) @ np.array(model.weights)
+            # A matrix product would round differently with the size of the batch.
+            margins = sum(map(np.multiply, model.weights, _features(evidence).T))
             yield {"doc_id": batch["doc_id"], "score": sigmoid(margins)} | evidence
 
     return map_chunks(spread(corpus(docs)), score, f"doc_id long, score double, {_EVIDENCE}")

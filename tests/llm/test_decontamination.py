@@ -139,7 +139,7 @@ def test_items_with_one_changed_word_are_flagged(spark, large_sample_dir, shingl
     verdicts = flag_contaminated(table(spark, rows), benchmark, shingle=shingle)
     flagged = verdicts.where("contaminated").collect()
     assert min(row.doc_id for row in flagged) >= 0
-    assert len(flagged) >= 0.9 * len(rows) / 2
+    assert len(flagged) >= share * len(rows) / 2
 
 
 def test_empty_tables(spark):
