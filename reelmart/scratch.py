@@ -33,8 +33,9 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._folder = OwnFolder(spark, f"{shared_folder(spark)}/reelmart", "scratch")
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
-        return _write_and_read(rows, f"{self._folder.path}/{uuid.uuid4().hex}")
+    def materialize(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Compute `rows` once. A filter on `partition_by` then reads only the files it needs."""
+        return _write_and_read(rows, f"{self._folder.path}/{uuid.uuid4().hex}", *partition_by)
 
     def __enter__(self) -> "Scratch":
         return self
@@ -68,6 +69,6 @@ def tidy_run(spark: SparkSession) -> Iterator[None]:
             _open_runs.remove(scratch)
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_pattern(path))
