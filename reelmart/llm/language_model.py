@@ -1,39 +1,48 @@
 """Score documents with a log-bilinear language model trained on the whole corpus.
 
 Tokens are the words of a text, with A-Z in lower case, and one end token. The vocabulary is open,
-so the network predicts units: the commonest words each have one, and the others share classes by
-their last two bytes, which say much about language and part of speech. Within its class a word is
-as likely as its count says, and each class has one more token for the words never seen.
+so the network predicts units: each of the OWN_UNITS commonest words has one, with its own vectors,
+and the others share classes by their last two bytes, which say much about language and part of
+speech. Within its class a word is as likely as its count says, and each class has one more token
+for the words never seen.
 
 Word counts stay a table. Only its head, of fixed size, is broadcast; rarer words are joined to it.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.documents import corpus, map_chunks, spread
-from reelmart.llm.log_bilinear import CONTEXT, LEARNING_RATE, LogBilinear, Trainer
+from reelmart.llm.documents import corpus, map_chunks, row_key, spread
+from reelmart.llm.log_bilinear import CONTEXT, LogBilinear, Outcomes
 from reelmart.llm.words import Words, offsets_of, ranks_within, raw_bytes, segment_sums
 from reelmart.operators.joins import join_lookup
-from reelmart.scratch import materialize
+from reelmart.scratch import Scratch, materialize
 
 HEAD_WORDS = 300_000
 MAX_HEAD_WORD_BYTES = 64
-OWN_UNITS = 260
+OWN_UNITS = 50_000
 CLASSES = 251
-ROUNDS = 3
+LONE_WORDS = 48
+GROUP_UNITS = 256
+MINOR_CLASS = 0.002
+FIRST_ROUND_TOKENS = 1 << 18
+MAX_SHARD_TOKENS = 1 << 24
+FAN_IN = 64
 WORDS_PER_FLUSH = 1 << 20
 
 # The units are the classes, then the end token, then the commonest words.
 _END = CLASSES
+_UPDATES = "shard int, update binary"
 _PARTS = (
     "doc_id long, n_tokens long, n_known long, log_counts double, score double, rare array<string>"
 )
@@ -59,20 +68,37 @@ class Head:
     unit_counts: np.ndarray
 
     @classmethod
-    def of(cls, top: pa.Table, n_ends: int, class_counts: np.ndarray) -> "Head":
+    def of(cls, top: pa.Table, n_ends: int, class_counts: np.ndarray, own_units: int) -> "Head":
         words, counts = top["word"].combine_chunks(), top["count"].to_numpy()
-        own = counts[:OWN_UNITS] + 1
-        shared = class_counts + 1 - np.bincount(_classes(words[:OWN_UNITS]), own, CLASSES)
+        own, shared = counts[:own_units] + 1, class_counts + 1
+        np.subtract.at(shared, _classes(words[:own_units]), own)
         return cls(words, counts, n_ends, np.concatenate([shared, [n_ends + 1], own]))
 
     @property
-    def unigram(self) -> np.ndarray:
-        return self.unit_counts / self.unit_counts.sum()
+    def n_own(self) -> int:
+        """How many words have a unit to themselves."""
+        return len(self.unit_counts) - _END - 1
+
+    def outcomes(self) -> Outcomes:
+        """The end and the LONE_WORDS commonest words are a group each.
+
+        The other units are grouped by class, up to GROUP_UNITS of similar counts together. Classes
+        with less than MINOR_CLASS of the tokens are grouped as if they were one.
+        """
+        kinds = np.append(np.arange(_END + 1), _classes(self.words[: self.n_own]))
+        minor = np.bincount(kinds, self.unit_counts) < MINOR_CLASS * self.unit_counts.sum()
+        kinds[minor[kinds]] = len(kinds)
+        lone = np.arange(_END, _END + 1 + min(LONE_WORDS, self.n_own))
+        kinds[lone] = lone
+        opens_group = ranks_within(np.bincount(kinds)) % GROUP_UNITS == 0
+        groups = np.empty_like(kinds)
+        groups[np.argsort(kinds, kind="stable")] = np.cumsum(opens_group) - 1
+        return Outcomes(self.unit_counts, groups)
 
     def read(self, texts: pa.Array) -> Tokens:
         words = Words.of(pc.ascii_lower(texts))
         places = pc.index_in(words.items, self.words).fill_null(-1).to_numpy()
-        has_own = (places >= 0) & (places < OWN_UNITS)
+        has_own = (places >= 0) & (places < self.n_own)
         units = np.where(has_own, _END + 1 + places, _classes(words.items))
         units, depth = np.insert(units, words.offsets[1:], _END), ranks_within(words.counts + 1)
         # A text begins as if after end tokens.
@@ -92,12 +118,23 @@ class LanguageModel:
     head: Head
     network: LogBilinear
 
+    @property
+    def coverage(self) -> float:
+        """The share of the training tokens that have vectors of their own."""
+        own = int(self.head.counts[: self.head.n_own].sum()) + self.head.n_ends
+        return own / self.n_tokens if self.n_tokens else 1.0
+
 
-def train_language_model(docs: DataFrame, head_words: int = HEAD_WORDS) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, head_words: int = HEAD_WORDS, own_units: int = OWN_UNITS
+) -> LanguageModel:
     """Count all words, then make one pass of training over all documents.
 
-    The pass has ROUNDS parts. In each, every task trains a copy of the network on its share, and
-    the copies are averaged. Without documents, the end and each class of words are equally likely.
+    A hash deals the documents into the rounds and shards of `training_plan`. In a round, each shard
+    trains a copy of the network, and the copies' changes are merged. So the model depends on the
+    rows alone: not on their order, the partitions, the cluster or retried tasks. A null text is an
+    empty one, and a repeated row counts each time. Without documents, the end and each class of
+    words are equally likely.
     """
     texts = spread(corpus(docs))
     partial = map_chunks(texts.select("text"), _count_words, "word string, count long")
@@ -108,27 +145,36 @@ def train_language_model(docs: DataFrame, head_words: int = HEAD_WORDS) -> Langu
     for number, n_distinct, n_tokens in by_class.collect():
         distinct[number], total[number] = n_distinct, n_tokens
     ends = docs.count()
-    head = Head.of(_commonest(counts, head_words), ends, total + distinct)
-    shared = docs.sparkSession.sparkContext.broadcast(head)
-
-    network = LogBilinear.initial(head.unigram)
-    for part in range(ROUNDS):
-        share = corpus(docs).where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == part)
-        network = _train_round(spread(share), shared, network, LEARNING_RATE / (1 + part))
+    head = Head.of(_commonest(counts, head_words), ends, total + distinct, own_units)
     n_tokens, n_distinct = int(total.sum()) + ends, int(distinct.sum()) + (ends > 0)
+    network = _train_network(docs, head, training_plan(n_tokens))
     return LanguageModel(counts, n_tokens, n_distinct, head, network)
 
 
+def training_plan(n_tokens: int) -> list[int]:
+    """The number of shards in each round. A round reads as much as all before it together.
+
+    Early rounds, in which the network changes fast, are short. Later ones have both more and
+    longer shards, so a larger corpus gives more steps as well as steadier ones.
+    """
+    doublings = (n_tokens // (2 * FIRST_ROUND_TOKENS)).bit_length()
+    sizes = [n_tokens >> min(doublings, doublings + 1 - part) for part in range(doublings + 1)]
+    return [
+        max(1, math.isqrt(size // FIRST_ROUND_TOKENS), -(-size // MAX_SHARD_TOKENS))
+        for size in sizes
+    ]
+
+
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per document: `doc_id`, `n_tokens`, `n_known`, and two base-10 log probabilities.
 
     `score` is the model's, and `unigram_score` that of add-one smoothed counts alone. `perplexity`
     is the model's per token. An empty text is one end token.
     """
-    shared, network = docs.sparkSession.sparkContext.broadcast(model.head), model.network
+    shared = docs.sparkSession.sparkContext.broadcast((model.head, model.network))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        head = shared.value
+        head, network = shared.value
         for batch in batches:
             counts, units, contexts, offsets, outside_head = head.read(batch["text"])
             log_counts = np.log10(counts + 1)
@@ -200,22 +246,56 @@ def _commonest(counts: DataFrame, limit: int) -> pa.Table:
     return top.sort_by([("count", "descending"), ("word", "ascending")])
 
 
-def _train_round(texts: DataFrame, shared, network: LogBilinear, rate: float) -> LogBilinear:
+def _train_network(docs: DataFrame, head: Head, plan: list[int]) -> LogBilinear:
+    """The texts are first stored by round, so that each round reads only its own."""
+    spark = docs.sparkSession
+    # The bit length of a hash below 2**n is n for half of the rows, n - 1 for a quarter, and so on.
+    ticket = F.pmod(F.xxhash64("key"), F.lit(1 << (len(plan) - 1)))
+    dealt = corpus(docs, row_key().alias("key")).select(
+        "key", "text", F.when(ticket == 0, 0).otherwise(F.length(F.bin(ticket))).alias("part")
+    )
+    shared, network = spark.sparkContext.broadcast(head), LogBilinear.initial(head.outcomes())
+    with Scratch(spark) as scratch:
+        stored = scratch.materialize(dealt, "part")
+        for part, shards in enumerate(plan):
+            network = _train_round(stored.where(F.col("part") == part), shards, shared, network)
+    return network
+
+
+def _train_round(
+    texts: DataFrame, shards: int, head: Broadcast, network: LogBilinear
+) -> LogBilinear:
+    start = texts.sparkSession.sparkContext.broadcast(network)
+
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        head, seen = shared.value, 0
-        trainer = Trainer(network, head.unigram, rate)
+        for shard, own in groupby(batches, lambda batch: batch["shard"][0].as_py()):
+            tokens = (head.value.read(batch["text"]) for batch in own)
+            examples = (np.column_stack([part.contexts, part.units]) for part in tokens)
+            yield {"shard": [shard], "update": [start.value.update_from(examples).tobytes()]}
+
+    dealt = texts.withColumn("shard", F.pmod("key", F.lit(shards)).cast("int"))
+    ordered = dealt.repartitionById(shards, "shard").sortWithinPartitions("key")
+    updates = map_chunks(ordered.select("shard", "text"), train, _UPDATES)
+    # A fixed tree adds the updates in a fixed order, and only their total reaches the driver.
+    while shards > 1:
+        shards = -(-shards // FAN_IN)
+        siblings = updates.repartitionById(shards, (F.col("shard") / FAN_IN).cast("int"))
+        updates = siblings.sortWithinPartitions("shard").mapInArrow(_adder(FAN_IN), _UPDATES)
+    total = updates.collect()
+    start.unpersist()
+    return network.updated(np.frombuffer(total[0].update, np.float32)) if total else network
+
+
+def _adder(fan_in: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds up the updates of a partition, which are those of up to `fan_in` neighbouring shards."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, parent = np.float32(0), None
         for batch in batches:
-            tokens = head.read(batch["text"])
-            trainer.learn(tokens.contexts, tokens.units)
-            seen += len(tokens.units)
-        if seen:
-            values = trainer.model.vector
-            places = np.arange(len(values))
-            yield {"at": places, "value": values, "weight": np.full_like(places, seen)}
-
-    copies = map_chunks(texts.select("text"), train, "at long, value float, weight long")
-    mean = F.sum(F.col("value").cast("double") * F.col("weight")) / F.sum("weight")
-    averaged = copies.groupBy("at").agg(mean.alias("value")).toArrow().sort_by("at")
-    if not len(averaged):
-        return network
-    return LogBilinear(averaged["value"].to_numpy().astype(np.float32), network.units)
+            parent = pa.array([batch["shard"][0].as_py() // fan_in], pa.int32())
+            for update in batch["update"]:
+                total = total + np.frombuffer(update.as_buffer(), np.float32)
+        if parent is not None:
+            yield pa.record_batch({"shard": parent, "update": [total.tobytes()]})
+
+    return add

@@ -2,110 +2,206 @@
 
 See Mnih and Teh, "A fast and simple algorithm for training neural probabilistic language models"
 (2012). The vectors of the preceding units, each through the matrix of its position, add up to a
-predicted vector. A unit's score is the dot product with its own vector, plus its bias.
+predicted vector. It picks a group of units and then a unit of that group, so a probability is
+normalised over a few hundred outcomes however many units there are. An outcome's score is the log
+of its share of the counts, plus the dot product of its own vector with the predicted one.
 """
 
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
+from reelmart.llm.words import offsets_of
+
 CONTEXT = 2
+# The last component of every predicted vector is 1, which makes that of an outcome its bias.
 DIMENSIONS = 16
-NOISE_SAMPLES = 16
+GROUP_NOISE = 32
+UNIT_NOISE = 2
 BATCH = 1024
-LEARNING_RATE = 0.1
+POOL = 128 * BATCH
+LEARNING_RATE = 0.2
+FIRST_SQUARES = 5.0
+SETTLING_USES = 8
 NORMALISER_ROWS = 256
 
 
-@dataclass
+class Outcomes:
+    """Units and their groups, numbered together with the groups last, and how common each is."""
+
+    def __init__(self, counts: np.ndarray, groups: np.ndarray):
+        """`counts` are positive, and `groups` numbers the group of each unit without gaps."""
+        totals = np.bincount(groups, counts).astype(np.int64)
+        self.n_units, self.groups = len(counts), groups
+        self.members = np.argsort(groups, kind="stable")
+        self.starts = offsets_of(np.bincount(groups))
+        self.log_shares = np.log(np.append(counts / totals[groups], totals / totals.sum()))
+        self._unit_ends, self._group_bounds = np.cumsum(counts[self.members]), offsets_of(totals)
+
+    def __len__(self) -> int:
+        return len(self.log_shares)
+
+    def draw_groups(self, random: np.random.Generator, shape: tuple[int, ...]) -> np.ndarray:
+        points = random.integers(self._group_bounds[-1], size=shape)
+        return np.searchsorted(self._group_bounds[1:], points, "right")
+
+    def draw_rivals(self, random: np.random.Generator, units: np.ndarray) -> np.ndarray:
+        """For each of `units`, UNIT_NOISE units of its group, drawn by their counts."""
+        groups = self.groups[units, None]
+        low, high = self._group_bounds[groups], self._group_bounds[groups + 1]
+        points = random.integers(low, high, (len(units), UNIT_NOISE))
+        return self.members[np.searchsorted(self._unit_ends, points, "right")]
+
+
+@dataclass(frozen=True)
 class LogBilinear:
-    """All parameters are views of `vector`, so models can be averaged and sent as one array."""
+    """`table` has a row per outcome as a target, one per outcome as context, then the matrices.
 
-    vector: np.ndarray
-    units: int
+    `squares` holds AdaGrad's sum of squared gradients for each row.
+    """
 
-    def __post_init__(self):
-        table = self.units * DIMENSIONS
-        inputs, outputs, self.bias, mixing = np.split(
-            self.vector, [table, 2 * table, 2 * table + self.units]
-        )
-        self.inputs, self.outputs, self.mixing = (
-            part.reshape(-1, DIMENSIONS) for part in (inputs, outputs, mixing)
-        )
+    outcomes: Outcomes
+    table: np.ndarray
+    squares: np.ndarray
 
     @classmethod
-    def initial(cls, unigram: np.ndarray) -> "LogBilinear":
-        """A model that starts out as the `unigram` distribution."""
-        size = len(unigram) * (2 * DIMENSIONS + 1) + CONTEXT * DIMENSIONS**2
-        model = cls(np.random.default_rng(0).normal(0, 0.2, size).astype(np.float32), len(unigram))
-        model.outputs[:] = 0
-        model.bias[:] = np.log(unigram)
-        return model
+    def initial(cls, outcomes: Outcomes) -> "LogBilinear":
+        """A model that starts out as the distribution of the counts."""
+        rows = 2 * len(outcomes) + CONTEXT * DIMENSIONS
+        table = np.random.default_rng(0).normal(0, 0.2, (rows, DIMENSIONS)).astype(np.float32)
+        # Until it is learnt, a unit in a context means just what its group does.
+        table[: len(outcomes) + outcomes.n_units] = 0
+        return cls(outcomes, table, np.full(rows, FIRST_SQUARES, np.float32))
+
+    @property
+    def mixing(self) -> np.ndarray:
+        return self.table[2 * len(self.outcomes) :]
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """ln P(target | context), normalised over all units once per distinct context."""
-        codes = np.ravel_multi_index(contexts.T, [self.units] * CONTEXT)
-        distinct, context_of = np.unique(codes, return_inverse=True)
-        columns = np.unravel_index(distinct, [self.units] * CONTEXT)
-        _, predicted = self._predict(np.stack(columns, axis=1))
-        normalisers = np.empty(len(distinct))
-        for start in range(0, len(distinct), NORMALISER_ROWS):
-            scores = predicted[start : start + NORMALISER_ROWS] @ self.outputs.T
-            scores += self.bias
-            top = scores.max(axis=1, keepdims=True)
-            scores -= top
-            totals = np.exp(scores, out=scores).sum(axis=1)
-            normalisers[start : start + NORMALISER_ROWS] = np.log(totals) + top[:, 0]
-        return self._scores(predicted.take(context_of, axis=0), targets) - normalisers[context_of]
-
-    def _predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        seen = self.inputs.take(contexts, axis=0).reshape(len(contexts), CONTEXT * DIMENSIONS)
-        return seen, seen @ self.mixing
-
-    def _scores(self, predicted: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        vectors = self.outputs.take(targets, axis=0)
-        return np.einsum("ij,ij->i", predicted, vectors) + self.bias[targets]
+        """ln P(target | context): that of its group among all, plus its own within the group."""
+        outcomes = self.outcomes
+        vectors = self.table[: len(outcomes)].copy()
+        vectors[:, -1] += outcomes.log_shares
+        predicted, groups = self._predict(contexts)[-1], outcomes.groups[targets]
+        result = _log_softmax(predicted, vectors[outcomes.n_units :], groups)
+        order = np.argsort(groups)
+        bounds = offsets_of(np.bincount(groups, minlength=len(outcomes.starts) - 1))
+        for group in np.flatnonzero((np.diff(bounds) > 0) & (np.diff(outcomes.starts) > 1)):
+            at = order[bounds[group] : bounds[group + 1]]
+            members = outcomes.members[outcomes.starts[group] : outcomes.starts[group + 1]]
+            places = np.searchsorted(members, targets[at])
+            result[at] += _log_softmax(predicted.take(at, axis=0), vectors[members], places)
+        return result
 
     def nce_gradient(
-        self, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray, unigram: np.ndarray
-    ) -> np.ndarray:
-        """The gradient of the loss of telling each target from `noise`, drawn from `unigram`."""
-        expected = np.log(len(noise) * unigram, dtype=np.float32)
-        seen, predicted = self._predict(contexts)
-        real = self._scores(predicted, targets) - expected[targets]
-        fake = predicted @ self.outputs[noise].T + (self.bias - expected)[noise]
-        real_error = (np.tanh(real / 2) - 1)[:, None] / 2
-        fake_error = (np.tanh(fake / 2) + 1) / 2
-        back = real_error * self.outputs.take(targets, axis=0) + fake_error @ self.outputs[noise]
-
-        gradient = LogBilinear(np.zeros_like(self.vector), self.units)
-        _add_rows(gradient.outputs, targets, real_error * predicted)
-        _add_rows(gradient.outputs, noise, fake_error.T @ predicted)
-        np.add.at(gradient.bias, targets, real_error[:, 0])
-        np.add.at(gradient.bias, noise, fake_error.sum(axis=0))
-        _add_rows(gradient.inputs, contexts.ravel(), back @ self.mixing.T)
-        gradient.mixing[:] = seen.T @ back
-        return gradient.vector
-
-
-class Trainer:
-    """AdaGrad on a copy of a model. A batch shares its noise, so that too is a matrix product."""
-
-    def __init__(self, model: LogBilinear, unigram: np.ndarray, rate: float = LEARNING_RATE):
-        self.model = LogBilinear(model.vector.copy(), model.units)
-        self._unigram, self._rate = unigram, np.float32(rate)
-        self._squares = np.full_like(model.vector, 100.0)
-
-    def learn(self, contexts: np.ndarray, targets: np.ndarray) -> None:
-        random = np.random.default_rng(int(targets.sum()))
-        order, steps = random.permutation(len(targets)), range(0, len(targets), BATCH)
-        noise = random.choice(self.model.units, (len(steps), NOISE_SAMPLES), p=self._unigram)
-        for start, drawn in zip(steps, noise):
-            batch = order[start : start + BATCH]
-            seen = contexts.take(batch, axis=0)
-            gradient = self.model.nce_gradient(seen, targets[batch], drawn, self._unigram)
-            self._squares += gradient * gradient
-            self.model.vector -= self._rate * gradient / np.sqrt(self._squares)
+        self, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray, rivals: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of the table, with repeats, and their terms of the gradient of two losses.
+
+        One is that of telling each target's group from the groups in `noise`, which the batch
+        shares. The other is that of telling the target from its row of `rivals`.
+        """
+        n_units = self.outcomes.n_units
+        read, seen, predicted = self._predict(contexts)
+        own = np.column_stack([n_units + self.outcomes.groups[targets], targets, rivals])
+        own_vectors, noise_vectors = self.table.take(own, axis=0), self.table[n_units + noise]
+        draws = np.array([len(noise)] + [UNIT_NOISE] * (1 + UNIT_NOISE), self.table.dtype)
+        own_error = _sigmoid(np.einsum("ijk,ik->ij", own_vectors, predicted) - np.log(draws))
+        own_error[:, :2] -= 1
+        noise_error = _sigmoid(predicted @ noise_vectors.T - math.log(len(noise)))
+        back = np.einsum("ij,ijk->ik", own_error, own_vectors) + noise_error @ noise_vectors
+        back[:, -1] = 0
+        to_context = back @ self.mixing.T
+        terms = [
+            (own, np.einsum("ij,ik->ijk", own_error, predicted)),
+            (n_units + noise, noise_error.T @ predicted),
+            *((rows, to_context) for rows in read),
+            (np.arange(2 * len(self.outcomes), len(self.table)), seen.T @ back),
+        ]
+        rows = np.concatenate([rows.ravel() for rows, _ in terms])
+        return rows, np.concatenate([values.reshape(-1, DIMENSIONS) for _, values in terms])
+
+    def update_from(self, examples: Iterable[np.ndarray]) -> np.ndarray:
+        """Train a copy on `examples`, rows of a context and its target, and say what changed.
+
+        The result depends on their order, but not on how they are cut into arrays. Updates of
+        several copies are added up and given to `updated`.
+        """
+        copy = LogBilinear(self.outcomes, self.table.copy(), self.squares.copy())
+        uses = np.zeros(len(self.table), np.float32)
+        for pool in _pools(examples):
+            random = np.random.default_rng(int(pool.sum()))
+            pool = pool.take(random.permutation(len(pool)), axis=0)
+            steps = range(0, len(pool), BATCH)
+            rivals = self.outcomes.draw_rivals(random, pool[:, -1])
+            noise = self.outcomes.draw_groups(random, (len(steps), GROUP_NOISE))
+            for start, drawn in zip(steps, noise):
+                at = slice(start, start + BATCH)
+                copy._step(*copy.nce_gradient(pool[at, :-1], pool[at, -1], drawn, rivals[at]), uses)
+        change = np.column_stack([copy.table - self.table, copy.squares - self.squares])
+        return np.column_stack([change * (SETTLING_USES + uses[:, None]), uses])
+
+    def updated(self, total: np.ndarray) -> "LogBilinear":
+        """The model after a sum of updates.
+
+        Copies that used a row far more than SETTLING_USES times have each gone the whole way, and
+        their changes are averaged. Those of a rare row are first steps, and nearly add up.
+        """
+        total = total.reshape(len(self.table), -1)
+        change = total[:, :-1] / (SETTLING_USES + total[:, -1:])
+        return LogBilinear(self.outcomes, self.table + change[:, :-1], self.squares + change[:, -1])
+
+    def _predict(self, contexts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """The rows of the contexts' units and groups, their sums, and the predicted vectors."""
+        first = len(self.outcomes)
+        read = [first + contexts, first + self.outcomes.n_units + self.outcomes.groups[contexts]]
+        seen = self.table.take(read[0], axis=0) + self.table.take(read[1], axis=0)
+        seen = seen.reshape(len(contexts), CONTEXT * DIMENSIONS)
+        predicted = seen @ self.mixing
+        predicted[:, -1] = 1
+        return read, seen, predicted
+
+    def _step(self, rows: np.ndarray, values: np.ndarray, uses: np.ndarray) -> None:
+        """AdaGrad in place on the rows that occur, which are counted in `uses`."""
+        touched, slots, counts = np.unique(rows, return_inverse=True, return_counts=True)
+        gradient = np.zeros((len(touched), DIMENSIONS), np.float32)
+        _add_rows(gradient, slots, values)
+        self.squares[touched] += np.einsum("ij,ij->i", gradient, gradient) / DIMENSIONS
+        gradient *= (LEARNING_RATE / np.sqrt(self.squares[touched]))[:, None]
+        self.table[touched] = self.table.take(touched, axis=0) - gradient
+        uses[touched] += counts
+
+
+def _pools(examples: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The same rows in arrays of POOL, and one of the rest."""
+    pending = np.empty((0, CONTEXT + 1), np.int64)
+    for more in examples:
+        pending = np.concatenate([pending, more])
+        while len(pending) >= POOL:
+            yield pending[:POOL]
+            pending = pending[POOL:]
+    if len(pending):
+        yield pending
+
+
+def _log_softmax(predicted: np.ndarray, vectors: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """For each predicted vector, the log probability of the `chosen` one among `vectors`."""
+    totals, ones = np.empty(len(predicted)), np.ones(len(vectors), vectors.dtype)
+    with np.errstate(over="ignore", divide="ignore", invalid="ignore"):
+        for start in range(0, len(predicted), NORMALISER_ROWS):
+            scores = predicted[start : start + NORMALISER_ROWS] @ vectors.T
+            totals[start : start + NORMALISER_ROWS] = np.exp(scores, out=scores) @ ones
+        normalisers = np.log(totals)
+    # Training keeps the totals near 1. Those near the limits of a float take the slow, safe way.
+    for row in np.flatnonzero(~(np.abs(normalisers) < 60)):
+        normalisers[row] = np.logaddexp.reduce(vectors @ predicted[row], dtype=np.float64)
+    return np.einsum("ij,ij->i", predicted, vectors.take(chosen, axis=0)) - normalisers
+
+
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
+    return (np.tanh(logits / 2) + 1) / 2
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:

@@ -1,14 +1,22 @@
 import math
 import random
 from collections import Counter
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelmart.llm.language_model import CLASSES, score_documents, train_language_model
-from reelmart.llm.log_bilinear import CONTEXT, LogBilinear
+from reelmart.llm import language_model
+from reelmart.llm.language_model import (
+    CLASSES,
+    GROUP_UNITS,
+    MAX_SHARD_TOKENS,
+    score_documents,
+    train_language_model,
+    training_plan,
+)
+from reelmart.llm.log_bilinear import CONTEXT, UNIT_NOISE, LogBilinear, Outcomes
 from reelmart.llm.queries import language_model_scores
 from tests.llm.corpora import lower_ascii, odd_rows, table, words_of
 
@@ -17,35 +25,66 @@ def tokens(text):
     return [*words_of(lower_ascii(text)), None]
 
 
-def random_network(units=7):
-    unigram = np.full(units, 1 / units)
-    size = len(LogBilinear.initial(unigram).vector)
-    return LogBilinear(
-        np.random.default_rng(0).normal(0, 0.3, size).astype(np.float32), units
-    ), unigram
+def random_network(scale=0.3):
+    """Seven units in three groups."""
+    outcomes = Outcomes(np.array([5, 1, 2, 9, 3, 3, 7]), np.array([0, 1, 0, 2, 1, 1, 0]))
+    network = LogBilinear.initial(outcomes)
+    network.table[:] = np.random.default_rng(0).normal(0, scale, network.table.shape)
+    return network
 
 
-def test_probabilities_add_up_to_one():
-    network, _ = random_network()
+def dot_products(network, table, context):
+    """Of every unit's and every group's vector with the vector predicted after `context`."""
+    n, first, groups = network.outcomes.n_units, len(network.outcomes), network.outcomes.groups
+    seen = [table[first + unit] + table[first + n + groups[unit]] for unit in context]
+    predicted = np.append((np.concatenate(seen) @ table[2 * first :])[:-1], 1)
+    return np.split(table[:first] @ predicted, [n])
+
+
+def skewed_texts(n_texts, n_words):
+    dice, vocabulary = random.Random(0), [f"w{i}" for i in range(n_words)]
+    weights = range(n_words, 0, -1)
+    return [" ".join(dice.choices(vocabulary, weights, k=100)) for _ in range(n_texts)]
+
+
+@pytest.mark.parametrize("scale", [0.3, 2], ids=["usual", "overflowing"])
+def test_probabilities_add_up_to_one(scale):
+    network = random_network(scale)
     for context in ([0] * CONTEXT, range(CONTEXT)):
         logs = network.log_probabilities(np.array([list(context)] * 7), np.arange(7))
-        assert np.exp(logs).sum() == pytest.approx(1, abs=1e-5)
+        assert np.exp(logs).sum() == pytest.approx(1, abs=1e-5 if scale < 1 else 1e-3)
 
 
 def test_gradient_is_that_of_the_noise_contrastive_loss():
-    (network, unigram), dice = random_network(), np.random.default_rng(1)
-    contexts, targets, noise = (dice.integers(0, 7, shape) for shape in ((20, CONTEXT), 20, 5))
-
-    def loss(vector):
-        model = LogBilinear(vector, 7)
-        predicted = model.inputs[contexts].reshape(20, -1) @ model.mixing
-        logits = predicted @ model.outputs.T + model.bias - np.log(5 * unigram)
-        real, fake = logits[np.arange(20), targets], logits[:, noise]
-        return np.logaddexp(0, -real).sum() + np.logaddexp(0, fake).sum()
-
-    vector = network.vector.astype(float)
-    numeric = [(loss(vector + d) - loss(vector - d)) / 2e-5 for d in np.eye(len(vector)) * 1e-5]
-    assert np.allclose(network.nce_gradient(contexts, targets, noise, unigram), numeric, atol=1e-3)
+    network, dice = random_network(), np.random.default_rng(1)
+    contexts, targets = dice.integers(0, 7, (20, CONTEXT)), dice.integers(0, 7, 20)
+    noise = network.outcomes.draw_groups(dice, (5,))
+    rivals = network.outcomes.draw_rivals(dice, targets)
+
+    def loss(table):
+        real, fake = [], []
+        for context, target, others in zip(contexts, targets, rivals):
+            units, groups = dot_products(network, table, context)
+            units, groups = units - math.log(UNIT_NOISE), groups - math.log(len(noise))
+            real += [units[target], groups[network.outcomes.groups[target]]]
+            fake += [*units[others], *groups[noise]]
+        return np.logaddexp(0, -np.array(real)).sum() + np.logaddexp(0, fake).sum()
+
+    start = network.table.astype(float)
+    nudges = np.eye(start.size).reshape(-1, *start.shape) * 1e-5
+    numeric = [(loss(start + nudge) - loss(start - nudge)) / 2e-5 for nudge in nudges]
+    gradient = np.zeros_like(start)
+    np.add.at(gradient, *network.nce_gradient(contexts, targets, noise, rivals))
+    assert np.allclose(gradient.ravel(), numeric, atol=1e-3)
+
+
+def test_noise_follows_the_counts():
+    outcomes, dice = random_network().outcomes, np.random.default_rng(0)
+    groups = outcomes.draw_groups(dice, (50_000,))
+    assert np.bincount(groups) / groups.size == pytest.approx([14 / 30, 7 / 30, 9 / 30], abs=0.01)
+    rivals = outcomes.draw_rivals(dice, np.full(50_000, 4)).ravel()
+    shares = np.bincount(rivals, minlength=7) / rivals.size
+    assert shares == pytest.approx([0, 1 / 7, 0, 0, 3 / 7, 3 / 7, 0], abs=0.01)
 
 
 @pytest.mark.parametrize("head_words", [0, 600, 300_000])
@@ -77,9 +116,8 @@ def test_counts_are_exact_whatever_the_head(spark, settings, head_words):
 
 def test_all_tokens_share_one_distribution(spark):
     """The probabilities of the end, of every known word and of each unseen class add up to 1."""
-    dice, vocabulary = random.Random(0), [f"w{i}" for i in range(700)]
-    texts = [" ".join(dice.choices(vocabulary, range(700, 0, -1), k=100)) for _ in range(200)]
-    model = train_language_model(table(spark, list(enumerate(texts))), head_words=550)
+    texts = skewed_texts(200, 700)
+    model = train_language_model(table(spark, list(enumerate(texts))), 550, own_units=400)
     pairs = product([*range(33, 65), *range(91, 127)], [*range(58, 65), *range(91, 127)])
     endings = {(a * 256 + b) % CLASSES: chr(a) + chr(b) for a, b in pairs}
     assert len(endings) == CLASSES
@@ -92,6 +130,75 @@ def test_all_tokens_share_one_distribution(spark):
     assert empty + np.sum(single / ends) == pytest.approx(1, abs=1e-4)
 
 
+def test_scores_equal_a_plain_loop(spark):
+    """With words that have a unit, share one, lie outside the head or were never seen."""
+    training = [*enumerate(skewed_texts(200, 700)), (None, None)]
+    model = train_language_model(table(spark, training), 550, own_units=400)
+    network, groups = model.network, model.network.outcomes.groups
+    own = {word: CLASSES + 1 + i for i, word in enumerate(model.head.words[:400].to_pylist())}
+
+    def unit_of(token):
+        if token is None:
+            return CLASSES
+        return own.get(token, int.from_bytes(token.encode()[-2:]) % CLASSES)
+
+    counts = Counter(token for _, text in training for token in tokens(text))
+    mass = np.array([1.0] * CLASSES + [0.0] * 401)
+    for token, count in counts.items():
+        mass[unit_of(token)] += count + 1
+
+    def score(text):
+        total, context = 0, [CLASSES] * CONTEXT
+        for token in tokens(text):
+            unit = unit_of(token)
+            by_unit, by_group = map(np.exp, dot_products(network, network.table, context))
+            by_unit, by_group = by_unit * mass, by_group * np.bincount(groups, mass)
+            chance = by_group[groups[unit]] / by_group.sum()
+            chance *= by_unit[unit] / by_unit[groups == groups[unit]].sum()
+            total += math.log10(chance * (counts[token] + 1) / mass[unit])
+            context = [unit, *context[:-1]]
+        return total
+
+    texts = [*skewed_texts(5, 900), *(text for _, text in odd_rows())]
+    scored = score_documents(table(spark, list(enumerate(texts))), model).orderBy("doc_id")
+    assert [row.score for row in scored.collect()] == pytest.approx([*map(score, texts)], rel=1e-5)
+
+
+def test_the_model_depends_on_the_rows_alone(spark, settings, monkeypatch):
+    monkeypatch.setattr(language_model, "training_plan", lambda n_tokens: [1, 2, 5])
+    rows = [*enumerate(skewed_texts(300, 700)), *odd_rows()]
+    few = train_language_model(table(spark, rows).repartition(4))
+    settings({"spark.sql.shuffle.partitions": "3"})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    many = train_language_model(table(spark, rows[::-1]).repartition(64))
+    assert np.array_equal(few.network.table, many.network.table)
+
+    monkeypatch.setattr(language_model, "FAN_IN", 2)
+    by_deep_tree = train_language_model(table(spark, rows))
+    assert np.allclose(few.network.table, by_deep_tree.network.table, atol=1e-5)
+
+
+def test_every_token_is_trained_on_once(spark, monkeypatch):
+    totals, updated = [], LogBilinear.updated
+    monkeypatch.setattr(language_model, "training_plan", lambda n_tokens: [1, 2, 5])
+    monkeypatch.setattr(LogBilinear, "updated", lambda *a: totals.append(a[1]) or updated(*a))
+    model = train_language_model(table(spark, [*enumerate(skewed_texts(300, 700)), *odd_rows()]))
+    outcomes = model.network.outcomes
+    uses = sum(totals).reshape(len(model.network.table), -1)[:, -1]
+    assert uses[len(outcomes) :][: outcomes.n_units].sum() == CONTEXT * model.n_tokens
+
+
+def test_a_larger_corpus_gives_more_steps_in_shards_of_bounded_size():
+    def shard_sizes(n_tokens):
+        plan = training_plan(n_tokens)
+        shares = [2 ** max(part - 1, 0) / 2 ** (len(plan) - 1) for part in range(len(plan))]
+        return [n_tokens * share / shards for share, shards in zip(shares, plan)]
+
+    sizes = [shard_sizes(10**power) for power in range(14)]
+    assert max(map(max, sizes)) <= MAX_SHARD_TOKENS + 1
+    assert all(sum(smaller) < sum(larger) for smaller, larger in pairwise(sizes))
+
+
 def test_learns_word_order(spark):
     dice = random.Random(0)
 
@@ -111,6 +218,15 @@ def test_beats_word_counts_on_held_out_documents(spark, sample_dir):
     assert held_out.score.sum() > held_out.base_score.sum()
 
 
+def test_most_tokens_have_vectors_and_context_makes_them_likelier(spark, large_sample_dir):
+    docs = spark.read.parquet(f"{large_sample_dir}/documents.parquet")
+    model = train_language_model(docs.where("doc_id % 7 != 0"))
+    assert model.coverage > 0.8
+    assert np.diff(model.network.outcomes.starts).max() <= GROUP_UNITS
+    held_out = score_documents(docs.where("doc_id % 7 = 0"), model).toPandas()
+    assert (held_out.score - held_out.unigram_score).sum() / held_out.n_tokens.sum() > 0.4
+
+
 def test_empty_table(spark):
     model = train_language_model(table(spark, []))
     assert score_documents(table(spark, []), model).collect() == []
