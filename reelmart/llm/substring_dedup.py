@@ -10,7 +10,7 @@ Documents are dealt into blocks of a few megabytes by one shuffle, which three p
 3. Each block drops the words of the windows that an earlier document has.
 
 A block sends a window once however often it has it, so a passage in a third of all documents
-costs its shard one entry per block.
+costs its shard one entry per block. `routing` carries the entries and the answers.
 """
 
 import math
@@ -23,27 +23,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.documents import corpus, row_key, ship_library
+from reelmart.llm.routing import FAN_OUT, Routes, answered
 from reelmart.llm.words import ROW_BYTES, Words, mix
 
 BLOCK_BYTES = 4 << 20
 SKETCH_DEPTH = 3
 CELLS_PER_ENTRY = 4
 
-_SKETCHES = "shard int, block int, size int, entries binary"
-_DIGESTS = "shard int, block int, size int, digests binary, doc_ids binary"
-_ANSWERS = "shard int, block int, size int, flags binary, exact boolean"
+_SKETCH_FIELDS = {"entries": np.uint32}
+_DIGEST_FIELDS = {"digests": "V16", "doc_ids": np.int64}
 _RESULT = "doc_id long, n_words long, n_removed long, text string"
 _NO_ID = np.iinfo(np.int64).max
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, window: int = 13, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT
 ) -> DataFrame:
     """Drop every word under a run of `window` words that also occurs under a smaller doc_id.
 
     Returns `doc_id`, `n_words`, `n_removed` and `text`, the kept words joined by one space. Windows
     are judged on the input. Repeats within a document, or among rows with the same id, stay. A null
     id is neither smaller nor larger than another, so its row loses nothing and removes nothing.
+    `block_bytes` and `fan_out` change the plan, and never the result.
     """
     spark = docs.sparkSession
     ship_library(spark)
@@ -52,20 +53,23 @@ def remove_repeated_passages(
     block = F.pmod(row_key(), F.lit(shards)).cast("int").alias("block")
     blocks = corpus(docs, block).repartition("block").groupBy("block")
     read = partial(_Block, window=window, shards=shards)
+    to_sketch = Routes.among(shards, _SKETCH_FIELDS, fan_out)
+    to_digests = Routes.among(shards, _DIGEST_FIELDS, fan_out)
 
     def sketch(rows):
-        return read(rows).sketch()
+        return read(rows).sketch(to_sketch)
 
     def digests(rows, answers):
-        return read(rows).digests(answers)
+        return read(rows).digests(answers, to_digests)
 
     def kept(rows, answers):
         return read(rows).kept(answers)
 
-    sketches = blocks.applyInArrow(sketch, _SKETCHES)
-    estimates = sketches.groupBy("shard").applyInArrow(_estimate, _ANSWERS).repartition("block")
-    suspects = blocks.cogroup(estimates.groupBy("block")).applyInArrow(digests, _DIGESTS)
-    verdicts = suspects.groupBy("shard").applyInArrow(_find_earlier, _ANSWERS)
+    sketches = blocks.applyInArrow(sketch, to_sketch.schema)
+    estimates = to_sketch.ask(sketches, _estimate).withColumn("exact", F.lit(False))
+    estimates = estimates.repartition("block")
+    suspects = blocks.cogroup(estimates.groupBy("block")).applyInArrow(digests, to_digests.schema)
+    verdicts = to_digests.ask(suspects, _find_earlier).withColumn("exact", F.lit(True))
     answers = estimates.unionByName(verdicts)
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(kept, _RESULT)
 
@@ -82,23 +86,13 @@ def count_min_estimates(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return estimates
 
 
-def _estimate(sketches: pa.Table) -> pa.Table:
-    entries = _unpack(sketches["entries"], np.uint32)
-    estimates = count_min_estimates(entries >> 1, (entries & 1) + 1)
-    return _answer(sketches, estimates > 1, exact=False)
+def _estimate(entries: np.ndarray) -> np.ndarray:
+    return count_min_estimates(entries >> 1, (entries & 1) + 1) > 1
 
 
-def _find_earlier(suspects: pa.Table) -> pa.Table:
-    group = _group_digests(b"".join(suspects["digests"].to_pylist())).indices.to_numpy()
-    doc_ids = _unpack(suspects["doc_ids"], np.int64)
-    return _answer(suspects, _lowest(doc_ids, group)[group] < doc_ids, exact=True)
-
-
-def _answer(questions: pa.Table, flags: np.ndarray, exact: bool) -> pa.Table:
-    parts = np.split(flags, np.cumsum(questions["size"].to_numpy())[:-1])
-    answers = questions.select(["shard", "block", "size"])
-    answers = answers.append_column("flags", pa.array([np.packbits(p).tobytes() for p in parts]))
-    return answers.append_column("exact", pa.repeat(exact, len(answers)))
+def _find_earlier(digests: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    group = _group_digests(digests.tobytes()).indices.to_numpy()
+    return _lowest(doc_ids, group)[group] < doc_ids
 
 
 class _Block:
@@ -106,7 +100,7 @@ class _Block:
 
     def __init__(self, rows: pa.Table, window: int, shards: int):
         self._rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        self._window = window
+        self._number, self._window = rows["block"][0].as_py(), window
         self._words = words = Words.of(self._rows["text"].combine_chunks())
         doc_ids = self._rows["doc_id"].combine_chunks()
         starts = words.window_starts(window)
@@ -119,22 +113,18 @@ class _Block:
         address = ((hashes >> 32) % np.uint64(shards) << 32) | (hashes & np.uint64(0xFFFFFFFE))
         self._addresses, self._address_of = np.unique(address, return_inverse=True)
 
-    def sketch(self) -> pa.Table:
+    def sketch(self, routes: Routes) -> pa.Table:
         """The block's sketch: its addresses, each with a count of one document or of several."""
         later = self._owners > _lowest(self._owners, self._address_of)[self._address_of]
         entries = self._addresses.astype(np.uint32)
         entries[self._address_of[later]] |= 1
-        return self._by_shard(self._addresses >> 32, entries=(entries, _pack))
+        return routes.send(self._number, self._addresses >> 32, entries=entries)
 
-    def digests(self, answers: pa.Table) -> pa.Table:
+    def digests(self, answers: pa.Table, routes: Routes) -> pa.Table:
         suspect, distinct, shard, order = self._suspects(answers)
-        lowest = _lowest(self._owners[suspect], distinct.indices.to_numpy())
+        lowest = _lowest(self._owners[suspect], distinct.indices.to_numpy())[order]
         digests = np.frombuffer(distinct.dictionary.buffers()[1] or b"", "V16", len(order))
-        return self._by_shard(
-            shard[order],
-            digests=(digests[order], np.ndarray.tobytes),
-            doc_ids=(lowest[order], _pack),
-        )
+        return routes.send(self._number, shard[order], digests=digests[order], doc_ids=lowest)
 
     def kept(self, answers: pa.Table) -> pa.Table:
         suspect, distinct, _, order = self._suspects(answers)
@@ -163,25 +153,9 @@ class _Block:
         shard[distinct.indices.to_numpy()] = self._addresses[self._address_of[suspect]] >> 32
         return suspect, distinct, shard, np.argsort(shard, kind="stable")
 
-    def _by_shard(self, shard: np.ndarray, **columns) -> pa.Table:
-        """One row per shard, from entries in shard order. A column is (values, their encoder)."""
-        shards, firsts, sizes = np.unique(shard, return_index=True, return_counts=True)
-        table = {
-            "shard": shards.astype(np.int32),
-            "block": pa.repeat(self._rows["block"][0], len(shards)),
-            "size": sizes.astype(np.int32),
-        }
-        for name, (values, encode) in columns.items():
-            parts = (values[first : first + size] for first, size in zip(firsts, sizes))
-            table[name] = pa.array(map(encode, parts), pa.binary())
-        return pa.table(table)
-
 
 def _flags(answers: pa.Table, exact: bool) -> np.ndarray:
-    rows = answers.filter(answers["exact"].to_numpy() == exact).sort_by("shard")
-    parts = zip(rows["flags"].to_pylist(), rows["size"].to_pylist())
-    bits = [np.unpackbits(np.frombuffer(flags, np.uint8), count=size) for flags, size in parts]
-    return np.concatenate([np.empty(0, np.uint8), *bits]).view(bool)
+    return answered(answers.filter(answers["exact"].to_numpy() == exact))
 
 
 def _group_digests(digests: bytes) -> pa.DictionaryArray:
@@ -193,14 +167,3 @@ def _lowest(doc_ids: np.ndarray, group: np.ndarray) -> np.ndarray:
     lowest = np.full(group.max(initial=-1) + 1, _NO_ID)
     np.minimum.at(lowest, group, doc_ids)
     return lowest
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on, which lets the shuffle compress them."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
-
-
-def _unpack(packed: pa.ChunkedArray, dtype) -> np.ndarray:
-    width = np.dtype(dtype).itemsize
-    planes = [np.frombuffer(part, np.uint8).reshape(width, -1) for part in packed.to_pylist()]
-    return np.ascontiguousarray(np.concatenate(planes, axis=1).T).view(dtype).ravel()

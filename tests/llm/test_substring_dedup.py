@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from reelmart.llm.routing import FAN_OUT, Routes
 from reelmart.llm.substring_dedup import count_min_estimates, remove_repeated_passages
 from tests.llm.corpora import bag, odd_rows, prose, table, words_of
 
@@ -30,13 +31,15 @@ def brute_force(rows, width):
         )
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("fan_out", [1, FAN_OUT])
+def test_odd_rows(spark, fan_out):
     rows = odd_rows()
-    assert bag(remove_repeated_passages(table(spark, rows))) == bag(brute_force(rows, 13))
+    result = remove_repeated_passages(table(spark, rows), fan_out=fan_out)
+    assert bag(result) == bag(brute_force(rows, 13))
 
 
-@pytest.mark.parametrize("block_bytes", [10_000, 1 << 22])
-def test_overlapping_passages_whatever_the_blocks(spark, block_bytes):
+@pytest.mark.parametrize("block_bytes, fan_out", [(10_000, FAN_OUT), (1 << 22, FAN_OUT), (900, 4)])
+def test_overlapping_passages_whatever_the_blocks_and_routes(spark, block_bytes, fan_out):
     dice, source = random.Random(0), prose(0, 600).split()
     rows = []
     for doc_id in dice.sample(range(1000), 300):
@@ -45,7 +48,7 @@ def test_overlapping_passages_whatever_the_blocks(spark, block_bytes):
         rows.append(
             (doc_id, f"{prose(doc_id, 9)} {passage} in a third of all rows"[: dice.randrange(400)])
         )
-    result = remove_repeated_passages(table(spark, rows), window=4, block_bytes=block_bytes)
+    result = remove_repeated_passages(table(spark, rows), 4, block_bytes, fan_out)
     assert bag(result) == bag(brute_force(rows, 4))
 
 
@@ -66,5 +69,22 @@ def test_sketch_never_underestimates_and_rarely_overestimates():
     assert (estimates > exact).mean() < 0.02
 
 
-def test_empty_table(spark):
-    assert remove_repeated_passages(table(spark, [])).collect() == []
+@pytest.mark.parametrize("shards, most_rows", [(1_000, 1_000), (240_000, 490), (25_000_000, 5_000)])
+def test_a_block_sends_few_rows_however_many_shards_there_are(shards, most_rows):
+    shard = np.sort(np.random.default_rng(0).integers(shards, size=500_000, dtype=np.uint64))
+    routes = Routes.among(shards, {"entries": np.uint32})
+    sent = routes.send(7, shard, entries=shard.astype(np.uint32))
+    assert len(sent) <= most_rows
+    assert sent["size"].to_numpy().sum() == len(shard)
+
+
+def test_relays_do_not_repeat_a_pass_over_the_texts(spark):
+    result = remove_repeated_passages(table(spark, odd_rows()[:5]), fan_out=1)
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert [plan.count(f" {name}(") for name in ("sketch", "digests", "kept")] == [1, 1, 1]
+
+
+@pytest.mark.parametrize("fan_out", [1, FAN_OUT])
+def test_empty_table(spark, fan_out):
+    assert remove_repeated_passages(table(spark, []), fan_out=fan_out).collect() == []
