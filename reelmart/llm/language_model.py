@@ -12,6 +12,7 @@ Word counts stay a table. Only its head, of fixed size, is broadcast; rarer word
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby
 from typing import NamedTuple
 
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.documents import corpus, map_chunks, row_key, spread
-from reelmart.llm.log_bilinear import CONTEXT, LogBilinear, Outcomes
+from reelmart.llm.log_bilinear import LogBilinear, Outcomes
 from reelmart.llm.words import Words, offsets_of, ranks_within, raw_bytes, segment_sums
 from reelmart.operators.joins import join_lookup
 from reelmart.scratch import Scratch, materialize
@@ -33,6 +34,7 @@ MAX_HEAD_WORD_BYTES = 64
 OWN_UNITS = 50_000
 CLASSES = 251
 LONE_WORDS = 48
+FIRST_GROUP_UNITS = 32
 GROUP_UNITS = 256
 MINOR_CLASS = 0.002
 FIRST_ROUND_TOKENS = 1 << 18
@@ -82,15 +84,17 @@ class Head:
     def outcomes(self) -> Outcomes:
         """The end and the LONE_WORDS commonest words are a group each.
 
-        The other units are grouped by class, up to GROUP_UNITS of similar counts together. Classes
-        with less than MINOR_CLASS of the tokens are grouped as if they were one.
+        The other units are grouped by class, up to GROUP_UNITS of similar counts together. A
+        class's first group has most of its tokens, and is kept small and so cheap to normalise.
+        Classes with less than MINOR_CLASS of the tokens are grouped as if they were one.
         """
         kinds = np.append(np.arange(_END + 1), _classes(self.words[: self.n_own]))
         minor = np.bincount(kinds, self.unit_counts) < MINOR_CLASS * self.unit_counts.sum()
         kinds[minor[kinds]] = len(kinds)
         lone = np.arange(_END, _END + 1 + min(LONE_WORDS, self.n_own))
         kinds[lone] = lone
-        opens_group = ranks_within(np.bincount(kinds)) % GROUP_UNITS == 0
+        ranks = ranks_within(np.bincount(kinds))
+        opens_group = (ranks == 0) | (ranks % GROUP_UNITS == FIRST_GROUP_UNITS)
         groups = np.empty_like(kinds)
         groups[np.argsort(kinds, kind="stable")] = np.cumsum(opens_group) - 1
         return Outcomes(self.unit_counts, groups)
@@ -98,14 +102,22 @@ class Head:
     def read(self, texts: pa.Array) -> Tokens:
         words = Words.of(pc.ascii_lower(texts))
         places = pc.index_in(words.items, self.words).fill_null(-1).to_numpy()
-        has_own = (places >= 0) & (places < self.n_own)
-        units = np.where(has_own, _END + 1 + places, _classes(words.items))
-        units, depth = np.insert(units, words.offsets[1:], _END), ranks_within(words.counts + 1)
-        # A text begins as if after end tokens.
-        before = [np.where(depth >= k, np.roll(units, k), _END) for k in range(1, CONTEXT + 1)]
+        units, outside = self._units[places], words.where(places < 0)
+        units[places < 0] = _classes(outside.items)
+        units = np.insert(units, words.offsets[1:], _END)
+        # A text begins as if after two end tokens. The first is that of the text before it.
+        last = np.roll(units, 1)
+        contexts = np.stack([last, np.where(last == _END, _END, np.roll(last, 1))], axis=1)
         counts = np.insert(np.append(self.counts, 0)[places], words.offsets[1:], self.n_ends)
         offsets = offsets_of(words.counts + 1)
-        return Tokens(counts, units, np.stack(before, axis=1), offsets, words.where(places < 0))
+        return Tokens(counts, units, contexts, offsets, outside)
+
+    @cached_property
+    def _units(self) -> np.ndarray:
+        """The unit of each word, and a stand-in for the words outside the head."""
+        units = np.append(_classes(self.words), _END)
+        units[: self.n_own] = np.arange(_END + 1, len(self.unit_counts))
+        return units
 
 
 @dataclass(frozen=True)

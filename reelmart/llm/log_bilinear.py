@@ -1,15 +1,17 @@
 """A log-bilinear model of sequences of units, trained by noise-contrastive estimation.
 
 See Mnih and Teh, "A fast and simple algorithm for training neural probabilistic language models"
-(2012). The vectors of the preceding units, each through the matrix of its position, add up to a
-predicted vector. It picks a group of units and then a unit of that group, so a probability is
-normalised over a few hundred outcomes however many units there are. An outcome's score is the log
-of its share of the counts, plus the dot product of its own vector with the predicted one.
+(2012). Units come in groups. The vectors of the last unit and of the last two groups, through the
+matrices of their positions, add up to a predicted vector. It picks a group and then a unit of that
+group, so a probability is normalised over a few hundred outcomes however many units there are. An
+outcome's score is the log of its share of the counts, plus the dot product of its own vector with
+the predicted one.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -19,7 +21,6 @@ CONTEXT = 2
 # The last component of every predicted vector is 1, which makes that of an outcome its bias.
 DIMENSIONS = 16
 GROUP_NOISE = 32
-UNIT_NOISE = 2
 BATCH = 1024
 POOL = 128 * BATCH
 LEARNING_RATE = 0.2
@@ -37,6 +38,7 @@ class Outcomes:
         self.n_units, self.groups = len(counts), groups
         self.members = np.argsort(groups, kind="stable")
         self.starts = offsets_of(np.bincount(groups))
+        self.has_rivals = np.diff(self.starts)[groups] > 1
         self.log_shares = np.log(np.append(counts / totals[groups], totals / totals.sum()))
         self._unit_ends, self._group_bounds = np.cumsum(counts[self.members]), offsets_of(totals)
 
@@ -48,10 +50,9 @@ class Outcomes:
         return np.searchsorted(self._group_bounds[1:], points, "right")
 
     def draw_rivals(self, random: np.random.Generator, units: np.ndarray) -> np.ndarray:
-        """For each of `units`, UNIT_NOISE units of its group, drawn by their counts."""
-        groups = self.groups[units, None]
-        low, high = self._group_bounds[groups], self._group_bounds[groups + 1]
-        points = random.integers(low, high, (len(units), UNIT_NOISE))
+        """For each of `units`, a unit of its group, drawn by their counts."""
+        groups = self.groups[units]
+        points = random.integers(self._group_bounds[groups], self._group_bounds[groups + 1])
         return self.members[np.searchsorted(self._unit_ends, points, "right")]
 
 
@@ -81,18 +82,22 @@ class LogBilinear:
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """ln P(target | context): that of its group among all, plus its own within the group."""
-        outcomes = self.outcomes
-        vectors = self.table[: len(outcomes)].copy()
-        vectors[:, -1] += outcomes.log_shares
-        predicted, groups = self._predict(contexts)[-1], outcomes.groups[targets]
-        result = _log_softmax(predicted, vectors[outcomes.n_units :], groups)
-        order = np.argsort(groups)
-        bounds = offsets_of(np.bincount(groups, minlength=len(outcomes.starts) - 1))
-        for group in np.flatnonzero((np.diff(bounds) > 0) & (np.diff(outcomes.starts) > 1)):
+        outcomes, vectors, result = self.outcomes, self._target_vectors, np.empty(len(targets))
+        (near, far), groups = self._contributions, outcomes.groups[targets]
+        # Sorting 16-bit numbers takes linear time.
+        order = np.argsort(groups.astype(np.min_scalar_type(len(far))), kind="stable")
+        bounds = offsets_of(np.bincount(groups))
+        for group in np.flatnonzero(np.diff(bounds)):
             at = order[bounds[group] : bounds[group + 1]]
+            last, before = contexts.take(at, axis=0).T
+            before = outcomes.groups[before]
+            predicted = near.take(last, axis=0) + far.take(before, axis=0)
+            logs = predicted @ vectors[outcomes.n_units + group] - self._normalisers[last, before]
             members = outcomes.members[outcomes.starts[group] : outcomes.starts[group + 1]]
-            places = np.searchsorted(members, targets[at])
-            result[at] += _log_softmax(predicted.take(at, axis=0), vectors[members], places)
+            if len(members) > 1:
+                places = np.searchsorted(members, targets[at])
+                logs = logs + _log_softmax(predicted, vectors[members], places)
+            result[at] = logs
         return result
 
     def nce_gradient(
@@ -101,24 +106,38 @@ class LogBilinear:
         """Rows of the table, with repeats, and their terms of the gradient of two losses.
 
         One is that of telling each target's group from the groups in `noise`, which the batch
-        shares. The other is that of telling the target from its row of `rivals`.
+        shares. The other is that of telling a target from its rival. `rivals` has one for each
+        target that is not alone in its group.
         """
-        n_units = self.outcomes.n_units
-        read, seen, predicted = self._predict(contexts)
-        own = np.column_stack([n_units + self.outcomes.groups[targets], targets, rivals])
-        own_vectors, noise_vectors = self.table.take(own, axis=0), self.table[n_units + noise]
-        draws = np.array([len(noise)] + [UNIT_NOISE] * (1 + UNIT_NOISE), self.table.dtype)
-        own_error = _sigmoid(np.einsum("ijk,ik->ij", own_vectors, predicted) - np.log(draws))
-        own_error[:, :2] -= 1
-        noise_error = _sigmoid(predicted @ noise_vectors.T - math.log(len(noise)))
-        back = np.einsum("ij,ijk->ik", own_error, own_vectors) + noise_error @ noise_vectors
+        table, n_units, first = self.table, self.outcomes.n_units, len(self.outcomes)
+        last, read = first + contexts[:, 0], first + n_units + self.outcomes.groups.take(contexts)
+        seen = table.take(read, axis=0).reshape(len(contexts), CONTEXT * DIMENSIONS)
+        seen[:, :DIMENSIONS] += table.take(last, axis=0)
+        predicted = seen @ self.mixing
+        predicted[:, -1] = 1
+
+        real, fake = n_units + self.outcomes.groups.take(targets), n_units + noise
+        real_vectors, fake_vectors = table.take(real, axis=0), table.take(fake, axis=0)
+        real_error = _sigmoid(_dots(real_vectors, predicted) - math.log(len(noise))) - 1
+        fake_error = _sigmoid(predicted @ fake_vectors.T - math.log(len(noise)))
+        back = np.einsum("i,ij->ij", real_error, real_vectors) + fake_error @ fake_vectors
+
+        shared = np.flatnonzero(self.outcomes.has_rivals.take(targets))
+        pairs, asked = np.stack([targets[shared], rivals]), predicted.take(shared, axis=0)
+        pair_vectors = table.take(pairs, axis=0)
+        pair_error = _sigmoid(_dots(pair_vectors, asked))
+        pair_error[0] -= 1
+        back[shared] = back.take(shared, axis=0) + np.einsum("pi,pij->ij", pair_error, pair_vectors)
+
         back[:, -1] = 0
         to_context = back @ self.mixing.T
         terms = [
-            (own, np.einsum("ij,ik->ijk", own_error, predicted)),
-            (n_units + noise, noise_error.T @ predicted),
-            *((rows, to_context) for rows in read),
-            (np.arange(2 * len(self.outcomes), len(self.table)), seen.T @ back),
+            (real, np.einsum("i,ij->ij", real_error, predicted)),
+            (fake, fake_error.T @ predicted),
+            (pairs, np.einsum("pi,ij->pij", pair_error, asked)),
+            (read, to_context),
+            (last, to_context[:, :DIMENSIONS]),
+            (np.arange(2 * first, len(table)), seen.T @ back),
         ]
         rows = np.concatenate([rows.ravel() for rows, _ in terms])
         return rows, np.concatenate([values.reshape(-1, DIMENSIONS) for _, values in terms])
@@ -130,16 +149,18 @@ class LogBilinear:
         several copies are added up and given to `updated`.
         """
         copy = LogBilinear(self.outcomes, self.table.copy(), self.squares.copy())
-        uses = np.zeros(len(self.table), np.float32)
+        uses, slots = np.zeros(len(self.table), np.float32), np.empty(len(self.table), np.intp)
         for pool in _pools(examples):
             random = np.random.default_rng(int(pool.sum()))
             pool = pool.take(random.permutation(len(pool)), axis=0)
             steps = range(0, len(pool), BATCH)
-            rivals = self.outcomes.draw_rivals(random, pool[:, -1])
             noise = self.outcomes.draw_groups(random, (len(steps), GROUP_NOISE))
-            for start, drawn in zip(steps, noise):
-                at = slice(start, start + BATCH)
-                copy._step(*copy.nce_gradient(pool[at, :-1], pool[at, -1], drawn, rivals[at]), uses)
+            shared = self.outcomes.has_rivals[pool[:, -1]]
+            rivals = self.outcomes.draw_rivals(random, pool[:, -1][shared])
+            rivals = np.split(rivals, np.cumsum(shared)[BATCH - 1 :: BATCH])
+            for start, *drawn in zip(steps, noise, rivals):
+                batch = pool[start : start + BATCH]
+                copy._step(*copy.nce_gradient(batch[:, :-1], batch[:, -1], *drawn), uses, slots)
         change = np.column_stack([copy.table - self.table, copy.squares - self.squares])
         return np.column_stack([change * (SETTLING_USES + uses[:, None]), uses])
 
@@ -153,25 +174,58 @@ class LogBilinear:
         change = total[:, :-1] / (SETTLING_USES + total[:, -1:])
         return LogBilinear(self.outcomes, self.table + change[:, :-1], self.squares + change[:, -1])
 
-    def _predict(self, contexts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """The rows of the contexts' units and groups, their sums, and the predicted vectors."""
-        first = len(self.outcomes)
-        read = [first + contexts, first + self.outcomes.n_units + self.outcomes.groups[contexts]]
-        seen = self.table.take(read[0], axis=0) + self.table.take(read[1], axis=0)
-        seen = seen.reshape(len(contexts), CONTEXT * DIMENSIONS)
-        predicted = seen @ self.mixing
-        predicted[:, -1] = 1
-        return read, seen, predicted
+    @cached_property
+    def _target_vectors(self) -> np.ndarray:
+        """Each outcome's vector, with the log of its share added to its bias."""
+        vectors = self.table[: len(self.outcomes)].copy()
+        vectors[:, -1] += self.outcomes.log_shares
+        return vectors
+
+    @cached_property
+    def _contributions(self) -> tuple[np.ndarray, np.ndarray]:
+        """The two terms of a predicted vector: by last unit, and by the group before that."""
+        size = len(self.outcomes)
+        units, groups = np.split(self.table[size : 2 * size], [self.outcomes.n_units])
+        near = (units + groups[self.outcomes.groups]) @ self.mixing[:DIMENSIONS]
+        far = groups @ self.mixing[DIMENSIONS:]
+        near[:, -1], far[:, -1] = 1, 0
+        return near, far
+
+    @cached_property
+    def _normalisers(self) -> np.ndarray:
+        """The log total of all groups' scores, by last unit and by the group before that.
+
+        The exponential of a sum is a product, so all totals are one matrix product.
+        """
+
+        def factors(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            scores = (terms @ self._target_vectors[self.outcomes.n_units :].T).astype(np.float64)
+            top = scores.max(axis=1, keepdims=True)
+            return np.exp(scores - top), top
 
-    def _step(self, rows: np.ndarray, values: np.ndarray, uses: np.ndarray) -> None:
-        """AdaGrad in place on the rows that occur, which are counted in `uses`."""
-        touched, slots, counts = np.unique(rows, return_inverse=True, return_counts=True)
-        gradient = np.zeros((len(touched), DIMENSIONS), np.float32)
-        _add_rows(gradient, slots, values)
-        self.squares[touched] += np.einsum("ij,ij->i", gradient, gradient) / DIMENSIONS
-        gradient *= (LEARNING_RATE / np.sqrt(self.squares[touched]))[:, None]
-        self.table[touched] = self.table.take(touched, axis=0) - gradient
-        uses[touched] += counts
+        near, far = self._contributions
+        (far_factors, far_top), logs = factors(far), np.empty((len(near), len(far)), np.float32)
+        for start in range(0, len(near), NORMALISER_ROWS):
+            at = slice(start, start + NORMALISER_ROWS)
+            near_factors, near_top = factors(near[at])
+            logs[at] = np.log(near_factors @ far_factors.T) + near_top + far_top.T
+        return logs
+
+    def _step(self, rows: np.ndarray, terms: np.ndarray, uses: np.ndarray, slots: np.ndarray):
+        """AdaGrad in place on the rows that occur, which are counted in `uses`.
+
+        `slots` is working space, through which the distinct rows are numbered without a sort.
+        """
+        slots[rows] = places = np.arange(len(rows))
+        touched = rows.take(np.flatnonzero(slots.take(rows) == places))
+        slots[touched] = places[: len(touched)]
+        numbers, gradient = slots.take(rows), np.zeros((len(touched), DIMENSIONS), np.float32)
+        _add_rows(gradient, numbers, terms)
+        squares = self.squares.take(touched) + _dots(gradient, gradient) / DIMENSIONS
+        steps = np.einsum("i,ij->ij", LEARNING_RATE / np.sqrt(squares), gradient)
+        self.table[touched] = self.table.take(touched, axis=0) - steps
+        self.squares[touched] = squares
+        uses[touched] += np.bincount(numbers)
 
 
 def _pools(examples: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -197,7 +251,11 @@ def _log_softmax(predicted: np.ndarray, vectors: np.ndarray, chosen: np.ndarray)
     # Training keeps the totals near 1. Those near the limits of a float take the slow, safe way.
     for row in np.flatnonzero(~(np.abs(normalisers) < 60)):
         normalisers[row] = np.logaddexp.reduce(vectors @ predicted[row], dtype=np.float64)
-    return np.einsum("ij,ij->i", predicted, vectors.take(chosen, axis=0)) - normalisers
+    return _dots(predicted, vectors.take(chosen, axis=0)) - normalisers
+
+
+def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("...j,...j->...", left, right)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -206,5 +264,5 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """table[rows] += values, with repeats. Floats go in pairs as complex numbers, for speed."""
-    cells = rows[:, None] * (DIMENSIONS // 2) + np.arange(DIMENSIONS // 2)
-    np.add.at(table.ravel().view(np.complex64), cells.ravel(), values.ravel().view(np.complex64))
+    for column, addends in zip(table.view(np.complex64).T, values.view(np.complex64).T):
+        np.add.at(column, rows, addends)

@@ -16,7 +16,7 @@ from reelmart.llm.language_model import (
     train_language_model,
     training_plan,
 )
-from reelmart.llm.log_bilinear import CONTEXT, UNIT_NOISE, LogBilinear, Outcomes
+from reelmart.llm.log_bilinear import CONTEXT, LogBilinear, Outcomes
 from reelmart.llm.queries import language_model_scores
 from tests.llm.corpora import lower_ascii, odd_rows, table, words_of
 
@@ -36,7 +36,8 @@ def random_network(scale=0.3):
 def dot_products(network, table, context):
     """Of every unit's and every group's vector with the vector predicted after `context`."""
     n, first, groups = network.outcomes.n_units, len(network.outcomes), network.outcomes.groups
-    seen = [table[first + unit] + table[first + n + groups[unit]] for unit in context]
+    seen = [table[first + n + groups[unit]] for unit in context]
+    seen[0] = seen[0] + table[first + context[0]]
     predicted = np.append((np.concatenate(seen) @ table[2 * first :])[:-1], 1)
     return np.split(table[:first] @ predicted, [n])
 
@@ -59,15 +60,18 @@ def test_gradient_is_that_of_the_noise_contrastive_loss():
     network, dice = random_network(), np.random.default_rng(1)
     contexts, targets = dice.integers(0, 7, (20, CONTEXT)), dice.integers(0, 7, 20)
     noise = network.outcomes.draw_groups(dice, (5,))
-    rivals = network.outcomes.draw_rivals(dice, targets)
+    # Unit 3 is alone in its group.
+    rivals = network.outcomes.draw_rivals(dice, targets[targets != 3])
 
     def loss(table):
-        real, fake = [], []
-        for context, target, others in zip(contexts, targets, rivals):
+        real, fake, others = [], [], iter(rivals)
+        for context, target in zip(contexts, targets):
             units, groups = dot_products(network, table, context)
-            units, groups = units - math.log(UNIT_NOISE), groups - math.log(len(noise))
-            real += [units[target], groups[network.outcomes.groups[target]]]
-            fake += [*units[others], *groups[noise]]
+            real.append(groups[network.outcomes.groups[target]] - math.log(len(noise)))
+            fake.extend(groups[noise] - math.log(len(noise)))
+            if target != 3:
+                real.append(units[target])
+                fake.append(units[next(others)])
         return np.logaddexp(0, -np.array(real)).sum() + np.logaddexp(0, fake).sum()
 
     start = network.table.astype(float)
@@ -82,7 +86,7 @@ def test_noise_follows_the_counts():
     outcomes, dice = random_network().outcomes, np.random.default_rng(0)
     groups = outcomes.draw_groups(dice, (50_000,))
     assert np.bincount(groups) / groups.size == pytest.approx([14 / 30, 7 / 30, 9 / 30], abs=0.01)
-    rivals = outcomes.draw_rivals(dice, np.full(50_000, 4)).ravel()
+    rivals = outcomes.draw_rivals(dice, np.full(50_000, 4))
     shares = np.bincount(rivals, minlength=7) / rivals.size
     assert shares == pytest.approx([0, 1 / 7, 0, 0, 3 / 7, 3 / 7, 0], abs=0.01)
 
