@@ -189,7 +189,8 @@ def test_every_token_is_trained_on_once(spark, monkeypatch):
     model = train_language_model(table(spark, [*enumerate(skewed_texts(300, 700)), *odd_rows()]))
     outcomes = model.network.outcomes
     uses = sum(totals).reshape(len(model.network.table), -1)[:, -1]
-    assert uses[len(outcomes) :][: outcomes.n_units].sum() == CONTEXT * model.n_tokens
+    units, groups = np.split(uses[len(outcomes) : 2 * len(outcomes)], [outcomes.n_units])
+    assert (units.sum(), groups.sum()) == (model.n_tokens, CONTEXT * model.n_tokens)
 
 
 def test_a_larger_corpus_gives_more_steps_in_shards_of_bounded_size():

@@ -1,12 +1,20 @@
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from reelmart.llm.quality import QualityModel, judge_quality, keep_good, train_quality_model
+from reelmart.llm.quality import (
+    HASH_BITS,
+    QualityModel,
+    judge_quality,
+    keep_good,
+    train_quality_model,
+)
 from reelmart.llm.queries import read_table
 from reelmart.llm.training import fit_logistic, labelled_sample, sigmoid
 from reelmart.llm.words import Words
@@ -85,3 +93,33 @@ def test_empty_table(spark):
     docs = table(spark, [])
     model = train_quality_model(docs, spark.createDataFrame([(1, 1)], LABELS))
     assert judge_quality(docs, model).collect() == keep_good(docs, model).collect() == []
+
+
+def test_margins_equal_a_plain_loop_over_the_ngrams():
+    odd = 0x9E3779B97F4A7C15
+    weights = np.random.default_rng(0).normal(size=(1 << HASH_BITS) + 1)
+
+    def pair_hash(one, other):
+        both = (one * odd + other) % 2**64
+        both = (both ^ both >> 32) * odd % 2**64
+        return 0 if one == other else both ^ both >> 29
+
+    def run_hashes(data, width, factor):
+        padded = (data[i : i + width].ljust(width) for i in range(len(data)))
+        runs = [int.from_bytes(run, "little") for run in padded]
+        return [((run + 1) * factor % 2**32) << 32 for run in [*runs, 0, 0, 0]]
+
+    def margin(text):
+        words = [xxhash.xxh3_64_intdigest(word.encode()) for word in words_of(text)]
+        kinds = [
+            words,
+            [pair_hash(*pair) for pair in pairwise(words)],
+            run_hashes(text.encode(), 2, 0x9E3779B1),
+            run_hashes(text.encode(), 4, 0x85EBCA6B),
+        ]
+        means = (np.mean([weights[h >> 64 - HASH_BITS] for h in kind]) for kind in kinds if kind)
+        return weights[-1] + sum(means)
+
+    texts = [text or "" for _, text in odd_rows()]
+    margins = QualityModel(weights).margins(pa.array(texts), Words.of(pa.array(texts)))
+    assert margins == pytest.approx([*map(margin, texts)])
