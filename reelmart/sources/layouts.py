@@ -2,23 +2,27 @@
 
 import posixpath
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelmart.filesystem import escape_pattern
+from reelmart.filesystem import FileSystem, escape_pattern
 from reelmart.operators.columns import union_by_name
 from reelmart.operators.widening import common_schema, widen
 
 FOOTER_THREADS = 64
+# The driver opens this many footers in about the time that it takes to run a job.
+DRIVER_FOOTERS = 256
+PROBES = 8
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Files below `folder` that have the same columns, in the same types and order."""
+    """Files below `folder` that one scan can read in `schema`."""
 
     folder: str
     names: list[str]
@@ -37,6 +41,7 @@ def find_layouts(spark: SparkSession, folder: str, names: Sequence[str]) -> list
     Spark offers no scan of schemas, so the footers are opened in threads of the driver, as files
     are listed. Neither rows nor row-group statistics are read, and one schema per layout is kept.
     """
+    require_visible(spark, folder, names)
     jvm, settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
     as_path = getattr(jvm, "org.apache.hadoop.fs.Path")
     read_footer = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter
@@ -47,8 +52,6 @@ def find_layouts(spark: SparkSession, folder: str, names: Sequence[str]) -> list
         status = files.getFileStatus(as_path(f"{folder}/{name}"))
         if status.isDirectory():
             return None
-        if posixpath.basename(name).startswith(("_", ".")):
-            raise ValueError(f"Spark cannot read {folder}/{name}: its name starts with '_' or '.'")
         return read_footer(settings, status, schema_only).getFileMetaData().getSchema().toString()
 
     def layout(alike: list[str]) -> Layout:
@@ -63,12 +66,67 @@ def find_layouts(spark: SparkSession, folder: str, names: Sequence[str]) -> list
         return list(pool.map(layout, groups.values()))
 
 
+def find_compatible(spark: SparkSession, folder: str, names: Sequence[str]) -> list[Layout]:
+    """Group files whose types do not conflict, with the executors reading most of the footers.
+
+    Types change from one folder or era to the next, so most files agree with their neighbours by
+    name. A run of files whose probes agree is given to Spark's parallel merge of schemas, and any
+    other is halved. The driver is left with the files around each change of type.
+    """
+
+    def runs(some: Sequence[str]) -> Iterator[Layout]:
+        if len(some) <= DRIVER_FOOTERS:
+            yield from find_layouts(spark, folder, some)
+            return
+        probes = sorted({some[i * (len(some) - 1) // (PROBES - 1)] for i in range(PROBES)})
+        agree = len(find_layouts(spark, folder, probes)) == 1
+        if agree and (schema := _merged_schema(spark, folder, some)):
+            yield Layout(folder, list(some), schema)
+        else:
+            yield from runs(some[: len(some) // 2])
+            yield from runs(some[len(some) // 2 :])
+
+    require_visible(spark, folder, names)
+    # A folder with a file's name would bring the files in it a second time.
+    files = sorted(set(names) - {above for name in names for above in _folders_above(name)})
+    groups = defaultdict(list)
+    for run in runs(files):
+        groups[run.schema].extend(run.names)
+    return [Layout(folder, alike, schema) for schema, alike in groups.items()]
+
+
 def read_widened(
-    spark: SparkSession, folder: str, names: Sequence[str], schema: StructType | None = None
+    spark: SparkSession,
+    folder: str,
+    names: Sequence[str],
+    schema: StructType | None = None,
+    *also: Column,
 ) -> DataFrame:
     """These files as one table, in `schema` or else in the narrowest that holds them all."""
-    layouts = find_layouts(spark, folder.rstrip("/"), names)
+    layouts = find_compatible(spark, folder.rstrip("/"), names)
     schema = common_schema(layout.schema for layout in layouts) if schema is None else schema
-    if not layouts:
-        return spark.read.schema(schema).parquet()
-    return union_by_name(layout.read(spark, schema) for layout in layouts)
+    layouts = layouts or [Layout(folder, [], schema)]
+    return union_by_name(layout.read(spark, schema, *also) for layout in layouts)
+
+
+def require_visible(spark: SparkSession, folder: str, names: Sequence[str]) -> None:
+    """Fail for a file that Spark would silently pass over."""
+    for path in (f"{folder}/{name}" for name in names):
+        is_hidden = posixpath.basename(path).startswith(("_", "."))
+        if is_hidden and not FileSystem(spark, folder).is_folder(path):
+            raise ValueError(f"Spark cannot read {path}: its name starts with '_' or '.'")
+
+
+def _merged_schema(spark: SparkSession, folder: str, names: Sequence[str]) -> StructType | None:
+    paths = (escape_pattern(f"{folder}/{name}") for name in names)
+    try:
+        return spark.read.parquet(*paths, mergeSchema=True, recursiveFileLookup=True).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        return None
+
+
+def _folders_above(name: str) -> Iterator[str]:
+    while name := posixpath.dirname(name):
+        yield name

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from reelmart.operators.widening import NoCommonType, common_type
+from reelmart.sources import layouts
 from reelmart.sources.files import scan_parquet_prefix
 from reelmart.storage.merge import delete_and_insert
 from reelmart.storage.migration import migrate_fact
@@ -84,6 +85,27 @@ def test_a_prefix_scan_widens_numbers_moments_and_nested_columns(spark, tmp_path
     ]
 
 
+def test_the_driver_opens_only_the_footers_around_a_change_of_type(spark, monkeypatch, tmp_path):
+    """Two eras, and in the second a stray file that no probe meets and one with a new column."""
+    for i in range(200):
+        kind = pa.int32() if i < 50 or i == 130 else pa.int64()
+        more = {"note": ["late"]} if i == 170 else {}
+        put(tmp_path / f"fact/{i // 50}.parquet/{i:03}.parquet", id=pa.array([i], kind), **more)
+    opened, find_layouts = set(), layouts.find_layouts
+
+    def counted(spark, folder, names):
+        opened.update(names)
+        return find_layouts(spark, folder, names)
+
+    monkeypatch.setattr(layouts, "find_layouts", counted)
+    monkeypatch.setattr(layouts, "DRIVER_FOOTERS", 8)
+    monkeypatch.setattr(layouts, "PROBES", 2)
+    found = scan_parquet_prefix(spark, f"{tmp_path}/fact")
+    assert found.dtypes == [("id", "bigint"), ("note", "string")]
+    assert rows_of(found) == [(i, "late" if i == 170 else None) for i in range(200)]
+    assert len(opened) < 25
+
+
 def test_all_files_end_in_one_schema_and_a_second_run_changes_nothing(spark, tmp_path):
     folder = tmp_path / "fact"
     expected = three_eras(folder)
