@@ -13,9 +13,11 @@ from reelmart.jobs.erasure import without_erased
 from reelmart.jobs.facts import FACTS, load_fact
 from reelmart.jobs.publish import PublishedStar
 from reelmart.jobs.report import Written, failures_reported, rebuild, written
+from reelmart.jobs.star_digests import StarDigests
 from reelmart.operators.columns import union_by_name
 from reelmart.operators.joins import latest_per_key
 from reelmart.plans import history, wide
+from reelmart.scratch import Scratch
 from reelmart.sources import FrameSource, Source
 from reelmart.storage.catalog import register, require_free_name
 from reelmart.storage.merge import synchronize
@@ -26,13 +28,24 @@ class IntegrityError(RuntimeError):
     """The written tables do not fit their sources or each other."""
 
 
-def build_star(source: Source, warehouse: Warehouse, monthly: bool = False) -> DataFrame:
+def build_star(
+    source: Source, warehouse: Warehouse, monthly: bool = False, digests: bool = False
+) -> DataFrame:
     """Load both facts and all four dimensions, check them, and return `control_totals`.
 
     Facts continue from their marks and dimensions are replaced, so running the build again,
     whether it had finished or stopped, doubles nothing.
+
+    `digests` costs scans but no shuffle of rows, and lets even the first correction join only what
+    has changed. They vouch for every fact, so only a build from nothing saves them.
     """
-    load_star(source, warehouse, list(FACTS), monthly)
+    if digests and not any(warehouse.table(name).exists() for name in (*FACTS, "erased_accounts")):
+        with source.frozen() as still, Scratch(warehouse.spark) as scratch:
+            of_build = StarDigests(still, warehouse, scratch)
+            load_star(still, warehouse, list(FACTS), monthly)
+            of_build.save()
+    else:
+        load_star(source, warehouse, list(FACTS), monthly)
     check_calendar(warehouse)
     return control_totals(warehouse)
 

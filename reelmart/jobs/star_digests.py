@@ -1,4 +1,4 @@
-"""Tell which rentals may have wrong facts, from digests that the last correction saved.
+"""Tell which rentals may have wrong facts, from digests that a build or correction saved.
 
 The saved digests say: these sources gave these facts. Where neither has changed since, the facts
 are still right, whichever jobs have run in between. No change log and no order of ids is needed.

@@ -2,10 +2,11 @@
 
 import math
 import os
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,6 +118,8 @@ class JdbcSource(Source):
 
 
 class _Extracts(Source):
+    """Every caller and thread that asks for the same rows gets the same extract of them."""
+
     def __init__(
         self, database: JdbcSource, scratch: Scratch, columns: Mapping[str, Sequence[str]]
     ):
@@ -124,14 +127,28 @@ class _Extracts(Source):
         self._database = database
         self._scratch = scratch
         self._columns = columns
+        self._extracts: dict[tuple, DataFrame] = {}
+        self._locks: dict[tuple, Lock] = {}
 
     def stored(self, name: str) -> DataFrame:
-        return self._scratch.materialize(self._database.stored(name))
+        return self._once((name,), lambda: self._database.stored(name))
 
     def table(self, name: str, where: str | None = None) -> DataFrame:
-        rows = self._database.table(name, where)
-        wanted = self._columns.get(name, rows.columns)
-        return self._scratch.materialize(rows.select([c for c in rows.columns if c in wanted]))
+        if where and (name, None) in self._extracts and name not in self._columns:
+            return self._extracts[name, None].where(where)
+
+        def read() -> DataFrame:
+            rows = self._database.table(name, where)
+            wanted = self._columns.get(name, rows.columns)
+            return rows.select([column for column in rows.columns if column in wanted])
+
+        return self._once((name, where or None), read)
+
+    def _once(self, key: tuple, read: Callable[[], DataFrame]) -> DataFrame:
+        with self._locks.setdefault(key, Lock()):
+            if key not in self._extracts:
+                self._extracts[key] = self._scratch.materialize(read())
+            return self._extracts[key]
 
 
 def range_conditions(column: str, low: int, high: int, count: int) -> list[str]:

@@ -136,6 +136,32 @@ def test_a_built_star_is_taken_over_and_a_stop_loses_nothing(spark, warehouse):
     assert_equals_full_build(warehouse, source)
 
 
+@pytest.mark.parametrize("monthly", [False, True])
+def test_a_build_with_digests_makes_the_first_correction_narrow(spark, warehouse, monthly):
+    star.build_star(shop(spark, **chain()), warehouse, monthly, digests=True)
+    source, compared, reconcile = shop(spark, **edited()), [], corrections.reconcile
+
+    def counted(table, stored, wanted, *rest):
+        compared.extend([stored.count(), wanted.count()])
+        return reconcile(table, stored, wanted, *rest)
+
+    with patch.object(corrections, "reconcile", counted):
+        with crash_at_move(0):
+            corrections.correct_facts(shop(spark, **chain()), warehouse)
+        assert not compared
+        corrections.correct_facts(source, warehouse)
+    assert max(compared) == 2 * 16 - 1
+    assert_equals_full_build(warehouse, source)
+
+
+def test_a_build_from_marks_does_not_vouch_for_the_old_facts(spark, warehouse):
+    star.build_star(shop(spark, rental=[rental(1)], payment=[]), warehouse, digests=True)
+    source = shop(spark, rental=[rental(1), rental(2)], payment=[payment(1, 1), payment(2, 2)])
+    star.build_star(source, warehouse, digests=True)
+    assert corrections.correct_facts(source, warehouse)["fact_rental"] == Correction(added=1)
+    assert_equals_full_build(warehouse, source)
+
+
 def test_facts_that_another_job_has_doubled_are_found(spark, warehouse):
     source = shop(spark, **chain())
     corrections.correct_facts(source, warehouse)

@@ -1,12 +1,13 @@
 from collections import Counter
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from reelmart.jobs import facts as fact_jobs
-from reelmart.jobs import maintenance, star
+from reelmart.jobs import corrections, maintenance, star
 from reelmart.plans import facts
 from reelmart.sources import Connection, FolderSource, JdbcSource, open_source
 from reelmart.sources.catalog import registered
@@ -169,6 +170,23 @@ def test_a_frozen_database_table_ignores_later_inserts_and_unwanted_columns(spar
         assert rows_of(rental) == [(1,)]
 
 
+def test_a_frozen_table_is_extracted_once_for_all_who_ask(spark):
+    connection = database.create(spark, {"rental": [tables.rental(1)]})
+    with JdbcSource(spark, connection).frozen() as still:
+        still.table("rental")
+        database.insert(spark, connection, "rental", [tables.rental(2)])
+        assert still.table("rental").count() == still.table("rental", "rental_id > 0").count() == 1
+
+
+def test_a_correction_reads_each_table_of_a_database_once(spark, connection, warehouse):
+    source = JdbcSource(spark, connection)
+    star.build_star(source, warehouse, digests=True)
+    with patch.object(source, "table", wraps=source.table) as read:
+        done = corrections.correct_facts(source, warehouse)
+    assert not any(correction.added or correction.removed for correction in done.values())
+    assert sorted(call.args[0] for call in read.call_args_list) == sorted(facts.SOURCE_COLUMNS)
+
+
 def test_the_star_from_a_database_equals_the_star_from_files(spark, connection, rows, tmp_path):
     sources = {
         "database": open_source(spark, f"connection:{connection.name}"),
