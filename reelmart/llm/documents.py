@@ -15,11 +15,14 @@ from pyspark.sql.types import StructType
 import reelmart
 from reelmart.filesystem import FileSystem
 from reelmart.llm.words import chunks
-from reelmart.operators.skew import input_bytes
+from reelmart.operators.skew import input_bytes, shuffle_partitions
 from reelmart.scratch import new_folder
 
 ARCHIVE = "reelmart-workers.zip"
 SMALLEST_SPLIT_BYTES = 4 << 20
+RANGE_BYTES = 128 << 20
+# Spark gives an input of unknown size as larger than this.
+UNKNOWN_BYTES = 1 << 60
 
 
 def whole_text() -> Column:
@@ -47,13 +50,21 @@ def spread(docs: DataFrame) -> DataFrame:
 def in_id_order(docs: DataFrame) -> DataFrame:
     """The corpus in ascending order of id, cut into ranges that are numbered in `shard`.
 
-    Null ids come first, and equal ids are ordered by a hash of their texts.
+    Null ids come first, and equal ids are ordered by a hash of their texts. An input that is too
+    large for the session's partitions gets a range per RANGE_BYTES.
     """
-    order = ["doc_id", F.xxhash64("text")]
-    ordered = corpus(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    order, size = ["doc_id", F.xxhash64("text")], input_bytes(docs)
+    is_large = shuffle_partitions(docs) * RANGE_BYTES < size < UNKNOWN_BYTES
+    count = [-(-size // RANGE_BYTES)] if is_large else []
+    ordered = corpus(docs).repartitionByRange(*count, *order).sortWithinPartitions(*order)
     return ordered.withColumn("shard", F.spark_partition_id())
 
 
+def in_place(docs: DataFrame) -> DataFrame:
+    """The corpus as it is read, with the number of each task in `shard`."""
+    return spread(corpus(docs)).withColumn("shard", F.spark_partition_id())
+
+
 def total_before(count: str, *order: str | Column) -> Column:
     """A running total for a table with a few rows per shard, which one task can hold."""
     earlier = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

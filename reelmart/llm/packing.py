@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.filesystem import escape_pattern
-from reelmart.llm.documents import in_id_order, map_chunks, total_before
+from reelmart.llm.documents import in_id_order, in_place, map_chunks, total_before
 from reelmart.llm.tokenizing import ID_TYPE, encoder_for, share_tokenizer
 from reelmart.llm.words import from_bytes, offsets_of
 from reelmart.operators.joins import join_lookup
@@ -23,11 +23,19 @@ _INDEX = "shard int, length long, first_sequence long, first_in_bucket long"
 
 
 def write_buckets(
-    docs: DataFrame, path: str, tokenizer: str, end_id: int, max_length: int = 2048
+    docs: DataFrame,
+    path: str,
+    tokenizer: str,
+    end_id: int,
+    max_length: int = 2048,
+    by_id: bool = True,
 ) -> None:
     """Write every document's ids, closed by `end_id`, to one folder per length under a new `path`.
 
     An empty text gives one sequence, its end id. Rows with equal or null ids are all packed.
+
+    `by_id` sorts the texts first, which numbers the sequences alike whatever the partitioning.
+    Without it each text is cut by the task that reads it, and only counts of pieces are shuffled.
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError(f"max_length must be a power of two, not {max_length}")
@@ -56,7 +64,7 @@ def write_buckets(
                 "length": lengths,
             }
 
-    pieces = map_chunks(in_id_order(docs), cut, _PIECES)
+    pieces = map_chunks(in_id_order(docs) if by_id else in_place(docs), cut, _PIECES)
     pieces.write.partitionBy("length").option("compression", "zstd").parquet(f"{path}/pieces")
 
     sizes = _pieces(spark, path).groupBy("shard", "length").count()
@@ -70,8 +78,8 @@ def write_buckets(
 def read_buckets(spark: SparkSession, path: str, batch_tokens: int = 1 << 19) -> DataFrame:
     """One row per sequence: `doc_id`, `start` in it, `length`, `doc_tokens` and `ids` (uint32).
 
-    `sequence_id` counts from 0 through the buckets, longest first, and within one by doc_id and
-    start, whatever the partitioning. `batch` numbers a bucket's batches of `batch_tokens` tokens.
+    `sequence_id` counts from 0 through the buckets, longest first, and within one in the order of
+    the documents and by start. `batch` numbers a bucket's batches of `batch_tokens` tokens.
     """
     pieces = _pieces(spark, path)
     index = spark.read.schema(_INDEX).parquet(f"{escape_pattern(path)}/index")

@@ -109,7 +109,7 @@ def pack(docs: DataFrame) -> DataFrame:
     """The sequences of `docs`. Each holds a single piece, so `offset` is always 0."""
     spark, tokenizer = docs.sparkSession, tokenizer_path("byte_bpe_50k.json")
     path = new_folder(spark, "buckets")
-    packing.write_buckets(docs, path, tokenizer, end_id=1, max_length=SEQUENCE_TOKENS)
+    packing.write_buckets(docs, path, tokenizer, end_id=1, max_length=SEQUENCE_TOKENS, by_id=False)
     return packing.read_buckets(spark, path).select(
         *("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"),
         *("sequence_id", F.lit(0).cast("long").alias("offset"), "batch", "ids"),

@@ -2,13 +2,16 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from reelmart.llm import documents
 from reelmart.llm.packing import decompose, read_buckets, write_buckets
 from reelmart.llm.tokenizing import tokenizer_path
 from tests.llm.corpora import bag, odd_rows, prose, table
+from tests.plans import executed_plan
 
 
-def packed(spark, rows, path, max_length=256):
-    write_buckets(table(spark, rows), str(path), tokenizer_path("byte_bpe_50k.json"), 1, max_length)
+def packed(spark, rows, path, max_length=256, by_id=True):
+    tokenizer = tokenizer_path("byte_bpe_50k.json")
+    write_buckets(table(spark, rows), str(path), tokenizer, 1, max_length, by_id)
     return read_buckets(spark, str(path), batch_tokens=512).orderBy("sequence_id").collect()
 
 
@@ -20,7 +23,8 @@ def test_lengths_are_the_binary_digits():
     ]
 
 
-def test_every_id_lies_in_one_sequence(spark, tmp_path):
+@pytest.mark.parametrize("by_id", [True, False])
+def test_every_id_lies_in_one_sequence(spark, tmp_path, by_id):
     rows, tokenizer = odd_rows(), Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
     expected = []
     for doc_id, text in rows:
@@ -31,7 +35,7 @@ def test_every_id_lies_in_one_sequence(spark, tmp_path):
             start += length
     assert bag(expected) == bag(
         (r.doc_id, r.start, r.length, r.doc_tokens, *np.frombuffer(r.ids, "<u4").tolist())
-        for r in packed(spark, rows, tmp_path)
+        for r in packed(spark, rows, tmp_path, by_id=by_id)
     )
 
 
@@ -46,8 +50,28 @@ def test_sequences_are_numbered_through_buckets_and_batches(spark, settings, tmp
         assert batches == [i * length // 512 for i in range(len(batches))]
 
 
-def test_empty_table(spark, tmp_path):
-    assert packed(spark, [], tmp_path) == []
+def test_texts_cut_in_place_are_numbered_without_gaps(spark, tmp_path):
+    sequences = packed(spark, [(i % 150, prose(i, i)) for i in range(200)], tmp_path, by_id=False)
+    assert [row.sequence_id for row in sequences] == list(range(len(sequences)))
+    lengths = [row.length for row in sequences]
+    assert lengths == sorted(lengths, reverse=True)
+    for length in set(lengths):
+        batches = [row.batch for row in sequences if row.length == length]
+        assert batches == [i * length // 512 for i in range(len(batches))]
+
+
+def test_a_large_input_stays_in_place_or_gets_ranges_by_its_size(spark, monkeypatch, tmp_path):
+    table(spark, [(i, prose(i, 20)) for i in range(400)]).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    monkeypatch.setattr(documents, "SMALLEST_SPLIT_BYTES", 1)
+    monkeypatch.setattr(documents, "RANGE_BYTES", documents.input_bytes(docs) // 20 + 1)
+    assert "Exchange" not in executed_plan(documents.in_place(docs))
+    assert {row.shard for row in documents.in_id_order(docs).collect()} == set(range(20))
+
+
+@pytest.mark.parametrize("by_id", [True, False])
+def test_empty_table(spark, tmp_path, by_id):
+    assert packed(spark, [], tmp_path, by_id=by_id) == []
 
 
 def test_the_longest_length_must_be_a_power_of_two(spark, tmp_path):
