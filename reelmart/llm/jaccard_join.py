@@ -101,6 +101,29 @@ def similar_pairs(
     return SimilarPairs(members, join.all_links())
 
 
+def link_counts(
+    docs: DataFrame,
+    shingle: int = SHINGLE,
+    min_similarity: float = MIN_SIMILARITY,
+    slice_sets: int = SLICE_SETS,
+) -> DataFrame:
+    """Per document: `doc_id`, `n_shingles`, `class_id` and `n_links`, the other rows it links with.
+
+    Copies are counted and never paired, so this costs what `similar_pairs` does. Odd rows count as
+    in `similar_groups`: a repeated row links with its twin, and one without words with nothing.
+    """
+    join = _Join(docs, shingle, min_similarity, slice_sets)
+    sides = (F.struct(F.col(a).alias("node"), F.col(b).alias("partner")) for a, b in ("ab", "ba"))
+    ends = materialize(join.node_links().select(F.inline(F.array(*sides))))
+    nodes = join.sets.select(*_CLASS, "node")
+    weights = nodes.join(join.classes, _CLASS).select(F.col("node").alias("partner"), "copies")
+    others = join_lookup(ends, weights, "partner", spread_by="node").groupBy("node")
+    others = others.agg(F.sum("copies").alias("others")).join(nodes, "node")
+    members = join.members(join.classes.join(others, _CLASS, "left"))
+    n_links = F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("others")
+    return members.select("doc_id", "n_shingles", "class_id", n_links.alias("n_links"))
+
+
 def shingle_sets(texts: pa.Array, shingle: int) -> list[np.ndarray]:
     """For each text, the distinct hashes of its shingles in ascending order."""
     words = Words.of(pc.ascii_lower(texts))
@@ -159,11 +182,14 @@ class _Join:
             reached = reached.union(self._search(self._paired(crowd), _Tile.components, schema))
         return reached.select("node", "root")
 
-    def all_links(self) -> DataFrame:
+    def node_links(self) -> DataFrame:
+        """Every link once, between the `node`s `a` and `b`."""
         tiles = self._paired(self._places.withColumn("settled", F.lit(False)))
         schema = "a long, b long, class_a long, class_b long, overlap long, similarity double"
-        links = self._search(tiles, _Tile.links, schema).distinct()
-        ends = F.sort_array(F.array("class_a", "class_b"))
+        return self._search(tiles, _Tile.links, schema).distinct()
+
+    def all_links(self) -> DataFrame:
+        links, ends = self.node_links(), F.sort_array(F.array("class_a", "class_b"))
         return links.withColumns({"class_a": ends[0], "class_b": ends[1]}).drop("a", "b")
 
     def _summaries(self) -> DataFrame:
@@ -186,14 +212,18 @@ class _Join:
         return self._texts.select("*", summary).select("doc_id", "row_key", "summary.*")
 
     def _classes(self, summaries: DataFrame) -> DataFrame:
-        """Per distinct set: a row that has it, and how many shingles surely are its `own`."""
+        """Per distinct set: one of its `copies`, and how many shingles surely are its `own`."""
         postings = summaries.select("digest", F.explode("lowest").alias("shingle"))
         owners = postings.groupBy("shingle").agg(
             F.min("digest").alias("digest"), F.max("digest").alias("last")
         )
         counts = owners.where(F.col("digest") == F.col("last")).groupBy("digest").count()
         classes = self._rows.where(F.col("size") > 0).groupBy(*_CLASS, "size")
-        classes = classes.agg(F.min("doc_id").alias("class_id"), F.min("row_key").alias("row_key"))
+        classes = classes.agg(
+            F.min("doc_id").alias("class_id"),
+            F.min("row_key").alias("row_key"),
+            F.count("*").alias("copies"),
+        )
         # Postings carry half of the digest. A count that two classes share proves nothing.
         is_sole = F.count("*").over(Window.partitionBy("digest")) == 1
         own = F.coalesce(F.when(is_sole, F.col("count")), F.lit(0))

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from reelmart.llm import jaccard_join, queries
 from reelmart.llm.expected_sql import SHINGLE_SET_COMPONENTS
-from reelmart.llm.jaccard_join import similar_groups, similar_pairs
+from reelmart.llm.jaccard_join import link_counts, similar_groups, similar_pairs
 from reelmart.llm.t_occurrence import InvertedIndex, merge_skip
 from reelmart.llm.words import offsets_of
 from tests.llm.corpora import bag, lower_ascii, odd_rows, prose, table, words_of
@@ -109,6 +109,15 @@ def test_pairs_hold_every_link_between_different_sets(spark, planted):
     assert bag(found.members) == bag(row[:2] + row[3:] for row in brute_force(planted))
 
 
+def test_links_are_counted_per_row_whatever_its_id(spark, planted):
+    rows = planted + odd_rows() + [(None, text) for _, text in planted[:30]]
+    sets = [shingles(text) for _, text in rows]
+    counts = [sum(linked(a, b) for b in sets[:i] + sets[i + 1 :]) for i, a in enumerate(sets)]
+    expected = [(*row[:2], row[3], count) for row, count in zip(brute_force(rows), counts)]
+    assert len(set(counts)) > 10
+    assert bag(link_counts(table(spark, rows), slice_sets=16)) == bag(expected)
+
+
 def test_a_crowd_of_near_copies_is_not_compared_slice_with_slice(spark, monkeypatch):
     text, placed = prose(0, 100), []
     rows = [(i, f"{text} ending{i}") for i in range(400)]
@@ -135,6 +144,7 @@ def test_odd_rows_and_a_tie_with_the_bar(spark):
 
 def test_empty_table(spark):
     assert similar_groups(table(spark, [])).collect() == []
+    assert link_counts(table(spark, [])).collect() == []
     with pytest.raises(ValueError, match="min_similarity"):
         similar_groups(table(spark, []), min_similarity=0)
 
