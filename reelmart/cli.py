@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.filesystem import escape_pattern
 from reelmart.identity import queries as identity_queries
 from reelmart.jobs import (
+    calendar_index,
     corrections,
     dimensions,
     erasure,
@@ -36,7 +37,7 @@ from reelmart.sources import JdbcSource, Source, open_source
 from reelmart.sources.bucketed import stage_in_buckets
 from reelmart.storage import clustering, lookups, merge, migration
 from reelmart.storage.compaction import DEFAULT_FILE_BYTES, compact
-from reelmart.storage.table import Table
+from reelmart.storage.table import FileState, Table
 from reelmart.storage.writers import write_parquet_snappy
 from reelmart.streaming import dimensions as dimension_streams
 from reelmart.streaming import facts as fact_streams
@@ -56,6 +57,8 @@ OPTIONS = {
     "--source": {"required": True, "help": "a folder, or catalog:, buckets: or connection:<name>"},
     "--target": {"required": True, "help": "the warehouse's root folder"},
     "--monthly": {"action": "store_true", "help": "partition a new fact by month"},
+    "--digests": {"action": "store_true", "help": "make a new star's first correction cheap too"},
+    "--only-new-files": {"action": "store_true", "help": "keep each file's days in an index"},
     "--join-in-database": {"action": "store_true", "help": "let the source database do the join"},
     "--where": {"help": "a SQL condition; a later run still loads the facts that it leaves out"},
     "--month": {"action": "append", "type": int, "metavar": "YYYYMM", "help": "default: all"},
@@ -130,10 +133,11 @@ def command(*flags: str) -> Callable:
     return register
 
 
-@command(*_LOAD, "--monthly")
+@command(*_LOAD, "--monthly", "--digests")
 def build_star(run: Run) -> None:
     """Load both facts and all four dimensions, check them, and show the control totals."""
-    star.build_star(run.source, run.warehouse, run.options.monthly).show(truncate=False)
+    totals = star.build_star(run.source, run.warehouse, run.options.monthly, run.options.digests)
+    totals.show(truncate=False)
 
 
 @command(*_LOAD, "--mask")
@@ -214,6 +218,18 @@ def fold_masks(run: Run) -> None:
     merge.fold_masks(run.warehouse.table(run.options.table))
 
 
+@command("--target", "--table")
+def audit_folder(run: Run) -> None:
+    """List the files in which a table's folder differs from its record; fail if any is missing."""
+    table = run.warehouse.table(run.options.table)
+    states = table.file_states()
+    for name, state in states.items():
+        if state is not FileState.LISTED:
+            print(state.value, name, sep="\t")
+    if FileState.MISSING in states.values():
+        raise SystemExit(f"{table.path} has lost files")
+
+
 @command("--target", "--table")
 def show_loads(run: Run) -> None:
     """Show a table's latest changes: which job wrote how many rows, and their totals."""
@@ -302,10 +318,12 @@ def dim_store(run: Run) -> None:
     _load_dimension(run, "dim_store")
 
 
-@command("--target", "--fact-folder")
+@command("--target", "--fact-folder", "--only-new-files")
 def dim_date(run: Run) -> None:
     """Rebuild the calendar from the dates in the stored facts."""
-    dimensions.load_dim_date(run.warehouse, run.options.fact_folder or ())
+    options = run.options
+    load = calendar_index.refresh_dim_date if options.only_new_files else dimensions.load_dim_date
+    load(run.warehouse, options.fact_folder or ())
 
 
 @command(*_LOAD, "--mask")

@@ -4,7 +4,7 @@
 2. Only the rentals of those moments are joined again, with lookups narrowed to them.
 3. The result is compared with the stored facts of the same moments, and the difference is written.
 
-A star without digests, such as a newly built one, is compared as a whole, and so is one with
+A star that was built without digests is compared as a whole the first time, and so is one with
 changes all over. New digests are saved last, so the run after a stop looks at the same moments
 again.
 """
@@ -16,22 +16,22 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.dates import month_key
 from reelmart.functions.money import money_sum
+from reelmart.jobs.dimensions import update_calendar
 from reelmart.jobs.erasure import without_erased
 from reelmart.jobs.facts import FACTS, load_fact, partition_of
 from reelmart.jobs.incremental import LOAD_NO, MARK
 from reelmart.jobs.keyed_facts import KEY, KEYED_PAYMENT
-from reelmart.jobs.report import failures_reported, log, written
+from reelmart.jobs.report import failures_reported, log
 from reelmart.jobs.star_digests import STORED, StarDigests
 from reelmart.operators.columns import tag_partition, union_by_name
 from reelmart.operators.joins import narrow_to, with_keys
 from reelmart.operators.skew import is_small
-from reelmart.plans import calendar, facts
+from reelmart.plans import facts
 from reelmart.plans.lookups import join_payment_inner, join_payment_left
 from reelmart.plans.rentals import COMPLETE_TABLES, TRACED_TABLES, complete_rentals, traced_rentals
 from reelmart.scratch import Scratch, materialize
 from reelmart.sources import FrameSource, Source
 from reelmart.storage.merge import Correction, reconcile, settle
-from reelmart.storage.writers import write_single_file_replace
 from reelmart.warehouse import Warehouse
 
 # From this share of a table on, narrowing costs more scans than it saves in joins.
@@ -88,7 +88,8 @@ def correct_frozen_facts(source: Source, warehouse: Warehouse) -> dict[str, Corr
             source = _narrowed(source, moments, scratch)
         jobs = {name: pool.submit(_correct, source, warehouse, name, moments) for name in FACTS}
         corrections = {name: job.result() for name, job in jobs.items()}
-        _update_calendar(warehouse)
+        dates = (warehouse.read(name).select("rental_date") for name in FACTS)
+        update_calendar(warehouse, union_by_name(dates))
         digests.save()
         return corrections
 
@@ -150,20 +151,6 @@ def _with_ids(source: Source, name: str, partition: str | Column) -> DataFrame:
     return tag_partition(join_payment_left(complete, payment, KEYED_PAYMENT), partition)
 
 
-def _update_calendar(warehouse: Warehouse) -> None:
-    table = warehouse.table("dim_date")
-    dates = union_by_name(warehouse.read(name).select("rental_date") for name in FACTS)
-    with failures_reported(table), Scratch(warehouse.spark) as scratch:
-        days = calendar.dim_date(dates)
-        if table.exists():
-            days = scratch.materialize(days)
-            # A row per day, so both calendars can be collected.
-            if sorted(days.collect()) == sorted(table.read().collect()):
-                table.tidy()
-                return
-        written(table, write_single_file_replace(days, table, "rental_date"))
-
-
 def _monthly_totals(warehouse: Warehouse, moment: str) -> DataFrame:
     month = F.coalesce(month_key("rental_date"), F.lit(0)).alias("month_id")
     rows = union_by_name(

@@ -12,10 +12,11 @@ from reelmart.jobs.report import Written, failures_reported, rebuild, written
 from reelmart.operators.columns import union_by_name
 from reelmart.operators.widening import widen
 from reelmart.plans import calendar, dimensions, history
+from reelmart.scratch import Scratch
 from reelmart.sources import Source
 from reelmart.sources.layouts import read_widened
 from reelmart.storage.merge import upsert
-from reelmart.storage.table import Table
+from reelmart.storage.table import FILE, Table
 from reelmart.storage.writers import write_single_file_replace
 from reelmart.warehouse import Warehouse
 
@@ -94,19 +95,43 @@ def load_dim_date(warehouse: Warehouse, fact_folders: Sequence[str] = ()) -> Wri
     folder counts, whoever put it there, except those that a job replaced or never published. Only
     one column is read, which files may hold as a timestamp, a date or ISO 8601 text.
     """
-    if not fact_folders and not warehouse.table("fact_rental").exists():
-        raise ValueError(f"{warehouse.root} has no paid-rental fact to take the dates from")
-    folders = fact_folders or [warehouse.table("fact_rental").path]
-    table = warehouse.table("dim_date")
+    facts, table = dated_facts(warehouse, fact_folders), warehouse.table("dim_date")
     with failures_reported(table):
-        facts = union_by_name(_rental_dates(warehouse.spark, folder) for folder in folders)
-        days = calendar.dim_date(facts)
+        dates = (rental_dates(fact, fact.files() + fact.guest_files()) for fact in facts)
+        days = calendar.dim_date(union_by_name(dates))
         return written(table, write_single_file_replace(days, table, "rental_date"))
 
 
-def _rental_dates(spark: SparkSession, folder: str) -> DataFrame:
-    fact, schema = Table(spark, folder), StructType.fromDDL("rental_date timestamp_ntz")
-    if not fact.has_schema():
-        return read_widened(spark, fact.path, fact.files() + fact.guest_files(), schema)
-    guests = read_widened(spark, fact.path, fact.guest_files(), schema)
-    return widen(fact.read(), schema).union(guests)
+def update_calendar(warehouse: Warehouse, dates: DataFrame) -> bool:
+    """Make the calendar hold exactly the days of `rental_date`. Returns whether it differed."""
+    table = warehouse.table("dim_date")
+    with failures_reported(table), Scratch(warehouse.spark) as scratch:
+        days = calendar.dim_date(dates)
+        if table.exists():
+            days = scratch.materialize(days)
+            # A row per day, so both calendars can be collected.
+            if sorted(days.collect()) == sorted(table.read().collect()):
+                table.tidy()
+                return False
+        written(table, write_single_file_replace(days, table, "rental_date"))
+        return True
+
+
+def dated_facts(warehouse: Warehouse, fact_folders: Sequence[str]) -> list[Table]:
+    """The tables that the calendar is made from: those given, or else the paid-rental fact."""
+    if fact_folders:
+        return [Table(warehouse.spark, folder) for folder in fact_folders]
+    if not (fact := warehouse.table("fact_rental")).exists():
+        raise ValueError(f"{warehouse.root} has no paid-rental fact to take the dates from")
+    return [fact]
+
+
+def rental_dates(fact: Table, names: Sequence[str]) -> DataFrame:
+    """`rental_date` and `FILE` of the current rows in these files, the table's own or guests."""
+    schema = StructType.fromDDL("rental_date timestamp_ntz")
+    own = set(fact.files()).intersection(names) if fact.has_schema() else set()
+    address = F.col("_metadata.file_path").alias(FILE)
+    guests = read_widened(fact.spark, fact.path, sorted(set(names) - own), schema, address)
+    if not own:
+        return guests
+    return widen(fact.read_with_file(sorted(own)), schema, F.col(FILE)).union(guests)

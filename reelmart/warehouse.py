@@ -37,6 +37,7 @@ LAYOUT = {
     "rejected_rentals": ("quarantine/rejected_rentals", None),
     "customer_sketches": ("summaries/customer_sketches", None),
     "star_digests": ("summaries/star_digests", None),
+    "fact_days": ("summaries/fact_days", None),
     "erased_accounts": ("summaries/erased_accounts", None),
     "wide_rentals": ("exports/wide_rentals", None),
 }
