@@ -54,6 +54,9 @@ class Rule:
     group: int = 0
     min_chars: int = 1
 
+    def is_long_enough(self, secret: Column) -> Column:
+        return F.length(secret) >= self.min_chars
+
 
 # A value assigned to a telling name, a cloud access key id, and a long run of hex digits.
 RULES = (
@@ -179,15 +182,20 @@ def weakly_labelled_tokens(docs: DataFrame, max_rows: int = 500) -> DataFrame:
 
 
 def find_secrets(
-    docs: DataFrame, model: RandomnessModel, min_log_ratio: float = MIN_LOG_RATIO
+    docs: DataFrame,
+    model: RandomnessModel,
+    min_log_ratio: float = MIN_LOG_RATIO,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Per document: `doc_id` and `spans` of `kind`, `start` and `end`; none for an empty text.
 
     Positions count code points from 0, and the end is exclusive. Each rule matches on its own,
     leftmost first, so kinds may overlap; spans are ordered by start and then as in RULES. The model
-    adds the kind "random" for tokens that no single rule's span covers.
+    adds the kind "random" for tokens that no single rule's span covers. The span of an assignment
+    is its value, or with `whole_matches` all from its name to the end of the value.
     """
-    spans = F.transform(_spans(F.col("text"), model, min_log_ratio), lambda s: s.dropFields("rank"))
+    ranked = _spans(F.col("text"), model, min_log_ratio, whole_matches)
+    spans = F.transform(ranked, lambda span: span.dropFields("rank"))
     return spread(corpus(docs)).select("doc_id", spans.alias("spans"))
 
 
@@ -220,9 +228,11 @@ def _between(chars: Column, spans: Column, ends: Column) -> Column:
     return F.transform(indices(F.size(spans) + 1), gap)
 
 
-def _spans(text: Column, model: RandomnessModel, min_log_ratio: float) -> Column:
+def _spans(
+    text: Column, model: RandomnessModel, min_log_ratio: float, whole_matches: bool = False
+) -> Column:
     by_rules = [
-        _matches(text, rule, rank, lambda secret, rule=rule: F.length(secret) >= rule.min_chars)
+        _matches(text, rule, rank, rule.is_long_enough, whole_matches)
         for rank, rule in enumerate(RULES)
     ]
     by_model = _matches(
@@ -243,8 +253,8 @@ def _spans(text: Column, model: RandomnessModel, min_log_ratio: float) -> Column
     return let(F.sort_array(F.concat(*by_rules, by_model)), without_covered)
 
 
-def _matches(text: Column, rule: Rule, rank: int, accept) -> Column:
-    """The spans of a rule's matches whose secret passes `accept`.
+def _matches(text: Column, rule: Rule, rank: int, accept, whole_matches: bool = False) -> Column:
+    """The spans of a rule's secrets that pass `accept`, or of the matches that hold them.
 
     Spark gives matches without positions, so those are summed from the lengths of the matches and
     of the gaps between them. Texts without an accepted match are scanned only once.
@@ -255,11 +265,9 @@ def _matches(text: Column, rule: Rule, rank: int, accept) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(secrets))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         spans = F.zip_with(
-            secrets,
+            matches if whole_matches else secrets,
             running(steps, lambda a, b: a + b),
-            lambda secret, end: F.struct(
-                end - F.length(secret), F.lit(rank), end, F.lit(rule.kind)
-            ),
+            lambda found, end: F.struct(end - F.length(found), F.lit(rank), end, F.lit(rule.kind)),
         )
         kept = F.filter(spans.cast(_SPANS), lambda _, i: accepted[i])
         return F.when(F.array_contains(accepted, True), kept).otherwise(F.array().cast(_SPANS))

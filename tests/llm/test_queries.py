@@ -91,12 +91,30 @@ def test_secret_spans(spark, sample_dir):
     texts, found = texts_in(sample_dir), queries.secret_spans(spark, sample_dir).collect()
     assert len(found) == len(texts) and any(row.spans for row in found)
     for row in found:
-        spans = by_rules(texts[row.doc_id])
+        spans = by_rules(texts[row.doc_id], whole_matches=True)
         listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
         assert (row.spans, row.base_sha256) == (listed, hashlib.sha256(listed.encode()).hexdigest())
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
 
 
+def test_the_span_of_an_assignment_is_its_whole_match(spark, tmp_path):
+    # These keys and passwords are made up for the test.
+    cases = {
+        "😀 PassWd: hunter22": ("assign:2:18", 1, 0, 0),
+        f"token = '{'ab12' * 6}'": ("assign:0:33,hex:9:33", 1, 0, 1),
+        f"secret=short api_key=AKIA{'A' * 16}": ("assign:13:41,access:21:41", 1, 1, 0),
+        "password = short": ("", 0, 0, 0),
+        None: ("", 0, 0, 0),
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secret_spans(spark, str(tmp_path))
+    assert bag(found.select("doc_id", "base_sha256", "n_assign", "n_access", "n_hex")) == bag(
+        (doc_id, hashlib.sha256(listed.encode()).hexdigest(), *counts)
+        for doc_id, (listed, *counts) in enumerate(cases.values())
+    )
+
+
 def test_fingerprints_are_sixteen_hex_digits(spark, folder, texts):
     found = queries.near_duplicate_groups(spark, folder).select("doc_id", "fingerprint")
     assert bag(found) == bag(

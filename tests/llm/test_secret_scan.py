@@ -29,9 +29,9 @@ IDENTIFIERS = """
 """.split()
 
 
-def by_rules(text):
+def by_rules(text, whole_matches=False):
     found = [
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(0 if whole_matches else group), rank, match.end(group), kind)
         for rank, (kind, pattern, group, least) in enumerate(PATTERNS)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
