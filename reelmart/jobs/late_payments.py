@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import month_label
 from reelmart.jobs.report import Written, failures_reported, written
 from reelmart.operators.columns import union_by_name
-from reelmart.operators.joins import join_lookup, narrow_to
+from reelmart.operators.joins import join_lookup, narrow_to, shuffled_if_large
 from reelmart.plans import facts
 from reelmart.plans.lookups import PAYMENT_COLUMNS, unpaid
 from reelmart.plans.rentals import COMPLETE_TABLES, complete_rentals
@@ -84,7 +84,8 @@ def match_payments(
         waiting = _no_rows(payments)
         if held.exists():
             waiting = held.read_with_file().where(scope if held.partition_by else F.lit(True))
-            waiting = narrow_to(waiting, delivered)
+            # Every later use would otherwise build and broadcast the delivery's keys again.
+            waiting = scratch.materialize(narrow_to(waiting, delivered))
         released = _by_rental(waiting, _ids(rentals), "left_semi")
 
         stored = _no_rows(rentals.withColumn("payment_id", F.lit(None).cast("long")))
@@ -95,22 +96,22 @@ def match_payments(
         known = _known_rentals(rentals, stored)
 
         offered = payments.unionByName(released.select(_PAYMENT)).dropDuplicates(["payment_id"])
-        fresh = offered.join(stored.select("payment_id").dropna(), "payment_id", "left_anti")
+        fresh = _not_in(offered, stored, "payment_id")
         placed = scratch.materialize(_by_rental(fresh, known.drop(FILE), "left", payments))
         has_rental = F.col("is_new").isNotNull()
         paid = placed.where(has_rental if matches is None else has_rental & matches)
 
-        early = placed.where(~has_rental).select(_PAYMENT)
-        early = early.join(waiting.select("payment_id"), "payment_id", "left_anti")
+        early = _not_in(placed.where(~has_rental).select(_PAYMENT), waiting, "payment_id")
         if table.exists() and held.exists() and paid.isEmpty():
-            unknown = rentals.join(stored.select("rental_id"), "rental_id", "left_anti")
+            unknown = _not_in(rentals, stored, "rental_id")
             if _ids(unknown, early, released).isEmpty():
                 table.tidy()
                 held.tidy()
                 return 0
 
         placeholders = unpaid(known.where("is_new"), paid)
-        settled = known.where(F.col(FILE).isNotNull()).join(_ids(paid), "rental_id", "left_semi")
+        paid_ids = shuffled_if_large(_ids(paid))
+        settled = known.where(F.col(FILE).isNotNull()).join(paid_ids, "rental_id", "left_semi")
         row_count = delete_and_insert(
             table,
             settled.withColumn("payment_id", F.lit(None).cast("long")),
@@ -144,6 +145,10 @@ def _by_rental(
     )
 
 
+def _not_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    return rows.join(shuffled_if_large(others.select(key).dropna()), key, "left_anti")
+
+
 def _ids(*frames: DataFrame) -> DataFrame:
     return union_by_name(frame.select("rental_id") for frame in frames).distinct()
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.skew import SALT, KeySample, is_small, salted
+from reelmart.operators.skew import SALT, KeySample, is_small, only_looks_small, salted
 
 # 16 MB of hashes.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -41,11 +41,16 @@ def join_lookup(
     if is_small(lookup) or (rows.isStreaming and lookup.count() <= MAX_STREAM_LOOKUP_ROWS):
         lookup = F.broadcast(lookup)
     else:
-        rows, lookup, on = salted(rows, lookup, on, spread_by, keys_from)
+        rows, lookup, on = salted(rows, shuffled_if_large(lookup), on, spread_by, keys_from)
     joined = join_null_safe(rows, lookup, on, how) if null_safe else rows.join(lookup, on, how)
     return joined.drop(SALT)
 
 
+def shuffled_if_large(side: DataFrame) -> DataFrame:
+    """One side of a join, kept from being broadcast on too low an estimate of its size."""
+    return side.hint("merge") if only_looks_small(side) else side
+
+
 def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop, without a shuffle, rows whose values in the columns of `keys` are not among them.
 

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.sizes import estimated_bytes, leaves, scanned_bytes
+from reelmart.operators.sizes import WORD_BYTES, estimated_bytes, leaves, scanned_bytes
 
 SALT = "_salt"
 
@@ -104,8 +104,26 @@ def numbered_copies(rows: DataFrame, count: Column, into: str, block: int = 10_0
 
 def is_small(rows: DataFrame) -> bool:
     """Whether all that `rows` needs to read is within the session's broadcast threshold."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return scanned_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return scanned_bytes(rows) <= _broadcast_threshold(rows)
+
+
+def only_looks_small(rows: DataFrame) -> bool:
+    """Whether Spark would plan to broadcast `rows`, although they are too many for the threshold.
+
+    Spark scales the compressed size of files by the share of their columns that is read, so it
+    takes millions of ids for a few megabytes. Only rows that it sizes in this way are counted.
+    """
+    threshold = _broadcast_threshold(rows)
+    if threshold < 0 or is_small(rows):
+        return False
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    if estimated_bytes(plan) > threshold or plan.stats().rowCount().isDefined():
+        return False
+    return rows.count() * WORD_BYTES * (1 + len(rows.columns)) > threshold
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def input_bytes(rows: DataFrame) -> int:

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import join_lookup
+from reelmart.operators.joins import join_lookup, shuffled_if_large
 from reelmart.operators.skew import KeySample
 
 PAYMENT_COLUMNS = ("amount", "payment_date")
@@ -95,5 +95,6 @@ def join_payment_left(
 
 def unpaid(rental: DataFrame, payment: DataFrame) -> DataFrame:
     """The rentals that no payment refers to."""
-    paid_ids = payment.select("rental_id").distinct().withColumn("_paid", F.lit(True))
+    paid_ids = shuffled_if_large(payment.select("rental_id").distinct())
+    paid_ids = paid_ids.withColumn("_paid", F.lit(True))
     return rental.join(paid_ids, "rental_id", "left").where(F.col("_paid").isNull()).drop("_paid")

@@ -1,5 +1,6 @@
 import logging
 from decimal import Decimal
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -247,6 +248,21 @@ def test_late_payments_replace_placeholders_and_early_ones_wait(spark, warehouse
     assert rows_of(warehouse.read("held_payments").select("payment_id")) == [(60,)]
 
 
+def test_the_keys_of_a_delivery_are_not_broadcast_again_for_each_write(spark, warehouse, settings):
+    deliver(spark, warehouse, 1, *FIRST_DELIVERY)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans, write = [], late_payments.delete_and_insert
+
+    def recorded(table, outgoing, on, incoming):
+        plans.extend(str(rows._jdf.queryExecution().sparkPlan()) for rows in (outgoing, incoming))
+        return write(table, outgoing, on, incoming)
+
+    with patch.object(late_payments, "delete_and_insert", recorded):
+        deliver(spark, warehouse, 2, *SECOND_DELIVERY)
+    assert ["Broadcast" in plan for plan in plans] == [False] * 4
+    assert merged(warehouse) == BOTH_MERGED
+
+
 def test_a_delivery_stopped_between_its_two_tables_can_be_repeated(spark, warehouse):
     deliver(spark, warehouse, 1, *FIRST_DELIVERY)
     with pytest.raises(Crash), crash_after_publishing():

@@ -131,6 +131,24 @@ def test_small_lookups_are_broadcast_even_if_they_are_joins(spark, awkward_dir):
     assert "Exchange hashpartitioning" not in executed_plan(rentals.complete_rentals(*tables))
 
 
+@pytest.mark.parametrize("count, is_broadcast", [(2_000, True), (20_000, False)])
+def test_the_ids_of_a_wide_table_are_broadcast_only_if_they_are_few(
+    spark, settings, tmp_path, count, is_broadcast
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "64k"})
+    ids = spark.range(count, numPartitions=1).toDF("rental_id")
+    noise = F.when(F.col("rental_id") < 2_000, F.sha2(F.col("rental_id").cast("string"), 256))
+    blanks = {f"note_{i}": F.lit("") for i in range(20)}
+    ids.withColumns({"noise": noise, **blanks}).write.parquet(f"{tmp_path}/wide")
+    wide = spark.read.parquet(f"{tmp_path}/wide")
+    rows = spark.range(30_000).toDF("rental_id")
+
+    others = join_lookup(rows, wide.select("rental_id"), "rental_id", "left_anti")
+    for joined in (others, lookups.unpaid(rows, wide)):
+        assert ("BroadcastExchange" in executed_plan(joined)) == is_broadcast
+        assert rows_of(joined) == [(i,) for i in range(count, 30_000)]
+
+
 def test_the_calendar_reads_one_column(source):
     plan = executed_plan(calendar.dim_date(source.table("rental")))
     assert re.findall(r"ReadSchema: (.*)", plan) == ["struct<rental_date:timestamp_ntz>"]
