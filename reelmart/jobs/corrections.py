@@ -18,7 +18,7 @@ from reelmart.functions.dates import month_key
 from reelmart.functions.money import money_sum
 from reelmart.jobs.dimensions import update_calendar
 from reelmart.jobs.erasure import without_erased
-from reelmart.jobs.facts import FACTS, load_fact, partition_of
+from reelmart.jobs.facts import FACTS, SharedScans, load_fact, partition_of
 from reelmart.jobs.incremental import LOAD_NO, MARK
 from reelmart.jobs.keyed_facts import KEY, KEYED_PAYMENT
 from reelmart.jobs.report import failures_reported, log
@@ -86,10 +86,12 @@ def correct_frozen_facts(source: Source, warehouse: Warehouse) -> dict[str, Corr
         if drift and drift.share < MAX_SUSPECT_SHARE:
             moments = digests.moments(drift)
             source = _narrowed(source, moments, scratch)
-        jobs = {name: pool.submit(_correct, source, warehouse, name, moments) for name in FACTS}
+        scans = SharedScans()
+        jobs = {
+            name: pool.submit(_correct, source, warehouse, name, moments, scans) for name in FACTS
+        }
         corrections = {name: job.result() for name, job in jobs.items()}
-        dates = (warehouse.read(name).select("rental_date") for name in FACTS)
-        update_calendar(warehouse, union_by_name(dates))
+        update_calendar(warehouse, digests.fact_days())
         digests.save()
         return corrections
 
@@ -111,25 +113,26 @@ def _narrowed(source: Source, moments: DataFrame, scratch: Scratch) -> Source:
 
 
 def _correct(
-    source: Source, warehouse: Warehouse, name: str, moments: DataFrame | None
+    source: Source, warehouse: Warehouse, name: str, moments: DataFrame | None, scans: SharedScans
 ) -> Correction:
     table = warehouse.table(name)
     if not table.exists():
-        loaded = Correction(added=load_fact(source, warehouse, name).rows)
+        loaded = Correction(added=load_fact(source, warehouse, name, shared=scans).rows)
         if not warehouse.table("erased_accounts").exists():
             return loaded
         table = warehouse.table(name)
 
     with failures_reported(table):
         stored = table.read_with_file()
-        built = without_erased(warehouse, _with_ids(source, name, partition_of(table)))
+        built = _with_ids(source, name, partition_of(table), scans.samples(source))
+        built = without_erased(warehouse, built)
         shared = [field for field in stored.schema if field.name in built.columns]
         wanted = built.select(*(F.col(field.name).cast(field.dataType) for field in shared))
 
         progress, more = {}, {}
         if MARK in table.progress:
-            ids = table.progress[MARK], source.table("rental").agg(F.max("rental_id")).first()[0]
-            progress[MARK] = max((value for value in ids if value is not None), default=None)
+            new = scans.new_keys(source.table("rental"), "rental_id", table.progress[MARK])
+            progress[MARK] = new.up_to if new else table.progress[MARK]
         if LOAD_NO in stored.columns:
             progress[LOAD_NO] = table.progress.get(LOAD_NO, 0) + 1
             more[LOAD_NO] = F.lit(progress[LOAD_NO])
@@ -140,15 +143,18 @@ def _correct(
         return done
 
 
-def _with_ids(source: Source, name: str, partition: str | Column) -> DataFrame:
+def _with_ids(
+    source: Source, name: str, partition: str | Column, samples: facts.Samples
+) -> DataFrame:
     """A fact with the ids of rental and payment, which one that is loaded by key also stores."""
     payment = source.table("payment")
     if name == "fact_rental":
-        traced = traced_rentals(*source.tables(*TRACED_TABLES))
-        paid = join_payment_inner(traced, payment, KEYED_PAYMENT)
+        traced = traced_rentals(*source.tables(*TRACED_TABLES), keys_from=samples.rental)
+        paid = join_payment_inner(traced, payment, KEYED_PAYMENT, samples.payment)
         return facts.paid_fact_rows(paid, partition, also=KEY)
-    complete = facts.rental_keys(complete_rentals(*source.tables(*COMPLETE_TABLES)))
-    return tag_partition(join_payment_left(complete, payment, KEYED_PAYMENT), partition)
+    complete = complete_rentals(*source.tables(*COMPLETE_TABLES), keys_from=samples.rental)
+    joined = join_payment_left(facts.rental_keys(complete), payment, KEYED_PAYMENT, samples.payment)
+    return tag_partition(joined, partition)
 
 
 def _monthly_totals(warehouse: Warehouse, moment: str) -> DataFrame:

@@ -3,11 +3,12 @@
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
-from reelmart.jobs.incremental import KeyRange, incremental_load
+from reelmart.jobs.incremental import KeyRange, incremental_load, new_keys
 from reelmart.jobs.report import Written, rebuild
 from reelmart.operators.columns import PARTITION_COLUMN, STATIC_PARTITION, union_by_name
 from reelmart.plans import colocated, facts, snapshots
@@ -27,6 +28,30 @@ FACTS = {
 FROM_BUCKETS = {"fact_rental": colocated.fact_rental, "fact_rental_sql": colocated.fact_rental_sql}
 
 
+class SharedScans:
+    """The scans that come before a fact's joins, made once for all facts of one run.
+
+    The facts must take the same rentals from the same source. They may be loaded side by side.
+    """
+
+    def __init__(self):
+        self._lock = Lock()
+        self._keys, self._samples = {}, {}
+
+    def new_keys(self, rental: DataFrame, key: str, mark: int | None) -> KeyRange | None:
+        """`incremental.new_keys`, found once for the facts that stand at the same mark."""
+        with self._lock:
+            if mark not in self._keys:
+                self._keys[mark] = new_keys(rental, key, mark)
+            return self._keys[mark]
+
+    def samples(self, still: Source, rental_ids: str | None = None) -> facts.Samples:
+        """The samples of a frozen source's rentals and payments, narrowed as in `tables_for`."""
+        samples = facts.Samples.of(*tables_for(still, ("rental", "payment"), rental_ids))
+        with self._lock:
+            return self._samples.setdefault((still, rental_ids), samples)
+
+
 def load_fact(
     source: Source,
     warehouse: Warehouse,
@@ -34,24 +59,29 @@ def load_fact(
     monthly: bool = False,
     numbered: bool = False,
     up_to: int | None = None,
+    shared: SharedScans | None = None,
 ) -> Written:
     """Append to one of the two `FACTS` the rentals that earlier runs have not loaded.
 
     `monthly` gives a new table one folder per month in place of the single folder 'static'.
     `numbered` adds the column `load_no`. Rentals with an id above `up_to` wait for a later run.
+    A run that loads both facts gives them the same `shared`.
     """
     builder, table_names = FACTS[name]
+    find_keys = shared.new_keys if shared else new_keys
     rental = source.table("rental").where(KeyRange("rental_id", up_to=up_to).condition)
     with source.frozen(facts.SOURCE_COLUMNS) as still:
 
         def build(keys: KeyRange, partition: str | Column) -> DataFrame:
             if not isinstance(still, BucketedSource):
-                return builder(*tables_for(still, table_names, keys.condition), partition=partition)
+                tables = tables_for(still, table_names, keys.condition)
+                samples = shared.samples(still, keys.condition) if shared else facts.NO_SAMPLES
+                return builder(*tables, partition=partition, samples=samples)
             even, *hot = (tables_for(lane, table_names, keys.condition) for lane in still.lanes())
             parts = [FROM_BUCKETS[name](*even, partition=partition)]
             return union_by_name(parts + [builder(*lane, partition=partition) for lane in hot])
 
-        return _load(rental, warehouse.table(name), build, monthly, numbered)
+        return _load(rental, warehouse.table(name), build, monthly, numbered, find_keys)
 
 
 def load_fact_rental_joined(
@@ -88,7 +118,7 @@ def load_lifecycle(source: Source, warehouse: Warehouse) -> Written:
         return rebuild(warehouse.table("fact_rental_lifecycle"), lifecycle)
 
 
-def tables_for(source: Source, names: Sequence[str], rental_ids: str) -> list[DataFrame]:
+def tables_for(source: Source, names: Sequence[str], rental_ids: str | None) -> list[DataFrame]:
     """Rentals and payments narrowed by a condition on `rental_id`, and the lookups whole."""
     return [
         source.table(name, rental_ids if name in ("rental", "payment") else None) for name in names
@@ -115,6 +145,7 @@ def _load(
     build: Callable[[KeyRange, str | Column], DataFrame],
     monthly: bool,
     numbered: bool = False,
+    find_keys: Callable[[DataFrame, str, int | None], KeyRange | None] = new_keys,
 ) -> Written:
     if monthly and table.exists() and not is_monthly(table):
         raise ValueError(f"{table.path} was not created with monthly partitions")
@@ -125,4 +156,5 @@ def _load(
             return by_partition(build(keys, facts.month_partition()), PARTITION_COLUMN)
         return build(keys, STATIC_PARTITION)
 
-    return incremental_load(table, rental, "rental_id", new_facts, numbered, {MONTHLY: monthly})
+    progress = {MONTHLY: monthly}
+    return incremental_load(table, rental, "rental_id", new_facts, numbered, progress, find_keys)

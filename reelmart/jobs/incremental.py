@@ -60,17 +60,19 @@ def incremental_load(
     build: Callable[[KeyRange], DataFrame],
     numbered: bool = False,
     progress: Mapping | None = None,
+    find_keys: Callable[[DataFrame, str, int | None], KeyRange | None] = new_keys,
 ) -> Written:
     """Append what `build` makes of the new keys in `rows`, and advance the mark.
 
     `build` must read lookup tables whole, since a new row may refer to an old one. `numbered`
-    adds the column `load_no`, which counts the runs that found something new.
+    adds the column `load_no`, which counts the runs that found something new. Loads of the same
+    `rows` into several tables can share one scan for the new keys through `find_keys`.
     """
     with failures_reported(table):
         if table.exists() and MARK not in table.progress:
             raise ValueError(f"{table.path} has no mark; set one, or a load would double rows")
         mark = table.progress.get(MARK)
-        keys = new_keys(rows, key, mark)
+        keys = find_keys(rows, key, mark)
         if not keys and table.exists():
             return written(table, 0)
 

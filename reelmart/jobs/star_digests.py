@@ -10,14 +10,22 @@ digested by the id through which a rental reaches them.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.dates import day_of
+from reelmart.functions.dates import day_of, to_calendar_date
 from reelmart.jobs.facts import FACTS
 from reelmart.operators.columns import union_by_name
-from reelmart.operators.digests import Ranges, compare_digests, fit_shifts, named_digests
+from reelmart.operators.digests import (
+    Ranges,
+    added_up,
+    compare_digests,
+    fit_shifts,
+    named_digests,
+    still_fits,
+)
 from reelmart.operators.joins import with_keys
 from reelmart.plans.facts import SOURCE_COLUMNS
 from reelmart.scratch import Scratch
@@ -54,10 +62,11 @@ class StarDigests:
     def __init__(self, source: Source, warehouse: Warehouse, scratch: Scratch):
         self._warehouse, self._scratch = warehouse, scratch
         self._saved = warehouse.table("star_digests")
-        self._shifts = self._saved.progress.get(SHIFTS)
+        self._shifts = self._saved.progress.get(SHIFTS, {})
         self._tables = {n: source.table(n).select(*names) for n, names in SOURCE_COLUMNS.items()}
         self._tables["payment"] = self._tables["payment"].dropna(subset="rental_id")
-        self._of_sources = None
+        # What `drift` has learnt, so that `save` need not scan the sources again.
+        self._of_sources, self._well_cut = None, set()
 
     def drift(self) -> Drift | None:
         """What has changed since the digests were saved, or None if none were.
@@ -66,9 +75,15 @@ class StarDigests:
         """
         if not self._shifts:
             return None
-        now = self._scratch.materialize(self._digests(self._tables | self._stored()))
+        tables = self._tables | self._stored(*STORED)
+        now = self._scratch.materialize(_digests(tables, self._shifts))
         self._of_sources = now.where(~F.col("name").isin(*STORED))
         compared = compare_digests(self._saved.read(), now, ["name"]).collect()
+        self._well_cut = {
+            row.name
+            for row in compared
+            if row.name in self._tables and still_fits(self._shifts[row.name], row.rows, row.ranges)
+        }
         shares = [row.share for row in compared if row.name != "dim_date"]
         ranges = {row.name: row.differing for row in compared if row.differing}
         return Drift(ranges, max(shares, default=0))
@@ -77,11 +92,11 @@ class StarDigests:
         """Each distinct `rental_date`, null included, at which a fact may be wrong or missing."""
 
         def touched(name: str) -> Column:
-            return self._ranges(name).among(drift.ranges.get(name, []))
+            return _ranges(name, self._shifts).among(drift.ranges.get(name, []))
 
         rental = self._tables["rental"]
         hours = {number for name in ("rental", *FACTS) for number in drift.ranges.get(name, [])}
-        suspect = in_hours = self._ranges("rental").among(hours)
+        suspect = in_hours = _ranges("rental", self._shifts).among(hours)
         for name in KEYS.keys() - REACHED_THROUGH.keys():
             suspect |= touched(name)
         # A rental that was deleted or moved has left its old moment only in the facts.
@@ -93,25 +108,50 @@ class StarDigests:
         moments = union_by_name(rows.select("rental_date") for rows in found)
         return self._scratch.materialize(moments.distinct())
 
+    def fact_days(self) -> DataFrame:
+        """The days of both facts as `rental_date`, with repeats. The facts must be final by now.
+
+        The scan that finds them also makes the facts' digests for `save`.
+        """
+        return self._of_facts.select(F.col("day").alias("rental_date"))
+
     def save(self) -> None:
         """Declare the stored facts and calendar right for this source. Ranges grow with it."""
-        keys = {name: rows.select(_key(name)) for name, rows in self._tables.items()}
-        if (shifts := fit_shifts(keys)) != self._shifts or self._of_sources is None:
-            self._shifts = shifts
-            self._of_sources = self._digests(self._tables)
-        rows = self._of_sources.unionByName(self._digests(self._stored())).repartition(1)
+        shifts, of_sources = self._new_shifts, self._of_sources
+        if shifts != self._shifts or of_sources is None:
+            of_sources = _digests(self._tables, shifts)
+        of_calendar = _digests(self._stored("dim_date"), shifts)
+        rows = union_by_name([of_sources, added_up(self._of_facts), of_calendar]).repartition(1)
         old = self._saved.addresses(self._saved.files())
         self._saved.replace_files(old, rows, progress={SHIFTS: shifts})
 
-    def _stored(self) -> dict[str, DataFrame]:
-        tables = map(self._warehouse.table, STORED)
+    @cached_property
+    def _new_shifts(self) -> dict[str, int]:
+        """A fit scans its table, so only those that their ranges no longer suit get one."""
+        names = [name for name in self._tables if name not in self._well_cut]
+        keys = {name: self._tables[name].select(_key(name)) for name in names}
+        return self._shifts | (fit_shifts(keys) if keys else {})
+
+    @cached_property
+    def _of_facts(self) -> DataFrame:
+        """Digests per range and day. Both follow `rental_date`, so they stay few."""
+        day = to_calendar_date("rental_date")
+        return self._scratch.materialize(_digests(self._stored(*FACTS), self._new_shifts, day=day))
+
+    def _stored(self, *names: str) -> dict[str, DataFrame]:
+        tables = map(self._warehouse.table, names)
         return {table.name: table.read() for table in tables if table.exists()}
 
-    def _digests(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        return named_digests({name: (rows, self._ranges(name)) for name, rows in tables.items()})
 
-    def _ranges(self, name: str) -> Ranges:
-        return Ranges(_key(name), self._shifts[name if name in KEYS else "rental"])
+def _digests(
+    tables: Mapping[str, DataFrame], shifts: Mapping[str, int], **split_by: Column
+) -> DataFrame:
+    ranged = {name: (rows, _ranges(name, shifts)) for name, rows in tables.items()}
+    return named_digests(ranged, **split_by)
+
+
+def _ranges(name: str, shifts: Mapping[str, int]) -> Ranges:
+    return Ranges(_key(name), shifts[name if name in KEYS else "rental"])
 
 
 def _key(name: str) -> Column:

@@ -52,13 +52,22 @@ class Ranges:
         return F.getbit(bitmap[F.shiftright(self.number, 6)], self.number.bitwiseAND(63)) == 1
 
 
-def named_digests(tables: Mapping[str, tuple[DataFrame, Ranges]]) -> DataFrame:
-    """Per `name` of a table and `range` that has rows, the `DIGEST` of all their columns."""
+def named_digests(tables: Mapping[str, tuple[DataFrame, Ranges]], **split_by: Column) -> DataFrame:
+    """Per `name` of a table and `range` that has rows, the `DIGEST` of all their columns.
+
+    With `split_by`, a range gets a row for each value of these columns; see `added_up`.
+    """
+    more = [value.alias(name) for name, value in split_by.items()]
     hashed = union_by_name(
-        rows.select(F.lit(name).alias("name"), ranges.number.alias("range"), _row_hash(rows))
+        rows.select(F.lit(name).alias("name"), ranges.number.alias("range"), _row_hash(rows), *more)
         for name, (rows, ranges) in tables.items()
     )
-    return hashed.groupBy("name", "range").agg(*_sums(F.col("hash")))
+    return hashed.groupBy("name", "range", *split_by).agg(*_sums(F.col("hash")))
+
+
+def added_up(parts: DataFrame) -> DataFrame:
+    """The digests of whole ranges, from those that `named_digests` has split."""
+    return parts.groupBy("name", "range").agg(*(F.try_sum(name).alias(name) for name in DIGEST))
 
 
 def digest_of(rows: DataFrame) -> list[Column]:
@@ -78,19 +87,33 @@ def fit_shifts(keys: Mapping[str, DataFrame]) -> dict[str, int]:
     shifts = dict.fromkeys(keys, 0)
     for name, count, cuts in spreads.collect():
         if steps := [high - low for low, high in pairwise(cuts or []) if high > low]:
-            ranges = min(max(count // ROWS_PER_RANGE, RANGES_AIMED_AT[0]), RANGES_AIMED_AT[1])
+            ranges = _ranges_aimed_at(count)
             shifts[name] = max(0, math.ceil(math.log2(median(steps) * QUANTILES / ranges)))
     return shifts
 
 
+def still_fits(shift: int, rows: int, ranges: int) -> bool:
+    """Whether a `shift` that spreads so many `rows` over so many `ranges` needs no new fit.
+
+    A fit gives from half of the ranges it aims at to all of them, and this allows a factor of two.
+    """
+    aim = _ranges_aimed_at(rows)
+    return ranges <= 2 * aim and (shift == 0 or ranges >= aim / 4)
+
+
 def compare_digests(before: DataFrame, after: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per value of `by`: the `differing` ranges, and the `share` of all rows that lies in them."""
+    """Per value of `by`: the `differing` ranges, and the `share` of all rows that lies in them.
+
+    `ranges` and `rows` count all that was compared, taking each range from its fuller side.
+    """
     agree = [(F.count(name) == 2) & (F.min(name) == F.max(name)) for name in DIGEST]
     ranges = before.unionByName(after).groupBy(*by, "range")
     ranges = ranges.agg((agree[0] & agree[1] & agree[2]).alias("same"), F.max("rows").alias("rows"))
     return ranges.groupBy(*by).agg(
         F.collect_list(F.when(~F.col("same"), F.col("range"))).alias("differing"),
         (F.sum((~F.col("same")).cast("int") * F.col("rows")) / F.sum("rows")).alias("share"),
+        F.count("*").alias("ranges"),
+        F.sum("rows").alias("rows"),
     )
 
 
@@ -103,6 +126,10 @@ def where_they_differ(old: DataFrame, new: DataFrame, key: Column) -> tuple[Data
     return old.where(differs), new.where(differs)
 
 
+def _ranges_aimed_at(rows: int) -> int:
+    return min(max(rows // ROWS_PER_RANGE, RANGES_AIMED_AT[0]), RANGES_AIMED_AT[1])
+
+
 def _row_hash(rows: DataFrame) -> Column:
     values = [
         F.to_json(f"`{name}`") if "map<" in kind else F.col(f"`{name}`")

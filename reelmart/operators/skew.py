@@ -8,6 +8,7 @@ are found by count and salted here, and adaptive execution is left with the luke
 import math
 from collections.abc import Sequence
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +55,18 @@ class KeySample:
         }
 
 
+class SharedKeySample(KeySample):
+    """A sample that several threads use. The first to ask scans, and the others wait for it."""
+
+    def __init__(self, rows: DataFrame, *keys: str | Sequence[str]):
+        super().__init__(rows, *keys)
+        self._lock = Lock()
+
+    def hot(self, key: Sequence[str]) -> list[int]:
+        with self._lock:
+            return super().hot(key)
+
+
 def hot_share(rows: DataFrame) -> float:
     return min(HOT_SHARE, 1 / shuffle_partitions(rows))
 

@@ -1,12 +1,14 @@
 """The two rental fact tables. Neither contains the other; see `reelmart.plans.rentals`."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import date_key, month_label
 from reelmart.operators.columns import STATIC_PARTITION, tag_partition
+from reelmart.operators.skew import KeySample, SharedKeySample
 from reelmart.plans.lookups import join_payment_inner, join_payment_left
 from reelmart.plans.rentals import complete_rentals, traced_rentals
 
@@ -32,6 +34,25 @@ EXTRACT_SCHEMA = """
 """
 
 
+@dataclass(frozen=True)
+class Samples:
+    """Where a fact's joins find their hot keys. Without a sample, a join takes its own."""
+
+    rental: KeySample | None = None
+    payment: KeySample | None = None
+
+    @classmethod
+    def of(cls, rental: DataFrame, payment: DataFrame) -> "Samples":
+        """Samples that serve both facts. Neither is taken unless a join needs it."""
+        return cls(
+            SharedKeySample(rental, "staff_id", "inventory_id", "customer_id"),
+            SharedKeySample(payment.where(F.col("rental_id").isNotNull()), "rental_id"),
+        )
+
+
+NO_SAMPLES = Samples()
+
+
 def paid_rentals_extract(own_name: Callable[[str], str] = str, where: str = "1 = 1") -> str:
     """The join of the paid-rental fact in standard SQL, for a source database to compute.
 
@@ -62,10 +83,12 @@ def fact_rental(
     staff: DataFrame,
     store: DataFrame,
     partition: str | Column = STATIC_PARTITION,
+    samples: Samples = NO_SAMPLES,
 ) -> DataFrame:
     """The paid-rental fact: one row per traced rental and payment."""
+    traced = traced_rentals(rental, inventory, staff, store, samples.rental)
     # Payments multiply rows, so they are joined last.
-    joined = join_payment_inner(traced_rentals(rental, inventory, staff, store), payment)
+    joined = join_payment_inner(traced, payment, keys_from=samples.payment)
     return paid_fact_rows(joined, partition)
 
 
@@ -94,17 +117,24 @@ def fact_rental_sql(
     staff: DataFrame,
     store: DataFrame,
     partition: str | Column = STATIC_PARTITION,
+    samples: Samples = NO_SAMPLES,
 ) -> DataFrame:
     """The all-rental fact: one row per complete rental and payment, or one if it is unpaid."""
-    complete = complete_rentals(rental, inventory, film, customer, staff, store)
-    return all_fact_rows(complete, payment, partition)
+    complete = complete_rentals(
+        rental, inventory, film, customer, staff, store, keys_from=samples.rental
+    )
+    return all_fact_rows(complete, payment, partition, samples)
 
 
 def all_fact_rows(
-    complete: DataFrame, payment: DataFrame, partition: str | Column = STATIC_PARTITION
+    complete: DataFrame,
+    payment: DataFrame,
+    partition: str | Column = STATIC_PARTITION,
+    samples: Samples = NO_SAMPLES,
 ) -> DataFrame:
     """The rows of the all-rental fact for rentals that are known to be complete."""
-    return tag_partition(join_payment_left(rental_keys(complete), payment), partition)
+    joined = join_payment_left(rental_keys(complete), payment, keys_from=samples.payment)
+    return tag_partition(joined, partition)
 
 
 def rental_keys(complete: DataFrame, also: Sequence[str] = ()) -> DataFrame:

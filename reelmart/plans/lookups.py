@@ -75,7 +75,10 @@ def join_payment_inner(
 
 
 def join_payment_left(
-    rental: DataFrame, payment: DataFrame, columns: Sequence[str] = PAYMENT_COLUMNS
+    rental: DataFrame,
+    payment: DataFrame,
+    columns: Sequence[str] = PAYMENT_COLUMNS,
+    keys_from: KeySample | None = None,
 ) -> DataFrame:
     """One row per rental and payment, and one with null payment columns per unpaid rental.
 
@@ -85,7 +88,7 @@ def join_payment_left(
     """
     # With the same filter on both branches, they share the shuffles that produced the rentals.
     rental = rental.where(F.col("rental_id").isNotNull())
-    sample = KeySample(payment.where(F.col("rental_id").isNotNull()), "rental_id")
+    sample = keys_from or KeySample(payment.where(F.col("rental_id").isNotNull()), "rental_id")
     if not sample.hot(["rental_id"]):
         joined = rental.join(payment.select("rental_id", *columns), "rental_id", "left")
         return joined.select(*rental.columns, *columns)

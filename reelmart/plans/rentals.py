@@ -42,9 +42,13 @@ def with_film(
 
 
 def traced_rentals(
-    rental: DataFrame, inventory: DataFrame, staff: DataFrame, store: DataFrame
+    rental: DataFrame,
+    inventory: DataFrame,
+    staff: DataFrame,
+    store: DataFrame,
+    keys_from: KeySample | None = None,
 ) -> DataFrame:
-    sample = KeySample(rental, "staff_id", "inventory_id")
+    sample = keys_from or KeySample(rental, "staff_id", "inventory_id")
     return join_inventory(credit_store(rental, staff, store, sample), inventory, keys_from=sample)
 
 
@@ -56,8 +60,9 @@ def complete_rentals(
     staff: DataFrame,
     store: DataFrame,
     film_columns: Sequence[str] = (),
+    keys_from: KeySample | None = None,
 ) -> DataFrame:
-    sample = KeySample(rental, "staff_id", "inventory_id", "customer_id")
+    sample = keys_from or KeySample(rental, "staff_id", "inventory_id", "customer_id")
     credited = credit_store(rental, staff, store, sample)
     filmed = with_film(credited, inventory, film, film_columns, sample)
     return join_customer(filmed, customer, sample)

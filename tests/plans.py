@@ -1,6 +1,11 @@
 """What Spark did to compute a frame."""
 
-from pyspark.sql import DataFrame
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from unittest.mock import patch
+
+from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.operators.sizes import leaves
 
@@ -16,3 +21,18 @@ def rows_scanned(rows: DataFrame) -> int:
     rows.collect()
     (scan,) = leaves(rows._jdf.queryExecution().executedPlan())
     return scan.metrics().apply("numOutputRows").value()
+
+
+@contextmanager
+def sampled_keys(spark: SparkSession) -> Iterator[list[set[str]]]:
+    """For each scan that looks for hot keys during the block, the columns that it hashes."""
+    kind = type(spark.range(0))
+    scans, sample = [], kind.sample
+
+    def recorded(rows: DataFrame, **options) -> DataFrame:
+        hashes = rows._jdf.queryExecution().analyzed().expressions().toString()
+        scans.append(set(re.findall(r"(\w+)#\d+L?,", hashes)))
+        return sample(rows, **options)
+
+    with patch.object(kind, "sample", recorded):
+        yield scans

@@ -5,13 +5,14 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.jobs import corrections, facts, incremental, keyed_facts, star
+from reelmart.jobs import corrections, facts, incremental, keyed_facts, star, star_digests
 from reelmart.operators import digests
 from reelmart.sources import FrameSource
 from reelmart.storage.merge import Correction
 from reelmart.storage.table import Table
 from tests.compare import rows_of
 from tests.faults import Crash, crash_after_publishing, crash_at_move, data_files
+from tests.plans import sampled_keys
 from tests.tables import at, payment, rental, shop, small
 
 RENTALS = 200
@@ -49,6 +50,14 @@ def edited() -> dict[str, list[dict]]:
     return tables
 
 
+def untidy(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    """The same tables with repeated ids, null keys and an undated rental."""
+    tables = {name: [*rows, rows[-1]] for name, rows in tables.items()}
+    tables["rental"] += [rental(300, None), rental(301, customer_id=None)]
+    tables["payment"] += [payment(900, None), payment(901, 300, None), payment(902, 301)]
+    return tables
+
+
 def assert_equals_full_build(warehouse, source):
     """As a plain Parquet reader sees the folders."""
     days = set()
@@ -192,3 +201,51 @@ def test_a_narrow_condition_is_joined_to_few_stored_ids(spark, settings, warehou
     with patch.object(keyed_facts, "narrow_to", counted):
         assert keyed_facts.load_paid_facts(source, warehouse, "film_id IN (2, 3)").rows == 2
     assert narrowed == [2]
+
+
+def test_both_facts_of_a_refresh_share_the_scans_before_their_joins(spark, settings, warehouse):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for tables, mark in ((chain(), RENTALS - 1), (untidy(edited()), 301)):
+        source = shop(spark, **tables)
+        with (
+            sampled_keys(spark) as sampled,
+            patch.object(facts, "new_keys", wraps=incremental.new_keys) as new_keys,
+        ):
+            star.refresh_star(source, warehouse)
+        assert sum(keys >= {"staff_id", "inventory_id"} for keys in sampled) == 1
+        assert sampled.count({"rental_id"}) == 1
+        assert new_keys.call_count == 1
+        assert {warehouse.table(name).progress[incremental.MARK] for name in facts.FACTS} == {mark}
+        assert_equals_full_build(warehouse, source)
+
+
+@pytest.mark.parametrize("tables", [untidy(chain()), {"rental": [], "payment": []}])
+def test_the_calendar_takes_its_days_from_the_scan_for_digests(spark, warehouse, tables):
+    source, read, update = shop(spark, **tables), [], corrections.update_calendar
+
+    def recorded(warehouse, dates):
+        read.append(dates.inputFiles())
+        return update(warehouse, dates)
+
+    with patch.object(corrections, "update_calendar", recorded):
+        star.refresh_star(source, warehouse)
+        # The digests that were added up from days equal whole ones, so this run finds no news.
+        star.refresh_star(source, warehouse)
+    assert len(read) == 1 and warehouse.root not in str(read)
+    assert warehouse.read("dim_date").count() == (RENTALS + 1 if tables["rental"] else 0)
+
+
+def test_only_a_table_that_has_outgrown_its_ranges_is_fitted_again(spark, warehouse):
+    def with_accounts(count: int) -> FrameSource:
+        accounts = [{"customer_id": i} for i in range(count)]
+        return shop(spark, rental=[rental(1)], payment=[payment(1, 1)], rental_customer=accounts)
+
+    corrections.correct_facts(with_accounts(500), warehouse)
+    with patch.object(star_digests, "fit_shifts", wraps=digests.fit_shifts) as fit:
+        corrections.correct_facts(with_accounts(600), warehouse)
+        assert not fit.called
+        corrections.correct_facts(with_accounts(6_000), warehouse)
+        assert [list(call.args[0]) for call in fit.call_args_list] == [["rental_customer"]]
+    assert warehouse.table("star_digests").progress[star_digests.SHIFTS]["rental_customer"] == 3
+    with crash_at_move(0):
+        corrections.correct_facts(with_accounts(6_000), warehouse)
