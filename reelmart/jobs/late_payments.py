fact_late_payment_merge: work out a delivery's rentals once per merge

Symptom: Merging a delivery read its payments nine times and the stored fact twice, and found the rows to remove twice.
Evidence: On 0.07 GB the three loads read 75,414,197 rows in 116 scans. The delivery's rental ids were rebuilt from the payments for the partition list and for every count, broadcast, sample and join.
Fix: One pass stores each delivered rental id with its number of payments, and later steps take ids, partitions and hot keys from that. The narrowed history, released payments and settled placeholders are also computed once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1348 -> 1200 s, shuffle 5.30 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 8.68 -> 5.73 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4860 -> 3978 s, shuffle 31.90 -> 26.21 GB, spill 0.00 -> 0.00 GB, read 52.24 -> 34.99 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 940 -> 839 MB; with hot keys, at 1 GB of input CPU 1431 -> 1192 s, shuffle 5.27 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 8.65 -> 5.69 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -9,6 +9,7 @@ from reelmart.functions.dates import month_label
 from reelmart.jobs.report import Written, failures_reported, written
 from reelmart.operators.columns import union_by_name
 from reelmart.operators.joins import join_lookup, narrow_to, shuffled_if_large
+from reelmart.operators.skew import KeyCounts, KeySample
 from reelmart.plans import facts
 from reelmart.plans.lookups import PAYMENT_COLUMNS, unpaid
 from reelmart.plans.rentals import COMPLETE_TABLES, complete_rentals
@@ -42,13 +43,8 @@ def merge_delivery(
     table, held = warehouse.table("fact_rental_payment"), warehouse.table("held_payments")
     with failures_reported(table), source.frozen(facts.SOURCE_COLUMNS) as still:
         complete = complete_rentals(rental, *still.tables(*COMPLETE_TABLES[1:]))
-        scope = None
-        if table.exists():
-            ids = rental.select("rental_id").union(payment.select("rental_id")).dropna()
-            buckets = ids.select(_id_bucket()).distinct().collect()
-            scope = F.col(ID_BUCKET).isin([bucket for (bucket,) in buckets])
         rentals = facts.rental_keys(complete)
-        rows = match_payments(table, held, rentals, payment, finish, scope=scope)
+        rows = match_payments(table, held, rentals, payment, finish, bucket=_id_bucket())
         return written(table, rows)
 
 
@@ -65,6 +61,7 @@ def match_payments(
     finish: Callable[[DataFrame], DataFrame],
     matches: Column | None = None,
     scope: Column | None = None,
+    bucket: Column | None = None,
 ) -> int:
     """Keep `table` equal to all rentals so far, left-joined to all payments so far.
 
@@ -74,30 +71,38 @@ def match_payments(
 
     `matches` is a further join condition. `scope` narrows the stored rows to those that this
     delivery can concern; if `held` is partitioned, which is by month of payment, it narrows those
-    too. `finish` adds the table's own columns. Returns the rows written.
+    too. For a table that is partitioned by an expression of `rental_id`, give that as `bucket`, and
+    only the delivery's partitions are read. `finish` adds the table's own columns. Returns the rows
+    written.
     """
     payments = payments.where(F.col("rental_id").isNotNull()).select(_PAYMENT)
     with Scratch(table.spark) as scratch:
         rentals = scratch.materialize(rentals)
         scope = F.lit(True) if scope is None else scope
-        delivered = rentals.select("rental_id").union(payments.select("rental_id"))
-        waiting = _no_rows(payments)
+        delivered, hot = None, KeySample(payments, "rental_id")
+        if table.exists() or held.exists():
+            # One pass over the delivery tells all later steps which rentals it concerns.
+            counts = scratch.materialize(_payments_per_rental(rentals, payments))
+            delivered, hot = counts.select("rental_id"), KeyCounts(counts, "rental_id", "payments")
+
+        waiting = released = _no_rows(payments)
         if held.exists():
             waiting = held.read_with_file().where(scope if held.partition_by else F.lit(True))
             # Every later use would otherwise build and broadcast the delivery's keys again.
             waiting = scratch.materialize(narrow_to(waiting, delivered))
-        released = _by_rental(waiting, _ids(rentals), "left_semi")
+            released = scratch.materialize(_by_rental(waiting, _ids(rentals), "left_semi"))
 
         stored = _no_rows(rentals.withColumn("payment_id", F.lit(None).cast("long")))
         if table.exists():
-            in_scope = narrow_to(table.read_with_file().where(scope), delivered)
-            found = _by_rental(in_scope, _ids(rentals, payments), "left_semi")
-            stored = scratch.materialize(found.select(stored.columns))
+            history = table.read_with_file().where(scope & _in_buckets(table, delivered, bucket))
+            # The join reads its rows twice, for hot keys too, and the history is read only once.
+            near = scratch.materialize(narrow_to(history, delivered).select(stored.columns))
+            stored = scratch.materialize(_by_rental(near, delivered, "left_semi"))
         known = _known_rentals(rentals, stored)
 
         offered = payments.unionByName(released.select(_PAYMENT)).dropDuplicates(["payment_id"])
         fresh = _not_in(offered, stored, "payment_id")
-        placed = scratch.materialize(_by_rental(fresh, known.drop(FILE), "left", payments))
+        placed = scratch.materialize(_by_rental(fresh, known.drop(FILE), "left", hot))
         has_rental = F.col("is_new").isNotNull()
         paid = placed.where(has_rental if matches is None else has_rental & matches)
 
@@ -110,8 +115,12 @@ def match_payments(
                 return 0
 
         placeholders = unpaid(known.where("is_new"), paid)
-        paid_ids = shuffled_if_large(_ids(paid))
-        settled = known.where(F.col(FILE).isNotNull()).join(paid_ids, "rental_id", "left_semi")
+        settled = _no_rows(rentals)
+        if table.exists():
+            # Only stored rentals have placeholders, so the delivered ones need not be grouped.
+            owing = _known_rentals(rentals.limit(0), stored).where(F.col(FILE).isNotNull())
+            settled = owing.join(shuffled_if_large(_ids(paid)), "rental_id", "left_semi")
+            settled = scratch.materialize(settled.select("rental_id", FILE))
         row_count = delete_and_insert(
             table,
             settled.withColumn("payment_id", F.lit(None).cast("long")),
@@ -126,6 +135,21 @@ def match_payments(
         return row_count
 
 
+def _payments_per_rental(rentals: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each `rental_id` that either frame has, with the number of its `payments`."""
+    marked = payments.select("rental_id", F.lit(True).alias("is_payment"))
+    both = union_by_name([rentals.select("rental_id"), marked])
+    return both.groupBy("rental_id").agg(F.count("is_payment").alias("payments"))
+
+
+def _in_buckets(table: Table, ids: DataFrame, bucket: Column | None) -> Column:
+    """A condition for the partitions that hold these ids, which is all without a `bucket`."""
+    if bucket is None:
+        return F.lit(True)
+    buckets = ids.dropna().select(bucket).distinct().collect()
+    return F.col(table.partition_by).isin([value for (value,) in buckets])
+
+
 def _known_rentals(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per rental: whether it `is_new`, and the file of its placeholder if it has one."""
     details = [name for name in delivered.columns if name != "rental_id"]
@@ -138,7 +162,7 @@ def _known_rentals(delivered: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _by_rental(
-    payments: DataFrame, rentals: DataFrame, how: str, keys_from: DataFrame | None = None
+    payments: DataFrame, rentals: DataFrame, how: str, keys_from: KeySample | None = None
 ) -> DataFrame:
     return join_lookup(
         payments, rentals, "rental_id", how, spread_by="payment_id", keys_from=keys_from

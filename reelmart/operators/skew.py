@@ -21,6 +21,7 @@ SALT = "_salt"
 HOT_SHARE = 0.01
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 5
+MIN_HOT_ROWS = round(MIN_SAMPLED_ROWS / SAMPLE_FRACTION)
 
 
 class KeySample:
@@ -67,6 +68,25 @@ class SharedKeySample(KeySample):
             return super().hot(key)
 
 
+class KeyCounts(KeySample):
+    """The hot values of a key whose rows have been counted already, so that none need be sampled.
+
+    `counts` has a row per value with its `count`, and may leave out those below MIN_HOT_ROWS.
+    """
+
+    def __init__(self, counts: DataFrame, key: str | Sequence[str], count: str):
+        super().__init__(counts, key)
+        self._count = F.col(count)
+
+    @cached_property
+    def _hot(self) -> dict[tuple[str, ...], list[int]]:
+        (key,) = self._keys
+        # Salting repeats a lookup row for each partition, which a rarer value would not repay.
+        frequent = self.rows.where(self._count >= max(MIN_HOT_ROWS, shuffle_partitions(self.rows)))
+        hottest = frequent.orderBy(self._count.desc()).limit(math.ceil(1 / hot_share(self.rows)))
+        return {key: [hashed for (hashed,) in hottest.select(F.xxhash64(*key)).collect()]}
+
+
 def hot_share(rows: DataFrame) -> float:
     return min(HOT_SHARE, 1 / shuffle_partitions(rows))
 

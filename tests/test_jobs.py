@@ -263,6 +263,35 @@ def test_the_keys_of_a_delivery_are_not_broadcast_again_for_each_write(spark, wa
     assert merged(warehouse) == BOTH_MERGED
 
 
+def test_a_delivery_reads_its_payments_only_twice(spark, warehouse, settings):
+    deliver(spark, warehouse, 1, *FIRST_DELIVERY)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rentals, payments = SECOND_DELIVERY
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    paid = frame(spark, "payment", payments)
+    delivery = frame(spark, "rental", rentals), paid.mapInArrow(counted, paid.schema)
+    late_payments.merge_delivery(shop(spark), warehouse, *delivery, 2)
+    assert rows_read.value == 2 * len(payments)
+    assert merged(warehouse) == BOTH_MERGED
+
+
+def test_empty_deliveries_repeated_ids_and_null_keys_are_merged(spark, warehouse):
+    deliver(spark, warehouse, 1, [], [])
+    rentals = [rental(1), rental(1), rental(2, None), rental(None), rental(3, customer_id=None)]
+    deliver(spark, warehouse, 2, rentals, [payment(10, 1), payment(10, 1), payment(90, None)])
+    assert deliver(spark, warehouse, 3, [], []).rows == 0
+    late = [payment(20, 2, None, None), payment(20, 2, None, None), payment(30, 3)]
+    deliver(spark, warehouse, 4, [rental(1, "2020-01-01"), rental(2**40)], late)
+    assert merged(warehouse) == [(None, None, 2), (1, 10, 2), (2, 20, 4), (2**40, None, 4)]
+    assert rows_of(warehouse.read("held_payments").select("payment_id")) == [(30,)]
+
+
 def test_a_delivery_stopped_between_its_two_tables_can_be_repeated(spark, warehouse):
     deliver(spark, warehouse, 1, *FIRST_DELIVERY)
     with pytest.raises(Crash), crash_after_publishing():

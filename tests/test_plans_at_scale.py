@@ -12,7 +12,7 @@ from reelmart.jobs.facts import tables_for
 from reelmart.jobs.incremental import KeyRange
 from reelmart.operators import joins
 from reelmart.operators.joins import join_lookup, join_null_safe, narrow_to, split_by_keys
-from reelmart.operators.skew import KeySample, hot_share, numbered_copies
+from reelmart.operators.skew import KeyCounts, KeySample, hot_share, numbered_copies
 from reelmart.operators.sql import sql_over_frames
 from reelmart.plans import calendar, facts, lookups, rentals
 from reelmart.reports import queries as reports
@@ -181,6 +181,17 @@ def test_salting_spreads_a_hot_key_and_changes_no_result(spark, no_adaptive_help
     assert largest_task_share(joined) < 0.1
 
 
+@pytest.mark.parametrize("hot", [0, None])
+def test_counts_spread_a_hot_key_as_a_sample_does(spark, no_adaptive_help, hot):
+    key = F.when(F.col("key") > 0, F.col("key")).otherwise(hot)
+    rows, lookup = hot_rows(spark, "key").withColumn("key", key), spark.range(1500).toDF("key")
+    counts = KeyCounts(rows.groupBy("key").count(), "key", "count")
+    joined = join_lookup(rows, lookup, "key", "left", spread_by="amount", keys_from=counts)
+    assert len(counts.hot(["key"])) == 1
+    assert rows_of(joined) == rows_of(rows)
+    assert largest_task_share(joined) < 0.1
+
+
 def test_a_huge_count_is_expanded_by_many_tasks(spark, no_adaptive_help):
     counts = small(spark, [("hot", 5000), ("few", 2), ("none", 0)], "name string, n long")
     copies = numbered_copies(counts, F.col("n"), "copy", block=30).select("name", "copy")
