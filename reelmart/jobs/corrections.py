@@ -137,8 +137,11 @@ def _correct(
             progress[LOAD_NO] = table.progress.get(LOAD_NO, 0) + 1
             more[LOAD_NO] = F.lit(progress[LOAD_NO])
 
-        suspects = stored if moments is None else with_keys(stored, moments)
-        done = reconcile(table, suspects, wanted, lambda rows: rows.withColumns(more), progress)
+        is_whole = moments is None
+        suspects = stored if is_whole else with_keys(stored, moments)
+        done = reconcile(
+            table, suspects, wanted, lambda rows: rows.withColumns(more), progress, is_whole
+        )
         log.info("Removed %d rows from %s and added %d", done.removed, table.path, done.added)
         return done
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from reelmart.functions.money import MONEY, money_sum
 from reelmart.jobs.corrections import correct_frozen_facts, require_correctable
 from reelmart.jobs.dimensions import DIMENSIONS, load_dim_date, load_dimension
 from reelmart.jobs.erasure import without_erased
-from reelmart.jobs.facts import FACTS, load_fact
+from reelmart.jobs.facts import FACTS, SharedScans, load_fact
 from reelmart.jobs.publish import PublishedStar
 from reelmart.jobs.report import Written, failures_reported, rebuild, written
 from reelmart.jobs.star_digests import StarDigests
@@ -54,10 +55,11 @@ def load_star(
     source: Source, warehouse: Warehouse, facts: Sequence[str], monthly: bool = False
 ) -> None:
     """Load the named facts and the dimensions, and then the calendar from those facts."""
+    load_one = partial(load_fact, source, warehouse, monthly=monthly, shared=SharedScans())
     # These loads are independent, and side by side they keep the cluster busy.
     with ThreadPoolExecutor(len(facts) + len(DIMENSIONS)) as pool:
         loads = [
-            *(pool.submit(load_fact, source, warehouse, name, monthly) for name in facts),
+            *(pool.submit(load_one, name) for name in facts),
             *(pool.submit(_load_checked, source, warehouse, name) for name in DIMENSIONS),
         ]
     for load in loads:

@@ -27,8 +27,13 @@ def snapshot_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     )
 
 
-def count_differences(stored: DataFrame, expected: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The combinations of `columns` that the two frames hold a different number of times."""
+def count_differences(
+    stored: DataFrame, expected: DataFrame, columns: Sequence[str], keep_from: int | None = None
+) -> DataFrame:
+    """The combinations of `columns` that the two frames hold a different number of times.
+
+    Those that are stored at least `keep_from` times are listed even if their counts agree.
+    """
     tagged = stored.select(*columns, F.lit(True).alias("is_stored")).unionByName(
         expected.select(*columns, F.lit(False).alias("is_stored"))
     )
@@ -36,4 +41,7 @@ def count_differences(stored: DataFrame, expected: DataFrame, columns: Sequence[
         F.count_if("is_stored").alias("stored_count"),
         F.count_if(~F.col("is_stored")).alias("expected_count"),
     )
-    return counts.where(F.col("stored_count") != F.col("expected_count"))
+    listed = F.col("stored_count") != F.col("expected_count")
+    if keep_from is not None:
+        listed |= F.col("stored_count") >= keep_from
+    return counts.where(listed)

@@ -60,13 +60,13 @@ def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return split_by_keys(rows, keys)[0]
 
 
-def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def with_keys(rows: DataFrame, keys: DataFrame, keys_from: KeySample | None = None) -> DataFrame:
     """Exactly the rows whose values are among the distinct `keys`, with null as a value.
 
     Only those rows are shuffled, and not even they if the keys are few.
     """
     near = rows if is_small(keys) else narrow_to(rows, keys)
-    return join_lookup(near, keys, keys.columns, "left_semi", null_safe=True)
+    return join_lookup(near, keys, keys.columns, "left_semi", null_safe=True, keys_from=keys_from)
 
 
 def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:

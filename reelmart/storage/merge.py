@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegralType
 from reelmart.operators.changes import count_differences
 from reelmart.operators.digests import where_they_differ
 from reelmart.operators.joins import join_lookup, latest_per_key, narrow_to, with_keys
-from reelmart.operators.skew import is_small, numbered_copies
+from reelmart.operators.skew import MIN_HOT_ROWS, KeyCounts, is_small, numbered_copies
 from reelmart.scratch import Scratch
 from reelmart.storage.table import FILE, POSITION, Table
 from reelmart.storage.writers import by_partition
@@ -68,16 +68,20 @@ def reconcile(
     wanted: DataFrame,
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     progress: Mapping | None = None,
+    is_whole: bool = False,
 ) -> Correction:
     """Make the part `stored` of a table that has no key equal to `wanted`, in one change.
 
     Rows are compared in the columns of `wanted`, by how often they occur. `stored` comes from
     `Table.read_with_file`, and has either all of some equal rows or none. `finish` adds the table's
     other columns to new rows. Neither rows nor `progress` are written if nothing differs.
+
+    The comparison also tells which rows of `stored` are hot. If that part `is_whole`, with all rows
+    of the table, the files to rewrite need not be sampled for them either.
     """
     columns, have, need = wanted.columns, F.col("stored_count"), F.col("expected_count")
     with Scratch(table.spark) as scratch:
-        differences = scratch.materialize(count_differences(stored, wanted, columns))
+        differences = scratch.materialize(count_differences(stored, wanted, columns, MIN_HOT_ROWS))
         gaps = (F.sum(F.greatest(gap, F.lit(0))) for gap in (have - need, need - have))
         removed, added = (count or 0 for count in differences.agg(*gaps).first())
         if not removed and not added:
@@ -88,8 +92,9 @@ def reconcile(
         copies = F.when(have > need, need).otherwise(need - have)
         incoming = finish(numbered_copies(differences, copies, "_copy").select(columns))
         surplus = differences.where(have > need).select(columns)
-        files = _files_of(with_keys(stored, surplus)) if removed else []
-        _replace_rows(table, files, surplus, incoming, progress)
+        hot = KeyCounts(differences, columns, "stored_count")
+        files = _files_of(with_keys(stored, surplus, hot)) if removed else []
+        _replace_rows(table, files, surplus, incoming, progress, hot if is_whole else None)
         return Correction(removed, added)
 
 
@@ -168,11 +173,13 @@ def _replace_rows(
     keys: DataFrame | None,
     incoming: DataFrame,
     progress: Mapping | None = None,
+    hot: KeyCounts | None = None,
 ) -> int:
     """Remove the rows with these keys from these files, and add `incoming`."""
 
     def rows_of(some: Iterable[str], how: str) -> DataFrame:
-        return join_lookup(table.read_files(some), keys, keys.columns, how, null_safe=True)
+        stored = table.read_files(some)
+        return join_lookup(stored, keys, keys.columns, how, null_safe=True, keys_from=hot)
 
     rows, worn, hidden = by_partition(incoming, table.partition_by), files, None
     if not table.masking:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from reelmart.jobs import corrections, facts, incremental, keyed_facts, star, star_digests
 from reelmart.operators import digests
 from reelmart.sources import FrameSource
+from reelmart.storage import merge
 from reelmart.storage.merge import Correction
-from reelmart.storage.table import Table
+from reelmart.storage.table import FILE, Table
 from tests.compare import rows_of
 from tests.faults import Crash, crash_after_publishing, crash_at_move, data_files
 from tests.plans import sampled_keys
@@ -249,3 +250,32 @@ def test_only_a_table_that_has_outgrown_its_ranges_is_fitted_again(spark, wareho
     assert warehouse.table("star_digests").progress[star_digests.SHIFTS]["rental_customer"] == 3
     with crash_at_move(0):
         corrections.correct_facts(with_accounts(6_000), warehouse)
+
+
+def test_a_build_and_a_whole_correction_sample_only_sources_and_once(spark, settings, warehouse):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for job, tables in ((star.build_star, untidy(chain())), (corrections.correct_facts, edited())):
+        source = shop(spark, **tables)
+        with sampled_keys(spark) as sampled:
+            job(source, warehouse)
+        rental_keys = ["customer_id", "inventory_id", "staff_id"]
+        assert sorted(map(sorted, sampled)) == [rental_keys, ["film_id"], ["rental_id"]]
+        assert_equals_full_build(warehouse, source)
+
+
+@pytest.mark.parametrize("copies_wanted", [10_000, 2], ids=["unchanged", "too many"])
+def test_a_flood_of_equal_rows_is_spread_without_a_sample(spark, settings, tmp_path, copies_wanted):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    settings({"spark.sql.files.maxPartitionBytes": "1m"})
+
+    def rows(first_id: int, null_ids: int):
+        return spark.range(first_id, 20_000).union(spark.range(null_ids).select(F.lit(None)))
+
+    table, wanted = Table(spark, f"{tmp_path}/flooded"), rows(100, copies_wanted)
+    table.append(rows(0, 10_000).repartition(8))
+    with sampled_keys(spark) as sampled:
+        done = merge.reconcile(table, table.read_with_file(), wanted, is_whole=True)
+    assert (done, sampled) == (Correction(removed=10_100 - copies_wanted), [])
+    assert rows_of(table.read()) == rows_of(wanted)
+    # Each task writes one file, so none of them has had all the equal rows.
+    assert max(size for _, size in table.read_with_file().groupBy(FILE).count().collect()) < 8_000
